@@ -1,0 +1,94 @@
+"""Per-token overviews that draw on several chain tables."""
+
+from pyspark.sql import DataFrame
+
+from ledgerloom.functions.expressions import exprs, over
+from ledgerloom.functions.periods import utc_day
+from ledgerloom.onchain.activity import CONTRACT, count_activity
+from ledgerloom.onchain.trading import TOKEN, orders, summarize_orders
+from ledgerloom.operators.joins import lookup
+
+# A 256-bit amount has up to 78 digits. Cut into limbs of 20, each sums in a decimal(38, 0) without overflow.
+_AMOUNT_DIGITS = 78
+_LIMB_DIGITS = 20
+_LIMBS = ("limb_0", "limb_1", "limb_2", "limb_3")
+
+
+def token_daily_summary(swaps: DataFrame, transfers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Trading volume, activity and price of every token on each day on which it has any of them."""
+    token_day = [*TOKEN, "day"]
+    trading = summarize_orders(orders(swaps).withColumn("day", utc_day("block_timestamp")), token_day)
+    activity = (
+        transfers.withColumnRenamed("contract_address", "token_address")
+        .withColumn("day", utc_day("block_timestamp"))
+        .transform(count_activity, token_day)
+    )
+    pricing = prices.withColumn("day", utc_day("price_hour")).groupBy(*token_day).agg(*exprs("avg(price) AS mean_price"))
+    counts = ["buying_volume", "selling_volume", "active_addresses", "transactions"]
+    day_before = over(TOKEN, "unix_date(day)", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+    return (
+        trading.unionByName(activity, allowMissingColumns=True)
+        .unionByName(pricing, allowMissingColumns=True)
+        .repartition(*TOKEN)
+        .groupBy(*token_day)
+        .agg(*exprs(*(f"coalesce(max({name}), 0) AS {name}" for name in counts), "max(mean_price) AS mean_price"))
+        .selectExpr(
+            "*",
+            "(buying_volume + selling_volume) * mean_price AS volume_usd",
+            f"try_divide(mean_price, max(mean_price) {day_before}) AS price_ratio",
+        )
+    )
+
+
+def symbol_collisions(transfers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Contracts that share a symbol within a network. The most transferred one is taken to be the genuine one."""
+    symbol = ["network", "symbol"]
+    uses = (
+        transfers.selectExpr(*symbol, "contract_address", "true AS is_transfer")
+        .union(prices.selectExpr(*symbol, "token_address", "false"))
+        .where("symbol IS NOT NULL")
+        .groupBy(*symbol, "contract_address")
+        .agg(*exprs("count_if(is_transfer) AS transfer_rows", "count_if(NOT is_transfer) AS price_rows"))
+    )
+    shared = (
+        uses.groupBy(*symbol)
+        .agg(*exprs("count(*) AS contracts", "min(struct(-transfer_rows, contract_address)).contract_address AS main"))
+        .where("contracts > 1")
+    )
+    return lookup(uses, shared, symbol).selectExpr(
+        *symbol, "contract_address", "contracts", "transfer_rows", "price_rows", "contract_address = main AS is_main"
+    )
+
+
+def exact_token_volume(transfers: DataFrame) -> DataFrame:
+    """Daily total and greatest ``raw_amount`` of each token, exact to the last digit, as decimal text.
+
+    No Spark number holds 256 bits. The amounts are added limb by limb, as on paper, and the carries are
+    resolved once per group.
+    """
+    width = _LIMB_DIGITS * len(_LIMBS)
+    padded = rf"CASE WHEN raw_amount RLIKE r'\A[0-9]{{1,{_AMOUNT_DIGITS}}}\z' THEN lpad(raw_amount, {width}, '0') END"
+    limb_sums = [
+        f"""coalesce(sum(CASE WHEN length(raw_amount) > {place * _LIMB_DIGITS}
+            THEN cast(substr(digits, {-(place + 1) * _LIMB_DIGITS}, {_LIMB_DIGITS}) AS decimal(38, 0)) END), 0) AS {limb}"""
+        for place, limb in enumerate(_LIMBS)
+    ]
+    totals = (
+        transfers.withColumn("day", utc_day("block_timestamp"))
+        .selectExpr("*", f"{padded} AS digits")
+        .groupBy("contract_address", "network", "day")
+        .agg(*exprs("count(*) AS all_rows", "count(digits) AS valid_rows", "max(digits) AS largest", *limb_sums))
+        .selectExpr("*", "'0' AS carry", "'' AS settled")
+    )
+    for limb in _LIMBS:
+        column_sum = f"lpad(string({limb} + cast(carry AS decimal(38, 0))), 38, '0')"
+        carry, settled = exprs(f"left({column_sum}, {38 - _LIMB_DIGITS})", f"right({column_sum}, {_LIMB_DIGITS}) || settled")
+        totals = totals.withColumns({"carry": carry, "settled": settled})
+    return totals.selectExpr(
+        *CONTRACT,
+        "day",
+        "valid_rows",
+        "all_rows - valid_rows AS invalid_rows",
+        "regexp_replace(carry || settled, '^0+(?=.)', '') AS raw_total",
+        "regexp_replace(largest, '^0+(?=.)', '') AS raw_max",
+    )
