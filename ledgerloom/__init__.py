@@ -1,7 +1,7 @@
 """On-chain and crypto-market analytics on Apache Spark.
 
 Each subject package holds functions from DataFrames to a DataFrame, and a ``jobs`` module that wires
-them to a folder of input tables. ``python -m ledgerloom list`` names every job.
+them to a folder of input tables. ``python -m ledgerloom --help`` names every job.
 """
 
 __version__ = "0.1.0"

@@ -5,6 +5,7 @@ next period and filling a gap are plain arithmetic at every frequency.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from enum import Enum
@@ -44,6 +45,14 @@ class Frequency(Enum):
                 return frequency
         raise ValueError(f"frequency must be one of h, d, w, m, q or y, not {letter!r}")
 
+    @classmethod
+    def parse_all(cls, letters: str | Iterable[str]) -> list["Frequency"]:
+        """The distinct frequencies of one letter or of a non-empty list of them."""
+        frequencies = list(dict.fromkeys(map(cls.parse, [letters] if isinstance(letters, str) else letters)))
+        if not frequencies:
+            raise ValueError("at least one frequency is needed")
+        return frequencies
+
     def number(self, timestamp: str) -> Column:
         """The number of the period that holds a timestamp."""
         return F.expr(self.number_sql(timestamp))

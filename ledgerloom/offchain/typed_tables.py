@@ -11,7 +11,7 @@ from ledgerloom.functions.expressions import exprs, over, quoted
 from ledgerloom.functions.parsing import iso_timestamp, plain_date
 from ledgerloom.offchain.saved import OPEN_RECORD, cells
 from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.folders import folder_key, folder_of, write_folders
+from ledgerloom.storage.folders import folder_key, folder_name, write_folders
 from ledgerloom.storage.versions import current_version, new_version
 
 CATALOG_SCHEMA = "result_id string, column_no int, source_key string, column_name string, data_type string"
@@ -85,11 +85,12 @@ def write_typed_tables(rows: DataFrame, output_dir: str) -> str:
 def read_typed_table(spark: SparkSession, output_dir: str, result_id: str) -> DataFrame:
     """One result as a wide table. ``_row_no`` gives the original order of its rows."""
     path = current_version(spark, output_dir)
-    columns = sorted(_catalog(spark, path).where(F.col("result_id") == result_id).collect())
+    described = _catalog(spark, path).where(F.col("result_id") == result_id)
+    columns = sorted(described.withColumn("folder", folder_name(F.col("result_id"))).collect())
     if not columns:
         raise KeyError(f"no table for the result {result_id!r}")
     schema = ", ".join([f"{ROW_NUMBER} bigint", *(f"{quoted(c.column_name)} {c.data_type}" for c in columns)])
-    return spark.read.json(folder_of(f"{path}/tables", "result_id", result_id), schema=schema, mode="FAILFAST")
+    return spark.read.json(f"{path}/tables/result_id={columns[0].folder}", schema=schema, mode="FAILFAST")
 
 
 def describe_typed_tables(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -84,15 +84,15 @@ def _active_periods(transfers: DataFrame, frequency: Frequency) -> DataFrame:
     )
 
 
-def active_addresses_rollup(transfers: DataFrame, frequencies: Iterable[str] = "dwmqy") -> DataFrame:
+def active_addresses_rollup(transfers: DataFrame, frequencies: Iterable[str]) -> DataFrame:
     """Active addresses, signers and callees per token and period, at several frequencies from days upwards.
 
     Rows with a null ``contract_address`` cover a whole network. The addresses are shuffled once, each with its
     set of active days, and every frequency is derived from that set.
     """
-    units = list(dict.fromkeys(Frequency.parse(letter) for letter in frequencies))
-    if not units or Frequency.HOUR in units:
-        raise ValueError("a rollup needs at least one frequency, and none shorter than a day")
+    units = Frequency.parse_all(frequencies)
+    if Frequency.HOUR in units:
+        raise ValueError("a rollup of days cannot answer for hours")
 
     def periods(unit: Frequency, days: str) -> str:
         return f"array_distinct(transform({days}, day -> {unit.number_sql(Frequency.DAY.start_sql('day'))}))"

@@ -95,7 +95,9 @@ def pair_candles(spark: SparkSession, data_dir: str, freq: str = "h") -> DataFra
     return trading.pair_candles(read_table(spark, data_dir, "dex_swaps"), freq)
 
 
-def active_addresses_rollup(spark: SparkSession, data_dir: str, frequencies: Iterable[str] = "dwmqy") -> DataFrame:
+def active_addresses_rollup(
+    spark: SparkSession, data_dir: str, frequencies: Iterable[str] = ("d", "w", "m", "q", "y")
+) -> DataFrame:
     """Exact daily to yearly active addresses of each token and of each whole network."""
     return activity.active_addresses_rollup(read_table(spark, data_dir, "token_transfers"), frequencies)
 

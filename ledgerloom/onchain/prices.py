@@ -45,9 +45,7 @@ def token_prices(
     apart and resists spikes.
     """
     start = to_utc_strictly(start)
-    units = list(dict.fromkeys(map(Frequency.parse, [frequencies] if isinstance(frequencies, str) else frequencies)))
-    if not units:
-        raise ValueError("at least one frequency is needed")
+    units = Frequency.parse_all(frequencies)
     earliest = ", ".join(unit.start_sql(unit.number_of(start)) for unit in units)
     periods = ", ".join(f"'{unit.value}', {unit.number_sql('price_hour')}, {unit.number_of(start)}" for unit in units)
     return (

@@ -27,8 +27,9 @@ ORDER_AVERAGES = (
     "coalesce(try_divide(selling_volume, sized_sells), 0) AS average_sold",
 )
 ORDER_STATISTICS = ("buying_volume", "selling_volume", "buy_orders", "sell_orders", "average_buy", "average_sold")
-ORDER_SUMMARY_SCHEMA = """buying_volume double, selling_volume double, buy_orders bigint, sell_orders bigint,
-    average_buy double, average_sold double, sized_buys bigint, sized_sells bigint"""
+ORDER_TOTALS_SCHEMA = """buying_volume double, selling_volume double, buy_orders bigint, sell_orders bigint,
+    sized_buys bigint, sized_sells bigint"""
+ORDER_SUMMARY_SCHEMA = f"{ORDER_TOTALS_SCHEMA}, average_buy double, average_sold double"
 
 
 def orders(swaps: DataFrame) -> DataFrame:

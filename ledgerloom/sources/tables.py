@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.schemas import SCHEMAS
 
+FILES_PER_BATCH = 10_000
+
 
 class SchemaMismatch(ValueError):
     """Stored files lack a declared column or hold it with another type."""
@@ -37,10 +39,8 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that land in it, at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table as a stream of the files that land in it. A backlog is taken ``files_per_batch`` at a time."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only in the form of a pattern.
     return reader.parquet(_path(data_dir, f"{{{name}.parquet}}"))

@@ -1,26 +1,20 @@
-"""Text files in one folder per key, for outputs whose shape differs from key to key."""
-
-from urllib.parse import quote_plus
+"""One folder per key, where the keys are free text."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_folders(lines: DataFrame, key: str, path: str) -> None:
-    """Write a text column into ``<path>/<key>=<value>/``. A key with many lines is spread over many files.
-
-    Keys are free text. They are URL-encoded, with ``~`` for the escape sign, to suit any file system.
-    """
-    named = lines.withColumn(key, F.expr(f"replace(replace(url_encode({key}), '*', '%2A'), '%', '~')"))
-    named.hint("rebalance", key).write.partitionBy(key).text(path)
+def folder_name(key: Column) -> Column:
+    """A key spelled to suit any file system: URL-encoded with ``~`` as the escape sign, and a lone ``~`` if empty."""
+    encoded = F.translate(F.regexp_replace(F.url_encode(key), r"\*", "%2A"), "%", "~")
+    return F.regexp_replace(encoded, "^$", "~")
 
 
-def folder_key(key: str) -> Column:
-    """The original key, from the partition column of files that ``write_folders`` wrote."""
-    return F.expr(f"url_decode(replace(coalesce({key}, ''), '~', '%'))")
+def folder_key(name: str) -> Column:
+    """The key that a ``folder_name`` stands for."""
+    return F.expr(f"url_decode(replace(if({name} = '~', '', {name}), '~', '%'))")
 
 
-def folder_of(path: str, key: str, value: str) -> str:
-    """The folder that ``write_folders`` used for one key."""
-    name = quote_plus(value).replace("~", "%7E").replace("%", "~")
-    return f"{path}/{key}={name or '__HIVE_DEFAULT_PARTITION__'}"
+def write_folders(lines: DataFrame, key: str, path: str) -> None:
+    """Write a text column into ``<path>/<key>=<folder name>/``. A key with many lines gets many files."""
+    lines.withColumn(key, folder_name(F.col(key))).hint("rebalance", key).write.partitionBy(key).text(path)

@@ -33,3 +33,10 @@ def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> set[str]:
     candidates = stored.unionByName(rows.selectExpr(*stored.columns))
     store.replace(table, top_k(candidates, table.key, table.precedence, 1), touched)
     return touched
+
+
+def insert_unseen(store: TableStore, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Add the distinct rows that ``table`` lacks, searching only their own partitions. Returns them and those."""
+    searched = table.partitions_of(rows) if store.partitions(table) else set()
+    seen = store.read(table, searched)
+    return store.append(table, rows.selectExpr(*seen.columns).distinct().subtract(seen))

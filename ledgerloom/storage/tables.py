@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.periods import utc_day
 from ledgerloom.storage.files import Folder
@@ -75,40 +76,50 @@ class TableStore:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions. It is empty until something has been written."""
-        paths = [
-            self.folder.path_of(name)
-            for partition, names in self.partitions(table).items()
-            if partitions is None or partition in partitions
-            for name in names
-        ]
-        if not paths:
-            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.schema}>>)) LIMIT 0")
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        stored = self.partitions(table)
+        wanted = stored if partitions is None else stored.keys() & set(partitions)
+        return self._scan(table, [name for partition in sorted(wanted) for name in stored[partition]])
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Drop the stored rows of ``partitions`` (default: all) and add ``rows``, which may be read from them."""
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        laid_out = rows.withColumn("part", table.partitioner()).selectExpr(*self.read(table, ()).columns, "part")
-        laid_out.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder.path_of(name))
-
+        """Put ``rows``, which may be read from them, in the place of ``partitions`` (default: the whole table)."""
+        if partitions is not None and not partitions:
+            return
         stored = self.partitions(table)
         for partition in list(stored if partitions is None else partitions):
             stored.pop(partition, None)
-        for entry in self.folder.names_in(name):
-            if entry.startswith("part="):
-                stored.setdefault(entry.removeprefix("part="), []).append(f"{name}/{entry}")
-                self._written.add(f"{name}/{entry}")
+        self._write(table, rows)
+
+    def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Add ``rows``. Returns them as they were stored, and their partitions.
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``. Partitions that many appends have fragmented are compacted on the way."""
+        Partitions that many appends have fragmented are compacted first.
+        """
         fragmented = [partition for partition, names in self.partitions(table).items() if len(names) >= MAX_APPENDS]
-        compacted = self.read(table, fragmented)
-        self.replace(table, compacted.unionByName(rows.selectExpr(*compacted.columns)), fragmented)
+        if fragmented:
+            self.replace(table, self.read(table, fragmented), fragmented)
+        added = self._write(table, rows)
+        return self._scan(table, added.values()), set(added)
+
+    def _scan(self, table: Table, names: Collection[str]) -> DataFrame:
+        if not names:
+            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.schema}>>)) LIMIT 0")
+        return self.spark.read.schema(table.schema).parquet(*map(self.folder.path_of, names))
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        name = f"{table.name}/{uuid.uuid4().hex}"
+        content = rows.selectExpr(*StructType.fromDDL(table.schema).names).withColumn("part", table.partitioner())
+        content.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder.path_of(name))
+        entries = [entry for entry in self.folder.names_in(name) if entry.startswith("part=")]
+        added = {entry.removeprefix("part="): f"{name}/{entry}" for entry in entries}
+        for partition, subfolder in added.items():
+            self.partitions(table).setdefault(partition, []).append(subfolder)
+        self._written.update(added.values())
+        return added
 
     def _roll_back(self) -> None:
         state = copy.deepcopy(self._log.state)
         self._tables: dict[str, dict[str, list[str]]] = state.get("tables", {})
-        self.progress: dict[str, int] = state.get("progress", {})
+        self.progress: dict[str, int | str] = state.get("progress", {})
 
     def _expire(self, commit: str) -> None:
         """Remove what this object wrote and no recent commit refers to; readers of those commits can finish."""
