@@ -77,7 +77,7 @@ def _reachable_entries(legs: DataFrame, keys: Sequence[str], scratch: Scratch) -
     """The entries on the way from page 0. Every pass doubles the number of legs that a jump covers."""
     at_entry = [*keys, "entry"]
     reached = legs.where("entry = 0").selectExpr(*at_entry)
-    jumps = legs.where("target IS NOT NULL").selectExpr(*at_entry, "target")
+    jumps = legs.where("target > entry").selectExpr(*at_entry, "target")
     while not jumps.isEmpty():
         landed = reached.join(jumps, at_entry).selectExpr(*keys, "target AS entry")
         reached = scratch.save(reached.unionByName(landed), replacing=reached)
