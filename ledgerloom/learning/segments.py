@@ -54,14 +54,14 @@ def segment_wallets(traits: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     logs = [f"double(float(log1p({trait})))" for trait in TRAITS]
     moments = [f"struct(round(avg({log}), 6), round(stddev_pop({log}), 6))" for log in logs]
     wallets, *scales = traits.selectExpr("count(*)", *moments).first()
-    if not any(spread for _, spread in scales):
+    point = ", ".join(f"({log} - {mean or 0.0!r}D) / {spread or 1.0!r}D" for log, (mean, spread) in zip(logs, scales))
+    points = traits.withColumn("features", array_to_vector(F.expr(f"array({point})")))
+    k = traits.selectExpr(*logs).distinct().limit(segments).count()
+    if k < 2:
         return traits.withColumn("segment", F.lit(0))
 
-    point = ", ".join(f"({log} - {mean!r}D) / {spread or 1.0!r}D" for log, (mean, spread) in zip(logs, scales))
-    points = traits.withColumn("features", array_to_vector(F.expr(f"array({point})")))
     laid_out = points.repartition(wallets // WALLETS_PER_TASK + 1, *WALLET).sortWithinPartitions(*WALLET)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(laid_out)
-
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(laid_out)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = ", ".join(map(str, sorted(range(len(activity)), key=activity.__getitem__)))
     segment = f"int(array_position(array({by_activity}), prediction) - 1) AS segment"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.offchain.saved import cells, latest_results, result_rows
-from ledgerloom.storage.folders import folder_key, write_folders
+from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, write_folders
 from ledgerloom.storage.versions import new_version
 
 _HEADER = "array_distinct(flatten(transform(array_compact(records), record -> map_keys(record))))"
@@ -56,7 +56,8 @@ def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     fields = [f"field_{number}" for number in range(width)]
     records = spark.read.csv(
         path,
-        schema=", ".join(f"{name} string" for name in [*fields, "query_num"]),
+        schema=", ".join(f"{name} string" for name in fields),
+        recursiveFileLookup=True,
         multiLine=True,
         escape='"',
         lineSep="\n",
@@ -64,7 +65,7 @@ def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
         maxColumns=width + 1,
     )
     return (
-        records.withColumn("query_num", folder_key("query_num"))
+        records.withColumn("query_num", folder_key(FOLDER_OF_FILE))
         .selectExpr("*", "monotonically_increasing_id() AS line")
         .selectExpr("query_num", "line", f"posexplode(array({', '.join(fields)})) AS (position, text)")
         .selectExpr("query_num", "line", "position + 1 AS column_no", "text")

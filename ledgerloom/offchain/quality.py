@@ -40,6 +40,11 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def accepted_responses(responses: DataFrame) -> DataFrame:
+    """The responses without a fault: exactly those that ``unusable_responses`` leaves."""
+    return judge_responses(responses).where("reason IS NULL").drop("reason")
+
+
 def unusable_responses(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The faulty responses of several tables, whole, with ``source_table`` and ``reason``. Requests become JSON."""
     named = [

@@ -11,7 +11,7 @@ from ledgerloom.functions.expressions import exprs, over, quoted
 from ledgerloom.functions.parsing import iso_timestamp, plain_date
 from ledgerloom.offchain.saved import OPEN_RECORD, cells
 from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.folders import folder_key, folder_name, write_folders
+from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, folder_name, write_folders
 from ledgerloom.storage.versions import current_version, new_version
 
 CATALOG_SCHEMA = "result_id string, column_no int, source_key string, column_name string, data_type string"
@@ -97,9 +97,8 @@ def describe_typed_tables(spark: SparkSession, output_dir: str) -> DataFrame:
     """The catalog, with each column's number of non-null values as read back from its table."""
     path = current_version(spark, output_dir)
     filled = (
-        spark.read.schema("value string, result_id string")
-        .text(f"{path}/tables")
-        .withColumn("result_id", folder_key("result_id"))
+        spark.read.text(f"{path}/tables", recursiveFileLookup=True)
+        .withColumn("result_id", folder_key(FOLDER_OF_FILE))
         .selectExpr("result_id", f"explode(from_json(value, '{OPEN_RECORD}')) AS (column_name, cell)")
         .groupBy("result_id", "column_name")
         .agg(F.expr("count_if(NOT is_variant_null(cell)) AS filled_rows"))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The name of the folder that a row was read from.
+FOLDER_OF_FILE = "split_part(split_part(_metadata.file_path, '/', -2), '=', 2)"
+
 
 def folder_name(key: Column) -> Column:
     """A key spelled to suit any file system: URL-encoded with ``~`` as the escape sign, and a lone ``~`` if empty."""

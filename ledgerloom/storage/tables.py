@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that incremental and streaming jobs keep up to date."""
 
 import copy
+import posixpath
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Iterator
@@ -113,7 +114,7 @@ class TableStore:
         added = {entry.removeprefix("part="): f"{name}/{entry}" for entry in entries}
         for partition, subfolder in added.items():
             self.partitions(table).setdefault(partition, []).append(subfolder)
-        self._written.update(added.values())
+        self._written.update([name, *added.values()])
         return added
 
     def _roll_back(self) -> None:
@@ -125,7 +126,7 @@ class TableStore:
         """Remove what this object wrote and no recent commit refers to; readers of those commits can finish."""
         live = {name for table in self._tables.values() for names in table.values() for name in names}
         self._written.add(commit)
-        self._retained.append(live | {commit})
+        self._retained.append({commit, *live, *map(posixpath.dirname, live)})
         for name in self._written.difference(*self._retained):
             self.folder.remove(name)
             self._written.remove(name)

@@ -54,10 +54,12 @@ def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
 
 
 def land(data_dir: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add a file of rows to a table in a data folder."""
+    """Add a file of rows to a table in a data folder. It appears whole, as a running stream requires."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), folder / f"part-{next(_ids):06d}.parquet")
+    draft = folder / ".landing"
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), draft)
+    draft.rename(folder / f"part-{next(_ids):06d}.parquet")
 
 
 def response(endpoint: str, subject: str, body: object, **columns: object) -> dict:
