@@ -53,16 +53,17 @@ def shared_users(swaps: DataFrame, transfers: DataFrame) -> DataFrame:
         appearances(transfers)
         .groupBy("contract_address", "network")
         .agg(F.expr(f"theta_sketch_agg({_HASHED_ADDRESS}, {THETA_PRECISION}) AS users"))
+        .selectExpr("*", "theta_sketch_estimate(users) AS size")
     )
-    pairs = traded_pairs(swaps)
+    pairs = across_cluster(traded_pairs(swaps), "token_a", "token_b")
     for side in "ab":
-        of_side = sketches.selectExpr(f"contract_address AS token_{side}", "network", f"users AS users_{side}")
-        pairs = lookup(pairs, of_side, [f"token_{side}", "network"], "left")
-    either = f"theta_sketch_estimate(coalesce(theta_union(users_a, users_b, {THETA_PRECISION}), users_a, users_b))"
-    both = "theta_sketch_estimate(theta_intersection(users_a, users_b))"
-    return pairs.selectExpr(
-        "network", "token_a", "token_b", f"coalesce({either}, 0) AS union_estimate", f"coalesce({both}, 0) AS shared_estimate"
-    ).withColumn("shared_estimate", F.expr("least(shared_estimate, union_estimate)"))
+        renamed = {"contract_address": f"token_{side}", "users": f"users_{side}", "size": f"size_{side}"}
+        pairs = lookup(pairs, sketches.withColumnsRenamed(renamed), [f"token_{side}", "network"], "left")
+    return (
+        pairs.fillna(0, ["size_a", "size_b"])
+        .selectExpr("*", "least(theta_sketch_estimate(theta_intersection(users_a, users_b)), size_a, size_b) AS shared_estimate")
+        .selectExpr("network", "token_a", "token_b", "size_a + size_b - shared_estimate AS union_estimate", "shared_estimate")
+    )
 
 
 def busiest_addresses(transfers: DataFrame, min_share: float = 0.005) -> DataFrame:

@@ -19,8 +19,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def selective_first(keys: Sequence[str]) -> list[str]:
+    """``keys`` with ``network`` last. A sort is fast as long as its first key decides, which a network rarely does."""
+    return sorted(keys, key=lambda key: key == "network")
+
+
 def over(keys: Sequence[str], order: str | None = None, frame: str = "") -> str:
     """The ``OVER`` clause of a window partitioned by ``keys``."""
-    partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    partitioning = f"PARTITION BY {', '.join(selective_first(keys))}" if keys else ""
     ordering = f"ORDER BY {order}" if order else ""
     return f"OVER ({partitioning} {ordering} {frame})"

@@ -14,7 +14,7 @@ PRICES = KeyedTable(
     "prices",
     "network string, token_address string, price_hour timestamp, symbol string, price double, inserted_at timestamp",
     by_day("price_hour"),
-    key=("price_hour", "token_address", "network"),
+    key=("network", "token_address", "price_hour"),
     precedence="inserted_at DESC, price DESC, symbol NULLS LAST",
 )
 QUARANTINE = quarantine_table(SCHEMAS["prices_hourly"])

@@ -4,7 +4,7 @@ An address is active if it signed a transaction that moved the token, or was cal
 receivers of the tokens themselves play no part.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from ledgerloom.operators.filters import Addresses, address_list
 from ledgerloom.operators.series import fill_with_zeros
 
 CONTRACT = ("network", "contract_address")
+ACTIVITY_COUNTS = (
+    "count(id) FILTER (WHERE NOT is_hash) AS active_addresses",
+    "count(id) FILTER (WHERE is_hash) AS transactions",
+)
 
 
 def appearances(transfers: DataFrame) -> DataFrame:
@@ -26,20 +30,13 @@ def appearances(transfers: DataFrame) -> DataFrame:
     return transfers.selectExpr("*", "stack(2, true, origin_from_address, false, origin_to_address) AS (is_sender, address)")
 
 
-def count_activity(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``active_addresses`` and ``transactions`` of each group of transfers, in one pass."""
-    identifiers = "stack(3, false, origin_from_address, false, origin_to_address, true, tx_hash) AS (is_hash, id)"
-    return (
-        transfers.selectExpr(*keys, identifiers)
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            *exprs(
-                "count(id) FILTER (WHERE NOT is_hash) AS active_addresses",
-                "count(id) FILTER (WHERE is_hash) AS transactions",
-            )
-        )
-    )
+def identifiers(transfers: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with each transfer's signer, callee and hash as ``id``, so that one shuffle can count them all.
+
+    Once the ids are distinct within a group, ``ACTIVITY_COUNTS`` gives its addresses and transactions.
+    """
+    ids = "stack(3, origin_from_address, false, origin_to_address, false, tx_hash, true) AS (id, is_hash)"
+    return transfers.selectExpr(ids, *columns)
 
 
 def _gap_filled(facts: DataFrame, span: Span, **measures: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, utc_day
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ranking import in_order
 
 TRANSACTION = ("tx_hash", "network")
 
@@ -49,11 +50,10 @@ def wallet_flows(
     frequency, wallets = Frequency.parse(freq), address_list(wallet)
     chosen = with_address(on_network(transfers, network), tokens, "contract_address")
     chosen = with_address(chosen, wallets, "from_address", "to_address")
+    kept = in_order(without_swaps(chosen, on_network(swaps, network)), F.asc("block_timestamp"), "event_index")
     return (
-        with_address(signed_legs(without_swaps(chosen, on_network(swaps, network))), wallets, "wallet")
+        with_address(signed_legs(kept), wallets, "wallet")
         .withColumn("dt", frequency.truncate("block_timestamp"))
-        # Sorting by dt alone would put a whole year into one task.
-        .orderBy("block_timestamp", "event_index", "wallet")
         .selectExpr("network", "wallet", "dt", "contract_address", "symbol", "signed_usd AS amount_usd", "transaction_type")
     )
 

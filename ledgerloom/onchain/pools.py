@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
+from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_number
 from ledgerloom.onchain.holdings import BALANCE_ORDER, closing_balances, daily_positions, largest_holdings
 from ledgerloom.onchain.prices import TOKEN, closing_prices, revised_prices
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
-from ledgerloom.operators.joins import fan_out, lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.series import as_of, as_of_join, carry_forward, explode_range, fill_with_zeros
 
 # The balance tables know a pool by its user_address.
 POOL = ("user_address", "network")
+PERIODS_PER_BLOCK = 32
 
 
 def _of_pools(rows: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -23,32 +24,42 @@ def _of_pools(rows: DataFrame, swaps: DataFrame) -> DataFrame:
 
 
 def main_holdings(current_balances: DataFrame) -> DataFrame:
-    """Each symbol of an address's two largest holdings, paired with each of their contracts: four rows at most."""
+    """Each distinct ``symbol`` of an address's two largest holdings, with the ``contracts`` of both."""
     return (
         largest_holdings(current_balances, 2)
         .groupBy(*POOL)
         .agg(*exprs("collect_set(contract_address) AS contracts", "collect_set(symbol) AS symbols"))
-        .selectExpr(*POOL, "symbols", "explode(contracts) AS contract_address")
-        .selectExpr(*POOL, "contract_address", "explode(symbols) AS symbol")
+        .selectExpr(*POOL, "contracts", "explode(symbols) AS symbol")
     )
 
 
-def balances_at_prices(
-    holdings: DataFrame, balance_deltas: DataFrame, prices: DataFrame, frequencies: Sequence[Frequency]
-) -> DataFrame:
-    """Pair every price that opens a period with the holding's mean balance of that period or the last before.
+def balance_spells(holdings: DataFrame, balance_deltas: DataFrame) -> DataFrame:
+    """Each mean ``current_bal`` of a symbol, which holds ``since`` its own period ``until`` the next change.
 
-    ``holdings`` are ``main_holdings`` with the ``freq`` to report at. In the result, ``balance_period`` is
-    where the balance stems from, and ``copies`` counts identical price rows, which travel as one.
+    ``holdings`` are ``main_holdings`` with the ``freq`` to report at. A null end is open, and the spell before
+    the first change has no balance.
     """
-    series = [*POOL, "freq"]
+    series = [*POOL, "freq", "symbol"]
+    contracts = holdings.selectExpr(*series, "explode(contracts) AS contract_address")
     means = (
         balance_deltas.where("current_bal IS NOT NULL")
-        .join(holdings, [*POOL, "contract_address", "symbol"])
-        .withColumn("period", period_number("block_timestamp", "freq"))
-        .groupBy(*series, "symbol", "period")
-        .agg(F.expr("named_struct('current_bal', avg(current_bal), 'balance_period', period) AS mean"))
+        .join(contracts, [*POOL, "contract_address", "symbol"])
+        .withColumn("since", period_number("block_timestamp", "freq"))
+        .groupBy(*series, "since")
+        .agg(F.expr("avg(current_bal) AS current_bal"))
+    )
+    by_time = over(series, "since NULLS FIRST")
+    return holdings.unionByName(means, allowMissingColumns=True).selectExpr(
+        *series, "since", f"lead(since) {by_time} - 1 AS until", "current_bal", f"first(contracts) {by_time} AS contracts"
     )
+
+
+def at_opening_prices(spells: DataFrame, prices: DataFrame, frequencies: Sequence[Frequency]) -> DataFrame:
+    """Pair each spell with every price that opens one of its periods from ``first_period`` to ``last_period``.
+
+    This range join runs as an equi-join on blocks of periods, which also spreads a token that most pools hold
+    over many tasks. Identical price rows travel as one, counted in ``copies``.
+    """
     openings = ", ".join(
         f"'{unit.value}', {unit.number_sql('dt')}, {unit.start_sql(unit.number_sql('dt'))}" for unit in frequencies
     )
@@ -57,25 +68,31 @@ def balances_at_prices(
         .selectExpr("*", f"stack({len(frequencies)}, {openings}) AS (freq, period, opens_at)")
         .where("dt = opens_at")
         .groupBy("contract_address", "network", "symbol", "freq", "period", "dt", "price")
-        .agg(F.expr("count(*) AS copies"))
+        .agg(*exprs("count(*) AS copies", f"floor(period / {PERIODS_PER_BLOCK}) AS block"))
+    )
+    clipped = (
+        spells.withColumn("current_bal", F.expr("if(since >= first_period, current_bal, NULL)"))
+        .selectExpr("*", "greatest(since, first_period) AS low", "least(until, last_period) AS high")
+        .where("low <= high")
+        .selectExpr("*", "explode(contracts) AS contract_address")
     )
-    by_time = over([*series, "symbol"], "period, mean IS NULL", UP_TO_HERE)
     return (
-        fan_out(quotes, holdings, ["contract_address", "network", "symbol", "freq"], spread_by="period")
-        .unionByName(means, allowMissingColumns=True)
-        .repartition(*series)
-        .selectExpr("*", f"last(mean, true) {by_time} AS known")
-        .where("copies IS NOT NULL")
-        .selectExpr(*series, "symbol", "period", "dt", "price", "copies", "known.*")
+        explode_range(clipped, f"floor(low / {PERIODS_PER_BLOCK})", f"floor(high / {PERIODS_PER_BLOCK})", "block")
+        .join(quotes, ["contract_address", "block", "network", "symbol", "freq"])
+        .where("period BETWEEN low AND high")
     )
 
 
-def value_locked(priced_balances: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``tvl`` and its ``total_tvl`` per key and ``dt``, and unfold the copies of each price row."""
-    valued = priced_balances.selectExpr(
-        "*", "current_bal * price AS tvl", f"sum(current_bal * price * copies) {over([*keys, 'dt'])} AS total_tvl"
+def value_locked(priced_balances: DataFrame, moment: Sequence[str]) -> DataFrame:
+    """Add ``tvl``, and its ``total_tvl`` over the rows that agree in ``moment``: one pool at one time."""
+    return priced_balances.selectExpr(
+        "*", "current_bal * price AS tvl", f"sum(current_bal * price * copies) {over(moment)} AS total_tvl"
     )
-    return explode_range(valued, "1L", "copies", "copy")
+
+
+def unfold_copies(rows: DataFrame) -> DataFrame:
+    """Each row as many times as it has ``copies``."""
+    return explode_range(rows, "1L", "copies", "copy")
 
 
 def pool_tvl(
@@ -97,16 +114,21 @@ def pool_tvl(
     holdings = main_holdings(with_address(on_network(current_balances, network), pools, "user_address"))
     if pools is None:
         holdings = _of_pools(holdings, on_network(swaps, network))
-    priced = balances_at_prices(
-        holdings.withColumn("freq", F.lit(span.frequency.value)),
-        with_address(on_network(balance_deltas, network), pools, "user_address").where(span.covers("block_timestamp")),
+    changes = with_address(on_network(balance_deltas, network), pools, "user_address")
+    spells = balance_spells(holdings.withColumn("freq", F.lit(span.frequency.value)), changes.where(span.covers("block_timestamp")))
+    priced = at_opening_prices(
+        spells.selectExpr("*", f"{span.first}L AS first_period", f"{span.last}L AS last_period"),
         on_network(prices, network).where(span.covers("price_hour")),
         [span.frequency],
     )
     return (
-        value_locked(priced, [*POOL, "freq"])
+        # One key that sorts by time and keeps a pool's rows together lets the totals and the order share a shuffle.
+        priced.withColumn("slot", F.expr("shiftleft(-period, 32) + hash(user_address, network)"))
+        .repartitionByRange("slot")
+        .transform(value_locked, ["slot", *POOL])
+        .orderBy("slot")
+        .transform(unfold_copies)
         .selectExpr("network", "user_address AS pool_address", "dt", "symbol", "current_bal", "tvl", "total_tvl")
-        .orderBy(F.desc("dt"), "network", "pool_address")
     )
 
 

@@ -19,7 +19,7 @@ PRICE_ORDER = ("price_hour", "inserted_at", "price")
 def closing_prices(prices: DataFrame, frequency: Frequency) -> DataFrame:
     """The series of each token's last positive ``price`` per period, with its ``price_hour``."""
     positive = prices.where("price > 0").withColumn("period", frequency.number("price_hour"))
-    return keep_last(positive, ["period", *TOKEN], PRICE_ORDER, ["price_hour", "price"])
+    return keep_last(positive, [*TOKEN, "period"], PRICE_ORDER, ["price_hour", "price"])
 
 
 def newest_prices(prices: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def newest_prices(prices: DataFrame) -> DataFrame:
 
 def revised_prices(prices: DataFrame) -> DataFrame:
     """The ``price`` in force for each token and ``price_hour`` after all revisions. Zero is a price here."""
-    return keep_last(prices.where("price IS NOT NULL"), ["price_hour", *TOKEN], PRICE_ORDER, ["inserted_at", "price"])
+    return keep_last(prices.where("price IS NOT NULL"), [*TOKEN, "price_hour"], PRICE_ORDER, ["inserted_at", "price"])
 
 
 def token_prices(

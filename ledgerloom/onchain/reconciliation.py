@@ -8,7 +8,7 @@ from ledgerloom.functions.expressions import BEFORE_HERE, exprs, over
 from ledgerloom.onchain.holdings import HOLDING
 from ledgerloom.operators.ranking import keep_last
 
-BLOCKS_PER_STRETCH = 65_536
+BLOCKS_PER_STRETCH = 1_000_000
 TOLERANCE = 1e-6
 
 
@@ -35,7 +35,7 @@ def balance_reconciliation(
 
 def _ledger(balance_deltas: DataFrame, transfers: DataFrame) -> DataFrame:
     """One entry per holding and block: what it ``received`` and ``sent``, and its ``balance`` if recorded."""
-    at_block = ["block_number", *HOLDING]
+    at_block = [*HOLDING, "block_number"]
     known = balance_deltas.where("contract_address IS NOT NULL AND current_bal IS NOT NULL")
     balances = keep_last(known, at_block, ["inserted_at", "current_bal"], ["current_bal"])
     movements = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.functions.periods import utc_day
-from ledgerloom.onchain.activity import CONTRACT, count_activity
+from ledgerloom.onchain.activity import ACTIVITY_COUNTS, CONTRACT, identifiers
 from ledgerloom.onchain.trading import TOKEN, orders, summarize_orders
 from ledgerloom.operators.joins import lookup
 
@@ -21,7 +21,10 @@ def token_daily_summary(swaps: DataFrame, transfers: DataFrame, prices: DataFram
     activity = (
         transfers.withColumnRenamed("contract_address", "token_address")
         .withColumn("day", utc_day("block_timestamp"))
-        .transform(count_activity, token_day)
+        .transform(identifiers, *token_day)
+        .distinct()
+        .groupBy(*token_day)
+        .agg(*exprs(*ACTIVITY_COUNTS))
     )
     pricing = prices.withColumn("day", utc_day("price_hour")).groupBy(*token_day).agg(*exprs("avg(price) AS mean_price"))
     counts = ["buying_volume", "selling_volume", "active_addresses", "transactions"]

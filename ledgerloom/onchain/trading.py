@@ -9,6 +9,7 @@ from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency, Span
 from ledgerloom.onchain.scope import facts_in_span
 from ledgerloom.operators.filters import Addresses, address_list, with_address
+from ledgerloom.operators.ranking import in_order
 from ledgerloom.operators.series import fill_with_zeros
 
 TOKEN = ("network", "token_address")
@@ -68,7 +69,7 @@ def token_dex_stats(
         fill_with_zeros(busy, TOKEN, span, ORDER_STATISTICS)
         .withColumn("dt", span.frequency.start("period"))
         .selectExpr(*TOKEN, "dt", *ORDER_STATISTICS)
-        .orderBy(F.desc("dt"), *TOKEN)
+        .transform(in_order, F.desc("dt"), "token_address")
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.expressions import selective_first
+
 FAN_OUT_SLICES = 32
 
 
@@ -16,7 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     comparison partitions both sides afresh, which keeps the split possible. Whether ``table`` is small enough
     to broadcast is left to Spark's size checks.
     """
-    aliases = {key: f"_table_{key}" for key in keys}
+    aliases = {key: f"_table_{key}" for key in selective_first(keys)}
     same_key = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 

@@ -1,17 +1,17 @@
-"""Choosing the best rows of each group. Both operators shrink a group before it is shuffled."""
+"""Ordering rows, and choosing the best of each group. Groups shrink before they are shuffled."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import over
+from ledgerloom.functions.expressions import over, selective_first
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``keys`` and ``columns`` of each group's greatest row by ``order``, in which null is least."""
     winner = f"max_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS _winner"
-    return rows.groupBy(*keys).agg(F.expr(winner)).selectExpr(*keys, "_winner.*")
+    return rows.groupBy(*selective_first(keys)).agg(F.expr(winner)).selectExpr(*keys, "_winner.*")
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
@@ -21,3 +21,11 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame
     a group. That holds without keys too, when all rows form one group.
     """
     return rows.selectExpr("*", f"row_number() {over(keys, order)} AS rank").where(f"rank <= {k:d}")
+
+
+def in_order(rows: DataFrame, order: Column, *spread_by: str) -> DataFrame:
+    """``orderBy`` on one column that many rows share, such as a year. Tasks divide its ties by ``spread_by``.
+
+    Within a task the ties stay unordered, which lets Spark use a radix sort.
+    """
+    return rows.repartitionByRange(order, *spread_by).sortWithinPartitions(order)

@@ -1,19 +1,24 @@
-"""Running independent Spark actions at the same time, so that one's last tasks do not idle the cluster."""
+"""Keeping the cluster busy where Spark would not by itself."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 _THREADS = 8
 
 
+def across_cluster(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are small but each cause much work. Spark sizes tasks by bytes, and would use very few."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of ``actions`` in order. They inherit the caller's job group, and a failure is raised."""
+    """Run independent Spark actions at once and return their results. They inherit the caller's job group."""
     with ThreadPoolExecutor(_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

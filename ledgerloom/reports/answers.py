@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency, Instant, period_number, period_start, to_utc
-from ledgerloom.onchain.activity import count_activity
+from ledgerloom.onchain.activity import ACTIVITY_COUNTS, identifiers
 from ledgerloom.onchain.flows import signed_legs, valued, without_swaps
-from ledgerloom.onchain.pools import POOL, balances_at_prices, main_holdings, value_locked
+from ledgerloom.onchain.pools import POOL, at_opening_prices, balance_spells, main_holdings, unfold_copies, value_locked
 from ledgerloom.onchain.trading import ORDER_STATISTICS, orders, summarize_orders
 from ledgerloom.operators.joins import fan_out, lookup
 from ledgerloom.operators.series import explode_range
+from ledgerloom.plans.concurrency import across_cluster
 from ledgerloom.reports.validation import accepted
 
 _SUBJECT = ("address", "network")
@@ -30,15 +31,20 @@ def _with_periods(asked: DataFrame, end: Instant | None) -> DataFrame:
     )
 
 
+def _with_frequencies(facts: DataFrame, asked: DataFrame) -> DataFrame:
+    """The facts whose ``address`` somebody asked about, with the ``frequencies`` asked for: six at most."""
+    return lookup(facts, asked.groupBy(*_SUBJECT).agg(F.expr("collect_set(freq) AS frequencies")), _SUBJECT)
+
+
 def _requested(facts: DataFrame, asked: DataFrame) -> DataFrame:
     """The facts whose ``address`` somebody asked about, once for each ``freq`` asked for."""
-    wanted = asked.groupBy(*_SUBJECT).agg(F.expr("collect_set(freq) AS frequencies"))
-    return lookup(facts, wanted, _SUBJECT).selectExpr("*", "explode(frequencies) AS freq").drop("frequencies")
+    return _with_frequencies(facts, asked).selectExpr("*", "explode(frequencies) AS freq").drop("frequencies")
 
 
 def _hand_out(series: DataFrame, asked: DataFrame, end: Instant | None, measures: Sequence[str]) -> DataFrame:
     """Every request's periods, always including its first, with the ``measures`` of its series or zeros."""
-    periods = explode_range(_with_periods(asked, end), "first_period", "greatest(first_period, last_period)", "period")
+    spans = _with_periods(across_cluster(asked, "request_id"), end)
+    periods = explode_range(spans, "first_period", "greatest(first_period, last_period)", "period")
     return (
         lookup(periods, series, _POINT, "left")
         .withColumn("dt", period_start("period", "freq"))
@@ -55,12 +61,24 @@ def dex_stats(requests: DataFrame, swaps: DataFrame, end: Instant | None = None)
 
 
 def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | None = None) -> DataFrame:
-    """Gap-filled active addresses and transactions for every request for either of them."""
+    """Gap-filled active addresses and transactions for every request for either of them.
+
+    An address or hash is shuffled once for all frequencies, with its active hours. It then counts in a period at
+    the first of those hours that falls into it.
+    """
     asked = accepted(requests, "active_addresses", "transactions")
     series = (
-        _requested(transfers.withColumnRenamed("contract_address", "address"), asked)
-        .withColumn("period", period_number("block_timestamp", "freq"))
-        .transform(count_activity, _POINT)
+        _with_frequencies(transfers.withColumnRenamed("contract_address", "address"), asked)
+        .withColumn("hour", Frequency.HOUR.truncate("block_timestamp"))
+        .transform(identifiers, *_SUBJECT, "frequencies", "hour")
+        .groupBy("id", "is_hash", *_SUBJECT)
+        .agg(*exprs("first(frequencies) AS frequencies", "sort_array(collect_set(hour)) AS hours"))
+        .selectExpr("*", "posexplode(hours) AS (position, hour)")
+        .selectExpr("*", "explode(frequencies) AS freq")
+        .withColumns({"period": period_number("hour", "freq"), "previous": period_number("get(hours, position - 1)", "freq")})
+        .where("period IS DISTINCT FROM previous")
+        .groupBy(*_POINT)
+        .agg(*exprs(*ACTIVITY_COUNTS))
     )
     return _hand_out(series, asked, end, ["active_addresses", "transactions"])
 
@@ -97,18 +115,17 @@ def pool_tvl(
     """Balances and value locked for every ``pool_tvl`` request, which sees no balance from before its start."""
     asked = accepted(requests, "pool_tvl")
     holdings = _requested(main_holdings(current_balances).withColumnRenamed("user_address", "address"), asked)
-    series = balances_at_prices(
-        holdings.withColumnRenamed("address", "user_address"), balance_deltas, prices, list(Frequency)
-    )
+    spells = balance_spells(holdings.withColumnRenamed("address", "user_address"), balance_deltas)
     subscribers = _with_periods(asked, end).selectExpr(
         "request_id", "address AS user_address", "network", "freq", "first_period", "last_period"
     )
-    priced = (
-        fan_out(series, subscribers, [*POOL, "freq"], spread_by="period")
-        .where("period BETWEEN first_period AND last_period")
-        .withColumn("current_bal", F.expr("if(balance_period >= first_period, current_bal, NULL)"))
+    return (
+        fan_out(spells, subscribers, [*POOL, "freq"], spread_by="since")
+        .transform(at_opening_prices, prices, list(Frequency))
+        .transform(value_locked, ["request_id", "dt"])
+        .transform(unfold_copies)
+        .selectExpr("request_id", "dt", "symbol", "current_bal", "tvl", "total_tvl")
     )
-    return value_locked(priced, ["request_id"]).selectExpr("request_id", "dt", "symbol", "current_bal", "tvl", "total_tvl")
 
 
 def wallet_flows(requests: DataFrame, transfers: DataFrame, swaps: DataFrame) -> DataFrame:
