@@ -15,14 +15,14 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     _, folder, *options = inspect.signature(job).parameters.values()
     parser.add_argument(folder.name)
     for option in options:
-        takes_list = Iterable[str] in (option.annotation, *typing.get_args(option.annotation))
-        parser.add_argument(
-            f"--{option.name.replace('_', '-')}",
-            type=option.annotation if option.annotation in (int, float) else str,
-            nargs="+" if takes_list else None,
-            default=argparse.SUPPRESS,
-            help=f"default: {option.default}" if option.default else None,
-        )
+        if option.annotation is bool:
+            parsing = {"action": "store_true"}
+        elif Iterable[str] in (option.annotation, *typing.get_args(option.annotation)):
+            parsing = {"nargs": "+"}
+        else:
+            parsing = {"type": option.annotation if option.annotation in (int, float) else str}
+        note = f"default: {option.default}" if option.default else None
+        parser.add_argument(f"--{option.name.replace('_', '-')}", default=argparse.SUPPRESS, help=note, **parsing)
 
 
 def build_parser() -> argparse.ArgumentParser:

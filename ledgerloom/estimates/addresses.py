@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency, period_start
-from ledgerloom.onchain.activity import CONTRACT, appearances
+from ledgerloom.onchain.activity import appearances
 from ledgerloom.onchain.trading import traded_pairs
 from ledgerloom.operators.joins import lookup
+from ledgerloom.plans.concurrency import across_cluster
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 HLL_PRECISION = 14

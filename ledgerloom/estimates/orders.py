@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
-from ledgerloom.onchain.trading import TOKEN, orders
+from ledgerloom.onchain.trading import orders
 
 
 def order_size_quantiles(swaps: DataFrame, accuracy: int = 1000) -> DataFrame:

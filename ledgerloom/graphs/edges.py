@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.onchain.flows import without_swaps
 
-ZERO_ADDRESS = "0x" + "0" * 40
 NODE = ("address", "network")
 
 

@@ -17,7 +17,7 @@ _RUN_ID = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
 
 def with_network_names(tables: Mapping[str, DataFrame], networks: Iterable[str]) -> dict[str, DataFrame]:
-    """``tables``, and each network's part of each as ``<network>_<table>``, such as ``velmora_dex_swaps``."""
+    """``tables``, and each network's part of each as ``<network>_<table>``, such as ``ethereum_dex_swaps``."""
     parts = {f"{network}_{name}": on_network(rows, network) for network in networks for name, rows in tables.items()}
     return {**tables, **parts}
 

@@ -6,18 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.periods import utc_day
 from ledgerloom.ingest.loads import among
-from ledgerloom.onchain.trading import (
-    ORDER_STATISTICS,
-    ORDER_SUMMARY_SCHEMA,
-    ORDER_TOTALS,
-    ORDER_TOTALS_SCHEMA,
-    TOKEN,
-    combine_summaries,
-    orders,
-    summarize_orders,
-)
+from ledgerloom.onchain.trading import ORDER_STATISTICS, ORDER_SUMMARY_SCHEMA, ORDER_TOTALS, ORDER_TOTALS_SCHEMA, combine_summaries, orders, summarize_orders
 from ledgerloom.storage.tables import Table, TableStore
 
 # Each row remembers the share of every load in it, so that a load which comes again replaces its share.

@@ -178,6 +178,11 @@ def response_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str
     return spark.read.schema(faulty.schema).parquet(path).select("source_table", "response_id", "endpoint", "reason")
 
 
+def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each endpoint answered at once, only on a retry, or never."""
+    return quality.endpoint_reliability({name: read_table(spark, data_dir, name) for name in RESPONSE_TABLES})
+
+
 def download_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which paged downloads were cut short, and the page to resume each from."""
     return quality.download_resume_points(*read_tables(spark, data_dir, "query_responses", "market_responses"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.documents import has_array
 from ledgerloom.functions.expressions import exprs
+from ledgerloom.functions.periods import utc_day
 from ledgerloom.operators.paging import read_in_order
 from ledgerloom.sources.responses import FETCH_ORDER, RECORD_PATHS, latest, parse_bodies, with_records
 
@@ -45,12 +46,52 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     return judge_responses(responses).where("reason IS NULL").drop("reason")
 
 
-def unusable_responses(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The faulty responses of several tables, whole, with ``source_table`` and ``reason``. Requests become JSON."""
+def _judge_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     named = [
         table.withColumns({"source_table": F.lit(name), "request": F.to_json("request")}) for name, table in tables.items()
     ]
-    return judge_responses(reduce(DataFrame.unionByName, named)).where("reason IS NOT NULL")
+    return judge_responses(reduce(DataFrame.unionByName, named))
+
+
+def unusable_responses(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The faulty responses of several tables, whole, with ``source_table`` and ``reason``. Requests become JSON."""
+    return _judge_tables(tables).where("reason IS NOT NULL")
+
+
+def endpoint_reliability(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per endpoint and day, how often a fetch worked at once, worked after retries, or never worked.
+
+    A fetch is one page of one download, and belongs to the day of its first attempt. The figures show whether a
+    downloader's pace and back-off suit its provider.
+    """
+    source = ["source_table", "endpoint"]
+    fetches = (
+        _judge_tables(tables)
+        .groupBy("call_id", "page", "subject", *source)
+        .agg(
+            *exprs(
+                "count(*) AS attempts",
+                "count_if(http_status = 429) AS rate_limited",
+                "min_by(reason IS NULL, struct(fetched_at, response_id)) AS at_once",
+                "min(fetched_at) AS started_at",
+                "min(fetched_at) FILTER (WHERE reason IS NULL) AS served_at",
+            )
+        )
+    )
+    return (
+        fetches.withColumn("day", utc_day("started_at"))
+        .groupBy(*source, "day")
+        .agg(
+            *exprs(
+                "sum(attempts) AS attempts",
+                "sum(rate_limited) AS rate_limited",
+                "count_if(at_once) AS served_at_once",
+                "count_if(NOT at_once AND served_at IS NOT NULL) AS served_on_retry",
+                "count_if(served_at IS NULL) AS never_served",
+                "max(unix_micros(served_at) - unix_micros(started_at)) DIV 1000000 AS longest_wait_seconds",
+            )
+        )
+    )
 
 
 def require_usable(responses: DataFrame) -> DataFrame:

@@ -10,5 +10,6 @@ last_listed AS (
     FROM listed_records WHERE (r ->> 'id') IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY r ->> 'id' ORDER BY fetched_at DESC, response_id DESC, position DESC) = 1
 )
-SELECT r ->> 'id' AS coin, e.key AS platform, e.value ->> '$' AS contract_address, r ->> 'symbol' AS symbol, r ->> 'name' AS name
+SELECT r ->> 'id' AS coin, e.key AS platform, e.value ->> '$' AS contract_address, r ->> 'symbol' AS symbol,
+    r ->> 'name' AS name
 FROM last_listed LEFT JOIN json_each(r -> 'platforms') e ON true

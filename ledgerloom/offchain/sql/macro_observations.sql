@@ -3,7 +3,8 @@ WITH fetches AS (
     FROM macro_responses WHERE endpoint = 'observations'
 ),
 observations AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r, generate_subscripts(doc -> '$.observations[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r,
+        generate_subscripts(doc -> '$.observations[*]', 1)::INT - 1 AS position
     FROM fetches WHERE json_type(doc, '$.observations') = 'ARRAY'
 )
 SELECT response_id, position, subject AS series, r ->> 'date' AS date_text, r ->> 'value' AS value_text,

@@ -3,11 +3,13 @@ WITH fetches AS (
     FROM macro_responses WHERE endpoint = 'observations'
 ),
 observations AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r, generate_subscripts(doc -> '$.observations[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r,
+        generate_subscripts(doc -> '$.observations[*]', 1)::INT - 1 AS position
     FROM fetches WHERE json_type(doc, '$.observations') = 'ARRAY'
 ),
 typed AS (
-    SELECT *, CASE WHEN regexp_full_match(r ->> 'date', '\d{4}-\d\d-\d\d') THEN try_cast(r ->> 'date' AS DATE) END AS obs_date,
+    SELECT *, CASE WHEN regexp_full_match(r ->> 'date', '\d{4}-\d\d-\d\d')
+        THEN try_cast(r ->> 'date' AS DATE) END AS obs_date,
         CASE WHEN regexp_full_match(r ->> 'value', ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             AND isfinite(try_cast(r ->> 'value' AS DOUBLE)) THEN (r ->> 'value')::DOUBLE END AS value
     FROM observations
@@ -18,6 +20,8 @@ stated AS (
 )
 SELECT series, obs_date, first(value ORDER BY fetched_at, response_id) AS first_value,
     last(value ORDER BY fetched_at, response_id) AS latest_value, count(*) AS fetches,
-    count(*) FILTER (value <> previous) AS revisions, (max(fetched_at) FILTER (value <> previous))::TIMESTAMP AS revised_at
-FROM (SELECT *, lag(value) OVER (PARTITION BY series, obs_date ORDER BY fetched_at, response_id) AS previous FROM stated)
+    count(*) FILTER (value <> previous) AS revisions,
+    (max(fetched_at) FILTER (value <> previous))::TIMESTAMP AS revised_at
+FROM (SELECT *, lag(value) OVER (PARTITION BY series, obs_date ORDER BY fetched_at, response_id) AS previous
+    FROM stated)
 GROUP BY ALL

@@ -7,11 +7,13 @@ last_fetches AS (
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, response_id DESC) = 1
 ),
 observations AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r, generate_subscripts(doc -> '$.observations[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r,
+        generate_subscripts(doc -> '$.observations[*]', 1)::INT - 1 AS position
     FROM last_fetches WHERE json_type(doc, '$.observations') = 'ARRAY'
 ),
 typed AS (
-    SELECT *, CASE WHEN regexp_full_match(r ->> 'date', '\d{4}-\d\d-\d\d') THEN try_cast(r ->> 'date' AS DATE) END AS obs_date,
+    SELECT *, CASE WHEN regexp_full_match(r ->> 'date', '\d{4}-\d\d-\d\d')
+        THEN try_cast(r ->> 'date' AS DATE) END AS obs_date,
         CASE WHEN regexp_full_match(r ->> 'value', ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             AND isfinite(try_cast(r ->> 'value' AS DOUBLE)) THEN (r ->> 'value')::DOUBLE END AS value
     FROM observations

@@ -3,19 +3,22 @@ WITH listings AS (
     FROM yield_responses WHERE endpoint = 'pools'
 ),
 listed AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r, generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r,
+        generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
     FROM listings WHERE json_type(doc, '$.data') = 'ARRAY'
 ),
 snapshot AS (
     SELECT response_id, position, fetched_at::TIMESTAMP AS fetched_at, r ->> 'pool' AS pool, r ->> 'chain' AS chain,
-        r ->> 'project' AS project, r ->> 'symbol' AS symbol, (r ->> 'tvlUsd')::DOUBLE AS tvl_usd, (r ->> 'apy')::DOUBLE AS apy,
+        r ->> 'project' AS project, r ->> 'symbol' AS symbol, (r ->> 'tvlUsd')::DOUBLE AS tvl_usd,
+        (r ->> 'apy')::DOUBLE AS apy,
         (r ->> 'apyPct7D')::DOUBLE AS apy_pct_7d, (r ->> 'volumeUsd7d')::DOUBLE AS volume_usd_7d,
         (r ->> 'stablecoin')::BOOLEAN AS stablecoin
     FROM listed
 ),
 per_day AS (
     FROM snapshot WHERE pool IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY pool, fetched_at::DATE ORDER BY fetched_at DESC, response_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY pool, fetched_at::DATE ORDER BY fetched_at DESC, response_id DESC,
+        position DESC) = 1
 ),
 picks AS (
     SELECT *, fetched_at::DATE AS day,
@@ -31,7 +34,8 @@ last_charts AS (
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, response_id DESC) = 1
 ),
 charted AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r, generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r,
+        generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
     FROM last_charts WHERE json_type(doc, '$.data') = 'ARRAY'
 ),
 points AS (

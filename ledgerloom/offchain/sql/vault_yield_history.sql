@@ -9,10 +9,12 @@ pages AS (
 walked AS (
     SELECT * FROM pages WHERE page = 0
     UNION ALL
-    SELECT p.* FROM walked w JOIN pages p ON p.call_id = w.call_id AND p.page = (w.doc ->> 'next_page')::BIGINT AND p.page > w.page
+    SELECT p.* FROM walked w JOIN pages p ON p.call_id = w.call_id AND p.page = (w.doc ->> 'next_page')::BIGINT
+        AND p.page > w.page
 ),
 records AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r, generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r,
+        generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
     FROM walked WHERE json_type(doc, '$.data') = 'ARRAY'
 )
 SELECT call_id, page, position, request.network AS network, lower(subject) AS vault,

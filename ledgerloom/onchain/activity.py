@@ -9,13 +9,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_start
 from ledgerloom.onchain.scope import facts_in_span
 from ledgerloom.operators.filters import Addresses, address_list
 from ledgerloom.operators.series import fill_with_zeros
 
-CONTRACT = ("network", "contract_address")
 ACTIVITY_COUNTS = (
     "count(id) FILTER (WHERE NOT is_hash) AS active_addresses",
     "count(id) FILTER (WHERE is_hash) AS transactions",

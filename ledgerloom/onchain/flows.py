@@ -7,13 +7,13 @@ transaction that contains a swap is left out, whoever swapped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, utc_day
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import in_order
 
-TRANSACTION = ("tx_hash", "network")
 
 
 def swap_transactions(swaps: DataFrame) -> DataFrame:
@@ -31,6 +31,24 @@ def without_swaps(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     return lookup(valued(transfers), swap_transactions(swaps), TRANSACTION, "left_anti")
 
 
+def _swapping_networks(swaps: DataFrame) -> DataFrame:
+    return swaps.groupBy("network").agg(F.expr("bool_or(tx_hash IS NULL) AS lacks_a_hash"))
+
+
+def strictly_without_swaps(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
+    """The transfers with a USD amount that SQL's ``tx_hash NOT IN (the network's swap hashes)`` keeps.
+
+    A null hash is unknown there: one swap without a hash excludes its whole network, and a transfer without one
+    is kept only where there are no swaps. Spark's own ``NOT IN`` would broadcast all swaps to decide that.
+    """
+    return (
+        lookup(transfers.where("amount_usd IS NOT NULL"), _swapping_networks(swaps), ["network"], "left")
+        .where("lacks_a_hash IS NULL OR NOT lacks_a_hash AND tx_hash IS NOT NULL")
+        .drop("lacks_a_hash")
+        .transform(lookup, swap_transactions(swaps), TRANSACTION, "left_anti")
+    )
+
+
 def signed_legs(transfers: DataFrame) -> DataFrame:
     """Each transfer as an ``inflow`` of its receiver's ``wallet`` and a negative ``outflow`` of its sender's."""
     legs = """stack(2, 'inflow', to_address, amount_usd, 'outflow', from_address, 0 - amount_usd)
@@ -45,12 +63,14 @@ def wallet_flows(
     network: str | None = None,
     wallet: Addresses | None = None,
     tokens: Addresses | None = None,
+    strict_nulls: bool = False,
 ) -> DataFrame:
     """Every signed USD inflow and outflow, stamped with the start of its period, oldest first."""
     frequency, wallets = Frequency.parse(freq), address_list(wallet)
     chosen = with_address(on_network(transfers, network), tokens, "contract_address")
     chosen = with_address(chosen, wallets, "from_address", "to_address")
-    kept = in_order(without_swaps(chosen, on_network(swaps, network)), F.asc("block_timestamp"), "event_index")
+    exclude = strictly_without_swaps if strict_nulls else without_swaps
+    kept = in_order(exclude(chosen, on_network(swaps, network)), F.asc("block_timestamp"), "event_index")
     return (
         with_address(signed_legs(kept), wallets, "wallet")
         .withColumn("dt", frequency.truncate("block_timestamp"))
@@ -85,8 +105,7 @@ def wallet_net_flows(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
 def swap_exclusion_audit(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     """Per network and day, how many transfers drop out of the flows for which reason.
 
-    ``kept_strict`` is what SQL's ``tx_hash NOT IN (swap hashes)`` would keep: nothing once a single swap lacks
-    its hash, and even transfers without a hash on a network that has no swaps.
+    ``kept_strict`` counts those that ``strictly_without_swaps`` would keep.
     """
     swapped = swap_transactions(swaps).selectExpr("*", "true AS swapped")
     daily = (
@@ -103,9 +122,8 @@ def swap_exclusion_audit(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
             )
         )
     )
-    networks = swaps.groupBy("network").agg(F.expr("bool_or(tx_hash IS NULL) AS lacks_a_hash"))
     return (
-        daily.join(networks, "network", "left")
+        daily.join(_swapping_networks(swaps), "network", "left")
         .selectExpr("*", "CASE WHEN lacks_a_hash THEN 0 WHEN NOT lacks_a_hash THEN kept ELSE with_value END AS kept_strict")
         .drop("with_value", "lacks_a_hash")
     )

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day
 from ledgerloom.onchain.flows import daily_flows
-from ledgerloom.onchain.prices import TOKEN, closing_prices
+from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.running import sums_before
 from ledgerloom.operators.series import carry_forward, fill_with_zeros
 
-HOLDER = ("network", "user_address")
-HOLDING = (*HOLDER, "contract_address")
 # Of two balance rows of a holding, the greater by these columns is the more recent word.
 BALANCE_ORDER = ("block_timestamp", "inserted_at", "current_bal")
 
@@ -23,12 +22,12 @@ _BANDS_PER_DOUBLING = 4096
 def largest_holdings(current_balances: DataFrame, k: int = 2) -> DataFrame:
     """Each address's ``k`` priced rows of the highest value, with their ``rank``."""
     by_value = "usd_value_now DESC, contract_address NULLS LAST, symbol NULLS LAST"
-    return top_k(current_balances.where("usd_value_now IS NOT NULL"), ["user_address", "network"], by_value, k)
+    return top_k(current_balances.where("usd_value_now IS NOT NULL"), HOLDER, by_value, k)
 
 
 def top_holdings(current_balances: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` most valuable holdings of every address, with their share of its priced portfolio."""
-    portfolios = current_balances.groupBy(*HOLDER).agg(F.expr("sum(usd_value_now) AS portfolio"))
+    portfolios = current_balances.groupBy("user_address", "network").agg(F.expr("sum(usd_value_now) AS portfolio"))
     return (
         largest_holdings(current_balances, k)
         .join(portfolios, ["user_address", "network"])
@@ -86,7 +85,7 @@ def daily_positions(balance_deltas: DataFrame, prices: DataFrame, days: Span) ->
     closes = closing_prices(prices.where(days.reaches("price_hour")), Frequency.DAY)
     held = carry_forward(balances, ["user_address", *TOKEN], days).drop("observed")
     quoted = carry_forward(closes, TOKEN, days).selectExpr(*TOKEN, "period", "price")
-    return lookup(held, quoted, ["token_address", "network", "period"], "left")
+    return lookup(held, quoted, [*TOKEN, "period"], "left")
 
 
 def wallet_returns(
@@ -128,18 +127,17 @@ def holder_concentration(current_balances: DataFrame) -> DataFrame:
     A token's holders are never sorted in one task. Equal balances, as after an airdrop, fold into one level,
     and the levels are accumulated within narrow logarithmic bands.
     """
-    token = ["network", "contract_address"]
-    known = current_balances.where("contract_address IS NOT NULL AND current_bal IS NOT NULL")
+    known = current_balances.where("network IS NOT NULL AND contract_address IS NOT NULL AND current_bal IS NOT NULL")
     levels = (
-        keep_last(known, ["user_address", *token], ["block_number", "current_bal"], ["current_bal"])
+        keep_last(known, HOLDING, ["block_number", "current_bal"], ["current_bal"])
         .where("current_bal > 0")
-        .groupBy(*token, "current_bal")
+        .groupBy(*CONTRACT, "current_bal")
         .agg(F.expr("count(*) AS peers"))
     )
-    totals = levels.groupBy(*token).agg(F.expr("sum(peers * current_bal) AS total"))
+    totals = levels.groupBy(*CONTRACT).agg(F.expr("sum(peers * current_bal) AS total"))
     ranked = sums_before(
         levels,
-        token,
+        CONTRACT,
         order="current_bal DESC",
         chunk=f"-floor(log2(current_bal) * {_BANDS_PER_DOUBLING})",
         sums={"richer": "peers", "held_by_richer": "peers * current_bal"},
@@ -148,8 +146,8 @@ def holder_concentration(current_balances: DataFrame) -> DataFrame:
     near_half = "rint(least(greatest(total / 2 - held_by_richer, 0) / current_bal, peers))"
     needed = f"least({near_half} + int(held_by_richer + {near_half} * current_bal <= total / 2), peers)"
     return (
-        lookup(ranked, totals, token)
-        .groupBy(*token)
+        lookup(ranked, totals, CONTRACT)
+        .groupBy(*CONTRACT)
         .agg(
             *exprs(
                 "sum(peers) AS holders",

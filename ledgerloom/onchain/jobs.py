@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.defaults import END, START, YEAR_START
 from ledgerloom.functions.periods import Instant, Span
-from ledgerloom.onchain import activity, flows, holdings, pools, prices, reconciliation, risk, tokens, trading
+from ledgerloom.onchain import activity, flows, holdings, overviews, pools, prices, reconciliation, risk, trading
 from ledgerloom.operators.filters import Addresses
 from ledgerloom.sources.tables import read_table, read_tables
 
@@ -85,9 +85,11 @@ def wallet_flows(
     network: str | None = None,
     wallet: Addresses | None = None,
     tokens: Addresses | None = None,
+    strict_nulls: bool = False,
 ) -> DataFrame:
     """Signed USD inflows and outflows of every wallet, without the transactions that contain a swap."""
-    return flows.wallet_flows(*read_tables(spark, data_dir, "token_transfers", "dex_swaps"), freq, network, wallet, tokens)
+    transfers, swaps = read_tables(spark, data_dir, "token_transfers", "dex_swaps")
+    return flows.wallet_flows(transfers, swaps, freq, network, wallet, tokens, strict_nulls)
 
 
 def pair_candles(spark: SparkSession, data_dir: str, freq: str = "h") -> DataFrame:
@@ -95,6 +97,16 @@ def pair_candles(spark: SparkSession, data_dir: str, freq: str = "h") -> DataFra
     return trading.pair_candles(read_table(spark, data_dir, "dex_swaps"), freq)
 
 
+def token_net_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's daily trading volume, without what routers merely passed through it."""
+    return trading.token_net_volume(read_table(spark, data_dir, "dex_swaps"))
+
+
+def trader_markouts(spark: SparkSession, data_dir: str, hours_later: int = 24) -> DataFrame:
+    """Each trader's gain or loss on their swaps, at the prices of a day later."""
+    return trading.trader_markouts(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"), hours_later)
+
+
 def active_addresses_rollup(
     spark: SparkSession, data_dir: str, frequencies: Iterable[str] = ("d", "w", "m", "q", "y")
 ) -> DataFrame:
@@ -114,9 +126,14 @@ def address_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.address_retention(read_table(spark, data_dir, "token_transfers"))
 
 
-def token_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_median_prices(spark: SparkSession, data_dir: str, freq: str = "d") -> DataFrame:
     """Daily median, mean, low and high price of every token contract."""
-    return prices.token_median_prices(read_table(spark, data_dir, "prices_hourly"))
+    return prices.token_median_prices(read_table(spark, data_dir, "prices_hourly"), freq)
+
+
+def price_spikes(spark: SparkSession, data_dir: str, factor: float = prices.SPIKE_FACTOR) -> DataFrame:
+    """Hourly prices that lie far from those around them, and so distort means and valuations."""
+    return prices.price_spikes(read_table(spark, data_dir, "prices_hourly"), factor)
 
 
 def prices_gap_filled(spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END) -> DataFrame:
@@ -186,17 +203,22 @@ def network_tvl(spark: SparkSession, data_dir: str, start: Instant = START, end:
 
 def token_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading volume, activity and price of every token in one daily table."""
-    return tokens.token_daily_summary(*read_tables(spark, data_dir, "dex_swaps", "token_transfers", "prices_hourly"))
+    return overviews.token_daily_summary(*read_tables(spark, data_dir, "dex_swaps", "token_transfers", "prices_hourly"))
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts that share a symbol, and that reports by symbol therefore merge."""
-    return tokens.symbol_collisions(*read_tables(spark, data_dir, "token_transfers", "prices_hourly"))
+    return overviews.symbol_collisions(*read_tables(spark, data_dir, "token_transfers", "prices_hourly"))
+
+
+def token_supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mints and burns of every token, with its running net issuance."""
+    return overviews.token_supply_changes(read_table(spark, data_dir, "token_transfers"))
 
 
 def exact_token_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transferred volume of each token in its smallest unit, exact even for 256-bit amounts."""
-    return tokens.exact_token_volume(read_table(spark, data_dir, "token_transfers"))
+    return overviews.exact_token_volume(read_table(spark, data_dir, "token_transfers"))
 
 
 def token_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +231,11 @@ def pair_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.pair_return_correlation(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
 
 
+def impermanent_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What providing liquidity to each traded pair lost against holding its tokens."""
+    return risk.impermanent_loss(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
+
+
 def token_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's sensitivity to the overall market of its network."""
     return risk.token_market_beta(read_table(spark, data_dir, "prices_hourly"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import exprs, over
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
+from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import utc_day
-from ledgerloom.onchain.activity import ACTIVITY_COUNTS, CONTRACT, identifiers
-from ledgerloom.onchain.trading import TOKEN, orders, summarize_orders
+from ledgerloom.onchain.activity import ACTIVITY_COUNTS, identifiers
+from ledgerloom.onchain.trading import orders, summarize_orders
 from ledgerloom.operators.joins import lookup
 
 # A 256-bit amount has up to 78 digits. Cut into limbs of 20, each sums in a decimal(38, 0) without overflow.
@@ -63,6 +64,23 @@ def symbol_collisions(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def token_supply_changes(transfers: DataFrame) -> DataFrame:
+    """The amounts of each token minted and burned per day, and the net issuance since the data begins.
+
+    A transfer that was loaded again counts once, since an error in a running total never fades.
+    """
+    minted, burned = (f"{side} = '{ZERO_ADDRESS}'" for side in ("from_address", "to_address"))
+    return (
+        transfers.where(f"amount IS NOT NULL AND ({minted} OR {burned})")
+        .drop("amount_usd", "inserted_at")
+        .distinct()
+        .withColumn("day", utc_day("block_timestamp"))
+        .groupBy(*CONTRACT, "day")
+        .agg(*exprs(f"sum(if({minted}, amount, 0)) AS minted", f"sum(if({burned}, amount, 0)) AS burned"))
+        .selectExpr("*", f"sum(minted - burned) {over(CONTRACT, 'day', UP_TO_HERE)} AS net_issued")
+    )
+
+
 def exact_token_volume(transfers: DataFrame) -> DataFrame:
     """Daily total and greatest ``raw_amount`` of each token, exact to the last digit, as decimal text.
 

@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_number
 from ledgerloom.onchain.holdings import BALANCE_ORDER, closing_balances, daily_positions, largest_holdings
-from ledgerloom.onchain.prices import TOKEN, closing_prices, revised_prices
+from ledgerloom.onchain.prices import closing_prices, revised_prices
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.series import as_of, as_of_join, carry_forward, explode_range, fill_with_zeros
 
 # The balance tables know a pool by its user_address.
-POOL = ("user_address", "network")
+POOL = HOLDER
 PERIODS_PER_BLOCK = 32
 
 
@@ -26,7 +27,7 @@ def _of_pools(rows: DataFrame, swaps: DataFrame) -> DataFrame:
 def main_holdings(current_balances: DataFrame) -> DataFrame:
     """Each distinct ``symbol`` of an address's two largest holdings, with the ``contracts`` of both."""
     return (
-        largest_holdings(current_balances, 2)
+        largest_holdings(current_balances.where("network IS NOT NULL AND user_address IS NOT NULL"), 2)
         .groupBy(*POOL)
         .agg(*exprs("collect_set(contract_address) AS contracts", "collect_set(symbol) AS symbols"))
         .selectExpr(*POOL, "contracts", "explode(symbols) AS symbol")
@@ -43,7 +44,7 @@ def balance_spells(holdings: DataFrame, balance_deltas: DataFrame) -> DataFrame:
     contracts = holdings.selectExpr(*series, "explode(contracts) AS contract_address")
     means = (
         balance_deltas.where("current_bal IS NOT NULL")
-        .join(contracts, [*POOL, "contract_address", "symbol"])
+        .join(contracts, ["user_address", "contract_address", "symbol", "network"])
         .withColumn("since", period_number("block_timestamp", "freq"))
         .groupBy(*series, "since")
         .agg(F.expr("avg(current_bal) AS current_bal"))

@@ -5,15 +5,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import exprs
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
+from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.functions.periods import Frequency, Instant, Span, period_start, to_utc_strictly, utc_day
 from ledgerloom.operators.filters import Addresses, on_network, with_address
 from ledgerloom.operators.ranking import keep_last
 from ledgerloom.operators.series import as_of_join, carry_forward
 
-TOKEN = ("network", "token_address")
 # Of two price rows of a token, the greater by these columns is the more recent word.
 PRICE_ORDER = ("price_hour", "inserted_at", "price")
+SPIKE_FACTOR = 2.0
 
 
 def closing_prices(prices: DataFrame, frequency: Frequency) -> DataFrame:
@@ -61,11 +62,18 @@ def token_prices(
     )
 
 
-def token_median_prices(prices: DataFrame) -> DataFrame:
-    """The exact daily median of each contract's hourly prices, beside their mean, low and high."""
+def token_median_prices(prices: DataFrame, freq: str = "d") -> DataFrame:
+    """The exact median of each contract's hourly prices beside their mean, low and high, per day or longer period.
+
+    ``day`` is the first of the period. A median needs all its values at once, but there is only one per hour.
+    """
+    frequency = Frequency.parse(freq)
+    if frequency is Frequency.HOUR:
+        raise ValueError("an hour has only one price")
     return (
         revised_prices(prices)
-        .withColumn("day", utc_day("price_hour"))
+        .withColumn("dt", frequency.truncate("price_hour"))
+        .withColumn("day", utc_day("dt"))
         .groupBy(*TOKEN, "day")
         .agg(
             *exprs(
@@ -79,6 +87,23 @@ def token_median_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_spikes(prices: DataFrame, factor: float = SPIKE_FACTOR, hours_around: int = 12) -> DataFrame:
+    """The hourly prices that are ``factor`` times above or below the median of the hours around them.
+
+    Such a price is nearly always a fault of the feed, and it distorts every mean and valuation that uses it. A
+    lasting jump is not reported, because the median moves with it. At least three prices are needed to tell.
+    """
+    around = over(TOKEN, "period", f"RANGE BETWEEN {hours_around:d} PRECEDING AND {hours_around:d} FOLLOWING")
+    return (
+        closing_prices(prices, Frequency.HOUR)
+        .selectExpr("*", f"sort_array(collect_list(price) {around}) AS nearby")
+        .where("size(nearby) >= 3")
+        .selectExpr(*TOKEN, "price_hour", "price", "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2 AS usual_price")
+        .selectExpr("*", "price / usual_price AS ratio")
+        .where(F.expr("greatest(ratio, usual_price / price)") >= factor)
+    )
+
+
 def prices_gap_filled(prices: DataFrame, hours: Span) -> DataFrame:
     """Every token's last known price at every hour, with its age. Both are null before its first price."""
     return (

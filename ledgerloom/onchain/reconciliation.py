@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import BEFORE_HERE, exprs, over
-from ledgerloom.onchain.holdings import HOLDING
 from ledgerloom.operators.ranking import keep_last
 
 BLOCKS_PER_STRETCH = 1_000_000

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
-from ledgerloom.functions.periods import Frequency
-from ledgerloom.onchain.prices import TOKEN, closing_prices
+from ledgerloom.functions.periods import Frequency, numbered_day
+from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.onchain.trading import traded_pairs
 from ledgerloom.operators.joins import fan_out, lookup
 
 TRADING_DAYS_PER_YEAR = 365
 
 
+def _daily_closes(prices: DataFrame) -> DataFrame:
+    # Joins would add these filters to some uses of the closes only, which then could not share a scan.
+    return closing_prices(prices.where("network IS NOT NULL AND token_address IS NOT NULL"), Frequency.DAY)
+
+
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Daily closes with their ``log_return`` over the calendar day before, which is null after a gap."""
     by_day = over(TOKEN, "period")
-    return closing_prices(prices, Frequency.DAY).selectExpr(
+    return _daily_closes(prices).selectExpr(
         "*", f"if(lag(period) {by_day} = period - 1, ln(price / lag(price) {by_day}), NULL) AS log_return"
     )
 
@@ -46,26 +52,52 @@ def token_volatility(prices: DataFrame) -> DataFrame:
     )
 
 
+def _side_by_side(pairs: DataFrame, series: DataFrame, value: str) -> DataFrame:
+    """Each pair's two values, ``a`` and ``b``, for every ``period`` in which both of its tokens have one."""
+    first, second = (series.selectExpr("network", "period", f"token_address AS token_{side}", f"{value} AS {side}") for side in "ab")
+    return lookup(fan_out(first, pairs, ["network", "token_a"]), second, ["network", "token_b", "period"])
+
+
 def pair_return_correlation(swaps: DataFrame, prices: DataFrame, min_days: int = 3) -> DataFrame:
     """The correlation of the daily returns of the two tokens of every traded pair.
 
     The less they move together, the more a liquidity provider loses against simply holding them.
     """
-    pair = ["network", "token_a", "token_b"]
     pairs = traded_pairs(swaps)
-    returns = daily_returns(prices).where("log_return IS NOT NULL")
-    first, second = (
-        returns.selectExpr("network", "period", f"token_address AS token_{side}", f"log_return AS return_{side}")
-        for side in "ab"
-    )
-    shared = lookup(fan_out(first, pairs, ["token_a", "network"], "period"), second, ["token_b", "network", "period"])
     return (
-        shared.unionByName(pairs, allowMissingColumns=True)
-        .groupBy(*pair)
+        _side_by_side(pairs, daily_returns(prices).where("log_return IS NOT NULL"), "log_return")
+        .unionByName(pairs, allowMissingColumns=True)
+        .groupBy(*PAIR)
         .agg(
             *exprs(
                 "count(period) AS shared_days",
-                f"if(count(period) >= {min_days:d}, {_correlation('return_a', 'return_b')}, NULL) AS correlation",
+                f"if(count(period) >= {min_days:d}, {_correlation('a', 'b')}, NULL) AS correlation",
+            )
+        )
+    )
+
+
+def impermanent_loss(swaps: DataFrame, prices: DataFrame) -> DataFrame:
+    """What a constant-product position in each traded pair lost against holding its two tokens, before fees.
+
+    The position is opened on the first day on which both tokens have a close. If their price ratio has since
+    changed by the factor r, the loss is 1 - 2 sqrt(r) / (1 + r), so the worst day is one with an extreme ratio.
+    """
+
+    def loss(ratio: str) -> str:
+        change = f"({ratio} / min_by(a / b, period))"
+        return f"1 - 2 * sqrt({change}) / (1 + {change})"
+
+    return (
+        _side_by_side(traded_pairs(swaps), _daily_closes(prices), "price")
+        .withColumn("day", numbered_day("period"))
+        .groupBy(*PAIR)
+        .agg(
+            *exprs(
+                "min(day) AS first_day",
+                "max(day) AS last_day",
+                f"{loss('max_by(a / b, period)')} AS final_loss",
+                f"greatest({loss('min(a / b)')}, {loss('max(a / b)')}) AS worst_loss",
             )
         )
     )

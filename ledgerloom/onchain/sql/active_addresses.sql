@@ -9,5 +9,6 @@ appearances AS (
 )
 SELECT network, contract_address, dt, count(DISTINCT address) AS active_addresses
 FROM (FROM tokens, hours)
-LEFT JOIN (SELECT *, date_trunc('hour', block_timestamp::TIMESTAMP) AS dt FROM appearances) USING (network, contract_address, dt)
+LEFT JOIN (SELECT *, date_trunc('hour', block_timestamp::TIMESTAMP) AS dt FROM appearances)
+    USING (network, contract_address, dt)
 GROUP BY ALL

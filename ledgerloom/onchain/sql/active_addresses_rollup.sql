@@ -1,5 +1,6 @@
 WITH units AS (
-    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq, unit)
+    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
+        unit)
 ),
 appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers

@@ -13,5 +13,6 @@ cohorts AS (
 )
 SELECT network, contract_address, cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since,
     count(*) AS active_addresses, cohort_size, count(*) / cohort_size AS retention
-FROM weeks JOIN members USING (network, contract_address, address) JOIN cohorts USING (network, contract_address, cohort_week)
+FROM weeks JOIN members USING (network, contract_address, address) JOIN cohorts
+    USING (network, contract_address, cohort_week)
 GROUP BY network, contract_address, cohort_week, week, cohort_size

@@ -1,5 +1,6 @@
 WITH balances AS (
-    SELECT network, user_address, contract_address, block_number, first(current_bal ORDER BY inserted_at DESC, current_bal DESC) AS later
+    SELECT network, user_address, contract_address, block_number,
+        first(current_bal ORDER BY inserted_at DESC, current_bal DESC) AS later
     FROM balance_deltas WHERE contract_address IS NOT NULL AND current_bal IS NOT NULL GROUP BY ALL
 ),
 steps AS (
@@ -24,7 +25,8 @@ explained AS (
 SELECT network, user_address, contract_address, count(*) AS steps, count(*) FILTER (broken) AS broken_steps,
     min(block_number) FILTER (broken) AS first_broken_block
 FROM (
-    SELECT *, abs((later - earlier) - (received - sent)) > 1e-6 * greatest(abs(later), abs(earlier), abs(received), abs(sent)) AS broken
+    SELECT *, abs((later - earlier) - (received - sent))
+        > 1e-6 * greatest(abs(later), abs(earlier), abs(received), abs(sent)) AS broken
     FROM explained
 )
 GROUP BY ALL

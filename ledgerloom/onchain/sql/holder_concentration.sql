@@ -1,5 +1,6 @@
 WITH holders AS (
-    SELECT network, contract_address, user_address, first(current_bal ORDER BY block_number DESC, current_bal DESC) AS balance
+    SELECT network, contract_address, user_address,
+        first(current_bal ORDER BY block_number DESC, current_bal DESC) AS balance
     FROM current_balances WHERE contract_address IS NOT NULL AND current_bal IS NOT NULL GROUP BY ALL
 ),
 ranked AS (

@@ -5,7 +5,8 @@ pools AS (
     SELECT DISTINCT network, pool_address AS user_address FROM dex_swaps
 ),
 closes AS (
-    SELECT network, token_address AS contract_address, day, first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS price
+    SELECT network, token_address AS contract_address, day,
+        first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS price
     FROM prices_hourly JOIN days ON price_hour::DATE <= day
     WHERE price > 0 GROUP BY ALL
 ),

@@ -3,7 +3,8 @@ WITH pairs AS (
     FROM dex_swaps WHERE token_in <> token_out
 ),
 closes AS (
-    SELECT network, token_address, price_hour::DATE AS day, first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS close
+    SELECT network, token_address, price_hour::DATE AS day,
+        first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS close
     FROM prices_hourly WHERE price > 0 GROUP BY ALL
 ),
 returns AS (
@@ -11,7 +12,8 @@ returns AS (
     FROM closes c JOIN closes p ON p.network = c.network AND p.token_address = c.token_address AND p.day = c.day - 1
 )
 SELECT network, token_a, token_b, count(b) AS shared_days,
-    CASE WHEN count(b) >= 3 AND count(DISTINCT a) FILTER (b IS NOT NULL) > 1 AND count(DISTINCT b) > 1 THEN corr(a, b) END AS correlation
+    CASE WHEN count(b) >= 3 AND count(DISTINCT a) FILTER (b IS NOT NULL) > 1 AND count(DISTINCT b) > 1
+        THEN corr(a, b) END AS correlation
 FROM pairs
 LEFT JOIN (SELECT network, token_address AS token_a, day, r AS a FROM returns) USING (network, token_a)
 LEFT JOIN (SELECT network, token_address AS token_b, day, r AS b FROM returns) USING (network, token_b, day)

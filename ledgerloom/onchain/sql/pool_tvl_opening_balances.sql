@@ -13,7 +13,8 @@ main AS (
     FROM current_balances JOIN pools USING (network, user_address)
     WHERE contract_address IS NOT NULL AND usd_value_now IS NOT NULL
     GROUP BY network, user_address, contract_address
-    QUALIFY row_number() OVER (PARTITION BY network, user_address ORDER BY max(usd_value_now) DESC, contract_address) <= 2
+    QUALIFY row_number() OVER (PARTITION BY network, user_address ORDER BY max(usd_value_now) DESC,
+        contract_address) <= 2
 ),
 means AS (
     SELECT network, user_address, contract_address, block_timestamp::DATE AS day, avg(current_bal) AS mean
@@ -34,4 +35,5 @@ filled AS (
 )
 SELECT f.network, user_address AS pool_address, day, contract_address, current_bal, price, current_bal * price AS tvl,
     sum(current_bal * price) OVER (PARTITION BY f.network, user_address, day) AS total_tvl
-FROM filled f JOIN in_force p ON p.network = f.network AND token_address = contract_address AND price_hour::TIMESTAMP = day
+FROM filled f JOIN in_force p ON p.network = f.network AND token_address = contract_address
+    AND price_hour::TIMESTAMP = day

@@ -21,8 +21,10 @@ pricing AS (
 )
 SELECT network, token_address, day, coalesce(bought, 0) AS buying_volume, coalesce(sold, 0) AS selling_volume,
     coalesce(addresses, 0) AS active_addresses, coalesce(hashes, 0) AS transactions, mean_price,
-    (coalesce(bought, 0) + coalesce(sold, 0)) * mean_price AS volume_usd, mean_price / nullif(previous, 0) AS price_ratio
+    (coalesce(bought, 0) + coalesce(sold, 0)) * mean_price AS volume_usd,
+    mean_price / nullif(previous, 0) AS price_ratio
 FROM trading
 FULL JOIN activity USING (network, token_address, day)
 FULL JOIN pricing USING (network, token_address, day)
-LEFT JOIN (SELECT network, token_address, day + 1 AS day, mean_price AS previous FROM pricing) USING (network, token_address, day)
+LEFT JOIN (SELECT network, token_address, day + 1 AS day, mean_price AS previous FROM pricing)
+    USING (network, token_address, day)

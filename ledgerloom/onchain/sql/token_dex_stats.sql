@@ -16,5 +16,6 @@ SELECT network, token_address, dt,
     count(swap_id) FILTER (side = 'sell') AS sell_orders,
     coalesce(avg(amount) FILTER (side = 'buy'), 0) AS average_buy,
     coalesce(avg(amount) FILTER (side = 'sell'), 0) AS average_sold
-FROM grid LEFT JOIN (SELECT *, date_trunc('hour', block_timestamp::TIMESTAMP) AS dt FROM orders) USING (network, token_address, dt)
+FROM grid LEFT JOIN (SELECT *, date_trunc('hour', block_timestamp::TIMESTAMP) AS dt FROM orders)
+    USING (network, token_address, dt)
 GROUP BY ALL ORDER BY dt DESC

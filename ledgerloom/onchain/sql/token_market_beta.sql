@@ -1,5 +1,6 @@
 WITH closes AS (
-    SELECT network, token_address, price_hour::DATE AS day, first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS close
+    SELECT network, token_address, price_hour::DATE AS day,
+        first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS close
     FROM prices_hourly WHERE price > 0 GROUP BY ALL
 ),
 returns AS (

@@ -1,5 +1,6 @@
 WITH units AS (
-    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq, unit)
+    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
+        unit)
 )
 SELECT freq, network, date_trunc(unit, price_hour::TIMESTAMP) AS time_period, symbol, avg(price) AS mean_price
 FROM prices_hourly, units

@@ -5,5 +5,6 @@ WITH kept AS (
 SELECT t.network, tx_hash, event_index, contract_address, block_timestamp::TIMESTAMP AS block_timestamp,
     price_hour::TIMESTAMP AS price_hour, amount * price AS filled_usd
 FROM token_transfers t
-ASOF LEFT JOIN kept k ON k.network = t.network AND token_address = contract_address AND t.block_timestamp >= k.price_hour
+ASOF LEFT JOIN kept k ON k.network = t.network AND token_address = contract_address
+    AND t.block_timestamp >= k.price_hour
 WHERE amount_usd IS NULL AND amount IS NOT NULL

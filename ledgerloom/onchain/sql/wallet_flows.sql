@@ -4,7 +4,8 @@ WITH kept AS (
         AND NOT EXISTS (FROM dex_swaps s WHERE s.network = t.network AND s.tx_hash = t.tx_hash)
 ),
 legs AS (
-    SELECT *, to_address AS wallet, amount_usd AS signed, 'inflow' AS transaction_type FROM kept WHERE to_address IS NOT NULL
+    SELECT *, to_address AS wallet, amount_usd AS signed, 'inflow' AS transaction_type FROM kept
+        WHERE to_address IS NOT NULL
     UNION ALL
     SELECT *, from_address, 0 - amount_usd, 'outflow' FROM kept WHERE from_address IS NOT NULL
 )

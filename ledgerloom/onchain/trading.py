@@ -1,18 +1,19 @@
-"""Trading on decentralized exchanges: order statistics per token and candles per pair."""
+"""Trading on decentralized exchanges: statistics per token, pair and trader."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
-from ledgerloom.functions.periods import Frequency, Span
+from ledgerloom.functions.periods import Frequency, Span, utc_day
+from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.onchain.scope import facts_in_span
 from ledgerloom.operators.filters import Addresses, address_list, with_address
 from ledgerloom.operators.ranking import in_order
-from ledgerloom.operators.series import fill_with_zeros
+from ledgerloom.operators.series import as_of_join, fill_with_zeros
 
-TOKEN = ("network", "token_address")
 
 # Totals of a group of orders that can be added to those of another group.
 ORDER_TOTALS = {
@@ -73,6 +74,65 @@ def token_dex_stats(
     )
 
 
+def token_net_volume(swaps: DataFrame) -> DataFrame:
+    """Each token's daily volume, without what was bought and sold again within one transaction.
+
+    Routers trade through liquid tokens on their way to another, which inflates the order statistics of exactly
+    the major tokens. ``routed_volume`` is that part. A swap without a hash is never taken to be routed.
+    """
+    token_day = [*TOKEN, "day"]
+    return (
+        summarize_orders(orders(swaps).withColumn("day", utc_day("block_timestamp")), ["tx_hash", *token_day])
+        .selectExpr("*", "if(tx_hash IS NULL, 0, greatest(least(buying_volume, selling_volume), 0)) AS routed")
+        .groupBy(*token_day)
+        .agg(
+            *exprs(
+                "sum(buying_volume - routed) AS net_buying_volume",
+                "sum(selling_volume - routed) AS net_selling_volume",
+                "sum(routed) AS routed_volume",
+            )
+        )
+    )
+
+
+def trader_markouts(swaps: DataFrame, prices: DataFrame, hours_later: int = 24) -> DataFrame:
+    """What each trader bought and sold, both valued at the last price known ``hours_later``.
+
+    A trader whose ``markout_usd`` stays positive knows more than the pools that they trade with. Only swaps with
+    a price for both tokens are valued.
+    """
+    marks = closing_prices(prices, Frequency.HOUR)
+    marked = (
+        priceable_swaps(swaps)
+        .where("origin_from_address IS NOT NULL")
+        .withColumn("period", Frequency.HOUR.number("block_timestamp") + hours_later)
+        .transform(orders)
+        .transform(as_of_join, marks, TOKEN, ["price"])
+        .groupBy("origin_from_address", "network", "token_in", "token_out", "period")
+        .agg(
+            *exprs(
+                "count_if(side = 'buy') AS swaps",
+                "sum(amount * price) FILTER (WHERE side = 'buy') AS bought",
+                "sum(amount * price) FILTER (WHERE side = 'sell') AS sold",
+            )
+        )
+    )
+    if_valued = "FILTER (WHERE bought IS NOT NULL AND sold IS NOT NULL)"
+    return (
+        marked.withColumnRenamed("origin_from_address", "trader")
+        .groupBy("network", "trader")
+        .agg(
+            *exprs(
+                "sum(swaps) AS swaps",
+                f"coalesce(sum(swaps) {if_valued}, 0) AS valued_swaps",
+                f"sum(bought) {if_valued} AS bought_usd",
+                f"sum(sold) {if_valued} AS sold_usd",
+                "sum(bought - sold) AS markout_usd",
+            )
+        )
+    )
+
+
 def priceable_swaps(swaps: DataFrame) -> DataFrame:
     """The swaps that imply a price: positive amounts of two different tokens."""
     return swaps.where("token_in != token_out AND amount_in > 0 AND amount_out > 0")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import selective_first
 
-FAN_OUT_SLICES = 32
+SUBSCRIBERS_PER_SLICE = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,15 +23,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
 
 
-def fan_out(
-    rows: DataFrame, subscribers: DataFrame, keys: Sequence[str], spread_by: str, slices: int = FAN_OUT_SLICES
-) -> DataFrame:
-    """Give every subscriber the ``rows`` of its key, as when many pools need the prices of one token.
+def fan_out(rows: DataFrame, subscribers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every subscriber the ``rows`` of its key, as when many requests want the prices of one token.
 
-    The output of such a join can be huge although both inputs of a key are small, so Spark sees no skew. The
-    rows are salted by the columns ``spread_by`` and the subscribers repeated once per salt, which lets
-    ``slices`` tasks share the output of a popular key.
+    The output of such a join can be huge although both inputs of a key are small, so Spark sees no skew. Here a
+    key's subscribers are salted into as many slices as they need, and its rows are repeated for each slice. No
+    slice multiplies its input much, and keys with few subscribers are not repeated at all.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {slices:d}) AS _slice")
-    repeated = subscribers.selectExpr("*", f"explode(sequence(0, {slices - 1:d})) AS _slice")
-    return salted.join(repeated, [*keys, "_slice"]).drop("_slice")
+    audiences = subscribers.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {SUBSCRIBERS_PER_SLICE}) AS _slices"))
+    salted = lookup(subscribers, audiences, keys).selectExpr(*subscribers.columns, "pmod(xxhash64(*), _slices) AS _slice")
+    repeated = lookup(rows, audiences, keys).selectExpr(*rows.columns, "explode(sequence(0, _slices - 1)) AS _slice")
+    # A broadcast join would leave the repeated rows where they arose.
+    return repeated.join(salted.hint("merge"), [*selective_first(keys), "_slice"]).drop("_slice")

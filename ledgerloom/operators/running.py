@@ -13,7 +13,8 @@ def sums_before(rows: DataFrame, keys: Sequence[str], order: str, chunk: str, su
     ``chunk`` cuts a group into stretches and must not decrease along ``order``. Every stretch is summed by a
     window of its own, and only one total per stretch meets the others of its group. Keys must not be null.
     """
-    chunked = rows.selectExpr("*", f"{chunk} AS _chunk")
+    # A nullable chunk would get a filter on one side of the join only, and the input would be computed twice.
+    chunked = rows.selectExpr("*", f"coalesce({chunk}, 0) AS _chunk")
     stretch = [*keys, "_chunk"]
     earlier_stretches = over(keys, "_chunk", BEFORE_HERE)
     carried = (

@@ -97,7 +97,7 @@ def token_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .agg(*exprs("sum(price) AS price_sum", "count(price) AS price_count"))
     )
     return (
-        fan_out(series, listed, [*_SUBJECT, "freq"], spread_by="period")
+        fan_out(series, listed, [*_SUBJECT, "freq"])
         .where("period >= first_period")
         .withColumn("time_period", period_start("period", "freq"))
         .groupBy("request_id", "time_period", "symbol")
@@ -120,7 +120,7 @@ def pool_tvl(
         "request_id", "address AS user_address", "network", "freq", "first_period", "last_period"
     )
     return (
-        fan_out(spells, subscribers, [*POOL, "freq"], spread_by="since")
+        fan_out(spells, subscribers, [*POOL, "freq"])
         .transform(at_opening_prices, prices, list(Frequency))
         .transform(value_locked, ["request_id", "dt"])
         .transform(unfold_copies)
@@ -133,10 +133,9 @@ def wallet_flows(requests: DataFrame, transfers: DataFrame, swaps: DataFrame) ->
     portfolios = accepted(requests, "wallet_flows").selectExpr(
         "request_id", "network", "freq", "address AS wallet", "explode(tokens) AS contract_address"
     )
-    position = ["wallet", "contract_address", "network"]
-    legs = lookup(signed_legs(valued(transfers)), portfolios.selectExpr(*position).distinct(), position, "left_semi")
     return (
-        fan_out(without_swaps(legs, swaps), portfolios, position, spread_by="tx_hash, event_index")
+        fan_out(signed_legs(valued(transfers)), portfolios, ["network", "wallet", "contract_address"])
+        .transform(without_swaps, swaps)
         .withColumn("period", period_number("block_timestamp", "freq"))
         .withColumn("dt", period_start("period", "freq"))
         .selectExpr("request_id", "dt", "symbol", "signed_usd AS amount_usd", "transaction_type")

@@ -1,5 +1,6 @@
 WITH units AS (
-    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq, unit)
+    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
+        unit)
 ),
 requests AS (
     SELECT request_id, report, network, lower(address) AS address, unit,
@@ -10,7 +11,8 @@ requests AS (
 )
 SELECT request_id,
     CASE
-        WHEN report NOT IN ('dex_stats', 'active_addresses', 'transactions', 'token_prices', 'pool_tvl', 'wallet_flows') THEN 'bad_report'
+        WHEN report NOT IN ('dex_stats', 'active_addresses', 'transactions', 'token_prices', 'pool_tvl', 'wallet_flows')
+            THEN 'bad_report'
         WHEN unit IS NULL THEN 'bad_freq'
         WHEN start_ts IS NULL AND report <> 'wallet_flows' THEN 'bad_start'
         WHEN address IS NULL AND report <> 'token_prices' THEN 'no_address'

@@ -1,5 +1,6 @@
 WITH units AS (
-    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq, unit)
+    FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
+        unit)
 ),
 requests AS (
     SELECT request_id, report, network, lower(address) AS address, unit,
@@ -12,7 +13,8 @@ spine AS (
     SELECT request_id, network, address, unit, unnest(generate_series(
         date_trunc(unit, start_ts), greatest(start_ts, TIMESTAMP '2024-02-04 23:59:59'), ('1 ' || unit)::INTERVAL
     )) AS dt
-    FROM requests WHERE report IN ('active_addresses', 'transactions') AND address IS NOT NULL AND unit IS NOT NULL AND start_ts IS NOT NULL
+    FROM requests WHERE report IN ('active_addresses', 'transactions') AND address IS NOT NULL AND unit IS NOT NULL
+        AND start_ts IS NOT NULL
 ),
 appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers

@@ -41,6 +41,7 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table as a stream of the files that land in it. A backlog is taken ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default, a file that was copied in with a modification time over a week old would be ignored.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source takes a single file only in the form of a pattern.
     return reader.parquet(_path(data_dir, f"{{{name}.parquet}}"))

@@ -6,7 +6,8 @@ Each job resumes from its ``store_dir``, takes in all files that are there and r
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.onchain.trading import ORDER_STATISTICS, TOKEN
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
+from ledgerloom.onchain.trading import ORDER_STATISTICS
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.sources.tables import stream_table
 from ledgerloom.storage.tables import TableStore

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.periods import Frequency
-from ledgerloom.onchain.trading import ORDER_SUMMARY_SCHEMA, TOKEN, combine_summaries, orders, summarize_orders
+from ledgerloom.onchain.trading import ORDER_SUMMARY_SCHEMA, combine_summaries, orders, summarize_orders
 from ledgerloom.storage.merge import insert_unseen
 from ledgerloom.storage.tables import Table, TableStore, by_day
 

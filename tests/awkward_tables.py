@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from ledgerloom.graphs.edges import ZERO_ADDRESS
+from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.reports.validation import REPORTS
 from ledgerloom.sources.schemas import SCHEMAS
 from tests.support import at, land, response

@@ -73,7 +73,7 @@ def _plain(value: object) -> object:
     return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 
 
-def in_order(result: DataFrame | pa.Table) -> list[tuple]:
+def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times in UTC and without a zone."""
     columns = (result if isinstance(result, pa.Table) else result.toArrow()).columns
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in columns)))
@@ -92,7 +92,7 @@ def _close(left: object, right: object) -> bool:
 
 def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """The same rows in any order, with floats equal up to the order of addition."""
-    found, wanted = sorted(in_order(result), key=_sort_key), sorted(expected, key=_sort_key)
+    found, wanted = sorted(as_tuples(result), key=_sort_key), sorted(expected, key=_sort_key)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_close, left, right)), f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
@@ -110,7 +110,7 @@ def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:
 
 def expected_rows(statement: str, data_dir: str | Path) -> list[tuple]:
     """The rows of one of the library's SQL statements."""
-    return in_order(run_duckdb(statements()[statement], data_dir))
+    return as_tuples(run_duckdb(statements()[statement], data_dir))
 
 
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
@@ -121,4 +121,4 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     """The same column names, types and rows as DuckDB gives for ``sql``."""
     found, expected = result.toArrow(), run_duckdb(sql, data_dir)
     assert _columns(found) == _columns(expected), f"found {_columns(found)}, expected {_columns(expected)}"
-    assert_rows(found, in_order(expected))
+    assert_rows(found, as_tuples(expected))

@@ -7,7 +7,7 @@ import pytest
 from ledgerloom.catalog import jobs_of
 from ledgerloom.estimates import addresses, jobs
 from ledgerloom.storage.versions import read_published
-from tests.support import assert_rows, expected_rows, in_order, table
+from tests.support import assert_rows, expected_rows, as_tuples, table
 
 
 def assert_mostly_close(errors_and_truths):
@@ -29,14 +29,14 @@ def crowd(spark):
 
 def test_active_addresses_are_close(spark, data_dir):
     exact = {row[:-1]: row[-1] for row in expected_rows("exact_active_addresses", data_dir)}
-    estimated = in_order(jobs.approx_active_addresses(spark, data_dir))
+    estimated = as_tuples(jobs.approx_active_addresses(spark, data_dir))
     assert sorted(row[:-1] for row in estimated) == sorted(exact)
     assert all(row[-1] == 0 for row in estimated if exact[row[:-1]] == 0)
     assert_mostly_close([(abs(row[-1] - exact[row[:-1]]), exact[row[:-1]]) for row in estimated])
 
 
 def test_stored_sketches_answer_without_the_transfers(spark, awkward_dir, tmp_path):
-    monthly = in_order(jobs.approx_active_addresses(spark, awkward_dir, "m", str(tmp_path)))
+    monthly = as_tuples(jobs.approx_active_addresses(spark, awkward_dir, "m", str(tmp_path)))
     assert_rows(addresses.estimate_active_addresses(read_published(spark, str(tmp_path)), "m"), monthly)
 
 
@@ -49,7 +49,7 @@ def test_a_sketch_of_many_addresses_stays_small_and_close(crowd):
 
 def test_shared_users_are_close(spark, data_dir):
     exact = {row[:3]: row[3:] for row in expected_rows("exact_shared_users", data_dir)}
-    estimated = {row[:3]: row[3:] for row in in_order(jobs.approx_shared_users(spark, data_dir))}
+    estimated = {row[:3]: row[3:] for row in as_tuples(jobs.approx_shared_users(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     assert all(0 <= shared <= either for either, shared in estimated.values())
     errors = [(abs(found - true), exact[pair][0]) for pair in exact for found, true in zip(estimated[pair], exact[pair])]
@@ -62,7 +62,7 @@ def test_shared_users_are_close_for_large_tokens(spark, crowd):
 
 
 def test_busiest_addresses_are_all_found(spark, data_dir):
-    estimated = {row[:2]: row[2:] for row in in_order(jobs.approx_busiest_addresses(spark, data_dir))}
+    estimated = {row[:2]: row[2:] for row in as_tuples(jobs.approx_busiest_addresses(spark, data_dir))}
     for network, address, appearances, total in expected_rows("exact_appearances", data_dir):
         if (network, address) in estimated:
             assert appearances >= 0.004 * total
@@ -79,7 +79,7 @@ def test_busiest_addresses_stand_out_from_more_addresses_than_are_tracked(crowd)
 
 def test_order_size_quantiles_are_close_by_rank(spark, data_dir):
     exact = {row[:3]: row[3] for row in expected_rows("sorted_order_sizes", data_dir)}
-    for *group, orders, p50, p90, p99 in in_order(jobs.approx_order_size_quantiles(spark, data_dir)):
+    for *group, orders, p50, p90, p99 in as_tuples(jobs.approx_order_size_quantiles(spark, data_dir)):
         sizes = exact.pop(tuple(group))
         assert orders == len(sizes) and p50 <= p90 <= p99
         for quantile, size in [(0.5, p50), (0.9, p90), (0.99, p99)]:

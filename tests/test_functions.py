@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.documents import is_absent, json_kind, value_or_default
 from ledgerloom.functions.parsing import decimal_number, from_epoch_millis, iso_timestamp, plain_date, plain_timestamp
 from ledgerloom.functions.periods import Frequency, Span, period_number, period_start
-from tests.support import at, frame, in_order
+from tests.support import at, frame, as_tuples
 
 
 def apply(spark, function, values, data_type="string"):
     rows = frame(spark, f"value {data_type}", [(value,) for value in values])
-    return dict(zip(values, (row[0] for row in in_order(rows.select(function("value"))))))
+    return dict(zip(values, (row[0] for row in as_tuples(rows.select(function("value"))))))
 
 
 def start_by_calendar(moment: datetime, frequency: Frequency) -> datetime:
@@ -42,7 +42,7 @@ def test_periods_follow_the_utc_calendar(spark, frequency):
         frequency.truncate("ts"), period_start("period", "freq"), "period"
     )
     starts = [start_by_calendar(moment, frequency) for moment in moments]
-    assert in_order(found) == list(zip(starts, starts, map(frequency.number_of, moments)))
+    assert as_tuples(found) == list(zip(starts, starts, map(frequency.number_of, moments)))
 
 
 @pytest.mark.parametrize("letter", ["", " d", "min", "hd", None, 1])

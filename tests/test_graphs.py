@@ -11,7 +11,7 @@ from ledgerloom.graphs.clusters import address_clusters
 from ledgerloom.graphs.implied_prices import implied_prices
 from ledgerloom.graphs.rank import flow_rank
 from ledgerloom.graphs.tracing import trace_funds
-from tests.support import assert_rows, at, expected_rows, frame, in_order, run_duckdb, table
+from tests.support import assert_rows, at, expected_rows, frame, as_tuples, run_duckdb, table
 
 FLOW = "network string, from_address string, to_address string, block_timestamp timestamp, amount_usd double"
 
@@ -64,8 +64,8 @@ def prices_by_definition(data_dir):
     quoted = "SELECT network, price_hour::DATE, token_address, avg(price) FROM prices_hourly WHERE price > 0 GROUP BY ALL"
     traded = """SELECT network, block_timestamp::DATE, token_in, amount_in, token_out, amount_out FROM dex_swaps
         WHERE token_in <> token_out AND amount_in > 0 AND amount_out > 0"""
-    known = {row[:3]: (0, row[3]) for row in in_order(run_duckdb(quoted, data_dir))}
-    swaps = in_order(run_duckdb(traded, data_dir))
+    known = {row[:3]: (0, row[3]) for row in as_tuples(run_duckdb(quoted, data_dir))}
+    swaps = as_tuples(run_duckdb(traded, data_dir))
     swaps += [(*swap[:2], *swap[4:], *swap[2:4]) for swap in swaps]
     for hops in range(1, len(swaps) + 1):
         paid, bought = Counter(), Counter()
@@ -105,7 +105,7 @@ def test_an_address_that_sends_nothing_shares_its_score_with_all(spark, iteratio
 
 def test_tracing_matches_a_replay(spark, data_dir):
     watched = "SELECT network, lower(address) FROM report_requests WHERE report = 'wallet_flows' AND address IS NOT NULL"
-    sources = set(in_order(run_duckdb(watched, data_dir)))
+    sources = set(as_tuples(run_duckdb(watched, data_dir)))
     assert_rows(jobs.fund_tracing(spark, data_dir), traces_by_replay(expected_rows("value_flows", data_dir), sources))
 
 

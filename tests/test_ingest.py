@@ -15,7 +15,7 @@ from ledgerloom.ingest import adhoc, jobs, networks, prices, trading, transfers
 from ledgerloom.ingest.loads import apply_loads, table_loads
 from ledgerloom.sources.tables import SchemaMismatch, read_checked_table, read_table
 from ledgerloom.storage.tables import TableStore
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, in_order, land, response, table
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, as_tuples, land, response, table
 
 ARRIVALS = {
     "prices_upsert": ("prices_hourly", "inserted_at"),
@@ -118,7 +118,7 @@ def test_one_network_is_read_from_its_own_files_after_loading_twice(spark, awkwa
     for damaged in tmp_path.glob("*/dex_swaps/chain=north/*.parquet"):
         damaged.write_text("made up for the test: unreadable")
     for network in ("süd/2", ""):
-        expected = [row for row in in_order(read_table(spark, awkward_dir, "dex_swaps")) if row[1] == network]
+        expected = [row for row in as_tuples(read_table(spark, awkward_dir, "dex_swaps")) if row[1] == network]
         assert_rows(networks.read_network_tables(spark, str(tmp_path), network)["dex_swaps"], expected)
 
 

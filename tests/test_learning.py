@@ -16,7 +16,7 @@ from ledgerloom.learning.segments import TRAITS, segment_wallets, wallet_traits
 from ledgerloom.learning.stablecoins import classify_pools
 from ledgerloom.offchain.yields import daily_apy
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, at, in_order, response, table
+from tests.support import assert_matches_sql, assert_rows, at, as_tuples, response, table
 
 OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -37,7 +37,7 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir,
     assert ((points - means[segments]) ** 2).sum() <= 0.35 * (points**2).sum()
 
     configure(OTHER_LAYOUT)
-    assert_rows(jobs.wallet_segments(spark, sample_dir), in_order(result))
+    assert_rows(jobs.wallet_segments(spark, sample_dir), as_tuples(result))
 
 
 @pytest.mark.parametrize("amounts, expected", [([1.0], [0]), ([1.0, 1.0], [0, 0]), ([900.0, 1.0, 1.0], [1, 0, 0])])
@@ -58,7 +58,7 @@ def test_forecasts_beat_yesterdays_value_and_repeat(spark, sample_dir, configure
     days = result.to_pandas()
     assert (days.predicted_apy - days.actual_apy).abs().mean() <= 0.97 * (days.previous_apy - days.actual_apy).abs().mean()
     configure(OTHER_LAYOUT)
-    assert_rows(jobs.pool_apy_forecast(spark, sample_dir), in_order(result))
+    assert_rows(jobs.pool_apy_forecast(spark, sample_dir), as_tuples(result))
 
 
 def test_a_forecast_ignores_its_own_day_and_later_ones(spark, sample_dir):
@@ -67,7 +67,7 @@ def test_a_forecast_ignores_its_own_day_and_later_ones(spark, sample_dir):
     original, changed = (
         forecast_apy(rows, "2024-01-22").where("day <= DATE '2024-01-25'").drop("actual_apy") for rows in (yields, altered)
     )
-    assert_rows(changed, in_order(original))
+    assert_rows(changed, as_tuples(original))
 
 
 def test_without_training_days_the_forecast_is_yesterdays_value(spark, awkward_dir):
@@ -83,7 +83,7 @@ def test_every_pool_with_a_history_gets_a_probability(spark, awkward_dir):
 
 def test_stablecoin_pools_are_recognized_out_of_fold(spark):
     pools = jobs.stablecoin_pool_classifier(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
-    labelled = pd.DataFrame(in_order(pools.where("label IS NOT NULL")), columns=pools.columns)
+    labelled = pd.DataFrame(as_tuples(pools.where("label IS NOT NULL")), columns=pools.columns)
     stable, volatile = (labelled.probability[labelled.label == label].to_numpy() for label in (True, False))
     assert (stable[:, None] > volatile).mean() >= 0.88
 

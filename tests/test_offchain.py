@@ -15,7 +15,7 @@ from ledgerloom.sources.responses import usable
 from ledgerloom.sources.schemas import RESPONSE_TABLES
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.versions import current_version, read_published
-from tests.support import assert_rows, at, expected_rows, frame, in_order, land, response, table
+from tests.support import assert_rows, at, expected_rows, frame, as_tuples, land, response, table
 
 
 def result(endpoint: str, subject: str, *rows: object, **columns: object) -> dict:
@@ -56,7 +56,7 @@ def test_result_pages_take_any_row_schema(spark):
     page = result("run", "r", {"block time": "2024-01-01T01:00:00+01:00", "a.b": [1, 2], "fee": 0.1}, page=1)
     rows = runs.paged_result_rows(table(spark, "query_responses", [page]), "`block time` timestamp, `a.b` array<int>, fee decimal(9, 2)")
     assert rows.columns == ["run_id", "row_no", "block time", "a.b", "fee"]
-    assert in_order(rows) == [("r", 1, at(), [1, 2], Decimal("0.10"))]
+    assert as_tuples(rows) == [("r", 1, at(), [1, 2], Decimal("0.10"))]
 
 
 def test_a_series_can_use_other_field_names(spark):
@@ -102,7 +102,7 @@ def test_each_result_becomes_its_own_typed_table(spark, tmp_path):
         "rank": "variant",
         "gebühr": "string",
     }
-    assert in_order(wide.withColumn("rank", F.to_json("rank")).orderBy("_row_no")) == [
+    assert as_tuples(wide.withColumn("rank", F.to_json("rank")).orderBy("_row_no")) == [
         (1, 1, 10**30, 2.0, date(2024, 1, 1), at(), True, None, "1", None),
         (2, None, 5, 0.5, None, at("01:00"), None, None, '"n/a"', "007"),
         (3, *[None] * 9),
@@ -128,7 +128,7 @@ def test_quarantined_and_accepted_responses_add_up(spark, awkward_dir, tmp_path)
         responses = read_table(spark, awkward_dir, name)
         set_aside = quarantined.where(F.col("source_table") == name).select("response_id", "body")
         accepted = quality.accepted_responses(responses).select("response_id", "body")
-        assert_rows(accepted.union(set_aside), in_order(responses.select("response_id", "body")))
+        assert_rows(accepted.union(set_aside), as_tuples(responses.select("response_id", "body")))
 
 
 def test_callers_can_insist_on_usable_responses(spark):

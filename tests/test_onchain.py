@@ -9,7 +9,7 @@ from ledgerloom.functions.periods import Span
 from ledgerloom.onchain import activity, flows, holdings, jobs, pools, prices, tokens, trading
 from ledgerloom.onchain.reconciliation import balance_reconciliation
 from ledgerloom.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, at, in_order, table
+from tests.support import assert_matches_sql, assert_rows, at, as_tuples, table
 
 THREE_HOURS = Span.between("2024-01-01 00:00:00", "2024-01-01 02:30:00")
 
@@ -27,7 +27,7 @@ def test_dex_stats_of_one_token(spark):
         ("s4", at("02:20"), "a1", "a2", None, 4.0),
     )
     stats = trading.token_dex_stats(table(spark, "dex_swaps", swaps), THREE_HOURS, "net", "A1")
-    assert in_order(stats.drop("network", "token_address")) == [
+    assert as_tuples(stats.drop("network", "token_address")) == [
         (at("02:00"), 0, 5, 0, 2, 0, 5),
         (at("01:00"), 0, 0, 0, 0, 0, 0),
         (at("00:00"), 40, 0, 2, 0, 20, 0),
@@ -36,7 +36,7 @@ def test_dex_stats_of_one_token(spark):
 
 @pytest.mark.parametrize("job", [jobs.token_dex_stats, jobs.active_addresses, jobs.transactions_over_time])
 def test_a_token_that_was_never_seen_has_a_series_of_zeros(spark, awkward_dir, job):
-    rows = in_order(job(spark, awkward_dir, "2024-01-03", "2024-01-08", "W", "north", "0x'Unknown"))
+    rows = as_tuples(job(spark, awkward_dir, "2024-01-03", "2024-01-08", "W", "north", "0x'Unknown"))
     assert sorted(row[:3] for row in rows) == [("north", "0x'unknown", at()), ("north", "0x'unknown", at(day=8))]
     assert {value for row in rows for value in row[3:]} == {0}
 
@@ -61,7 +61,7 @@ def test_the_first_price_period_is_whole(spark):
     quotes = table(spark, "prices_hourly", [*hourly, hourly[0] | {"token_address": "b"}])
     means = prices.token_prices(quotes, "2024-01-01 01:30:00", ["D", "h"], "net", ["A", "a"])
     assert_rows(means.select("freq", "mean_price"), [("d", 4.0), ("h", 2.0), ("h", 9.0)])
-    assert_rows(prices.token_median_prices(quotes).select("token_address", "median_price"), [("a", 2.0), ("b", 1.0)])
+    assert_rows(prices.token_median_prices(quotes, "m").select("token_address", "median_price"), [("a", 2.0), ("b", 1.0)])
     assert prices.token_prices(quotes, at(), tokens=[]).isEmpty()
 
 
@@ -128,6 +128,20 @@ def test_flows_of_one_wallet(spark):
     assert sorted(repr(row.amount_usd) for row in found.collect()) == ["-30.0", "-5.0", "0.0", "100.0", "5.0"]
 
 
+def test_the_strict_rule_for_null_hashes_is_that_of_sql(spark, awkward_dir):
+    inflows = jobs.wallet_flows(spark, awkward_dir, strict_nulls=True).where("transaction_type = 'inflow'")
+    not_in = """SELECT network, to_address AS wallet, amount_usd FROM token_transfers t
+        WHERE to_address IS NOT NULL AND amount_usd IS NOT NULL
+            AND tx_hash NOT IN (SELECT s.tx_hash FROM dex_swaps s WHERE s.network = t.network)"""
+    assert_matches_sql(inflows.select("network", "wallet", "amount_usd"), not_in, awkward_dir)
+
+
+def test_a_spike_is_reported_but_a_lasting_jump_is_not(spark):
+    hourly = [1.0] * 8 + [5.0] + [1.0] * 15 + [10.0] * 24
+    quotes = [{"token_address": "a", "price_hour": at(f"{hour % 24:02d}:00", 1 + hour // 24), "price": price} for hour, price in enumerate(hourly)]
+    assert_rows(prices.price_spikes(table(spark, "prices_hourly", quotes)), [("net", "a", at("08:00"), 5.0, 1.0, 5.0)])
+
+
 @pytest.mark.parametrize("freq", "hdwmqy")
 def test_volumes_add_up_alike_at_every_frequency(spark, awkward_dir, freq):
     stats = jobs.token_dex_stats(spark, awkward_dir, "2023-11-01", "2024-03-31", freq, "north", ["0xA1", "0xa2"])
@@ -144,7 +158,7 @@ def test_series_come_in_time_order(spark, awkward_dir, job, newest_first):
 
 
 def test_prices_come_newest_first_and_then_by_symbol(spark, awkward_dir):
-    rows = [row[2:4] for row in in_order(jobs.token_prices(spark, awkward_dir))]
+    rows = [row[2:4] for row in as_tuples(jobs.token_prices(spark, awkward_dir))]
     assert rows == sorted(rows, key=lambda row: (at() - row[0], row[1] is None, row[1]))
 
 

@@ -35,8 +35,8 @@ def test_lookup_treats_null_as_a_key(spark):
 
 def test_fan_out_gives_each_subscriber_each_row_once(spark):
     rows = [("a", period % 40, 1) for period in range(50)] + [("b", None, 2)]
-    subscribers = [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
-    joined = fan_out(frame(spark, SERIES, rows), frame(spark, "key string, id int", subscribers), ["key"], "period")
+    subscribers = [("a", number) for number in range(100)] + [("b", 3), ("b", 3), ("c", 4)]
+    joined = fan_out(frame(spark, SERIES, rows), frame(spark, "key string, id int", subscribers), ["key"])
     assert_rows(joined, [(*row, number) for row in rows for key, number in subscribers if key == row[0]])
 
 

@@ -7,13 +7,13 @@ from ledgerloom.onchain import pools
 from ledgerloom.reports import answers, jobs
 from ledgerloom.sources.tables import read_tables
 from ledgerloom.storage.versions import read_published
-from tests.support import assert_rows, at, in_order, table
+from tests.support import assert_rows, at, as_tuples, table
 
 
 def test_rejected_requests_are_stored_as_typed(spark, awkward_dir, tmp_path):
     checked = jobs.request_validation(spark, awkward_dir, str(tmp_path))
     rejected = read_published(spark, str(tmp_path))
-    assert_rows(rejected.select("request_id", "reason"), in_order(checked.where("status != 'ok'").select("request_id", "status")))
+    assert_rows(rejected.select("request_id", "reason"), as_tuples(checked.where("status != 'ok'").select("request_id", "status")))
     assert not rejected.where("freq = ' d'").isEmpty()
 
 
@@ -25,7 +25,7 @@ def test_requests_for_one_pool_each_keep_their_own_start(spark, awkward_dir):
     expected = [
         (number, *row[2:])
         for number, start in enumerate(starts)
-        for row in in_order(pools.pool_tvl(swaps, *tables, Span.between(start, "2024-02-01", "d"), "north", "0xc1"))
+        for row in as_tuples(pools.pool_tvl(swaps, *tables, Span.between(start, "2024-02-01", "d"), "north", "0xc1"))
     ]
     assert expected
     assert_rows(answers.pool_tvl(requests, *tables, end="2024-02-01"), expected)
@@ -35,4 +35,4 @@ def test_a_start_decades_ago_gets_every_hour(spark):
     request = {"request_id": 1, "report": "dex_stats", "address": "a", "start_date": "1960-01-01 00:00:00"}
     stats = answers.dex_stats(table(spark, "report_requests", [request]), table(spark, "dex_swaps", []), end=at())
     hours = (at() - datetime(1960, 1, 1)).days * 24 + 1
-    assert in_order(stats.selectExpr("count(DISTINCT dt)", "min(dt)", "max(dt)")) == [(hours, datetime(1960, 1, 1), at())]
+    assert as_tuples(stats.selectExpr("count(DISTINCT dt)", "min(dt)", "max(dt)")) == [(hours, datetime(1960, 1, 1), at())]
