@@ -31,5 +31,9 @@ def statements() -> dict[str, str]:
 
     One that is named after a job gives that job's result for its default arguments, with no regard for scale.
     """
-    files = (file for package in PACKAGES for file in resources.files(f"{__package__}.{package}").joinpath("sql").iterdir())
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files if file.name.endswith(".sql")}
+    files = (
+        file for package in PACKAGES for file in resources.files(f"{__package__}.{package}").joinpath("sql").iterdir()
+    )
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files if file.name.endswith(".sql")
+    }

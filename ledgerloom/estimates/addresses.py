@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency, period_start
 from ledgerloom.onchain.activity import appearances
+from ledgerloom.onchain.keys import CONTRACT
 from ledgerloom.onchain.trading import traded_pairs
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.concurrency import across_cluster
@@ -63,8 +63,12 @@ def shared_users(swaps: DataFrame, transfers: DataFrame) -> DataFrame:
         pairs = lookup(pairs, sketches.withColumnsRenamed(renamed), [f"token_{side}", "network"], "left")
     return (
         pairs.fillna(0, ["size_a", "size_b"])
-        .selectExpr("*", "least(theta_sketch_estimate(theta_intersection(users_a, users_b)), size_a, size_b) AS shared_estimate")
-        .selectExpr("network", "token_a", "token_b", "size_a + size_b - shared_estimate AS union_estimate", "shared_estimate")
+        .selectExpr(
+            "*", "least(theta_sketch_estimate(theta_intersection(users_a, users_b)), size_a, size_b) AS shared_estimate"
+        )
+        .selectExpr(
+            "network", "token_a", "token_b", "size_a + size_b - shared_estimate AS union_estimate", "shared_estimate"
+        )
     )
 
 

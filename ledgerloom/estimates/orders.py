@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
+from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.trading import orders
 
 

@@ -1,5 +1,6 @@
 WITH appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers
 )
-SELECT network, address, count(*) AS appearances, sum(count(*)) OVER (PARTITION BY network)::BIGINT AS network_appearances
+SELECT network, address, count(*) AS appearances,
+    sum(count(*)) OVER (PARTITION BY network)::BIGINT AS network_appearances
 FROM appearances WHERE address IS NOT NULL GROUP BY network, address

@@ -6,7 +6,8 @@ appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers
 ),
 users AS (
-    SELECT network, contract_address, list(DISTINCT address) AS addresses FROM appearances WHERE address IS NOT NULL GROUP BY ALL
+    SELECT network, contract_address, list(DISTINCT address) AS addresses FROM appearances WHERE address IS NOT NULL
+        GROUP BY ALL
 )
 SELECT network, token_a, token_b, len(list_distinct(coalesce(a, []) || coalesce(b, []))) AS either,
     len(list_intersect(coalesce(a, []), coalesce(b, []))) AS shared

@@ -3,4 +3,5 @@ WITH orders AS (
     UNION ALL
     SELECT *, 'sell', token_in, amount_in FROM dex_swaps WHERE token_in IS NOT NULL
 )
-SELECT network, token_address, side, list(amount ORDER BY amount) AS sizes FROM orders WHERE amount IS NOT NULL GROUP BY ALL
+SELECT network, token_address, side, list(amount ORDER BY amount) AS sizes FROM orders WHERE amount IS NOT NULL
+    GROUP BY ALL

@@ -1 +1 @@
-"""Graphs of flows between addresses and swaps between tokens. Each iteration writes its state to the shared scratch folder."""
+"""Iterative analyses of the graphs that flows form between addresses, and swaps between tokens."""

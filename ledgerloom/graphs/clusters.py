@@ -31,17 +31,29 @@ def address_clusters(flows: DataFrame) -> DataFrame:
     members = levels[-1]
     for finer in reversed(levels[:-1]):
         above = members.selectExpr("network", "address AS leader", "leader AS root")
-        members = lookup(finer, above, ["leader", "network"], "left").selectExpr(*NODE, "coalesce(root, leader) AS leader")
+        members = (
+            lookup(finer, above, ["leader", "network"], "left")
+            .selectExpr(*NODE, "coalesce(root, leader) AS leader")
+        )
     members = scratch.save(members)
     for spent in [edges, *levels]:
         scratch.discard(spent)
 
-    clusters = members.groupBy("leader", "network").agg(*exprs("min(address) AS cluster_id", "count(*) AS cluster_size"))
-    return lookup(members, clusters, ["leader", "network"]).selectExpr("network", "address", "cluster_id", "cluster_size")
+    clusters = (
+        members.groupBy("leader", "network")
+        .agg(*exprs("min(address) AS cluster_id", "count(*) AS cluster_size"))
+    )
+    return (
+        lookup(members, clusters, ["leader", "network"])
+        .selectExpr("network", "address", "cluster_id", "cluster_size")
+    )
 
 
 def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = rows.where(f"{one} != {other}").selectExpr("network", f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b")
+    ends = (
+        rows.where(f"{one} != {other}")
+        .selectExpr("network", f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b")
+    )
     return ends.distinct()
 
 
@@ -59,5 +71,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = lookup(edges, leaders.selectExpr("network", f"address AS {end}", f"leader AS leader_{end}"), [end, "network"])
+        edges = lookup(
+            edges, leaders.selectExpr("network", f"address AS {end}", f"leader AS leader_{end}"), [end, "network"]
+        )
     return _undirected(edges, "leader_a", "leader_b")

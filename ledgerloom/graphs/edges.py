@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.onchain.flows import without_swaps
+from ledgerloom.onchain.keys import ZERO_ADDRESS
 
 NODE = ("address", "network")
 

@@ -51,13 +51,17 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     Whenever an address is paid, the part that it will have to spread is paid into the pot at the same time.
     """
     senders = nodes.selectExpr("network", "address AS from_address", "node AS sender", "sent AS sender_total")
-    along_edges = lookup(lookup(edges, senders, ["from_address", "network"]).withColumnRenamed("to_address", "address"), nodes, NODE)
-    payments = along_edges.selectExpr("sender", "node", "pot", "sent", f"{damping!r}D * usd / sender_total AS share").union(
-        nodes.selectExpr("pot", "node", "pot", "sent", "1D / members")
+    along_edges = (
+        lookup(edges, senders, ["network", "from_address"])
+        .withColumnRenamed("to_address", "address")
+        .transform(lookup, nodes, NODE)
+        .selectExpr("sender", "node", "pot", "sent", f"{damping!r}D * usd / sender_total AS share")
     )
+    from_pots = nodes.selectExpr("pot AS sender", "node", "pot", "sent", "1D / members AS share")
     spread = f"if(sent > 0, {1 - damping!r}D, 1D)"
     return (
-        payments.selectExpr("sender", f"stack(2, node, share, pot, share * {spread}) AS (target, paid)")
+        along_edges.unionByName(from_pots)
+        .selectExpr("sender", f"stack(2, node, share, pot, share * {spread}) AS (target, paid)")
         .groupBy("sender", "target")
         .agg(F.expr("sum(paid) AS share"))
         .withColumnRenamed("sender", "node")

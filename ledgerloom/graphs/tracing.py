@@ -28,19 +28,30 @@ def trace_funds(flows: DataFrame, sources: DataFrame) -> DataFrame:
     """
     scratch = Scratch(flows.sparkSession, "fund-tracing")
     edges = scratch.save(
-        flows.selectExpr("from_address AS address", "network", "to_address", "unix_micros(block_timestamp) AS sent_at").distinct()
+        flows.selectExpr("from_address AS address", "network", "to_address", "unix_micros(block_timestamp) AS sent_at")
+        .distinct()
+    )
+    reached = (
+        sources.selectExpr(*NODE, f"{_BEFORE_ALL_TIME}L AS arrival", "0 AS min_hops", "true AS improved")
+        .distinct()
     )
-    reached = sources.selectExpr(*NODE, f"{_BEFORE_ALL_TIME}L AS arrival", "0 AS min_hops", "true AS improved").distinct()
     for hops in count(1):
         offers = (
             lookup(edges, reached.where("improved"), NODE)
             .where("sent_at > arrival")
-            .selectExpr("to_address AS address", "network", "sent_at AS arrival", f"{hops} AS min_hops", "true AS improved")
+            .selectExpr(
+                "to_address AS address", "network", "sent_at AS arrival", f"{hops} AS min_hops", "true AS improved"
+            )
         )
         best = reached.withColumn("improved", F.lit(False)).unionByName(offers).groupBy(*NODE)
         earlier = "min(arrival) IS DISTINCT FROM min(arrival) FILTER (WHERE NOT improved) AS improved"
-        reached = scratch.save(best.agg(*exprs("min(arrival) AS arrival", "min(min_hops) AS min_hops", earlier)), replacing=reached)
+        reached = scratch.save(
+            best.agg(*exprs("min(arrival) AS arrival", "min(min_hops) AS min_hops", earlier)), replacing=reached
+        )
         if reached.where("improved").isEmpty():
             break
     scratch.discard(edges)
-    return reached.where("min_hops > 0").selectExpr("network", "address", "timestamp_micros(arrival) AS first_reached_at", "min_hops")
+    return (
+        reached.where("min_hops > 0")
+        .selectExpr("network", "address", "timestamp_micros(arrival) AS first_reached_at", "min_hops")
+    )

@@ -34,11 +34,15 @@ def select_from(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame])
         return text.replace("{", "{{").replace("}", "}}")
 
     frames = {f"table_{number}": rows for number, rows in enumerate(tables.values())}
-    bindings = ", ".join(f"{verbatim(quoted(name))} AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames))
+    bindings = ", ".join(
+        f"{verbatim(quoted(name))} AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames)
+    )
     return spark.sql(f"WITH {bindings} (\n{verbatim(sql.strip().removesuffix(';'))}\n)", **frames)
 
 
-def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], runs_dir: str, run_id: str | None = None) -> str:
+def run_sql(
+    spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], runs_dir: str, run_id: str | None = None
+) -> str:
     """Run a query, store all its rows along with its text, and return the run id.
 
     A run that is complete is not repeated, and its id cannot be reused for other text.
@@ -73,7 +77,11 @@ def read_run(spark: SparkSession, runs_dir: str, run_id: str) -> DataFrame:
     run = CommitLog(folder).state
     if not run:
         raise KeyError(f"no complete run {run_id} in {runs_dir}")
-    return spark.read.schema(StructType.fromJson(run["schema"])).parquet(folder.path_of(run["rows"])).toDF(*run["columns"])
+    return (
+        spark.read.schema(StructType.fromJson(run["schema"]))
+        .parquet(folder.path_of(run["rows"]))
+        .toDF(*run["columns"])
+    )
 
 
 def _run_folder(spark: SparkSession, runs_dir: str, run_id: str) -> Folder:

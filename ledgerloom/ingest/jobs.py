@@ -17,7 +17,9 @@ from ledgerloom.storage.tables import TableStore
 def network_tables_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the chain tables by network, and account for the rows that read back."""
     store_dir = store_dir or scratch_path(spark, "networks")
-    networks.store_by_network(spark, {name: read_checked_table(spark, data_dir, name) for name in CHAIN_TABLES}, store_dir)
+    networks.store_by_network(
+        spark, {name: read_checked_table(spark, data_dir, name) for name in CHAIN_TABLES}, store_dir
+    )
     return networks.account_for_rows(networks.read_network_tables(spark, store_dir))
 
 
@@ -37,7 +39,9 @@ def adhoc_sql_run(
     if sql is None:
         sql = resources.files(__package__).joinpath("sql/network_overview.sql").read_text(encoding="utf-8")
     runs_dir = runs_dir or scratch_path(spark, "sql-runs")
-    tables = adhoc.with_network_names({name: read_table(spark, data_dir, name) for name in CHAIN_TABLES}, named_networks)
+    tables = adhoc.with_network_names(
+        {name: read_table(spark, data_dir, name) for name in CHAIN_TABLES}, named_networks
+    )
     return adhoc.read_run(spark, runs_dir, adhoc.run_sql(spark, sql, tables, runs_dir, run_id))
 
 
@@ -66,7 +70,9 @@ def current_balances_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> DataFrame:
     """Bring the holdings snapshot up to date with the balance changes, and revalue it at the newest prices."""
-    snapshot, changes, hourly_prices = read_tables(spark, data_dir, "current_balances", "balance_deltas", "prices_hourly")
+    snapshot, changes, hourly_prices = read_tables(
+        spark, data_dir, "current_balances", "balance_deltas", "prices_hourly"
+    )
     store = TableStore(spark, store_dir or scratch_path(spark, "holdings"))
     balances.merge_snapshot(store, snapshot)
     apply_loads(store, table_loads(changes), balances.merge_changes, loads_per_commit)

@@ -53,7 +53,9 @@ def _versions(spells: DataFrame) -> DataFrame:
     by_date = over(["pool"], "valid_from")
     return (
         spells.selectExpr("*", f"{description} IS DISTINCT FROM lag({description}) {by_date} AS changed")
-        .withColumn("valid_from", F.expr(f"max(if(changed, valid_from, NULL)) {over(['pool'], 'valid_from', UP_TO_HERE)}"))
+        .withColumn(
+            "valid_from", F.expr(f"max(if(changed, valid_from, NULL)) {over(['pool'], 'valid_from', UP_TO_HERE)}")
+        )
         .groupBy("pool", "valid_from", *_DESCRIPTION)
         .agg(F.expr("sum(days_seen) AS days_seen"))
         .selectExpr("*", f"lead(valid_from) {by_date} AS valid_to")

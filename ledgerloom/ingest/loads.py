@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parsing import plain_date
 from ledgerloom.functions.periods import Span, utc_day
 from ledgerloom.storage.tables import Table, TableStore
 
@@ -57,8 +58,11 @@ def json_loads(spark: SparkSession, loads_dir: str, schema: str) -> Loads:
 
     New loads are found from the file listing alone.
     """
-    listing = "path string, modificationTime timestamp, length bigint, content binary, load date"
-    files = spark.read.load(loads_dir, format="binaryFile", schema=listing).where("load IS NOT NULL")
+    files = (
+        spark.read.load(loads_dir, format="binaryFile", recursiveFileLookup=True)
+        .withColumn("load", plain_date("regexp_extract(path, '/load=([^/]*)/[^/]*$')"))
+        .where("load IS NOT NULL")
+    )
 
     def read(days: Sequence[date]) -> DataFrame:
         reader = spark.read.schema(f"{schema}, bad_line string, load date").option("basePath", loads_dir)

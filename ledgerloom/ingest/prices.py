@@ -22,6 +22,9 @@ QUARANTINE = quarantine_table(SCHEMAS["prices_hourly"])
 
 def merge_prices(store: TableStore, rows: DataFrame, days: Sequence[date]) -> None:
     """Upsert the positive prices of some loads. The others are quarantined and never replace a stored price."""
-    rejected = rows.where("price IS NULL OR price <= 0").selectExpr("*", "if(price IS NULL, 'no_price', 'not_positive') AS reason")
+    rejected = (
+        rows.where("price IS NULL OR price <= 0")
+        .selectExpr("*", "if(price IS NULL, 'no_price', 'not_positive') AS reason")
+    )
     upsert(store, PRICES, rows.where("price > 0"))
     quarantine(store, QUARANTINE, rejected, days)

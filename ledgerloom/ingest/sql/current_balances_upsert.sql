@@ -11,5 +11,6 @@ SELECT network, user_address, contract_address, block_number, current_bal, sourc
 FROM candidates LEFT JOIN newest USING (network, contract_address)
 WHERE current_bal IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY network, user_address, contract_address ORDER BY block_number DESC, source, inserted_at DESC, current_bal DESC
+    PARTITION BY network, user_address, contract_address ORDER BY block_number DESC, source, inserted_at DESC,
+        current_bal DESC
 ) = 1

@@ -6,10 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.periods import utc_day
 from ledgerloom.ingest.loads import among
-from ledgerloom.onchain.trading import ORDER_STATISTICS, ORDER_SUMMARY_SCHEMA, ORDER_TOTALS, ORDER_TOTALS_SCHEMA, combine_summaries, orders, summarize_orders
+from ledgerloom.onchain.keys import TOKEN
+from ledgerloom.onchain.trading import (
+    ORDER_STATISTICS,
+    ORDER_SUMMARY_SCHEMA,
+    ORDER_TOTALS,
+    ORDER_TOTALS_SCHEMA,
+    combine_summaries,
+    orders,
+    summarize_orders,
+)
 from ledgerloom.storage.tables import Table, TableStore
 
 # Each row remembers the share of every load in it, so that a load which comes again replaces its share.
@@ -32,7 +40,9 @@ def merge_swaps(store: TableStore, rows: DataFrame, days: Sequence[date]) -> Non
     kept = _shares(store.read(DAILY_STATS, touched)).where(f"NOT {among(days)}")
     added = summarize_orders(orders(swaps), [*_TOKEN_DAY, "load"]).selectExpr(*kept.columns)
     shares = f"sort_array(collect_list(struct(load, {', '.join(ORDER_TOTALS)}))) AS shares"
-    store.replace(DAILY_STATS, combine_summaries(kept.union(added), _TOKEN_DAY, "max(load) AS last_load", shares), touched)
+    store.replace(
+        DAILY_STATS, combine_summaries(kept.union(added), _TOKEN_DAY, "max(load) AS last_load", shares), touched
+    )
 
 
 def daily_stats(store: TableStore) -> DataFrame:

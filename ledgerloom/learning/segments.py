@@ -18,7 +18,8 @@ WALLETS_PER_TASK = 250_000
 def wallet_traits(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     """The behaviour of every wallet that has signed a transfer."""
     signed_transfers, signed_swaps = (
-        rows.withColumnRenamed("origin_from_address", "wallet").where("wallet IS NOT NULL") for rows in (transfers, swaps)
+        rows.withColumnRenamed("origin_from_address", "wallet").where("wallet IS NOT NULL")
+        for rows in (transfers, swaps)
     )
     seen = """stack(3,
         'transactions', tx_hash, if(amount_usd > 0, amount_usd, NULL),

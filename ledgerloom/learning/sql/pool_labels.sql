@@ -3,12 +3,14 @@ WITH listings AS (
     FROM yield_responses WHERE endpoint = 'pools'
 ),
 listed AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r, generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r,
+        generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
     FROM listings WHERE json_type(doc, '$.data') = 'ARRAY'
 ),
 snapshot AS (
     SELECT response_id, position, fetched_at::TIMESTAMP AS fetched_at, r ->> 'pool' AS pool, r ->> 'chain' AS chain,
-        r ->> 'project' AS project, r ->> 'symbol' AS symbol, (r ->> 'tvlUsd')::DOUBLE AS tvl_usd, (r ->> 'apy')::DOUBLE AS apy,
+        r ->> 'project' AS project, r ->> 'symbol' AS symbol, (r ->> 'tvlUsd')::DOUBLE AS tvl_usd,
+        (r ->> 'apy')::DOUBLE AS apy,
         (r ->> 'apyPct7D')::DOUBLE AS apy_pct_7d, (r ->> 'volumeUsd7d')::DOUBLE AS volume_usd_7d,
         (r ->> 'stablecoin')::BOOLEAN AS stablecoin
     FROM listed
@@ -22,4 +24,5 @@ charts AS (
     FROM yield_responses WHERE endpoint = 'chart'
 )
 SELECT pool, stablecoin AS label
-FROM (SELECT DISTINCT subject AS pool FROM charts WHERE json_type(doc, '$.data') = 'ARRAY') LEFT JOIN per_pool USING (pool)
+FROM (SELECT DISTINCT subject AS pool FROM charts WHERE json_type(doc, '$.data') = 'ARRAY') LEFT JOIN per_pool
+    USING (pool)

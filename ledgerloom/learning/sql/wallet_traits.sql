@@ -1,6 +1,8 @@
 WITH moved AS (
-    SELECT network, origin_from_address AS wallet, count(DISTINCT tx_hash) AS transactions, count(DISTINCT contract_address) AS tokens,
-        count(DISTINCT block_timestamp::DATE) AS active_days, coalesce(avg(amount_usd) FILTER (amount_usd > 0), 0) AS mean_usd
+    SELECT network, origin_from_address AS wallet, count(DISTINCT tx_hash) AS transactions,
+        count(DISTINCT contract_address) AS tokens,
+        count(DISTINCT block_timestamp::DATE) AS active_days,
+        coalesce(avg(amount_usd) FILTER (amount_usd > 0), 0) AS mean_usd
     FROM token_transfers WHERE origin_from_address IS NOT NULL GROUP BY ALL
 ),
 swapped AS (

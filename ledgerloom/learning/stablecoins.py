@@ -58,9 +58,15 @@ def classify_pools(responses: DataFrame, folds: int = FOLDS) -> DataFrame:
     spark = responses.sparkSession
     labels = last_listed(responses, [], ["stablecoin"]).withColumnRenamed("stablecoin", "label")
     pools = Scratch(spark, "pool-features").save(
-        history_features(responses).join(labels, "pool", "left").selectExpr("*", f"pmod(xxhash64(pool), {folds:d}) AS fold")
+        history_features(responses)
+        .join(labels, "pool", "left")
+        .selectExpr("*", f"pmod(xxhash64(pool), {folds:d}) AS fold")
+    )
+    tallies = (
+        pools.groupBy("fold")
+        .agg(*exprs("count_if(label) AS stable", "count_if(NOT label) AS volatile"))
+        .collect()
     )
-    tallies = pools.groupBy("fold").agg(*exprs("count_if(label) AS stable", "count_if(NOT label) AS volatile")).collect()
 
     def log_odds(fold: int) -> str:
         stable, volatile = (sum(row[kind] for row in tallies if row.fold != fold) for kind in ("stable", "volatile"))

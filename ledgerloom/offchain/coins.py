@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.documents import is_absent, value_or_default
 from ledgerloom.operators.ranking import keep_last
-from ledgerloom.sources.responses import FETCH_ORDER, RECORD_ORDER, each_record, latest, of_endpoint, parse_bodies, usable
+from ledgerloom.sources.responses import (
+    FETCH_ORDER,
+    RECORD_ORDER,
+    each_record,
+    latest,
+    of_endpoint,
+    parse_bodies,
+    usable,
+)
 
 LISTED_COIN = "struct<id string, symbol string, name string, platforms map<string, string>>"
 PLATFORM = "struct<id string, name string, chain_identifier bigint>"

@@ -94,7 +94,11 @@ def export_and_verify(responses: DataFrame, export_dir: str) -> DataFrame:
         )
     )
     column = ["query_num", "column_name"]
-    sources = cells(result_rows(results)).groupBy(*column).agg(*exprs("bool_and(kind IN ('string', 'null')) AS is_text"))
+    sources = (
+        cells(result_rows(results))
+        .groupBy(*column)
+        .agg(*exprs("bool_and(kind IN ('string', 'null')) AS is_text"))
+    )
     return (
         profile.where("column_name IS NOT NULL")
         .join(sources, column, "left")

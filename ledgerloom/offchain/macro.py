@@ -32,7 +32,10 @@ def macro_observations(responses: DataFrame) -> DataFrame:
 
 def _typed(observations: DataFrame, date_field: str = "date", value_field: str = "value") -> DataFrame:
     return observations.withColumns(
-        {"obs_date": plain_date(f"record.{quoted(date_field)}"), "value": decimal_number(f"record.{quoted(value_field)}")}
+        {
+            "obs_date": plain_date(f"record.{quoted(date_field)}"),
+            "value": decimal_number(f"record.{quoted(value_field)}"),
+        }
     )
 
 
@@ -76,7 +79,9 @@ def macro_revisions(responses: DataFrame) -> DataFrame:
         .repartition(*point, "hour")
         .groupBy(*point, "hour", *FETCH_ORDER)
         .agg(*exprs("max_by(value, position) AS first_value"))
-        .selectExpr("*", "first_value AS latest_value", "1L AS fetches", "0L AS revisions", "timestamp(NULL) AS revised_at")
+        .selectExpr(
+            "*", "first_value AS latest_value", "1L AS fetches", "0L AS revisions", "timestamp(NULL) AS revised_at"
+        )
     )
     return _fold_fetches(_fold_fetches(fetches, [*point, "hour"]), point).drop(*FETCH_ORDER)
 

@@ -61,7 +61,9 @@ def coin_price_history(responses: DataFrame) -> DataFrame:
     return keep_last(requested, ["coin", "quote_currency", "observed_at"], RECORD_ORDER, ["price"])
 
 
-def coin_markets(responses: DataFrame, ids: str | Iterable[str] | None = None, category: str | None = None) -> DataFrame:
+def coin_markets(
+    responses: DataFrame, ids: str | Iterable[str] | None = None, category: str | None = None
+) -> DataFrame:
     """The rows of every paged download of the market table, numbered within their download.
 
     ``ids`` keeps the rows of some coins, and ``category`` those that were downloaded for a category. Neither
@@ -71,7 +73,7 @@ def coin_markets(responses: DataFrame, ids: str | Iterable[str] | None = None, c
     rows = numbered_records(pages, ["call_id"], "request").selectExpr(
         "call_id",
         "row_no",
-        "CASE WHEN request.ids IS NOT NULL THEN 'ids' WHEN request.category IS NOT NULL THEN 'category' ELSE 'all' END AS scope",
+        "if(request.ids IS NOT NULL, 'ids', if(request.category IS NOT NULL, 'category', 'all')) AS scope",
         "request.category",
         "record.id AS coin",
         "record.symbol",
@@ -87,7 +89,10 @@ def coin_markets(responses: DataFrame, ids: str | Iterable[str] | None = None, c
 def price_source_gap(responses: DataFrame, chain_map: DataFrame, prices: DataFrame) -> DataFrame:
     """The provider's mean daily USD price of each coin against the chain's for the same contract."""
     token_day = ["token_address", "network", "day"]
-    contracts = token_contracts(responses, chain_map).selectExpr("coin", "network", "lower(contract_address) AS token_address")
+    contracts = (
+        token_contracts(responses, chain_map)
+        .selectExpr("coin", "network", "lower(contract_address) AS token_address")
+    )
     market = (
         _price_points(responses)
         .where("quote_currency = 'usd' AND price > 0")
@@ -108,7 +113,12 @@ def price_source_gap(responses: DataFrame, chain_map: DataFrame, prices: DataFra
 
 def network_dilution(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
     """Market capitalization against fully diluted value, over the coins deployed on each network."""
-    deployed = coin_list(responses).where("contract_address != ''").join(chain_map, "platform").select("coin", "network")
+    deployed = (
+        coin_list(responses)
+        .where("contract_address != ''")
+        .join(chain_map, "platform")
+        .select("coin", "network")
+    )
     valuations = (
         last_records(responses, "markets", MARKET_ROW)
         .where("market_cap > 0 AND fdv > 0")
@@ -118,6 +128,10 @@ def network_dilution(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
         deployed.distinct()
         .join(valuations, "coin", "left")
         .groupBy("network")
-        .agg(*exprs("count(*) AS coins", "count(fdv) AS valued_coins", "sum(market_cap) AS market_cap", "sum(fdv) AS fdv"))
+        .agg(
+            *exprs(
+                "count(*) AS coins", "count(fdv) AS valued_coins", "sum(market_cap) AS market_cap", "sum(fdv) AS fdv"
+            )
+        )
         .selectExpr("*", "market_cap / fdv AS circulating_share")
     )

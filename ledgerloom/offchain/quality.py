@@ -48,7 +48,8 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
 
 def _judge_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     named = [
-        table.withColumns({"source_table": F.lit(name), "request": F.to_json("request")}) for name, table in tables.items()
+        table.withColumns({"source_table": F.lit(name), "request": F.to_json("request")})
+        for name, table in tables.items()
     ]
     return judge_responses(reduce(DataFrame.unionByName, named))
 

@@ -25,7 +25,9 @@ def paged_result_rows(responses: DataFrame, row_schema: str | StructType = VOLUM
     """The rows of every run with the columns of ``row_schema``. Timestamp columns are read from ISO 8601 text."""
     fields = StructType.fromDDL(row_schema) if isinstance(row_schema, str) else row_schema
     times = {field.name for field in fields if isinstance(field.dataType, TimestampType)}
-    stored = StructType([StructField(field.name, StringType() if field.name in times else field.dataType) for field in fields])
+    stored = StructType(
+        [StructField(field.name, StringType() if field.name in times else field.dataType) for field in fields]
+    )
     values = [(iso_timestamp if name in times else F.expr)(f"record.{quoted(name)}") for name in fields.names]
     rows = run_records(responses, f"struct<{stored.toDDL()}>").select("run_id", "row_no", *values)
     return rows.toDF("run_id", "row_no", *fields.names)
@@ -62,14 +64,20 @@ def query_run_outcomes(responses: DataFrame, max_polls: int = MAX_POLLS) -> Data
     polls = (
         parse_bodies(of_endpoint(responses, "run").where("page = 1"), "variant")
         .withColumn("ready", has_array("doc", RECORD_PATHS["run"]))
-        .selectExpr("subject AS run_id", *FETCH_ORDER, "ready", "try_variant_get(doc, '$.error.message', 'string') AS message")
+        .selectExpr(
+            "subject AS run_id", *FETCH_ORDER, "ready", "try_variant_get(doc, '$.error.message', 'string') AS message"
+        )
         .selectExpr("*", "ready OR NOT contains(lower(coalesce(message, '')), 'not yet completed') AS decides")
     )
     poll = "struct(rank, fetched_at, decides, ready, message)"
     return (
         top_k(polls, ["run_id"], ", ".join(FETCH_ORDER), max_polls)
         .groupBy("run_id")
-        .agg(*exprs("min(fetched_at) AS started_at", f"coalesce(min({poll}) FILTER (WHERE decides), max({poll})) AS final"))
+        .agg(
+            *exprs(
+                "min(fetched_at) AS started_at", f"coalesce(min({poll}) FILTER (WHERE decides), max({poll})) AS final"
+            )
+        )
         .selectExpr(
             "run_id",
             f"""CASE

@@ -15,7 +15,8 @@ records AS (
     FROM taken WHERE json_type(doc, '$') = 'ARRAY'
 )
 SELECT call_id, row_number() OVER (PARTITION BY call_id ORDER BY page, position) AS row_no,
-    CASE WHEN request.ids IS NOT NULL THEN 'ids' WHEN request.category IS NOT NULL THEN 'category' ELSE 'all' END AS scope,
+    CASE WHEN request.ids IS NOT NULL THEN 'ids' WHEN request.category IS NOT NULL THEN 'category'
+        ELSE 'all' END AS scope,
     request.category AS category, r ->> 'id' AS coin, r ->> 'symbol' AS symbol, (r ->> 'price')::DOUBLE AS price,
     (r ->> 'market_cap')::DOUBLE AS market_cap, (r ->> 'fdv')::DOUBLE AS fdv
 FROM records

@@ -11,7 +11,8 @@ fetches AS (
         CASE WHEN json_type(doc, '$.result.rows') = 'ARRAY' THEN json_array_length(doc, '$.result.rows') END AS n
     FROM runs
     UNION ALL
-    SELECT endpoint, call_id, page, fetched_at, response_id, CASE WHEN json_type(doc) = 'ARRAY' THEN json_array_length(doc) END
+    SELECT endpoint, call_id, page, fetched_at, response_id, CASE WHEN json_type(doc) = 'ARRAY'
+        THEN json_array_length(doc) END
     FROM markets
 ),
 pages AS (
@@ -19,7 +20,8 @@ pages AS (
     QUALIFY row_number() OVER (PARTITION BY endpoint, call_id, page ORDER BY fetched_at DESC, response_id DESC) = 1
 ),
 stops AS (
-    SELECT endpoint, call_id, list_min([p FOR p IN generate_series(1, len(filled) + 1) IF NOT list_contains(filled, p)]) AS stop_page
+    SELECT endpoint, call_id, list_min([p FOR p IN generate_series(1, len(filled) + 1)
+        IF NOT list_contains(filled, p)]) AS stop_page
     FROM (SELECT endpoint, call_id, coalesce(list(page) FILTER (n > 0), []) AS filled FROM pages GROUP BY ALL)
 )
 SELECT endpoint, call_id,

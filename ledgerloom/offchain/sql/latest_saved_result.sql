@@ -7,7 +7,8 @@ results AS (
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, response_id DESC) = 1
 ),
 records AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r, generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r,
+        generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
     FROM results WHERE json_type(doc, '$.result.rows') = 'ARRAY'
 ),
 cells AS (

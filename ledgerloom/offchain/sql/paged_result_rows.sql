@@ -11,11 +11,13 @@ taken AS (
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY page) = page
 ),
 records AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r, generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r,
+        generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
     FROM taken WHERE json_type(doc, '$.result.rows') = 'ARRAY'
 )
 SELECT subject AS run_id, row_number() OVER (PARTITION BY subject ORDER BY page, position) AS row_no,
     CASE WHEN regexp_full_match(r ->> 'dt', '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
         THEN try_cast(r ->> 'dt' AS TIMESTAMPTZ)::TIMESTAMP END AS dt,
-    r ->> 'symbol' AS symbol, (r ->> 'stablecoin_volume')::DOUBLE AS stablecoin_volume, (r ->> 'tx_count')::BIGINT AS tx_count
+    r ->> 'symbol' AS symbol, (r ->> 'stablecoin_volume')::DOUBLE AS stablecoin_volume,
+    (r ->> 'tx_count')::BIGINT AS tx_count
 FROM records

@@ -15,7 +15,8 @@ ranges AS (
     FROM market_responses WHERE endpoint = 'range'
 ),
 pairs AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.prices[*]') AS r, generate_subscripts(doc -> '$.prices[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.prices[*]') AS r,
+        generate_subscripts(doc -> '$.prices[*]', 1)::INT - 1 AS position
     FROM ranges WHERE json_type(doc, '$.prices') = 'ARRAY'
 ),
 points AS (
@@ -28,7 +29,8 @@ market AS (
     FROM points WHERE quote_currency = 'usd' AND price > 0 GROUP BY ALL
 ),
 chain AS (
-    SELECT network, token_address, price_hour::DATE AS day, avg(price) AS chain_price FROM prices_hourly WHERE price > 0 GROUP BY ALL
+    SELECT network, token_address, price_hour::DATE AS day, avg(price) AS chain_price FROM prices_hourly WHERE price > 0
+        GROUP BY ALL
 )
 SELECT coin, network, day, token_address, market_price, chain_price, market_price / chain_price AS ratio
 FROM (SELECT coin, network, lower(entry ->> '$') AS token_address FROM entries)

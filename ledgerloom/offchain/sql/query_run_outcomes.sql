@@ -16,4 +16,5 @@ SELECT run_id,
     poll::INT AS polls, date_sub('second', started_at, fetched_at) AS waited_seconds,
     CASE WHEN state = 'failed' THEN doc ->> '$.error.message' END AS error_message
 FROM polls
-QUALIFY poll = coalesce(min(poll) FILTER (state <> 'waiting') OVER (PARTITION BY run_id), max(poll) OVER (PARTITION BY run_id))
+QUALIFY poll = coalesce(min(poll) FILTER (state <> 'waiting') OVER (PARTITION BY run_id),
+    max(poll) OVER (PARTITION BY run_id))

@@ -3,7 +3,8 @@ WITH fetches AS (
     FROM query_responses WHERE endpoint = 'saved'
 ),
 records AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r, generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r,
+        generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
     FROM fetches WHERE json_type(doc, '$.result.rows') = 'ARRAY'
 ),
 cells AS (

@@ -11,9 +11,11 @@ taken AS (
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY page) = page
 ),
 records AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r, generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.result.rows[*]') AS r,
+        generate_subscripts(doc -> '$.result.rows[*]', 1)::INT - 1 AS position
     FROM taken WHERE json_type(doc, '$.result.rows') = 'ARRAY'
 )
-SELECT subject AS run_id, count(position) AS row_count, count(position) - count(r ->> 'stablecoin_volume') AS missing_values,
+SELECT subject AS run_id, count(position) AS row_count,
+    count(position) - count(r ->> 'stablecoin_volume') AS missing_values,
     coalesce(sum((r ->> 'stablecoin_volume')::DOUBLE), 0) AS total_volume
 FROM (SELECT DISTINCT subject FROM fetches) LEFT JOIN records USING (subject) GROUP BY ALL

@@ -3,12 +3,14 @@ WITH fetches AS (
     FROM market_responses WHERE endpoint = 'spot'
 ),
 asked AS (
-    SELECT request.platform AS platform, lower(subject) AS token_address, coalesce(request.quote_currency, 'usd') AS quote_currency,
+    SELECT request.platform AS platform, lower(subject) AS token_address,
+        coalesce(request.quote_currency, 'usd') AS quote_currency,
         last(doc ORDER BY fetched_at, response_id) FILTER (json_type(doc) = 'OBJECT') AS doc,
         max(fetched_at) FILTER (json_type(doc) = 'OBJECT') AS fetched_at
     FROM fetches GROUP BY ALL
 )
 SELECT platform, token_address, quote_currency,
-    (SELECT (e.value ->> quote_currency)::DOUBLE FROM json_each(doc) e WHERE lower(e.key) = token_address ORDER BY e.id LIMIT 1) AS price,
+    (SELECT (e.value ->> quote_currency)::DOUBLE FROM json_each(doc) e WHERE lower(e.key) = token_address
+    ORDER BY e.id LIMIT 1) AS price,
     fetched_at::TIMESTAMP AS fetched_at
 FROM asked

@@ -37,7 +37,10 @@ def infer_catalog(rows: DataFrame) -> DataFrame:
         "timestamp": "as_time IS NOT NULL",
         "string": "kind = 'string'",
     }
-    narrowest = " ".join(f"WHEN bool_and({test}) FILTER (WHERE kind != 'null') THEN '{name}'" for name, test in fits.items())
+    narrowest = " ".join(
+        f"WHEN bool_and({test}) FILTER (WHERE kind != 'null') THEN '{name}'" for name, test in fits.items()
+    )
+    is_first_of_name = f"column_no = min(column_no) {over(['result_id', 'name'])}"
     snake_case = r"trim(BOTH '_' FROM regexp_replace(lower(source_key), r'[^\p{L}\p{M}\p{N}]+', '_'))"
     return (
         values.withColumns({"as_date": plain_date("text"), "as_time": iso_timestamp("text")})
@@ -57,7 +60,7 @@ def infer_catalog(rows: DataFrame) -> DataFrame:
             "result_id",
             "column_no",
             "source_key",
-            f"if(column_no = min(column_no) {over(['result_id', 'name'])}, name, name || '__' || column_no) AS column_name",
+            f"if({is_first_of_name}, name, name || '__' || column_no) AS column_name",
             "data_type",
         )
     )

@@ -16,7 +16,15 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.paging import follow_links
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.series import as_of_join
-from ledgerloom.sources.responses import FETCH_ORDER, RECORD_ORDER, each_record, latest, of_endpoint, parse_bodies, usable
+from ledgerloom.sources.responses import (
+    FETCH_ORDER,
+    RECORD_ORDER,
+    each_record,
+    latest,
+    of_endpoint,
+    parse_bodies,
+    usable,
+)
 
 LISTING = """struct<pool string, chain string, project string, symbol string, tvlUsd double, apy double,
     apyPct7D double, volumeUsd7d double, stablecoin boolean>"""
@@ -60,7 +68,10 @@ def _screen(responses: DataFrame, per: Sequence[str], size: int, min_volume: flo
 
 def pool_screen(responses: DataFrame, size: int = SCREEN_SIZE, min_volume: float = MIN_WEEKLY_VOLUME) -> DataFrame:
     """For each day, the stablecoin pools above a weekly volume whose yield rose most over seven days."""
-    return _screen(responses, ["day"], size, min_volume).selectExpr("day", "rank", "pool", "apy_pct_7d", "volume_usd_7d")
+    return (
+        _screen(responses, ["day"], size, min_volume)
+        .selectExpr("day", "rank", "pool", "apy_pct_7d", "volume_usd_7d")
+    )
 
 
 def charts(responses: DataFrame) -> DataFrame:
@@ -180,5 +191,7 @@ def vault_yield_history(responses: DataFrame) -> DataFrame:
                 AND coalesce(request.to_ts, record.timestamp)"""
         )
         .withColumn("observed_at", from_epoch_seconds("record.timestamp"))
-        .selectExpr("call_id", "page", "position", "request.network", "lower(subject) AS vault", "observed_at", "record.apy")
+        .selectExpr(
+            "call_id", "page", "position", "request.network", "lower(subject) AS vault", "observed_at", "record.apy"
+        )
     )

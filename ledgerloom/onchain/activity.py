@@ -9,9 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_start
+from ledgerloom.onchain.keys import CONTRACT
 from ledgerloom.onchain.scope import facts_in_span
 from ledgerloom.operators.filters import Addresses, address_list
 from ledgerloom.operators.series import fill_with_zeros
@@ -27,7 +27,9 @@ def appearances(transfers: DataFrame) -> DataFrame:
 
     Null addresses stay, so that a period with transfers never loses its row.
     """
-    return transfers.selectExpr("*", "stack(2, true, origin_from_address, false, origin_to_address) AS (is_sender, address)")
+    return transfers.selectExpr(
+        "*", "stack(2, true, origin_from_address, false, origin_to_address) AS (is_sender, address)"
+    )
 
 
 def identifiers(transfers: DataFrame, *columns: str) -> DataFrame:
@@ -107,7 +109,9 @@ def active_addresses_rollup(transfers: DataFrame, frequencies: Iterable[str]) ->
             )
         )
         .selectExpr(*CONTRACT, "address", f"stack({len(units)}, {per_unit}) AS (freq, sent, called)")
-        .selectExpr("*", "stack(3, 'any', array_union(sent, called), 'sent', sent, 'called', called) AS (role, periods)")
+        .selectExpr(
+            "*", "stack(3, 'any', array_union(sent, called), 'sent', sent, 'called', called) AS (role, periods)"
+        )
         .selectExpr("freq", *CONTRACT, "address", "role", "explode(periods) AS period")
         .groupBy("freq", *CONTRACT, "period")
         .agg(

@@ -7,15 +7,14 @@ transaction that contains a swap is left out, whoever swapped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, utc_day
+from ledgerloom.onchain.keys import TRANSACTION
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import in_order
 
 
-
 def swap_transactions(swaps: DataFrame) -> DataFrame:
     """Each transaction that contains a swap, once."""
     return swaps.where("tx_hash IS NOT NULL").selectExpr(*TRANSACTION).distinct()
@@ -74,7 +73,9 @@ def wallet_flows(
     return (
         with_address(signed_legs(kept), wallets, "wallet")
         .withColumn("dt", frequency.truncate("block_timestamp"))
-        .selectExpr("network", "wallet", "dt", "contract_address", "symbol", "signed_usd AS amount_usd", "transaction_type")
+        .selectExpr(
+            "network", "wallet", "dt", "contract_address", "symbol", "signed_usd AS amount_usd", "transaction_type"
+        )
     )
 
 
@@ -124,6 +125,8 @@ def swap_exclusion_audit(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     )
     return (
         daily.join(_swapping_networks(swaps), "network", "left")
-        .selectExpr("*", "CASE WHEN lacks_a_hash THEN 0 WHEN NOT lacks_a_hash THEN kept ELSE with_value END AS kept_strict")
+        .selectExpr(
+            "*", "CASE WHEN lacks_a_hash THEN 0 WHEN NOT lacks_a_hash THEN kept ELSE with_value END AS kept_strict"
+        )
         .drop("with_value", "lacks_a_hash")
     )

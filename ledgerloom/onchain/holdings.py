@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day
 from ledgerloom.onchain.flows import daily_flows
+from ledgerloom.onchain.keys import CONTRACT, HOLDER, HOLDING, TOKEN
 from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
@@ -32,7 +32,12 @@ def top_holdings(current_balances: DataFrame, k: int = 2) -> DataFrame:
         largest_holdings(current_balances, k)
         .join(portfolios, ["user_address", "network"])
         .selectExpr(
-            *HOLDER, "rank", "contract_address", "symbol", "usd_value_now", "try_divide(usd_value_now, portfolio) AS share"
+            *HOLDER,
+            "rank",
+            "contract_address",
+            "symbol",
+            "usd_value_now",
+            "try_divide(usd_value_now, portfolio) AS share",
         )
     )
 

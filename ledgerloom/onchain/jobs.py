@@ -21,7 +21,9 @@ def token_dex_stats(
     token: Addresses | None = None,
 ) -> DataFrame:
     """Gap-filled buy and sell volume, order count and mean order size of every traded token."""
-    return trading.token_dex_stats(read_table(spark, data_dir, "dex_swaps"), Span.between(start, end, freq), network, token)
+    return trading.token_dex_stats(
+        read_table(spark, data_dir, "dex_swaps"), Span.between(start, end, freq), network, token
+    )
 
 
 def active_addresses(
@@ -118,7 +120,9 @@ def rolling_active_addresses(
     spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END
 ) -> DataFrame:
     """Daily, trailing seven-day, first-time and cumulative active addresses of every token."""
-    return activity.rolling_active_addresses(read_table(spark, data_dir, "token_transfers"), Span.between(start, end, "d"))
+    return activity.rolling_active_addresses(
+        read_table(spark, data_dir, "token_transfers"), Span.between(start, end, "d")
+    )
 
 
 def address_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +140,9 @@ def price_spikes(spark: SparkSession, data_dir: str, factor: float = prices.SPIK
     return prices.price_spikes(read_table(spark, data_dir, "prices_hourly"), factor)
 
 
-def prices_gap_filled(spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END) -> DataFrame:
+def prices_gap_filled(
+    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END
+) -> DataFrame:
     """A complete hourly price series for every token, showing how stale each carried price is."""
     return prices.prices_gap_filled(read_table(spark, data_dir, "prices_hourly"), Span.between(start, end, "h"))
 
@@ -177,9 +183,13 @@ def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.holder_concentration(read_table(spark, data_dir, "current_balances"))
 
 
-def balance_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = reconciliation.TOLERANCE) -> DataFrame:
+def balance_reconciliation(
+    spark: SparkSession, data_dir: str, tolerance: float = reconciliation.TOLERANCE
+) -> DataFrame:
     """How many recorded balance changes of each holding its transfers fail to explain."""
-    return reconciliation.balance_reconciliation(*read_tables(spark, data_dir, "balance_deltas", "token_transfers"), tolerance)
+    return reconciliation.balance_reconciliation(
+        *read_tables(spark, data_dir, "balance_deltas", "token_transfers"), tolerance
+    )
 
 
 def pool_tvl_opening_balances(

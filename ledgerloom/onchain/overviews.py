@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import utc_day
 from ledgerloom.onchain.activity import ACTIVITY_COUNTS, identifiers
+from ledgerloom.onchain.keys import CONTRACT, TOKEN, ZERO_ADDRESS
 from ledgerloom.onchain.trading import orders, summarize_orders
 from ledgerloom.operators.joins import lookup
 
 # A 256-bit amount has up to 78 digits. Cut into limbs of 20, each sums in a decimal(38, 0) without overflow.
 _AMOUNT_DIGITS = 78
 _LIMB_DIGITS = 20
-_LIMBS = ("limb_0", "limb_1", "limb_2", "limb_3")
+_LIMBS = range(4)
 
 
 def token_daily_summary(swaps: DataFrame, transfers: DataFrame, prices: DataFrame) -> DataFrame:
@@ -27,7 +27,11 @@ def token_daily_summary(swaps: DataFrame, transfers: DataFrame, prices: DataFram
         .groupBy(*token_day)
         .agg(*exprs(*ACTIVITY_COUNTS))
     )
-    pricing = prices.withColumn("day", utc_day("price_hour")).groupBy(*token_day).agg(*exprs("avg(price) AS mean_price"))
+    pricing = (
+        prices.withColumn("day", utc_day("price_hour"))
+        .groupBy(*token_day)
+        .agg(*exprs("avg(price) AS mean_price"))
+    )
     counts = ["buying_volume", "selling_volume", "active_addresses", "transactions"]
     day_before = over(TOKEN, "unix_date(day)", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
     return (
@@ -89,21 +93,22 @@ def exact_token_volume(transfers: DataFrame) -> DataFrame:
     """
     width = _LIMB_DIGITS * len(_LIMBS)
     padded = rf"CASE WHEN raw_amount RLIKE r'\A[0-9]{{1,{_AMOUNT_DIGITS}}}\z' THEN lpad(raw_amount, {width}, '0') END"
-    limb_sums = [
-        f"""coalesce(sum(CASE WHEN length(raw_amount) > {place * _LIMB_DIGITS}
-            THEN cast(substr(digits, {-(place + 1) * _LIMB_DIGITS}, {_LIMB_DIGITS}) AS decimal(38, 0)) END), 0) AS {limb}"""
-        for place, limb in enumerate(_LIMBS)
-    ]
     totals = (
         transfers.withColumn("day", utc_day("block_timestamp"))
         .selectExpr("*", f"{padded} AS digits")
         .groupBy("contract_address", "network", "day")
-        .agg(*exprs("count(*) AS all_rows", "count(digits) AS valid_rows", "max(digits) AS largest", *limb_sums))
+        .agg(
+            *exprs(
+                "count(*) AS all_rows", "count(digits) AS valid_rows", "max(digits) AS largest", *map(_limb_sum, _LIMBS)
+            )
+        )
         .selectExpr("*", "'0' AS carry", "'' AS settled")
     )
     for limb in _LIMBS:
-        column_sum = f"lpad(string({limb} + cast(carry AS decimal(38, 0))), 38, '0')"
-        carry, settled = exprs(f"left({column_sum}, {38 - _LIMB_DIGITS})", f"right({column_sum}, {_LIMB_DIGITS}) || settled")
+        column_sum = f"lpad(string(limb_{limb} + cast(carry AS decimal(38, 0))), 38, '0')"
+        carry, settled = exprs(
+            f"left({column_sum}, {38 - _LIMB_DIGITS})", f"right({column_sum}, {_LIMB_DIGITS}) || settled"
+        )
         totals = totals.withColumns({"carry": carry, "settled": settled})
     return totals.selectExpr(
         *CONTRACT,
@@ -113,3 +118,9 @@ def exact_token_volume(transfers: DataFrame) -> DataFrame:
         "regexp_replace(carry || settled, '^0+(?=.)', '') AS raw_total",
         "regexp_replace(largest, '^0+(?=.)', '') AS raw_max",
     )
+
+
+def _limb_sum(limb: int) -> str:
+    """The sum of one limb, counted from the right. Most amounts are too short to reach the upper ones."""
+    value = f"cast(substr(digits, {-(limb + 1) * _LIMB_DIGITS}, {_LIMB_DIGITS}) AS decimal(38, 0))"
+    return f"sum(if(length(raw_amount) > {limb * _LIMB_DIGITS} AND digits IS NOT NULL, {value}, 0)) AS limb_{limb}"

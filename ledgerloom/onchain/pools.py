@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_number
 from ledgerloom.onchain.holdings import BALANCE_ORDER, closing_balances, daily_positions, largest_holdings
+from ledgerloom.onchain.keys import HOLDER, TOKEN
 from ledgerloom.onchain.prices import closing_prices, revised_prices
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
 from ledgerloom.operators.joins import lookup
@@ -51,7 +51,11 @@ def balance_spells(holdings: DataFrame, balance_deltas: DataFrame) -> DataFrame:
     )
     by_time = over(series, "since NULLS FIRST")
     return holdings.unionByName(means, allowMissingColumns=True).selectExpr(
-        *series, "since", f"lead(since) {by_time} - 1 AS until", "current_bal", f"first(contracts) {by_time} AS contracts"
+        *series,
+        "since",
+        f"lead(since) {by_time} - 1 AS until",
+        "current_bal",
+        f"first(contracts) {by_time} AS contracts",
     )
 
 
@@ -116,7 +120,9 @@ def pool_tvl(
     if pools is None:
         holdings = _of_pools(holdings, on_network(swaps, network))
     changes = with_address(on_network(balance_deltas, network), pools, "user_address")
-    spells = balance_spells(holdings.withColumn("freq", F.lit(span.frequency.value)), changes.where(span.covers("block_timestamp")))
+    spells = balance_spells(
+        holdings.withColumn("freq", F.lit(span.frequency.value)), changes.where(span.covers("block_timestamp"))
+    )
     priced = at_opening_prices(
         spells.selectExpr("*", f"{span.first}L AS first_period", f"{span.last}L AS last_period"),
         on_network(prices, network).where(span.covers("price_hour")),
@@ -155,7 +161,10 @@ def pool_tvl_opening_balances(
     opening = keep_last(changes.where(~in_span), holding, BALANCE_ORDER, ["period", "current_bal"])
     balances = main.join(means.unionByName(opening), holding, "left").fillna({"period": days.first})
 
-    midnights = prices.where(days.covers("price_hour")).where(F.col("price_hour") == Frequency.DAY.truncate("price_hour"))
+    midnights = (
+        prices.where(days.covers("price_hour"))
+        .where(F.col("price_hour") == Frequency.DAY.truncate("price_hour"))
+    )
     quotes = (
         revised_prices(midnights)
         .withColumn("period", day_number("price_hour"))
@@ -163,7 +172,9 @@ def pool_tvl_opening_balances(
     )
     return (
         lookup(carry_forward(balances, holding, days, pad=True), quotes, ["contract_address", "network", "period"])
-        .withColumns({"day": numbered_day("period"), "current_bal": F.expr("if(period >= observed, current_bal, NULL)")})
+        .withColumns(
+            {"day": numbered_day("period"), "current_bal": F.expr("if(period >= observed, current_bal, NULL)")}
+        )
         .selectExpr(
             "network",
             "user_address AS pool_address",

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.functions.periods import Frequency, Instant, Span, period_start, to_utc_strictly, utc_day
+from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.operators.filters import Addresses, on_network, with_address
 from ledgerloom.operators.ranking import keep_last
 from ledgerloom.operators.series import as_of_join, carry_forward
@@ -98,7 +98,12 @@ def price_spikes(prices: DataFrame, factor: float = SPIKE_FACTOR, hours_around:
         closing_prices(prices, Frequency.HOUR)
         .selectExpr("*", f"sort_array(collect_list(price) {around}) AS nearby")
         .where("size(nearby) >= 3")
-        .selectExpr(*TOKEN, "price_hour", "price", "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2 AS usual_price")
+        .selectExpr(
+            *TOKEN,
+            "price_hour",
+            "price",
+            "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2 AS usual_price",
+        )
         .selectExpr("*", "price / usual_price AS ratio")
         .where(F.expr("greatest(ratio, usual_price / price)") >= factor)
     )

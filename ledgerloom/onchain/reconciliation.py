@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import BEFORE_HERE, exprs, over
+from ledgerloom.onchain.keys import HOLDING
 from ledgerloom.operators.ranking import keep_last
 
 BLOCKS_PER_STRETCH = 1_000_000
@@ -24,7 +24,10 @@ def balance_reconciliation(
     times the largest figure involved. An exchange wallet changes in nearly every block, so a holding is judged
     in stretches of blocks first, and only the loose ends of its stretches come together.
     """
-    stretches = _ledger(balance_deltas, transfers).selectExpr("*", f"block_number DIV {blocks_per_stretch:d} AS stretch")
+    stretches = (
+        _ledger(balance_deltas, transfers)
+        .selectExpr("*", f"block_number DIV {blocks_per_stretch:d} AS stretch")
+    )
     loose_ends = _judge_steps(stretches, [*HOLDING, "stretch"], tolerance)
     return (
         _judge_steps(loose_ends, HOLDING, tolerance)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency, numbered_day
+from ledgerloom.onchain.keys import PAIR, TOKEN
 from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.onchain.trading import traded_pairs
 from ledgerloom.operators.joins import fan_out, lookup
@@ -31,7 +31,8 @@ def _varies(value: str) -> str:
 
 
 def _correlation(x: str, y: str) -> str:
-    return f"if({_varies(x)} AND {_varies(y)}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"
+    pearson = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    return f"if({_varies(x)} AND {_varies(y)}, {pearson}, NULL)"
 
 
 def token_volatility(prices: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def token_volatility(prices: DataFrame) -> DataFrame:
 
 def _side_by_side(pairs: DataFrame, series: DataFrame, value: str) -> DataFrame:
     """Each pair's two values, ``a`` and ``b``, for every ``period`` in which both of its tokens have one."""
-    first, second = (series.selectExpr("network", "period", f"token_address AS token_{side}", f"{value} AS {side}") for side in "ab")
+    first, second = (
+        series.selectExpr("network", "period", f"token_address AS token_{side}", f"{value} AS {side}") for side in "ab"
+    )
     return lookup(fan_out(first, pairs, ["network", "token_a"]), second, ["network", "token_b", "period"])
 
 

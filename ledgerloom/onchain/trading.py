@@ -5,16 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency, Span, utc_day
+from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.onchain.scope import facts_in_span
 from ledgerloom.operators.filters import Addresses, address_list, with_address
 from ledgerloom.operators.ranking import in_order
 from ledgerloom.operators.series import as_of_join, fill_with_zeros
 
-
 # Totals of a group of orders that can be added to those of another group.
 ORDER_TOTALS = {
     "buying_volume": "coalesce(sum(amount) FILTER (WHERE side = 'buy'), 0)",

@@ -31,7 +31,10 @@ def fan_out(rows: DataFrame, subscribers: DataFrame, keys: Sequence[str]) -> Dat
     slice multiplies its input much, and keys with few subscribers are not repeated at all.
     """
     audiences = subscribers.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {SUBSCRIBERS_PER_SLICE}) AS _slices"))
-    salted = lookup(subscribers, audiences, keys).selectExpr(*subscribers.columns, "pmod(xxhash64(*), _slices) AS _slice")
+    salted = (
+        lookup(subscribers, audiences, keys)
+        .selectExpr(*subscribers.columns, "pmod(xxhash64(*), _slices) AS _slice")
+    )
     repeated = lookup(rows, audiences, keys).selectExpr(*rows.columns, "explode(sequence(0, _slices - 1)) AS _slice")
     # A broadcast join would leave the repeated rows where they arose.
     return repeated.join(salted.hint("merge"), [*selective_first(keys), "_slice"]).drop("_slice")

@@ -62,7 +62,11 @@ def _legs_within_blocks(pages: DataFrame, keys: Sequence[str], size: int) -> Dat
         .selectExpr(*keys, f"target DIV {size:d} AS block", "target AS entry")
         .distinct()
     )
-    entered = blocks.where("block = 0").selectExpr("*", "0L AS entry").unionByName(blocks.join(entries, [*keys, "block"]))
+    entered = (
+        blocks.where("block = 0")
+        .selectExpr("*", "0L AS entry")
+        .unionByName(blocks.join(entries, [*keys, "block"]))
+    )
     walk = """aggregate(
         links,
         named_struct('visited', cast(array() AS array<int>), 'target', entry),

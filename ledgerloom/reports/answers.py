@@ -75,7 +75,9 @@ def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | Non
         .agg(*exprs("first(frequencies) AS frequencies", "sort_array(collect_set(hour)) AS hours"))
         .selectExpr("*", "posexplode(hours) AS (position, hour)")
         .selectExpr("*", "explode(frequencies) AS freq")
-        .withColumns({"period": period_number("hour", "freq"), "previous": period_number("get(hours, position - 1)", "freq")})
+        .withColumns(
+            {"period": period_number("hour", "freq"), "previous": period_number("get(hours, position - 1)", "freq")}
+        )
         .where("period IS DISTINCT FROM previous")
         .groupBy(*_POINT)
         .agg(*exprs(*ACTIVITY_COUNTS))

@@ -53,5 +53,10 @@ def rejected(requests: DataFrame) -> DataFrame:
 def validation_report(requests: DataFrame) -> DataFrame:
     """The status of every request, with as much of its arguments as could be read."""
     return check_requests(requests).selectExpr(
-        "request_id", "status", "checked.unit", "checked.start_ts", "checked.address", "size(checked.tokens) AS token_count"
+        "request_id",
+        "status",
+        "checked.unit",
+        "checked.start_ts",
+        "checked.address",
+        "size(checked.tokens) AS token_count",
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.periods import Frequency, utc_day
 from ledgerloom.ingest.loads import loaded_late
 from ledgerloom.onchain.activity import appearances
+from ledgerloom.onchain.keys import CONTRACT
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.storage.merge import insert_unseen
 from ledgerloom.storage.tables import Table, TableStore, by_day

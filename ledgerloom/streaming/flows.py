@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency
 from ledgerloom.onchain.flows import signed_legs, swap_transactions, valued, without_swaps
+from ledgerloom.onchain.keys import TRANSACTION
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.tables import Table, TableStore, by_day, by_hash
 from ledgerloom.streaming.runner import feed_rows, merged_feeds

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
+from ledgerloom.onchain.keys import HOLDER
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.merge import KeyedTable, upsert
 from ledgerloom.storage.tables import Table, TableStore, by_hash
@@ -26,7 +26,8 @@ PRICES = KeyedTable(
 )
 HOLDER_VALUES = Table(
     "holder_values",
-    "network string, user_address string, holdings bigint, unpriced_holdings bigint, value_usd double, block_number bigint",
+    """network string, user_address string, holdings bigint, unpriced_holdings bigint, value_usd double,
+        block_number bigint""",
     by_hash(*HOLDER),
 )
 

@@ -6,7 +6,7 @@ Each job resumes from its ``store_dir``, takes in all files that are there and r
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
+from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.trading import ORDER_STATISTICS
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.sources.tables import stream_table
@@ -25,7 +25,9 @@ def _follow(feed: DataFrame, update: Update, store_dir: str | None, every: str |
     return store
 
 
-def stream_dex_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_dex_stats(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Live hourly buy and sell statistics per token, ignoring redelivered swaps."""
     store = _follow(stream_table(spark, data_dir, "dex_swaps"), trading.update_dex_stats, store_dir, every)
     return store.read(trading.HOURLY_STATS).selectExpr(*TOKEN, "dt", *ORDER_STATISTICS)
@@ -35,7 +37,9 @@ def stream_active_addresses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Live hourly active addresses per token, with a day's allowance for late rows."""
-    store = _follow(stream_table(spark, data_dir, "token_transfers"), activity.update_active_addresses, store_dir, every)
+    store = _follow(
+        stream_table(spark, data_dir, "token_transfers"), activity.update_active_addresses, store_dir, every
+    )
     return store.read(activity.HOURLY_COUNTS)
 
 
@@ -51,7 +55,9 @@ def stream_holder_values(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Live USD value held by every pool and tracked wallet."""
-    feed = holders.holder_feed(stream_table(spark, data_dir, "balance_deltas"), stream_table(spark, data_dir, "prices_hourly"))
+    feed = holders.holder_feed(
+        stream_table(spark, data_dir, "balance_deltas"), stream_table(spark, data_dir, "prices_hourly")
+    )
     return _follow(feed, holders.update_holder_values, store_dir, every).read(holders.HOLDER_VALUES)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import utc_day
+from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.prices import revised_prices
 from ledgerloom.storage.tables import Table, TableStore
 

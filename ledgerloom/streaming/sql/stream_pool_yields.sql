@@ -3,7 +3,8 @@ WITH charts AS (
     FROM yield_responses WHERE endpoint = 'chart'
 ),
 charted AS (
-    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r, generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
+    SELECT * EXCLUDE (body, doc), unnest(doc -> '$.data[*]') AS r,
+        generate_subscripts(doc -> '$.data[*]', 1)::INT - 1 AS position
     FROM charts WHERE json_type(doc, '$.data') = 'ARRAY'
 ),
 points AS (
@@ -15,6 +16,7 @@ points AS (
 ),
 winners AS (
     FROM points WHERE observed_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY pool, observed_at ORDER BY fetched_at DESC, response_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY pool, observed_at ORDER BY fetched_at DESC, response_id DESC,
+        position DESC) = 1
 )
 SELECT pool, observed_at, apy, tvl_usd, fetched_at::TIMESTAMP AS fetched_at FROM winners

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
 from ledgerloom.functions.periods import Frequency
+from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.trading import ORDER_SUMMARY_SCHEMA, combine_summaries, orders, summarize_orders
 from ledgerloom.storage.merge import insert_unseen
 from ledgerloom.storage.tables import Table, TableStore, by_day
@@ -15,7 +15,9 @@ SEEN_SWAPS = Table(
         amount_out double""",
     by_day("block_timestamp"),
 )
-HOURLY_STATS = Table("hourly_stats", f"network string, token_address string, dt timestamp, {ORDER_SUMMARY_SCHEMA}", by_day("dt"))
+HOURLY_STATS = Table(
+    "hourly_stats", f"network string, token_address string, dt timestamp, {ORDER_SUMMARY_SCHEMA}", by_day("dt")
+)
 
 
 def update_dex_stats(store: TableStore, swaps: DataFrame) -> None:

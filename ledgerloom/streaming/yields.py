@@ -11,7 +11,8 @@ from ledgerloom.storage.tables import TableStore, by_hash
 # A response repeats a pool's whole history, so the table is partitioned by pool rather than by time.
 POINTS = KeyedTable(
     "points",
-    "pool string, observed_at timestamp, apy double, tvl_usd double, fetched_at timestamp, response_id bigint, position int",
+    """pool string, observed_at timestamp, apy double, tvl_usd double,
+        fetched_at timestamp, response_id bigint, position int""",
     by_hash("pool"),
     key=("pool", "observed_at"),
     precedence="fetched_at DESC, response_id DESC, position DESC",

@@ -9,7 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from ledgerloom.onchain.keys import TRANSACTION, TOKEN, CONTRACT, HOLDER, HOLDING, ZERO_ADDRESS, PAIR
+from ledgerloom.onchain.keys import ZERO_ADDRESS
 from ledgerloom.reports.validation import REPORTS
 from ledgerloom.sources.schemas import SCHEMAS
 from tests.support import at, land, response
@@ -32,7 +32,24 @@ BROKEN_BODIES = [
     *('{"result":{"rows":null}}', '{"result":[]}', '{"id":null}', "{'data':[]}"),
 ]
 CELLS = [
-    *(None, True, False, 0, -7, 2.5, 3_000_000_000, 1e-7, "", " ", "007", "null", "a,b", 'say "hi"', '"', "back\\slash"),
+    *(
+        None,
+        True,
+        False,
+        0,
+        -7,
+        2.5,
+        3_000_000_000,
+        1e-7,
+        "",
+        " ",
+        "007",
+        "null",
+        "a,b",
+        'say "hi"',
+        '"',
+        "back\\slash",
+    ),
     *("two\nlines", "two\r\nlines", "\rx", " padded ", "#hash", "É𝔘", "2024-01-05", [], [1, "a"], {"k": {"n": None}}),
 ]
 
@@ -82,7 +99,9 @@ class AwkwardTables:
         return rows + again
 
     def token_transfers(self):
-        raw_amounts = ["0", "000", "007", "9" * 78, "9" * 79, "1" + "0" * 20, "9" * 40, "", " 1", "1\n", "-1", "1e3", "١"]
+        raw_amounts = [
+            "0", "000", "007", "9" * 78, "9" * 79, "1" + "0" * 20, "9" * 40, "", " 1", "1\n", "-1", "1e3", "١"
+        ]
         rows = [
             self._in_block(self._pick(["island"], nulls=0.9))
             | {
@@ -101,7 +120,9 @@ class AwkwardTables:
             for _ in range(900)
         ]
         outside = [
-            self._in_block() | {"contract_address": f"0xd{day}", "block_timestamp": at(day=day), "origin_to_address": address}
+            self._in_block() | {
+                "contract_address": f"0xd{day}", "block_timestamp": at(day=day), "origin_to_address": address
+            }
             for day, address in [(-45, "0xb1"), (-15, "0xb1"), (3, None), (70, "0xb2")]
         ]
         return self._with_repeats(rows, "amount_usd") + outside
@@ -132,7 +153,9 @@ class AwkwardTables:
         rows = []
         for _ in range(1800):
             hour = self._time().replace(minute=0, second=0, microsecond=0)
-            token = {"network": self._pick(NETWORKS), "token_address": self._pick(TOKENS), "symbol": self._pick(SYMBOLS)}
+            token = {
+                "network": self._pick(NETWORKS), "token_address": self._pick(TOKENS), "symbol": self._pick(SYMBOLS)
+            }
             rows.append(token | {"price_hour": hour, "price": self._amount(), "inserted_at": self._loaded(hour)})
         pegged = [
             {"network": network, "token_address": "0xe0", "price_hour": at(day=day), "price": 1.0}
@@ -153,7 +176,9 @@ class AwkwardTables:
 
     def balance_deltas(self):
         rows = [self._in_block() | self._holding(WALLETS[4:]) for _ in range(900)]
-        outside = [self._in_block() | self._holding([f"0xd{day}"]) | {"block_timestamp": at(day=day)} for day in (-45, 70)]
+        outside = [
+            self._in_block() | self._holding([f"0xd{day}"]) | {"block_timestamp": at(day=day)} for day in (-45, 70)
+        ]
         return self._with_repeats(rows, "current_bal") + outside
 
     def current_balances(self):
@@ -175,7 +200,9 @@ class AwkwardTables:
 
     def report_requests(self):
         good_starts = ["2023-11-30 12:00:00", "2024-01-01 00:00:00", "2024-01-03 00:30:00", "2024-01-31 23:59:59"]
-        odd_starts = ["2024-02-05 00:00:00", "2024-03-10 01:00:00", "2024-02-30 00:00:00", "2024-01-05", "2024-1-5 0:00:00"]
+        odd_starts = [
+            "2024-02-05 00:00:00", "2024-03-10 01:00:00", "2024-02-30 00:00:00", "2024-01-05", "2024-1-5 0:00:00"
+        ]
         odd_starts += ["2024-01-05T00:00:00", "2024-01-05 00:00:00\n", "2024-01-05 00:00:60", " 2024-01-05 00:00:00"]
         rows = []
         for request_id in range(260):
@@ -224,20 +251,31 @@ class AwkwardTables:
 
     def query_responses(self):
         def volume():
-            return self._record(dt=self._iso_time(), symbol=self._pick(SYMBOLS), stablecoin_volume=self._amount(), tx_count=2**40)
+            return self._record(
+                dt=self._iso_time(), symbol=self._pick(SYMBOLS), stablecoin_volume=self._amount(), tx_count=2**40
+            )
 
         rows = [self._fetch("run", "run-unpaged", {}, call_id=99)]
         for call in range(30):
             for page in self._pages(1):
-                rows.append(self._fetch("run", f"run-{call % 26}", {"result": {"rows": self._some(volume, 9)}}, call_id=call, page=page))
+                rows.append(
+                    self._fetch(
+                        "run", f"run-{call % 26}", {"result": {"rows": self._some(volume, 9)}}, call_id=call, page=page
+                    )
+                )
             for _ in range(self._pick([0, 0, 2, 5, 11])):
                 waiting = {"error": {"message": self._pick(["Run is not yet completed.", "NOT YET COMPLETED"])}}
                 run = self._pick([f"run-{call % 26}", f"slow-{call}"]) if call % 2 else f"slow-{call}"
                 rows.append(response("run", run, waiting, call_id=call, page=1, fetched_at=at(self._pick(CLOCKS), 0)))
         keys = ["Users", "users", "a.b", "Volume USD", "gebühr", "", 'q"uote', "com,ma", "two\nlines", "`tick`"]
         for query in [*map(str, range(12)), "007", "", "a/b=c", "größe %20~*"] * 2:
-            columns = {key: self._random.sample(CELLS, self._pick([1, 2, 4])) for key in self._random.sample(keys, self._pick([1, 3, 6]))}
-            records = self._some(lambda: self._record(**{key: self._pick(values) for key, values in columns.items()}), 7)
+            columns = {
+                key: self._random.sample(CELLS, self._pick([1, 2, 4]))
+                for key in self._random.sample(keys, self._pick([1, 3, 6]))
+            }
+            records = self._some(
+                lambda: self._record(**{key: self._pick(values) for key, values in columns.items()}), 7
+            )
             rows.append(self._fetch("saved", query, {"result": {"rows": records}}))
         return [*rows, self._fetch("unheard-of", "all", {"data": []})]
 
@@ -266,8 +304,14 @@ class AwkwardTables:
         for call in range(30):
             request = {"network": "north", "from_ts": self._pick([EPOCH], 0.3), "to_ts": self._pick([EPOCH + 10], 0.3)}
             for page in self._pages(0):
-                content = self._record(data=self._some(vaulted), next_page=(page or 0) + self._pick([1] * 8 + [2, 2, 0, -1, 998]))
-                rows.append(self._fetch("vault", "0xVault", content, call_id=call, page=page, request=self._pick([request], 0.1)))
+                content = self._record(
+                    data=self._some(vaulted), next_page=(page or 0) + self._pick([1] * 8 + [2, 2, 0, -1, 998])
+                )
+                rows.append(
+                    self._fetch(
+                        "vault", "0xVault", content, call_id=call, page=page, request=self._pick([request], 0.1)
+                    )
+                )
         return rows
 
     def market_responses(self):
@@ -278,7 +322,9 @@ class AwkwardTables:
             return by_platform(lambda: self._pick([*TOKENS, "0xA1", ""], 0.1))
 
         def market_row():
-            return self._record(id=self._pick(COINS), symbol="c", price=1, market_cap=self._amount(), fdv=self._amount())
+            return self._record(
+                id=self._pick(COINS), symbol="c", price=1, market_cap=self._amount(), fdv=self._amount()
+            )
 
         def price_pair():
             millis = 1000 * (EPOCH + 86_400 * self._pick(range(-1, 5))) + self._pick([0, 0, 1, -1, 123])
@@ -287,8 +333,13 @@ class AwkwardTables:
         rows = []
         for _ in range(90):
             token = self._pick([*TOKENS, "0xA1"])
-            quotes = {key: self._record(usd=self._amount(), eur=3) for key in self._random.sample([token.lower(), token.upper(), "0x0"], 2)}
-            request = {"platform": self._pick(PLATFORMS[:3], 0.2), "quote_currency": self._pick(["usd", "eur", "USD"], 0.2)}
+            quotes = {
+                key: self._record(usd=self._amount(), eur=3)
+                for key in self._random.sample([token.lower(), token.upper(), "0x0"], 2)
+            }
+            request = {
+                "platform": self._pick(PLATFORMS[:3], 0.2), "quote_currency": self._pick(["usd", "eur", "USD"], 0.2)
+            }
             rows.append(self._fetch("spot", token, quotes, request=self._pick([request], 0.05)))
         for coin in COINS * 3:
             request = {
@@ -298,17 +349,25 @@ class AwkwardTables:
             }
             rows.append(self._fetch("range", coin, {"prices": self._some(price_pair, 20)}, request=request))
         for coin in COINS * 2 + [f"minor-{number}" for number in range(60)]:
-            details = by_platform(lambda: self._pick([self._record(decimal_place=self._pick([0, 8, 18]))] * 3 + [{}], 0.1))
+            details = by_platform(
+                lambda: self._pick([self._record(decimal_place=self._pick([0, 8, 18]))] * 3 + [{}], 0.1)
+            )
             market_data = self._record(current_price=self._record(usd=self._pick([1, 2.5]), eur=3))
             document = self._record(id=coin, platforms=addresses(), detail_platforms=details, market_data=market_data)
             rows.append(self._fetch("coin", coin, document))
         for call in range(14):
             request = self._pick([None, {}, {"ids": []}, {"ids": COINS[:2], "category": "defi"}, {"category": "defi"}])
             for page in self._pages(1):
-                rows.append(self._fetch("markets", "all", self._some(market_row, 8), call_id=call, page=page, request=request))
+                rows.append(
+                    self._fetch("markets", "all", self._some(market_row, 8), call_id=call, page=page, request=request)
+                )
         for _ in range(8):
-            coins = self._some(lambda: self._record(id=self._pick(COINS), symbol="c", name="Coin", platforms=addresses()), 12)
-            chains = self._some(lambda: self._record(id=self._pick(PLATFORMS), name="Chain", chain_identifier=2**62 + 1))
+            coins = self._some(
+                lambda: self._record(id=self._pick(COINS), symbol="c", name="Coin", platforms=addresses()), 12
+            )
+            chains = self._some(
+                lambda: self._record(id=self._pick(PLATFORMS), name="Chain", chain_identifier=2**62 + 1)
+            )
             rows += [self._fetch("list", "all", coins), self._fetch("platforms", "all", chains)]
         return rows
 
@@ -322,7 +381,9 @@ class AwkwardTables:
 
         rows = []
         for series in ["BILL3M", "bill3m", "JOBS"] * 14:
-            request = {"start_date": self._pick([date(2024, 1, 2)], 0.4), "end_date": self._pick([date(2024, 1, 5)], 0.4)}
+            request = {
+                "start_date": self._pick([date(2024, 1, 2)], 0.4), "end_date": self._pick([date(2024, 1, 5)], 0.4)
+            }
             content = {"units": "percent", "observations": self._some(observed, 16)}
             rows.append(self._fetch("observations", series, content, request=self._pick([request], 0.1)))
         return rows

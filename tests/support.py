@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from itertools import count
@@ -50,7 +51,9 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame of any schema, in which times without a zone are UTC."""
     schema = _arrow_schema(ddl)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    )
 
 
 def land(data_dir: Path, name: str, rows: list[dict] | pa.Table) -> None:
@@ -70,7 +73,9 @@ def response(endpoint: str, subject: str, body: object, **columns: object) -> di
 
 
 def _plain(value: object) -> object:
-    return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(
+        value, datetime
+    ) and value.tzinfo else value
 
 
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -114,7 +119,7 @@ def expected_rows(statement: str, data_dir: str | Path) -> list[tuple]:
 
 
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace(", tz=UTC", "").replace(", tz=Etc/UTC", "")) for field in result.schema]
+    return [(field.name, re.sub(r", tz=[^\]]*", "", str(field.type))) for field in result.schema]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:

@@ -23,5 +23,18 @@ def test_options_take_the_types_of_the_jobs_arguments():
 
 
 def test_a_job_publishes_its_result(spark, awkward_dir, tmp_path):
-    main(["active_addresses", awkward_dir, "--freq", "m", "--network", "north", "--token", "0xA1", "--output", str(tmp_path)])
+    main(
+        [
+            "active_addresses",
+            awkward_dir,
+            "--freq",
+            "m",
+            "--network",
+            "north",
+            "--token",
+            "0xA1",
+            "--output",
+            str(tmp_path),
+        ]
+    )
     assert read_published(spark, str(tmp_path)).count() == 3

@@ -7,7 +7,7 @@ import pytest
 from ledgerloom.catalog import jobs_of
 from ledgerloom.estimates import addresses, jobs
 from ledgerloom.storage.versions import read_published
-from tests.support import assert_rows, expected_rows, as_tuples, table
+from tests.support import as_tuples, assert_rows, expected_rows, table
 
 
 def assert_mostly_close(errors_and_truths):
@@ -22,7 +22,8 @@ def crowd(spark):
         "'net' AS network",
         "if(id < 100000, 'a', 'b') AS contract_address",
         "string(if(id < 100000, id, id - 40000)) AS origin_from_address",
-        "CASE WHEN id % 3 = 0 THEN '70000' WHEN id % 90 = 1 THEN '70001' WHEN id % 210 = 2 THEN '70002' END AS origin_to_address",
+        """CASE WHEN id % 3 = 0 THEN '70000' WHEN id % 90 = 1 THEN '70001' WHEN id % 210 = 2 THEN '70002' END
+            AS origin_to_address""",
         "timestamp_seconds(1704067200 + id % 5 * 86400) AS block_timestamp",
     )
 
@@ -52,7 +53,9 @@ def test_shared_users_are_close(spark, data_dir):
     estimated = {row[:3]: row[3:] for row in as_tuples(jobs.approx_shared_users(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     assert all(0 <= shared <= either for either, shared in estimated.values())
-    errors = [(abs(found - true), exact[pair][0]) for pair in exact for found, true in zip(estimated[pair], exact[pair])]
+    errors = [
+        (abs(found - true), exact[pair][0]) for pair in exact for found, true in zip(estimated[pair], exact[pair])
+    ]
     assert_mostly_close(errors)
 
 

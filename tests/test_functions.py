@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.documents import is_absent, json_kind, value_or_default
 from ledgerloom.functions.parsing import decimal_number, from_epoch_millis, iso_timestamp, plain_date, plain_timestamp
 from ledgerloom.functions.periods import Frequency, Span, period_number, period_start
-from tests.support import at, frame, as_tuples
+from tests.support import as_tuples, at, frame
 
 
 def apply(spark, function, values, data_type="string"):
@@ -36,7 +36,9 @@ def far_from_utc(configure):
 @pytest.mark.parametrize("frequency", Frequency)
 def test_periods_follow_the_utc_calendar(spark, frequency):
     moments = [datetime(1968, 12, 1) + timedelta(hours=977 * step) for step in range(520)]
-    moments += [at(), at() - timedelta(microseconds=1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 2, 29, 12)]
+    moments += [
+        at(), at() - timedelta(microseconds=1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 2, 29, 12)
+    ]
     rows = frame(spark, "ts timestamp, freq string", [(moment, frequency.value) for moment in moments])
     found = rows.withColumn("period", period_number("ts", "freq")).select(
         frequency.truncate("ts"), period_start("period", "freq"), "period"

@@ -11,7 +11,7 @@ from ledgerloom.graphs.clusters import address_clusters
 from ledgerloom.graphs.implied_prices import implied_prices
 from ledgerloom.graphs.rank import flow_rank
 from ledgerloom.graphs.tracing import trace_funds
-from tests.support import assert_rows, at, expected_rows, frame, as_tuples, run_duckdb, table
+from tests.support import as_tuples, assert_rows, at, expected_rows, frame, run_duckdb, table
 
 FLOW = "network string, from_address string, to_address string, block_timestamp timestamp, amount_usd double"
 
@@ -61,7 +61,8 @@ def traces_by_replay(flows, sources):
 
 
 def prices_by_definition(data_dir):
-    quoted = "SELECT network, price_hour::DATE, token_address, avg(price) FROM prices_hourly WHERE price > 0 GROUP BY ALL"
+    quoted = """SELECT network, price_hour::DATE, token_address, avg(price) FROM prices_hourly
+        WHERE price > 0 GROUP BY ALL"""
     traded = """SELECT network, block_timestamp::DATE, token_in, amount_in, token_out, amount_out FROM dex_swaps
         WHERE token_in <> token_out AND amount_in > 0 AND amount_out > 0"""
     known = {row[:3]: (0, row[3]) for row in as_tuples(run_duckdb(quoted, data_dir))}
@@ -88,7 +89,10 @@ def test_clusters_are_complete_for_a_long_chain_a_star_and_many_fragments(spark)
     chance = random.Random(3)
     edges = [("a", f"chain-{number:04d}", f"chain-{number + 1:04d}") for number in range(600)]
     edges += [("a", "hub", f"leaf-{number}") for number in range(600)]
-    edges += [("b", f"chain-{chance.randrange(0, 900, 2):04d}", f"chain-{chance.randrange(1, 900, 2):04d}") for _ in range(450)]
+    edges += [
+        ("b", f"chain-{chance.randrange(0, 900, 2):04d}", f"chain-{chance.randrange(1, 900, 2):04d}")
+        for _ in range(450)
+    ]
     flows = [(*edge, at(), 1.0) for edge in edges]
     assert_rows(address_clusters(frame(spark, FLOW, flows)), clusters_by_search(flows))
 
@@ -104,15 +108,20 @@ def test_an_address_that_sends_nothing_shares_its_score_with_all(spark, iteratio
 
 
 def test_tracing_matches_a_replay(spark, data_dir):
-    watched = "SELECT network, lower(address) FROM report_requests WHERE report = 'wallet_flows' AND address IS NOT NULL"
+    watched = """SELECT network, lower(address) FROM report_requests
+        WHERE report = 'wallet_flows' AND address IS NOT NULL"""
     sources = set(as_tuples(run_duckdb(watched, data_dir)))
     assert_rows(jobs.fund_tracing(spark, data_dir), traces_by_replay(expected_rows("value_flows", data_dir), sources))
 
 
 def test_a_longer_but_earlier_path_opens_flows_that_the_shortest_misses(spark):
-    edges = [("s", "c", 9), ("s", "a", 1), ("a", "b", 2), ("b", "c", 3), ("c", "d", 4), ("d", "same-time", 4), ("d", "s", 5)]
+    edges = [
+        ("s", "c", 9), ("s", "a", 1), ("a", "b", 2), ("b", "c", 3), ("c", "d", 4), ("d", "same-time", 4), ("d", "s", 5)
+    ]
     flows = frame(spark, FLOW, [("net", sender, receiver, at(day=day), 1.0) for sender, receiver, day in edges])
-    traced = trace_funds(flows, frame(spark, "address string, network string", [("s", "net"), ("s", "net"), ("a", "other")]))
+    traced = trace_funds(
+        flows, frame(spark, "address string, network string", [("s", "net"), ("s", "net"), ("a", "other")])
+    )
     expected = [("a", 1, 1), ("b", 2, 2), ("c", 3, 1), ("d", 4, 4)]
     assert_rows(traced, [("net", address, at(day=day), hops) for address, day, hops in expected])
 
@@ -128,13 +137,17 @@ def test_implied_prices_match_the_definition(spark, data_dir):
 
 
 def test_a_price_passes_through_many_tokens_but_not_into_another_day(spark):
-    swaps = [{"token_in": f"t{hop}", "amount_in": 2.0, "token_out": f"t{hop + 1}", "amount_out": 1.0} for hop in range(6)]
+    swaps = [
+        {"token_in": f"t{hop}", "amount_in": 2.0, "token_out": f"t{hop + 1}", "amount_out": 1.0} for hop in range(6)
+    ]
     swaps.append(swaps[0] | {"token_out": "tomorrow", "block_timestamp": at(day=2)})
     prices = table(spark, "prices_hourly", [{"token_address": "t0", "price_hour": at(), "price": 1.0}])
     expected = [("net", at().date(), f"t{hop}", hop, 2.0**hop) for hop in range(7)]
     assert_rows(implied_prices(table(spark, "dex_swaps", swaps), prices), expected)
 
 
-@pytest.mark.parametrize("job", [jobs.address_clusters, jobs.address_flow_rank, jobs.fund_tracing, jobs.implied_token_prices])
+@pytest.mark.parametrize(
+    "job", [jobs.address_clusters, jobs.address_flow_rank, jobs.fund_tracing, jobs.implied_token_prices]
+)
 def test_no_input_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

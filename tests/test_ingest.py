@@ -15,7 +15,7 @@ from ledgerloom.ingest import adhoc, jobs, networks, prices, trading, transfers
 from ledgerloom.ingest.loads import apply_loads, table_loads
 from ledgerloom.sources.tables import SchemaMismatch, read_checked_table, read_table
 from ledgerloom.storage.tables import TableStore
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, as_tuples, land, response, table
+from tests.support import arrow_table, as_tuples, assert_matches_sql, assert_rows, at, land, table
 
 ARRIVALS = {
     "prices_upsert": ("prices_hourly", "inserted_at"),
@@ -26,7 +26,13 @@ ARRIVALS = {
 
 
 def buy(day: int, loaded: int, amount: float = 1.0) -> dict:
-    return {"swap_id": "s", "token_out": "a", "amount_out": amount, "block_timestamp": at(day=day), "inserted_at": at(day=loaded)}
+    return {
+        "swap_id": "s",
+        "token_out": "a",
+        "amount_out": amount,
+        "block_timestamp": at(day=day),
+        "inserted_at": at(day=loaded),
+    }
 
 
 @pytest.mark.parametrize("name", ARRIVALS)
@@ -79,10 +85,16 @@ def test_a_load_that_has_changed_restates_its_share(spark, tmp_path):
 def test_bad_prices_are_quarantined_once_and_replace_nothing(spark, tmp_path):
     store_dir = str(tmp_path / "store")
     for day, price in [(1, 2.0), (2, 0.0), (2, None)]:
-        land(tmp_path, "prices_hourly", [{"token_address": "a", "price_hour": at(), "price": price, "inserted_at": at(day=day)}])
+        land(
+            tmp_path,
+            "prices_hourly",
+            [{"token_address": "a", "price_hour": at(), "price": price, "inserted_at": at(day=day)}],
+        )
         stored = jobs.prices_upsert(spark, str(tmp_path), store_dir)
     assert_rows(stored.select("price"), [(2.0,)])
-    assert_rows(TableStore(spark, store_dir).read(prices.QUARANTINE).select("reason"), [("no_price",), ("not_positive",)])
+    assert_rows(
+        TableStore(spark, store_dir).read(prices.QUARANTINE).select("reason"), [("no_price",), ("not_positive",)]
+    )
 
 
 def write_load(loads_dir: Path, day: int, *rows: dict | str) -> None:
@@ -90,14 +102,21 @@ def write_load(loads_dir: Path, day: int, *rows: dict | str) -> None:
     common["inserted_at"] = f"2024-01-{day:02d}T00:00:00Z"
     folder = loads_dir / f"load=2024-01-{day:02d}"
     folder.mkdir(parents=True)
-    (folder / "rows.json").write_text("\n".join(row if isinstance(row, str) else json.dumps(common | row) for row in rows))
+    (folder / "rows.json").write_text(
+        "\n".join(row if isinstance(row, str) else json.dumps(common | row) for row in rows)
+    )
 
 
 @pytest.mark.parametrize("order", [(1, 5), (5, 1)])
 def test_a_correction_wins_even_if_it_moves_a_transfer_to_another_day(spark, tmp_path, order):
     # The cut-off line is made up for the test.
     loads = {
-        1: [{"tx_hash": "moved", "amount_usd": 9.0}, {"tx_hash": "kept", "symbol": "A"}, {"amount_usd": 1.0}, '{"tx_hash": "cu'],
+        1: [
+            {"tx_hash": "moved", "amount_usd": 9.0},
+            {"tx_hash": "kept", "symbol": "A"},
+            {"amount_usd": 1.0},
+            '{"tx_hash": "cu',
+        ],
         5: [{"tx_hash": "moved", "block_timestamp": "2024-01-03T00:00:00Z"}, {"tx_hash": "nowhere", "network": None}],
     }
     store_dir = str(tmp_path / "store")
@@ -125,7 +144,9 @@ def test_one_network_is_read_from_its_own_files_after_loading_twice(spark, awkwa
 def test_a_missing_or_wrongly_typed_column_is_an_error(spark, tmp_path):
     rows = arrow_table("prices_hourly", [{"token_address": "a"}]).drop_columns(["symbol", "price"])
     land(tmp_path, "prices_hourly", rows.append_column("price", pa.array(["1.5"])))
-    with pytest.raises(SchemaMismatch, match="symbol should be string but is missing; price should be double but is string"):
+    with pytest.raises(
+        SchemaMismatch, match="symbol should be string but is missing; price should be double but is string"
+    ):
         read_checked_table(spark, str(tmp_path), "prices_hourly")
 
 

@@ -9,8 +9,21 @@ JOBS = all_jobs()
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+@pytest.fixture(params=[name for name in JOBS if name in STATEMENTS])
+def check(spark, request):
+    return lambda data_dir: assert_matches_sql(
+        JOBS[request.param](spark, data_dir), STATEMENTS[request.param], data_dir
+    )
+
+
+def test_on_realistic_tables(check, sample_dir):
+    check(sample_dir)
+
+
+def test_on_awkward_tables_in_a_session_far_from_utc(check, awkward_dir, configure):
+    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
+    check(awkward_dir)
+
+
+def test_on_empty_tables(check, empty_dir):
+    check(empty_dir)

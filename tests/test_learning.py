@@ -16,7 +16,7 @@ from ledgerloom.learning.segments import TRAITS, segment_wallets, wallet_traits
 from ledgerloom.learning.stablecoins import classify_pools
 from ledgerloom.offchain.yields import daily_apy
 from ledgerloom.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, at, as_tuples, response, table
+from tests.support import as_tuples, assert_matches_sql, assert_rows, at, response, table
 
 OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -42,7 +42,10 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir,
 
 @pytest.mark.parametrize("amounts, expected", [([1.0], [0]), ([1.0, 1.0], [0, 0]), ([900.0, 1.0, 1.0], [1, 0, 0])])
 def test_fewer_kinds_of_wallet_than_segments(spark, amounts, expected):
-    rows = [{"origin_from_address": f"w{number}", "contract_address": "t", "amount_usd": usd} for number, usd in enumerate(amounts)]
+    rows = [
+        {"origin_from_address": f"w{number}", "contract_address": "t", "amount_usd": usd}
+        for number, usd in enumerate(amounts)
+    ]
     traits = wallet_traits(table(spark, "token_transfers", rows), table(spark, "dex_swaps", []))
     assert [row.segment for row in sorted(segment_wallets(traits).collect())] == expected
 
@@ -56,7 +59,9 @@ def test_every_day_with_a_predecessor_gets_a_finite_forecast(spark, data_dir):
 def test_forecasts_beat_yesterdays_value_and_repeat(spark, sample_dir, configure):
     result = jobs.pool_apy_forecast(spark, sample_dir).toArrow()
     days = result.to_pandas()
-    assert (days.predicted_apy - days.actual_apy).abs().mean() <= 0.97 * (days.previous_apy - days.actual_apy).abs().mean()
+    assert (days.predicted_apy - days.actual_apy).abs().mean() <= 0.97 * (
+        days.previous_apy - days.actual_apy
+    ).abs().mean()
     configure(OTHER_LAYOUT)
     assert_rows(jobs.pool_apy_forecast(spark, sample_dir), as_tuples(result))
 
@@ -65,7 +70,8 @@ def test_a_forecast_ignores_its_own_day_and_later_ones(spark, sample_dir):
     yields = daily_apy(read_table(spark, sample_dir, "yield_responses"))
     altered = yields.withColumn("apy", F.expr("if(day >= DATE '2024-01-25', apy * 7, apy)"))
     original, changed = (
-        forecast_apy(rows, "2024-01-22").where("day <= DATE '2024-01-25'").drop("actual_apy") for rows in (yields, altered)
+        forecast_apy(rows, "2024-01-22").where("day <= DATE '2024-01-25'").drop("actual_apy")
+        for rows in (yields, altered)
     )
     assert_rows(changed, as_tuples(original))
 
@@ -91,7 +97,9 @@ def test_stablecoin_pools_are_recognized_out_of_fold(spark):
 def test_a_pools_own_label_has_no_say_in_its_probability(spark, sample_dir):
     responses = read_table(spark, sample_dir, "yield_responses")
     before = classify_pools(responses).where("label").orderBy("pool").first()
-    relisting = response("pools", "all", json.dumps({"data": [{"pool": before.pool, "stablecoin": False}]}), fetched_at=at(day=99))
+    relisting = response(
+        "pools", "all", json.dumps({"data": [{"pool": before.pool, "stablecoin": False}]}), fetched_at=at(day=99)
+    )
     relisted = responses.unionByName(table(spark, "yield_responses", [relisting]))
     after = classify_pools(relisted).where(F.col("pool") == before.pool).first()
     assert after.label is False and after.probability == pytest.approx(before.probability, abs=1e-9)

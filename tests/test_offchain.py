@@ -15,7 +15,7 @@ from ledgerloom.sources.responses import usable
 from ledgerloom.sources.schemas import RESPONSE_TABLES
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.versions import current_version, read_published
-from tests.support import assert_rows, at, expected_rows, frame, as_tuples, land, response, table
+from tests.support import as_tuples, assert_rows, at, expected_rows, frame, land, response, table
 
 
 def result(endpoint: str, subject: str, *rows: object, **columns: object) -> dict:
@@ -38,7 +38,9 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
 
 def test_histories_can_be_limited_to_some_pools(spark):
     responses = table(spark, "yield_responses", [response("chart", pool, {"data": [{}]}) for pool in ("ab", "b", "B")])
-    for pools, expected in [(["b", "b", "x"], ["b"]), ("ab", ["ab"]), ([], []), (frame(spark, "pool string", [("B",)] * 2), ["B"])]:
+    for pools, expected in [
+        (["b", "b", "x"], ["b"]), ("ab", ["ab"]), ([], []), (frame(spark, "pool string", [("B",)] * 2), ["B"])
+    ]:
         assert [row.pool for row in yields.pool_yield_history(responses, pools).collect()] == expected
 
 
@@ -54,7 +56,9 @@ def test_market_rows_keep_their_numbers_when_filtered(spark):
 
 def test_result_pages_take_any_row_schema(spark):
     page = result("run", "r", {"block time": "2024-01-01T01:00:00+01:00", "a.b": [1, 2], "fee": 0.1}, page=1)
-    rows = runs.paged_result_rows(table(spark, "query_responses", [page]), "`block time` timestamp, `a.b` array<int>, fee decimal(9, 2)")
+    rows = runs.paged_result_rows(
+        table(spark, "query_responses", [page]), "`block time` timestamp, `a.b` array<int>, fee decimal(9, 2)"
+    )
     assert rows.columns == ["run_id", "row_no", "block time", "a.b", "fee"]
     assert as_tuples(rows) == [("r", 1, at(), [1, 2], Decimal("0.10"))]
 
@@ -83,7 +87,16 @@ def test_exports_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
 
 
 def test_each_result_becomes_its_own_typed_table(spark, tmp_path):
-    first = {"Users": 1, "users": 10**30, "Volume USD": 2, "day": "2024-01-01", "at": "2024-01-01", "ok": True, "": None, "rank": 1}
+    first = {
+        "Users": 1,
+        "users": 10**30,
+        "Volume USD": 2,
+        "day": "2024-01-01",
+        "at": "2024-01-01",
+        "ok": True,
+        "": None,
+        "rank": 1,
+    }
     second = {"users": 5, "Volume USD": 0.5, "at": "2024-01-01T02:00:00+01:00", "rank": "n/a", "gebühr": "007"}
     land(tmp_path, "query_responses", [result("saved", "a/1", first, second, {}), result("saved", "2", {"x": [1]})])
     tables_dir = str(tmp_path / "tables")
@@ -118,7 +131,9 @@ def test_typed_tables_lose_no_value(spark, request, tables):
     for query, _, key, kind, *_ in expected_rows("latest_saved_result", data_dir):
         filled[query, key] = filled.get((query, key), 0) + (kind != "null")
     catalog = jobs.result_typed_tables(spark, data_dir)
-    assert_rows(catalog.select("result_id", "source_key", "filled_rows"), [(*column, rows) for column, rows in filled.items()])
+    assert_rows(
+        catalog.select("result_id", "source_key", "filled_rows"), [(*column, rows) for column, rows in filled.items()]
+    )
 
 
 def test_quarantined_and_accepted_responses_add_up(spark, awkward_dir, tmp_path):
@@ -136,3 +151,17 @@ def test_callers_can_insist_on_usable_responses(spark):
     assert quality.require_usable(table(spark, "yield_responses", [sound])).count() == 1
     with pytest.raises(quality.UnusableResponse, match="http_error"):
         quality.require_usable(table(spark, "yield_responses", [sound, sound | {"http_status": 429}]))
+
+
+def test_reliability_counts_each_fetch_once_however_often_it_was_tried(spark):
+    sound = {"data": []}
+    attempts = [
+        response("vault", "v", sound, page=0),
+        response("vault", "v", None, page=0, http_status=None),
+        response("vault", "v", sound, page=1, http_status=429, fetched_at=at("23:59:58")),
+        response("vault", "v", '{"data": [', page=1, fetched_at=at("00:00:02", day=2)),
+        response("vault", "v", sound, page=1, fetched_at=at("00:00:10.900", day=2)),
+        response("vault", "v", {"error": {"message": "gone"}}, page=2),
+    ]
+    reliability = quality.endpoint_reliability({"yields": table(spark, "yield_responses", attempts)})
+    assert_rows(reliability, [("yields", "vault", date(2024, 1, 1), 6, 1, 1, 1, 1, 12)])

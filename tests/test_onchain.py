@@ -6,10 +6,10 @@ import pytest
 
 from ledgerloom.catalog import statements
 from ledgerloom.functions.periods import Span
-from ledgerloom.onchain import activity, flows, holdings, jobs, pools, prices, tokens, trading
+from ledgerloom.onchain import activity, flows, holdings, jobs, overviews, pools, prices, trading
 from ledgerloom.onchain.reconciliation import balance_reconciliation
 from ledgerloom.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, at, as_tuples, table
+from tests.support import as_tuples, assert_matches_sql, assert_rows, at, table
 
 THREE_HOURS = Span.between("2024-01-01 00:00:00", "2024-01-01 02:30:00")
 
@@ -53,15 +53,21 @@ def test_activity_pools_both_sides_and_skips_nulls(spark):
     active = activity.active_addresses(transfers, THREE_HOURS).selectExpr("hour(dt)", "active_addresses")
     assert_rows(active, [(0, 3), (1, 2), (2, 0)])
     counted = activity.transactions_over_time(transfers, THREE_HOURS)
-    assert_rows(counted.selectExpr("hour(dt)", "distinct_side_counts", "transactions"), [(0, 2, 2), (1, 1, 2), (2, 0, 0)])
+    assert_rows(
+        counted.selectExpr("hour(dt)", "distinct_side_counts", "transactions"), [(0, 2, 2), (1, 1, 2), (2, 0, 0)]
+    )
 
 
 def test_the_first_price_period_is_whole(spark):
-    hourly = rows_of("token_address price_hour price", ("a", at("00:00"), 1.0), ("a", at("01:00"), 2.0), ("a", at("02:00"), 9.0))
+    hourly = rows_of(
+        "token_address price_hour price", ("a", at("00:00"), 1.0), ("a", at("01:00"), 2.0), ("a", at("02:00"), 9.0)
+    )
     quotes = table(spark, "prices_hourly", [*hourly, hourly[0] | {"token_address": "b"}])
     means = prices.token_prices(quotes, "2024-01-01 01:30:00", ["D", "h"], "net", ["A", "a"])
     assert_rows(means.select("freq", "mean_price"), [("d", 4.0), ("h", 2.0), ("h", 9.0)])
-    assert_rows(prices.token_median_prices(quotes, "m").select("token_address", "median_price"), [("a", 2.0), ("b", 1.0)])
+    assert_rows(
+        prices.token_median_prices(quotes, "m").select("token_address", "median_price"), [("a", 2.0), ("b", 1.0)]
+    )
     assert prices.token_prices(quotes, at(), tokens=[]).isEmpty()
 
 
@@ -107,7 +113,13 @@ def test_value_locked_in_one_pool(spark):
     )
     assert_rows(
         locked.selectExpr("hour(dt)", "symbol", "current_bal", "tvl", "total_tvl"),
-        [(2, "A", 15.0, 60.0, 60.0), (1, "A", 15.0, 45.0, 85.0), (1, "B", 4.0, 40.0, 85.0), (0, "A", 15.0, 30.0, 30.0), (0, "B", None, None, 30.0)],
+        [
+            (2, "A", 15.0, 60.0, 60.0),
+            (1, "A", 15.0, 45.0, 85.0),
+            (1, "B", 4.0, 40.0, 85.0),
+            (0, "A", 15.0, 30.0, 30.0),
+            (0, "B", None, None, 30.0),
+        ],
     )
 
 
@@ -138,7 +150,10 @@ def test_the_strict_rule_for_null_hashes_is_that_of_sql(spark, awkward_dir):
 
 def test_a_spike_is_reported_but_a_lasting_jump_is_not(spark):
     hourly = [1.0] * 8 + [5.0] + [1.0] * 15 + [10.0] * 24
-    quotes = [{"token_address": "a", "price_hour": at(f"{hour % 24:02d}:00", 1 + hour // 24), "price": price} for hour, price in enumerate(hourly)]
+    quotes = [
+        {"token_address": "a", "price_hour": at(f"{hour % 24:02d}:00", 1 + hour // 24), "price": price}
+        for hour, price in enumerate(hourly)
+    ]
     assert_rows(prices.price_spikes(table(spark, "prices_hourly", quotes)), [("net", "a", at("08:00"), 5.0, 1.0, 5.0)])
 
 
@@ -170,8 +185,10 @@ def test_cents_are_rounded_half_up_as_written(spark):
 
 def test_raw_amounts_add_exactly_beyond_256_bits(spark):
     amounts = [2**256 - 1] * 1500 + [10**20 - 1, 10**40 - 1, 10**60 - 1, 1]
-    transfers = table(spark, "token_transfers", [{"contract_address": "a", "raw_amount": str(amount)} for amount in amounts])
-    volume = tokens.exact_token_volume(transfers).first()
+    transfers = table(
+        spark, "token_transfers", [{"contract_address": "a", "raw_amount": str(amount)} for amount in amounts]
+    )
+    volume = overviews.exact_token_volume(transfers).first()
     assert (volume.raw_total, volume.raw_max) == (str(sum(amounts)), str(max(amounts)))
 
 
@@ -191,10 +208,16 @@ def test_a_huge_transfer_does_not_blur_later_steps(spark, blocks_per_stretch):
     balances = {1: 5.0, 3: 1e70, 6: 0.0, 7: 2.0, 17: 3.0, 18: 9.0, 19: 9.0}
     moves = [(1, "x", "w", 5.0), (2, "x", "w", 1e70), (5, "w", "x", 1e70), (7, "x", "w", 2.0), (7, "x", "w", 2.0)]
     moves += [(9, "x", "w", 4.0), (13, "w", "x", 3.0), (19, "w", "w", 1.0), (25, "x", "w", 8.0)]
-    deltas = [{"user_address": "w", "block_number": block, "current_bal": balance} for block, balance in balances.items()]
+    deltas = [
+        {"user_address": "w", "block_number": block, "current_bal": balance} for block, balance in balances.items()
+    ]
     checked = balance_reconciliation(
         table(spark, "balance_deltas", [row | {"contract_address": "a"} for row in deltas]),
-        table(spark, "token_transfers", [row | {"contract_address": "a"} for row in rows_of("block_number from_address to_address amount", *moves)]),
+        table(
+            spark,
+            "token_transfers",
+            [row | {"contract_address": "a"} for row in rows_of("block_number from_address to_address amount", *moves)],
+        ),
         blocks_per_stretch=blocks_per_stretch,
     )
     assert_rows(checked, [("net", "w", "a", 6, 1, 18)])

@@ -48,7 +48,9 @@ def test_carry_forward_brings_in_earlier_rows_and_never_fills_backwards(spark):
 
 def test_zero_filling_covers_keys_seen_only_outside_the_span(spark):
     series = frame(spark, SERIES, [("a", 11, 7), ("a", 9, 1), ("before", 1, 1), (None, 50, 1)])
-    expected = [(key, period, 7 * ((key, period) == ("a", 11))) for key in ("a", "before", None) for period in range(10, 14)]
+    expected = [
+        (key, period, 7 * ((key, period) == ("a", 11))) for key in ("a", "before", None) for period in range(10, 14)
+    ]
     assert_rows(fill_with_zeros(series, ["key"], PERIODS, ["value"]), expected)
 
 
@@ -78,11 +80,16 @@ def test_running_sums_carry_across_chunks(spark):
     chance = random.Random(2)
     rows = [(key, period, chance.choice([None, 1, 5])) for key in "ab" for period in chance.sample(range(90), 30)]
     summed = sums_before(frame(spark, SERIES, rows), ["key"], "period", "period DIV 4", {"total": "value"})
-    assert_rows(summed, [(*row, sum(value or 0 for key, period, value in rows if key == row[0] and period < row[1])) for row in rows])
+    assert_rows(
+        summed,
+        [(*row, sum(value or 0 for key, period, value in rows if key == row[0] and period < row[1])) for row in rows],
+    )
 
 
 def test_reading_stops_at_the_first_missing_unreadable_or_empty_page(spark):
-    downloads = {"empty": {1: 2, 2: 1, 3: 0, 4: 1}, "missing": {0: 9, 1: 2, 3: 1}, "failed": {1: None, 2: 4}, "late": {2: 1}}
+    downloads = {
+        "empty": {1: 2, 2: 1, 3: 0, 4: 1}, "missing": {0: 9, 1: 2, 3: 1}, "failed": {1: None, 2: 4}, "late": {2: 1}
+    }
     rows = [(key, page, records) for key, pages in downloads.items() for page, records in pages.items()]
     read = read_in_order(frame(spark, "key string, page int, record_count int", rows), ["key"], pages_per_block=2)
     assert_rows(
@@ -95,7 +102,12 @@ def test_reading_stops_at_the_first_missing_unreadable_or_empty_page(spark):
 def test_links_are_followed_across_blocks(spark, pages_per_block):
     chance = random.Random(4)
     steps = [1] * 60 + [2, 3, 7, 0, -1]
-    links = {(call, page): page + chance.choice(steps) for call in range(12) for page in range(-1, 70) if chance.random() > 0.02}
+    links = {
+        (call, page): page + chance.choice(steps)
+        for call in range(12)
+        for page in range(-1, 70)
+        if chance.random() > 0.02
+    }
     links |= {(12, 0): 500, (13, 0): None, (13, 1): 2}
     expected = []
     for call in range(14):

@@ -7,13 +7,16 @@ from ledgerloom.onchain import pools
 from ledgerloom.reports import answers, jobs
 from ledgerloom.sources.tables import read_tables
 from ledgerloom.storage.versions import read_published
-from tests.support import assert_rows, at, as_tuples, table
+from tests.support import as_tuples, assert_rows, at, table
 
 
 def test_rejected_requests_are_stored_as_typed(spark, awkward_dir, tmp_path):
     checked = jobs.request_validation(spark, awkward_dir, str(tmp_path))
     rejected = read_published(spark, str(tmp_path))
-    assert_rows(rejected.select("request_id", "reason"), as_tuples(checked.where("status != 'ok'").select("request_id", "status")))
+    assert_rows(
+        rejected.select("request_id", "reason"),
+        as_tuples(checked.where("status != 'ok'").select("request_id", "status")),
+    )
     assert not rejected.where("freq = ' d'").isEmpty()
 
 
@@ -21,7 +24,9 @@ def test_requests_for_one_pool_each_keep_their_own_start(spark, awkward_dir):
     swaps, *tables = read_tables(spark, awkward_dir, "dex_swaps", "current_balances", "balance_deltas", "prices_hourly")
     starts = ["2023-12-01 00:00:00", "2024-01-06 12:00:00"]
     request = {"report": "pool_tvl", "network": "north", "address": "0xC1", "freq": "D"}
-    requests = table(spark, "report_requests", [request | {"request_id": n, "start_date": start} for n, start in enumerate(starts)])
+    requests = table(
+        spark, "report_requests", [request | {"request_id": n, "start_date": start} for n, start in enumerate(starts)]
+    )
     expected = [
         (number, *row[2:])
         for number, start in enumerate(starts)
@@ -35,4 +40,6 @@ def test_a_start_decades_ago_gets_every_hour(spark):
     request = {"request_id": 1, "report": "dex_stats", "address": "a", "start_date": "1960-01-01 00:00:00"}
     stats = answers.dex_stats(table(spark, "report_requests", [request]), table(spark, "dex_swaps", []), end=at())
     hours = (at() - datetime(1960, 1, 1)).days * 24 + 1
-    assert as_tuples(stats.selectExpr("count(DISTINCT dt)", "min(dt)", "max(dt)")) == [(hours, datetime(1960, 1, 1), at())]
+    assert as_tuples(stats.selectExpr("count(DISTINCT dt)", "min(dt)", "max(dt)")) == [
+        (hours, datetime(1960, 1, 1), at())
+    ]

@@ -36,7 +36,9 @@ def test_shuffled_files_with_a_restart_after_each(spark, awkward_dir, tmp_path,
     for feed, rows in halves:
         getattr(jobs, name)(spark, str(data_dir), str(tmp_path / "store"))
         land(data_dir, feed, rows)
-    assert_matches_sql(getattr(jobs, name)(spark, str(data_dir), str(tmp_path / "store")), statements()[name], awkward_dir)
+    assert_matches_sql(
+        getattr(jobs, name)(spark, str(data_dir), str(tmp_path / "store")), statements()[name], awkward_dir
+    )
 
 
 def test_a_batch_that_fails_before_its_commit_is_applied_on_restart(spark, tmp_path):
@@ -46,7 +48,9 @@ def test_a_batch_that_fails_before_its_commit_is_applied_on_restart(spark, tmp_p
 
     land(tmp_path, "dex_swaps", [SWAP])
     store_dir = str(tmp_path / "store")
-    query = runner.start(stream_table(spark, str(tmp_path), "dex_swaps"), update_then_fail, TableStore(spark, store_dir))
+    query = runner.start(
+        stream_table(spark, str(tmp_path), "dex_swaps"), update_then_fail, TableStore(spark, store_dir)
+    )
     with pytest.raises(StreamingQueryException, match="lost the cluster"):
         query.awaitTermination()
     assert TableStore(spark, store_dir).read(trading.HOURLY_STATS).isEmpty()
@@ -62,7 +66,11 @@ def test_a_batch_that_is_replayed_after_its_commit_is_skipped(spark, tmp_path):
 
 def test_rows_over_a_day_late_are_set_aside(spark, tmp_path):
     loaded = {"in time": at(day=2), "too late": at("00:00:00.000001", day=2)}
-    land(tmp_path, "token_transfers", [{"contract_address": "a", "origin_to_address": key, "inserted_at": loaded[key]} for key in loaded])
+    land(
+        tmp_path,
+        "token_transfers",
+        [{"contract_address": "a", "origin_to_address": key, "inserted_at": loaded[key]} for key in loaded],
+    )
     store_dir = str(tmp_path / "store")
     assert_rows(jobs.stream_active_addresses(spark, str(tmp_path), store_dir), [("net", "a", at(), 1)])
     assert_rows(TableStore(spark, store_dir).read(activity.TOO_LATE).select("origin_to_address"), [("too late",)])
@@ -85,7 +93,9 @@ def test_a_late_swap_takes_its_transfers_back_without_a_residue(spark, tmp_path)
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     land(tmp_path, "dex_swaps", [SWAP])
     store = TableStore(spark, str(tmp_path / "store"))
-    query = runner.start(stream_table(spark, str(tmp_path), "dex_swaps"), trading.update_dex_stats, store, "200 milliseconds")
+    query = runner.start(
+        stream_table(spark, str(tmp_path), "dex_swaps"), trading.update_dex_stats, store, "200 milliseconds"
+    )
     try:
         query.processAllAvailable()
         land(tmp_path, "dex_swaps", [SWAP | {"inserted_at": at(day=50)}, SWAP | {"swap_id": "t", "amount_out": 4.0}])
