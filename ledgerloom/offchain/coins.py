@@ -66,15 +66,12 @@ def token_contracts(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
 
 def token_decimals(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
     """Each coin's decimal places per mapped network. A coin without any details gets the default on all of them."""
-    coins = _metadata(responses, "detail_platforms", "map<string, variant>")
+    # The chain map is a hand-kept list with one row per platform, so one row can hold it.
+    blank_details = chain_map.selectExpr("map_from_entries(collect_list(struct(platform, parse_json('{}'))))").scalar()
+    details = F.coalesce(F.expr("if(size(detail_platforms) > 0, detail_platforms, NULL)"), blank_details)
+    coins = _metadata(responses, "detail_platforms", "map<string, variant>").withColumn("details", details)
     decimals = value_or_default("entry", ["decimal_place"], "int", DEFAULT_DECIMALS)
-    detailed = _per_network(coins, "detail_platforms", chain_map).withColumn("decimals", decimals).drop("entry")
-    undetailed = (
-        coins.where("detail_platforms IS NULL OR size(detail_platforms) = 0")
-        .withColumn("networks", chain_map.agg(F.collect_set("network")).scalar())
-        .selectExpr("coin", "explode(networks) AS network", f"{DEFAULT_DECIMALS} AS decimals")
-    )
-    return detailed.unionByName(undetailed)
+    return _per_network(coins, "details", chain_map).withColumn("decimals", decimals).drop("entry")
 
 
 def token_usd_price(responses: DataFrame) -> DataFrame:

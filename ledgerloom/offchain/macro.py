@@ -8,15 +8,19 @@ from ledgerloom.functions.expressions import exprs, over, quoted
 from ledgerloom.functions.parsing import decimal_number, plain_date
 from ledgerloom.functions.periods import Frequency
 from ledgerloom.operators.ranking import keep_last
-from ledgerloom.sources.responses import FETCH_ORDER, each_record, latest, usable
+from ledgerloom.sources.responses import FETCH_ORDER, HAS_RECORDS, each_record, latest, records_at
 
 OBSERVATION = "struct<date string, value string, published string>"
 
 
+def _usable(responses: DataFrame, array_key: str = "observations", record_type: str = OBSERVATION) -> DataFrame:
+    return records_at(responses, [array_key], record_type).where(HAS_RECORDS)
+
+
 def macro_observations(responses: DataFrame) -> DataFrame:
     """The untouched observations of every response, cut to the requested dates only if both ends were given."""
     return (
-        each_record(usable(responses, "observations", OBSERVATION), "response_id", "subject", "request.*")
+        each_record(_usable(responses), "response_id", "subject", "request.*")
         .withColumn("obs_date", plain_date("record.date"))
         .where("start_date IS NULL OR end_date IS NULL OR obs_date BETWEEN start_date AND end_date")
         .selectExpr(
@@ -53,7 +57,7 @@ def macro_series_typed(
     """
     fields = [quoted(field) for field in dict.fromkeys([date_field, value_field, *text_fields])]
     record_type = f"struct<{', '.join(f'{field} string' for field in fields)}>"
-    newest = latest(usable(responses, "observations", record_type, [array_key]), ["subject"], "records")
+    newest = latest(_usable(responses, array_key, record_type), ["subject"], "records")
     return _typed(each_record(newest, "subject AS series"), date_field, value_field).selectExpr(
         "series", "position", "obs_date", "value", *(f"record.{quoted(field)}" for field in text_fields)
     )
@@ -71,7 +75,7 @@ def macro_revisions(responses: DataFrame) -> DataFrame:
     A benchmark rate is polled constantly, so the fetches of each hour are folded before the hours are compared.
     """
     point = ["series", "obs_date"]
-    observations = each_record(usable(responses, "observations", OBSERVATION), "subject AS series", *FETCH_ORDER)
+    observations = each_record(_usable(responses), "subject AS series", *FETCH_ORDER)
     fetches = (
         _typed(observations)
         .where("obs_date IS NOT NULL AND value IS NOT NULL")

@@ -1,6 +1,6 @@
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
-    FROM macro_responses WHERE endpoint = 'observations'
+    FROM macro_responses
 ),
 observations AS (
     SELECT * EXCLUDE (body, doc), unnest(doc -> '$.observations[*]') AS r,

@@ -24,7 +24,7 @@ daily AS (
 ),
 fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
-    FROM macro_responses WHERE endpoint = 'observations'
+    FROM macro_responses
 ),
 last_fetches AS (
     FROM fetches WHERE json_type(doc, '$.observations') = 'ARRAY'

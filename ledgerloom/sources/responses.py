@@ -10,6 +10,8 @@ from ledgerloom.operators.ranking import keep_last
 
 FETCH_ORDER = ("fetched_at", "response_id")
 RECORD_ORDER = (*FETCH_ORDER, "position")
+# The status is stated again, so that failed responses are dropped at the scan.
+HAS_RECORDS = "http_status = 200 AND records IS NOT NULL"
 
 # Where each endpoint puts its array of records; the empty path is the body itself.
 RECORD_PATHS = {
@@ -59,23 +61,24 @@ def parse_bodies(responses: DataFrame, body_type: str) -> DataFrame:
     )
 
 
-def with_records(responses: DataFrame, endpoint: str, record_type: str, path: Sequence[str] | None = None) -> DataFrame:
-    """The responses of an endpoint with their ``records``, an array of ``record_type``.
-
-    ``records`` is null unless the status is 200 and the body has an array at ``path``, by default the
-    endpoint's usual one.
-    """
-    keys = [quoted(key) for key in (RECORD_PATHS[endpoint] if path is None else path)]
+def records_at(responses: DataFrame, path: Sequence[str], record_type: str) -> DataFrame:
+    """Add ``records``: the array of ``record_type`` at ``path``, or null if there is none or the status is not 200."""
+    keys = [quoted(key) for key in path]
     body_type = f"array<{record_type}>"
     for key in reversed(keys):
         body_type = f"struct<{key} {body_type}>"
-    parsed = parse_bodies(of_endpoint(responses, endpoint), body_type)
-    return parsed.selectExpr("*", f"if(http_status = 200, {'.'.join(['doc', *keys])}, NULL) AS records")
+    records = f"if(http_status = 200, {'.'.join(['doc', *keys])}, NULL) AS records"
+    return parse_bodies(responses, body_type).selectExpr("*", records)
+
+
+def with_records(responses: DataFrame, endpoint: str, record_type: str) -> DataFrame:
+    """All responses of an endpoint with their ``records``, which are null for those that failed."""
+    return records_at(of_endpoint(responses, endpoint), RECORD_PATHS[endpoint], record_type)
 
 
-def usable(responses: DataFrame, endpoint: str, record_type: str, path: Sequence[str] | None = None) -> DataFrame:
-    """``with_records`` without the responses that failed."""
-    return with_records(responses.where("http_status = 200"), endpoint, record_type, path).where("records IS NOT NULL")
+def usable(responses: DataFrame, endpoint: str, record_type: str) -> DataFrame:
+    """The responses of an endpoint that have ``records``, even if there are none in the array."""
+    return with_records(responses, endpoint, record_type).where(HAS_RECORDS)
 
 
 def latest(responses: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

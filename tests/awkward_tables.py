@@ -385,5 +385,6 @@ class AwkwardTables:
                 "start_date": self._pick([date(2024, 1, 2)], 0.4), "end_date": self._pick([date(2024, 1, 5)], 0.4)
             }
             content = {"units": "percent", "observations": self._some(observed, 16)}
-            rows.append(self._fetch("observations", series, content, request=self._pick([request], 0.1)))
+            endpoint = self._pick(["observations"] * 5 + ["vintages"])
+            rows.append(self._fetch(endpoint, series, content, request=self._pick([request], 0.1)))
         return rows
