@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A major token or router is worth splitting even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Gap filling multiplies rows after the shuffle, so even a small partition deserves its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Iterations and micro-batches repeat the same plans, more of them than the default keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs work in UTC under any session zone; this is for ad hoc SQL and printed results.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this encoding has min/max statistics, so time filters skip row groups.
