@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency, period_start
 from ledgerloom.onchain.activity import appearances
-from ledgerloom.onchain.keys import CONTRACT
+from ledgerloom.onchain.keys import CONTRACT, PAIR
 from ledgerloom.onchain.trading import traded_pairs
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.concurrency import across_cluster
@@ -57,18 +57,24 @@ def shared_users(swaps: DataFrame, transfers: DataFrame) -> DataFrame:
         .agg(F.expr(f"theta_sketch_agg({_HASHED_ADDRESS}, {THETA_PRECISION}) AS users"))
         .selectExpr("*", "theta_sketch_estimate(users) AS size")
     )
-    pairs = across_cluster(traded_pairs(swaps), "token_a", "token_b")
-    for side in "ab":
-        renamed = {"contract_address": f"token_{side}", "users": f"users_{side}", "size": f"size_{side}"}
-        pairs = lookup(pairs, sketches.withColumnsRenamed(renamed), [f"token_{side}", "network"], "left")
+
+    def attach(pairs: DataFrame, column: str, token: str) -> DataFrame:
+        of_token = sketches.selectExpr("network", f"contract_address AS {token}", f"{column} AS {token}_{column}")
+        return lookup(pairs, of_token, ["network", token], "left")
+
+    overlap = "theta_sketch_estimate(theta_intersection(smaller_users, larger_users))"
     return (
-        pairs.fillna(0, ["size_a", "size_b"])
-        .selectExpr(
-            "*", "least(theta_sketch_estimate(theta_intersection(users_a, users_b)), size_a, size_b) AS shared_estimate"
-        )
-        .selectExpr(
-            "network", "token_a", "token_b", "size_a + size_b - shared_estimate AS union_estimate", "shared_estimate"
-        )
+        across_cluster(traded_pairs(swaps), "token_a", "token_b")
+        .transform(attach, "size", "token_a")
+        .transform(attach, "size", "token_b")
+        .fillna(0, ["token_a_size", "token_b_size"])
+        .selectExpr("*", "if(token_a_size < token_b_size, token_a, token_b) AS smaller")
+        .selectExpr("*", "if(token_a_size < token_b_size, token_b, token_a) AS larger")
+        # A major token is in most pairs. Its sketch comes last, so that it is not shuffled once for each of them.
+        .transform(attach, "users", "smaller")
+        .transform(attach, "users", "larger")
+        .selectExpr("*", f"least({overlap}, token_a_size, token_b_size) AS shared_estimate")
+        .selectExpr(*PAIR, "token_a_size + token_b_size - shared_estimate AS union_estimate", "shared_estimate")
     )
 
 

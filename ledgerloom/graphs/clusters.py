@@ -50,11 +50,11 @@ def address_clusters(flows: DataFrame) -> DataFrame:
 
 
 def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = (
+    return (
         rows.where(f"{one} != {other}")
         .selectExpr("network", f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b")
+        .distinct()
     )
-    return ends.distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.graphs.edges import NODE
@@ -36,18 +35,7 @@ def trace_funds(flows: DataFrame, sources: DataFrame) -> DataFrame:
         .distinct()
     )
     for hops in count(1):
-        offers = (
-            lookup(edges, reached.where("improved"), NODE)
-            .where("sent_at > arrival")
-            .selectExpr(
-                "to_address AS address", "network", "sent_at AS arrival", f"{hops} AS min_hops", "true AS improved"
-            )
-        )
-        best = reached.withColumn("improved", F.lit(False)).unionByName(offers).groupBy(*NODE)
-        earlier = "min(arrival) IS DISTINCT FROM min(arrival) FILTER (WHERE NOT improved) AS improved"
-        reached = scratch.save(
-            best.agg(*exprs("min(arrival) AS arrival", "min(min_hops) AS min_hops", earlier)), replacing=reached
-        )
+        reached = scratch.save(_one_hop_further(reached, edges, hops), replacing=reached)
         if reached.where("improved").isEmpty():
             break
     scratch.discard(edges)
@@ -55,3 +43,22 @@ def trace_funds(flows: DataFrame, sources: DataFrame) -> DataFrame:
         reached.where("min_hops > 0")
         .selectExpr("network", "address", "timestamp_micros(arrival) AS first_reached_at", "min_hops")
     )
+
+
+def _one_hop_further(reached: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
+    offers = (
+        lookup(edges, reached.where("improved"), NODE)
+        .where("sent_at > arrival")
+        .selectExpr("to_address AS address", "network", "sent_at AS offered")
+    )
+    return (
+        reached.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*NODE)
+        .agg(
+            *exprs(
+                "least(min(arrival), min(offered)) AS arrival",
+                f"coalesce(min(min_hops), {hops}) AS min_hops",
+                "min(arrival) IS NULL OR (min(offered) < min(arrival)) IS TRUE AS improved",
+            )
+        )
+    )

@@ -30,17 +30,16 @@ FEATURES = {
 
 def history_features(responses: DataFrame) -> DataFrame:
     """The features of every pool that has a history, even an empty one; 0 where it is too short to tell."""
+    # The blank point adds no value, but keeps a pool whose history is empty.
     histories = latest_charts(responses).withColumn("records", F.expr("array_append(records, NULL)"))
-    by_time = over(["pool"], "observed_at, position")
+    by_time = over(["pool"], "observed_at NULLS LAST, position")
     return (
         chart_points(histories)
         .selectExpr("*", "asinh(apy) AS yield", "asinh(tvl_usd) AS size")
         .selectExpr(
             "*",
-            *(
-                f"if(lag(observed_at) {by_time} IS NULL, NULL, {value} - lag({value}) {by_time}) AS {value}_change"
-                for value in ("yield", "size")
-            ),
+            f"if(observed_at IS NULL, NULL, yield - lag(yield) {by_time}) AS yield_change",
+            f"if(observed_at IS NULL, NULL, size - lag(size) {by_time}) AS size_change",
         )
         .groupBy("pool")
         .agg(*exprs(*(f"coalesce({value}, 0) AS {name}" for name, value in FEATURES.items())))

@@ -164,10 +164,10 @@ def saved_result_csv_export(spark: SparkSession, data_dir: str, export_dir: str
 
 
 def result_typed_tables(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
-    """Store the latest result of every saved query as its own wide, typed table, and list their columns."""
+    """Store the result of every run and saved query as its own wide, typed table, and list their columns."""
     tables_dir = tables_dir or scratch_path(spark, "typed-tables")
-    rows = saved.result_rows(saved.latest_results(read_table(spark, data_dir, "query_responses")))
-    typed_tables.write_typed_tables(rows.withColumnRenamed("query_num", "result_id"), tables_dir)
+    rows = typed_tables.stored_results(read_table(spark, data_dir, "query_responses"))
+    typed_tables.write_typed_tables(rows, tables_dir)
     return typed_tables.describe_typed_tables(spark, tables_dir)
 
 

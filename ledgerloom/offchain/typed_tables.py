@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs, over, quoted
 from ledgerloom.functions.parsing import iso_timestamp, plain_date
-from ledgerloom.offchain.saved import OPEN_RECORD, cells
+from ledgerloom.offchain.runs import run_records
+from ledgerloom.offchain.saved import OPEN_RECORD, cells, latest_results, result_rows
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, folder_name, write_folders
 from ledgerloom.storage.versions import current_version, new_version
@@ -18,6 +19,12 @@ CATALOG_SCHEMA = "result_id string, column_no int, source_key string, column_nam
 ROW_NUMBER = "_row_no"
 
 
+def stored_results(responses: DataFrame) -> DataFrame:
+    """The rows of every run and of every saved query's last result, under ``run-<id>`` and ``saved-<number>``."""
+    of_runs = run_records(responses, OPEN_RECORD).selectExpr("'run-' || run_id AS result_id", "row_no", "record")
+    return of_runs.union(result_rows(latest_results(responses)).selectExpr("'saved-' || query_num", "row_no", "record"))
+
+
 def infer_catalog(rows: DataFrame) -> DataFrame:
     """The columns of each result, from ``rows`` of ``result_id``, ``row_no`` and an open ``record``.
 

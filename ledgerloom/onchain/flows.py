@@ -69,7 +69,7 @@ def wallet_flows(
     chosen = with_address(on_network(transfers, network), tokens, "contract_address")
     chosen = with_address(chosen, wallets, "from_address", "to_address")
     exclude = strictly_without_swaps if strict_nulls else without_swaps
-    kept = in_order(exclude(chosen, on_network(swaps, network)), F.asc("block_timestamp"), "event_index")
+    kept = in_order(exclude(chosen, on_network(swaps, network)), F.asc("block_timestamp"))
     return (
         with_address(signed_legs(kept), wallets, "wallet")
         .withColumn("dt", frequency.truncate("block_timestamp"))

@@ -69,7 +69,7 @@ def token_dex_stats(
         fill_with_zeros(busy, TOKEN, span, ORDER_STATISTICS)
         .withColumn("dt", span.frequency.start("period"))
         .selectExpr(*TOKEN, "dt", *ORDER_STATISTICS)
-        .transform(in_order, F.desc("dt"), "token_address")
+        .transform(in_order, F.desc("dt"))
     )
 
 

@@ -23,9 +23,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame
     return rows.selectExpr("*", f"row_number() {over(keys, order)} AS rank").where(f"rank <= {k:d}")
 
 
-def in_order(rows: DataFrame, order: Column, *spread_by: str) -> DataFrame:
-    """``orderBy`` on one column that many rows share, such as a year. Tasks divide its ties by ``spread_by``.
+def in_order(rows: DataFrame, order: Column) -> DataFrame:
+    """``orderBy`` on one column whose value any number of rows may share, such as a year.
 
-    Within a task the ties stay unordered, which lets Spark use a radix sort.
+    ``orderBy`` would hand all of them to one task. Here ties are divided by the task that they come from, and
+    stay unordered, which also lets Spark use a radix sort.
     """
-    return rows.repartitionByRange(order, *spread_by).sortWithinPartitions(order)
+    return rows.repartitionByRange(order, F.spark_partition_id()).sortWithinPartitions(order)

@@ -135,9 +135,10 @@ def wallet_flows(requests: DataFrame, transfers: DataFrame, swaps: DataFrame) ->
     portfolios = accepted(requests, "wallet_flows").selectExpr(
         "request_id", "network", "freq", "address AS wallet", "explode(tokens) AS contract_address"
     )
+    position = ["network", "wallet", "contract_address"]
+    legs = lookup(signed_legs(valued(transfers)), portfolios.selectExpr(*position).distinct(), position, "left_semi")
     return (
-        fan_out(signed_legs(valued(transfers)), portfolios, ["network", "wallet", "contract_address"])
-        .transform(without_swaps, swaps)
+        fan_out(without_swaps(legs, swaps), portfolios, position)
         .withColumn("period", period_number("block_timestamp", "freq"))
         .withColumn("dt", period_start("period", "freq"))
         .selectExpr("request_id", "dt", "symbol", "signed_usd AS amount_usd", "transaction_type")

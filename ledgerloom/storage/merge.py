@@ -36,7 +36,10 @@ def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> set[str]:
 
 
 def insert_unseen(store: TableStore, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-    """Add the distinct rows that ``table`` lacks, searching only their own partitions. Returns them and those."""
+    """Add the distinct rows that ``table`` lacks, searching only their own partitions.
+
+    Returns the rows that were new, and the partitions that they went into.
+    """
     searched = table.partitions_of(rows) if store.partitions(table) else set()
     seen = store.read(table, searched)
     return store.append(table, rows.selectExpr(*seen.columns).distinct().subtract(seen))

@@ -59,7 +59,7 @@ class TableStore:
         self._log = CommitLog(self.folder)
         self._written: set[str] = set()
         self._retained: deque[set[str]] = deque(maxlen=RETAINED_COMMITS)
-        self._roll_back()
+        self._load_committed_state()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -69,7 +69,7 @@ class TableStore:
             commit = self._log.commit({"tables": self._tables, "progress": self.progress})
             self._expire(commit)
         finally:
-            self._roll_back()
+            self._load_committed_state()
 
     def partitions(self, table: Table) -> dict[str, list[str]]:
         """The partitions of a table that have rows, each with the subfolders that hold them."""
@@ -101,6 +101,16 @@ class TableStore:
         added = self._write(table, rows)
         return self._scan(table, added.values()), set(added)
 
+    def stale_paths(self) -> list[str]:
+        """The folders that are no longer part of any table, left by earlier or interrupted runs.
+
+        They are for a retention job to remove while nothing is writing to the store.
+        """
+        in_use = self._in_use()
+        writes = [f"{table}/{name}" for table in self._tables for name in self.folder.names_in(table)]
+        parts = [part for write in writes if write in in_use for part in self._parts_of(write).values()]
+        return [self.folder.path_of(name) for name in writes + parts if name not in in_use]
+
     def _scan(self, table: Table, names: Collection[str]) -> DataFrame:
         if not names:
             return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.schema}>>)) LIMIT 0")
@@ -110,23 +120,29 @@ class TableStore:
         name = f"{table.name}/{uuid.uuid4().hex}"
         content = rows.selectExpr(*StructType.fromDDL(table.schema).names).withColumn("part", table.partitioner())
         content.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder.path_of(name))
-        entries = [entry for entry in self.folder.names_in(name) if entry.startswith("part=")]
-        added = {entry.removeprefix("part="): f"{name}/{entry}" for entry in entries}
+        added = self._parts_of(name)
         for partition, subfolder in added.items():
             self.partitions(table).setdefault(partition, []).append(subfolder)
         self._written.update([name, *added.values()])
         return added
 
-    def _roll_back(self) -> None:
+    def _parts_of(self, write: str) -> dict[str, str]:
+        entries = [entry for entry in self.folder.names_in(write) if entry.startswith("part=")]
+        return {entry.removeprefix("part="): f"{write}/{entry}" for entry in entries}
+
+    def _in_use(self) -> set[str]:
+        parts = {name for table in self._tables.values() for names in table.values() for name in names}
+        return parts | set(map(posixpath.dirname, parts))
+
+    def _load_committed_state(self) -> None:
         state = copy.deepcopy(self._log.state)
         self._tables: dict[str, dict[str, list[str]]] = state.get("tables", {})
         self.progress: dict[str, int | str] = state.get("progress", {})
 
     def _expire(self, commit: str) -> None:
         """Remove what this object wrote and no recent commit refers to; readers of those commits can finish."""
-        live = {name for table in self._tables.values() for names in table.values() for name in names}
         self._written.add(commit)
-        self._retained.append({commit, *live, *map(posixpath.dirname, live)})
+        self._retained.append(self._in_use() | {commit})
         for name in self._written.difference(*self._retained):
             self.folder.remove(name)
             self._written.remove(name)

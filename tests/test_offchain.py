@@ -1,6 +1,7 @@
 """Arguments, side outputs and odd bodies of the jobs over stored responses. All bodies are made up for the tests."""
 
 import csv
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -98,11 +99,13 @@ def test_each_result_becomes_its_own_typed_table(spark, tmp_path):
         "rank": 1,
     }
     second = {"users": 5, "Volume USD": 0.5, "at": "2024-01-01T02:00:00+01:00", "rank": "n/a", "gebühr": "007"}
-    land(tmp_path, "query_responses", [result("saved", "a/1", first, second, {}), result("saved", "2", {"x": [1]})])
+    land(
+        tmp_path, "query_responses", [result("saved", "a/1", first, second, {}), result("run", "2", {"x": [1]}, page=1)]
+    )
     tables_dir = str(tmp_path / "tables")
     jobs.result_typed_tables(spark, str(tmp_path), tables_dir)
 
-    wide = read_typed_table(spark, tables_dir, "a/1")
+    wide = read_typed_table(spark, tables_dir, "saved-a/1")
     assert dict(wide.dtypes) == {
         "_row_no": "bigint",
         "users": "bigint",
@@ -120,17 +123,17 @@ def test_each_result_becomes_its_own_typed_table(spark, tmp_path):
         (2, None, 5, 0.5, None, at("01:00"), None, None, '"n/a"', "007"),
         (3, *[None] * 9),
     ]
-    assert read_typed_table(spark, tables_dir, "2").columns == ["_row_no", "x"]
+    assert read_typed_table(spark, tables_dir, "run-2").columns == ["_row_no", "x"]
     with pytest.raises(KeyError):
         read_typed_table(spark, tables_dir, "3")
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_typed_tables_lose_no_value(spark, request, tables):
-    data_dir, filled = request.getfixturevalue(tables), {}
+    data_dir, filled = request.getfixturevalue(tables), Counter()
     for query, _, key, kind, *_ in expected_rows("latest_saved_result", data_dir):
-        filled[query, key] = filled.get((query, key), 0) + (kind != "null")
-    catalog = jobs.result_typed_tables(spark, data_dir)
+        filled[f"saved-{query}", key] += kind != "null"
+    catalog = jobs.result_typed_tables(spark, data_dir).where("startswith(result_id, 'saved-')")
     assert_rows(
         catalog.select("result_id", "source_key", "filled_rows"), [(*column, rows) for column, rows in filled.items()]
     )

@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.catalog import all_jobs, jobs_of
 from ledgerloom.onchain import jobs
 from ledgerloom.onchain.flows import without_swaps
 from ledgerloom.operators.joins import fan_out, lookup
+from ledgerloom.operators.ranking import in_order
 
 SMALL_CLUSTER = {
     "spark.sql.shuffle.partitions": "16",
@@ -124,3 +126,10 @@ def test_a_fan_out_spreads_a_popular_key_over_all_tasks(spark, configure):
     rows = spark.range(200).selectExpr("id % 2 AS key", "id AS period")
     subscribers = spark.range(3000).selectExpr("id DIV 2999 AS key", "id AS subscriber")
     assert largest_task_share(fan_out(rows, subscribers, ["key"])) < 0.15
+
+
+def test_ordering_divides_even_identical_rows(spark, configure):
+    configure(SMALL_CLUSTER)
+    ordered = in_order(spark.range(0, 9000, numPartitions=12).selectExpr("id % 3 AS year"), F.desc("year"))
+    assert largest_task_share(ordered) < 0.15
+    assert [row.year for row in ordered.collect()] == [2] * 3000 + [1] * 3000 + [0] * 3000
