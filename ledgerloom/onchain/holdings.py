@@ -81,12 +81,11 @@ def closing_balances(balance_deltas: DataFrame) -> DataFrame:
     return keep_last(known, ["user_address", *TOKEN, "period"], BALANCE_ORDER, ["current_bal"])
 
 
-def daily_positions(balance_deltas: DataFrame, prices: DataFrame, days: Span) -> DataFrame:
-    """Every token holding at the end of every day: its ``current_bal`` and its ``price``, null if unknown.
+def daily_positions(balances: DataFrame, prices: DataFrame, days: Span) -> DataFrame:
+    """``closing_balances`` carried to every day, each with that day's closing ``price``, null if unknown.
 
     Balances and prices are both made daily first, so the join spreads a major token over all days.
     """
-    balances = closing_balances(balance_deltas.where(days.reaches("block_timestamp")))
     closes = closing_prices(prices.where(days.reaches("price_hour")), Frequency.DAY)
     held = carry_forward(balances, ["user_address", *TOKEN], days).drop("observed")
     quoted = carry_forward(closes, TOKEN, days).selectExpr(*TOKEN, "period", "price")
@@ -100,7 +99,7 @@ def wallet_returns(
 
     ``growth`` counts a deposit as made at the start of the day and a withdrawal at its end.
     """
-    positions = daily_positions(balance_deltas, prices, days)
+    positions = daily_positions(closing_balances(balance_deltas.where(days.reaches("block_timestamp"))), prices, days)
     flows = daily_flows(transfers.where(days.covers("block_timestamp")), swaps)
     measures = ["value_usd", "inflow_usd", "outflow_usd"]
     daily = (

@@ -197,7 +197,7 @@ def pool_turnover(swaps: DataFrame, balance_deltas: DataFrame, prices: DataFrame
         .groupBy(*pool_day, "token_address")
         .agg(*exprs("count(*) AS swaps", "sum(amount_in) AS sold"))
     )
-    balances = closing_balances(_of_pools(balance_deltas, swaps))
+    balances = _of_pools(closing_balances(balance_deltas), swaps)
     holding = [*POOL, "token_address"]
     trading_days = sold.groupBy(*POOL).agg(F.expr("collect_set(period) AS periods"))
     wanted = lookup(balances.selectExpr(*holding).distinct(), trading_days, POOL)
@@ -222,8 +222,9 @@ def pool_turnover(swaps: DataFrame, balance_deltas: DataFrame, prices: DataFrame
 
 def network_tvl(swaps: DataFrame, balance_deltas: DataFrame, prices: DataFrame, days: Span) -> DataFrame:
     """Daily value locked across all pools of each network, with the largest pool's share of it."""
+    balances = closing_balances(balance_deltas.where(days.reaches("block_timestamp")))
     pools = (
-        daily_positions(_of_pools(balance_deltas, swaps), prices, days)
+        daily_positions(_of_pools(balances, swaps), prices, days)
         .where("current_bal > 0")
         .groupBy(*POOL, "period")
         .agg(*exprs("sum(current_bal * price) AS value", "count_if(price IS NULL) AS unpriced"))

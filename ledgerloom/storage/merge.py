@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import top_k
 from ledgerloom.storage.tables import Table, TableStore
 
@@ -19,6 +20,10 @@ class KeyedTable(Table):
     precedence: str
     rows_can_move: bool = False
 
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """The winning row of each key."""
+        return top_k(rows, self.key, self.precedence, 1).drop("rank")
+
 
 def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> set[str]:
     """Merge ``rows`` into ``table``, rewriting only the partitions that they touch, and name those."""
@@ -30,8 +35,7 @@ def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> set[str]:
         keys = rows.selectExpr(*table.key).distinct()
         touched |= table.partitions_of(store.read(table, elsewhere).join(keys, list(table.key), "left_semi"))
     stored = store.read(table, touched)
-    candidates = stored.unionByName(rows.selectExpr(*stored.columns))
-    store.replace(table, top_k(candidates, table.key, table.precedence, 1), touched)
+    store.replace(table, table.fold(stored.union(rows.selectExpr(*stored.columns))), touched)
     return touched
 
 
@@ -40,6 +44,9 @@ def insert_unseen(store: TableStore, table: Table, rows: DataFrame) -> tuple[Dat
 
     Returns the rows that were new, and the partitions that they went into.
     """
-    searched = table.partitions_of(rows) if store.partitions(table) else set()
-    seen = store.read(table, searched)
-    return store.append(table, rows.selectExpr(*seen.columns).distinct().subtract(seen))
+    unseen = rows.selectExpr(*table.columns()).distinct()
+    if store.partitions(table):
+        # Narrowed by a semi-join first, the stored rows need no shuffle when the new ones are few.
+        seen = lookup(store.read(table, table.partitions_of(rows)), unseen, unseen.columns, "left_semi")
+        unseen = lookup(unseen, seen, unseen.columns, "left_anti")
+    return store.append(table, unseen)

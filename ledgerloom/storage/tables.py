@@ -41,10 +41,29 @@ class Table:
     schema: str
     partitioner: Partitioner
 
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return StructType.fromDDL(self.schema).names
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into: at most one per calendar day or hash bucket."""
         return {str(row[0]) for row in rows.select(self.partitioner()).distinct().collect()}
 
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """What rows that were appended separately amount to. In a plain table, they all stay."""
+        return rows
+
+
+@dataclass(frozen=True)
+class SummaryTable(Table):
+    """A table of summaries. ``combine`` merges those that several appends hold for the same group."""
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """One summary per group."""
+        return self.combine(rows).selectExpr(*rows.columns)
+
 
 class TableStore:
     """Tables under one folder that change together, with a record of the input they have taken in.
@@ -76,10 +95,11 @@ class TableStore:
         return self._tables.setdefault(table.name, {})
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table, or only some of its partitions. It is empty until something has been written."""
-        stored = self.partitions(table)
-        wanted = stored if partitions is None else stored.keys() & set(partitions)
-        return self._scan(table, [name for partition in sorted(wanted) for name in stored[partition]])
+        """A table, or only some of its partitions, with any appends folded in. It is empty at first."""
+        wanted = [names for key, names in self.partitions(table).items() if partitions is None or key in partitions]
+        compact = self._scan(table, [names[0] for names in wanted if len(names) == 1])
+        fragments = [name for names in wanted if len(names) > 1 for name in names]
+        return compact.union(table.fold(self._scan(table, fragments))) if fragments else compact
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows``, which may be read from them, in the place of ``partitions`` (default: the whole table)."""
@@ -91,9 +111,9 @@ class TableStore:
         self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Add ``rows``. Returns them as they were stored, and their partitions.
+        """Add ``rows``, folded already, without reading what is stored. Returns them and their partitions.
 
-        Partitions that many appends have fragmented are compacted first.
+        Only once many appends have fragmented a partition is it folded and rewritten.
         """
         fragmented = [partition for partition, names in self.partitions(table).items() if len(names) >= MAX_APPENDS]
         if fragmented:
@@ -118,7 +138,7 @@ class TableStore:
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         name = f"{table.name}/{uuid.uuid4().hex}"
-        content = rows.selectExpr(*StructType.fromDDL(table.schema).names).withColumn("part", table.partitioner())
+        content = rows.selectExpr(*table.columns()).withColumn("part", table.partitioner())
         content.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder.path_of(name))
         added = self._parts_of(name)
         for partition, subfolder in added.items():

@@ -1,6 +1,6 @@
 """Stored tables that Structured Streaming keeps current, exactly once.
 
 Chain feeds deliver rows days late, twice, or corrected, and a watermark would drop such rows without a trace.
-The streams therefore keep their state in partitioned tables beside their results. A micro-batch rewrites only
-the partitions that it touches, and executors hold nothing between batches.
+The streams therefore keep their state in partitioned tables beside their results, and executors hold nothing
+between batches. A micro-batch appends its own share, which is folded into the rest on reading and on compaction.
 """

@@ -9,12 +9,17 @@ from ledgerloom.onchain.activity import appearances
 from ledgerloom.onchain.keys import CONTRACT
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.storage.merge import insert_unseen
-from ledgerloom.storage.tables import Table, TableStore, by_day
+from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day
 
 _HOUR = "network string, contract_address string, dt timestamp"
 
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*CONTRACT, "dt").agg(F.expr("sum(active_addresses) AS active_addresses"))
+
+
 SEEN_ADDRESSES = Table("seen_addresses", f"address string, {_HOUR}", by_day("dt"))
-HOURLY_COUNTS = Table("hourly_counts", f"{_HOUR}, active_addresses bigint", by_day("dt"))
+HOURLY_COUNTS = SummaryTable("hourly_counts", f"{_HOUR}, active_addresses bigint", by_day("dt"), combine=_add_up)
 TOO_LATE = Table("too_late", SCHEMAS["token_transfers"], lambda: F.trunc(utc_day("inserted_at"), "month"))
 
 
@@ -27,11 +32,5 @@ def update_active_addresses(store: TableStore, transfers: DataFrame) -> None:
     late = loaded_late("block_timestamp")
     store.append(TOO_LATE, transfers.where(late))
     in_time = transfers.where(~late).withColumn("dt", Frequency.HOUR.truncate("block_timestamp"))
-    newcomers, days = insert_unseen(store, SEEN_ADDRESSES, appearances(in_time))
-    counts = (
-        store.read(HOURLY_COUNTS, days)
-        .union(newcomers.selectExpr(*CONTRACT, "dt", "bigint(address IS NOT NULL)"))
-        .groupBy(*CONTRACT, "dt")
-        .agg(F.expr("sum(active_addresses) AS active_addresses"))
-    )
-    store.replace(HOURLY_COUNTS, counts, days)
+    newcomers, _ = insert_unseen(store, SEEN_ADDRESSES, appearances(in_time))
+    store.append(HOURLY_COUNTS, _add_up(newcomers.selectExpr("*", "int(address IS NOT NULL) AS active_addresses")))

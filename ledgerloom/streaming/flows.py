@@ -1,25 +1,37 @@
 """Live hourly inflows and outflows per wallet, from a feed of transfers and a feed of swaps."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency
 from ledgerloom.onchain.flows import signed_legs, swap_transactions, valued, without_swaps
 from ledgerloom.onchain.keys import TRANSACTION
 from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.tables import Table, TableStore, by_day, by_hash
+from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day, by_hash
 from ledgerloom.streaming.runner import feed_rows, merged_feeds
 
+
+def _add_up(flows: DataFrame) -> DataFrame:
+    totals = exprs("sum(transfers) AS transfers", "sum(amount_usd) AS amount_usd")
+    return flows.groupBy("network", "wallet", "dt", "transaction_type").agg(*totals)
+
+
+def _flows_of(transfers: DataFrame) -> DataFrame:
+    return _add_up(signed_legs(transfers).withColumns({"transfers": F.lit(1), "amount_usd": F.col("signed_usd")}))
+
+
 SWAP_HASHES = Table("swap_hashes", "tx_hash string, network string", by_hash("network"))
 COUNTED = Table(
     "counted_transfers",
     "tx_hash string, network string, dt timestamp, from_address string, to_address string, amount_usd double",
     by_day("dt"),
 )
-HOURLY_FLOWS = Table(
+HOURLY_FLOWS = SummaryTable(
     "hourly_flows",
     "network string, wallet string, dt timestamp, transaction_type string, transfers bigint, amount_usd double",
     by_day("dt"),
+    combine=_add_up,
 )
 
 
@@ -35,21 +47,17 @@ def flow_feed(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
 def update_wallet_flows(store: TableStore, batch: DataFrame) -> None:
     """Count the new transfers that no swap has claimed, and take back the old ones that a new swap claims.
 
-    Either may come first by any margin, so the stored hashes are searched in full, though only the hashes. The
-    days that change are summed afresh: subtracting from a floating-point total would leave a residue.
+    Either may come first by any margin, so the stored hashes are searched in full, though only the hashes. A day
+    that loses a transfer is summed afresh: subtracting from a floating-point total would leave a residue.
     """
-    transfers, swaps = feed_rows(batch, "transfers"), swap_transactions(feed_rows(batch, "swaps"))
+    transfers = feed_rows(batch, "transfers")
+    swaps, _ = store.append(SWAP_HASHES, swap_transactions(feed_rows(batch, "swaps")))
+
     claimed_days = COUNTED.partitions_of(lookup(store.read(COUNTED), swaps, TRANSACTION, "left_semi"))
-    store.replace(COUNTED, without_swaps(store.read(COUNTED, claimed_days), swaps), claimed_days)
-    store.append(SWAP_HASHES, swaps)
+    if claimed_days:
+        store.replace(COUNTED, without_swaps(store.read(COUNTED, claimed_days), swaps), claimed_days)
+        store.replace(HOURLY_FLOWS, _flows_of(store.read(COUNTED, claimed_days)), claimed_days)
 
     claims = lookup(store.read(SWAP_HASHES), transfers.selectExpr(*TRANSACTION).distinct(), TRANSACTION, "left_semi")
-    _, grown_days = store.append(COUNTED, without_swaps(transfers, claims))
-
-    days = claimed_days | grown_days
-    flows = (
-        signed_legs(store.read(COUNTED, days))
-        .groupBy("network", "wallet", "dt", "transaction_type")
-        .agg(*exprs("count(*) AS transfers", "sum(signed_usd) AS amount_usd"))
-    )
-    store.replace(HOURLY_FLOWS, flows, days)
+    counted, _ = store.append(COUNTED, without_swaps(transfers, claims))
+    store.append(HOURLY_FLOWS, _flows_of(counted))

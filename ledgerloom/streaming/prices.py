@@ -7,26 +7,14 @@ from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import utc_day
 from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.prices import revised_prices
-from ledgerloom.storage.tables import Table, TableStore
-
-# A row carries the day's hourly prices in force, which is all that a revision needs.
-DAILY_PRICES = Table(
-    "daily_prices",
-    """network string, token_address string, day date, hours bigint, mean_price double, close_price double,
-        in_force array<struct<price_hour timestamp, inserted_at timestamp, price double>>""",
-    lambda: F.col("day"),
-)
+from ledgerloom.storage.tables import SummaryTable, TableStore
 
 
-def update_daily_prices(store: TableStore, prices: DataFrame) -> None:
-    """Let new prices compete with those in force for their hour, and summarize their days again."""
-    arrived = prices.where("price IS NOT NULL").withColumn("day", utc_day("price_hour"))
-    days = DAILY_PRICES.partitions_of(arrived)
-    stored = store.read(DAILY_PRICES, days).selectExpr(*TOKEN, "inline(in_force)")
-    summaries = (
-        revised_prices(stored.union(arrived.selectExpr(*stored.columns)))
+def _summarize(prices: DataFrame) -> DataFrame:
+    return (
+        revised_prices(prices)
         .withColumn("day", utc_day("price_hour"))
-        .groupBy(*TOKEN, "day")
+        .groupBy("token_address", "day", "network")
         .agg(
             *exprs(
                 "count(*) AS hours",
@@ -36,4 +24,18 @@ def update_daily_prices(store: TableStore, prices: DataFrame) -> None:
             )
         )
     )
-    store.replace(DAILY_PRICES, summaries, days)
+
+
+# A row carries the day's hourly prices in force, which is all that a revision needs.
+DAILY_PRICES = SummaryTable(
+    "daily_prices",
+    """network string, token_address string, day date, hours bigint, mean_price double, close_price double,
+        in_force array<struct<price_hour timestamp, inserted_at timestamp, price double>>""",
+    lambda: F.col("day"),
+    combine=lambda days: _summarize(days.selectExpr(*TOKEN, "inline(in_force)")),
+)
+
+
+def update_daily_prices(store: TableStore, prices: DataFrame) -> None:
+    """Add new prices to their days, where each competes with the one in force for its hour."""
+    store.append(DAILY_PRICES, _summarize(prices))

@@ -6,7 +6,7 @@ from ledgerloom.functions.periods import Frequency
 from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.trading import ORDER_SUMMARY_SCHEMA, combine_summaries, orders, summarize_orders
 from ledgerloom.storage.merge import insert_unseen
-from ledgerloom.storage.tables import Table, TableStore, by_day
+from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day
 
 SEEN_SWAPS = Table(
     "seen_swaps",
@@ -15,14 +15,16 @@ SEEN_SWAPS = Table(
         amount_out double""",
     by_day("block_timestamp"),
 )
-HOURLY_STATS = Table(
-    "hourly_stats", f"network string, token_address string, dt timestamp, {ORDER_SUMMARY_SCHEMA}", by_day("dt")
+HOURLY_STATS = SummaryTable(
+    "hourly_stats",
+    f"network string, token_address string, dt timestamp, {ORDER_SUMMARY_SCHEMA}",
+    by_day("dt"),
+    combine=lambda stats: combine_summaries(stats, [*TOKEN, "dt"]),
 )
 
 
 def update_dex_stats(store: TableStore, swaps: DataFrame) -> None:
     """Add the swaps that are new to their hours. A copy has the time of its original, so only its day is searched."""
-    new_swaps, days = insert_unseen(store, SEEN_SWAPS, swaps)
-    hour = [*TOKEN, "dt"]
-    added = summarize_orders(orders(new_swaps).withColumn("dt", Frequency.HOUR.truncate("block_timestamp")), hour)
-    store.replace(HOURLY_STATS, combine_summaries(store.read(HOURLY_STATS, days).unionByName(added), hour), days)
+    new_swaps, _ = insert_unseen(store, SEEN_SWAPS, swaps)
+    hourly = orders(new_swaps).withColumn("dt", Frequency.HOUR.truncate("block_timestamp"))
+    store.append(HOURLY_STATS, summarize_orders(hourly, [*TOKEN, "dt"]))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.offchain.yields import chart_points, charts
-from ledgerloom.plans.scratch import cached
 from ledgerloom.sources.responses import FETCH_ORDER
-from ledgerloom.storage.merge import KeyedTable, upsert
+from ledgerloom.storage.merge import KeyedTable
 from ledgerloom.storage.tables import TableStore, by_hash
 
 # A response repeats a pool's whole history, so the table is partitioned by pool rather than by time.
@@ -26,5 +25,4 @@ def point_feed(responses: DataFrame) -> DataFrame:
 
 def update_points(store: TableStore, points: DataFrame) -> None:
     """Upsert a micro-batch of points. Points that a later response omits stay."""
-    with cached(points):
-        upsert(store, POINTS, points)
+    store.append(POINTS, POINTS.fold(points))

@@ -1,5 +1,6 @@
 """The streams give the batch result however their input is cut up, and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -9,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom.catalog import statements
 from ledgerloom.sources.tables import stream_table
+from ledgerloom.storage import tables
 from ledgerloom.storage.tables import TableStore
-from ledgerloom.streaming import activity, jobs, runner, trading
+from ledgerloom.streaming import activity, jobs, prices, runner, trading
 from tests.support import assert_matches_sql, assert_rows, at, land, table
 
 FEEDS = {
@@ -41,6 +43,26 @@ def test_shuffled_files_with_a_restart_after_each(spark, awkward_dir, tmp_path,
     )
 
 
+def test_revisions_survive_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    store = TableStore(spark, str(tmp_path))
+    for batch_id, (clock, price, loaded) in enumerate(
+        [("00:00", 9.0, 2), ("00:00", 1.0, 3), ("01:00", 3.0, 1), ("00:00", 7.0, 1)]
+    ):
+        quote = {"token_address": "a", "price_hour": at(clock), "price": price, "inserted_at": at(day=loaded)}
+        runner.apply_once(store, prices.update_daily_prices, table(spark, "prices_hourly", [quote]), batch_id)
+    assert_rows(store.read(prices.DAILY_PRICES).select("hours", "mean_price", "close_price"), [(2, 2.0, 3.0)])
+
+
+def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, tmp_path):
+    store_dir = str(tmp_path / "store")
+    land(tmp_path, "dex_swaps", [SWAP])
+    jobs.stream_dex_stats(spark, str(tmp_path), store_dir)
+    land(tmp_path, "dex_swaps", [SWAP | {"swap_id": "restored from a backup"}])
+    os.utime(max(tmp_path.glob("dex_swaps.parquet/*")), (1e9, 1e9))
+    assert_rows(jobs.stream_dex_stats(spark, str(tmp_path), store_dir).select("buy_orders"), [(2,)])
+
+
 def test_a_batch_that_fails_before_its_commit_is_applied_on_restart(spark, tmp_path):
     def update_then_fail(store, swaps):
         trading.update_dex_stats(store, swaps)
