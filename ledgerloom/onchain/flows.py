@@ -109,17 +109,23 @@ def swap_exclusion_audit(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     ``kept_strict`` counts those that ``strictly_without_swaps`` would keep.
     """
     swapped = swap_transactions(swaps).selectExpr("*", "true AS swapped")
+    transactions = (
+        transfers.withColumn("day", utc_day("block_timestamp"))
+        .groupBy(*TRANSACTION, "day")
+        .agg(*exprs("count(*) AS transfers", "count(amount_usd) AS with_value"))
+    )
+    is_plain = "tx_hash IS NOT NULL AND swapped IS NULL"
     daily = (
-        lookup(transfers.withColumn("day", utc_day("block_timestamp")), swapped, TRANSACTION, "left")
+        lookup(transactions, swapped, TRANSACTION, "left")
         .groupBy("network", "day")
         .agg(
             *exprs(
-                "count(*) AS transfers",
-                "count_if(tx_hash IS NULL) AS no_hash",
-                "count(swapped) AS in_swap",
-                "count_if(tx_hash IS NOT NULL AND swapped IS NULL AND amount_usd IS NULL) AS no_value",
-                "count_if(tx_hash IS NOT NULL AND swapped IS NULL AND amount_usd IS NOT NULL) AS kept",
-                "count(amount_usd) AS with_value",
+                "sum(transfers) AS transfers",
+                "sum(if(tx_hash IS NULL, transfers, 0)) AS no_hash",
+                "sum(if(swapped, transfers, 0)) AS in_swap",
+                f"sum(if({is_plain}, transfers - with_value, 0)) AS no_value",
+                f"sum(if({is_plain}, with_value, 0)) AS kept",
+                "sum(with_value) AS with_value",
             )
         )
     )

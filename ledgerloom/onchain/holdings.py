@@ -12,12 +12,11 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.running import sums_before
 from ledgerloom.operators.series import carry_forward, fill_with_zeros
+from ledgerloom.plans.scratch import Scratch
 
 # Of two balance rows of a holding, the greater by these columns is the more recent word.
 BALANCE_ORDER = ("block_timestamp", "inserted_at", "current_bal")
 
-_BANDS_PER_DOUBLING = 4096
-
 
 def largest_holdings(current_balances: DataFrame, k: int = 2) -> DataFrame:
     """Each address's ``k`` priced rows of the highest value, with their ``rank``."""
@@ -129,21 +128,24 @@ def holder_concentration(current_balances: DataFrame) -> DataFrame:
     """Per token: its holders, the top ten's share, the Herfindahl index, and the fewest holders with a majority.
 
     A token's holders are never sorted in one task. Equal balances, as after an airdrop, fold into one level,
-    and the levels are accumulated within narrow logarithmic bands.
+    and the levels are accumulated in ranges of equal size, however the balances are distributed.
     """
-    known = current_balances.where("network IS NOT NULL AND contract_address IS NOT NULL AND current_bal IS NOT NULL")
+    known = current_balances.where("contract_address IS NOT NULL AND current_bal IS NOT NULL")
     levels = (
         keep_last(known, HOLDING, ["block_number", "current_bal"], ["current_bal"])
         .where("current_bal > 0")
         .groupBy(*CONTRACT, "current_bal")
         .agg(F.expr("count(*) AS peers"))
     )
+    # The bounds of the ranges are sampled, so they are fixed by saving the result before it is used twice.
+    ranges = levels.repartitionByRange(*CONTRACT, F.desc("current_bal")).withColumn("range", F.spark_partition_id())
+    levels = Scratch(levels.sparkSession, "balance-levels").save(ranges)
     totals = levels.groupBy(*CONTRACT).agg(F.expr("sum(peers * current_bal) AS total"))
     ranked = sums_before(
         levels,
         CONTRACT,
         order="current_bal DESC",
-        chunk=f"-floor(log2(current_bal) * {_BANDS_PER_DOUBLING})",
+        chunk="range",
         sums={"richer": "peers", "held_by_richer": "peers * current_bal"},
     )
     # Rounded and then checked by multiplying back: a quotient alone misjudges holders with exactly half.

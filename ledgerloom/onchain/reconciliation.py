@@ -8,7 +8,7 @@ from ledgerloom.functions.expressions import BEFORE_HERE, exprs, over
 from ledgerloom.onchain.keys import HOLDING
 from ledgerloom.operators.ranking import keep_last
 
-BLOCKS_PER_STRETCH = 1_000_000
+BLOCKS_PER_STRETCH = 16_384
 TOLERANCE = 1e-6
 
 

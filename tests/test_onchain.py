@@ -203,6 +203,11 @@ def test_exactly_half_is_no_majority(spark):
     assert len(concentration) == 56 and all(row.majority_holders == row.holders // 2 + 1 for row in concentration)
 
 
+def test_concentration_does_not_depend_on_the_ranges(spark, data_dir, configure):
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_matches_sql(jobs.holder_concentration(spark, data_dir), statements()["holder_concentration"], data_dir)
+
+
 @pytest.mark.parametrize("blocks_per_stretch", [1, 4, 1000])
 def test_a_huge_transfer_does_not_blur_later_steps(spark, blocks_per_stretch):
     balances = {1: 5.0, 3: 1e70, 6: 0.0, 7: 2.0, 17: 3.0, 18: 9.0, 19: 9.0}

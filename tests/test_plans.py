@@ -93,7 +93,7 @@ def test_bodies_are_parsed_once(spark, awkward_dir, plan_of, name):
     assert plan_of(result).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("name, tables", [("pool_tvl", 4), ("holder_concentration", 1)])
+@pytest.mark.parametrize("name, tables", [("pool_tvl", 4), ("token_market_beta", 1), ("result_schema_union", 1)])
 def test_a_result_that_is_used_twice_is_computed_once(spark, awkward_dir, plan_of, name, tables):
     result = all_jobs()[name](spark, awkward_dir)
     result.collect()
