@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.expressions import quoted
@@ -55,8 +56,9 @@ def run_sql(
             raise ValueError(f"run {run_id} holds the result of another query")
         return run_id
     result = select_from(spark, sql, tables)
-    # Stored by position, since SQL allows column names that Parquet does not, such as one name twice.
-    stored = result.toDF(*(f"column_{number}" for number in range(len(result.columns))))
+    # Columns are stored by number, since SQL allows names that Parquet does not, such as one name twice.
+    numbered = result.toDF(*(f"column_{number}" for number in range(len(result.columns))))
+    stored = numbered.withColumn("position", F.monotonically_increasing_id())
     rows = f"rows-{uuid.uuid4().hex}"
     stored.write.parquet(folder.path_of(rows))
     log.commit(
@@ -71,17 +73,14 @@ def run_sql(
     return run_id
 
 
-def read_run(spark: SparkSession, runs_dir: str, run_id: str) -> DataFrame:
-    """The stored result of a complete run."""
+def read_run(spark: SparkSession, runs_dir: str, run_id: str, ordered: bool = True) -> DataFrame:
+    """The stored result of a complete run. Files keep no order, so ``ordered`` restores the query's by a sort."""
     folder = _run_folder(spark, runs_dir, run_id)
     run = CommitLog(folder).state
     if not run:
         raise KeyError(f"no complete run {run_id} in {runs_dir}")
-    return (
-        spark.read.schema(StructType.fromJson(run["schema"]))
-        .parquet(folder.path_of(run["rows"]))
-        .toDF(*run["columns"])
-    )
+    stored = spark.read.schema(StructType.fromJson(run["schema"])).parquet(folder.path_of(run["rows"]))
+    return (stored.orderBy("position") if ordered else stored).drop("position").toDF(*run["columns"])
 
 
 def _run_folder(spark: SparkSession, runs_dir: str, run_id: str) -> Folder:

@@ -89,6 +89,11 @@ def apply_loads(store: TableStore, loads: Loads, merge: Merge, loads_per_commit:
     return pending
 
 
+def is_restatement(store: TableStore, days: Sequence[date]) -> bool:
+    """Whether the store holds an earlier form of any of these loads."""
+    return any(str(day) in store.progress for day in days)
+
+
 def quarantine_table(schema: str) -> Table:
     """The table ``quarantine`` for rejected rows, with their ``reason`` and ``load``."""
     return Table("quarantine", f"{schema}, reason string, load date", lambda: F.expr("trunc(load, 'month')"))
@@ -96,6 +101,9 @@ def quarantine_table(schema: str) -> Table:
 
 def quarantine(store: TableStore, table: Table, rejected: DataFrame, days: Sequence[date]) -> None:
     """Record the rejected rows of some loads, in place of any that those loads had before."""
+    if not is_restatement(store, days):
+        store.append(table, rejected)
+        return
     months = {str(day.replace(day=1)) for day in days}
     others = store.read(table, months).where(f"NOT {among(days)}")
     store.replace(table, others.unionByName(rejected), months)

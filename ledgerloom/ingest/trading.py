@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import utc_day
-from ledgerloom.ingest.loads import among
+from ledgerloom.ingest.loads import among, is_restatement
 from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.trading import (
     ORDER_STATISTICS,
@@ -35,7 +35,7 @@ def merge_swaps(store: TableStore, rows: DataFrame, days: Sequence[date]) -> Non
     """Add the swaps of some loads to the statistics, rewriting only the days on which they took place."""
     swaps = rows.withColumn("day", utc_day("block_timestamp"))
     touched = DAILY_STATS.partitions_of(swaps)
-    if any(str(day) in store.progress for day in days):
+    if is_restatement(store, days):
         touched |= DAILY_STATS.partitions_of(_shares(store.read(DAILY_STATS)).where(among(days)))
     kept = _shares(store.read(DAILY_STATS, touched)).where(f"NOT {among(days)}")
     added = summarize_orders(orders(swaps), [*_TOKEN_DAY, "load"]).selectExpr(*kept.columns)

@@ -169,6 +169,12 @@ def test_a_query_sees_one_networks_tables_and_its_result_is_kept(spark, tmp_path
         adhoc.run_sql(spark, "SELECT 1", tables, runs_dir, run_id)
 
 
+def test_a_stored_result_keeps_the_order_of_its_query(spark, awkward_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = jobs.adhoc_sql_run(spark, awkward_dir, "SELECT block_number FROM dex_swaps ORDER BY 1 DESC").collect()
+    assert rows == sorted(rows, reverse=True)
+
+
 @pytest.mark.parametrize("sql", ["DROP TABLE dex_swaps", "INSERT INTO dex_swaps SELECT * FROM dex_swaps"])
 def test_only_queries_can_be_run(spark, empty_dir, tmp_path, sql):
     with pytest.raises(ParseException):
