@@ -7,9 +7,11 @@ partitioned by query. A result stems from one response body, which bounds the si
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import exprs
+from ledgerloom.functions.expressions import exprs, over
 from ledgerloom.offchain.saved import cells, latest_results, result_rows
+from ledgerloom.plans.scratch import Scratch, cached
 from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, write_folders
 from ledgerloom.storage.versions import new_version
 
@@ -52,6 +54,7 @@ def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     """All files of an export, read by Spark's CSV parser as ``query_num``, ``line``, ``column_no`` and ``text``.
 
     ``line`` increases through a file, so its least value marks the header. ``width`` is the longest header.
+    Unquoted empty fields are left out, except in the first column, which therefore has a row for every line.
     """
     fields = [f"field_{number}" for number in range(width)]
     records = spark.read.csv(
@@ -61,6 +64,7 @@ def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
         multiLine=True,
         escape='"',
         lineSep="\n",
+        # Otherwise a quoted empty name would read as null.
         nullValue=uuid.uuid4().hex,
         maxColumns=width + 1,
     )
@@ -68,6 +72,7 @@ def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
         records.withColumn("query_num", folder_key(FOLDER_OF_FILE))
         .selectExpr("*", "monotonically_increasing_id() AS line")
         .selectExpr("query_num", "line", f"posexplode(array({', '.join(fields)})) AS (position, text)")
+        .where("text IS NOT NULL OR position = 0")
         .selectExpr("query_num", "line", "position + 1 AS column_no", "text")
     )
 
@@ -77,30 +82,26 @@ def export_and_verify(responses: DataFrame, export_dir: str) -> DataFrame:
 
     ``text_chars`` is given only for columns of text, since other values have more than one spelling.
     """
-    results = latest_results(responses)
-    path = export_csv(results, export_dir)
-    width = _with_headers(results).selectExpr("coalesce(max(size(header)), 1)").first()[0]
+    spark, column = responses.sparkSession, ["query_num", "column_name"]
+    with cached(latest_results(responses)) as results:
+        path = export_csv(results, export_dir)
+        width = _with_headers(results).selectExpr("coalesce(max(size(header)), 1)").first()[0]
+        is_text = F.expr("bool_and(kind IN ('string', 'null')) AS is_text")
+        kinds = Scratch(spark, "csv-columns").save(cells(result_rows(results)).groupBy(*column).agg(is_text))
+
     header_length = "length(min_by(text, line))"
-    profile = (
-        read_csv_cells(responses.sparkSession, path, width)
+    return (
+        read_csv_cells(spark, path, width)
         .groupBy("query_num", "column_no")
         .agg(
             *exprs(
                 "min_by(text, line) AS column_name",
-                "count(*) - 1 AS row_count",
+                "count(*) AS lines",
                 f"count_if(text != '') - int({header_length} > 0) AS filled_cells",
                 f"sum(length(text)) - {header_length} AS chars",
             )
         )
-    )
-    column = ["query_num", "column_name"]
-    sources = (
-        cells(result_rows(results))
-        .groupBy(*column)
-        .agg(*exprs("bool_and(kind IN ('string', 'null')) AS is_text"))
-    )
-    return (
-        profile.where("column_name IS NOT NULL")
-        .join(sources, column, "left")
+        .selectExpr("*", f"max(lines) {over(['query_num'])} - 1 AS row_count")
+        .join(kinds, column, "left")
         .selectExpr(*column, "column_no", "row_count", "filled_cells", "if(is_text, chars, NULL) AS text_chars")
     )

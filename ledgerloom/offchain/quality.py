@@ -19,12 +19,11 @@ class UnusableResponse(ValueError):
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason``: the first fault of a response, or null if it has the shape that its endpoint promises."""
-    right_shape = F.when(F.expr("endpoint = 'spot'"), F.expr("try_cast(doc AS map<string, variant>) IS NOT NULL")).when(
-        F.expr("endpoint = 'coin'"), F.expr("try_variant_get(doc, '$.id', 'string') IS NOT NULL")
-    )
-    for path in dict.fromkeys(RECORD_PATHS.values()):
-        endpoints = ", ".join(f"'{endpoint}'" for endpoint, its_path in RECORD_PATHS.items() if its_path == path)
-        right_shape = right_shape.when(F.expr(f"endpoint IN ({endpoints})"), has_array("doc", path))
+    shapes = {endpoint: has_array("doc", path) for endpoint, path in RECORD_PATHS.items()}
+    shapes["spot"] = F.expr("try_cast(doc AS map<string, variant>) IS NOT NULL")
+    shapes["coin"] = F.expr("try_variant_get(doc, '$.id', 'string') IS NOT NULL")
+    endpoint = F.col("endpoint")
+    right_shape = F.coalesce(*(F.when(endpoint == name, shape) for name, shape in shapes.items()))
     return (
         parse_bodies(responses, "variant")
         .withColumn("right_shape", right_shape)

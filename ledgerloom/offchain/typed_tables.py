@@ -18,6 +18,17 @@ from ledgerloom.storage.versions import current_version, new_version
 CATALOG_SCHEMA = "result_id string, column_no int, source_key string, column_name string, data_type string"
 ROW_NUMBER = "_row_no"
 
+# Column types from narrow to wide, each with the test that all of a column's values must pass.
+_TYPE_TESTS = {
+    "boolean": "kind = 'boolean'",
+    "bigint": "stored_as = 'BIGINT'",
+    "decimal(38,0)": r"stored_as RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))$'",
+    "double": "kind = 'number'",
+    "date": "as_date IS NOT NULL",
+    "timestamp": "as_time IS NOT NULL",
+    "string": "kind = 'string'",
+}
+
 
 def stored_results(responses: DataFrame) -> DataFrame:
     """The rows of every run and of every saved query's last result, under ``run-<id>`` and ``saved-<number>``."""
@@ -35,17 +46,8 @@ def infer_catalog(rows: DataFrame) -> DataFrame:
     values = cells(rows).withColumnRenamed("column_name", "source_key").selectExpr(
         "*", "if(kind = 'string', cast(value AS string), NULL) AS text", "schema_of_variant(value) AS stored_as"
     )
-    fits = {
-        "boolean": "kind = 'boolean'",
-        "bigint": "stored_as = 'BIGINT'",
-        "decimal(38,0)": r"stored_as RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))$'",
-        "double": "kind = 'number'",
-        "date": "as_date IS NOT NULL",
-        "timestamp": "as_time IS NOT NULL",
-        "string": "kind = 'string'",
-    }
     narrowest = " ".join(
-        f"WHEN bool_and({test}) FILTER (WHERE kind != 'null') THEN '{name}'" for name, test in fits.items()
+        f"WHEN bool_and({test}) FILTER (WHERE kind != 'null') THEN '{name}'" for name, test in _TYPE_TESTS.items()
     )
     is_first_of_name = f"column_no = min(column_no) {over(['result_id', 'name'])}"
     snake_case = r"trim(BOTH '_' FROM regexp_replace(lower(source_key), r'[^\p{L}\p{M}\p{N}]+', '_'))"
