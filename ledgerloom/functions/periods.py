@@ -149,6 +149,11 @@ class Span:
         last = frequency.number_of(datetime.now(timezone.utc) if end is None else end)
         return cls(frequency, first, max(first, last))
 
+    def require(self, frequency: Frequency) -> None:
+        """Raise unless the span has the one frequency that a report is defined for."""
+        if self.frequency is not frequency:
+            raise ValueError(f"this report needs the frequency {frequency.value}, not {self.frequency.value}")
+
     def covers(self, timestamp: str) -> Column:
         """Whether a timestamp lies in the span. It compares the bare column, so it reaches the scan."""
         begin, finish = self.frequency.start_sql(self.first), self.frequency.start_sql(self.last + 1)

@@ -132,13 +132,15 @@ def rolling_active_addresses(transfers: DataFrame, days: Span) -> DataFrame:
     A sliding distinct count becomes a running sum: an address enters the window on each active day, and leaves
     it seven days later or when its next active day takes over.
     """
+    days.require(Frequency.DAY)
+    visits = "transform(periods, (period, place) -> struct(period, place, get(periods, place + 1) AS next_period))"
     changes = """stack(2,
-        period, 1, 1, int(position = 0),
-        least(period + 7, get(periods, position + 1)), 0, -1, 0) AS (changed, active, entered, is_new)"""
+        period, 1, 1, int(place = 0),
+        least(period + 7, next_period), 0, -1, 0) AS (changed, active, entered, is_new)"""
     measures = ["active", "entered", "is_new"]
     daily = (
         _active_periods(transfers, Frequency.DAY)
-        .selectExpr("*", "posexplode(periods) AS (position, period)")
+        .selectExpr("*", f"inline({visits})")
         .selectExpr(*CONTRACT, "address", changes)
         .selectExpr("*", f"greatest(changed, {days.first - 1}) AS period")
         .groupBy(*CONTRACT, "period")

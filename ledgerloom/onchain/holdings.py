@@ -43,6 +43,7 @@ def top_holdings(current_balances: DataFrame, k: int = 2) -> DataFrame:
 
 def balance_panel(balance_deltas: DataFrame, days: Span) -> DataFrame:
     """A row for every holding and day with the day's mean balance, or the last earlier mean within ``days``."""
+    days.require(Frequency.DAY)
     known = over(HOLDING, "period", UP_TO_HERE)
     daily = (
         balance_deltas.withColumn("day", day_number("block_timestamp"))
@@ -85,6 +86,7 @@ def daily_positions(balances: DataFrame, prices: DataFrame, days: Span) -> DataF
 
     Balances and prices are both made daily first, so the join spreads a major token over all days.
     """
+    days.require(Frequency.DAY)
     closes = closing_prices(prices.where(days.reaches("price_hour")), Frequency.DAY)
     held = carry_forward(balances, ["user_address", *TOKEN], days).drop("observed")
     quoted = carry_forward(closes, TOKEN, days).selectExpr(*TOKEN, "period", "price")

@@ -119,6 +119,10 @@ def pool_tvl(
     holdings = main_holdings(with_address(on_network(current_balances, network), pools, "user_address"))
     if pools is None:
         holdings = _of_pools(holdings, on_network(swaps, network))
+    else:
+        # At most two contracts per named pool. As literals, they narrow the scan of the prices.
+        held = holdings.selectExpr("explode(contracts) AS contract").distinct().collect()
+        prices = prices.where(F.col("token_address").isin([row.contract for row in held]))
     changes = with_address(on_network(balance_deltas, network), pools, "user_address")
     spells = balance_spells(
         holdings.withColumn("freq", F.lit(span.frequency.value)), changes.where(span.covers("block_timestamp"))
@@ -143,6 +147,7 @@ def pool_tvl_opening_balances(
     swaps: DataFrame, current_balances: DataFrame, balance_deltas: DataFrame, prices: DataFrame, days: Span
 ) -> DataFrame:
     """Daily value locked in each pool's two largest contracts, starting from the balances held before ``days``."""
+    days.require(Frequency.DAY)
     holding = [*POOL, "contract_address"]
     values = (
         current_balances.where("contract_address IS NOT NULL AND usd_value_now IS NOT NULL")

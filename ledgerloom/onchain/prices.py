@@ -111,6 +111,7 @@ def price_spikes(prices: DataFrame, factor: float = SPIKE_FACTOR, hours_around:
 
 def prices_gap_filled(prices: DataFrame, hours: Span) -> DataFrame:
     """Every token's last known price at every hour, with its age. Both are null before its first price."""
+    hours.require(Frequency.HOUR)
     return (
         carry_forward(closing_prices(prices, Frequency.HOUR), TOKEN, hours, pad=True)
         .withColumn("dt", Frequency.HOUR.start("period"))

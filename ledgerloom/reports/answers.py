@@ -73,10 +73,10 @@ def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | Non
         .transform(identifiers, *_SUBJECT, "frequencies", "hour")
         .groupBy("id", "is_hash", *_SUBJECT)
         .agg(*exprs("first(frequencies) AS frequencies", "sort_array(collect_set(hour)) AS hours"))
-        .selectExpr("*", "posexplode(hours) AS (position, hour)")
+        .selectExpr("*", "inline(transform(hours, (hour, place) -> struct(hour, get(hours, place - 1) AS earlier)))")
         .selectExpr("*", "explode(frequencies) AS freq")
         .withColumns(
-            {"period": period_number("hour", "freq"), "previous": period_number("get(hours, position - 1)", "freq")}
+            {"period": period_number("hour", "freq"), "previous": period_number("earlier", "freq")}
         )
         .where("period IS DISTINCT FROM previous")
         .groupBy(*_POINT)

@@ -85,6 +85,11 @@ def test_an_unknown_frequency_is_rejected(spark, empty_dir, job):
         job(spark, empty_dir, freq="min")
 
 
+def test_a_daily_report_rejects_a_span_of_hours(spark):
+    with pytest.raises(ValueError, match="frequency d"):
+        holdings.balance_panel(table(spark, "balance_deltas", []), THREE_HOURS)
+
+
 def test_value_locked_in_one_pool(spark):
     def of_pool(rows):
         return [row | {"user_address": "pool", "symbol": row["contract_address"].upper()} for row in rows]

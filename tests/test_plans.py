@@ -68,6 +68,12 @@ def test_one_tokens_report_is_one_filtered_scan(spark, awkward_dir, plan_of, job
         assert condition in pushed
 
 
+def test_one_pools_report_filters_every_scan_by_address(spark, awkward_dir, plan_of):
+    plan = plan_of(jobs.pool_tvl(spark, awkward_dir, network="north", pool="0xC1"))
+    scans = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan)
+    assert scans and all(re.search(r"(EqualTo|In)\((user|token)_address", pushed) for pushed in scans)
+
+
 def test_scans_read_only_the_columns_they_need(spark, awkward_dir, plan_of):
     scans = re.findall(
         r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan_of(jobs.active_addresses(spark, awkward_dir)))
