@@ -1,3 +1,4 @@
+-- The exact number of active addresses per token and day, week and month.
 WITH appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers
 )

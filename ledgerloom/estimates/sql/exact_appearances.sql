@@ -1,3 +1,4 @@
+-- How often each address appears as signer or callee, beside its network's total.
 WITH appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers
 )

@@ -1,3 +1,4 @@
+-- The exact number of addresses that use either and both tokens of every traded pair.
 WITH pairs AS (
     SELECT DISTINCT network, least(token_in, token_out) AS token_a, greatest(token_in, token_out) AS token_b
     FROM dex_swaps WHERE token_in <> token_out

@@ -1,3 +1,4 @@
+-- All buy and sell sizes of every token, in ascending order.
 WITH orders AS (
     SELECT *, 'buy' AS side, token_out AS token_address, amount_out AS amount FROM dex_swaps WHERE token_out IS NOT NULL
     UNION ALL

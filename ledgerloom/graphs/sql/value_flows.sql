@@ -1,3 +1,4 @@
+-- The non-swap transfers of positive value between two different holders.
 WITH kept AS (
     SELECT * FROM token_transfers t
     WHERE amount_usd IS NOT NULL AND tx_hash IS NOT NULL

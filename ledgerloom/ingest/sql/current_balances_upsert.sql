@@ -1,3 +1,4 @@
+-- Bring the holdings snapshot up to date with the balance changes, and revalue it at the newest prices.
 WITH candidates AS (
     SELECT *, 'change' AS source FROM balance_deltas
     UNION ALL BY NAME

@@ -1,3 +1,4 @@
+-- Keep daily trading statistics current as swaps load, correcting earlier days for late ones.
 WITH orders AS (
     SELECT *, 'buy' AS side, token_out AS token_address, amount_out AS amount FROM dex_swaps WHERE token_out IS NOT NULL
     UNION ALL

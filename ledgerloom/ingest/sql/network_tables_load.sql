@@ -1,3 +1,4 @@
+-- Store the chain tables by network, and account for the rows that read back.
 WITH all_rows AS (
     SELECT 'token_transfers' AS table_name, network, block_timestamp AS happened_at, inserted_at,
         to_json(struct_update(t, inserted_at := NULL)) AS content

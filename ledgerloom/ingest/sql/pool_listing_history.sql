@@ -1,3 +1,4 @@
+-- Fold the daily listings into a history of each pool's project, symbol and stablecoin flag.
 WITH listings AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'pools'

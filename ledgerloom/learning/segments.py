@@ -57,7 +57,7 @@ def segment_wallets(traits: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     wallets, *scales = traits.selectExpr("count(*)", *moments).first()
     point = ", ".join(f"({log} - {mean or 0.0!r}D) / {spread or 1.0!r}D" for log, (mean, spread) in zip(logs, scales))
     points = traits.withColumn("features", array_to_vector(F.expr(f"array({point})")))
-    k = traits.selectExpr(*logs).distinct().limit(segments).count()
+    k = min(segments, traits.selectExpr(*logs).distinct().count())
     if k < 2:
         return traits.withColumn("segment", F.lit(0))
 

@@ -1,3 +1,4 @@
+-- The days to forecast, each with its yield and the previous day's.
 WITH charts AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'chart'

@@ -1,3 +1,4 @@
+-- Every pool that has a history, with the stablecoin flag of its last listing.
 WITH listings AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'pools'

@@ -1,3 +1,4 @@
+-- How often, how widely and how much each wallet transfers and swaps.
 WITH moved AS (
     SELECT network, origin_from_address AS wallet, count(DISTINCT tx_hash) AS transactions,
         count(DISTINCT contract_address) AS tokens,

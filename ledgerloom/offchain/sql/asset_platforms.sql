@@ -1,3 +1,4 @@
+-- The directory of chains, with the network that each one maps to.
 WITH platform_fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'platforms'

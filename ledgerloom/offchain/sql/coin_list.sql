@@ -1,3 +1,4 @@
+-- The coin directory, with each coin's contract address on every platform.
 WITH listed_fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'list'

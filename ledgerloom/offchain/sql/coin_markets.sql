@@ -1,3 +1,4 @@
+-- Every download of the USD market table, assembled from its pages.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'markets'

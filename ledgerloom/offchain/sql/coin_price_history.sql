@@ -1,3 +1,4 @@
+-- One price series per coin and currency, stitched together from overlapping ranges.
 WITH ranges AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'range'

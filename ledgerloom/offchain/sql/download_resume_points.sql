@@ -1,3 +1,4 @@
+-- Which paged downloads were cut short, and the page to resume each from.
 WITH runs AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM query_responses WHERE endpoint = 'run'

@@ -1,3 +1,4 @@
+-- The most recent result of every saved query, cell by cell.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM query_responses WHERE endpoint = 'saved'

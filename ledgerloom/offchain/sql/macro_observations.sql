@@ -1,3 +1,4 @@
+-- The raw observations of every stored response about an economic series.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM macro_responses

@@ -1,3 +1,4 @@
+-- How each value of every economic series was revised from fetch to fetch.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM macro_responses

@@ -1,3 +1,4 @@
+-- The latest version of every economic series as dated numbers.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM macro_responses

@@ -1,3 +1,4 @@
+-- Market capitalization against fully diluted value of the coins on each network.
 WITH listed_fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'list'

@@ -1,3 +1,4 @@
+-- The result pages of every warehouse query run, concatenated into typed rows.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM query_responses WHERE endpoint = 'run'

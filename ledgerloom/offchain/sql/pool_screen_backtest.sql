@@ -1,3 +1,4 @@
+-- What the pools picked by each day's screen yielded over the following week.
 WITH listings AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'pools'

@@ -1,3 +1,4 @@
+-- The market data provider's daily prices against the chains' own.
 WITH coin_fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'coin'

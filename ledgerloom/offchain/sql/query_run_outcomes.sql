@@ -1,3 +1,4 @@
+-- Whether each warehouse query run completed, failed, timed out or is still pending.
 WITH fetches AS (
     SELECT *, (CASE WHEN json_valid(body) THEN body END)::JSON AS doc
     FROM query_responses WHERE endpoint = 'run' AND page = 1

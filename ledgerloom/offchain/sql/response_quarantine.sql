@@ -1,3 +1,4 @@
+-- Set every unusable response aside, with its body and the reason.
 WITH responses AS (
     SELECT 'query_responses' AS source_table, response_id, endpoint, http_status, body FROM query_responses
     UNION ALL

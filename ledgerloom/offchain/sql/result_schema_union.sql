@@ -1,3 +1,4 @@
+-- The columns and types of every saved query, over all its stored results.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM query_responses WHERE endpoint = 'saved'

@@ -1,3 +1,4 @@
+-- The grand total of the stablecoin volume series in each query run.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM query_responses WHERE endpoint = 'run'

@@ -1,3 +1,4 @@
+-- Every coin's decimal places on each known network, 6 unless stated.
 WITH coin_fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'coin'

@@ -1,3 +1,4 @@
+-- The latest spot price of every token contract that was asked for.
 WITH fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM market_responses WHERE endpoint = 'spot'

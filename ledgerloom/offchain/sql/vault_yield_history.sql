@@ -1,3 +1,4 @@
+-- The yield history of every vault download, assembled by following its page links.
 WITH RECURSIVE fetches AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'vault'

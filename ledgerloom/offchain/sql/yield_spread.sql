@@ -1,3 +1,4 @@
+-- Each pool's daily yield above the short-term interest rate.
 WITH charts AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'chart'

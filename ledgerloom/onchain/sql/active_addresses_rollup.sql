@@ -1,3 +1,4 @@
+-- Exact daily to yearly active addresses of each token and of each whole network.
 WITH units AS (
     FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
         unit)

@@ -1,3 +1,4 @@
+-- Weekly retention of each token's users, by the week in which they first appeared.
 WITH appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers
 ),

@@ -1,3 +1,4 @@
+-- Every holding's mean balance on every day, carried over the days without a change.
 WITH days AS (
     SELECT unnest(generate_series(DATE '2023-12-18', DATE '2024-02-04', INTERVAL 1 DAY))::DATE AS day
 ),

@@ -1,3 +1,4 @@
+-- How many recorded balance changes of each holding its transfers fail to explain.
 WITH balances AS (
     SELECT network, user_address, contract_address, block_number,
         first(current_bal ORDER BY inserted_at DESC, current_bal DESC) AS later

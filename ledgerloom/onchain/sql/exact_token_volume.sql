@@ -1,3 +1,4 @@
+-- Daily transferred volume of each token in its smallest unit, exact even for 256-bit amounts.
 WITH amounts AS (
     SELECT *, (CASE WHEN regexp_full_match(raw_amount, '[0-9]{1,78}') THEN raw_amount END)::BIGNUM AS units
         FROM token_transfers

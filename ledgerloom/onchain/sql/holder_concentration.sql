@@ -1,3 +1,4 @@
+-- How concentrated the ownership of each token is.
 WITH holders AS (
     SELECT network, contract_address, user_address,
         first(current_bal ORDER BY block_number DESC, current_bal DESC) AS balance

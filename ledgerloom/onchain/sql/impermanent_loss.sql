@@ -1,3 +1,4 @@
+-- What providing liquidity to each traded pair lost against holding its tokens.
 WITH pairs AS (
     SELECT DISTINCT network, least(token_in, token_out) AS token_a, greatest(token_in, token_out) AS token_b
     FROM dex_swaps WHERE token_in <> token_out

@@ -1,3 +1,4 @@
+-- Daily value locked across all pools of each network.
 WITH days AS (
     SELECT unnest(generate_series(DATE '2023-12-18', DATE '2024-02-04', INTERVAL 1 DAY))::DATE AS day
 ),

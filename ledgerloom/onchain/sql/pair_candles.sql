@@ -1,3 +1,4 @@
+-- Open, high, low, close and volume-weighted price of every traded pair.
 WITH trades AS (
     SELECT *, token_in AS base_token, token_out AS quote_token, amount_in AS base, amount_out AS quote
     FROM dex_swaps WHERE token_in < token_out

@@ -1,3 +1,4 @@
+-- How closely the prices of the two tokens of every traded pair move together.
 WITH pairs AS (
     SELECT DISTINCT network, least(token_in, token_out) AS token_a, greatest(token_in, token_out) AS token_b
     FROM dex_swaps WHERE token_in <> token_out

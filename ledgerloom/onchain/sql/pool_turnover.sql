@@ -1,3 +1,4 @@
+-- Each pool's daily USD volume against the value that it holds.
 WITH days AS (
     SELECT DISTINCT block_timestamp::DATE AS day FROM dex_swaps
 ),

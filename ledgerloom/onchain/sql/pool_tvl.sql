@@ -1,3 +1,4 @@
+-- Balance and value locked over time in the two largest holdings of every liquidity pool.
 WITH hours AS (
     SELECT unnest(generate_series(TIMESTAMP '2023-12-18', TIMESTAMP '2024-02-04 23:00', INTERVAL 1 HOUR)) AS dt
 ),

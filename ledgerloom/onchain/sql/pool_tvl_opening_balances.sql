@@ -1,3 +1,4 @@
+-- Daily value locked in every pool by contract, with earlier balances carried in.
 WITH days AS (
     SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-02-04', INTERVAL 1 DAY))::DATE AS day
 ),

@@ -1,3 +1,4 @@
+-- Hourly prices that lie far from those around them, and so distort means and valuations.
 WITH kept AS (
     SELECT network, token_address, price_hour, first(price ORDER BY inserted_at DESC, price DESC) AS price
     FROM prices_hourly WHERE price > 0 GROUP BY ALL

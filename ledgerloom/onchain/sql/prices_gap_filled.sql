@@ -1,3 +1,4 @@
+-- A complete hourly price series for every token, showing how stale each carried price is.
 WITH hours AS (
     SELECT unnest(generate_series(TIMESTAMP '2023-12-18', TIMESTAMP '2024-02-04 23:00', INTERVAL 1 HOUR)) AS dt
 ),

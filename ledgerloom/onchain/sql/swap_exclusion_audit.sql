@@ -1,3 +1,4 @@
+-- How many transfers drop out of the wallet flows each day, and why.
 WITH classified AS (
     SELECT *,
         CASE

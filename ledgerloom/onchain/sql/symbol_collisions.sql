@@ -1,3 +1,4 @@
+-- Contracts that share a symbol, and that reports by symbol therefore merge.
 WITH in_transfers AS (
     SELECT network, symbol, contract_address, count(*) AS moved FROM token_transfers GROUP BY ALL
 ),

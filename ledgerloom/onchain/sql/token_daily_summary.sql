@@ -1,3 +1,4 @@
+-- Trading volume, activity and price of every token in one daily table.
 WITH orders AS (
     SELECT *, 'buy' AS side, token_out AS token_address, amount_out AS amount FROM dex_swaps WHERE token_out IS NOT NULL
     UNION ALL

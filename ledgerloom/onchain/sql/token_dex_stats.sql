@@ -1,3 +1,4 @@
+-- Gap-filled buy and sell volume, order count and mean order size of every traded token.
 WITH hours AS (
     SELECT unnest(generate_series(TIMESTAMP '2023-12-18', TIMESTAMP '2024-02-04 23:00', INTERVAL 1 HOUR)) AS dt
 ),

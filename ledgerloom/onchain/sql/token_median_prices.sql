@@ -1,3 +1,4 @@
+-- Daily median, mean, low and high price of every token contract.
 WITH in_force AS (
     SELECT network, token_address, price_hour, first(price ORDER BY inserted_at DESC, price DESC) AS price
     FROM prices_hourly WHERE price IS NOT NULL GROUP BY ALL

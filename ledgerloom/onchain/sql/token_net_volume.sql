@@ -1,3 +1,4 @@
+-- Each token's daily trading volume, without what routers merely passed through it.
 WITH orders AS (
     SELECT *, 'buy' AS side, token_out AS token_address, amount_out AS amount FROM dex_swaps WHERE token_out IS NOT NULL
     UNION ALL

@@ -1,3 +1,4 @@
+-- Mean price per symbol, resampled to calendar periods from hours to years.
 WITH units AS (
     FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
         unit)

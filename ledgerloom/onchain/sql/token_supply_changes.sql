@@ -1,3 +1,4 @@
+-- Daily mints and burns of every token, with its running net issuance.
 WITH transfers AS (
     SELECT DISTINCT * EXCLUDE (amount_usd, inserted_at), '0x' || repeat('0', 40) AS nobody
     FROM token_transfers WHERE amount IS NOT NULL

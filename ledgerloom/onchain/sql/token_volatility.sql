@@ -1,3 +1,4 @@
+-- Annualized volatility, worst drawdown and growth of every token.
 WITH closes AS (
     SELECT network, token_address, price_hour::DATE AS day,
         first(price ORDER BY price_hour DESC, inserted_at DESC, price DESC) AS close

@@ -1,3 +1,4 @@
+-- The most valuable holdings of every address, with their share of its portfolio.
 WITH ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY network, user_address ORDER BY usd_value_now DESC, contract_address NULLS LAST, symbol NULLS LAST

@@ -1,3 +1,4 @@
+-- Each trader's gain or loss on their swaps, at the prices of a day later.
 WITH kept AS (
     SELECT network, token_address, price_hour, first(price ORDER BY inserted_at DESC, price DESC) AS price
     FROM prices_hourly WHERE price > 0 GROUP BY ALL

@@ -1,3 +1,4 @@
+-- USD values, at the last known price, for the transfers that came without one.
 WITH kept AS (
     SELECT network, token_address, price_hour, first(price ORDER BY inserted_at DESC, price DESC) AS price
     FROM prices_hourly WHERE price > 0 GROUP BY ALL

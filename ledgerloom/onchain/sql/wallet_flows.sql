@@ -1,3 +1,4 @@
+-- Signed USD inflows and outflows of every wallet, without the transactions that contain a swap.
 WITH kept AS (
     SELECT * FROM token_transfers t
     WHERE amount_usd IS NOT NULL AND tx_hash IS NOT NULL

@@ -1,3 +1,4 @@
+-- Daily deposits, withdrawals and running net contribution of every wallet, in exact cents.
 WITH kept AS (
     SELECT * FROM token_transfers t
     WHERE amount_usd IS NOT NULL AND tx_hash IS NOT NULL

@@ -75,9 +75,7 @@ def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | Non
         .agg(*exprs("first(frequencies) AS frequencies", "sort_array(collect_set(hour)) AS hours"))
         .selectExpr("*", "inline(transform(hours, (hour, place) -> struct(hour, get(hours, place - 1) AS earlier)))")
         .selectExpr("*", "explode(frequencies) AS freq")
-        .withColumns(
-            {"period": period_number("hour", "freq"), "previous": period_number("earlier", "freq")}
-        )
+        .withColumns({"period": period_number("hour", "freq"), "previous": period_number("earlier", "freq")})
         .where("period IS DISTINCT FROM previous")
         .groupBy(*_POINT)
         .agg(*exprs(*ACTIVITY_COUNTS))

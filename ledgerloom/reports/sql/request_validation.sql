@@ -1,3 +1,4 @@
+-- Check every report request, and set the invalid ones aside with a reason.
 WITH units AS (
     FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
         unit)

@@ -1,3 +1,4 @@
+-- Answer all requests for a token's trading statistics.
 WITH units AS (
     FROM (VALUES ('h', 'hour'), ('d', 'day'), ('w', 'week'), ('m', 'month'), ('q', 'quarter'), ('y', 'year')) u(freq,
         unit)

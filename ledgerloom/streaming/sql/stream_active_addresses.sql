@@ -1,3 +1,4 @@
+-- Live hourly active addresses per token, with a day's allowance for late rows.
 WITH appearances AS (
     SELECT *, unnest([origin_from_address, origin_to_address]) AS address FROM token_transfers
 )

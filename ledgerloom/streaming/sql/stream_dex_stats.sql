@@ -1,3 +1,4 @@
+-- Live hourly buy and sell statistics per token, ignoring redelivered swaps.
 WITH swaps AS (
     SELECT DISTINCT * EXCLUDE (inserted_at) FROM dex_swaps
 ),

@@ -1,3 +1,4 @@
+-- Live USD value held by every pool and tracked wallet.
 WITH held AS (
     SELECT network, user_address, contract_address, max(block_number) AS last_block,
         last(current_bal ORDER BY block_number, inserted_at, current_bal) AS balance

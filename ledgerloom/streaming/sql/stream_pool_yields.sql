@@ -1,3 +1,4 @@
+-- Live table of every pool's yield points, merged from overlapping history responses.
 WITH charts AS (
     SELECT *, (CASE WHEN http_status = 200 AND json_valid(body) THEN body END)::JSON AS doc
     FROM yield_responses WHERE endpoint = 'chart'

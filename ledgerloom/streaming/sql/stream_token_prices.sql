@@ -1,3 +1,4 @@
+-- Live daily mean and closing price per token, corrected for revisions.
 WITH in_force AS (
     SELECT network, token_address, price_hour, first(price ORDER BY inserted_at DESC, price DESC) AS price
     FROM prices_hourly WHERE price IS NOT NULL GROUP BY ALL
