@@ -1,6 +1,7 @@
 """Distinct, shared and dominant addresses from sketches."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ledgerloom.onchain.keys import CONTRACT, PAIR
 from ledgerloom.onchain.trading import traded_pairs
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.concurrency import across_cluster
+from ledgerloom.storage.tables import SummaryTable, TableStore, by_month
 
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -25,15 +27,32 @@ MERGE_GROUPS = 512
 _HASHED_ADDRESS = "if(address IS NULL, NULL, xxhash64(address))"
 
 
+def _unite(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("contract_address", "dt", "network").agg(F.expr("hll_union_agg(sketch, true) AS sketch"))
+
+
+SKETCHES = SummaryTable(
+    "daily_sketches",
+    "network string, contract_address string, dt timestamp, sketch binary",
+    by_month("dt"),
+    combine=_unite,
+)
+
+
 def daily_sketches(transfers: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the active addresses of each token on each day that starts at ``dt``."""
     return (
         appearances(transfers.withColumn("dt", Frequency.DAY.truncate("block_timestamp")))
-        .groupBy("dt", *CONTRACT)
+        .groupBy("contract_address", "dt", "network")
         .agg(F.expr(f"hll_sketch_agg({_HASHED_ADDRESS}, {HLL_PRECISION}) AS sketch"))
     )
 
 
+def merge_sketches(store: TableStore, transfers: DataFrame, days: Sequence[date]) -> None:
+    """Add the transfers of some loads to the stored sketches. A sketch ignores what it has seen before."""
+    store.append(SKETCHES, daily_sketches(transfers))
+
+
 def estimate_active_addresses(sketches: DataFrame, frequencies: Iterable[str]) -> DataFrame:
     """Active addresses per token and period, from daily sketches alone."""
     units = Frequency.parse_all(frequencies)
@@ -42,7 +61,7 @@ def estimate_active_addresses(sketches: DataFrame, frequencies: Iterable[str]) -
     periods = ", ".join(f"'{unit.value}', {unit.number_sql('dt')}" for unit in units)
     return (
         sketches.selectExpr(*CONTRACT, "sketch", f"stack({len(units)}, {periods}) AS (freq, period)")
-        .groupBy("period", "freq", *CONTRACT)
+        .groupBy("contract_address", "period", "freq", "network")
         .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS active_estimate"))
         .withColumn("dt", period_start("period", "freq"))
         .selectExpr("freq", *CONTRACT, "dt", "active_estimate")

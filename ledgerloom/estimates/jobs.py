@@ -5,18 +5,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.estimates import addresses, orders
+from ledgerloom.ingest.loads import apply_loads, table_loads
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.sources.tables import read_table, read_tables
-from ledgerloom.storage.versions import publish
+from ledgerloom.storage.tables import TableStore
 
 
 def approx_active_addresses(
-    spark: SparkSession, data_dir: str, frequencies: Iterable[str] = ("d", "w", "m"), sketch_dir: str | None = None
+    spark: SparkSession, data_dir: str, frequencies: Iterable[str] = ("d", "w", "m"), store_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per token and day, and estimate active addresses for longer periods from those."""
-    sketches = addresses.daily_sketches(read_table(spark, data_dir, "token_transfers"))
-    path = publish(sketches, sketch_dir or scratch_path(spark, "address-sketches"))
-    return addresses.estimate_active_addresses(spark.read.schema(sketches.schema).parquet(path), frequencies)
+    """Store a small sketch per token and day, and estimate active addresses for longer periods from those.
+
+    Given the same ``store_dir`` again, it reads only the transfers that have loaded since.
+    """
+    store = TableStore(spark, store_dir or scratch_path(spark, "address-sketches"))
+    apply_loads(store, table_loads(read_table(spark, data_dir, "token_transfers")), addresses.merge_sketches)
+    return addresses.estimate_active_addresses(store.read(addresses.SKETCHES), frequencies)
 
 
 def approx_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:

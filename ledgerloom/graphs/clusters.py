@@ -36,8 +36,7 @@ def address_clusters(flows: DataFrame) -> DataFrame:
             .selectExpr(*NODE, "coalesce(root, leader) AS leader")
         )
     members = scratch.save(members)
-    for spent in [edges, *levels]:
-        scratch.discard(spent)
+    scratch.discard(edges, *levels)
 
     clusters = (
         members.groupBy("leader", "network")

@@ -1,11 +1,10 @@
 """Prices for unpriced tokens, spread breadth-first along the day's swaps."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import utc_day
+from ledgerloom.graphs.search import breadth_first
 from ledgerloom.onchain.trading import priceable_swaps
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.scratch import Scratch
@@ -20,8 +19,12 @@ def implied_prices(swaps: DataFrame, prices: DataFrame) -> DataFrame:
     in the tokens that are one hop nearer.
     """
     scratch = Scratch(swaps.sparkSession, "implied-prices")
-    quoted = prices.where("price > 0").withColumn("day", utc_day("price_hour")).groupBy(*_TOKEN_DAY)
-    priced = frontier = scratch.save(quoted.agg(*exprs("0 AS hops", "avg(price) AS price")))
+    quoted = scratch.save(
+        prices.where("price > 0")
+        .withColumn("day", utc_day("price_hour"))
+        .groupBy(*_TOKEN_DAY)
+        .agg(*exprs("0 AS hops", "avg(price) AS price"))
+    )
     directions = """stack(2, token_in, amount_in, token_out, amount_out, token_out, amount_out, token_in, amount_in)
         AS (token_address, amount, paid_in, paid)"""
     trades = scratch.save(
@@ -30,17 +33,17 @@ def implied_prices(swaps: DataFrame, prices: DataFrame) -> DataFrame:
         .selectExpr("network", "day", directions)
         .groupBy(*_TOKEN_DAY, "paid_in")
         .agg(*exprs("sum(amount) AS amount", "sum(paid) AS paid"))
-        .transform(lookup, priced, _TOKEN_DAY, "left_anti")
+        .transform(lookup, quoted, _TOKEN_DAY, "left_anti")
     )
-    for hops in count(1):
-        frontier = scratch.save(
-            lookup(trades, frontier.withColumnRenamed("token_address", "paid_in"), ["paid_in", "network", "day"])
+
+    def newly_priced(frontier: DataFrame, priced: DataFrame, hops: int) -> DataFrame:
+        return (
+            lookup(trades, frontier.withColumnRenamed("token_address", "paid_in"), ["network", "paid_in", "day"])
             .groupBy(*_TOKEN_DAY)
             .agg(*exprs(f"{hops} AS hops", "sum(paid * price) / sum(amount) AS price"))
             .join(priced, list(_TOKEN_DAY), "left_anti")
         )
-        if frontier.isEmpty():
-            break
-        priced = priced.unionByName(frontier)
+
+    reached = breadth_first(quoted, newly_priced, scratch)
     scratch.discard(trades)
-    return priced.select("network", "day", "token_address", "hops", "price")
+    return reached.select("network", "day", "token_address", "hops", "price")

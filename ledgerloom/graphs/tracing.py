@@ -1,11 +1,10 @@
 """Following funds forward in time."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.graphs.edges import NODE
+from ledgerloom.graphs.search import breadth_first
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.scratch import Scratch
 
@@ -30,35 +29,26 @@ def trace_funds(flows: DataFrame, sources: DataFrame) -> DataFrame:
         flows.selectExpr("from_address AS address", "network", "to_address", "unix_micros(block_timestamp) AS sent_at")
         .distinct()
     )
-    reached = (
-        sources.selectExpr(*NODE, f"{_BEFORE_ALL_TIME}L AS arrival", "0 AS min_hops", "true AS improved")
-        .distinct()
-    )
-    for hops in count(1):
-        reached = scratch.save(_one_hop_further(reached, edges, hops), replacing=reached)
-        if reached.where("improved").isEmpty():
-            break
-    scratch.discard(edges)
-    return (
-        reached.where("min_hops > 0")
-        .selectExpr("network", "address", "timestamp_micros(arrival) AS first_reached_at", "min_hops")
-    )
 
+    def earlier_arrivals(frontier: DataFrame, arrivals: DataFrame, hops: int) -> DataFrame:
+        offers = (
+            lookup(edges, frontier, NODE)
+            .where("sent_at > arrival")
+            .selectExpr("to_address AS address", "network", "sent_at AS offered")
+        )
+        return (
+            offers.unionByName(arrivals, allowMissingColumns=True)
+            .groupBy(*NODE)
+            .agg(*exprs("min(offered) AS offered", "min(arrival) AS known"))
+            .where("known IS NULL OR offered < known")
+            .selectExpr(*NODE, "offered AS arrival", f"{hops} AS hops")
+        )
 
-def _one_hop_further(reached: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
-    offers = (
-        lookup(edges, reached.where("improved"), NODE)
-        .where("sent_at > arrival")
-        .selectExpr("to_address AS address", "network", "sent_at AS offered")
-    )
+    start = sources.selectExpr(*NODE, f"{_BEFORE_ALL_TIME}L AS arrival", "0 AS hops").distinct()
+    arrivals = breadth_first(scratch.save(start), earlier_arrivals, scratch)
+    scratch.discard(edges)
     return (
-        reached.unionByName(offers, allowMissingColumns=True)
-        .groupBy(*NODE)
-        .agg(
-            *exprs(
-                "least(min(arrival), min(offered)) AS arrival",
-                f"coalesce(min(min_hops), {hops}) AS min_hops",
-                "min(arrival) IS NULL OR (min(offered) < min(arrival)) IS TRUE AS improved",
-            )
-        )
+        arrivals.groupBy("network", "address")
+        .agg(*exprs("timestamp_micros(min(arrival)) AS first_reached_at", "min(hops) AS min_hops"))
+        .where("min_hops > 0")
     )

@@ -58,7 +58,8 @@ class Scratch:
             self.discard(replacing)
         return saved
 
-    def discard(self, saved: DataFrame) -> None:
-        """Remove the files of a table that this object saved. Any other DataFrame is left alone."""
-        if saved in self._saved:
-            self._folder.remove(self._saved.pop(saved))
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove the files of tables that this object saved. Any other DataFrame is left alone."""
+        for table in tables:
+            if table in self._saved:
+                self._folder.remove(self._saved.pop(table))

@@ -28,6 +28,11 @@ def by_day(timestamp: str) -> Partitioner:
     return lambda: utc_day(timestamp)
 
 
+def by_month(timestamp: str) -> Partitioner:
+    """One partition per UTC month, for tables that are small per day."""
+    return lambda: F.trunc(utc_day(timestamp), "month")
+
+
 def by_hash(*columns: str) -> Partitioner:
     """A fixed number of partitions, for tables without a time. A large partition is written as many files."""
     return lambda: F.expr(f"pmod(xxhash64({', '.join(columns)}), {HASH_BUCKETS})")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import Frequency, utc_day
+from ledgerloom.functions.periods import Frequency
 from ledgerloom.ingest.loads import loaded_late
 from ledgerloom.onchain.activity import appearances
 from ledgerloom.onchain.keys import CONTRACT
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.storage.merge import insert_unseen
-from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day
+from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day, by_month
 
 _HOUR = "network string, contract_address string, dt timestamp"
 
@@ -20,7 +20,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 SEEN_ADDRESSES = Table("seen_addresses", f"address string, {_HOUR}", by_day("dt"))
 HOURLY_COUNTS = SummaryTable("hourly_counts", f"{_HOUR}, active_addresses bigint", by_day("dt"), combine=_add_up)
-TOO_LATE = Table("too_late", SCHEMAS["token_transfers"], lambda: F.trunc(utc_day("inserted_at"), "month"))
+TOO_LATE = Table("too_late", SCHEMAS["token_transfers"], by_month("inserted_at"))
 
 
 def update_active_addresses(store: TableStore, transfers: DataFrame) -> None:

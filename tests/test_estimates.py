@@ -6,8 +6,7 @@ import pytest
 
 from ledgerloom.catalog import jobs_of
 from ledgerloom.estimates import addresses, jobs
-from ledgerloom.storage.versions import read_published
-from tests.support import as_tuples, assert_rows, expected_rows, table
+from tests.support import as_tuples, assert_rows, at, expected_rows, land, table
 
 
 def assert_mostly_close(errors_and_truths):
@@ -36,9 +35,16 @@ def test_active_addresses_are_close(spark, data_dir):
     assert_mostly_close([(abs(row[-1] - exact[row[:-1]]), exact[row[:-1]]) for row in estimated])
 
 
-def test_stored_sketches_answer_without_the_transfers(spark, awkward_dir, tmp_path):
-    monthly = as_tuples(jobs.approx_active_addresses(spark, awkward_dir, "m", str(tmp_path)))
-    assert_rows(addresses.estimate_active_addresses(read_published(spark, str(tmp_path)), "m"), monthly)
+def test_stored_sketches_take_in_late_rows_and_answer_without_the_transfers(spark, empty_dir, tmp_path):
+    store_dir = str(tmp_path / "store")
+    for loaded, signers in [(1, "ab"), (9, "bc")]:
+        rows = [
+            {"contract_address": "t", "origin_from_address": signer, "inserted_at": at(day=loaded)}
+            for signer in signers
+        ]
+        land(tmp_path, "token_transfers", rows)
+        jobs.approx_active_addresses(spark, str(tmp_path), store_dir=store_dir)
+    assert_rows(jobs.approx_active_addresses(spark, empty_dir, "m", store_dir), [("m", "net", "t", at(), 3)])
 
 
 def test_a_sketch_of_many_addresses_stays_small_and_close(crowd):

@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.functions.periods import Frequency, Span
 from ledgerloom.operators.joins import fan_out, lookup
@@ -46,6 +48,19 @@ def test_carry_forward_brings_in_earlier_rows_and_never_fills_backwards(spark):
     assert_rows(carried, [("a", 10, 2), ("a", 11, 2), ("a", 12, 3), ("a", 13, 3), ("b", 13, 5)])
 
 
+@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@given(st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(7, 16)), st.none() | st.integers(0, 9)))
+def test_carry_forward_agrees_with_looking_back_from_each_period(spark, values):
+    expected = [
+        (key, period, values[max(earlier)])
+        for key in "ab"
+        for period in range(PERIODS.first, PERIODS.last + 1)
+        if (earlier := [point for point in values if point[0] == key and point[1] <= period])
+    ]
+    series = frame(spark, SERIES, [(*point, value) for point, value in values.items()])
+    assert_rows(carry_forward(series, ["key"], PERIODS).select("key", "period", "value"), expected)
+
+
 def test_zero_filling_covers_keys_seen_only_outside_the_span(spark):
     series = frame(spark, SERIES, [("a", 11, 7), ("a", 9, 1), ("before", 1, 1), (None, 50, 1)])
     expected = [
