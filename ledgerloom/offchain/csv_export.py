@@ -4,18 +4,17 @@ Spark's CSV writer has one header per job. The lines are therefore rendered by e
 partitioned by query. A result stems from one response body, which bounds the size of its file.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import exprs, over
+from ledgerloom.functions.expressions import exprs
 from ledgerloom.offchain.saved import cells, latest_results, result_rows
-from ledgerloom.plans.scratch import Scratch, cached
 from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, write_folders
 from ledgerloom.storage.versions import new_version
 
 _HEADER = "array_distinct(flatten(transform(array_compact(records), record -> map_keys(record))))"
+# A quoted or bare field of RFC 4180, with the comma or line break that ends it.
+_TERMINATED_FIELD = r'\G(?:"(?:[^"]++|"")*+"|[^,"\n]*+)[,\n]'
 
 
 def _quoted(text: str) -> str:
@@ -50,30 +49,25 @@ def export_csv(results: DataFrame, export_dir: str) -> str:
     return path
 
 
-def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """All files of an export, read by Spark's CSV parser as ``query_num``, ``line``, ``column_no`` and ``text``.
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All files of an export as ``query_num``, ``row_no``, ``column_no`` and ``text``. The header is row 0.
 
-    ``line`` increases through a file, so its least value marks the header. ``width`` is the longest header.
-    Unquoted empty fields are left out, except in the first column, which therefore has a row for every line.
+    Spark's CSV reader would need one schema for all files, and so make each of them as wide as the widest.
     """
-    fields = [f"field_{number}" for number in range(width)]
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in fields),
-        recursiveFileLookup=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        # Otherwise a quoted empty name would read as null.
-        nullValue=uuid.uuid4().hex,
-        maxColumns=width + 1,
-    )
     return (
-        records.withColumn("query_num", folder_key(FOLDER_OF_FILE))
-        .selectExpr("*", "monotonically_increasing_id() AS line")
-        .selectExpr("query_num", "line", f"posexplode(array({', '.join(fields)})) AS (position, text)")
-        .where("text IS NOT NULL OR position = 0")
-        .selectExpr("query_num", "line", "position + 1 AS column_no", "text")
+        spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        .select(folder_key(FOLDER_OF_FILE), F.regexp_extract_all("value", F.lit(_TERMINATED_FIELD), 0))
+        .toDF("query_num", "fields")
+        .selectExpr("*", r"array_position(transform(fields, field -> endswith(field, '\n')), true) AS width")
+        .selectExpr("query_num", "width", "posexplode(fields) AS (position, field)")
+        .selectExpr(
+            "query_num",
+            "position DIV width AS row_no",
+            "int(position % width) + 1 AS column_no",
+            """if(startswith(field, '"'),
+                replace(substr(field, 2, length(field) - 3), '""', '"'),
+                left(field, length(field) - 1)) AS text""",
+        )
     )
 
 
@@ -82,26 +76,21 @@ def export_and_verify(responses: DataFrame, export_dir: str) -> DataFrame:
 
     ``text_chars`` is given only for columns of text, since other values have more than one spelling.
     """
-    spark, column = responses.sparkSession, ["query_num", "column_name"]
-    with cached(latest_results(responses)) as results:
-        path = export_csv(results, export_dir)
-        width = _with_headers(results).selectExpr("coalesce(max(size(header)), 1)").first()[0]
-        is_text = F.expr("bool_and(kind IN ('string', 'null')) AS is_text")
-        kinds = Scratch(spark, "csv-columns").save(cells(result_rows(results)).groupBy(*column).agg(is_text))
-
-    header_length = "length(min_by(text, line))"
+    results = latest_results(responses)
+    path = export_csv(results, export_dir)
+    column = ["query_num", "column_name"]
+    kinds = cells(result_rows(results)).groupBy(*column).agg(F.expr("bool_and(kind IN ('string', 'null')) AS is_text"))
     return (
-        read_csv_cells(spark, path, width)
+        read_csv_cells(responses.sparkSession, path)
         .groupBy("query_num", "column_no")
         .agg(
             *exprs(
-                "min_by(text, line) AS column_name",
-                "count(*) AS lines",
-                f"count_if(text != '') - int({header_length} > 0) AS filled_cells",
-                f"sum(length(text)) - {header_length} AS chars",
+                "max(text) FILTER (WHERE row_no = 0) AS column_name",
+                "max(row_no) AS row_count",
+                "count_if(row_no > 0 AND text != '') AS filled_cells",
+                "sum(length(text)) FILTER (WHERE row_no > 0) AS chars",
             )
         )
-        .selectExpr("*", f"max(lines) {over(['query_num'])} - 1 AS row_count")
         .join(kinds, column, "left")
         .selectExpr(*column, "column_no", "row_count", "filled_cells", "if(is_text, chars, NULL) AS text_chars")
     )

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.catalog import statements
 from ledgerloom.offchain import jobs, macro, markets, quality, runs, saved, yields
 from ledgerloom.offchain.csv_export import export_csv
 from ledgerloom.offchain.typed_tables import read_typed_table
@@ -16,7 +17,7 @@ from ledgerloom.sources.responses import usable
 from ledgerloom.sources.schemas import RESPONSE_TABLES
 from ledgerloom.sources.tables import read_table
 from ledgerloom.storage.versions import current_version, read_published
-from tests.support import as_tuples, assert_rows, at, expected_rows, frame, land, response, table
+from tests.support import as_tuples, assert_matches_sql, assert_rows, at, expected_rows, frame, land, response, table
 
 
 def result(endpoint: str, subject: str, *rows: object, **columns: object) -> dict:
@@ -87,6 +88,13 @@ def test_exports_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
     assert export(result("saved", "3", {"only": None}, {})) == {"query_num=3": [["only"], [""], [""]]}
 
 
+def test_a_very_wide_result_and_a_very_long_cell_read_back(spark, tmp_path):
+    wide = result("saved", "wide", {f"column {number}": number for number in range(2000)})
+    land(tmp_path, "query_responses", [wide, result("saved", "long", {"memo": 'x",\n' * 100_000})])
+    profile = jobs.saved_result_csv_export(spark, str(tmp_path))
+    assert_matches_sql(profile, statements()["saved_result_csv_export"], tmp_path)
+
+
 def test_each_result_becomes_its_own_typed_table(spark, tmp_path):
     first = {
         "Users": 1,
