@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from ledgerloom.catalog import Job, all_jobs
 from ledgerloom.session import build_session
@@ -25,11 +25,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument(f"--{option.name.replace('_', '-')}", default=argparse.SUPPRESS, help=note, **parsing)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for those of the catalog."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description="On-chain and crypto-market analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -40,9 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, and print its first rows or the path of its published result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, file_format, master = (arguments.pop(name) for name in ("job", "output", "format", "master"))
     result = job(build_session(master), **arguments)
     if output is None:

@@ -1,76 +1,17 @@
-"""Connected components by randomized contraction.
-
-In each pass every address adopts the best-ranked address within two steps as its leader, and the graph shrinks
-to the edges between leaders. Ranks are hashed anew each pass, so even a long chain takes only logarithmically
-many. An exchange's neighbours are reduced by aggregation and never gathered.
-"""
-
-from itertools import count
+"""Groups of addresses that value flows connect."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
-from ledgerloom.graphs.edges import NODE
+from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.scratch import Scratch
 
 
 def address_clusters(flows: DataFrame) -> DataFrame:
     """Every address with its cluster, named after its smallest address. Direction and time are ignored."""
-    scratch = Scratch(flows.sparkSession, "clusters")
-    edges = scratch.save(_undirected(flows, "from_address", "to_address"))
-    levels = []
-    for seed in count():
-        leaders = scratch.save(_leaders(edges, seed))
-        levels.append(leaders)
-        edges = scratch.save(_contract(edges, leaders), replacing=edges)
-        if edges.isEmpty():
-            break
-
-    members = levels[-1]
-    for finer in reversed(levels[:-1]):
-        above = members.selectExpr("network", "address AS leader", "leader AS root")
-        members = (
-            lookup(finer, above, ["leader", "network"], "left")
-            .selectExpr(*NODE, "coalesce(root, leader) AS leader")
-        )
-    members = scratch.save(members)
-    scratch.discard(edges, *levels)
-
-    clusters = (
-        members.groupBy("leader", "network")
-        .agg(*exprs("min(address) AS cluster_id", "count(*) AS cluster_size"))
-    )
+    members = connected_components(flows, "from_address", "to_address", ["network"])
+    clusters = members.groupBy("leader", "network").agg(*exprs("min(node) AS cluster_id", "count(*) AS cluster_size"))
     return (
         lookup(members, clusters, ["leader", "network"])
-        .selectExpr("network", "address", "cluster_id", "cluster_size")
-    )
-
-
-def _undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return (
-        rows.where(f"{one} != {other}")
-        .selectExpr("network", f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b")
-        .distinct()
+        .selectExpr("network", "node AS address", "cluster_id", "cluster_size")
     )
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The better of each address's best neighbour and that neighbour's own, which is no worse than the address."""
-    best = (
-        edges.selectExpr("network", "stack(2, a, b, b, a) AS (address, neighbour)")
-        .groupBy(*NODE)
-        .agg(F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS near"))
-    )
-    onward = best.selectExpr("network", "address AS near", "near AS far")
-    near, far = (f"named_struct('rank', xxhash64({seed}, {end}), 'address', {end})" for end in ("near", "far"))
-    return lookup(best, onward, ["near", "network"]).selectExpr(*NODE, f"least({near}, {far}).address AS leader")
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = lookup(
-            edges, leaders.selectExpr("network", f"address AS {end}", f"leader AS leader_{end}"), [end, "network"]
-        )
-    return _undirected(edges, "leader_a", "leader_b")

@@ -3,26 +3,33 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="ledgerloom-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the folder that ``spark.checkpoint.dir`` names.
 
-    A local session without the setting gets a temporary folder. A cluster must name a shared one.
+    A cluster must name a shared folder. Only a single-machine session may leave the setting out; it then gets a
+    temporary folder that lasts as long as the process.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = _local_folder().name
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -36,22 +43,37 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Scratch:
     """The intermediate tables of one computation.
 
     Writing a table cuts its lineage and gives Spark its true size, so that the next step chooses its joins by
     measurement. Tables that a returned DataFrame still reads stay behind for the folder's retention policy.
+
+    With ``release_shuffles``, a step's shuffle files go as soon as its table is written, and not whenever the JVM
+    collects garbage. A chain of large steps then needs the disk of its largest step instead of their sum.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
+    def __init__(self, spark: SparkSession, label: str, release_shuffles: bool = False):
         self._spark = spark
+        self._release_shuffles = release_shuffles
         self._folder = Folder(spark, scratch_path(spark, label))
         self._saved: dict[DataFrame, str] = {}
 
     def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and read them back. Then discard ``replacing``, the step that they supersede."""
         name = uuid.uuid4().hex
-        rows.write.parquet(self._folder.path_of(name))
+        with _switched_on(self._spark, SHUFFLE_CLEANUP_SETTING) if self._release_shuffles else nullcontext():
+            rows.write.parquet(self._folder.path_of(name))
         saved = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
         self._saved[saved] = name
         if replacing is not None:
