@@ -4,10 +4,8 @@ Yields are noisy around a slowly moving level. One model for all pools learns ho
 yesterday's value towards its recent averages.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import over
 from ledgerloom.functions.periods import Frequency, Instant
@@ -16,7 +14,9 @@ from ledgerloom.plans.scratch import Scratch
 
 LOOKBACK_DAYS = (3, 7, 28)
 FEATURES = tuple(f"gap_{days}d" for days in LOOKBACK_DAYS)
-MIN_EXAMPLES = 30
+# The weights of plain smoothing, towards which the fit is drawn as if by this many further examples.
+SMOOTHING = (0.45, 0.3, 0.0)
+PRIOR_EXAMPLES = 10
 
 
 def examples(daily_apy: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def examples(daily_apy: DataFrame) -> DataFrame:
 
 
 def forecast_apy(daily_apy: DataFrame, start: Instant) -> DataFrame:
-    """Train on the days before ``start``, and predict each day from then on. With too few, yesterday's value stands."""
+    """Train on the days before ``start``, and predict each day from then on."""
     rows = Scratch(daily_apy.sparkSession, "apy-examples").save(examples(daily_apy))
     is_past = f"unix_date(day) < {Frequency.DAY.number_of(start)}"
     change = linear_sql(FEATURES, _fit(rows.where(is_past)))
@@ -40,14 +40,20 @@ def forecast_apy(daily_apy: DataFrame, start: Instant) -> DataFrame:
     )
 
 
-def _fit(past: DataFrame) -> list[float]:
-    """Least squares on changes relative to each example's size, so that a few huge yields cannot dominate."""
+def _fit(past: DataFrame) -> np.ndarray:
+    """Ridge regression on changes relative to each example's size, so that a few huge yields cannot dominate.
+
+    Without examples it gives ``SMOOTHING``, and it moves away from that gradually as they come.
+    """
     scale = f"greatest(abs(previous_apy), {', '.join(f'abs({name})' for name in FEATURES)}, 0.01D)"
-    relative = past.select(
-        array_to_vector(F.expr(f"array({', '.join(f'{name} / {scale}' for name in FEATURES)})")).alias("features"),
-        F.expr(f"least(greatest((actual_apy - previous_apy) / {scale}, -1), 1) AS label"),
+    relative = past.selectExpr(
+        *(f"{name} / {scale} AS {name}" for name in FEATURES),
+        f"least(greatest((actual_apy - previous_apy) / {scale}, -1), 1) AS change",
+    )
+    products = [f"coalesce(sum({one} * {other}), 0)" for one in relative.columns for other in relative.columns]
+    count, *sums = relative.selectExpr("count(*)", *products).first()
+    moments = np.reshape(sums, (len(FEATURES) + 1, -1))
+    penalty = PRIOR_EXAMPLES * moments.diagonal().mean() / max(count, 1) + 1e-12
+    return np.linalg.solve(
+        moments[:-1, :-1] + penalty * np.eye(len(FEATURES)), moments[:-1, -1] + penalty * np.array(SMOOTHING)
     )
-    count, varies = relative.selectExpr("count(*)", "min(label) < max(label)").first()
-    if count < MIN_EXAMPLES or not varies:
-        return []
-    return list(LinearRegression(solver="normal", fitIntercept=False, regParam=1e-6).fit(relative).coefficients)

@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.defaults import FORECAST_START
 from ledgerloom.functions.periods import Instant
 from ledgerloom.learning.forecast import forecast_apy
-from ledgerloom.learning.segments import SEGMENTS, segment_wallets, wallet_traits
+from ledgerloom.learning.segments import PARTITIONS, SEGMENTS, segment_wallets, wallet_traits
 from ledgerloom.learning.stablecoins import FOLDS, classify_pools
 from ledgerloom.offchain.yields import daily_apy
 from ledgerloom.sources.tables import read_table, read_tables
 
 
-def wallet_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+def wallet_segments(
+    spark: SparkSession, data_dir: str, segments: int = SEGMENTS, partitions: int = PARTITIONS
+) -> DataFrame:
     """Learn segments of wallets from how often, how widely and how much they transfer and swap."""
-    return segment_wallets(wallet_traits(*read_tables(spark, data_dir, "token_transfers", "dex_swaps")), segments)
+    traits = wallet_traits(*read_tables(spark, data_dir, "token_transfers", "dex_swaps"))
+    return segment_wallets(traits, segments, partitions=partitions)
 
 
 def pool_apy_forecast(spark: SparkSession, data_dir: str, start: Instant = FORECAST_START) -> DataFrame:

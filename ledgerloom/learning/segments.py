@@ -12,7 +12,7 @@ from ledgerloom.plans.scratch import Scratch
 WALLET = ("network", "wallet")
 TRAITS = ("transactions", "tokens", "active_days", "mean_usd", "swap_transactions")
 SEGMENTS = 5
-WALLETS_PER_TASK = 250_000
+PARTITIONS = 32
 
 
 def wallet_traits(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -44,24 +44,26 @@ def wallet_traits(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     )
 
 
-def segment_wallets(traits: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+def segment_wallets(
+    traits: DataFrame, segments: int = SEGMENTS, seed: int = 0, partitions: int = PARTITIONS
+) -> DataFrame:
     """Add each wallet's ``segment``, found by k-means on its standardized log traits.
 
     Segments are numbered from the least active to the most active. The initial centres depend on the order of
-    the rows, so the model sees them in a layout that follows from the wallets alone.
+    the rows, so the model sees them hashed into a fixed number of ``partitions``, and sorted.
     """
     traits = Scratch(traits.sparkSession, "wallet-traits").save(traits)
     # Single precision hides the last bits of the sums, which vary with the order of addition.
     logs = [f"double(float(log1p({trait})))" for trait in TRAITS]
     moments = [f"struct(round(avg({log}), 6), round(stddev_pop({log}), 6))" for log in logs]
-    wallets, *scales = traits.selectExpr("count(*)", *moments).first()
+    scales = traits.selectExpr(*moments).first()
     point = ", ".join(f"({log} - {mean or 0.0!r}D) / {spread or 1.0!r}D" for log, (mean, spread) in zip(logs, scales))
     points = traits.withColumn("features", array_to_vector(F.expr(f"array({point})")))
-    k = min(segments, traits.selectExpr(*logs).distinct().count())
+    k = min(segments, traits.selectExpr(*logs).distinct().limit(segments).count())
     if k < 2:
         return traits.withColumn("segment", F.lit(0))
 
-    laid_out = points.repartition(wallets // WALLETS_PER_TASK + 1, *WALLET).sortWithinPartitions(*WALLET)
+    laid_out = points.repartition(partitions, *WALLET).sortWithinPartitions(*WALLET)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(laid_out)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = ", ".join(map(str, sorted(range(len(activity)), key=activity.__getitem__)))

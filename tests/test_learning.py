@@ -16,7 +16,7 @@ from ledgerloom.learning.segments import TRAITS, segment_wallets, wallet_traits
 from ledgerloom.learning.stablecoins import classify_pools
 from ledgerloom.offchain.yields import daily_apy
 from ledgerloom.sources.tables import read_table
-from tests.support import as_tuples, assert_matches_sql, assert_rows, at, response, table
+from tests.support import as_tuples, assert_matches_sql, assert_rows, at, frame, response, table
 
 OTHER_LAYOUT = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -76,9 +76,15 @@ def test_a_forecast_ignores_its_own_day_and_later_ones(spark, sample_dir):
     assert_rows(changed, as_tuples(original))
 
 
-def test_without_training_days_the_forecast_is_yesterdays_value(spark, awkward_dir):
-    rows = jobs.pool_apy_forecast(spark, awkward_dir, start="2000-01-01").collect()
-    assert rows and all(row.predicted_apy == row.previous_apy for row in rows)
+@pytest.mark.parametrize("training_rows", [0, 1, 29])
+def test_forecasts_beat_yesterdays_value_however_few_days_there_are_to_learn_from(spark, training_rows):
+    noise = np.random.default_rng(1)
+    days = [("early", day) for day in range(-training_rows, 1)]
+    days += [(f"pool {pool}", day) for pool in range(40) for day in range(1, 16)]
+    rows = [(pool, at(day=day).date(), noise.normal(5, 0.5)) for pool, day in days]
+    found = forecast_apy(frame(spark, "pool string, day date, apy double", rows), "2024-01-01").toPandas()
+    errors = [(found[column] - found.actual_apy).abs().mean() for column in ("predicted_apy", "previous_apy")]
+    assert len(found) > 500 and errors[0] <= 0.97 * errors[1]
 
 
 def test_every_pool_with_a_history_gets_a_probability(spark, awkward_dir):
