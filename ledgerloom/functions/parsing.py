@@ -13,6 +13,11 @@ _MINUTES = r"([01]\d|2[0-3]):[0-5]\d"
 _SECONDS = r":[0-5]\d"
 _FRACTION = r"(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# Any calendar date or date-time, also in basic notation, to the hour only, or with a decimal comma.
+_ANY_NOTATION = (
+    r"(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)"
+    rf"(?:[T ]([01]\d|2[0-3])(?::?([0-5]\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?{_OFFSET}?)?"
+)
 _NUMERAL = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 
@@ -32,18 +37,24 @@ def plain_timestamp(text: str) -> Column:
 
 
 def iso_timestamp(text: str) -> Column:
-    """An ISO 8601 date or date-time. It is UTC unless it has an offset, and a date means midnight."""
-    to_minute = f"{_DATE}[T ]{_MINUTES}"
-    to_second = to_minute + _SECONDS + _FRACTION
-    return F.expr(
-        f"""try_cast(CASE
-            WHEN {_is(text, to_second + _OFFSET)} THEN {text}
-            WHEN {_is(text, to_second)} THEN {text} || 'Z'
-            WHEN {_is(text, to_minute + _OFFSET)} THEN left({text}, 16) || ':00' || substr({text}, 17)
-            WHEN {_is(text, to_minute)} THEN {text} || ':00Z'
-            WHEN {_is(text, _DATE)} THEN {text} || 'T00:00:00Z'
-        END AS timestamp)"""
-    )
+    """An ISO 8601 calendar date or date-time. It is UTC unless it has an offset, and a date means midnight."""
+    return F.expr(iso_timestamp_sql(text))
+
+
+def iso_timestamp_sql(text: str) -> str:
+    """``iso_timestamp`` as expression text. The usual forms are cast as they are, and the others are respelled."""
+
+    def part(group: int, default: str = "00") -> str:
+        return rf"regexp_replace(regexp_extract({text}, r'\A{_ANY_NOTATION}\z', {group}), '^$', '{default}')"
+
+    to_second = f"{_DATE}[T ]{_MINUTES}{_SECONDS}{_FRACTION}"
+    parts = ", ".join([*map(part, (1, 3, 4, 5, 6, 7, 8)), part(9, "Z")])
+    return f"""try_cast(CASE
+        WHEN {_is(text, to_second + _OFFSET)} THEN {text}
+        WHEN {_is(text, to_second)} THEN {text} || 'Z'
+        WHEN {_is(text, _DATE)} THEN {text} || 'T00:00:00Z'
+        WHEN {_is(text, _ANY_NOTATION)} THEN format_string('%s-%s-%sT%s:%s:%s.%s%s', {parts})
+    END AS timestamp)"""
 
 
 def decimal_number(text: str) -> Column:

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs, over, quoted
-from ledgerloom.functions.parsing import iso_timestamp, plain_date
+from ledgerloom.functions.parsing import iso_timestamp, iso_timestamp_sql, plain_date
 from ledgerloom.offchain.runs import run_records
 from ledgerloom.offchain.saved import OPEN_RECORD, cells, latest_results, result_rows
 from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, folder_name, write_folders
+from ledgerloom.plans.scratch import Scratch
+from ledgerloom.storage.folders import folder_name, write_folders
 from ledgerloom.storage.versions import current_version, new_version
 
-CATALOG_SCHEMA = "result_id string, column_no int, source_key string, column_name string, data_type string"
+CATALOG_SCHEMA = """result_id string, column_no int, source_key string, column_name string, data_type string,
+    filled_rows bigint"""
 ROW_NUMBER = "_row_no"
 
 # Column types from narrow to wide, each with the test that all of a column's values must pass.
@@ -25,7 +27,8 @@ _TYPE_TESTS = {
     "decimal(38,0)": r"stored_as RLIKE r'^(BIGINT|DECIMAL\((19|[23]\d),0\))$'",
     "double": "kind = 'number'",
     "date": "as_date IS NOT NULL",
-    "timestamp": "as_time IS NOT NULL",
+    # Eight digits alone are more likely a code than a date.
+    "timestamp": "as_time IS NOT NULL AND length(text) > 8",
     "string": "kind = 'string'",
 }
 
@@ -57,6 +60,7 @@ def infer_catalog(rows: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "min(struct(row_no, key_no)) AS first_seen",
+                "count_if(kind != 'null') AS filled_rows",
                 f"CASE {narrowest} WHEN bool_and(kind = 'null') THEN 'string' ELSE 'variant' END AS data_type",
             )
         )
@@ -71,6 +75,7 @@ def infer_catalog(rows: DataFrame) -> DataFrame:
             "source_key",
             f"if({is_first_of_name}, name, name || '__' || column_no) AS column_name",
             "data_type",
+            "filled_rows",
         )
     )
 
@@ -78,19 +83,22 @@ def infer_catalog(rows: DataFrame) -> DataFrame:
 def write_typed_tables(rows: DataFrame, output_dir: str) -> str:
     """Replace the content of ``output_dir`` with the catalog and a table per result; return its path."""
     spark = rows.sparkSession
+    scratch = Scratch(spark, "result-rows")
+    rows = scratch.save(rows)
+    instant = iso_timestamp_sql("cast(value AS string)")
+    typed = f"if(columns[key].data_type = 'timestamp', coalesce(cast({instant} AS variant), value), value)"
+    record = f"transform_keys(transform_values(record, (key, value) -> {typed}), (key, _) -> columns[key].column_name)"
+    line = f"to_json(map_concat(map('{ROW_NUMBER}', cast(row_no AS variant)), coalesce({record}, map()))) AS line"
     with new_version(spark, output_dir) as path:
         infer_catalog(rows).sortWithinPartitions("result_id").write.parquet(f"{path}/catalog")
-        entries = rows.selectExpr("result_id", "row_no", "explode_outer(record) AS (source_key, value)")
-        named = (
-            lookup(entries, _catalog(spark, path), ["result_id", "source_key"], "left")
-            .selectExpr("*", "if(data_type = 'timestamp', cast(value AS string), NULL) AS time_text")
-            .withColumn("instant", iso_timestamp("time_text"))
-            .withColumn("value", F.expr("coalesce(cast(instant AS variant), value)"))
+        columns = (
+            _catalog(spark, path)
+            .groupBy("result_id")
+            .agg(F.expr("map_from_entries(collect_list(struct(source_key, struct(column_name, data_type)))) AS columns"))
         )
-        record = "map_from_entries(collect_list(struct(column_name, value)) FILTER (WHERE column_name IS NOT NULL))"
-        line = f"to_json(map_concat(map('{ROW_NUMBER}', cast(row_no AS variant)), {record})) AS line"
-        lines = named.groupBy("result_id", "row_no").agg(F.expr(line)).drop("row_no")
+        lines = lookup(rows, columns, ["result_id"], "left").selectExpr("result_id", line)
         write_folders(lines, "result_id", f"{path}/tables")
+    scratch.discard(rows)
     return path
 
 
@@ -106,17 +114,8 @@ def read_typed_table(spark: SparkSession, output_dir: str, result_id: str) -> Da
 
 
 def describe_typed_tables(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The catalog, with each column's number of non-null values as read back from its table."""
-    path = current_version(spark, output_dir)
-    filled = (
-        spark.read.text(f"{path}/tables", recursiveFileLookup=True)
-        .withColumn("result_id", folder_key(FOLDER_OF_FILE))
-        .selectExpr("result_id", f"explode(from_json(value, '{OPEN_RECORD}')) AS (column_name, cell)")
-        .groupBy("result_id", "column_name")
-        .agg(F.expr("count_if(NOT is_variant_null(cell)) AS filled_rows"))
-    )
-    catalog = _catalog(spark, path)
-    return catalog.join(filled, ["result_id", "column_name"], "left").selectExpr(*catalog.columns, "filled_rows")
+    """The current catalog, with each column's number of non-null values."""
+    return _catalog(spark, current_version(spark, output_dir))
 
 
 def _catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the JSON bodies of stored HTTP responses. A bad body becomes null and never fails a job."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,10 @@ RECORD_PATHS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-# Spark stops reading after the first JSON value. Inside this frame, any text that follows it is an error.
-_FRAMED_BODY = """concat('{"content":[', body, '],"complete":true}')"""
+# Spark stops reading after the first JSON value, so a body is parsed inside a frame that must come out intact: one
+# value as its content, and after that the seal and nothing else. A body cannot rebuild a frame whose keys it does not know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_FRAMED_BODY = f"""concat('{{"{_SEAL}":{{"content":[', body, '],"{_SEAL}":[]}}}}')"""
 
 
 def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -43,20 +46,20 @@ def parse_bodies(responses: DataFrame, body_type: str) -> DataFrame:
     A body that fits the type is parsed once, straight into it. One that does not is parsed again without a
     type, so that a single odd field costs that field and not the whole response.
     """
-    frame = f"content array<{body_type}>, complete boolean"
+
+    def content_of(parsed: str) -> str:
+        inner = f"{parsed}.{_SEAL}"
+        intact = f"size({inner}) = 2 AND size({inner}['{_SEAL}']) = 0 AND size({inner}['content']) = 1"
+        return f"if({intact}, get({inner}['content'], 0), NULL)"
+
+    frame = f"{_SEAL} map<string, array<{body_type}>>"
     typed = F.from_json(F.expr(_FRAMED_BODY), f"{frame}, misfit string", _STRICT_JSON)
     untyped = F.try_variant_get(F.expr("try_parse_json(_typed.misfit)"), "$", f"struct<{frame}>")
     return (
         # Filters cannot be pushed through a generator, which would copy the parsing into each of them.
         responses.withColumn("_typed", F.explode(F.array(typed)))
         .withColumn("_untyped", untyped)
-        .selectExpr(
-            "*",
-            """CASE
-                WHEN _typed.misfit IS NULL AND _typed.complete AND size(_typed.content) = 1 THEN _typed.content[0]
-                WHEN _untyped.complete AND size(_untyped.content) = 1 THEN _untyped.content[0]
-            END AS doc""",
-        )
+        .selectExpr("*", f"if(_typed.misfit IS NULL, {content_of('_typed')}, {content_of('_untyped')}) AS doc")
         .drop("_typed", "_untyped")
     )
 

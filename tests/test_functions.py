@@ -69,9 +69,13 @@ def test_iso_timestamps(spark):
         "2024-01-01T10:30+01": at("09:30"),
         "2024-01-01T10:30:00-0530": at("16:00"),
         "2024-01-01T00:30:00+01:00": at("23:30", day=0),
+        "20240101T101500Z": at("10:15"),
+        "20240101": at(),
+        "2024-01-01T10": at("10:00"),
+        "2024-01-01T10:30:15,25": at("10:30:15.250"),
     }
     unreadable = [None, "", "2024", "now", "10:30:00", "2024-02-30", "2024-1-1", "2024-01-01\n", "2024-01-01T25:00:00Z"]
-    unreadable += ["1704067200", "2024-01-01T00:00:00+99:00"]
+    unreadable += ["1704067200", "2024-0101", "20240230", "2024-01-01T00:00:00+99:00"]
     assert apply(spark, iso_timestamp, [*expected, *unreadable]) == expected | dict.fromkeys(unreadable)
 
 
