@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.estimates import addresses, orders
-from ledgerloom.ingest.loads import apply_loads, table_loads
+from ledgerloom.ingest.loads import apply_loads, landed_loads
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.sources.tables import read_table, read_tables
 from ledgerloom.storage.tables import TableStore
@@ -19,7 +19,7 @@ def approx_active_addresses(
     Given the same ``store_dir`` again, it reads only the transfers that have loaded since.
     """
     store = TableStore(spark, store_dir or scratch_path(spark, "address-sketches"))
-    apply_loads(store, table_loads(read_table(spark, data_dir, "token_transfers")), addresses.merge_sketches)
+    apply_loads(store, landed_loads(store, data_dir, "token_transfers"), addresses.merge_sketches)
     return addresses.estimate_active_addresses(store.read(addresses.SKETCHES), frequencies)
 
 

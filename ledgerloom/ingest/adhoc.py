@@ -15,6 +15,7 @@ from ledgerloom.storage.files import Folder
 from ledgerloom.storage.versions import CommitLog
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+_MAY_ORDER = re.compile(r"\b(order|sort|cluster)\b", re.IGNORECASE)
 
 
 def with_network_names(tables: Mapping[str, DataFrame], networks: Iterable[str]) -> dict[str, DataFrame]:
@@ -74,13 +75,15 @@ def run_sql(
 
 
 def read_run(spark: SparkSession, runs_dir: str, run_id: str, ordered: bool = True) -> DataFrame:
-    """The stored result of a complete run. Files keep no order, so ``ordered`` restores the query's by a sort."""
+    """The result of a complete run. Files keep no order, so ``ordered`` restores any that the query has."""
     folder = _run_folder(spark, runs_dir, run_id)
     run = CommitLog(folder).state
     if not run:
         raise KeyError(f"no complete run {run_id} in {runs_dir}")
     stored = spark.read.schema(StructType.fromJson(run["schema"])).parquet(folder.path_of(run["rows"]))
-    return (stored.orderBy("position") if ordered else stored).drop("position").toDF(*run["columns"])
+    if ordered and _MAY_ORDER.search(run["sql"]):
+        stored = stored.orderBy("position")
+    return stored.drop("position").toDF(*run["columns"])
 
 
 def _run_folder(spark: SparkSession, runs_dir: str, run_id: str) -> Folder:

@@ -6,16 +6,18 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.ingest import adhoc, balances, listings, networks, prices, trading, transfers
-from ledgerloom.ingest.loads import LOADS_PER_COMMIT, apply_loads, json_loads, table_loads
+from ledgerloom.ingest.loads import LOADS_PER_COMMIT, apply_loads, json_loads, landed_loads
 from ledgerloom.plans.scratch import scratch_path
-from ledgerloom.sources.responses import of_endpoint
 from ledgerloom.sources.schemas import CHAIN_TABLES
 from ledgerloom.sources.tables import read_checked_table, read_table, read_tables
 from ledgerloom.storage.tables import TableStore
 
 
 def network_tables_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the chain tables by network, and account for the rows that read back."""
+    """Store the chain tables by network and day, and account for the rows that read back.
+
+    The batch jobs over the chain tables accept ``store_dir`` as their data folder.
+    """
     store_dir = store_dir or scratch_path(spark, "networks")
     networks.store_by_network(
         spark, {name: read_checked_table(spark, data_dir, name) for name in CHAIN_TABLES}, store_dir
@@ -62,7 +64,7 @@ def prices_upsert(
 ) -> DataFrame:
     """Keep one current price per token and hour as late prices and revisions load."""
     store = TableStore(spark, store_dir or scratch_path(spark, "prices"))
-    apply_loads(store, table_loads(read_table(spark, data_dir, "prices_hourly")), prices.merge_prices, loads_per_commit)
+    apply_loads(store, landed_loads(store, data_dir, "prices_hourly"), prices.merge_prices, loads_per_commit)
     return store.read(prices.PRICES)
 
 
@@ -70,12 +72,10 @@ def current_balances_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> DataFrame:
     """Bring the holdings snapshot up to date with the balance changes, and revalue it at the newest prices."""
-    snapshot, changes, hourly_prices = read_tables(
-        spark, data_dir, "current_balances", "balance_deltas", "prices_hourly"
-    )
+    snapshot, hourly_prices = read_tables(spark, data_dir, "current_balances", "prices_hourly")
     store = TableStore(spark, store_dir or scratch_path(spark, "holdings"))
     balances.merge_snapshot(store, snapshot)
-    apply_loads(store, table_loads(changes), balances.merge_changes, loads_per_commit)
+    apply_loads(store, landed_loads(store, data_dir, "balance_deltas"), balances.merge_changes, loads_per_commit)
     return balances.revalued_holdings(store, hourly_prices)
 
 
@@ -84,7 +84,7 @@ def dex_stats_refresh(
 ) -> DataFrame:
     """Keep daily trading statistics current as swaps load, correcting earlier days for late ones."""
     store = TableStore(spark, store_dir or scratch_path(spark, "dex-stats"))
-    apply_loads(store, table_loads(read_table(spark, data_dir, "dex_swaps")), trading.merge_swaps, loads_per_commit)
+    apply_loads(store, landed_loads(store, data_dir, "dex_swaps"), trading.merge_swaps, loads_per_commit)
     return trading.daily_stats(store)
 
 
@@ -93,6 +93,6 @@ def pool_listing_history(
 ) -> DataFrame:
     """Fold the daily listings into a history of each pool's project, symbol and stablecoin flag."""
     store = TableStore(spark, store_dir or scratch_path(spark, "pool-listings"))
-    responses = of_endpoint(read_table(spark, data_dir, "yield_responses"), "pools")
-    apply_loads(store, table_loads(responses, "fetched_at", "response_id"), listings.merge_listings, loads_per_commit)
+    loads = landed_loads(store, data_dir, "yield_responses", "fetched_at")
+    apply_loads(store, loads, listings.merge_listings, loads_per_commit)
     return store.read(listings.HISTORY)

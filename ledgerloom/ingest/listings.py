@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import UP_TO_HERE, over
 from ledgerloom.offchain.yields import last_listed
-from ledgerloom.plans.scratch import cached
 from ledgerloom.sources.responses import RECORD_ORDER
 from ledgerloom.storage.merge import KeyedTable, upsert
 from ledgerloom.storage.tables import Table, TableStore, by_hash
@@ -31,20 +30,26 @@ HISTORY = Table(
 def merge_listings(store: TableStore, responses: DataFrame, days: Sequence[date]) -> None:
     """Fold the listings of some days into the history.
 
-    New days simply extend the stored versions. A late listing can split a version, which only the daily records
-    can tell, so then the history is folded from those again.
+    A late listing can split a version, which only the daily records can tell. So the history is cut back to the
+    first of ``days`` and extended by the records from then on. Earlier records are never read.
     """
-    on_time = str(min(days)) > max(store.partitions(DAILY_RECORDS), default="")
-    with cached(last_listed(responses, ["day"], [*_DESCRIPTION, *RECORD_ORDER])) as records:
-        touched = upsert(store, DAILY_RECORDS, records)
+    first = str(min(days))
+
+    def recent_records() -> DataFrame:
+        return store.read(DAILY_RECORDS, [day for day in store.partitions(DAILY_RECORDS) if day >= first])
+
+    counted = recent_records().groupBy("pool").agg(F.expr("collect_list(day) AS days"))
+    _, touched = upsert(store, DAILY_RECORDS, last_listed(responses, ["day"], [*_DESCRIPTION, *RECORD_ORDER]))
     if not touched:
         return
-    spells = store.read(DAILY_RECORDS, touched if on_time else None).selectExpr(
-        "pool", "day AS valid_from", *_DESCRIPTION, "1L AS days_seen"
+    withdrawn = "coalesce(array_size(filter(days, day -> valid_to IS NULL OR day < valid_to)), 0)"
+    earlier = (
+        store.read(HISTORY)
+        .where(f"valid_from < DATE '{first}'")
+        .join(counted, "pool", "left")
+        .selectExpr("pool", "valid_from", *_DESCRIPTION, f"days_seen - {withdrawn} AS days_seen")
     )
-    if on_time:
-        spells = spells.unionByName(store.read(HISTORY).drop("valid_to"))
-    store.replace(HISTORY, _versions(spells))
+    store.replace(HISTORY, _versions(earlier.union(recent_records().selectExpr("pool", "day", *_DESCRIPTION, "1L"))))
 
 
 def _versions(spells: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Daily loads, and applying each of them to a store exactly once."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,11 +10,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import plain_date
 from ledgerloom.functions.periods import Span, utc_day
+from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.tables import table_path
 from ledgerloom.storage.tables import Table, TableStore
 
 LOADS_PER_COMMIT = 31
 LATE_AFTER_HOURS = 24
 
+# The loads that each input file holds. A file is known by its path, its length and when it was modified.
+LANDED_FILES = Table("landed_files", "file string, load date", lambda: F.lit(0))
+_FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time)) AS file"
+
 Merge = Callable[[TableStore, DataFrame, Sequence[date]], None]
 
 
@@ -40,17 +47,41 @@ def _fingerprints(rows: DataFrame, *identity: str) -> dict[date, str]:
     return dict(rows.groupBy("load").agg(F.expr(f"count(*) || ':' || sum(hash({', '.join(identity)}))")).collect())
 
 
-def table_loads(rows: DataFrame, arrived_at: str = "inserted_at", *identity: str) -> Loads:
-    """A landing table as one load per UTC date of ``arrived_at``.
+def _of_days(rows: DataFrame, arrived_at: str, days: Sequence[date]) -> DataFrame:
+    within = rows.where(Span.between(min(days), max(days), "d").covers(arrived_at))
+    return within.withColumn("load", utc_day(arrived_at)).where(among(days))
+
+
+def table_loads(rows: DataFrame, arrived_at: str = "inserted_at") -> Loads:
+    """Any DataFrame as one load per UTC date of ``arrived_at``. All of it is read to tell which loads have changed."""
+    fingerprints = _fingerprints(rows.withColumn("load", utc_day(arrived_at)), *rows.columns)
+    return Loads(fingerprints, lambda days: _of_days(rows, arrived_at, days))
+
+
+def landed_loads(store: TableStore, data_dir: str, name: str, arrived_at: str = "inserted_at") -> Loads:
+    """A table of a data folder as one load per UTC date of ``arrived_at``, found from its file listing.
 
-    Only that column and the ``identity`` columns are read to find out which loads are new or have changed.
+    The store remembers which loads each file holds, so only new or replaced files are opened. A load has changed if
+    its set of files has.
     """
-    dated = rows.withColumn("load", utc_day(arrived_at))
+    spark = store.spark
+    files = spark.read.load(table_path(spark, data_dir, name), format="binaryFile", recursiveFileLookup=True)
+    listing = files.selectExpr("path", _FILE)
 
-    def read(days: Sequence[date]) -> DataFrame:
-        return dated.where(Span.between(min(days), max(days), "d").covers(arrived_at)).where(among(days))
+    def patterns(chosen: DataFrame) -> list[str]:
+        """File names only, no more than Spark's own file index holds in memory."""
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in set(chosen.select("path").collect())]
+
+    def read(paths: Sequence[str]) -> DataFrame:
+        return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
-    return Loads(_fingerprints(dated, arrived_at, *identity), read)
+    if unknown := patterns(listing.join(store.read(LANDED_FILES), "file", "left_anti")):
+        with store.transaction():
+            store.append(LANDED_FILES, read(unknown).select(F.expr(_FILE), utc_day(arrived_at).alias("load")).distinct())
+    dated = listing.join(store.read(LANDED_FILES), "file").where("load IS NOT NULL")
+    return Loads(
+        _fingerprints(dated, "file"), lambda days: _of_days(read(patterns(dated.where(among(days)))), arrived_at, days)
+    )
 
 
 def json_loads(spark: SparkSession, loads_dir: str, schema: str) -> Loads:
@@ -68,7 +99,7 @@ def json_loads(spark: SparkSession, loads_dir: str, schema: str) -> Loads:
         reader = spark.read.schema(f"{schema}, bad_line string, load date").option("basePath", loads_dir)
         return reader.json([f"{loads_dir}/load={day}" for day in days], columnNameOfCorruptRecord="bad_line")
 
-    return Loads(_fingerprints(files, "path", "length"), read)
+    return Loads(_fingerprints(files, "path", "length", "modificationTime"), read)
 
 
 def apply_loads(store: TableStore, loads: Loads, merge: Merge, loads_per_commit: int = LOADS_PER_COMMIT) -> list[date]:

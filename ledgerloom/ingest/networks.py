@@ -1,4 +1,4 @@
-"""The chain tables stored by network, so that one network can be read without the others."""
+"""The chain tables stored by network and day, so that a report skips the files of all others."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -25,11 +25,14 @@ EVENT_TIMES = {
 def store_by_network(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir: str) -> None:
     """Replace the store with ``tables``, all at once. Nothing is shuffled, so the rows keep their order in time."""
 
-    def write(rows: DataFrame, path: str) -> None:
-        rows.withColumn("chain", folder_name(F.col("network"))).write.partitionBy("chain").parquet(path)
+    def write(name: str, rows: DataFrame, path: str) -> None:
+        levels = {"chain": folder_name(F.col("network"))}
+        if name in EVENT_TIMES:
+            levels["day"] = utc_day(EVENT_TIMES[name])
+        rows.withColumns(levels).write.partitionBy(*levels).parquet(f"{path}/{name}")
 
     with new_version(spark, store_dir) as path:
-        side_by_side(spark, [partial(write, rows, f"{path}/{name}") for name, rows in tables.items()])
+        side_by_side(spark, [partial(write, name, rows, path) for name, rows in tables.items()])
 
 
 def read_network_tables(spark: SparkSession, store_dir: str, network: str | None = None) -> dict[str, DataFrame]:
@@ -37,7 +40,7 @@ def read_network_tables(spark: SparkSession, store_dir: str, network: str | None
     path = current_version(spark, store_dir)
     chosen = F.lit(True) if network is None else F.col("chain") == folder_name(F.lit(network))
     return {
-        name: spark.read.schema(f"{schema}, chain string").parquet(f"{path}/{name}").where(chosen).drop("chain")
+        name: spark.read.schema(f"{schema}, chain string").parquet(f"{path}/{name}").where(chosen).drop("chain", "day")
         for name, schema in CHAIN_TABLES.items()
     }
 

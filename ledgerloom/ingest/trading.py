@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import utc_day
-from ledgerloom.ingest.loads import among, is_restatement
+from ledgerloom.ingest.loads import among
 from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.onchain.trading import (
     ORDER_STATISTICS,
@@ -34,9 +34,13 @@ _TOKEN_DAY = (*TOKEN, "day")
 def merge_swaps(store: TableStore, rows: DataFrame, days: Sequence[date]) -> None:
     """Add the swaps of some loads to the statistics, rewriting only the days on which they took place."""
     swaps = rows.withColumn("day", utc_day("block_timestamp"))
-    touched = DAILY_STATS.partitions_of(swaps)
-    if is_restatement(store, days):
-        touched |= DAILY_STATS.partitions_of(_shares(store.read(DAILY_STATS)).where(among(days)))
+    days_of_load = dict(swaps.groupBy("load").agg(F.expr("collect_set(string(day))")).collect())
+    touched = set()
+    for load in days:
+        # The days that a load reached before must lose its share, even if it no longer reaches them.
+        entry, reached = f"days of {load}", sorted(days_of_load.get(load, []))
+        touched.update(store.progress.get(entry, []), reached)
+        store.progress[entry] = reached
     kept = _shares(store.read(DAILY_STATS, touched)).where(f"NOT {among(days)}")
     added = summarize_orders(orders(swaps), [*_TOKEN_DAY, "load"]).selectExpr(*kept.columns)
     shares = f"sort_array(collect_list(struct(load, {', '.join(ORDER_TOTALS)}))) AS shares"

@@ -9,17 +9,16 @@ from ledgerloom.ingest.loads import quarantine, quarantine_table
 from ledgerloom.plans.scratch import cached
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.storage.merge import KeyedTable, upsert
-from ledgerloom.storage.tables import TableStore, by_day
+from ledgerloom.storage.tables import TableStore, by_hash
 
 TRANSFERS = KeyedTable(
     "transfers",
     SCHEMAS["token_transfers"],
-    by_day("block_timestamp"),
+    # Not by day: a chain reorganization can put a transaction into a block of another one.
+    by_hash("tx_hash", "network", "event_index"),
     key=("tx_hash", "network", "event_index"),
     precedence="""inserted_at DESC, amount_usd DESC NULLS LAST, block_timestamp DESC, contract_address DESC,
         block_number, symbol, from_address, to_address, origin_from_address, origin_to_address, raw_amount, amount""",
-    # A chain reorganization can put a transaction into a block of another day.
-    rows_can_move=True,
 )
 QUARANTINE = quarantine_table(f"{SCHEMAS['token_transfers']}, bad_line string")
 

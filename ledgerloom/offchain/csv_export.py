@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.offchain.saved import cells, latest_results, result_rows
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, write_folders
 from ledgerloom.storage.versions import new_version
 
@@ -36,6 +37,8 @@ def _with_headers(results: DataFrame) -> DataFrame:
 def export_csv(results: DataFrame, export_dir: str) -> str:
     """Replace the export in ``export_dir`` with a UTF-8 file per result that has a column; return its path.
 
+    The files are ``<path>/query_num=<number>/part-*.csv``, and the path is also logged.
+
     Columns are in order of first appearance. Text is always quoted, nested values are written as JSON, and null
     or absent values are empty. A failed write raises and leaves the earlier export current.
     """
@@ -46,6 +49,7 @@ def export_csv(results: DataFrame, export_dir: str) -> str:
     files = _with_headers(results).selectExpr("query_num", rf"concat_ws('\n', {header_line}, {lines}) AS content")
     with new_version(results.sparkSession, export_dir) as path:
         write_folders(files, "query_num", path)
+        Folder(results.sparkSession, path).change_suffixes("*/part-*", ".txt", ".csv")
     return path
 
 

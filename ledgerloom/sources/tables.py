@@ -1,8 +1,13 @@
-"""Input tables in a data folder, where ``<name>.parquet`` is one Parquet file or a folder of them."""
+"""Input tables in a data folder, where ``<name>.parquet`` is one Parquet file or a folder of them.
+
+The store that ``network_tables_load`` writes serves as a data folder for the chain tables too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.storage.files import Folder
+from ledgerloom.storage.versions import CommitLog
 
 FILES_PER_BATCH = 10_000
 
@@ -15,9 +20,17 @@ def _path(data_dir: str, entry: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{entry}"
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's files are."""
+    version = CommitLog(Folder(spark, data_dir)).state.get("version")
+    return _path(data_dir, f"{version}/{name}" if version else f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, f"{name}.parquet"))
+    path = table_path(spark, data_dir, name)
+    # The folder levels of a store repeat what its rows say, and must not become columns.
+    return spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=not path.endswith(".parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,7 +41,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, but a missing or wrongly typed column is an error at once. Extra columns are ignored."""
     table = read_table(spark, data_dir, name)
-    found = dict(spark.read.parquet(_path(data_dir, f"{name}.parquet")).dtypes)
+    found = dict(spark.read.parquet(table_path(spark, data_dir, name)).dtypes)
     problems = [
         f"{column} should be {declared} but is {found.get(column, 'missing')}"
         for column, declared in table.dtypes

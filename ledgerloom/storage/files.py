@@ -46,6 +46,13 @@ class Folder:
             self.remove(draft)
             raise FileExistsError(f"{self.path_of(name)} was created by another writer")
 
+    def change_suffixes(self, pattern: str, old: str, new: str) -> None:
+        """Rename the files that match ``pattern`` followed by ``old``, which the caller has just written."""
+        for status in self._files.globStatus(self._locate(pattern + old)):
+            path = status.getPath()
+            if not self._files.rename(path, self._hadoop_path(path.toString().removesuffix(old) + new)):
+                raise OSError(f"could not rename {path.toString()}")
+
     def remove(self, name: str) -> None:
         """Remove an entry that the caller created."""
         self._files.delete(self._locate(name), True)

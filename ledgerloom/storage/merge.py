@@ -11,32 +11,22 @@ from ledgerloom.storage.tables import Table, TableStore
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """A table with one row per ``key``: the first by the ``ORDER BY`` list ``precedence``.
-
-    ``rows_can_move`` says that the key does not settle the partition, so a correction can change it.
-    """
+    """One row per ``key``: the first by the ``ORDER BY`` list ``precedence``. The key settles the partition."""
 
     key: tuple[str, ...]
     precedence: str
-    rows_can_move: bool = False
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key."""
         return top_k(rows, self.key, self.precedence, 1).drop("rank")
 
 
-def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> set[str]:
-    """Merge ``rows`` into ``table``, rewriting only the partitions that they touch, and name those."""
-    touched = table.partitions_of(rows)
-    if not touched:
-        return touched
-    elsewhere = set(store.partitions(table)) - touched
-    if table.rows_can_move and elsewhere:
-        keys = rows.selectExpr(*table.key).distinct()
-        touched |= table.partitions_of(store.read(table, elsewhere).join(keys, list(table.key), "left_semi"))
-    stored = store.read(table, touched)
-    store.replace(table, table.fold(stored.union(rows.selectExpr(*stored.columns))), touched)
-    return touched
+def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Append the winners among ``rows``, and return them and their partitions.
+
+    Nothing stored is read or rewritten for it: they meet their rivals when the table is read or compacted.
+    """
+    return store.append(table, table.fold(rows.selectExpr(*table.columns())))
 
 
 def insert_unseen(store: TableStore, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
@@ -47,6 +37,6 @@ def insert_unseen(store: TableStore, table: Table, rows: DataFrame) -> tuple[Dat
     unseen = rows.selectExpr(*table.columns()).distinct()
     if store.partitions(table):
         # Narrowed by a semi-join first, the stored rows need no shuffle when the new ones are few.
-        seen = lookup(store.read(table, table.partitions_of(rows)), unseen, unseen.columns, "left_semi")
+        seen = lookup(store.read(table, store.partitions_of(table, rows)), unseen, unseen.columns, "left_semi")
         unseen = lookup(unseen, seen, unseen.columns, "left_anti")
     return store.append(table, unseen)

@@ -2,11 +2,13 @@
 
 import copy
 import posixpath
+import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from ledgerloom.functions.periods import utc_day
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.versions import CommitLog
 
+# A new store takes its number of hash buckets from this session setting, and keeps it.
+BUCKETS_SETTING = "spark.ledgerloom.store.buckets"
 HASH_BUCKETS = 16
 MAX_APPENDS = 16
 RETAINED_COMMITS = 8
@@ -33,9 +37,23 @@ def by_month(timestamp: str) -> Partitioner:
     return lambda: F.trunc(utc_day(timestamp), "month")
 
 
+@dataclass(frozen=True)
+class _Hashed:
+    columns: tuple[str, ...]
+
+    def __call__(self) -> Column:
+        return F.xxhash64(*self.columns)
+
+
 def by_hash(*columns: str) -> Partitioner:
-    """A fixed number of partitions, for tables without a time. A large partition is written as many files."""
-    return lambda: F.expr(f"pmod(xxhash64({', '.join(columns)}), {HASH_BUCKETS})")
+    """One partition per hash bucket of the store, for tables without a time. A large one is written as many files."""
+    return _Hashed(columns)
+
+
+def _tier(name: str) -> int:
+    """How many compactions lie behind a folder."""
+    marked = re.search(r"-tier(\d+)/", name)
+    return int(marked[1]) if marked else 0
 
 
 @dataclass(frozen=True)
@@ -50,10 +68,6 @@ class Table:
         """The column names, in order."""
         return StructType.fromDDL(self.schema).names
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into: at most one per calendar day or hash bucket."""
-        return {str(row[0]) for row in rows.select(self.partitioner()).distinct().collect()}
-
     def fold(self, rows: DataFrame) -> DataFrame:
         """What rows that were appended separately amount to. In a plain table, they all stay."""
         return rows
@@ -90,7 +104,7 @@ class TableStore:
         """Commit the block's changes if it succeeds. Reads within the block see them already."""
         try:
             yield
-            commit = self._log.commit({"tables": self._tables, "progress": self.progress})
+            commit = self._log.commit({"tables": self._tables, "progress": self.progress, "buckets": self.buckets})
             self._expire(commit)
         finally:
             self._load_committed_state()
@@ -99,6 +113,10 @@ class TableStore:
         """The partitions of a table that have rows, each with the subfolders that hold them."""
         return self._tables.setdefault(table.name, {})
 
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` would fall into: at most one per calendar day or hash bucket."""
+        return {str(row[0]) for row in rows.select(self._partition(table)).distinct().collect()}
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions, with any appends folded in. It is empty at first."""
         wanted = [names for key, names in self.partitions(table).items() if partitions is None or key in partitions]
@@ -106,6 +124,11 @@ class TableStore:
         fragments = [name for names in wanted if len(names) > 1 for name in names]
         return compact.union(table.fold(self._scan(table, fragments))) if fragments else compact
 
+    def read_unfolded(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but with every append as it is, for a caller that wants to fold only a few of the rows."""
+        wanted = [names for key, names in self.partitions(table).items() if partitions is None or key in partitions]
+        return self._scan(table, [name for names in wanted for name in names])
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows``, which may be read from them, in the place of ``partitions`` (default: the whole table)."""
         if partitions is not None and not partitions:
@@ -118,11 +141,10 @@ class TableStore:
     def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Add ``rows``, folded already, without reading what is stored. Returns them and their partitions.
 
-        Only once many appends have fragmented a partition is it folded and rewritten.
+        Once a partition has many appends, those are folded into one of the next tier, and so on. Older tiers are left
+        alone meanwhile, so a row is rewritten only logarithmically often as the table grows.
         """
-        fragmented = [partition for partition, names in self.partitions(table).items() if len(names) >= MAX_APPENDS]
-        if fragmented:
-            self.replace(table, self.read(table, fragmented), fragmented)
+        self._compact(table)
         added = self._write(table, rows)
         return self._scan(table, added.values()), set(added)
 
@@ -136,14 +158,30 @@ class TableStore:
         parts = [part for write in writes if write in in_use for part in self._parts_of(write).values()]
         return [self.folder.path_of(name) for name in writes + parts if name not in in_use]
 
+    def _partition(self, table: Table) -> Column:
+        value = table.partitioner()
+        return F.pmod(value, self.buckets) if isinstance(table.partitioner, _Hashed) else value
+
+    def _compact(self, table: Table) -> None:
+        stored = self.partitions(table)
+        for tier in count():
+            peers = {key: [name for name in names if _tier(name) == tier] for key, names in stored.items()}
+            full = {key: names for key, names in peers.items() if len(names) >= MAX_APPENDS}
+            if not full:
+                return
+            for key, names in full.items():
+                stored[key] = [name for name in stored[key] if name not in names]
+            fragments = [name for names in full.values() for name in names]
+            self._write(table, table.fold(self._scan(table, fragments)), tier + 1)
+
     def _scan(self, table: Table, names: Collection[str]) -> DataFrame:
         if not names:
             return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{table.schema}>>)) LIMIT 0")
         return self.spark.read.schema(table.schema).parquet(*map(self.folder.path_of, names))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        name = f"{table.name}/{uuid.uuid4().hex}"
-        content = rows.selectExpr(*table.columns()).withColumn("part", table.partitioner())
+    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> dict[str, str]:
+        name = f"{table.name}/{uuid.uuid4().hex}-tier{tier}"
+        content = rows.selectExpr(*table.columns()).withColumn("part", self._partition(table))
         content.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder.path_of(name))
         added = self._parts_of(name)
         for partition, subfolder in added.items():
@@ -162,7 +200,9 @@ class TableStore:
     def _load_committed_state(self) -> None:
         state = copy.deepcopy(self._log.state)
         self._tables: dict[str, dict[str, list[str]]] = state.get("tables", {})
-        self.progress: dict[str, int | str] = state.get("progress", {})
+        self.progress: dict[str, int | str | list[str]] = state.get("progress", {})
+        configured = int(self.spark.conf.get(BUCKETS_SETTING, str(HASH_BUCKETS)))
+        self.buckets: int = state.get("buckets", HASH_BUCKETS) if state else configured
 
     def _expire(self, commit: str) -> None:
         """Remove what this object wrote and no recent commit refers to; readers of those commits can finish."""

@@ -1,5 +1,7 @@
 """Outputs that are replaced as a whole: every run writes a new version, and the last finished one is current."""
 
+import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,6 +52,7 @@ def new_version(spark: SparkSession, output_dir: str) -> Iterator[str]:
     name = f"v{log.number + 1:06d}-{uuid.uuid4().hex[:12]}"
     yield folder.path_of(name)
     log.commit({"version": name})
+    logging.getLogger(__name__).info("published %s", folder.path_of(name))
 
 
 def current_version(spark: SparkSession, output_dir: str) -> str:
@@ -61,6 +64,14 @@ def current_version(spark: SparkSession, output_dir: str) -> str:
     return folder.path_of(state["version"])
 
 
+def stale_versions(spark: SparkSession, output_dir: str) -> list[str]:
+    """The superseded and unfinished versions, for a retention job to remove while nothing is writing there."""
+    folder = Folder(spark, output_dir)
+    current = CommitLog(folder).state.get("version")
+    versions = [name for name in folder.names_in("") if re.fullmatch(r"v\d{6,}-[0-9a-f]{12}", name)]
+    return [folder.path_of(name) for name in versions if name != current]
+
+
 def publish(rows: DataFrame, output_dir: str, file_format: str = "parquet") -> str:
     """Make ``rows`` the current version of ``output_dir`` as ``parquet``, ``json`` or ``csv``; return its path."""
     if file_format not in WRITE_OPTIONS:

@@ -1,4 +1,9 @@
-"""Live hourly inflows and outflows per wallet, from a feed of transfers and a feed of swaps."""
+"""Live hourly inflows and outflows per wallet, from a feed of transfers and a feed of swaps.
+
+Either feed may be ahead by any margin, so no search of the past at the time of a batch could be bounded. Instead, a
+batch only appends its flows and its swaps to one table that is partitioned by transaction. A swap cancels the flows
+of its transaction when the table is read or compacted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,57 +12,39 @@ from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import Frequency
 from ledgerloom.onchain.flows import signed_legs, swap_transactions, valued, without_swaps
 from ledgerloom.onchain.keys import TRANSACTION
-from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day, by_hash
-from ledgerloom.streaming.runner import feed_rows, merged_feeds
-
+from ledgerloom.storage.tables import SummaryTable, TableStore, by_hash
 
-def _add_up(flows: DataFrame) -> DataFrame:
-    totals = exprs("sum(transfers) AS transfers", "sum(amount_usd) AS amount_usd")
-    return flows.groupBy("network", "wallet", "dt", "transaction_type").agg(*totals)
+_FLOW = ("wallet", "dt", "transaction_type")
 
 
-def _flows_of(transfers: DataFrame) -> DataFrame:
-    return _add_up(signed_legs(transfers).withColumns({"transfers": F.lit(1), "amount_usd": F.col("signed_usd")}))
+def _settle(entries: DataFrame) -> DataFrame:
+    swaps = swap_transactions(entries.where("is_swap")).withColumn("is_swap", F.lit(True))
+    return without_swaps(entries.where("NOT is_swap"), swaps).unionByName(swaps, allowMissingColumns=True)
 
 
-SWAP_HASHES = Table("swap_hashes", "tx_hash string, network string", by_hash("network"))
-COUNTED = Table(
-    "counted_transfers",
-    "tx_hash string, network string, dt timestamp, from_address string, to_address string, amount_usd double",
-    by_day("dt"),
-)
-HOURLY_FLOWS = SummaryTable(
-    "hourly_flows",
-    "network string, wallet string, dt timestamp, transaction_type string, transfers bigint, amount_usd double",
-    by_day("dt"),
-    combine=_add_up,
+FLOWS = SummaryTable(
+    "flows",
+    """tx_hash string, network string, is_swap boolean,
+        wallet string, dt timestamp, transaction_type string, amount_usd double""",
+    by_hash(*TRANSACTION),
+    combine=_settle,
 )
 
 
 def flow_feed(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
-    """What the flows need of the two streams, as one."""
-    hourly = valued(transfers).withColumn("dt", Frequency.HOUR.truncate("block_timestamp"))
-    return merged_feeds(
-        transfers=hourly.selectExpr(*TRANSACTION, "dt", "from_address", "to_address", "amount_usd"),
-        swaps=swaps.selectExpr(*TRANSACTION),
+    """The two streams as one, with the columns of ``FLOWS``."""
+    legs = signed_legs(valued(transfers).withColumn("dt", Frequency.HOUR.truncate("block_timestamp")))
+    return legs.selectExpr(*TRANSACTION, "false AS is_swap", *_FLOW, "signed_usd AS amount_usd").unionByName(
+        swaps.selectExpr(*TRANSACTION, "true AS is_swap"), allowMissingColumns=True
     )
 
 
 def update_wallet_flows(store: TableStore, batch: DataFrame) -> None:
-    """Count the new transfers that no swap has claimed, and take back the old ones that a new swap claims.
-
-    Either may come first by any margin, so the stored hashes are searched in full, though only the hashes. A day
-    that loses a transfer is summed afresh: subtracting from a floating-point total would leave a residue.
-    """
-    transfers = feed_rows(batch, "transfers")
-    swaps, _ = store.append(SWAP_HASHES, swap_transactions(feed_rows(batch, "swaps")))
-
-    claimed_days = COUNTED.partitions_of(lookup(store.read(COUNTED), swaps, TRANSACTION, "left_semi"))
-    if claimed_days:
-        store.replace(COUNTED, without_swaps(store.read(COUNTED, claimed_days), swaps), claimed_days)
-        store.replace(HOURLY_FLOWS, _flows_of(store.read(COUNTED, claimed_days)), claimed_days)
-
-    claims = lookup(store.read(SWAP_HASHES), transfers.selectExpr(*TRANSACTION).distinct(), TRANSACTION, "left_semi")
-    counted, _ = store.append(COUNTED, without_swaps(transfers, claims))
-    store.append(HOURLY_FLOWS, _flows_of(counted))
+    """Append a micro-batch, without the flows that its own swaps cancel."""
+    store.append(FLOWS, FLOWS.fold(batch))
+
+
+def hourly_flows(store: TableStore) -> DataFrame:
+    """The stored flows that no swap has cancelled, per wallet, hour and direction."""
+    totals = exprs("count(*) AS transfers", "sum(amount_usd) AS amount_usd")
+    return store.read(FLOWS).where("NOT is_swap").groupBy("network", *_FLOW).agg(*totals)

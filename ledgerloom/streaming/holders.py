@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import exprs
-from ledgerloom.onchain.keys import HOLDER
+from ledgerloom.onchain.keys import CONTRACT, HOLDER, TOKEN
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.merge import KeyedTable, upsert
-from ledgerloom.storage.tables import Table, TableStore, by_hash
+from ledgerloom.storage.tables import TableStore, by_hash
 from ledgerloom.streaming.runner import feed_rows, merged_feeds
 
 BALANCES = KeyedTable(
@@ -20,15 +20,17 @@ BALANCES = KeyedTable(
 PRICES = KeyedTable(
     "prices",
     "network string, token_address string, price_hour timestamp, inserted_at timestamp, price double",
-    by_hash("network"),
+    by_hash(*TOKEN),
     key=("token_address", "network"),
     precedence="price_hour DESC, inserted_at DESC, price DESC",
 )
-HOLDER_VALUES = Table(
+HOLDER_VALUES = KeyedTable(
     "holder_values",
     """network string, user_address string, holdings bigint, unpriced_holdings bigint, value_usd double,
-        block_number bigint""",
+        block_number bigint, revision bigint""",
     by_hash(*HOLDER),
+    key=HOLDER,
+    precedence="revision DESC",
 )
 
 
@@ -37,14 +39,31 @@ def holder_feed(balance_deltas: DataFrame, prices: DataFrame) -> DataFrame:
     return merged_feeds(balances=balance_deltas.where("current_bal IS NOT NULL"), prices=prices.where("price > 0"))
 
 
+def _quotes(prices: DataFrame) -> DataFrame:
+    return prices.selectExpr("network", "token_address AS contract_address", "price")
+
+
 def update_holder_values(store: TableStore, batch: DataFrame) -> None:
-    """Take in the newest balances and prices, and revalue the holders that they can affect."""
-    moved = upsert(store, BALANCES, feed_rows(batch, "balances"))
-    repriced = upsert(store, PRICES, feed_rows(batch, "prices"))
-    buckets = None if repriced else moved
-    prices = store.read(PRICES).selectExpr("network", "token_address AS contract_address", "price")
+    """Append the new balances and winning prices, and a new value for each holder that they affect.
+
+    Nothing stored is rewritten, and a price that is stale already adds nothing at all.
+    """
+    in_force = store.read(PRICES)
+    offered = feed_rows(batch, "prices").selectExpr(*in_force.columns)
+    winners, repriced = store.append(PRICES, PRICES.fold(in_force.union(offered)).subtract(in_force))
+    changes, moved = upsert(store, BALANCES, feed_rows(batch, "balances"))
+    if not repriced and not moved:
+        return
+
+    # Superseded balances are folded away only after the affected holders have been picked out.
+    balances = store.read_unfolded(BALANCES, None if repriced else moved)
+    new_quotes = _quotes(winners).subtract(_quotes(in_force)).drop("price")
+    exposed = lookup(balances, new_quotes, CONTRACT, "left_semi")
+    affected = exposed.union(changes).selectExpr(*HOLDER).distinct()
+    current = BALANCES.fold(lookup(balances, affected, HOLDER, "left_semi"))
+    store.progress["revision"] = store.progress.get("revision", 0) + 1
     values = (
-        lookup(store.read(BALANCES, buckets), prices, ["contract_address", "network"], "left")
+        lookup(current, _quotes(store.read(PRICES)), CONTRACT, "left")
         .groupBy(*HOLDER)
         .agg(
             *exprs(
@@ -55,4 +74,4 @@ def update_holder_values(store: TableStore, batch: DataFrame) -> None:
             )
         )
     )
-    store.replace(HOLDER_VALUES, values, buckets)
+    store.append(HOLDER_VALUES, values.selectExpr("*", f"{store.progress['revision']}L AS revision"))

@@ -48,7 +48,7 @@ def stream_wallet_flows(
 ) -> DataFrame:
     """Live hourly non-swap inflows and outflows per wallet, whichever of the two feeds is ahead."""
     feed = flows.flow_feed(stream_table(spark, data_dir, "token_transfers"), stream_table(spark, data_dir, "dex_swaps"))
-    return _follow(feed, flows.update_wallet_flows, store_dir, every).read(flows.HOURLY_FLOWS)
+    return flows.hourly_flows(_follow(feed, flows.update_wallet_flows, store_dir, every))
 
 
 def stream_holder_values(
@@ -58,7 +58,7 @@ def stream_holder_values(
     feed = holders.holder_feed(
         stream_table(spark, data_dir, "balance_deltas"), stream_table(spark, data_dir, "prices_hourly")
     )
-    return _follow(feed, holders.update_holder_values, store_dir, every).read(holders.HOLDER_VALUES)
+    return _follow(feed, holders.update_holder_values, store_dir, every).read(holders.HOLDER_VALUES).drop("revision")
 
 
 def stream_token_prices(

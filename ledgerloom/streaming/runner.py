@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.plans.scratch import cached
 from ledgerloom.storage.tables import TableStore
 
 Update = Callable[[TableStore, DataFrame], None]
@@ -27,7 +28,7 @@ def apply_once(store: TableStore, update: Update, batch: DataFrame, batch_id: in
     """Commit a micro-batch together with its id. Spark replays the last one after a stop, and that is skipped."""
     if batch_id <= store.progress.get("batch", -1):
         return
-    with store.transaction():
+    with cached(batch), store.transaction():
         update(store, batch)
         store.progress["batch"] = batch_id
 

@@ -2,7 +2,10 @@
 
 import json
 import math
+import os
 import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from itertools import count
@@ -65,6 +68,23 @@ def land(data_dir: Path, name: str, rows: list[dict] | pa.Table) -> None:
     draft.rename(folder / f"part-{next(_ids):06d}.parquet")
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, so that reading any of them fails. A listing sees no change."""
+
+    def overwrite(file: Path, content: bytes) -> None:
+        before = file.stat()
+        file.write_bytes(content)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        overwrite(file, bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        overwrite(file, content)
+
+
 def response(endpoint: str, subject: str, body: object, **columns: object) -> dict:
     """A stored response, later than all made before it. A body that is not text is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)

@@ -1,6 +1,7 @@
 """Loads can come in any order, twice, or be interrupted; and SQL can be run over the stored tables."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -11,11 +12,11 @@ import pytest
 from pyspark.errors import ParseException
 
 from ledgerloom.catalog import statements
-from ledgerloom.ingest import adhoc, jobs, networks, prices, trading, transfers
+from ledgerloom.ingest import adhoc, balances, jobs, networks, prices, trading, transfers
 from ledgerloom.ingest.loads import apply_loads, table_loads
 from ledgerloom.sources.tables import SchemaMismatch, read_checked_table, read_table
 from ledgerloom.storage.tables import TableStore
-from tests.support import arrow_table, as_tuples, assert_matches_sql, assert_rows, at, land, table
+from tests.support import arrow_table, as_tuples, assert_matches_sql, assert_rows, at, land, table, unreadable
 
 ARRIVALS = {
     "prices_upsert": ("prices_hourly", "inserted_at"),
@@ -82,6 +83,37 @@ def test_a_load_that_has_changed_restates_its_share(spark, tmp_path):
     assert_rows(trading.daily_stats(store).selectExpr("day(day)", "buy_orders"), [(2, 3), (3, 1)])
 
 
+def test_a_corrected_file_is_merged_again_and_a_known_one_is_never_opened(spark, tmp_path):
+    def volumes() -> list[tuple]:
+        return sorted(as_tuples(jobs.dex_stats_refresh(spark, str(tmp_path), str(tmp_path / "store")).select("buying_volume")))
+
+    land(tmp_path, "dex_swaps", [buy(1, 1, 10.0)])
+    assert volumes() == [(10.0,)]
+    (file,) = tmp_path.glob("dex_swaps.parquet/*")
+    pq.write_table(arrow_table("dex_swaps", [buy(1, 1, 99.0)]), file)
+    os.utime(file, (2e9, 2e9))
+    assert volumes() == [(99.0,)]
+    with unreadable([file]):
+        assert volumes() == [(99.0,)]
+        land(tmp_path, "dex_swaps", [buy(2, 2, 5.0)])
+        assert volumes() == [(5.0,), (99.0,)]
+
+
+def test_a_small_load_neither_reads_nor_rewrites_the_stored_holdings(spark, tmp_path):
+    def load(day: int, holders: int) -> None:
+        change = {"current_bal": float(day), "block_number": day, "inserted_at": at(day=day)}
+        rows = table(spark, "balance_deltas", [change | {"user_address": f"w{number}"} for number in range(holders)])
+        apply_loads(store, table_loads(rows), balances.merge_changes)
+
+    store = TableStore(spark, str(tmp_path))
+    load(1, 2000)
+    before = set(store.read(balances.HOLDINGS).inputFiles())
+    with unreadable(tmp_path.glob("holdings/*/*/*.parquet")):
+        load(2, 100)
+    assert before < set(store.read(balances.HOLDINGS).inputFiles())
+    assert_rows(store.read(balances.HOLDINGS).groupBy("current_bal").count(), [(1.0, 1900), (2.0, 100)])
+
+
 def test_bad_prices_are_quarantined_once_and_replace_nothing(spark, tmp_path):
     store_dir = str(tmp_path / "store")
     for day, price in [(1, 2.0), (2, 0.0), (2, None)]:
@@ -122,7 +154,8 @@ def test_a_correction_wins_even_if_it_moves_a_transfer_to_another_day(spark, tmp
     store_dir = str(tmp_path / "store")
     for day in order:
         write_load(tmp_path / "loads", day, *loads[day])
-        jobs.transfers_merge(spark, str(tmp_path / "loads"), store_dir)
+        with unreadable(tmp_path.glob("store/transfers/*/*/*.parquet")):
+            jobs.transfers_merge(spark, str(tmp_path / "loads"), store_dir)
     store = TableStore(spark, store_dir)
     assert_rows(
         store.read(transfers.TRANSFERS).select("tx_hash", "block_timestamp", "amount_usd", "symbol"),
@@ -134,13 +167,18 @@ def test_a_correction_wins_even_if_it_moves_a_transfer_to_another_day(spark, tmp
 def test_one_network_is_read_from_its_own_files_after_loading_twice(spark, awkward_dir, tmp_path):
     for _ in range(2):
         jobs.network_tables_load(spark, awkward_dir, str(tmp_path))
-    for damaged in tmp_path.glob("*/dex_swaps/chain=north/*.parquet"):
+    for damaged in tmp_path.glob("*/dex_swaps/chain=north/day=*/*.parquet"):
         damaged.write_text("made up for the test: unreadable")
     for network in ("süd/2", ""):
         expected = [row for row in as_tuples(read_table(spark, awkward_dir, "dex_swaps")) if row[1] == network]
         assert_rows(networks.read_network_tables(spark, str(tmp_path), network)["dex_swaps"], expected)
 
 
+def test_the_network_store_serves_as_a_data_folder(spark, awkward_dir, tmp_path):
+    jobs.network_tables_load(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(jobs.adhoc_sql_run(spark, str(tmp_path)), statements()["network_overview"], awkward_dir)
+
+
 def test_a_missing_or_wrongly_typed_column_is_an_error(spark, tmp_path):
     rows = arrow_table("prices_hourly", [{"token_address": "a"}]).drop_columns(["symbol", "price"])
     land(tmp_path, "prices_hourly", rows.append_column("price", pa.array(["1.5"])))

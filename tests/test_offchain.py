@@ -1,6 +1,7 @@
 """Arguments, side outputs and odd bodies of the jobs over stored responses. All bodies are made up for the tests."""
 
 import csv
+import json
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -27,6 +28,8 @@ def result(endpoint: str, subject: str, *rows: object, **columns: object) -> dic
 def test_a_body_cut_off_anywhere_or_followed_by_anything_is_unusable(spark):
     body = '{"data":[{"pool":"a]}","apy":1.5},{"nested":{"list":[1,{}]}}],"status":"ok"}'
     damaged = [body[:length] for length in range(len(body))] + [body + tail for tail in ("x", "}", "]}", ",1", body)]
+    forgeries = ('],"x":[1', '],"complete":true} <html>', '],"x":[]}} <html>', '],"x":[]},"y":{"z":[1', '],"content":[{}')
+    damaged += [body + tail for tail in forgeries]
     responses = table(spark, "yield_responses", [response("pools", "all", text) for text in [*damaged, f" {body}\n"]])
     assert_rows(usable(responses, "pools", yields.LISTING).select("body"), [(f" {body}\n",)])
     assert_rows(quality.judge_responses(responses).select("reason"), [("malformed",)] * len(damaged) + [(None,)])
@@ -76,7 +79,7 @@ def test_exports_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
     def export(*responses):
         export_csv(saved.latest_results(table(spark, "query_responses", list(responses))), str(tmp_path))
         exported = {}
-        for file in Path(current_version(spark, str(tmp_path))).glob("query_num=*/part-*"):
+        for file in Path(current_version(spark, str(tmp_path))).glob("query_num=*/*.csv"):
             with file.open(encoding="utf-8", newline="") as lines:
                 exported[file.parent.name] = list(csv.reader(lines))
         return exported
@@ -137,11 +140,14 @@ def test_each_result_becomes_its_own_typed_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_typed_tables_lose_no_value(spark, request, tables):
+def test_typed_tables_lose_no_value(spark, request, tmp_path, tables):
     data_dir, filled = request.getfixturevalue(tables), Counter()
     for query, _, key, kind, *_ in expected_rows("latest_saved_result", data_dir):
         filled[f"saved-{query}", key] += kind != "null"
-    catalog = jobs.result_typed_tables(spark, data_dir).where("startswith(result_id, 'saved-')")
+    catalog = jobs.result_typed_tables(spark, data_dir, str(tmp_path)).where("startswith(result_id, 'saved-')")
+    lines = [line for file in tmp_path.glob("*/tables/*=saved-*/part-*") for line in file.read_bytes().splitlines()]
+    written = sum(value is not None for line in lines for value in json.loads(line).values())
+    assert written - len(lines) == filled.total()
     assert_rows(
         catalog.select("result_id", "source_key", "filled_rows"), [(*column, rows) for column, rows in filled.items()]
     )

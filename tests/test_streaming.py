@@ -13,7 +13,7 @@ from ledgerloom.sources.tables import stream_table
 from ledgerloom.storage import tables
 from ledgerloom.storage.tables import TableStore
 from ledgerloom.streaming import activity, jobs, prices, runner, trading
-from tests.support import assert_matches_sql, assert_rows, at, land, table
+from tests.support import assert_matches_sql, assert_rows, at, land, table, unreadable
 
 FEEDS = {
     "stream_dex_stats": ["dex_swaps"],
@@ -109,7 +109,24 @@ def test_a_late_swap_takes_its_transfers_back_without_a_residue(spark, tmp_path)
     store_dir = str(tmp_path / "store")
     assert jobs.stream_wallet_flows(spark, str(tmp_path), store_dir).count() == 2
     land(tmp_path, "dex_swaps", [{"tx_hash": "swap", "block_timestamp": at(day=400)}])
-    assert_rows(jobs.stream_wallet_flows(spark, str(tmp_path), store_dir), [("net", "w", at(), "inflow", 1, 0.1)])
+    with unreadable(tmp_path.glob("store/flows/*/*/*.parquet")):
+        flows = jobs.stream_wallet_flows(spark, str(tmp_path), store_dir)
+    assert_rows(flows, [("net", "w", at(), "inflow", 1, 0.1)])
+
+
+def test_a_stale_price_writes_nothing_and_a_new_one_revalues_only_its_holders(spark, tmp_path):
+    def quote(clock: str, price: float) -> set[Path]:
+        before = set(tmp_path.glob("store/*/*/*/*.parquet"))
+        land(tmp_path, "prices_hourly", [{"token_address": "a", "price_hour": at(clock), "price": price}])
+        jobs.stream_holder_values(spark, str(tmp_path), str(tmp_path / "store"))
+        return set(tmp_path.glob("store/*/*/*/*.parquet")) - before
+
+    held = [{"user_address": f"holds {token}", "contract_address": token, "current_bal": 2.0} for token in "ab"]
+    land(tmp_path, "balance_deltas", held)
+    quote("05:00", 1.0)
+    assert not quote("04:00", 9.0)
+    (revalued,) = [file for file in quote("06:00", 3.0) if "prices" not in file.parts]
+    assert_rows(spark.read.parquet(str(revalued)).select("user_address", "value_usd"), [("holds a", 6.0)])
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
