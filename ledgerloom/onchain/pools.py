@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs, over
-from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_number
+from ledgerloom.functions.periods import Frequency, Span, day_number, numbered_day, period_number, period_start
 from ledgerloom.onchain.holdings import BALANCE_ORDER, closing_balances, daily_positions, largest_holdings
 from ledgerloom.onchain.keys import HOLDER, TOKEN
 from ledgerloom.onchain.prices import closing_prices, revised_prices
@@ -14,10 +14,13 @@ from ledgerloom.operators.filters import Addresses, address_list, on_network, wi
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.series import as_of, as_of_join, carry_forward, explode_range, fill_with_zeros
+from ledgerloom.plans.scratch import Scratch
 
 # The balance tables know a pool by its user_address.
 POOL = HOLDER
 PERIODS_PER_BLOCK = 32
+# The longer the period, the fewer blocks a span has to spread a token over, and the fewer prices there are to repeat.
+_SALTS = "CASE freq WHEN 'h' THEN 1 WHEN 'd' THEN 16 ELSE 64 END"
 
 
 def _of_pools(rows: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -59,31 +62,30 @@ def balance_spells(holdings: DataFrame, balance_deltas: DataFrame) -> DataFrame:
     )
 
 
-def at_opening_prices(spells: DataFrame, prices: DataFrame, frequencies: Sequence[Frequency]) -> DataFrame:
+def at_opening_prices(spells: DataFrame, prices: DataFrame) -> DataFrame:
     """Pair each spell with every price that opens one of its periods from ``first_period`` to ``last_period``.
 
-    This range join runs as an equi-join on blocks of periods, which also spreads a token that most pools hold
-    over many tasks. Identical price rows travel as one, counted in ``copies``.
+    ``prices`` has each row once for every ``freq`` that it is wanted at. This range join runs as an equi-join on
+    blocks of periods and a salt of the pool, which spreads a token that most pools hold over many tasks. Identical
+    price rows travel as one, counted in ``copies``.
     """
-    openings = ", ".join(
-        f"'{unit.value}', {unit.number_sql('dt')}, {unit.start_sql(unit.number_sql('dt'))}" for unit in frequencies
-    )
     quotes = (
         prices.withColumnsRenamed({"token_address": "contract_address", "price_hour": "dt"})
-        .selectExpr("*", f"stack({len(frequencies)}, {openings}) AS (freq, period, opens_at)")
-        .where("dt = opens_at")
+        .withColumn("period", period_number("dt", "freq"))
+        .where(F.col("dt") == period_start("period", "freq"))
         .groupBy("contract_address", "network", "symbol", "freq", "period", "dt", "price")
         .agg(*exprs("count(*) AS copies", f"floor(period / {PERIODS_PER_BLOCK}) AS block"))
+        .selectExpr("*", f"explode(sequence(0, {_SALTS} - 1)) AS salt")
     )
     clipped = (
         spells.withColumn("current_bal", F.expr("if(since >= first_period, current_bal, NULL)"))
         .selectExpr("*", "greatest(since, first_period) AS low", "least(until, last_period) AS high")
         .where("low <= high")
-        .selectExpr("*", "explode(contracts) AS contract_address")
+        .selectExpr("*", f"hash(user_address) & ({_SALTS} - 1) AS salt", "explode(contracts) AS contract_address")
     )
     return (
         explode_range(clipped, f"floor(low / {PERIODS_PER_BLOCK})", f"floor(high / {PERIODS_PER_BLOCK})", "block")
-        .join(quotes, ["contract_address", "block", "network", "symbol", "freq"])
+        .join(quotes, ["contract_address", "block", "salt", "network", "symbol", "freq"])
         .where("period BETWEEN low AND high")
     )
 
@@ -124,13 +126,11 @@ def pool_tvl(
         held = holdings.selectExpr("explode(contracts) AS contract").distinct().collect()
         prices = prices.where(F.col("token_address").isin([row.contract for row in held]))
     changes = with_address(on_network(balance_deltas, network), pools, "user_address")
-    spells = balance_spells(
-        holdings.withColumn("freq", F.lit(span.frequency.value)), changes.where(span.covers("block_timestamp"))
-    )
+    freq = F.lit(span.frequency.value)
+    spells = balance_spells(holdings.withColumn("freq", freq), changes.where(span.covers("block_timestamp")))
     priced = at_opening_prices(
         spells.selectExpr("*", f"{span.first}L AS first_period", f"{span.last}L AS last_period"),
-        on_network(prices, network).where(span.covers("price_hour")),
-        [span.frequency],
+        on_network(prices, network).where(span.covers("price_hour")).withColumn("freq", freq),
     )
     return (
         # One key that sorts by time and keeps a pool's rows together lets the totals and the order share a shuffle.
@@ -196,13 +196,14 @@ def pool_tvl_opening_balances(
 def pool_turnover(swaps: DataFrame, balance_deltas: DataFrame, prices: DataFrame) -> DataFrame:
     """Each pool's USD volume on its trading days, against the value it holds at their end."""
     pool_day = [*POOL, "period"]
-    sold = (
+    scratch = Scratch(swaps.sparkSession, "turnover")
+    sold = scratch.save(
         swaps.withColumnsRenamed({"pool_address": "user_address", "token_in": "token_address"})
         .withColumn("period", day_number("block_timestamp"))
         .groupBy(*pool_day, "token_address")
         .agg(*exprs("count(*) AS swaps", "sum(amount_in) AS sold"))
     )
-    balances = _of_pools(closing_balances(balance_deltas), swaps)
+    balances = scratch.save(lookup(closing_balances(balance_deltas), sold.select(*POOL).distinct(), POOL, "left_semi"))
     holding = [*POOL, "token_address"]
     trading_days = sold.groupBy(*POOL).agg(F.expr("collect_set(period) AS periods"))
     wanted = lookup(balances.selectExpr(*holding).distinct(), trading_days, POOL)

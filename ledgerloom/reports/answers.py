@@ -6,7 +6,7 @@ handed out to the requests that asked for it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
@@ -18,10 +18,13 @@ from ledgerloom.onchain.trading import ORDER_STATISTICS, orders, summarize_order
 from ledgerloom.operators.joins import fan_out, lookup
 from ledgerloom.operators.series import explode_range
 from ledgerloom.plans.concurrency import across_cluster
+from ledgerloom.plans.scratch import Scratch
 from ledgerloom.reports.validation import accepted
 
 _SUBJECT = ("address", "network")
 _POINT = (*_SUBJECT, "freq", "period")
+# In epoch seconds, long after the year 9999.
+_NEVER = 10**12
 
 
 def _with_periods(asked: DataFrame, end: Instant | None) -> DataFrame:
@@ -31,19 +34,38 @@ def _with_periods(asked: DataFrame, end: Instant | None) -> DataFrame:
     )
 
 
-def _with_frequencies(facts: DataFrame, asked: DataFrame) -> DataFrame:
-    """The facts whose ``address`` somebody asked about, with the ``frequencies`` asked for: six at most."""
-    return lookup(facts, asked.groupBy(*_SUBJECT).agg(F.expr("collect_set(freq) AS frequencies")), _SUBJECT)
+def _bound(period: str) -> Column:
+    """The start of a period in epoch seconds."""
+    return F.unix_seconds(period_start(period, "freq"))
 
 
-def _requested(facts: DataFrame, asked: DataFrame) -> DataFrame:
-    """The facts whose ``address`` somebody asked about, once for each ``freq`` asked for."""
-    return _with_frequencies(facts, asked).selectExpr("*", "explode(frequencies) AS freq").drop("frequencies")
+def _with_frequencies(facts: DataFrame, timestamp: str, asked: DataFrame) -> DataFrame:
+    """The facts of the periods and the ``address`` that somebody asked about, with the ``frequencies`` asked for.
+
+    The overall bounds narrow the scan, and each address's own are applied before anything is aggregated. Periods
+    stay whole, and requests without a ``last_period`` have no end.
+    """
+    ends = "last_period" in asked.columns
+    bounds = [F.min(_bound("first_period")).alias("since")]
+    bounds.append(F.max(_bound("greatest(first_period, last_period) + 1") if ends else F.lit(_NEVER)).alias("until"))
+    # Once written, the subjects have a known size, and if they are few the facts need no shuffle to meet them.
+    subjects = Scratch(asked.sparkSession, "subjects").save(
+        asked.groupBy(*_SUBJECT).agg(F.expr("sort_array(collect_set(freq)) AS frequencies"), *bounds)
+    )
+    since, until = subjects.selectExpr("coalesce(min(since), 0)", "coalesce(max(until), 0)").first()
+    scanned = facts.where(f"{timestamp} >= timestamp_seconds({since}) AND {timestamp} < timestamp_seconds({until})")
+    wanted = f"unix_seconds({timestamp}) >= since AND unix_seconds({timestamp}) < until"
+    return lookup(scanned, subjects, _SUBJECT).where(wanted).drop("since", "until")
+
+
+def _requested(facts: DataFrame, timestamp: str, asked: DataFrame) -> DataFrame:
+    """The facts of ``_with_frequencies``, once for each ``freq`` asked for."""
+    return _with_frequencies(facts, timestamp, asked).selectExpr(*facts.columns, "explode(frequencies) AS freq")
 
 
-def _hand_out(series: DataFrame, asked: DataFrame, end: Instant | None, measures: Sequence[str]) -> DataFrame:
+def _hand_out(series: DataFrame, asked: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Every request's periods, always including its first, with the ``measures`` of its series or zeros."""
-    spans = _with_periods(across_cluster(asked, "request_id"), end)
+    spans = across_cluster(asked, "request_id")
     periods = explode_range(spans, "first_period", "greatest(first_period, last_period)", "period")
     return (
         lookup(periods, series, _POINT, "left")
@@ -54,10 +76,10 @@ def _hand_out(series: DataFrame, asked: DataFrame, end: Instant | None, measures
 
 def dex_stats(requests: DataFrame, swaps: DataFrame, end: Instant | None = None) -> DataFrame:
     """Gap-filled order statistics for every ``dex_stats`` request."""
-    asked = accepted(requests, "dex_stats")
-    traded = _requested(orders(swaps).withColumnRenamed("token_address", "address"), asked)
+    asked = _with_periods(accepted(requests, "dex_stats"), end)
+    traded = _requested(orders(swaps).withColumnRenamed("token_address", "address"), "block_timestamp", asked)
     series = summarize_orders(traded.withColumn("period", period_number("block_timestamp", "freq")), _POINT)
-    return _hand_out(series, asked, end, ORDER_STATISTICS)
+    return _hand_out(series, asked, ORDER_STATISTICS)
 
 
 def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | None = None) -> DataFrame:
@@ -66,9 +88,9 @@ def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | Non
     An address or hash is shuffled once for all frequencies, with its active hours. It then counts in a period at
     the first of those hours that falls into it.
     """
-    asked = accepted(requests, "active_addresses", "transactions")
+    asked = _with_periods(accepted(requests, "active_addresses", "transactions"), end)
     series = (
-        _with_frequencies(transfers.withColumnRenamed("contract_address", "address"), asked)
+        _with_frequencies(transfers.withColumnRenamed("contract_address", "address"), "block_timestamp", asked)
         .withColumn("hour", Frequency.HOUR.truncate("block_timestamp"))
         .transform(identifiers, *_SUBJECT, "frequencies", "hour")
         .groupBy("id", "is_hash", *_SUBJECT)
@@ -80,7 +102,7 @@ def token_activity(requests: DataFrame, transfers: DataFrame, end: Instant | Non
         .groupBy(*_POINT)
         .agg(*exprs(*ACTIVITY_COUNTS))
     )
-    return _hand_out(series, asked, end, ["active_addresses", "transactions"])
+    return _hand_out(series, asked, ["active_addresses", "transactions"])
 
 
 def token_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
@@ -91,7 +113,7 @@ def token_prices(requests: DataFrame, prices: DataFrame) -> DataFrame:
         .selectExpr("request_id", "network", "freq", "first_period", "explode(tokens) AS address")
     )
     series = (
-        _requested(prices.withColumnRenamed("token_address", "address"), listed)
+        _requested(prices.withColumnRenamed("token_address", "address"), "price_hour", listed)
         .withColumn("period", period_number("price_hour", "freq"))
         .groupBy(*_POINT, "symbol")
         .agg(*exprs("sum(price) AS price_sum", "count(price) AS price_count"))
@@ -112,16 +134,31 @@ def pool_tvl(
     prices: DataFrame,
     end: Instant | None = None,
 ) -> DataFrame:
-    """Balances and value locked for every ``pool_tvl`` request, which sees no balance from before its start."""
-    asked = accepted(requests, "pool_tvl")
-    holdings = _requested(main_holdings(current_balances).withColumnRenamed("user_address", "address"), asked)
-    spells = balance_spells(holdings.withColumnRenamed("address", "user_address"), balance_deltas)
-    subscribers = _with_periods(asked, end).selectExpr(
+    """Balances and value locked for every ``pool_tvl`` request, which sees no balance from before its start.
+
+    Each pool is priced once per frequency, from its earliest request on.
+    """
+    scratch = Scratch(requests.sparkSession, "requested-pools")
+    series = [*POOL, "freq"]
+    asked = _with_periods(accepted(requests, "pool_tvl"), end).selectExpr(
         "request_id", "address AS user_address", "network", "freq", "first_period", "last_period"
     )
+    spans = asked.groupBy(*series).agg(*exprs("min(first_period) AS first_period", "max(last_period) AS last_period"))
+    of_pools = lookup(current_balances, asked.select(*POOL).distinct(), POOL, "left_semi")
+    holdings = scratch.save(main_holdings(of_pools).join(spans, list(POOL)))
+
+    pools = holdings.withColumnRenamed("user_address", "address")
+    tokens = holdings.selectExpr("*", "explode(contracts) AS address")
+    changes = _with_frequencies(balance_deltas.withColumn("address", F.col("user_address")), "block_timestamp", pools)
+    quotes = _requested(prices.withColumn("address", F.col("token_address")), "price_hour", tokens)
+    spells = balance_spells(holdings, changes).join(holdings.drop("contracts"), [*series, "symbol"])
+    priced = at_opening_prices(spells, quotes).select(
+        *series, "period", "dt", "symbol", "since", "current_bal", "price", "copies"
+    )
     return (
-        fan_out(spells, subscribers, [*POOL, "freq"])
-        .transform(at_opening_prices, prices, list(Frequency))
+        fan_out(priced, asked, series)
+        .where("period >= first_period")
+        .withColumn("current_bal", F.expr("if(since >= first_period, current_bal, NULL)"))
         .transform(value_locked, ["request_id", "dt"])
         .transform(unfold_copies)
         .selectExpr("request_id", "dt", "symbol", "current_bal", "tvl", "total_tvl")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.catalog import all_jobs, jobs_of
 from ledgerloom.onchain import jobs
 from ledgerloom.onchain.flows import without_swaps
+from ledgerloom.onchain.pools import at_opening_prices
 from ledgerloom.operators.joins import fan_out, lookup
 from ledgerloom.operators.ranking import in_order
 
@@ -74,6 +75,29 @@ def test_one_pools_report_filters_every_scan_by_address(spark, awkward_dir, plan
     assert scans and all(re.search(r"(EqualTo|In)\((user|token)_address", pushed) for pushed in scans)
 
 
+@pytest.mark.parametrize("report", ["dex_stats", "token_activity", "token_prices", "pool_tvl"])
+def test_requests_bound_every_scan_of_facts_in_time(spark, awkward_dir, plan_of, report):
+    plan = plan_of(all_jobs()[f"requested_{report}"](spark, awkward_dir))
+    scans = re.findall(r"FileScan parquet \[[^]]*(?:block_timestamp|price_hour).*PushedFilters: \[(.*?)\], Read", plan)
+    assert scans and all(re.search(r"GreaterThanOrEqual\((block_timestamp|price_hour)", pushed) for pushed in scans)
+
+
+def test_turnover_does_not_go_back_to_the_swaps_or_balances(spark, awkward_dir):
+    sources = jobs.pool_turnover(spark, awkward_dir).inputFiles()
+    assert not any("dex_swaps" in file or "balance_deltas" in file for file in sources)
+
+
+def test_a_major_token_is_split_in_a_weekly_price_join(spark, configure):
+    configure(SMALL_CLUSTER)
+    token = ["string(id % 1) AS network", "string(id % 1) AS symbol", "'w' AS freq"]
+    periods = [f"2818L AS {name}" for name in ("since", "until", "first_period", "last_period")]
+    spells = spark.range(3000).selectExpr(
+        *token, *periods, "string(id) AS user_address", "array('a') AS contracts", "1D AS current_bal"
+    )
+    prices = spark.range(1).selectExpr(*token, "'a' AS token_address", "TIMESTAMP '2024-01-01' AS price_hour", "1D AS price")
+    assert largest_task_share(at_opening_prices(spells, prices)) < 0.2
+
+
 def test_scans_read_only_the_columns_they_need(spark, awkward_dir, plan_of):
     scans = re.findall(
         r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan_of(jobs.active_addresses(spark, awkward_dir)))
