@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -11,7 +12,10 @@ from ledgerloom.storage.versions import WRITE_OPTIONS, publish
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    """An option for each of a job's keyword arguments. Those left out keep the job's own default."""
+    """An option for each of a job's keyword arguments. Those left out keep the job's own default.
+
+    The exception is ``end``: a report that is run from the command line reaches up to now.
+    """
     _, folder, *options = inspect.signature(job).parameters.values()
     parser.add_argument(folder.name)
     for option in options:
@@ -21,8 +25,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parsing = {"nargs": "+"}
         else:
             parsing = {"type": option.annotation if option.annotation in (int, float) else str}
-        note = f"default: {option.default}" if option.default else None
-        parser.add_argument(f"--{option.name.replace('_', '-')}", default=argparse.SUPPRESS, help=note, **parsing)
+        default, note = argparse.SUPPRESS, f"default: {option.default}" if option.default else None
+        if option.name == "end":
+            default, note = None, "default: now"
+        parser.add_argument(f"--{option.name.replace('_', '-')}", default=default, help=note, **parsing)
 
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
@@ -44,6 +50,8 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     """Run one job, and print its first rows or the path of its published result."""
     arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, file_format, master = (arguments.pop(name) for name in ("job", "output", "format", "master"))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(master), **arguments)
     if output is None:
         result.show(truncate=False)

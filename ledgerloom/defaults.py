@@ -1,4 +1,7 @@
-"""The reporting window of the jobs, wherever a caller names none. Both ends are UTC and inclusive."""
+"""The reporting window of the jobs, wherever a caller names none. Both ends are UTC and inclusive.
+
+The command line does not use ``END``: there, a report without ``--end`` reaches up to now.
+"""
 
 START = "2023-12-18 00:00:00"
 END = "2024-02-04 23:59:59"

@@ -22,11 +22,19 @@ def test_options_take_the_types_of_the_jobs_arguments():
     assert flows.tokens == ["0xa", "0xb"] and not hasattr(flows, "freq")
 
 
+def test_a_report_reaches_up_to_now_unless_it_is_given_an_end():
+    parser = build_parser()
+    assert parser.parse_args(["pool_tvl", "data"]).end is None
+    assert parser.parse_args(["pool_tvl", "data", "--end", "2024-01-31"]).end == "2024-01-31"
+
+
 def test_a_job_publishes_its_result(spark, awkward_dir, tmp_path):
     main(
         [
             "active_addresses",
             awkward_dir,
+            "--end",
+            "2024-02-04",
             "--freq",
             "m",
             "--network",
