@@ -34,12 +34,14 @@ def trace_funds(flows: DataFrame, sources: DataFrame) -> DataFrame:
         offers = (
             lookup(edges, frontier, NODE)
             .where("sent_at > arrival")
-            .selectExpr("to_address AS address", "network", "sent_at AS offered")
+            .selectExpr("to_address AS address", "network", "sent_at")
+            .groupBy(*NODE)
+            .agg(*exprs("min(sent_at) AS offered"))
         )
         return (
-            offers.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy(*NODE)
-            .agg(*exprs("min(offered) AS offered", "min(arrival) AS known"))
+            offers.join(arrivals, list(NODE), "left")
+            .groupBy(*NODE, "offered")
+            .agg(*exprs("min(arrival) AS known"))
             .where("known IS NULL OR offered < known")
             .selectExpr(*NODE, "offered AS arrival", f"{hops} AS hops")
         )

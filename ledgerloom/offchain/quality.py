@@ -109,10 +109,10 @@ def download_resume_points(query_responses: DataFrame, market_responses: DataFra
     ``rows_stranded`` tells how much of the remainder is already stored.
     """
     download = ["endpoint", "call_id"]
+    # A response without a valid page stands for one that is never reached, so that its download still gets a row.
+    page = ["if(page >= 1, page, -1) AS page", "if(page >= 1, array_size(records), NULL) AS record_count"]
     runs, markets = (
-        with_records(responses.where("page >= 1"), endpoint, "struct<>").selectExpr(
-            *download, "page", *FETCH_ORDER, "array_size(records) AS record_count"
-        )
+        with_records(responses, endpoint, "struct<>").selectExpr(*download, *FETCH_ORDER, *page)
         for responses, endpoint in [(query_responses, "run"), (market_responses, "markets")]
     )
     pages = latest(runs.union(markets), [*download, "page"], "record_count")

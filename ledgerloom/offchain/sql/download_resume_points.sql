@@ -19,6 +19,7 @@ fetches AS (
 pages AS (
     FROM fetches WHERE page >= 1
     QUALIFY row_number() OVER (PARTITION BY endpoint, call_id, page ORDER BY fetched_at DESC, response_id DESC) = 1
+    UNION ALL BY NAME SELECT DISTINCT endpoint, call_id, 0 AS page FROM fetches
 ),
 stops AS (
     SELECT endpoint, call_id, list_min([p FOR p IN generate_series(1, len(filled) + 1)

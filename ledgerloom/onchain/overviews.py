@@ -8,6 +8,7 @@ from ledgerloom.onchain.activity import ACTIVITY_COUNTS, identifiers
 from ledgerloom.onchain.keys import CONTRACT, TOKEN, ZERO_ADDRESS
 from ledgerloom.onchain.trading import orders, summarize_orders
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ranking import keep_last
 
 # A 256-bit amount has up to 78 digits. Cut into limbs of 20, each sums in a decimal(38, 0) without overflow.
 _AMOUNT_DIGITS = 78
@@ -71,13 +72,19 @@ def symbol_collisions(transfers: DataFrame, prices: DataFrame) -> DataFrame:
 def token_supply_changes(transfers: DataFrame) -> DataFrame:
     """The amounts of each token minted and burned per day, and the net issuance since the data begins.
 
-    A transfer that was loaded again counts once, since an error in a running total never fades.
+    A transfer that was loaded again counts once and with its latest amount, since an error in a running total
+    never fades. Without a hash it cannot be identified, and only rows that agree in its own values are merged.
     """
     minted, burned = (f"{side} = '{ZERO_ADDRESS}'" for side in ("from_address", "to_address"))
+    issued = transfers.where(f"{minted} OR {burned}")
+    facts = ["amount", "block_timestamp", "contract_address", "from_address", "to_address"]
+    identified = keep_last(
+        issued.where("tx_hash IS NOT NULL"), ["network", "tx_hash", "event_index"], ["inserted_at", *facts], facts
+    )
+    anonymous = issued.where("tx_hash IS NULL").drop("amount_usd", "inserted_at").distinct()
     return (
-        transfers.where(f"amount IS NOT NULL AND ({minted} OR {burned})")
-        .drop("amount_usd", "inserted_at")
-        .distinct()
+        identified.union(anonymous.select(*identified.columns))
+        .where("amount IS NOT NULL")
         .withColumn("day", utc_day("block_timestamp"))
         .groupBy(*CONTRACT, "day")
         .agg(*exprs(f"sum(if({minted}, amount, 0)) AS minted", f"sum(if({burned}, amount, 0)) AS burned"))

@@ -52,10 +52,12 @@ def token_prices(
     return (
         with_address(on_network(prices, network), tokens, "token_address")
         .where(f"price_hour >= array_min(array({earliest}))")
-        .selectExpr("network", "symbol", "price", f"stack({len(units)}, {periods}) AS (freq, period, first_period)")
+        .groupBy("symbol", "price_hour", "network")
+        .agg(*exprs("sum(price) AS total", "count(price) AS quotes"))
+        .selectExpr("*", f"stack({len(units)}, {periods}) AS (freq, period, first_period)")
         .where("period >= first_period")
         .groupBy("freq", "network", "period", "symbol")
-        .agg(F.expr("avg(price) AS mean_price"))
+        .agg(F.expr("try_divide(sum(total), sum(quotes)) AS mean_price"))
         .withColumn("time_period", period_start("period", "freq"))
         .selectExpr("freq", "network", "time_period", "symbol", "mean_price")
         .orderBy(F.desc("time_period"), F.asc_nulls_last("symbol"))
@@ -91,13 +93,12 @@ def price_spikes(prices: DataFrame, factor: float = SPIKE_FACTOR, hours_around:
     """The hourly prices that are ``factor`` times above or below the median of the hours around them.
 
     Such a price is nearly always a fault of the feed, and it distorts every mean and valuation that uses it. A
-    lasting jump is not reported, because the median moves with it. At least three prices are needed to tell.
+    lasting jump is not reported, because the median moves with it.
     """
     around = over(TOKEN, "period", f"RANGE BETWEEN {hours_around:d} PRECEDING AND {hours_around:d} FOLLOWING")
     return (
         closing_prices(prices, Frequency.HOUR)
         .selectExpr("*", f"sort_array(collect_list(price) {around}) AS nearby")
-        .where("size(nearby) >= 3")
         .selectExpr(
             *TOKEN,
             "price_hour",

@@ -10,4 +10,4 @@ WINDOW around AS (
     PARTITION BY network, token_address ORDER BY price_hour
     RANGE BETWEEN INTERVAL 12 HOUR PRECEDING AND INTERVAL 12 HOUR FOLLOWING
 )
-QUALIFY count(*) OVER around >= 3 AND (price >= 2 * usual_price OR usual_price >= 2 * price)
+QUALIFY price >= 2 * usual_price OR usual_price >= 2 * price

@@ -5,7 +5,7 @@ WITH kept AS (
 ),
 trades AS (
     SELECT *, origin_from_address AS trader, block_timestamp + INTERVAL 24 HOUR AS marked_at FROM dex_swaps
-    WHERE token_in <> token_out AND amount_in > 0 AND amount_out > 0 AND origin_from_address IS NOT NULL
+    WHERE origin_from_address IS NOT NULL
 ),
 marked AS (
     SELECT t.network, trader, amount_out * b.price AS bought, amount_in * s.price AS sold

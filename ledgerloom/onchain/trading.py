@@ -97,17 +97,17 @@ def token_net_volume(swaps: DataFrame) -> DataFrame:
 def trader_markouts(swaps: DataFrame, prices: DataFrame, hours_later: int = 24) -> DataFrame:
     """What each trader bought and sold, both valued at the last price known ``hours_later``.
 
-    A trader whose ``markout_usd`` stays positive knows more than the pools that they trade with. Only swaps with
-    a price for both tokens are valued.
+    A trader whose ``markout_usd`` stays positive knows more than the pools that they trade with. Every swap is
+    counted, and those with both amounts and both prices are valued, even if an amount is zero.
     """
     marks = closing_prices(prices, Frequency.HOUR)
+    sides = "stack(2, 'buy', token_out, amount_out, 'sell', token_in, amount_in) AS (side, token_address, amount)"
     marked = (
-        priceable_swaps(swaps)
-        .where("origin_from_address IS NOT NULL")
+        swaps.where("origin_from_address IS NOT NULL")
         .withColumn("period", Frequency.HOUR.number("block_timestamp") + hours_later)
-        .transform(orders)
+        .selectExpr("*", "amount_in IS NOT NULL AND amount_out IS NOT NULL AS sized", sides)
         .transform(as_of_join, marks, TOKEN, ["price"])
-        .groupBy("origin_from_address", "network", "token_in", "token_out", "period")
+        .groupBy("origin_from_address", "network", "token_in", "token_out", "period", "sized")
         .agg(
             *exprs(
                 "count_if(side = 'buy') AS swaps",
