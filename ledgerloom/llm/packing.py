@@ -7,20 +7,18 @@ open sequence for a piece in logarithmic time. A shard of many thousand pieces p
 
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.llm.arrays import expand_ranges, offsets_of
-from ledgerloom.llm.batches import PORTION_BYTES, Columns, map_partitions, text_portions
+from ledgerloom.llm.batches import Columns, map_partitions
 from ledgerloom.llm.corpus import VALID_TEXT, enveloped
+from ledgerloom.llm.encoders import TextEncoder, WordEncoder
 
 SEQUENCE_TOKENS = 2048
 DOCUMENTS_PER_SHARD = 25_000
@@ -89,13 +87,14 @@ def pack_documents(
     Pieces of equal length are placed in the order of their ids. An empty table gives no rows.
 
     ``tokenizer_path`` is a local ``tokenizers`` file. Pass ``word_level`` if that tokenizer drops white space and treats
-    each word on its own: distinct words are then encoded once per batch, which is several times faster.
+    each word on its own: known words are then looked up, which is several times faster.
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for at least one token")
     texts = enveloped(docs).selectExpr("doc_id", f"{VALID_TEXT} AS text")
-    cut = partial(_pieces, Path(tokenizer_path).read_text(encoding="utf-8"), word_level, capacity, end_id)
-    pieces = map_partitions(texts, cut, _PIECE_SCHEMA).selectExpr(
+    # A broadcast vocabulary is loaded once per worker process rather than once per task.
+    encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if word_level else TextEncoder)(tokenizer_path))
+    pieces = map_partitions(texts, partial(_pieces, encoder, capacity, end_id), _PIECE_SCHEMA).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", *(["ids"] if keep_ids else [])
     )
     shards = pieces.repartition(docs.count() // documents_per_shard + 1)
@@ -120,38 +119,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    """The list of ids of each text."""
-    encoded = (
-        [encoding.ids for encoding in tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)]
-        for rows in text_portions(texts, 4 * PORTION_BYTES)
-    )
-    return pa.chunked_array(encoded, pa.large_list(pa.uint32())).combine_chunks()
-
-
-def _token_ids(tokenizer: Tokenizer, word_level: bool, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Portions of ``texts``, with all their ids and the offset of each text among those."""
-    if word_level:
-        words = pc.ascii_split_whitespace(texts)
-        bounds, words = offsets_of(words.value_lengths().to_numpy()), words.flatten().dictionary_encode()
-        vocabulary = _encode(tokenizer, words.dictionary)
-    for rows in text_portions(texts, 4 * PORTION_BYTES):
-        if word_level:
-            lists = vocabulary.take(words.indices[bounds[rows.start] : bounds[rows.stop]])
-            firsts = bounds[rows.start : rows.stop + 1] - bounds[rows.start]
-        else:
-            lists, firsts = _encode(tokenizer, texts[rows]), slice(None)
-        yield rows, lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())[firsts]
-
-
-def _pieces(
-    tokenizer_json: str, word_level: bool, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _pieces(encoder: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for rows, ids, offsets in _token_ids(tokenizer, word_level, batch["text"]):
+        for rows, ids, offsets in encoder.value.token_ids(batch["text"]):
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             counts = -(-totals // capacity)
             owners, pieces = np.repeat(np.arange(len(counts)), counts), expand_ranges(np.zeros_like(counts), counts)
