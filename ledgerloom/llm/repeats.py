@@ -16,7 +16,7 @@ bytes, but such a repeat is listed in overlapping parts instead of once at its f
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ BUCKET_BYTES = 32 << 20
 # A segment counts as at least this much, which also bounds the number of segments in a bucket.
 _SEGMENT_BYTES = 8 << 10
 _SUFFIXES_PER_STRIDE = 1 << 15
-_PIECES_PER_PORTION = 1024
+_SPANS_PER_PORTION = 10_000
 
 
 def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -51,10 +51,10 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     scratch = Scratch(docs.sparkSession, "repeats", release_shuffles=True)
     documents = enveloped(docs)
     texts = scratch.save(distinct_texts(documents))
-    pieces = _pieces(texts, min_length, bucket_bytes, scratch)
+    excerpts = _excerpts(texts, min_length, bucket_bytes, scratch)
 
-    scanned = map_batches(_buckets(pieces), partial(_covered, min_length), "text_id BIGINT, start INT, stop INT")
-    crowded = _crowded(pieces)
+    scanned = map_batches(_buckets(excerpts), partial(_covered, min_length), "text_id BIGINT, start INT, stop INT")
+    crowded = _crowded(excerpts)
     prefixes = _shared_prefixes(crowded, min_length).selectExpr("shape", "shift AS start", f"shift + {min_length} AS stop")
     counted = (
         lookup(crowded, merge_spans(prefixes, "shape"), ["shape"])
@@ -62,7 +62,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
         .selectExpr("text_id", "start + span.start AS start", "start + span.stop AS stop")
     )
     spans = scratch.save(texts.join(merge_spans(scanned.union(counted), "text_id"), "text_id").select("digest", "spans"))
-    scratch.discard(texts, pieces)
+    scratch.discard(texts, excerpts)
 
     cut = per_text(_cut, "kept BINARY")
     return (
@@ -85,12 +85,12 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     scratch = Scratch(docs.sparkSession, "repeats", release_shuffles=True)
     documents = enveloped(docs)
     texts = scratch.save(distinct_texts(documents))
-    pieces = _pieces(texts, min_length, bucket_bytes, scratch)
+    excerpts = _excerpts(texts, min_length, bucket_bytes, scratch)
 
     scanned = map_batches(
-        _buckets(pieces), partial(_occurrences, min_length), "repeat_id STRING, length INT, text_id BIGINT, start INT"
+        _buckets(excerpts), partial(_occurrences, min_length), "repeat_id STRING, length INT, text_id BIGINT, start INT"
     )
-    crowded = _crowded(pieces)
+    crowded = _crowded(excerpts)
     counted = (
         crowded.join(_shared_prefixes(crowded, min_length), "shape")
         .selectExpr("lower(hex(prefix))", f"{min_length}", "text_id", "start + shift")
@@ -103,7 +103,7 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     )
 
 
-def _pieces(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scratch) -> DataFrame:
+def _excerpts(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scratch) -> DataFrame:
     """The segments in which a repeat may begin, and all those of crowded buckets, with their bytes."""
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
@@ -125,15 +125,28 @@ def _pieces(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scrat
     shared = scratch.save(segments.join(buckets, "bucket"))
     scratch.discard(segments, buckets)
 
-    crowded = shared.where("crowded").selectExpr("*", "true AS opens", f"suffixes + {min_length - 1} AS length")
-    wanted = (
+    # A text that repeats itself has many overlapping segments in one bucket. They share one excerpt of it.
+    excerpts = (
         _branching(shared.where("NOT crowded"), min_length)
-        .unionByName(crowded, allowMissingColumns=True)
+        .groupBy("bucket", "crowded", "text_id")
+        .agg(
+            *exprs(
+                "min(if(opens, start, start - 1)) AS start",
+                "max(start + length) AS stop",
+                "collect_list(struct(start, suffixes, lead, opens, length)) AS segments",
+            )
+        )
+    )
+    crowded = shared.where("crowded").selectExpr(
+        "bucket", "crowded", "text_id", "start", f"start + suffixes + {min_length - 1}", "NULL"
+    )
+    wanted = (
+        excerpts.union(crowded)
         .groupBy("text_id")
-        .agg(F.expr("collect_list(struct(bucket, crowded, start, suffixes, lead, opens, length)) AS wanted"))
+        .agg(F.expr("collect_list(struct(bucket, crowded, segments, start, stop)) AS wanted"))
     )
-    schema = """bucket BIGINT, crowded BOOLEAN, copied BOOLEAN,
-        text_id BIGINT, start INT, suffixes INT, lead INT, before INT, data BINARY"""
+    schema = f"""copied BOOLEAN, text_id BIGINT, bucket BIGINT, crowded BOOLEAN,
+        segments {dict(excerpts.dtypes)['segments']}, start INT, data BINARY"""
     return scratch.save(map_batches(bodies.join(wanted, "text_id"), _slices, schema), replacing=shared)
 
 
@@ -160,17 +173,17 @@ def _branching(shared: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _buckets(pieces: DataFrame) -> DataFrame:
-    members = F.collect_list(F.struct("copied", *Piece._fields)).alias("members")
-    return pieces.where("NOT crowded").groupBy("bucket").agg(members).select("members")
+def _buckets(excerpts: DataFrame) -> DataFrame:
+    members = F.collect_list(F.struct("copied", "text_id", "start", "data", "segments")).alias("members")
+    return excerpts.where("NOT crowded").groupBy("bucket").agg(members).select("members")
 
 
-def _crowded(pieces: DataFrame) -> DataFrame:
-    return pieces.where("crowded").selectExpr("unhex(md5(data)) AS shape", "text_id", "start", "copied", "data")
+def _crowded(excerpts: DataFrame) -> DataFrame:
+    return excerpts.where("crowded").selectExpr("unhex(md5(data)) AS shape", "text_id", "start", "copied", "data")
 
 
 def _shared_prefixes(crowded: DataFrame, min_length: int) -> DataFrame:
-    """The suffixes, ``shift`` bytes into a piece of each ``shape``, whose first bytes have the same digest as another's."""
+    """The suffixes, ``shift`` bytes into an excerpt of each ``shape``, whose first bytes have the same digest as another's."""
     suffixes = (
         crowded.groupBy("shape")
         .agg(*exprs("first(data) AS data", "sum(if(copied, 2, 1)) AS members"))
@@ -224,51 +237,62 @@ def _segments(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Cut the ``wanted`` pieces out of each text."""
-    texts = batch["text"].to_pylist()
-    owners, buckets, crowded, starts, suffixes, leads, opens, lengths = unnested(batch["wanted"])
-    copied, text_ids = (column[owners] for column in numbers(batch, "copied", "text_id"))
-    for rows in portions(lengths, 16 * PORTION_BYTES):
-        wanted = list(zip(*(column[rows].tolist() for column in (owners, starts, lengths, opens))))
-        yield [
-            *(column[rows] for column in (buckets, crowded, copied, text_ids, starts, suffixes, leads)),
-            [None if first else texts[owner][start - 1] for owner, start, _, first in wanted],
-            [texts[owner][start : start + length] for owner, start, length, _ in wanted],
-        ]
+    """Cut the ``wanted`` excerpts out of each text."""
+    for part in (batch[rows] for rows in text_portions(batch["text"], 4 * PORTION_BYTES)):
+        texts = part["text"].to_pylist()
+        owners = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
+        *described, starts, stops = part["wanted"].flatten().flatten()
+        starts, stops = starts.to_numpy(), stops.to_numpy()
+        columns = [part["copied"].take(owners), part["text_id"].take(owners), *described, starts]
+        for rows in portions(stops - starts, 16 * PORTION_BYTES):
+            wanted = zip(*(column[rows].tolist() for column in (owners, starts, stops)))
+            yield [*(column[rows] for column in columns), [texts[owner][start:stop] for owner, start, stop in wanted]]
+
+
+def _bucket_pieces(batch: pa.RecordBatch) -> Iterator[list[Piece]]:
+    """The pieces of one bucket at a time. A text that has copies is there twice, as it repeats itself."""
+    *described, contents, segments = batch["members"].flatten().flatten()
+    fields = np.column_stack(unnested(segments)[1:])
+    bounds = pairwise(offsets_of(segments.value_lengths().to_numpy()).tolist())
+    excerpts = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in described), contents, bounds)
+    for size in batch["members"].value_lengths().to_pylist():
+        pieces = []
+        for copied, text_id, base, content, (low, high) in islice(excerpts, size):
+            data = content.as_py()
+            for start, suffixes, lead, opens, length in fields[low:high].tolist():
+                at = start - base
+                piece = Piece(text_id, start, suffixes, lead, None if opens else data[at - 1], data[at : at + length])
+                pieces += [piece] * (1 + copied)
+        yield pieces
 
 
-def _bucket_portions(batch: pa.RecordBatch) -> Iterator[list[list[Piece]]]:
-    """The pieces of a few buckets at a time. A text that has copies is there twice, as it repeats itself."""
-    for rows in portions(batch["members"].value_lengths().to_numpy(), _PIECES_PER_PORTION):
-        members = batch["members"][rows]
-        buckets = [[] for _ in range(len(members))]
-        owners = np.repeat(np.arange(len(members)), members.value_lengths().to_numpy()).tolist()
-        for owner, copied, *fields in zip(owners, *(field.to_pylist() for field in members.flatten().flatten())):
-            buckets[owner] += [Piece(*fields)] * (1 + copied)
-        yield buckets
+def _covered(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    spans = (span for pieces in _bucket_pieces(batch) for span in _covered_in(pieces, min_length))
+    return (np.array(rows, np.int64).T for rows in batched(spans, _SPANS_PER_PORTION))
 
 
-def _covered(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """For each piece, the bytes that the repeats beginning in it cover. They overlap, as a segment is short."""
-    for buckets in _bucket_portions(batch):
-        spans = []
-        for pieces in buckets:
-            firsts, lasts = np.full(len(pieces), min_length), np.zeros(len(pieces), np.int64)
-            for members, offsets, repeats in scan_bucket(pieces, min_length):
-                longest = np.zeros(len(members), np.int64)
-                # The scan reports an interval after those within it, so in reverse the deepest is written last.
-                for length, low, high in reversed(repeats):
-                    longest[low:high] = length
-                members, offsets, longest = (column[longest > 0] for column in (members, offsets, longest))
-                firsts[members] = np.minimum(firsts[members], offsets)
-                lasts[members] = np.maximum(lasts[members], offsets + longest)
-            found = zip(pieces, firsts.tolist(), lasts.tolist())
-            spans += {(piece.text_id, piece.start + first, piece.start + last) for piece, first, last in found if last}
-        yield np.array(spans, np.int64).reshape(-1, 3).T
+def _covered_in(pieces: list[Piece], min_length: int) -> Iterator[tuple[int, int, int]]:
+    """The bytes that the repeats beginning in each piece cover, unless an earlier piece's do. They overlap, as a
+    segment is shorter than a repeat.
+    """
+    firsts, lasts = np.full(len(pieces), min_length), np.zeros(len(pieces), np.int64)
+    for members, offsets, repeats in scan_bucket(pieces, min_length):
+        longest = np.zeros(len(members), np.int64)
+        # The scan reports an interval after those within it, so in reverse the deepest is written last.
+        for length, low, high in reversed(repeats):
+            longest[low:high] = length
+        members, offsets, longest = (column[longest > 0] for column in (members, offsets, longest))
+        firsts[members] = np.minimum(firsts[members], offsets)
+        lasts[members] = np.maximum(lasts[members], offsets + longest)
+    reached = (-1, 0)
+    for (text_id, start, *_), first, last in sorted(zip(pieces, firsts.tolist(), lasts.tolist())):
+        if last and (text_id, start + last) > reached:
+            reached = text_id, start + last
+            yield text_id, start + first, start + last
 
 
 def _occurrences(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    for pieces in (bucket for buckets in _bucket_portions(batch) for bucket in buckets):
+    for pieces in _bucket_pieces(batch):
         text_ids, starts = np.array([(piece.text_id, piece.start) for piece in pieces]).T
         originals = np.array([True, *(one is not other for one, other in pairwise(pieces))])
         for members, offsets, repeats in scan_bucket(pieces, min_length):
