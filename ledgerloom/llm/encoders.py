@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.batches import PORTION_BYTES, text_portions
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 _ID_LISTS = pa.large_list(pa.uint32())
 _PORTION_BYTES = 4 * PORTION_BYTES
+_BLOCK_BYTES = 12 << 20
 
 Encoded = tuple[slice, np.ndarray, np.ndarray]
 
@@ -54,6 +55,11 @@ class WordEncoder(TextEncoder):
 
     def token_ids(self, texts: pa.Array) -> Iterator[Encoded]:
         """The same as for a ``TextEncoder``."""
+        for block in text_portions(texts, _BLOCK_BYTES):
+            for rows, ids, offsets in self._block_ids(texts[block]):
+                yield slice(block.start + rows.start, block.start + rows.stop), ids, offsets
+
+    def _block_ids(self, texts: pa.Array) -> Iterator[Encoded]:
         bounds, codes, words = self._number_words(texts)
         ids = pa.concat_arrays([self._ids, self._encode(words[len(self._words) :])])
         self._words, self._ids = words[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]

@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import encoders
 from ledgerloom.llm.inputs import word_tokenizer
 from ledgerloom.llm.packing import BestFit, assemble_sequences, pack_documents
 from tests.llm.support import documents, prose, tangled_corpus
@@ -44,6 +46,20 @@ def test_round_trip_over_several_shards(spark, name, word_level):
     packed.unpersist()
 
 
+def test_looking_words_up_gives_the_same_ids_however_few_are_remembered(monkeypatch):
+    def ids_by_row(encoder):
+        return {
+            rows.start + place: own.tolist()
+            for rows, ids, offsets in encoder(word_tokenizer()).token_ids(texts)
+            for place, own in enumerate(np.split(ids, offsets[1:-1]))
+        }
+
+    for name, value in {"REMEMBERED_WORDS": 300, "_BLOCK_BYTES": 9000, "_PORTION_BYTES": 2000}.items():
+        monkeypatch.setattr(encoders, name, value)
+    texts = pa.array([text or "" for _, text in tangled_corpus(2)] + ODD_TEXTS)
+    assert ids_by_row(encoders.WordEncoder) == ids_by_row(encoders.TextEncoder)
+
+
 def test_the_end_marker_of_a_full_document_is_a_piece_of_its_own(spark):
     packed = pack_documents(documents(spark, [(1, "a a a a"), (2, "a a"), (3, None)]), word_tokenizer(), 4, word_level=True)
     found = as_tuples(packed.orderBy("sequence_id", "offset").select("doc_id", "piece", "length", "sequence_id", "offset"))
