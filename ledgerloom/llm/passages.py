@@ -47,14 +47,19 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, keep_spacing:
     scratch = Scratch(docs.sparkSession, "passages", release_shuffles=True)
     documents = enveloped(docs)
     texts = scratch.save(distinct_texts(documents.where("doc_id IS NOT NULL")))
-    bodies = texts.select("text_id", "first_id", "text")
 
-    cores = map_batches(bodies, partial(_cores, window), "core BIGINT, shared BOOLEAN, text_id BIGINT, start INT, stop INT")
+    cores = map_batches(
+        texts.select("text_id", "first_id", "text"),
+        partial(_cores, window),
+        "core BIGINT, shared BOOLEAN, text_id BIGINT, start INT, stop INT",
+    )
     revealed = cores.withColumn("shared", F.expr(f"shared OR count(*) {over(['core'])} > 1")).where("shared")
     suspects = scratch.save(merge_spans(revealed, "text_id"))
+    # Written before the windows are, so that their shuffle and that of the texts never share the disk.
+    texts = scratch.save(texts.join(suspects, "text_id", "left"), replacing=texts)
 
     windows = map_batches(
-        bodies.join(suspects, "text_id"),
+        texts.where("spans IS NOT NULL").select("text_id", "first_id", "text", "spans"),
         partial(_digests, window),
         "high BIGINT, low BIGINT, repeated BOOLEAN, first_id BIGINT, text_id BIGINT, start INT",
     )
@@ -64,7 +69,8 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, keep_spacing:
         .selectExpr("text_id", "start", f"start + {window} AS stop")
     )
     verdicts = scratch.save(
-        texts.join(merge_spans(verified, "text_id"), "text_id", "left")
+        texts.drop("spans")
+        .join(merge_spans(verified, "text_id"), "text_id", "left")
         .where("copies > 1 OR spans IS NOT NULL")
         .select("digest", "first_id", "spans")
     )
