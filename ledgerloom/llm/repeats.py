@@ -20,6 +20,7 @@ from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,12 +55,11 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     excerpts = _excerpts(texts, min_length, bucket_bytes, scratch)
 
     scanned = map_batches(_buckets(excerpts), partial(_covered, min_length), "text_id BIGINT, start INT, stop INT")
-    crowded = _crowded(excerpts)
-    prefixes = _shared_prefixes(crowded, min_length).selectExpr("shape", "shift AS start", f"shift + {min_length} AS stop")
-    counted = (
-        lookup(crowded, merge_spans(prefixes, "shape"), ["shape"])
-        .selectExpr("text_id", "start", "explode(spans) AS span")
-        .selectExpr("text_id", "start + span.start AS start", "start + span.stop AS stop")
+    crowded = _crowded(excerpts, min_length)
+    # A segment is shorter than a repeat, so what its suffixes cover is contiguous, through all its repetitions too.
+    extents = _shared_prefixes(crowded, min_length).groupBy("shape").agg(*exprs("min(shift) AS low", "max(shift) AS high"))
+    counted = lookup(crowded, extents, ["shape"]).selectExpr(
+        "text_id", "start + low AS start", f"start + (times - 1) * suffixes + high + {min_length} AS stop"
     )
     spans = scratch.save(texts.join(merge_spans(scanned.union(counted), "text_id"), "text_id").select("digest", "spans"))
     scratch.discard(texts, excerpts)
@@ -90,10 +90,11 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     scanned = map_batches(
         _buckets(excerpts), partial(_occurrences, min_length), "repeat_id STRING, length INT, text_id BIGINT, start INT"
     )
-    crowded = _crowded(excerpts)
+    crowded = _crowded(excerpts, min_length)
     counted = (
         crowded.join(_shared_prefixes(crowded, min_length), "shape")
-        .selectExpr("lower(hex(prefix))", f"{min_length}", "text_id", "start + shift")
+        .selectExpr("*", "explode(sequence(0, times - 1)) AS repetition")
+        .selectExpr("lower(hex(prefix))", f"{min_length}", "text_id", "start + repetition * suffixes + shift")
     )
     return (
         scanned.union(counted)
@@ -143,11 +144,12 @@ def _excerpts(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scr
     wanted = (
         excerpts.union(crowded)
         .groupBy("text_id")
-        .agg(F.expr("collect_list(struct(bucket, crowded, segments, start, stop)) AS wanted"))
+        .agg(F.expr("sort_array(collect_list(struct(start, stop, bucket, crowded, segments))) AS wanted"))
     )
     schema = f"""copied BOOLEAN, text_id BIGINT, bucket BIGINT, crowded BOOLEAN,
-        segments {dict(excerpts.dtypes)['segments']}, start INT, data BINARY"""
-    return scratch.save(map_batches(bodies.join(wanted, "text_id"), _slices, schema), replacing=shared)
+        segments {dict(excerpts.dtypes)['segments']}, times INT, start INT, data BINARY"""
+    sliced = map_batches(bodies.join(wanted, "text_id"), partial(_slices, min_length), schema)
+    return scratch.save(sliced, replacing=shared)
 
 
 def _branching(shared: DataFrame, min_length: int) -> DataFrame:
@@ -178,15 +180,15 @@ def _buckets(excerpts: DataFrame) -> DataFrame:
     return excerpts.where("NOT crowded").groupBy("bucket").agg(members).select("members")
 
 
-def _crowded(excerpts: DataFrame) -> DataFrame:
-    return excerpts.where("crowded").selectExpr("unhex(md5(data)) AS shape", "text_id", "start", "copied", "data")
+def _crowded(excerpts: DataFrame, min_length: int) -> DataFrame:
+    return excerpts.where("crowded").selectExpr("*", "unhex(md5(data)) AS shape", f"length(data) - {min_length - 1} AS suffixes")
 
 
 def _shared_prefixes(crowded: DataFrame, min_length: int) -> DataFrame:
     """The suffixes, ``shift`` bytes into an excerpt of each ``shape``, whose first bytes have the same digest as another's."""
     suffixes = (
         crowded.groupBy("shape")
-        .agg(*exprs("first(data) AS data", "sum(if(copied, 2, 1)) AS members"))
+        .agg(*exprs("first(data) AS data", "sum(if(copied, 2, 1) * times) AS members"))
         .selectExpr("*", f"explode(sequence(0, length(data) - {min_length})) AS shift")
         .selectExpr("shape", "shift", "members", f"unhex(md5(substring(data, shift + 1, {min_length}))) AS prefix")
     )
@@ -236,17 +238,26 @@ def _segments(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         ]
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Cut the ``wanted`` excerpts out of each text."""
+def _slices(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Cut the ``wanted`` excerpts out of each text. A crowded segment that comes several ``times`` in a row is one."""
     for part in (batch[rows] for rows in text_portions(batch["text"], 4 * PORTION_BYTES)):
         texts = part["text"].to_pylist()
-        owners = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
-        *described, starts, stops = part["wanted"].flatten().flatten()
-        starts, stops = starts.to_numpy(), stops.to_numpy()
-        columns = [part["copied"].take(owners), part["text_id"].take(owners), *described, starts]
-        for rows in portions(stops - starts, 16 * PORTION_BYTES):
-            wanted = zip(*(column[rows].tolist() for column in (owners, starts, stops)))
-            yield [*(column[rows] for column in columns), [texts[owner][start:stop] for owner, start, stop in wanted]]
+        all_owners = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
+        all_wanted = pa.RecordBatch.from_struct_array(part["wanted"].flatten())
+        for rows in portions(np.subtract(*numbers(all_wanted, "stop", "start")), 16 * PORTION_BYTES):
+            owners, wanted = all_owners[rows], all_wanted[rows]
+            starts, stops, crowded = numbers(wanted, "start", "stop", "crowded")
+            data = pa.array(texts[row][start:stop] for row, start, stop in np.stack([owners, starts, stops], 1).tolist())
+            adjacent = (owners[1:] == owners[:-1]) & (starts[1:] == stops[:-1] - min_length + 1)
+            again = adjacent & crowded[1:] & crowded[:-1] & np.asarray(pc.equal(data[1:], data[:-1]))
+            heads = np.flatnonzero(np.append(True, ~again))
+            yield [
+                *part.select(["copied", "text_id"]).take(owners[heads]).columns,
+                *wanted.select(["bucket", "crowded", "segments"]).take(heads).columns,
+                np.diff(heads, append=len(data)),
+                starts[heads],
+                data.take(heads),
+            ]
 
 
 def _bucket_pieces(batch: pa.RecordBatch) -> Iterator[list[Piece]]:
