@@ -1,11 +1,13 @@
 """Token ids of whole batches of texts, from a ``tokenizers`` file."""
 
 import os
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext, cloudpickle
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.arrays import offsets_of
@@ -19,6 +21,16 @@ _BLOCK_BYTES = 12 << 20
 Encoded = tuple[slice, np.ndarray, np.ndarray]
 
 
+class _ByValue:
+    """Unpickles as ``value``. A broadcast uses plain pickle, with which executors would have to import its class."""
+
+    def __init__(self, value: object):
+        self._payload = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._payload,)
+
+
 class TextEncoder:
     """Passes every text through the tokenizer, without truncation, padding or added special tokens."""
 
@@ -27,6 +39,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
+    def broadcast(self, context: SparkContext) -> Broadcast:
+        """This encoder, to be loaded once per worker process rather than once per task."""
+        return context.broadcast(_ByValue(self))
+
     def token_ids(self, texts: pa.Array) -> Iterator[Encoded]:
         """Portions of ``texts``, each with all its ids and the offset of every text among those."""
         for rows in text_portions(texts, _PORTION_BYTES):

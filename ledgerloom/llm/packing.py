@@ -92,8 +92,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence needs room for at least one token")
     texts = enveloped(docs).selectExpr("doc_id", f"{VALID_TEXT} AS text")
-    # A broadcast vocabulary is loaded once per worker process rather than once per task.
-    encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if word_level else TextEncoder)(tokenizer_path))
+    encoder = (WordEncoder if word_level else TextEncoder)(tokenizer_path).broadcast(docs.sparkSession.sparkContext)
     pieces = map_partitions(texts, partial(_pieces, encoder, capacity, end_id), _PIECE_SCHEMA).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", *(["ids"] if keep_ids else [])
     )
