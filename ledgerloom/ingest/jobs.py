@@ -5,7 +5,8 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.ingest import adhoc, balances, listings, networks, prices, trading, transfers
+from ledgerloom.functions.periods import Instant
+from ledgerloom.ingest import adhoc, balances, listings, network_report, networks, prices, trading, transfers
 from ledgerloom.ingest.loads import LOADS_PER_COMMIT, apply_loads, json_loads, landed_loads
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.sources.schemas import CHAIN_TABLES
@@ -25,6 +26,28 @@ def network_tables_load(spark: SparkSession, data_dir: str, store_dir: str | Non
     return networks.account_for_rows(networks.read_network_tables(spark, store_dir))
 
 
+def network_report_export(
+    spark: SparkSession,
+    data_dir: str,
+    network: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    store_dir: str | None = None,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Store transfers and swaps by network and day, export each network's daily activity as CSV, and read it back.
+
+    The report reaches up to now unless ``end`` is given, and supersedes the one in ``export_dir``. The store holds only
+    these two tables, so it needs a folder apart from that of ``network_tables_load``.
+    """
+    store_dir = store_dir or scratch_path(spark, "feeds")
+    export_dir = export_dir or scratch_path(spark, "network-report")
+    feeds = {name: read_checked_table(spark, data_dir, name) for name in network_report.FEEDS}
+    networks.store_by_network(spark, feeds, store_dir)
+    network_report.export_report(network_report.daily_activity(spark, store_dir, network, start, end), export_dir)
+    return network_report.read_report(spark, export_dir)
+
+
 def adhoc_sql_run(
     spark: SparkSession,
     data_dir: str,

@@ -35,14 +35,17 @@ def store_by_network(spark: SparkSession, tables: Mapping[str, DataFrame], store
         side_by_side(spark, [partial(write, name, rows, path) for name, rows in tables.items()])
 
 
+def read_network_table(spark: SparkSession, version: str, name: str, network: str | None = None) -> DataFrame:
+    """One table of a store's version, with the ``day`` of each row's folder, by which a filter can skip folders."""
+    chosen = F.lit(True) if network is None else F.col("chain") == folder_name(F.lit(network))
+    schema = f"{CHAIN_TABLES[name]}, chain string, day date"
+    return spark.read.schema(schema).parquet(f"{version}/{name}").where(chosen).drop("chain")
+
+
 def read_network_tables(spark: SparkSession, store_dir: str, network: str | None = None) -> dict[str, DataFrame]:
     """The stored tables by name: of all networks, or of one, in which case only its files are opened."""
-    path = current_version(spark, store_dir)
-    chosen = F.lit(True) if network is None else F.col("chain") == folder_name(F.lit(network))
-    return {
-        name: spark.read.schema(f"{schema}, chain string").parquet(f"{path}/{name}").where(chosen).drop("chain", "day")
-        for name, schema in CHAIN_TABLES.items()
-    }
+    version = current_version(spark, store_dir)
+    return {name: read_network_table(spark, version, name, network).drop("day") for name in CHAIN_TABLES}
 
 
 def account_for_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.documents import is_absent, value_or_default
+from ledgerloom.functions.expressions import exprs, over
+from ledgerloom.onchain.keys import CONTRACT, HOLDING
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last
 from ledgerloom.sources.responses import (
     FETCH_ORDER,
@@ -25,6 +28,8 @@ PLATFORM = "struct<id string, name string, chain_identifier bigint>"
 DEFAULT_DECIMALS = 6
 DEFAULT_USD_PRICE = 1.0
 
+_USD_PRICE = ("current_price", "usd")
+
 
 def last_records(responses: DataFrame, endpoint: str, record_type: str) -> DataFrame:
     """The fields of the last record with each ``id``. An id that later responses omit keeps its record."""
@@ -45,22 +50,23 @@ def asset_platforms(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
     return platforms.join(chain_map, "platform", "left")
 
 
-def _metadata(responses: DataFrame, field: str, data_type: str) -> DataFrame:
-    """One field of each ``coin``'s last metadata document. The rest of the body is skipped while parsing."""
+def _metadata(responses: DataFrame, **fields: str) -> DataFrame:
+    """Some fields, by name and type, of each ``coin``'s last metadata document. The rest is skipped while parsing."""
+    declared = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
     answered = of_endpoint(responses, "coin").where("http_status = 200").withColumnRenamed("subject", "coin")
-    documents = parse_bodies(answered, f"struct<id string, {field} {data_type}>").where("doc.id IS NOT NULL")
-    return latest(documents, ["coin"], f"doc.{field}")
+    documents = parse_bodies(answered, f"struct<id string, {declared}>").where("doc.id IS NOT NULL")
+    return latest(documents, ["coin"], *(f"doc.{name}" for name in fields))
 
 
-def _per_network(coins: DataFrame, by_platform: str, chain_map: DataFrame) -> DataFrame:
+def _per_network(coins: DataFrame, by_platform: str, chain_map: DataFrame, *kept: str) -> DataFrame:
     """Each coin's ``entry`` per network, from a map by platform. Of two for one network, the later one counts."""
-    entries = coins.selectExpr("coin", f"posexplode({by_platform}) AS (position, platform, entry)")
-    return keep_last(entries.join(chain_map, "platform"), ["coin", "network"], ["position"], ["entry"])
+    entries = coins.selectExpr("coin", *kept, f"posexplode({by_platform}) AS (position, platform, entry)")
+    return keep_last(entries.join(chain_map, "platform"), ["coin", "network"], ["position"], ["entry", *kept])
 
 
 def token_contracts(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
     """Each coin's contract address on each mapped network."""
-    coins = _metadata(responses, "platforms", "map<string, string>")
+    coins = _metadata(responses, platforms="map<string, string>")
     return _per_network(coins, "platforms", chain_map).withColumnRenamed("entry", "contract_address")
 
 
@@ -69,16 +75,44 @@ def token_decimals(responses: DataFrame, chain_map: DataFrame) -> DataFrame:
     # The chain map is a hand-kept list with one row per platform, so one row can hold it.
     blank_details = chain_map.selectExpr("map_from_entries(collect_list(struct(platform, parse_json('{}'))))").scalar()
     details = F.coalesce(F.expr("if(size(detail_platforms) > 0, detail_platforms, NULL)"), blank_details)
-    coins = _metadata(responses, "detail_platforms", "map<string, variant>").withColumn("details", details)
+    coins = _metadata(responses, detail_platforms="map<string, variant>").withColumn("details", details)
     decimals = value_or_default("entry", ["decimal_place"], "int", DEFAULT_DECIMALS)
     return _per_network(coins, "details", chain_map).withColumn("decimals", decimals).drop("entry")
 
 
 def token_usd_price(responses: DataFrame) -> DataFrame:
     """Each coin's current USD price. ``defaulted`` marks the coins whose document does not mention one."""
-    path = ["current_price", "usd"]
     prices = {
-        "usd_price": value_or_default("market_data", path, "double", DEFAULT_USD_PRICE),
-        "defaulted": is_absent("market_data", path),
+        "usd_price": value_or_default("market_data", _USD_PRICE, "double", DEFAULT_USD_PRICE),
+        "defaulted": is_absent("market_data", _USD_PRICE),
     }
-    return _metadata(responses, "market_data", "variant").withColumns(prices).drop("market_data")
+    return _metadata(responses, market_data="variant").withColumns(prices).drop("market_data")
+
+
+def coin_holdings(responses: DataFrame, chain_map: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per coin and network with a contract: its holders, their balance, its USD value and its share of the coin.
+
+    A holder counts with their last known balance, if that is positive. Coins that name one contract each get all of it.
+    """
+    coins = _metadata(responses, platforms="map<string, string>", market_data="variant").withColumn(
+        "usd_price", value_or_default("market_data", _USD_PRICE, "double", DEFAULT_USD_PRICE)
+    )
+    held = (
+        keep_last(balances.where("current_bal IS NOT NULL"), HOLDING, ["block_number", "current_bal"], ["current_bal"])
+        .where("current_bal > 0 AND contract_address IS NOT NULL")
+        .groupBy(*CONTRACT)
+        .agg(*exprs("count(*) AS holders", "sum(current_bal) AS total_balance"))
+    )
+    return (
+        _per_network(coins, "platforms", chain_map, "usd_price")
+        .where("entry != ''")
+        .selectExpr("coin", "network", "lower(entry) AS contract_address", "usd_price")
+        .transform(lookup, held, CONTRACT, "left")
+        .fillna(0, ["holders", "total_balance"])
+        .selectExpr(
+            "*",
+            "total_balance * usd_price AS value_usd",
+            f"try_divide(total_balance, sum(total_balance) {over(['coin'])}) AS network_share",
+        )
+        .drop("usd_price")
+    )

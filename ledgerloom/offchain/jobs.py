@@ -105,6 +105,11 @@ def token_usd_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return coins.token_usd_price(read_table(spark, data_dir, "market_responses"))
 
 
+def coin_holdings_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holders, balance and USD value of every coin's contract on each known network."""
+    return coins.coin_holdings(*read_tables(spark, data_dir, "market_responses", "chain_map", "current_balances"))
+
+
 def token_spot_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest spot price of every token contract that was asked for."""
     return markets.token_spot_price(read_table(spark, data_dir, "market_responses"))

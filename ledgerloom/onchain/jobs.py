@@ -6,8 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.defaults import END, START, YEAR_START
 from ledgerloom.functions.periods import Instant, Span
-from ledgerloom.onchain import activity, flows, holdings, overviews, pools, prices, reconciliation, risk, trading
-from ledgerloom.operators.filters import Addresses
+from ledgerloom.onchain import (
+    activity,
+    flows,
+    gains,
+    holdings,
+    overviews,
+    pools,
+    prices,
+    reconciliation,
+    risk,
+    sandwiches,
+    trading,
+)
+from ledgerloom.operators.filters import Addresses, on_network, with_address
 from ledgerloom.sources.tables import read_table, read_tables
 
 
@@ -109,6 +121,22 @@ def trader_markouts(spark: SparkSession, data_dir: str, hours_later: int = 24) -
     return trading.trader_markouts(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"), hours_later)
 
 
+def trader_realized_gains(
+    spark: SparkSession, data_dir: str, network: str | None = None, trader: Addresses | None = None
+) -> DataFrame:
+    """Each trader's realized USD gain and remaining cost basis per token, first in, first out."""
+    swaps, hourly = (on_network(rows, network) for rows in read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
+    return gains.realized_gains(with_address(swaps, trader, "origin_from_address"), hourly)
+
+
+def sandwich_attacks(
+    spark: SparkSession, data_dir: str, network: str | None = None, pool: Addresses | None = None
+) -> DataFrame:
+    """The swaps that another trader wrapped in a buy and a sell within one block and pool."""
+    swaps = on_network(read_table(spark, data_dir, "ordered_swaps"), network)
+    return sandwiches.sandwich_attacks(with_address(swaps, pool, "pool_address"))
+
+
 def active_addresses_rollup(
     spark: SparkSession, data_dir: str, frequencies: Iterable[str] = ("d", "w", "m", "q", "y")
 ) -> DataFrame:

@@ -39,4 +39,5 @@ SCHEMAS = {
     "chain_map": "platform string, network string",
     "report_requests": """request_id bigint, report string, network string, address string,
         token_addresses array<string>, start_date string, freq string""",
+    "ordered_swaps": f"{CHAIN_TABLES['dex_swaps']}, tx_index int",
 }

@@ -149,6 +149,21 @@ class AwkwardTables:
         lonely = self._in_block("desert") | {"token_in": "0xd1", "block_timestamp": at(day=70)}
         return [*self._with_repeats(rows, "amount_in"), lonely]
 
+    def ordered_swaps(self):
+        blocks = [self._in_block() for _ in range(3)]
+        rows = [
+            swap
+            | self._pick(blocks)
+            | {
+                "tx_index": self._pick(range(-3, 22), 0.05),
+                "pool_address": self._pick(POOLS[:2]),
+                "token_in": self._pick(TOKENS[:3], 0.05),
+                "token_out": self._pick(TOKENS[:3], 0.05),
+            }
+            for swap in self.dex_swaps()
+        ]
+        return self._with_repeats(rows, "amount_out")
+
     def prices_hourly(self):
         rows = []
         for _ in range(1800):

@@ -204,3 +204,27 @@ def test_a_later_request_for_a_pool_sees_no_earlier_balance(spark):
     )
     expected = [(1, at(), 15.0, 30.0), (1, at(day=2), 15.0, 45.0), (2, at(day=2), None, None)]
     assert_rows(found.select("request_id", "dt", "current_bal", "total_tvl"), expected)
+
+
+def test_coin_holdings_value_the_last_positive_balances(spark, chain_map):
+    def coin(name, platforms, **fields):
+        return response("coin", name, {"id": name, "platforms": platforms} | fields)
+
+    documents = [
+        coin("gem", {"eth": "0xb", "eth-old": "0xA", "arb-one": "0xa"}, market_data={"current_price": {"usd": 2}}),
+        coin("twin", {"eth": "0xa", "arb-one": ""}),
+        coin("ghost", {"eth": "0xc"}, market_data=None),
+    ]
+    held = [
+        *[("main", "ada", 1, 9.0), ("main", "ada", 2, 3.0), ("main", "ada", 2, 1.0), ("main", "ada", 3, None)],
+        *[("main", "bo", 1, 5.0), ("main", "bo", 2, 0.0), ("arb", "bo", 1, 1.0), ("arb", "bo", 1, 1.0)],
+    ]
+    columns = ("contract_address", "network", "user_address", "block_number", "current_bal")
+    balances = table(spark, "current_balances", [dict(zip(columns, ("0xa", *row))) for row in held])
+    expected = [
+        ("gem", "main", "0xa", 1, 3.0, 6.0, 0.75),
+        ("gem", "arb", "0xa", 1, 1.0, 2.0, 0.25),
+        ("twin", "main", "0xa", 1, 3.0, 3.0, 1.0),
+        ("ghost", "main", "0xc", 0, 0.0, None, None),
+    ]
+    assert_rows(coins.coin_holdings(table(spark, "market_responses", documents), chain_map, balances), expected)
