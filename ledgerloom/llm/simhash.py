@@ -103,16 +103,12 @@ def close_links(values: DataFrame, max_distance: int, bucket_size: int, scratch:
     """Pairs ``a``, ``b`` of the distinct ``fingerprint`` values that connect the same components as all close pairs do."""
     if not 0 <= max_distance <= 64 - _AGREEING_BLOCKS:
         raise ValueError(f"max_distance must be between 0 and {64 - _AGREEING_BLOCKS}")
-    pending = values.selectExpr("fingerprint", "0L AS mask")
-    finer = {0: _finer_masks(0, max_distance + _AGREEING_BLOCKS, _AGREEING_BLOCKS)}
+    coarsest = _finer_masks(0, max_distance + _AGREEING_BLOCKS, _AGREEING_BLOCKS)
+    pending = values.selectExpr("fingerprint", f"array({', '.join(f'{mask}L' for mask in coarsest)}) AS finer")
     levels, buckets = [], None
-    while finer:
-        masks = values.sparkSession.createDataFrame(pa.table({"mask": list(finer), "finer": list(finer.values())}))
-        keyed = (
-            pending.join(masks, "mask")
-            .selectExpr("fingerprint", "explode(finer) AS mask")
-            .selectExpr("fingerprint", "fingerprint & mask AS blocks", "mask")
-        )
+    while True:
+        masked = pending.selectExpr("fingerprint", "explode(finer) AS mask")
+        keyed = masked.selectExpr("fingerprint", "fingerprint & mask AS blocks", "mask")
         # With no more open bits than may differ, a bucket has at most 2 ** max_distance members.
         crowded = f"members > {bucket_size} AND 64 - bit_count(mask) > {max_distance} AS crowded"
         shared = scratch.save(
@@ -125,9 +121,13 @@ def close_links(values: DataFrame, max_distance: int, bucket_size: int, scratch:
         levels.append(level)
         fitting = level.where("NOT crowded")
         buckets = fitting if buckets is None else buckets.union(fitting)
-        pending = level.where("crowded").select("fingerprint", "mask")
+        crowds = level.where("crowded").select("fingerprint", "mask")
         # The number of masks follows from the fingerprint's width, not from the data.
-        finer = {mask: _finer_masks(mask, max_distance + 1, 1) for (mask,) in pending.select("mask").distinct().collect()}
+        finer = {mask: _finer_masks(mask, max_distance + 1, 1) for (mask,) in crowds.select("mask").distinct().collect()}
+        if not finer:
+            break
+        masks = values.sparkSession.createDataFrame(pa.table({"mask": list(finer), "finer": list(finer.values())}))
+        pending = crowds.join(masks, "mask")
     gathered = buckets.groupBy("blocks", "mask").agg(F.collect_set("fingerprint").alias("members")).select("members")
     links = scratch.save(map_batches(gathered, partial(_verified_links, max_distance), "a BIGINT, b BIGINT"))
     scratch.discard(*levels)
