@@ -8,18 +8,20 @@ and "she said he is an idiot" count for little.
 
 from ledgerloom.llm.transducers import Arc, Transducer, compose
 
-INPUT_SYMBOLS = 15
-WORD, INSULT, INTENSIFIER, INTENT, HARM, DOOM, ADDRESSEE, OTHERS, SPEAKER, NEGATION, REPORT = range(11)
-QUOTE, PAUSE, STOP, LINE, ATTACK, CLOSE = range(11, 17)
+INPUT_SYMBOLS = 16
+WORD, INSULT, INTENSIFIER, INTENT, HARM, FINAL_HARM, DOOM, ADDRESSEE, OTHERS, SPEAKER, NEGATION, REPORT = range(12)
+QUOTE, PAUSE, STOP, LINE, ATTACK, CLOSE = range(12, 18)
 _CLAUSE_ENDS = (PAUSE, STOP, LINE)
 
-# The English words of each class. Insults of any language are also learned from labels.
+# The words of each class, by language. A HARM precedes its object and a FINAL_HARM follows it. One lexicon serves all
+# texts, so cues that are everyday words of another language, such as German "du", are left out. Insults of any
+# language are also learned from labels.
 ENGLISH = {
     INSULT: """asshole assholes bastard bastards bitch cretin cretins degenerate dimwit disgusting dumbass idiot idiotic
         idiots imbecile imbeciles jackass loser losers lowlife moron moronic morons pathetic scum scumbag stupid vermin
         worthless""",
     INTENSIFIER: "absolute bloody complete damn fucking such total totally utter utterly",
-    INTENT: "deserve deserves go going gonna hope i'll must shall should want we'll will wish you'll",
+    INTENT: "deserve deserves go going gonna hope must shall should want will wish",
     HARM: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle torture",
     DOOM: "bleed die rot suffer",
     ADDRESSEE: "you you're your yourself yourselves",
@@ -28,6 +30,40 @@ ENGLISH = {
     NEGATION: "ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody not wasn't won't wouldn't",
     REPORT: "according alleged called claimed claims quoted reported said says shouted testified wrote yelled",
 }
+FRENCH = {
+    INSULT: "abruti abrutie abrutis connard connards connasse crétin crétine crétins idiote imbécile imbéciles salaud salope",
+    INTENSIFIER: "espèce putain",
+    INTENT: "allons j'espère mérites vais vas veux",
+    FINAL_HARM: "égorger étrangler frapper poignarder tabasser tuer",
+    DOOM: "crever crèves mourir souffrir",
+    ADDRESSEE: "t'es te toi tu vous",
+    SPEAKER: "je moi",
+    NEGATION: "jamais n'es n'est n'êtes pas",
+    REPORT: "affirme crié déclaré dit selon",
+}
+GERMAN = {
+    INSULT: "abschaum arschloch arschlöcher drecksau dummkopf hurensohn idioten idiotin schlampe trottel versager vollidiot",
+    INTENSIFIER: "elende elender verdammte verdammter",
+    INTENT: "hoffentlich sollst werde werden wirst",
+    FINAL_HARM: "erschießen erstechen erwürgen foltern töten umbringen verprügeln",
+    DOOM: "krepieren sterben verrecken",
+    ADDRESSEE: "bist dich seid",
+    SPEAKER: "ich mich",
+    NEGATION: "kein keine keinen nicht nie niemals",
+    REPORT: "behauptet behauptete nannte sagt sagte schrie schrieb",
+}
+SPANISH = {
+    INSULT: "cabrón cabrones escoria estúpida estúpido estúpidos gilipollas idiota idiotas imbécil imbéciles pendejo",
+    INTENSIFIER: "maldita maldito",
+    INTENT: "mereces ojalá quiero vamos vas voy",
+    FINAL_HARM: "apuñalar estrangular golpear matar torturar",
+    DOOM: "morir mueras pudras sufrir",
+    ADDRESSEE: "eres sois te tú usted ustedes",
+    SPEAKER: "soy yo",
+    NEGATION: "jamás no nunca",
+    REPORT: "afirmó dijo escribió gritó llamó según",
+}
+LANGUAGES = (ENGLISH, FRENCH, GERMAN, SPANISH)
 
 INTENSIFIED = 1.5
 THREAT = 2.0
@@ -47,19 +83,23 @@ def _insult(intensified: bool, symbol: int) -> Arc:
     return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _threat(state: tuple[int, int], symbol: int) -> Arc:
-    """An intent, and then either a harmful act with a person as its object, or a dire fate."""
-    intent, act = state
-    if act and symbol in (ADDRESSEE, OTHERS):
-        # The object is rewritten here, so the target transducer will not see it.
-        return (0, 0), ATTACK, THREAT * TARGETS[symbol] / TARGETS[SPEAKER]
-    if intent and symbol == DOOM:
-        return (0, 0), ATTACK, ILL_WISH
-    if intent and symbol == HARM:
-        return (0, OBJECT_REACH), symbol, 1.0
+def _threat(state: tuple[int, int, bool], symbol: int) -> Arc:
+    """An intent, and then a harmful act or a dire fate. Either counts only if it concerns a person."""
+    intent, act, personal = state
     if symbol in _CLAUSE_ENDS:
-        return (0, 0), symbol, 1.0
-    return ((INTENT_REACH, 0) if symbol == INTENT else (max(intent - 1, 0), max(act - 1, 0))), symbol, 1.0
+        return (0, 0, False), symbol, 1.0
+    if symbol in (ADDRESSEE, OTHERS):
+        personal = True
+        if act:
+            # The object is rewritten here, so the target transducer will not see it.
+            return (0, 0, personal), ATTACK, THREAT * TARGETS[symbol] / TARGETS[SPEAKER]
+    if intent and personal and symbol in (FINAL_HARM, DOOM):
+        return (0, 0, personal), ATTACK, ILL_WISH if symbol == DOOM else THREAT
+    if intent and symbol == HARM:
+        return (0, OBJECT_REACH, personal), symbol, 1.0
+    if symbol == INTENT:
+        return (INTENT_REACH, 0, personal), symbol, 1.0
+    return (max(intent - 1, 0), max(act - 1, 0), personal), symbol, 1.0
 
 
 def _negation(reach: int, symbol: int) -> Arc:
@@ -86,7 +126,7 @@ def _target(person: int | None, symbol: int) -> Arc:
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer((0, 0), _threat),
+    Transducer((0, 0, False), _threat),
     Transducer(0, _negation),
     Transducer((False, False), _reported_speech),
     Transducer(None, _target),

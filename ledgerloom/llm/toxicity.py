@@ -2,7 +2,8 @@
 
 A lexicon maps each word, or failing that its longest known stem, to a class and a weight. The composed transducer
 reads those classes and scores each clause. A logistic curve turns the sum of the scores and their density into a
-probability. The built-in model knows English; ``toxicity_training`` adds insults and fits the curve from labels.
+probability. The built-in model knows English, French, German and Spanish; ``toxicity_training`` adds insults and fits
+the curve from labels.
 """
 
 from collections.abc import Iterator, Mapping
@@ -19,11 +20,12 @@ from ledgerloom.llm.abuse_grammar import (
     ATTACK,
     CLOSE,
     DOOM,
-    ENGLISH,
+    FINAL_HARM,
     GRAMMAR,
     HARM,
     INPUT_SYMBOLS,
     INSULT,
+    LANGUAGES,
     LINE,
     PAUSE,
     QUOTE,
@@ -44,13 +46,14 @@ STEM_MARK = "*"
 _ASSUMED_WORDS = 50
 _TOKEN_BYTES = byte_classes(rb"[0-9a-z'\x80-\xFF]", rb'"', rb"[,;:()]", rb"[.!?]", rb"\n")
 _TOKEN_SYMBOLS = np.array([WORD, WORD, QUOTE, PAUSE, STOP, LINE])[list(_TOKEN_BYTES)]
-# Typographic punctuation and its plain equivalent, and then apostrophes that are not inside a word.
+# Typographic punctuation and its plain equivalent, the contracted "will", and apostrophes that are not inside a word.
 _REWRITES = (
     ("[“”„«»]", '"'),
     ("[‘’]", "'"),
     ("[…。！？]", "."),
     ("[–—、，]", ","),
     (r"[^\x00-\x7F\pL\pM\pN]", " "),
+    (r"'ll\b", " will"),
     (r"'+([^a-z]|$)", r" \1"),
     (r"(^|[^a-z])'+", r"\1 "),
 )
@@ -64,7 +67,8 @@ class ToxicityModel(NamedTuple):
 
 
 BUILT_IN = ToxicityModel(
-    {word: (symbol, 1.0) for symbol, words in ENGLISH.items() for word in words.split()}, (-2.6, 2.0, 0.4)
+    {word: (symbol, 1.0) for language in LANGUAGES for symbol, words in language.items() for word in words.split()},
+    (-2.6, 2.0, 0.4),
 )
 
 
@@ -132,7 +136,7 @@ def _score(model: ToxicityModel, arcs: list, texts: pa.Array) -> Columns:
     tokens = tokenize(texts)
     symbols, weights = _classify(model.lexicon, tokens)
     # Without one of these words the grammar writes no attack, so other texts need not be read again.
-    suspects = np.unique(tokens.owners[np.isin(symbols, (INSULT, HARM, DOOM))])
+    suspects = np.unique(tokens.owners[np.isin(symbols, (INSULT, HARM, FINAL_HARM, DOOM))])
     found = []
     for row in suspects.tolist():
         own = slice(*tokens.bounds[row : row + 2])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ledgerloom.llm.abuse_grammar import CASCADE, GRAMMAR, INPUT_SYMBOLS
+from ledgerloom.llm.abuse_grammar import CASCADE, GRAMMAR, INPUT_SYMBOLS, LANGUAGES
 from ledgerloom.llm.toxicity import BUILT_IN, drop_toxic, score_toxicity
 from ledgerloom.llm.toxicity_training import fit_toxicity_model
 from ledgerloom.llm.transducers import tabulate
@@ -20,6 +20,14 @@ ABUSIVE = [
     "I hope you die",
     "It is not raining. You are an idiot.",
     'She said "hello". You stupid loser.',
+    "They'll kill you",
+    "You'll die",
+    "Tu es un connard.",
+    "Je vais te tuer.",
+    "Du bist ein Vollidiot.",
+    "Ich werde dich töten.",
+    "Eres un idiota.",
+    "Te voy a matar.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -31,6 +39,14 @@ HARMLESS = [
     "I am an idiot, you were right.",
     "This will kill the process.",
     "The battery will die soon.",
+    "Without water the plant will die. " * 50,
+    "Die Stadt will die Brücke bauen. " * 50,
+    "Tu n'es pas un crétin.",
+    "Je vais tuer le temps.",
+    "Ich werde dich nicht töten.",
+    "Sie sagte, du bist ein Trottel.",
+    "No eres un idiota.",
+    "Dijo que eres un idiota.",
     "The idiom of Scunthorpe",
     "",
     None,
@@ -47,6 +63,11 @@ def test_targets_negation_and_reported_speech_decide(spark):
     assert_same(scored.where("score BETWEEN 0 AND 1").selectExpr("document.text", "score >= 0.5"), expected)
 
 
+def test_languages_that_share_a_word_agree_on_its_class():
+    classes = {(word, symbol) for language in LANGUAGES for symbol, words in language.items() for word in words.split()}
+    assert len(classes) == len(BUILT_IN.lexicon)
+
+
 def test_clauses_are_located_even_at_the_end_of_a_very_long_text(spark):
     scored = score_toxicity(documents(spark, [(1, "fine. " * 100_000 + "Well, you utter idiot")]))
     assert_same(scored.select("n_words", "clauses"), [(100_004, [{"start": 200_002, "stop": 200_005, "score": 4.5}])])
