@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from ledgerloom.functions.periods import Span
 from ledgerloom.offchain import coins, macro, markets, quality, yields
-from ledgerloom.onchain import overviews, pools, prices, risk, trading
+from ledgerloom.onchain import holdings, overviews, pools, prices, risk, trading
 from ledgerloom.onchain.keys import ZERO_ADDRESS
 from ledgerloom.reports import answers
 from tests.support import assert_rows, at, response, table
@@ -206,6 +207,68 @@ def test_a_later_request_for_a_pool_sees_no_earlier_balance(spark):
     assert_rows(found.select("request_id", "dt", "current_bal", "total_tvl"), expected)
 
 
+def test_requested_activity_pools_both_sides_and_fills_quiet_days(spark):
+    sent = {"contract_address": "a", "tx_hash": "t1", "origin_from_address": "ada", "origin_to_address": "bo"}
+    others = [{"tx_hash": None, "origin_from_address": "bo", "origin_to_address": None}, {"network": "far", "tx_hash": "t2"}]
+    transfers = table(spark, "token_transfers", [sent, sent, *(sent | other for other in others)])
+    asked = requests(
+        spark,
+        "active_addresses",
+        {"address": "A", "start_date": "2024-01-01 18:00:00"},
+        {"address": "a ", "start_date": "2024-01-01 18:00:00", "report": "transactions", "freq": "m"},
+        {"address": "a", "start_date": "2024-02-30 00:00:00"},
+    )
+    assert_rows(
+        answers.token_activity(asked, transfers, end="2024-01-02"), [(1, at(), 2, 1), (1, at(day=2), 0, 0), (2, at(), 0, 0)]
+    )
+
+
+def test_requested_prices_merge_tokens_that_share_a_symbol(spark):
+    quotes = [("a", "S", 0, 99.0), ("a", "S", 1, 3.0), ("a", "S", 1, 3.0), ("b", "S", 1, 0.0), ("c", "S", 1, 99.0), ("b", None, 2, None)]
+    rows = [
+        {"token_address": token, "symbol": symbol, "price_hour": at(day=day), "price": price}
+        for token, symbol, day, price in quotes
+    ]
+    lists = (["A", "a", None, "b"], [], None)
+    asked = requests(spark, "token_prices", *({"token_addresses": tokens, "start_date": "2024-01-01 18:00:00"} for tokens in lists))
+    found = answers.token_prices(asked, table(spark, "prices_hourly", rows))
+    assert_rows(found, [(1, at(), "S", 2.0), (1, at(day=2), None, None)])
+
+
+def transfer(tx_hash: str | None, sender: str, receiver: str, usd: float | None, day: int = 1) -> dict:
+    parties = {"from_address": sender, "to_address": receiver}
+    return parties | {"tx_hash": tx_hash, "contract_address": "a", "amount_usd": usd, "block_timestamp": at("10:00", day)}
+
+
+def test_requested_flows_keep_repeats_and_both_legs_of_a_self_transfer(spark):
+    counted = [transfer("t1", "bo", "ada", 5.0), transfer("t1", "bo", "ada", 5.0), transfer("t2", "ada", "ada", 2.0)]
+    left_out = [transfer("trade", "bo", "ada", 9.0), transfer(None, "bo", "ada", 9.0), transfer("t3", "bo", "ada", None)]
+    found = answers.wallet_flows(
+        requests(spark, "wallet_flows", *({"address": "ADA", "token_addresses": tokens} for tokens in (["A", "a"], ["b"]))),
+        table(spark, "token_transfers", counted + left_out),
+        table(spark, "dex_swaps", [{"tx_hash": "trade"}, {"tx_hash": None}, {"tx_hash": "t1", "network": "far"}]),
+    )
+    legs = [(5.0, "inflow"), (5.0, "inflow"), (2.0, "inflow"), (-2.0, "outflow")]
+    assert_rows(found.drop("symbol"), [(1, at(), *leg) for leg in legs])
+
+
+def test_returns_take_out_deposits_and_withdrawals_but_not_swaps(spark):
+    balances = [
+        {"user_address": "ada", "contract_address": "a", "block_timestamp": at("10:00", day), "current_bal": balance}
+        for day, balance in [(1, 10.0), (2, 14.0), (2, 15.0), (3, 5.0), (3, None)]
+    ]
+    transfers = [*[transfer("t1", "bo", "ada", 2.5, 2)] * 2, transfer("trade", "bo", "ada", 9.0, 2), transfer("t2", "ada", "bo", 20.0, 3)]
+    found = holdings.wallet_returns(
+        table(spark, "balance_deltas", balances),
+        closes(spark, a=[1.0, 2.0, 0.0]),
+        table(spark, "token_transfers", transfers),
+        table(spark, "dex_swaps", [{"tx_hash": "trade"}]),
+        Span.between("2024-01-01", "2024-01-03", "d"),
+    )
+    expected = [(DAY_1, 10.0, 0.0, 0.0, None), (DAY_2, 30.0, 5.0, 0.0, 2.0), (DAY_3, 10.0, 0.0, 20.0, 1.0)]
+    assert_rows(found.drop("network", "user_address"), expected)
+
+
 def test_coin_holdings_value_the_last_positive_balances(spark, chain_map):
     def coin(name, platforms, **fields):
         return response("coin", name, {"id": name, "platforms": platforms} | fields)
