@@ -1,7 +1,7 @@
 """Every job by name, and the plain SQL statements that describe and check them."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -26,13 +26,13 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}
 
 
-def statements() -> dict[str, str]:
+def statements(packages: Iterable[str] = PACKAGES) -> dict[str, str]:
     """The statements in the packages' ``sql`` folders, for DuckDB in a UTC session.
 
     One that is named after a job gives that job's result for its default arguments, with no regard for scale.
     """
     files = (
-        file for package in PACKAGES for file in resources.files(f"{__package__}.{package}").joinpath("sql").iterdir()
+        file for package in packages for file in resources.files(f"{__package__}.{package}").joinpath("sql").iterdir()
     )
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files if file.name.endswith(".sql")

@@ -128,7 +128,7 @@ def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect(config={"threads": 4}) as database:
         database.sql("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in SCHEMAS or path.stem in sql:
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
