@@ -10,11 +10,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerloom.catalog import statements
 from ledgerloom.llm import jobs
 from ledgerloom.llm.inputs import word_tokenizer
 from tests.llm import brute_force
 from tests.llm.support import assert_same, documents, tangled_corpus
-from tests.support import as_tuples, frame
+from tests.support import as_tuples, assert_matches_sql, frame
+
+SQL = statements(["llm"])
 
 
 def rows_of(data_dir, name, *columns):
@@ -34,6 +37,11 @@ def docs(sample_dir):
     return rows_of(sample_dir, "documents", "doc_id", "text")
 
 
+@pytest.mark.parametrize("name", SQL)
+def test_matches_sql(spark, sample_dir, name):
+    assert_matches_sql(getattr(jobs, name)(spark, sample_dir), SQL[name], sample_dir)
+
+
 def test_decontamination(spark, sample_dir, docs):
     found = brute_force.contamination(docs, rows_of(sample_dir, "benchmark", "item_id", "text"))
     expected = [
