@@ -6,7 +6,7 @@
 3. The windows around shared symbols are verified by a 128-bit digest of their words, which also finds the first
    document that has each.
 
-Within a batch, only the first document's occurrences of a symbol or window keep their shuffle key. The others are
+Within a block, only the first document's occurrences of a symbol or window keep their shuffle key. The others are
 already known to be repeats and are salted, so that a passage found in a third of all documents is no hot key.
 """
 
@@ -29,6 +29,8 @@ from ledgerloom.llm.words import split_words
 from ledgerloom.plans.scratch import Scratch
 
 WINDOW_WORDS = 13
+# The windows of this much text are sorted together, which takes about twenty times its size in memory.
+_BLOCK_BYTES = 4 << 20
 _EVERY_WORD = f"array(named_struct('start', 0, 'stop', {2**31 - 1}))"
 
 
@@ -102,49 +104,56 @@ def drop_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     return earlier_passages(docs, window).select(F.inline(F.when(stays, F.array(document))))
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for rows in text_portions(batch["text"], _BLOCK_BYTES))
+
+
 def _cores(window: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """A row for each run of windows that have the same core."""
-    found = []
-    for rows in text_portions(batch["text"]):
-        words = split_words(batch["text"][rows].to_pylist())
-        firsts = words.windows(window)
-        owners = words.owners()[firsts]
-        names = window_cores(words.hashes(), firsts, window)
-        bounds = run_bounds(names, owners)
-        heads = bounds[:-1]
-        starts = firsts[heads] - words.bounds[owners[heads]]
-        cores = scramble(names[heads]).view(np.int64)
-        found.append(np.stack([cores, rows.start + owners[heads], starts, starts + np.diff(bounds)]))
-    cores, owners, starts, stops = np.hstack(found)
-    text_ids, doc_ids = (column[owners] for column in numbers(batch, "text_id", "first_id"))
-    first, last = _first_and_last(doc_ids, cores)
-    yield [_salted(cores, doc_ids > first), first < last, text_ids, starts, stops]
+    for block in _blocks(batch):
+        cores, owners, starts, stops = np.hstack([_cores_in(window, block, rows) for rows in text_portions(block["text"])])
+        text_ids, doc_ids = (column[owners] for column in numbers(block, "text_id", "first_id"))
+        first, last = _extreme_ids(doc_ids, [cores], np.minimum, np.maximum)
+        yield [_salted(cores, doc_ids > first), first < last, text_ids, starts, stops]
+
+
+def _cores_in(window: int, block: pa.RecordBatch, rows: slice) -> np.ndarray:
+    words = split_words(block["text"][rows].to_pylist())
+    firsts = words.windows(window)
+    owners = words.owners()[firsts]
+    names = window_cores(words.hashes(), firsts, window)
+    bounds = run_bounds(names, owners)
+    heads = bounds[:-1]
+    starts = firsts[heads] - words.bounds[owners[heads]]
+    cores = scramble(names[heads]).view(np.int64)
+    return np.stack([cores, rows.start + owners[heads], starts, starts + np.diff(bounds)])
 
 
 def _digests(window: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """A row for each window that begins in one of a text's ``spans``."""
-    for block in text_portions(batch["text"], limit=1 << 23):
-        part, found = batch[block], []
-        for rows in text_portions(part["text"]):
-            words = split_words(part["text"][rows].to_pylist()).single_spaced()
-            owners, starts, stops = unnested(part["spans"][rows])
-            owners, starts = np.repeat(owners, stops - starts), expand_ranges(starts, stops - starts)
-            digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(words.bounds[owners] + starts, window)))
-            found.append(np.vstack([np.frombuffer(digests, np.int64).reshape(-1, 2).T, rows.start + owners, starts]))
-        high, low, owners, starts = np.hstack(found)
-        text_ids, doc_ids = (column[owners] for column in numbers(part, "text_id", "first_id"))
-        repeated = doc_ids > _first_and_last(doc_ids, high, low)[0]
+    for block in _blocks(batch):
+        high, low, owners, starts = np.hstack([_digests_in(window, block, rows) for rows in text_portions(block["text"])])
+        text_ids, doc_ids = (column[owners] for column in numbers(block, "text_id", "first_id"))
+        repeated = doc_ids > _extreme_ids(doc_ids, [high, low], np.minimum)[0]
         yield [_salted(high, repeated), low, repeated, doc_ids, text_ids, starts]
 
 
-def _first_and_last(doc_ids: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """For each row, the smallest and the largest id among the rows with its keys."""
+def _digests_in(window: int, block: pa.RecordBatch, rows: slice) -> np.ndarray:
+    words = split_words(block["text"][rows].to_pylist()).single_spaced()
+    owners, starts, stops = unnested(block["spans"][rows])
+    owners, starts = np.repeat(owners, stops - starts), expand_ranges(starts, stops - starts)
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(words.bounds[owners] + starts, window)))
+    return np.vstack([np.frombuffer(digests, np.int64).reshape(-1, 2).T, rows.start + owners, starts])
+
+
+def _extreme_ids(doc_ids: np.ndarray, keys: list[np.ndarray], *extremes: np.ufunc) -> np.ndarray:
+    """For each row, the smallest or the largest id among the rows with its keys."""
     order = np.argsort(keys[0])
     bounds = run_bounds(*(key[order] for key in keys))
-    extremes = np.empty((2, len(order)), np.int64)
-    for result, extreme in zip(extremes, (np.minimum, np.maximum)):
+    results = np.empty((len(extremes), len(order)), np.int64)
+    for result, extreme in zip(results, extremes):
         result[order] = np.repeat(extreme.reduceat(doc_ids[order], bounds[:-1]), np.diff(bounds))
-    return extremes
+    return results
 
 
 def _salted(keys: np.ndarray, decided: np.ndarray) -> np.ndarray:

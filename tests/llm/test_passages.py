@@ -49,6 +49,11 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark):
     check(spark, [(2, text), (1, text[-100:])])
 
 
+def test_passages_are_found_across_the_blocks_of_a_batch(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.passages._BLOCK_BYTES", 4000)
+    check(spark, tangled_corpus(7))
+
+
 def test_empty_table(spark):
     check(spark, [])
 
