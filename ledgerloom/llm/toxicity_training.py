@@ -3,10 +3,15 @@
 Spark counts the toxic and the clean examples that hold each word and stem. Of the terms that lean towards toxic
 ones, the most significant is accepted first, and every example that it occurs in then counts for less. So a word
 that merely shares its documents with real insults, as in the near copies of one toxic text, is explained away.
+
+The candidates stay in Spark and are fetched in batches. They are ranked anew whenever one outside the batch could
+be the most significant, so every one of them is considered and the result does not depend on the size of a batch.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.llm.abuse_grammar import INSULT, WORD
 from ledgerloom.llm.arrays import run_bounds
-from ledgerloom.llm.batches import PORTION_BYTES, Columns, map_batches, numbers, per_text, text_portions
+from ledgerloom.llm.batches import PORTION_BYTES, Columns, map_batches, numbers, text_portions
 from ledgerloom.llm.corpus import VALID_TEXT, enveloped
 from ledgerloom.llm.toxicity import (
     BUILT_IN,
@@ -30,11 +35,11 @@ from ledgerloom.llm.toxicity import (
     term_views,
     tokenize,
 )
+from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.concurrency import across_cluster
 from ledgerloom.plans.scratch import Scratch
 
 MAX_EXAMPLES = 20_000
-MAX_CANDIDATES = 2048
 # What a term needs: this many toxic examples, this share of toxic ones, and this log-likelihood ratio.
 MIN_SUPPORT = 3
 MIN_PRECISION = 0.5
@@ -43,6 +48,25 @@ MIN_SIGNIFICANCE = 7.0
 UNEXPLAINED = 0.7
 _PRIOR_STRENGTH = 0.2
 _NEWTON_STEPS = 50
+_TERMS_PER_BATCH = 2048
+
+
+class _Batch(NamedTuple):
+    """Fetched candidates, and of all the others the highest support that goes with each number of clean examples."""
+
+    terms: pa.Table
+    undecided: np.ndarray
+    other_support: np.ndarray
+    other_clean: np.ndarray
+
+    def significance(self, weights: np.ndarray, chance: float) -> np.ndarray:
+        support = _support(self.terms["rows"], weights)
+        return self.undecided * _log_likelihood_ratio(support, *numbers(self.terms, "clean"), chance)
+
+    def is_stale(self, weights: np.ndarray, chance: float) -> bool:
+        """Whether another candidate could be the next to accept. Weights only fall, so its earlier support is a bound."""
+        ceiling = _log_likelihood_ratio(self.other_support, self.other_clean, chance).max(initial=0)
+        return ceiling >= MIN_SIGNIFICANCE and ceiling >= self.significance(weights, chance).max()
 
 
 def fit_toxicity_model(
@@ -73,10 +97,13 @@ def fit_toxicity_model(
         across_cluster(texts, "text").groupBy("text").agg(*exprs("max(toxic) AS toxic", "min(doc_id) AS doc_id"))
     )
     model = prior
-    toxic, _, n_words = _measure(examples, prior)
+    ids, toxic, evidence, n_words = _measure(examples, prior)
     if toxic.any() and not toxic.all():
-        model = prior._replace(lexicon={**_learn_insults(examples, prior, n_words[~toxic].sum()), **prior.lexicon})
-        toxic, evidence, n_words = _measure(examples, model)
+        candidates = _candidates(examples, ids[toxic], prior, scratch)
+        insults = _learn_insults(candidates, evidence[toxic], n_words[toxic], n_words[~toxic].sum())
+        scratch.discard(candidates)
+        model = prior._replace(lexicon={**insults, **prior.lexicon})
+        _, toxic, evidence, n_words = _measure(examples, model)
         model = model._replace(coefficients=_fit_curve(curve_inputs(evidence, n_words), toxic, prior.coefficients))
     scratch.discard(examples)
     return model
@@ -84,7 +111,7 @@ def fit_toxicity_model(
 
 def _measure(examples: DataFrame, model: ToxicityModel) -> list[np.ndarray]:
     scored = score_toxicity(examples, model).select("doc_id", "document.toxic", "evidence", "n_words")
-    return numbers(scored.toArrow().sort_by("doc_id"), "toxic", "evidence", "n_words")
+    return numbers(scored.toArrow().sort_by("doc_id"), "doc_id", "toxic", "evidence", "n_words")
 
 
 def _term_occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -111,68 +138,89 @@ def _term_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
             yield [terms, *(np.bincount(places[side[rows]], minlength=len(terms)) for side in (toxic, ~toxic))]
 
 
-def _term_bits(candidates: list[str], texts: pa.Array) -> Columns:
-    present = np.zeros((len(texts), len(candidates) + 1), bool)
-    for terms, rows, places in _term_occurrences(texts):
-        present[rows, pc.index_in(terms, pa.array(candidates, terms.type)).fill_null(-1).to_numpy()[places]] = True
-    return [[row.tobytes() for row in np.packbits(present[:, :-1], axis=1)]]
+def _term_rows(toxic_ids: np.ndarray, batch: pa.RecordBatch) -> Iterator[Columns]:
+    for portion in text_portions(batch["text"]):
+        own_rows = np.searchsorted(toxic_ids, *numbers(batch[portion], "doc_id"))
+        for terms, rows, places in _term_occurrences(batch["text"][portion]):
+            yield [terms.take(places), own_rows[rows]]
 
 
-def _learn_insults(examples: DataFrame, prior: ToxicityModel, clean_words: int) -> dict[str, tuple[int, float]]:
-    """The accepted terms. The more often one occurs in clean examples too, the less it weighs."""
-    candidates = (
+def _candidates(examples: DataFrame, toxic_ids: np.ndarray, prior: ToxicityModel, scratch: Scratch) -> DataFrame:
+    """Every new ``term`` that leans towards toxic examples, with its counts and their ``rows`` in the sorted ``toxic_ids``."""
+    counts = scratch.save(
         map_batches(examples, _term_counts, "term STRING, toxic BIGINT, clean BIGINT")
         .groupBy("term")
         .agg(*exprs("sum(toxic) AS toxic", "sum(clean) AS clean"))
         .where(f"toxic >= {MIN_SUPPORT} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
-        .orderBy(F.expr("toxic * toxic / (toxic + clean)").desc(), "term")
-        .limit(MAX_CANDIDATES)
-        .toArrow()
     )
-    terms = _new_terms(dict(zip(candidates["term"].to_pylist(), candidates["toxic"].to_pylist())), prior)
-    if not terms:
-        return {}
-    candidates = candidates.filter(pc.field("term").isin(terms))
-    in_toxic, in_clean = numbers(candidates, "toxic", "clean")
-    term_bits = per_text(partial(_term_bits, terms), "bits BINARY")
-    toxic = (
-        score_toxicity(examples.where("toxic"), prior)
-        .select("doc_id", "evidence", "n_words", term_bits("document.text")["bits"].alias("bits"))
-        .toArrow()
-        .sort_by("doc_id")
+    pairs = map_batches(examples.where("toxic"), partial(_term_rows, toxic_ids), "term STRING, row INT")
+    candidates = (
+        lookup(pairs, _new_terms(counts, prior), ["term"])
+        .groupBy("term", "toxic", "clean")
+        .agg(*exprs("sort_array(collect_list(row)) AS rows", "toxic * toxic / (toxic + clean) AS leaning"))
     )
-    evidence, n_words = numbers(toxic, "evidence", "n_words")
-    bits = np.frombuffer(b"".join(toxic["bits"].to_pylist()), np.uint8).reshape(len(toxic), -1)
-    rows, places = np.nonzero(np.unpackbits(bits, axis=1))
+    return scratch.save(candidates, replacing=counts)
 
-    weights, undecided, accepted = UNEXPLAINED**evidence, np.ones(len(terms), bool), {}
-    while undecided.any():
-        support = np.bincount(places, weights[rows], len(terms))
+
+def _learn_insults(
+    candidates: DataFrame, evidence: np.ndarray, n_words: np.ndarray, clean_words: int
+) -> dict[str, tuple[int, float]]:
+    """The accepted terms. The more often one occurs in clean examples too, the less it weighs."""
+    weights, batch, accepted = UNEXPLAINED**evidence, None, {}
+    while True:
         chance = (weights @ n_words + 1) / (weights @ n_words + clean_words + 2)
-        significance = undecided * _log_likelihood_ratio(support, in_clean, chance)
-        best = significance.argmax()
-        if significance[best] < MIN_SIGNIFICANCE:
-            break
-        if not any(_covers(term, terms[best]) or _covers(terms[best], term) for term in accepted):
-            weights[rows[places == best]] *= UNEXPLAINED
-        accepted[terms[best]] = INSULT, float(in_toxic[best] / (in_toxic[best] + in_clean[best] + 1)) ** 2
-        undecided[best] = False
-    return accepted
+        if batch is None or batch.is_stale(weights, chance):
+            batch = _next_batch(_without(candidates, accepted), weights, chance)
+        significance = batch.significance(weights, chance)
+        if significance.max(initial=0) < MIN_SIGNIFICANCE:
+            return accepted
+        place = significance.argmax()
+        (best,) = batch.terms.slice(place, 1).to_pylist()
+        if not any(_covers(term, best["term"]) or _covers(best["term"], term) for term in accepted):
+            weights[best["rows"]] *= UNEXPLAINED
+        accepted[best["term"]] = INSULT, (best["toxic"] / (best["toxic"] + best["clean"] + 1)) ** 2
+        batch.undecided[place] = False
+
+
+def _next_batch(candidates: DataFrame, weights: np.ndarray, chance: float) -> _Batch:
+    """The candidates that are now the most significant, in the order that settles ties."""
+    schema = f"{candidates.schema.toDDL()}, support DOUBLE, significance DOUBLE"
+    ranked = map_batches(candidates, partial(_reweighted, weights, chance), schema)
+    terms = ranked.orderBy(F.desc("significance"), F.desc("leaning"), "term").limit(_TERMS_PER_BATCH).toArrow()
+    bounds = np.empty((2, 0))
+    if len(terms) == _TERMS_PER_BATCH:
+        others = _without(ranked, terms["term"].to_pylist()).groupBy("clean").agg(F.expr("max(support) AS support"))
+        bounds = numbers(others.toArrow(), "support", "clean")
+    return _Batch(terms.sort_by([("leaning", "descending"), ("term", "ascending")]), np.ones(len(terms), bool), *bounds)
+
+
+def _reweighted(weights: np.ndarray, chance: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    support = _support(batch["rows"], weights)
+    yield [*batch.columns, support, _log_likelihood_ratio(support, *numbers(batch, "clean"), chance)]
+
+
+def _support(rows: pa.Array | pa.ChunkedArray, weights: np.ndarray) -> np.ndarray:
+    """The total weight of the examples in each list."""
+    return np.bincount(pc.list_parent_indices(rows).to_numpy(), weights[pc.list_flatten(rows).to_numpy()], len(rows))
+
+
+def _without(table: DataFrame, terms: Iterable[str]) -> DataFrame:
+    # One literal for all terms, as each literal takes several calls into the JVM.
+    listed = F.explode(F.from_json(F.lit(json.dumps(list(terms))), "ARRAY<STRING>")).alias("term")
+    return table.join(F.broadcast(table.sparkSession.range(0, 1, 1, 1).select(listed)), "term", "left_anti")
 
 
 def _covers(stem: str, term: str) -> bool:
     return stem.endswith(STEM_MARK) and term.startswith(stem.removesuffix(STEM_MARK))
 
 
-def _new_terms(support: dict[str, int], prior: ToxicityModel) -> list[str]:
+def _new_terms(counts: DataFrame, prior: ToxicityModel) -> DataFrame:
     """The unknown terms, without stems that owe most of their support to one word, as "path" does to "pathetic"."""
-    narrow = {
-        stem
-        for word, count in support.items()
-        for stem in (word[:length] + STEM_MARK for length in STEM_LENGTHS)
-        if not word.endswith(STEM_MARK) and 2 * count > support.get(stem, 0)
-    }
-    return [term for term in support if term not in narrow and term not in prior.lexicon]
+    stems = ", ".join(f"concat(left(term, {length}), '{STEM_MARK}')" for length in STEM_LENGTHS)
+    words = counts.where(~F.col("term").endswith(STEM_MARK)).selectExpr(f"explode(array({stems})) AS term", "toxic")
+    commonest = words.groupBy("term").agg(F.expr("max(toxic) AS of_one_word"))
+    broad = lookup(counts, commonest, ["term"], "left").where("2 * coalesce(of_one_word, 0) <= toxic")
+    return _without(broad.drop("of_one_word"), prior.lexicon)
 
 
 def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ledgerloom.llm import toxicity_training
 from ledgerloom.llm.abuse_grammar import CASCADE, GRAMMAR, INPUT_SYMBOLS, LANGUAGES
 from ledgerloom.llm.toxicity import BUILT_IN, drop_toxic, score_toxicity
 from ledgerloom.llm.toxicity_training import fit_toxicity_model
@@ -57,6 +58,11 @@ def labels(spark, rows):
     return frame(spark, "doc_id bigint, toxic int", rows).selectExpr("*", "'x' AS text")
 
 
+def fitted(spark, toxic, clean):
+    marks = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    return fit_toxicity_model(documents(spark, enumerate(toxic + clean)), labels(spark, marks))
+
+
 def test_targets_negation_and_reported_speech_decide(spark):
     scored = score_toxicity(documents(spark, enumerate(ABUSIVE + HARMLESS)))
     expected = [(text, text in ABUSIVE) for text in ABUSIVE + HARMLESS]
@@ -99,6 +105,32 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_of_a_copied_text(
     assert_same(scored.where("score >= 0.5").select("doc_id"), [(0,)])
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_an_insult(spark):
+    rng = random.Random(1)
+    long_text = "You idiot. " + " ".join(f"x{number}" for number in range(2500))
+    toxic = [f"{long_text} y{copy}" for copy in range(100)] + [f"{prose(rng, 30, 200)} you snarf" for _ in range(20)]
+    model = fitted(spark, toxic, [prose(rng, 300, 200) for _ in range(300)])
+    assert "snarf" in model.lexicon
+    scored = score_toxicity(documents(spark, [(0, "w1 you snarf"), (1, prose(rng, 30, 200))]), model)
+    assert_same(scored.where("score >= 0.5").select("doc_id"), [(0,)])
+
+
+def test_the_model_does_not_depend_on_how_many_terms_are_fetched_at_once(spark, monkeypatch):
+    rng = random.Random(2)
+    insults = ["snarf", "grumbal", "grumbel", "grumbil", "plonk", "zib", "quax"]
+    toxic = [" ".join([prose(rng, 30, 200), *rng.sample(insults, 2)]) for _ in range(40)]
+    clean = [prose(rng, 30, 200) for _ in range(300)] + ["plonk", "a plonk", "zib"]
+    at_once = fitted(spark, toxic, clean)
+    monkeypatch.setattr(toxicity_training, "_TERMS_PER_BATCH", 2)
+    in_batches = fitted(spark, toxic, clean)
+    assert len(at_once.lexicon) > len(BUILT_IN.lexicon) + 4
+    assert in_batches == at_once and list(in_batches.lexicon) == list(at_once.lexicon)
+
+
+def test_labels_without_a_candidate_add_no_terms(spark):
+    assert fitted(spark, ["you idiot"], ["fine"]).lexicon == BUILT_IN.lexicon
+
+
 def test_without_both_labels_the_built_in_model_stays(spark):
     assert fit_toxicity_model(documents(spark, []), labels(spark, [])) == BUILT_IN
     assert fit_toxicity_model(documents(spark, [(1, "fine")]), labels(spark, [(1, 1)])) == BUILT_IN
