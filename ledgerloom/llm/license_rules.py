@@ -7,15 +7,18 @@ sentence identifiers. In both lists the first entry that matches wins. Licences
 
 from typing import NamedTuple
 
-# Every known sentence holds one of these. Any other sentence that does is reported as UNKNOWN.
+# A sentence that is not known is reported as UNKNOWN if it holds one of these. A known one need not hold any.
 LEGAL_TERMS = ("licen", "copyright", "rights", "warrant", "permi", "domain", "commons", "gpl", "cc by", "cc0")
 UNKNOWN = "UNKNOWN"
 OTHER_TEXT = "TEXT"
 
-_GRANT = "(?:licensed|released|distributed|published|available|provided|offered|shared|covered|governed)"
+_ISSUED = "(?:released|distributed|published|available|provided|offered|shared)"
+_GRANT = f"(?:licensed|{_ISSUED}|covered|governed)"
 _UNDER = f"{_GRANT} (?:under|by) (?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
+# Looking behind only after the conjunction spares doing so at every word.
+_FURTHER = " (?:or|and) (?<=(?:license|mit|isc|[0-9]) (?:or|and) )(?:the )?"
 # What must precede the name of a licence for a sentence to grant it rather than mention it.
-_GRANTED = f"(?:{_UNDER}|license identifier |^license |(?<=license|mit|[0-9]) (?:or|and) (?:the )?)"
+_GRANTED = f"(?:{_UNDER}|license identifier |^license |{_FURTHER})"
 _FREE_SOFTWARE = "you can redistribute it and or modify it under the terms of the "
 _PUBLISHED = "(?:as published by the free software foundation )?(?:either )?"
 
@@ -99,6 +102,11 @@ SENTENCES = {
     "COPYRIGHT": "copyright (?:c )?[0-9]{4}",
 }
 
+# Matches that ordinary prose has too: "not covered by", "sooner or later", "PHP 5 and Apache 2", "published by MIT".
+# They count only in a sentence that also holds another kind of match, a legal term or the wording of a grant.
+EVERYDAY = (SENTENCES["DENIAL"], SENTENCES["OR-LATER"], " (?:or|and) .*", f"{_ISSUED} by (?:the )?(?:mit|isc)")
+GRANT_WORDING = rf"\b{_GRANT} under\b"
+
 # The categories from the most restrictive to the least.
 CATEGORIES = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain")
 

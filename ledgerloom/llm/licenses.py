@@ -14,7 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import VALID_TEXT, enveloped
-from ledgerloom.llm.license_rules import BEFORE_NAME, CATEGORIES, LEGAL_TERMS, NAMES, OTHER_TEXT, RULES, SENTENCES, UNKNOWN
+from ledgerloom.llm.license_rules import (
+    BEFORE_NAME,
+    CATEGORIES,
+    EVERYDAY,
+    GRANT_WORDING,
+    LEGAL_TERMS,
+    NAMES,
+    OTHER_TEXT,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+)
 
 # Sentences end at punctuation before white space, except after a common abbreviation, and at a line without words.
 _SENTENCE_END = r"[.!?](?<!\b(?:v|ver|inc|ltd|co|corp)\.)[\"')]*\s|\n[^\p{L}\p{N}\n]*+\n"
@@ -32,9 +43,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     restrictions = {rule.license: CATEGORIES.index(rule.category) for rule in RULES}
     restriction = F.map_from_arrays(F.lit(list(restrictions)), F.lit(list(restrictions.values())))
 
-    # Punctuation may stand between the words of a term, so the raw text is searched for the first word only.
-    text = F.col("text")
-    sentences = F.when(_holds_any(text, (term.split()[0] for term in LEGAL_TERMS)), F.split(text, _SENTENCE_END))
+    sentences = F.split("text", _SENTENCE_END)
     worded = F.filter(F.transform(sentences, _normalized), lambda sentence: sentence.rlike(r"\p{L}{2}"))
     matches = F.regexp_extract_all(
         F.array_join("sequence", " "), F.lit(rf"(?<!\S){_any_of(pattern for _, pattern in rules)}(?!\S)"), 0
@@ -81,9 +90,12 @@ def _identifiers(sentence: Column) -> Column:
     """The known sentences within one, in order. There can be several, as titles and list items lack a full stop."""
     known = rf"\b(?:{_any_of(SENTENCES.values())}|{BEFORE_NAME}{_any_of(NAMES.values())})\b"
     labelled = [*SENTENCES.items(), *((label, f".*\\b{name}") for label, name in NAMES.items())]
-    found = F.transform(F.regexp_extract_all(sentence, F.lit(known), 0), lambda match: _first_matching(match, labelled))
+    matches = F.regexp_extract_all(sentence, F.lit(known), 0)
+    is_legal = _holds_any(sentence, LEGAL_TERMS)
+    is_everyday = F.forall(matches, lambda match: match.rlike(f"^{_any_of(EVERYDAY)}$"))
+    is_known = sentence.rlike(known) & (is_legal | ~is_everyday | sentence.rlike(GRANT_WORDING))
     return (
-        F.when(~_holds_any(sentence, LEGAL_TERMS), F.lit([OTHER_TEXT]))
-        .when(sentence.rlike(known), found)
-        .otherwise(F.lit([UNKNOWN]))
+        F.when(is_known, F.transform(matches, lambda match: _first_matching(match, labelled)))
+        .when(is_legal, F.lit([UNKNOWN]))
+        .otherwise(F.lit([OTHER_TEXT]))
     )

@@ -45,6 +45,16 @@ NOTICES = {
     MIT_GRANT + "Only on Sundays. " + MIT_NOTICE: [],
     "This is not licensed under the MIT License.": [],
     "The GPL and the MIT License differ. It was published by MIT Press.": [],
+    "Released under MIT.": ["MIT"],
+    "Distributed under Apache 2.0.": ["Apache-2.0"],
+    "Available under MPL 2.0.": ["MPL-2.0"],
+    "Released under BSD 3-Clause.": ["BSD-3-Clause"],
+    "Governed by EPL 2.0.": ["EPL-2.0"],
+    "Offered under ISC or BSL 1.0.": ["BSL-1.0", "ISC"],
+    "Released under Example 1.0 or MIT.": ["MIT"],
+    "All rights reserved. Released under Apache 2.0.": ["Apache-2.0"],
+    "Not released under MIT.": [],
+    "Released under GPL 2. It needs Python 3.8 or later.": ["GPL-2.0-only"],
 }
 
 
@@ -58,6 +68,12 @@ def test_notices(found, text):
     assert found[text] == NOTICES[text]
 
 
+def test_everyday_phrases_alone_are_not_legal_sentences(spark):
+    texts = ["Sooner or later it rains.", "It is not covered by snow.", "Install PHP 5 and Apache 2.", "It was published by MIT."]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert_same(scanned.select("licenses", "sentence_ids"), [([], [])] * len(texts))
+
+
 def test_odd_rows_and_the_strictest_license(spark):
     tie = "Released under the MIT License. Licensed under the Apache License 2.0."
     long_text = "Released under the MIT License. " + "Some words. " * 50_000 + "Ask for permission. All rights reserved"
