@@ -6,7 +6,8 @@ before it, the template has rewritten history, as those do that drop earlier rea
 its span, a turn's text is the part that changes when the text is replaced by two different probes.
 
 Rendering prefixes takes quadratic time, so a very long conversation is cut into segments that tasks format
-independently, each after the turns that precede it.
+independently, each after the two turns that precede it. If the template rewrites history in any of them, they do not
+add up to the conversation, and it is rendered whole instead.
 """
 
 import hashlib
@@ -87,7 +88,12 @@ def format_conversations(
 
     The result has ``conv_id``, ``segment``, ``is_split``, the ``formatted`` text, ``rewrites_history``, and the ``turns`` with
     their role, their ``TurnSpan`` and whether their text is under the ``loss`` mask. A conversation of more than
-    ``segment_turns`` turns is split, and its segments, from 0, concatenate to the whole. Texts are never cut.
+    ``segment_turns`` turns is split into segments, from 0, unless the template rewrites history in one of them: then it
+    is rendered whole, in one task. Texts are never cut.
+
+    Segments concatenate to the whole only if the rendering of a turn depends on no more than the two turns before it.
+    For a template that reaches further, such as one that numbers the turns or rewrites only distant ones, set
+    ``segment_turns`` to at least the length of the longest conversation.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and a repeated
     row is a repeated turn. The rows without a ``conv_id`` form one conversation. An empty table gives no rows.
@@ -99,15 +105,8 @@ def format_conversations(
         "CAST(turn AS BIGINT) AS turn",
         *(f"make_valid_utf8(coalesce(CAST({name} AS STRING), '')) AS {name}" for name in ("role", "text")),
     )
-    long_ids = Scratch(rows.sparkSession, "conversations").save(
-        rows.groupBy("conv_id").count().where(f"count > {segment_turns}").select("conv_id")
-    )
-    whole = (
-        lookup(rows, long_ids, ["conv_id"], "left_anti")
-        .groupBy("conv_id")
-        .agg(F.expr(_ORDERED_TURNS))
-        .selectExpr("conv_id", "0L AS segment", "input", "false AS is_split")
-    )
+    scratch = Scratch(rows.sparkSession, "conversations")
+    long_ids = scratch.save(rows.groupBy("conv_id").count().where(f"count > {segment_turns}").select("conv_id"))
     numbered = sums_before(
         lookup(rows, long_ids, ["conv_id"], "left_semi").selectExpr("*", "struct(conv_id) AS conversation"),
         keys=["conversation"],
@@ -121,15 +120,23 @@ def format_conversations(
         .groupBy("conv_id", "segment")
         .agg(F.expr(_ORDERED_TURNS))
         .where(f"segment = 0 OR size(input) > {CONTEXT_TURNS}")
-        .withColumn("is_split", F.lit(True))
     )
     result_type = StructType.fromDDL(_RESULT)
     render = partial(_render, template, frozenset(loss_roles), to_arrow_type(result_type))
-    return (
-        whole.unionByName(split)
-        .withColumn("result", F.arrow_udf(render, result_type, F.ArrowUDFType.SCALAR)("input", "segment"))
-        .select("conv_id", "segment", "is_split", "result.*")
+    result = F.arrow_udf(render, result_type, F.ArrowUDFType.SCALAR)("input", "segment").alias("result")
+    rendered = scratch.save(split.select("conv_id", "segment", result), replacing=long_ids)
+    split_ids = scratch.save(
+        rendered.groupBy("conv_id").agg(F.expr("any(result.rewrites_history) AS rewrites")).where("NOT rewrites").drop("rewrites")
+    )
+    whole = (
+        lookup(rows, split_ids, ["conv_id"], "left_anti")
+        .groupBy("conv_id")
+        .agg(F.expr(_ORDERED_TURNS))
+        .selectExpr("conv_id", "0L AS segment", "input")
+        .select("conv_id", "segment", result, F.lit(False).alias("is_split"))
     )
+    in_segments = lookup(rendered, split_ids, ["conv_id"], "left_semi").withColumn("is_split", F.lit(True))
+    return whole.unionByName(in_segments).select("conv_id", "segment", "is_split", "result.*")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

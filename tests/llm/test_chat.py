@@ -85,5 +85,31 @@ def test_a_rewriting_template_is_flagged_in_the_table(spark):
     assert_same(found, [("hi/yes$", True, [3]), ("alone$", False, [])])
 
 
+def marking_the_end(turns):
+    return "".join(f"{role}: {text}\n" for role, text in turns) + "<eos>"
+
+
+def dropping_earlier_reasoning(turns):
+    earlier = [(role, text.rpartition("</think>")[2]) for role, text in turns[:-1]]
+    return "".join(f"{role}: {text}\n" for role, text in [*earlier, *turns[-1:]])
+
+
+@pytest.mark.parametrize(
+    ("template", "kept", "plain_segments"), [(marking_the_end, "<think>hm</think>", 1), (dropping_earlier_reasoning, "", 3)]
+)
+def test_a_long_conversation_whose_history_is_rewritten_is_rendered_whole(spark, template, kept, plain_segments):
+    # Made-up turns. The only reasoning is in the last turn of the first segment.
+    plain = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(131)]
+    reasoned = [*plain[:63], ("assistant", "<think>hm</think>turn 63"), *plain[64:]]
+    rows = [(key, place, *turn) for key, turns in ((None, reasoned), (1, plain)) for place, turn in enumerate(turns)]
+    found = format_conversations(conversations(spark, rows), template).orderBy("segment").collect()
+    whole, others = ([row for row in found if row.conv_id == key] for key in (None, 1))
+    assert "".join(row.formatted for row in whole) == template(reasoned)
+    assert [(row.segment, row.is_split, row.rewrites_history) for row in whole] == [(0, False, True)]
+    learned = [whole[0].formatted[turn.text_start : turn.text_stop] for turn in whole[0].turns if turn.loss]
+    assert learned == [kept + text if text == "turn 63" else text for _, text in plain[1::2]]
+    assert len(others) == plain_segments and "".join(row.formatted for row in others) == template(plain)
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
