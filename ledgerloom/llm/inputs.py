@@ -8,6 +8,7 @@ from ledgerloom.llm.toxicity import ToxicityModel
 from ledgerloom.llm.toxicity_training import fit_toxicity_model
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 # The documents that each model must not learn from, so that it can be judged on them. A null id is not held out.
 LANGUAGE_HELD_OUT = "(crc32(CAST(doc_id AS STRING)) % 4 <=> 2)"
 TOXICITY_HELD_OUT = "(crc32(CAST(doc_id AS STRING)) % 5 <=> 0)"
@@ -26,7 +27,16 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def word_tokenizer(tokenizer_dir: str | None = None) -> str:
     """The path of the word-level vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return _vocabulary(tokenizer_dir, WORD_TOKENIZER)
+
+
+def byte_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The path of the byte-level vocabulary, in the same folder as for ``word_tokenizer``."""
+    return _vocabulary(tokenizer_dir, BYTE_TOKENIZER)
+
+
+def _vocabulary(tokenizer_dir: str | None, name: str) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {WORD_TOKENIZER}")
-    return os.path.join(folder, WORD_TOKENIZER)
+        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)

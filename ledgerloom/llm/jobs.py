@@ -6,13 +6,21 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``d
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm import chat, packing, repeats, search, simhash
+from ledgerloom.llm import chat, packing, prefix_trie, repeats, search, simhash, whitening
 from ledgerloom.llm import decontamination as winnowing
 from ledgerloom.llm import passages as recompressed
 from ledgerloom.llm.corpus import SPANS_LENGTH
-from ledgerloom.llm.inputs import LANGUAGE_HELD_OUT, TOXICITY_HELD_OUT, read_input, toxicity_model, word_tokenizer
+from ledgerloom.llm.inputs import (
+    LANGUAGE_HELD_OUT,
+    TOXICITY_HELD_OUT,
+    byte_tokenizer,
+    read_input,
+    toxicity_model,
+    word_tokenizer,
+)
 from ledgerloom.llm.language import fit_language_model, identify_languages
 from ledgerloom.llm.licenses import scan_licenses
+from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.toxicity import THRESHOLD, score_toxicity
 
 
@@ -95,3 +103,24 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document grants, with the sentences that they were recognized by."""
     return scan_licenses(read_input(spark, data_dir, "documents")).drop("document")
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
+    """The bytes and byte-level BPE tokens of every document, and whether it has more tokens than ``limit``."""
+    counted = count_tokens(read_input(spark, data_dir, "documents"), byte_tokenizer(tokenizer_dir))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {limit:d} AS over_limit")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str, forks_table: str | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations, with its subtree and the words that sharing it saves.
+
+    ``forks_table`` may name a table of the folder with ``conv_id``, ``base_id`` and ``head_turns``.
+    """
+    forks = None if forks_table is None else read_input(spark, data_dir, forks_table)
+    return prefix_trie.with_ending_digests(prefix_trie.build_trie(read_input(spark, data_dir, "conversations"), forks))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = whitening.COMPONENTS) -> DataFrame:
+    """Every embedding on its leading principal components, each scaled to unit variance."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit_whitening(embeddings, components)).drop("deviation")
