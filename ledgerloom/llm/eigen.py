@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _EPSILON = np.finfo(np.float64).eps
+_TINY = np.finfo(np.float64).tiny
 _MAX_SWEEPS = 60
 
 
@@ -68,13 +69,17 @@ def _disjoint_pairs(count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _rotate(columns: np.ndarray, left: np.ndarray, right: np.ndarray, tolerance: float) -> int:
-    """Make each pair orthogonal, in place, and say how many were not yet."""
+    """Make each pair orthogonal, in place, and say how many were further from that than ``tolerance``.
+
+    Slight rotations are made even within the tolerance. They rid a very short column of its last trace of a very long
+    one, which whitening would magnify by the ratio of their lengths.
+    """
     one, other = columns[left], columns[right]
     squares, other_squares, products = (one * one).sum(axis=1), (other * other).sum(axis=1), (one * other).sum(axis=1)
     skewed = np.abs(products) > tolerance * np.sqrt(squares) * np.sqrt(other_squares)
-    cotangents = (other_squares - squares)[skewed, None] / (2 * products[skewed, None])
-    tangents = np.copysign(1, cotangents) / (np.abs(cotangents) + np.hypot(1, cotangents))
+    gaps = (other_squares - squares) / 2
+    tangents = products / np.copysign(np.maximum(np.abs(gaps) + np.hypot(gaps, products), _TINY), gaps)
+    tangents = np.where(skewed | (tangents**2 < _EPSILON), tangents, 0)[:, None]
     cosines = 1 / np.hypot(1, tangents)
-    columns[left[skewed]] = cosines * (one[skewed] - tangents * other[skewed])
-    columns[right[skewed]] = cosines * (other[skewed] + tangents * one[skewed])
+    columns[left], columns[right] = cosines * (one - tangents * other), cosines * (other + tangents * one)
     return int(skewed.sum())

@@ -1,7 +1,9 @@
 """What the operators must compute, stated as directly as possible."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import xxhash
@@ -109,3 +111,34 @@ def top_matches(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
         scored = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
         result += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return result
+
+
+def prefix_trie(rows: list[tuple], forks: dict[int, tuple[int, int]]) -> list[tuple]:
+    """The nodes of a trie into which every conversation is inserted, after a fork has been rebuilt as text."""
+    stored = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        stored[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    turns = {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in stored.items() if conv_id is not None}
+    numbers, nodes = {}, []
+    for conv_id, own in sorted(turns.items()):
+        base_id, head = forks.get(conv_id, (None, 0))
+        parent = None
+        for depth, (role, text) in enumerate([("", ""), *turns.get(base_id, [])[:head], *own[head:]]):
+            number = numbers.setdefault((parent, role, text), len(nodes))
+            if number == len(nodes):
+                words = len(text.encode().split())
+                nodes.append(SimpleNamespace(parent=parent, depth=depth, words=words, members=[], ends=[], below=[]))
+            nodes[number].members.append(conv_id)
+            parent = number
+        nodes[parent].ends.append(str(conv_id))
+    described = []
+    for node in reversed(nodes):
+        leaves = sum(leaves for leaves, _ in node.below) or 1
+        saved = sum(saved for _, saved in node.below) + (len(node.members) - 1) * node.words
+        parent_id = None
+        if node.parent is not None:
+            nodes[node.parent].below.append((leaves, saved))
+            parent_id = nodes[node.parent].members[0]
+        digest = hashlib.sha256(",".join(node.ends).encode()).hexdigest()
+        described.append((node.members[0], node.depth, parent_id, len(node.members), len(node.below), leaves, saved, digest))
+    return described

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +62,21 @@ def assert_same(result: DataFrame, expected: Iterable[tuple]) -> None:
     found, wanted = Counter(map(repr, as_tuples(result))), Counter(map(repr, expected))
     surplus, missing = ([row[:400] for row in list(rows)[:3]] for rows in (found - wanted, wanted - found))
     assert not surplus and not missing, f"unexpected {surplus}, missing {missing}"
+
+
+def assert_whitened(report: DataFrame, rows: list[tuple[int | None, list[int]]], components: int) -> None:
+    """A whitening report agrees with a dense singular value decomposition of ``rows``, and with exact deviations."""
+    vec_ids, vectors = zip(*rows)
+    count, exact = len(rows), np.array(vectors, object)
+    scaled = count * exact - exact.sum(axis=0)
+    left, singular, right = np.linalg.svd(scaled.astype(np.float64), full_matrices=False)
+    signs = np.sign(right[np.arange(len(right)), np.abs(right).argmax(axis=1)])
+    whitened, explained = left * signs * count**0.5, singular**2 / (singular**2).sum()
+    expected = [
+        (vec_id, place + 1, count, deviation, whitened[row, place], explained[place], 0.0)
+        for row, (vec_id, deviation) in enumerate(zip(vec_ids, (scaled * scaled).sum(axis=1)))
+        for place in range(components)
+    ]
+    found, expected = (sorted(table, key=lambda row: repr(row[:4])) for table in (as_tuples(report), expected))
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    np.testing.assert_allclose([row[4:] for row in found], [row[4:] for row in expected], atol=1e-9)
