@@ -1,31 +1,23 @@
-"""One CSV file per saved query, each under its own header, all written by a single Spark job.
-
-Spark's CSV writer has one header per job. The lines are therefore rendered by expressions and written as text,
-partitioned by query. A result stems from one response body, which bounds the size of its file.
-"""
+"""One CSV file per saved query, each under its own header. A result stems from one response, which bounds its size."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.offchain.saved import cells, latest_results, result_rows
-from ledgerloom.storage.files import Folder
-from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, write_folders
-from ledgerloom.storage.versions import new_version
+from ledgerloom.storage.csv_files import export_tables
+from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key
 
 _HEADER = "array_distinct(flatten(transform(array_compact(records), record -> map_keys(record))))"
 # A quoted or bare field of RFC 4180, with the comma or line break that ends it.
 _TERMINATED_FIELD = r'\G(?:"(?:[^"]++|"")*+"|[^,"\n]*+)[,\n]'
 
 
-def _quoted(text: str) -> str:
-    return f"""'"' || replace({text}, '"', '""') || '"'"""
-
-
-def _field(value: str) -> str:
+def _text(value: str) -> str:
+    # Alone on its line, a missing value becomes a quoted empty text, since readers skip blank lines.
     return f"""CASE
-        WHEN {value} IS NULL OR is_variant_null({value}) THEN ''
-        WHEN left(to_json({value}), 1) IN ('"', '[', '{{') THEN {_quoted(f'cast({value} AS string)')}
+        WHEN {value} IS NULL OR is_variant_null({value}) THEN if(size(header) = 1, '', NULL)
+        WHEN left(to_json({value}), 1) = '"' THEN cast({value} AS string)
         ELSE to_json({value})
     END"""
 
@@ -39,18 +31,14 @@ def export_csv(results: DataFrame, export_dir: str) -> str:
 
     The files are ``<path>/query_num=<number>/part-*.csv``, and the path is also logged.
 
-    Columns are in order of first appearance. Text is always quoted, nested values are written as JSON, and null
-    or absent values are empty. A failed write raises and leaves the earlier export current.
+    Columns are in order of first appearance. Text is quoted where it must be, nested values are written as JSON, and
+    null or absent values are empty. A failed write raises and leaves the earlier export current, and results that
+    the current export holds already are not written again.
     """
-    header_line = f"array_join(transform(header, name -> {_quoted('name')}), ',')"
-    line = f"array_join(transform(transform(header, name -> record[name]), value -> {_field('value')}), ',')"
-    # A lone empty field is quoted, since readers skip blank lines.
-    lines = f"""transform(transform(records, record -> {line}), line -> if(line = '', '""', line))"""
-    files = _with_headers(results).selectExpr("query_num", rf"concat_ws('\n', {header_line}, {lines}) AS content")
-    with new_version(results.sparkSession, export_dir) as path:
-        write_folders(files, "query_num", path)
-        Folder(results.sparkSession, path).change_suffixes("*/part-*", ".txt", ".csv")
-    return path
+    fields = f"transform(transform(header, name -> record[name]), cell -> {_text('cell')})"
+    records = f"transform(records, record -> {fields}) AS records"
+    tables = _with_headers(results).selectExpr("query_num", "header", records)
+    return export_tables(tables, "query_num", export_dir)
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import cache
 
@@ -69,11 +69,11 @@ class Scratch:
         self._folder = Folder(spark, scratch_path(spark, label))
         self._saved: dict[DataFrame, str] = {}
 
-    def save(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    def save(self, rows: DataFrame, replacing: DataFrame | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` and read them back. Then discard ``replacing``, the step that they supersede."""
         name = uuid.uuid4().hex
         with _switched_on(self._spark, SHUFFLE_CLEANUP_SETTING) if self._release_shuffles else nullcontext():
-            rows.write.parquet(self._folder.path_of(name))
+            rows.write.parquet(self._folder.path_of(name), partitionBy=list(partition_by) or None)
         saved = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name))
         self._saved[saved] = name
         if replacing is not None:

@@ -46,12 +46,16 @@ class Folder:
             self.remove(draft)
             raise FileExistsError(f"{self.path_of(name)} was created by another writer")
 
-    def change_suffixes(self, pattern: str, old: str, new: str) -> None:
-        """Rename the files that match ``pattern`` followed by ``old``, which the caller has just written."""
-        for status in self._files.globStatus(self._locate(pattern + old)):
-            path = status.getPath()
-            if not self._files.rename(path, self._hadoop_path(path.toString().removesuffix(old) + new)):
-                raise OSError(f"could not rename {path.toString()}")
+    def extent_of(self, name: str) -> list[int] | None:
+        """The number of files below an entry and their total size, or None if it does not exist."""
+        if not self._files.exists(self._locate(name)):
+            return None
+        summary = self._files.getContentSummary(self._locate(name))
+        return [summary.getFileCount(), summary.getLength()]
+
+    def qualified(self, name: str) -> str:
+        """The absolute path of an entry, with its file system."""
+        return self._files.makeQualified(self._locate(name)).toString()
 
     def remove(self, name: str) -> None:
         """Remove an entry that the caller created."""

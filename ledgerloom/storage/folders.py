@@ -1,5 +1,7 @@
 """One folder per key, where the keys are free text."""
 
+from urllib.parse import quote_plus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def folder_name(key: Column) -> Column:
     return F.regexp_replace(encoded, "^$", "~")
 
 
+def folder_name_of(key: str) -> str:
+    """The ``folder_name`` of a constant."""
+    return quote_plus(key).replace("~", "%7E").replace("%", "~") or "~"
+
+
 def folder_key(name: str) -> Column:
     """The key that a ``folder_name`` stands for."""
     return F.expr(f"url_decode(replace(if({name} = '~', '', {name}), '~', '%'))")

@@ -1,9 +1,10 @@
 """Outputs that are replaced as a whole: every run writes a new version, and the last finished one is current."""
 
+import hashlib
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +46,43 @@ class CommitLog:
 
 
 @contextmanager
-def new_version(spark: SparkSession, output_dir: str) -> Iterator[str]:
-    """Yield a new path under ``output_dir``, which becomes the current version if the block succeeds."""
+def new_version(spark: SparkSession, output_dir: str, recipe: dict | None = None) -> Iterator[str]:
+    """Yield a new path under ``output_dir``, which becomes the current version if the block succeeds.
+
+    A ``recipe`` of JSON values is committed with it, and so is the extent of its files.
+    """
     folder = Folder(spark, output_dir)
     log = CommitLog(folder)
     name = f"v{log.number + 1:06d}-{uuid.uuid4().hex[:12]}"
     yield folder.path_of(name)
-    log.commit({"version": name})
+    log.commit({"version": name} | ({} if recipe is None else recipe | {"extent": folder.extent_of(name)}))
     logging.getLogger(__name__).info("published %s", folder.path_of(name))
 
 
+def publish_if_changed(spark: SparkSession, output_dir: str, recipe: dict, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new version, unless the current one has the same ``recipe``. Returns the current path.
+
+    The recipe must settle the content, as a ``content_digest`` does. A repeated run then leaves the folder as it is.
+    A version from which files have since been taken, or in which they have changed size, is written again.
+    """
+    folder = Folder(spark, output_dir)
+    state = CommitLog(folder).state
+    if recipe.items() <= state.items() and state["extent"] == folder.extent_of(state["version"]):
+        logging.getLogger(__name__).info("%s is up to date", folder.path_of(state["version"]))
+        return folder.path_of(state["version"])
+    with new_version(spark, output_dir, recipe) as path:
+        write(path)
+    return path
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A digest of the columns and rows of a table, whatever their order. Repeated rows count."""
+    as_text = f"to_json(struct(*), map('timeZone', 'UTC', 'timestampFormat', \"{TIMESTAMP_FORMAT}\"))"
+    lanes = (f"sum(CAST(conv(substr(row_digest, {start}, 16), 16, 10) AS decimal(38, 0)))" for start in (1, 17))
+    sums = rows.selectExpr(f"sha2({as_text}, 256) AS row_digest").selectExpr("count(*)", *lanes).first()
+    return hashlib.sha256(f"{rows.dtypes} {[int(total or 0) for total in sums]}".encode()).hexdigest()
+
+
 def current_version(spark: SparkSession, output_dir: str) -> str:
     """The path of the last version that was finished under ``output_dir``."""
     folder = Folder(spark, output_dir)
