@@ -3,9 +3,25 @@
 The command line does not use ``END``: there, a report without ``--end`` reaches up to now.
 """
 
+import logging
+
+from ledgerloom.functions.periods import Instant
+
+
+class _Unstated(str):
+    """A default that can be told from the same value when a caller states it."""
+
+
 START = "2023-12-18 00:00:00"
-END = "2024-02-04 23:59:59"
+END = _Unstated("2024-02-04 23:59:59")
 # Reports with opening balances begin with the financial year.
 YEAR_START = "2024-01-01 00:00:00"
 # Forecasts are trained on the days before this one and judged on the rest.
 FORECAST_START = "2024-01-22"
+
+
+def report_end(end: Instant | None) -> Instant | None:
+    """``end``, with a warning if it is only the default, since a report then silently lacks all later rows."""
+    if end is END:
+        logging.getLogger(__name__).warning("no end was given, so the report stops at %s; end=None means now", END)
+    return end

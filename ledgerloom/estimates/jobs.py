@@ -23,16 +23,18 @@ def approx_active_addresses(
     return addresses.estimate_active_addresses(store.read(addresses.SKETCHES), frequencies)
 
 
-def approx_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shared_users(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Estimate how many users the two tokens of every traded pair have in common."""
-    return addresses.shared_users(*read_tables(spark, data_dir, "dex_swaps", "token_transfers"))
+    return addresses.shared_users(*read_tables(spark, data_dir, "dex_swaps", "token_transfers", network=network))
 
 
-def approx_busiest_addresses(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
+def approx_busiest_addresses(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, network: str | None = None
+) -> DataFrame:
     """Find the routers, exchanges and bots that dominate each network, without counting every address."""
-    return addresses.busiest_addresses(read_table(spark, data_dir, "token_transfers"), min_share)
+    return addresses.busiest_addresses(read_table(spark, data_dir, "token_transfers", network), min_share)
 
 
-def approx_order_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_size_quantiles(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Approximate median and tail sizes of the buys and sells of every token."""
-    return orders.order_size_quantiles(read_table(spark, data_dir, "dex_swaps"))
+    return orders.order_size_quantiles(read_table(spark, data_dir, "dex_swaps", network))

@@ -133,6 +133,29 @@ def to_utc_strictly(instant: Instant) -> datetime:
     return to_utc(instant)
 
 
+@dataclass(frozen=True)
+class TimeRange:
+    """The instants from ``since`` to before ``until``. Both are constant expressions, and None leaves that end open."""
+
+    since: str | None = None
+    until: str | None = None
+
+    def covers(self, timestamp: str) -> Column:
+        """Whether a timestamp lies in the range. It compares the bare column, so it reaches the scan."""
+        return self._within(f"{timestamp} >= {self.since}", f"{timestamp} < {self.until}")
+
+    def touches(self, day: str) -> Column:
+        """Whether any instant of a UTC date lies in the range."""
+        last_instant = f"timestamp_micros(unix_micros({self.until}) - 1)"
+        return self._within(f"{day} >= {_day_sql(self.since)}", f"{day} <= {_day_sql(last_instant)}")
+
+    def _within(self, late_enough: str, early_enough: str) -> Column:
+        return F.expr(f"{late_enough if self.since else 'true'} AND {early_enough if self.until else 'true'}")
+
+
+ALL_TIME = TimeRange()
+
+
 @dataclass(frozen=True)
 class Span:
     """The whole periods numbered ``first`` through ``last``."""
@@ -154,11 +177,24 @@ class Span:
         if self.frequency is not frequency:
             raise ValueError(f"this report needs the frequency {frequency.value}, not {self.frequency.value}")
 
+    def times(self) -> TimeRange:
+        """The instants of the span."""
+        return TimeRange(self.frequency.start_sql(self.first), self.frequency.start_sql(self.last + 1))
+
+    def history(self) -> TimeRange:
+        """The instants of the span and all before it."""
+        return TimeRange(until=self.times().until)
+
     def covers(self, timestamp: str) -> Column:
         """Whether a timestamp lies in the span. It compares the bare column, so it reaches the scan."""
-        begin, finish = self.frequency.start_sql(self.first), self.frequency.start_sql(self.last + 1)
-        return F.expr(f"{timestamp} >= {begin} AND {timestamp} < {finish}")
+        return self.times().covers(timestamp)
 
     def reaches(self, timestamp: str) -> Column:
         """Whether a timestamp lies in the span or before it."""
-        return F.expr(f"{timestamp} < {self.frequency.start_sql(self.last + 1)}")
+        return self.history().covers(timestamp)
+
+    def touches(self, day: Instant) -> bool:
+        """Whether any hour of the day that begins at a constant midnight lies in the span."""
+        midnight = to_utc(day)
+        first, last = (self.frequency.number_of(midnight + timedelta(hours=hour)) for hour in (0, 23))
+        return first <= self.last and last >= self.first

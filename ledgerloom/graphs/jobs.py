@@ -8,28 +8,32 @@ from ledgerloom.graphs.implied_prices import implied_prices
 from ledgerloom.sources.tables import read_table, read_tables
 
 
-def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value_flows(*read_tables(spark, data_dir, "token_transfers", "dex_swaps"))
+def _flows(spark: SparkSession, data_dir: str, network: str | None) -> DataFrame:
+    return value_flows(*read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network))
 
 
-def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_clusters(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Group each network's addresses into the clusters that flows of value connect."""
-    return clusters.address_clusters(_flows(spark, data_dir))
+    return clusters.address_clusters(_flows(spark, data_dir, network))
 
 
 def address_flow_rank(
-    spark: SparkSession, data_dir: str, iterations: int = rank.ITERATIONS, damping: float = rank.DAMPING
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = rank.ITERATIONS,
+    damping: float = rank.DAMPING,
+    network: str | None = None,
 ) -> DataFrame:
     """Rank each network's addresses by how much value ultimately flows towards them."""
-    return rank.flow_rank(_flows(spark, data_dir), iterations, damping)
+    return rank.flow_rank(_flows(spark, data_dir, network), iterations, damping)
 
 
-def fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+def fund_tracing(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Follow the outflows of the watched wallets to every address that they can have reached."""
-    sources = tracing.watched_wallets(read_table(spark, data_dir, "report_requests"))
-    return tracing.trace_funds(_flows(spark, data_dir), sources)
+    sources = tracing.watched_wallets(read_table(spark, data_dir, "report_requests", network))
+    return tracing.trace_funds(_flows(spark, data_dir, network), sources)
 
 
-def implied_token_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_token_prices(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Derive daily USD prices for unpriced tokens from their swaps against priced ones."""
-    return implied_prices(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
+    return implied_prices(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network))

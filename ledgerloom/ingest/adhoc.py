@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.expressions import quoted
 from ledgerloom.operators.filters import on_network
 from ledgerloom.storage.files import Folder
+from ledgerloom.storage.folders import folder_name_of
+from ledgerloom.storage.network_store import DAY_FOLDER, NETWORK_FOLDER
 from ledgerloom.storage.versions import CommitLog
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
@@ -19,9 +21,18 @@ _MAY_ORDER = re.compile(r"\b(order|sort|cluster)\b", re.IGNORECASE)
 
 
 def with_network_names(tables: Mapping[str, DataFrame], networks: Iterable[str]) -> dict[str, DataFrame]:
-    """``tables``, and each network's part of each as ``<network>_<table>``, such as ``ethereum_dex_swaps``."""
-    parts = {f"{network}_{name}": on_network(rows, network) for network in networks for name, rows in tables.items()}
-    return {**tables, **parts}
+    """``tables``, and each network's part of each as ``<network>_<table>``, such as ``ethereum_dex_swaps``.
+
+    Of a table that was read with its folders, a network's part opens only that network's files.
+    """
+
+    def part(rows: DataFrame, network: str) -> DataFrame:
+        if NETWORK_FOLDER in rows.columns:
+            return rows.where(F.col(NETWORK_FOLDER) == folder_name_of(network))
+        return on_network(rows, network)
+
+    parts = {f"{network}_{name}": part(rows, network) for network in networks for name, rows in tables.items()}
+    return {name: rows.drop(NETWORK_FOLDER, DAY_FOLDER) for name, rows in {**tables, **parts}.items()}
 
 
 def select_from(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:

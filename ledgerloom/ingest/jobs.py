@@ -10,19 +10,27 @@ from ledgerloom.ingest import adhoc, balances, listings, network_report, network
 from ledgerloom.ingest.loads import LOADS_PER_COMMIT, apply_loads, json_loads, landed_loads
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.sources.schemas import CHAIN_TABLES
-from ledgerloom.sources.tables import read_checked_table, read_table, read_tables
+from ledgerloom.sources.tables import read_tables, read_with_folders
+from ledgerloom.storage.network_store import NetworkStore
+from ledgerloom.storage.parquet import ROW_GROUP_BYTES
 from ledgerloom.storage.tables import TableStore
 
 
-def network_tables_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def network_tables_load(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    buckets: int = 0,
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> DataFrame:
     """Store the chain tables by network and day, and account for the rows that read back.
 
-    The batch jobs over the chain tables accept ``store_dir`` as their data folder.
+    The batch jobs over the chain tables accept ``store_dir`` as their data folder, and read only the networks, days
+    and addresses that they need. With ``buckets``, transfers and swaps are dealt into that many files a day by their
+    transaction, so that leaving out swaps needs no shuffle and runs as that many tasks.
     """
     store_dir = store_dir or scratch_path(spark, "networks")
-    networks.store_by_network(
-        spark, {name: read_checked_table(spark, data_dir, name) for name in CHAIN_TABLES}, store_dir
-    )
+    networks.store_by_network(spark, data_dir, store_dir, buckets=buckets, row_group_bytes=row_group_bytes)
     return networks.account_for_rows(networks.read_network_tables(spark, store_dir))
 
 
@@ -38,12 +46,15 @@ def network_report_export(
     """Store transfers and swaps by network and day, export each network's daily activity as CSV, and read it back.
 
     The report reaches up to now unless ``end`` is given, and supersedes the one in ``export_dir``. The store holds only
-    these two tables, so it needs a folder apart from that of ``network_tables_load``.
+    these two tables, so it needs a folder apart from that of ``network_tables_load``. Feeds that have not changed are
+    not stored again, and without a ``store_dir``, a data folder that is a store already is used as it is.
     """
-    store_dir = store_dir or scratch_path(spark, "feeds")
     export_dir = export_dir or scratch_path(spark, "network-report")
-    feeds = {name: read_checked_table(spark, data_dir, name) for name in network_report.FEEDS}
-    networks.store_by_network(spark, feeds, store_dir)
+    if store_dir is None and all(NetworkStore.holding(spark, data_dir, name) for name in network_report.FEEDS):
+        store_dir = data_dir
+    else:
+        store_dir = store_dir or scratch_path(spark, "feeds")
+        networks.store_by_network(spark, data_dir, store_dir, network_report.FEEDS)
     network_report.export_report(network_report.daily_activity(spark, store_dir, network, start, end), export_dir)
     return network_report.read_report(spark, export_dir)
 
@@ -65,7 +76,7 @@ def adhoc_sql_run(
         sql = resources.files(__package__).joinpath("sql/network_overview.sql").read_text(encoding="utf-8")
     runs_dir = runs_dir or scratch_path(spark, "sql-runs")
     tables = adhoc.with_network_names(
-        {name: read_table(spark, data_dir, name) for name in CHAIN_TABLES}, named_networks
+        {name: read_with_folders(spark, data_dir, name) for name in CHAIN_TABLES}, named_networks
     )
     return adhoc.read_run(spark, runs_dir, adhoc.run_sql(spark, sql, tables, runs_dir, run_id))
 

@@ -2,29 +2,27 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs, over
-from ledgerloom.functions.periods import Instant, to_utc
-from ledgerloom.ingest.networks import read_network_table
+from ledgerloom.functions.periods import Instant, TimeRange, to_utc, utc_day
 from ledgerloom.onchain.keys import TRANSACTION
-from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key, folder_name
-from ledgerloom.storage.versions import WRITE_OPTIONS, current_version, new_version
+from ledgerloom.sources.tables import read_table
+from ledgerloom.storage.csv_files import export_rows
+from ledgerloom.storage.folders import FOLDER_OF_FILE, folder_key
+from ledgerloom.storage.versions import WRITE_OPTIONS, current_version
 
 FEEDS = ("token_transfers", "dex_swaps")
 REPORT_SCHEMA = """network string, day date, transactions bigint, active_addresses bigint, swap_orders bigint,
     swap_usd double, flow_usd double"""
 
 
-def _between(start: Instant | None, end: Instant | None) -> Column:
-    """Whether a stored row lies within the inclusive bounds. They are stated for ``day`` too, to skip folders."""
+def _between(start: Instant | None, end: Instant | None) -> TimeRange:
+    """The instants within the inclusive bounds."""
     last = datetime.now(timezone.utc) if end is None else to_utc(end)
-    covered = (F.col("day") <= last.date()) & (F.col("block_timestamp") <= last)
-    if start is not None:
-        first = to_utc(start)
-        covered &= (F.col("day") >= first.date()) & (F.col("block_timestamp") >= first)
-    return covered
+    since = None if start is None else f"TIMESTAMP '{to_utc(start).isoformat()}'"
+    return TimeRange(since, f"timestamp_micros(unix_micros(TIMESTAMP '{last.isoformat()}') + 1)")
 
 
 def _transaction_totals(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -61,9 +59,10 @@ def daily_activity(
     Transferred value is ``swap_usd`` if its transaction has a swap on any day, even outside the bounds, and otherwise
     ``flow_usd``. Transfers without a hash are in neither. Repeated rows count.
     """
-    path, covered = current_version(spark, store_dir), _between(start, end)
-    transfers = read_network_table(spark, path, "token_transfers", network).where(covered)
-    swaps = read_network_table(spark, path, "dex_swaps", network).withColumn("day", F.when(covered, F.col("day")))
+    times, day = _between(start, end), utc_day("block_timestamp")
+    transfers = read_table(spark, store_dir, "token_transfers", network, times).withColumn("day", day)
+    swaps = read_table(spark, store_dir, "dex_swaps", network)
+    swaps = swaps.withColumn("day", F.when(times.covers("block_timestamp"), day))
     addresses = (
         transfers.selectExpr("network", "day", "explode(array(origin_from_address, origin_to_address)) AS address")
         .groupBy("network", "day")
@@ -79,10 +78,7 @@ def daily_activity(
 
 def export_report(report: DataFrame, export_dir: str) -> str:
     """Make ``report`` the current version of ``export_dir``, as one CSV file per network; return the version's path."""
-    files = report.withColumn("chain", folder_name(F.col("network"))).repartition("chain")
-    with new_version(report.sparkSession, export_dir) as path:
-        files.sortWithinPartitions("chain", "day").write.partitionBy("chain").options(**WRITE_OPTIONS["csv"]).csv(path)
-    return path
+    return export_rows(report.withColumn("chain", F.col("network")), "chain", ["day"], export_dir)
 
 
 def read_report(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The chain tables stored by network and day, so that a report skips the files of all others."""
+"""Loading the chain tables into a store by network and day, and accounting for what it holds."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,41 +11,40 @@ from ledgerloom.functions.periods import utc_day
 from ledgerloom.ingest.loads import loaded_late
 from ledgerloom.plans.concurrency import side_by_side
 from ledgerloom.sources.schemas import CHAIN_TABLES
-from ledgerloom.storage.folders import folder_name
-from ledgerloom.storage.versions import current_version, new_version
+from ledgerloom.sources.tables import read_checked_table, read_table, table_files
+from ledgerloom.storage.network_store import LAYOUTS, NetworkStore
+from ledgerloom.storage.parquet import ROW_GROUP_BYTES
+from ledgerloom.storage.versions import content_digest, publish_if_changed
 
-EVENT_TIMES = {
-    "token_transfers": "block_timestamp",
-    "dex_swaps": "block_timestamp",
-    "prices_hourly": "price_hour",
-    "balance_deltas": "block_timestamp",
-}
 
+def store_by_network(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    names: Collection[str] = tuple(CHAIN_TABLES),
+    buckets: int = 0,
+    row_group_bytes: int = ROW_GROUP_BYTES,
+) -> None:
+    """Replace the store with tables of ``data_dir``, all at once, in the layout of ``NetworkStore``.
 
-def store_by_network(spark: SparkSession, tables: Mapping[str, DataFrame], store_dir: str) -> None:
-    """Replace the store with ``tables``, all at once. Nothing is shuffled, so the rows keep their order in time."""
+    Nothing is written if the store was made from the very same files with the same options.
+    """
+    if buckets < 0:
+        raise ValueError("the number of buckets cannot be negative")
+    tables = {name: read_checked_table(spark, data_dir, name) for name in names}
 
-    def write(name: str, rows: DataFrame, path: str) -> None:
-        levels = {"chain": folder_name(F.col("network"))}
-        if name in EVENT_TIMES:
-            levels["day"] = utc_day(EVENT_TIMES[name])
-        rows.withColumns(levels).write.partitionBy(*levels).parquet(f"{path}/{name}")
+    def write(path: str) -> None:
+        store = NetworkStore(spark, path, buckets)
+        side_by_side(spark, [partial(store.write, name, rows, row_group_bytes) for name, rows in tables.items()])
 
-    with new_version(spark, store_dir) as path:
-        side_by_side(spark, [partial(write, name, rows, path) for name, rows in tables.items()])
-
-
-def read_network_table(spark: SparkSession, version: str, name: str, network: str | None = None) -> DataFrame:
-    """One table of a store's version, with the ``day`` of each row's folder, by which a filter can skip folders."""
-    chosen = F.lit(True) if network is None else F.col("chain") == folder_name(F.lit(network))
-    schema = f"{CHAIN_TABLES[name]}, chain string, day date"
-    return spark.read.schema(schema).parquet(f"{version}/{name}").where(chosen).drop("chain")
+    source = content_digest(table_files(spark, data_dir, names))
+    recipe = {"source": source, "tables": list(names), "buckets": buckets, "row_group_bytes": row_group_bytes}
+    publish_if_changed(spark, store_dir, recipe, write)
 
 
 def read_network_tables(spark: SparkSession, store_dir: str, network: str | None = None) -> dict[str, DataFrame]:
-    """The stored tables by name: of all networks, or of one, in which case only its files are opened."""
-    version = current_version(spark, store_dir)
-    return {name: read_network_table(spark, version, name, network).drop("day") for name in CHAIN_TABLES}
+    """The chain tables by name: of all networks, or of one, in which case only its files are opened."""
+    return {name: read_table(spark, store_dir, name, network) for name in CHAIN_TABLES}
 
 
 def account_for_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,12 +53,12 @@ def account_for_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _account(name: str, rows: DataFrame) -> DataFrame:
-    event_time = EVENT_TIMES.get(name, "timestamp(NULL)")
-    late = loaded_late(event_time) if name in EVENT_TIMES else F.lit(False)
+    event_time = LAYOUTS[name].event_time
+    late = loaded_late(event_time) if event_time else F.lit(False)
     return (
         rows.groupBy(*(column for column in rows.columns if column != "inserted_at"))
         .agg(F.expr("count(*) AS copies"), F.count_if(late).alias("late"))
-        .withColumns({"table_name": F.lit(name), "day": utc_day(event_time)})
+        .withColumns({"table_name": F.lit(name), "day": utc_day(event_time or "timestamp(NULL)")})
         .groupBy("table_name", "network", "day")
         .agg(*exprs("sum(copies) AS row_count", "count(*) AS distinct_rows", "sum(late) AS late_rows"))
     )

@@ -12,10 +12,14 @@ from ledgerloom.sources.tables import read_table, read_tables
 
 
 def wallet_segments(
-    spark: SparkSession, data_dir: str, segments: int = SEGMENTS, partitions: int = PARTITIONS
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = SEGMENTS,
+    partitions: int = PARTITIONS,
+    network: str | None = None,
 ) -> DataFrame:
     """Learn segments of wallets from how often, how widely and how much they transfer and swap."""
-    traits = wallet_traits(*read_tables(spark, data_dir, "token_transfers", "dex_swaps"))
+    traits = wallet_traits(*read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network))
     return segment_wallets(traits, segments, partitions=partitions)
 
 

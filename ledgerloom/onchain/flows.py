@@ -13,6 +13,7 @@ from ledgerloom.onchain.keys import TRANSACTION
 from ledgerloom.operators.filters import Addresses, address_list, on_network, with_address
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import in_order
+from ledgerloom.storage.network_store import BUCKET_KEY, is_bucketed
 
 
 def swap_transactions(swaps: DataFrame) -> DataFrame:
@@ -25,9 +26,17 @@ def valued(transfers: DataFrame) -> DataFrame:
     return transfers.where("amount_usd IS NOT NULL AND tx_hash IS NOT NULL")
 
 
+def _by_transaction(rows: DataFrame, transactions: DataFrame, how: str) -> DataFrame:
+    """Join with distinct ``transactions``. Tables that are bucketed alike meet bucket by bucket, without a shuffle."""
+    if not (is_bucketed(rows) and is_bucketed(transactions)):
+        return lookup(rows, transactions, TRANSACTION, how)
+    joined = rows.join(transactions, list(BUCKET_KEY), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
 def without_swaps(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     """The valued transfers whose transaction contains no swap. A swap without a hash excludes nothing."""
-    return lookup(valued(transfers), swap_transactions(swaps), TRANSACTION, "left_anti")
+    return _by_transaction(valued(transfers), swap_transactions(swaps), "left_anti")
 
 
 def _swapping_networks(swaps: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def strictly_without_swaps(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
         lookup(transfers.where("amount_usd IS NOT NULL"), _swapping_networks(swaps), ["network"], "left")
         .where("lacks_a_hash IS NULL OR NOT lacks_a_hash AND tx_hash IS NOT NULL")
         .drop("lacks_a_hash")
-        .transform(lookup, swap_transactions(swaps), TRANSACTION, "left_anti")
+        .transform(_by_transaction, swap_transactions(swaps), "left_anti")
     )
 
 
@@ -116,7 +125,7 @@ def swap_exclusion_audit(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
     )
     is_plain = "tx_hash IS NOT NULL AND swapped IS NULL"
     daily = (
-        lookup(transactions, swapped, TRANSACTION, "left")
+        _by_transaction(transactions, swapped, "left")
         .groupBy("network", "day")
         .agg(
             *exprs(

@@ -1,25 +1,32 @@
-"""On-chain analyses over a data folder."""
+"""On-chain analyses over a data folder, for all networks or for one ``network``.
+
+Each job states to its reads which network and times it needs, so that over a store it opens no other folders.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.defaults import END, START, YEAR_START
-from ledgerloom.functions.periods import Instant, Span
+from ledgerloom.defaults import END, START, YEAR_START, report_end
+from ledgerloom.functions.periods import Frequency, Instant, Span
 from ledgerloom.onchain import (
     activity,
+    airdrops,
     flows,
     gains,
     holdings,
     overviews,
+    pegs,
     pools,
+    portfolios,
     prices,
     reconciliation,
     risk,
     sandwiches,
     trading,
 )
-from ledgerloom.operators.filters import Addresses, on_network, with_address
+from ledgerloom.onchain.scope import times_needed
+from ledgerloom.operators.filters import Addresses, with_address
 from ledgerloom.sources.tables import read_table, read_tables
 
 
@@ -33,9 +40,9 @@ def token_dex_stats(
     token: Addresses | None = None,
 ) -> DataFrame:
     """Gap-filled buy and sell volume, order count and mean order size of every traded token."""
-    return trading.token_dex_stats(
-        read_table(spark, data_dir, "dex_swaps"), Span.between(start, end, freq), network, token
-    )
+    span = Span.between(start, report_end(end), freq)
+    swaps = read_table(spark, data_dir, "dex_swaps", network, times_needed(span, network, token))
+    return trading.token_dex_stats(swaps, span, network, token)
 
 
 def active_addresses(
@@ -48,8 +55,9 @@ def active_addresses(
     token: Addresses | None = None,
 ) -> DataFrame:
     """Gap-filled count of the distinct addresses that use each token."""
-    transfers = read_table(spark, data_dir, "token_transfers")
-    return activity.active_addresses(transfers, Span.between(start, end, freq), network, token)
+    span = Span.between(start, report_end(end), freq)
+    transfers = read_table(spark, data_dir, "token_transfers", network, times_needed(span, network, token))
+    return activity.active_addresses(transfers, span, network, token)
 
 
 def transactions_over_time(
@@ -62,8 +70,9 @@ def transactions_over_time(
     token: Addresses | None = None,
 ) -> DataFrame:
     """Gap-filled count of the transactions that move each token."""
-    transfers = read_table(spark, data_dir, "token_transfers")
-    return activity.transactions_over_time(transfers, Span.between(start, end, freq), network, token)
+    span = Span.between(start, report_end(end), freq)
+    transfers = read_table(spark, data_dir, "token_transfers", network, times_needed(span, network, token))
+    return activity.transactions_over_time(transfers, span, network, token)
 
 
 def token_prices(
@@ -75,7 +84,9 @@ def token_prices(
     tokens: Addresses | None = None,
 ) -> DataFrame:
     """Mean price per symbol, resampled to calendar periods from hours to years."""
-    return prices.token_prices(read_table(spark, data_dir, "prices_hourly"), start, frequencies, network, tokens)
+    frequencies = [unit.value for unit in Frequency.parse_all(frequencies)]
+    hourly = read_table(spark, data_dir, "prices_hourly", network, prices.periods_from(start, frequencies))
+    return prices.token_prices(hourly, start, frequencies, network, tokens)
 
 
 def pool_tvl(
@@ -88,8 +99,10 @@ def pool_tvl(
     pool: Addresses | None = None,
 ) -> DataFrame:
     """Balance and value locked over time in the two largest holdings of every liquidity pool."""
-    tables = read_tables(spark, data_dir, "dex_swaps", "current_balances", "balance_deltas", "prices_hourly")
-    return pools.pool_tvl(*tables, Span.between(start, end, freq), network, pool)
+    span = Span.between(start, report_end(end), freq)
+    timeless = read_tables(spark, data_dir, "dex_swaps", "current_balances", network=network)
+    dated = read_tables(spark, data_dir, "balance_deltas", "prices_hourly", network=network, times=span.times())
+    return pools.pool_tvl(*timeless, *dated, span, network, pool)
 
 
 def wallet_flows(
@@ -102,30 +115,31 @@ def wallet_flows(
     strict_nulls: bool = False,
 ) -> DataFrame:
     """Signed USD inflows and outflows of every wallet, without the transactions that contain a swap."""
-    transfers, swaps = read_tables(spark, data_dir, "token_transfers", "dex_swaps")
+    transfers, swaps = read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network)
     return flows.wallet_flows(transfers, swaps, freq, network, wallet, tokens, strict_nulls)
 
 
-def pair_candles(spark: SparkSession, data_dir: str, freq: str = "h") -> DataFrame:
+def pair_candles(spark: SparkSession, data_dir: str, freq: str = "h", network: str | None = None) -> DataFrame:
     """Open, high, low, close and volume-weighted price of every traded pair."""
-    return trading.pair_candles(read_table(spark, data_dir, "dex_swaps"), freq)
+    return trading.pair_candles(read_table(spark, data_dir, "dex_swaps", network), freq)
 
 
-def token_net_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_net_volume(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Each token's daily trading volume, without what routers merely passed through it."""
-    return trading.token_net_volume(read_table(spark, data_dir, "dex_swaps"))
+    return trading.token_net_volume(read_table(spark, data_dir, "dex_swaps", network))
 
 
-def trader_markouts(spark: SparkSession, data_dir: str, hours_later: int = 24) -> DataFrame:
+def trader_markouts(spark: SparkSession, data_dir: str, hours_later: int = 24, network: str | None = None) -> DataFrame:
     """Each trader's gain or loss on their swaps, at the prices of a day later."""
-    return trading.trader_markouts(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"), hours_later)
+    tables = read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network)
+    return trading.trader_markouts(*tables, hours_later)
 
 
 def trader_realized_gains(
     spark: SparkSession, data_dir: str, network: str | None = None, trader: Addresses | None = None
 ) -> DataFrame:
     """Each trader's realized USD gain and remaining cost basis per token, first in, first out."""
-    swaps, hourly = (on_network(rows, network) for rows in read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
+    swaps, hourly = read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network)
     return gains.realized_gains(with_address(swaps, trader, "origin_from_address"), hourly)
 
 
@@ -133,147 +147,199 @@ def sandwich_attacks(
     spark: SparkSession, data_dir: str, network: str | None = None, pool: Addresses | None = None
 ) -> DataFrame:
     """The swaps that another trader wrapped in a buy and a sell within one block and pool."""
-    swaps = on_network(read_table(spark, data_dir, "ordered_swaps"), network)
+    swaps = read_table(spark, data_dir, "ordered_swaps", network)
     return sandwiches.sandwich_attacks(with_address(swaps, pool, "pool_address"))
 
 
 def active_addresses_rollup(
-    spark: SparkSession, data_dir: str, frequencies: Iterable[str] = ("d", "w", "m", "q", "y")
+    spark: SparkSession,
+    data_dir: str,
+    frequencies: Iterable[str] = ("d", "w", "m", "q", "y"),
+    network: str | None = None,
 ) -> DataFrame:
     """Exact daily to yearly active addresses of each token and of each whole network."""
-    return activity.active_addresses_rollup(read_table(spark, data_dir, "token_transfers"), frequencies)
+    return activity.active_addresses_rollup(read_table(spark, data_dir, "token_transfers", network), frequencies)
 
 
 def rolling_active_addresses(
-    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END
+    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
 ) -> DataFrame:
     """Daily, trailing seven-day, first-time and cumulative active addresses of every token."""
-    return activity.rolling_active_addresses(
-        read_table(spark, data_dir, "token_transfers"), Span.between(start, end, "d")
-    )
+    days = Span.between(start, report_end(end), "d")
+    return activity.rolling_active_addresses(read_table(spark, data_dir, "token_transfers", network), days)
 
 
-def address_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_retention(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Weekly retention of each token's users, by the week in which they first appeared."""
-    return activity.address_retention(read_table(spark, data_dir, "token_transfers"))
+    return activity.address_retention(read_table(spark, data_dir, "token_transfers", network))
 
 
-def token_median_prices(spark: SparkSession, data_dir: str, freq: str = "d") -> DataFrame:
+def token_median_prices(spark: SparkSession, data_dir: str, freq: str = "d", network: str | None = None) -> DataFrame:
     """Daily median, mean, low and high price of every token contract."""
-    return prices.token_median_prices(read_table(spark, data_dir, "prices_hourly"), freq)
+    return prices.token_median_prices(read_table(spark, data_dir, "prices_hourly", network), freq)
 
 
-def price_spikes(spark: SparkSession, data_dir: str, factor: float = prices.SPIKE_FACTOR) -> DataFrame:
+def price_spikes(
+    spark: SparkSession, data_dir: str, factor: float = prices.SPIKE_FACTOR, network: str | None = None
+) -> DataFrame:
     """Hourly prices that lie far from those around them, and so distort means and valuations."""
-    return prices.price_spikes(read_table(spark, data_dir, "prices_hourly"), factor)
+    return prices.price_spikes(read_table(spark, data_dir, "prices_hourly", network), factor)
 
 
 def prices_gap_filled(
-    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END
+    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
 ) -> DataFrame:
     """A complete hourly price series for every token, showing how stale each carried price is."""
-    return prices.prices_gap_filled(read_table(spark, data_dir, "prices_hourly"), Span.between(start, end, "h"))
+    hours = Span.between(start, report_end(end), "h")
+    return prices.prices_gap_filled(read_table(spark, data_dir, "prices_hourly", network), hours)
 
 
-def transfer_usd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_usd_backfill(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """USD values, at the last known price, for the transfers that came without one."""
-    return prices.transfer_usd_backfill(*read_tables(spark, data_dir, "token_transfers", "prices_hourly"))
+    tables = read_tables(spark, data_dir, "token_transfers", "prices_hourly", network=network)
+    return prices.transfer_usd_backfill(*tables)
 
 
-def wallet_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_net_flows(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Daily deposits, withdrawals and running net contribution of every wallet, in exact cents."""
-    return flows.wallet_net_flows(*read_tables(spark, data_dir, "token_transfers", "dex_swaps"))
+    return flows.wallet_net_flows(*read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network))
 
 
-def swap_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def swap_exclusion_audit(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """How many transfers drop out of the wallet flows each day, and why."""
-    return flows.swap_exclusion_audit(*read_tables(spark, data_dir, "token_transfers", "dex_swaps"))
+    return flows.swap_exclusion_audit(*read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network))
 
 
-def top_holdings(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def top_holdings(spark: SparkSession, data_dir: str, k: int = 2, network: str | None = None) -> DataFrame:
     """The most valuable holdings of every address, with their share of its portfolio."""
-    return holdings.top_holdings(read_table(spark, data_dir, "current_balances"), k)
+    return holdings.top_holdings(read_table(spark, data_dir, "current_balances", network), k)
 
 
-def balance_panel(spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END) -> DataFrame:
+def balance_panel(
+    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+) -> DataFrame:
     """Every holding's mean balance on every day, carried over the days without a change."""
-    return holdings.balance_panel(read_table(spark, data_dir, "balance_deltas"), Span.between(start, end, "d"))
+    days = Span.between(start, report_end(end), "d")
+    return holdings.balance_panel(read_table(spark, data_dir, "balance_deltas", network), days)
 
 
-def wallet_returns(spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END) -> DataFrame:
+def wallet_returns(
+    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+) -> DataFrame:
     """Daily portfolio value of every tracked holder, and its growth net of deposits and withdrawals."""
-    tables = read_tables(spark, data_dir, "balance_deltas", "prices_hourly", "token_transfers", "dex_swaps")
-    return holdings.wallet_returns(*tables, Span.between(start, end, "d"))
+    days = Span.between(start, report_end(end), "d")
+    balances, swaps = read_tables(spark, data_dir, "balance_deltas", "dex_swaps", network=network)
+    hourly = read_table(spark, data_dir, "prices_hourly", network, days.history())
+    transfers = read_table(spark, data_dir, "token_transfers", network, days.times())
+    return holdings.wallet_returns(balances, hourly, transfers, swaps, days)
 
 
-def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def holder_concentration(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """How concentrated the ownership of each token is."""
-    return holdings.holder_concentration(read_table(spark, data_dir, "current_balances"))
+    return holdings.holder_concentration(read_table(spark, data_dir, "current_balances", network))
 
 
 def balance_reconciliation(
-    spark: SparkSession, data_dir: str, tolerance: float = reconciliation.TOLERANCE
+    spark: SparkSession, data_dir: str, tolerance: float = reconciliation.TOLERANCE, network: str | None = None
 ) -> DataFrame:
     """How many recorded balance changes of each holding its transfers fail to explain."""
     return reconciliation.balance_reconciliation(
-        *read_tables(spark, data_dir, "balance_deltas", "token_transfers"), tolerance
+        *read_tables(spark, data_dir, "balance_deltas", "token_transfers", network=network), tolerance
     )
 
 
 def pool_tvl_opening_balances(
-    spark: SparkSession, data_dir: str, start: Instant = YEAR_START, end: Instant | None = END
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = YEAR_START,
+    end: Instant | None = END,
+    network: str | None = None,
 ) -> DataFrame:
     """Daily value locked in every pool by contract, with earlier balances carried in."""
-    tables = read_tables(spark, data_dir, "dex_swaps", "current_balances", "balance_deltas", "prices_hourly")
-    return pools.pool_tvl_opening_balances(*tables, Span.between(start, end, "d"))
+    days = Span.between(start, report_end(end), "d")
+    timeless = read_tables(spark, data_dir, "dex_swaps", "current_balances", network=network)
+    balances = read_table(spark, data_dir, "balance_deltas", network, days.history())
+    hourly = read_table(spark, data_dir, "prices_hourly", network, days.times())
+    return pools.pool_tvl_opening_balances(*timeless, balances, hourly, days)
 
 
-def pool_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def pool_turnover(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Each pool's daily USD volume against the value that it holds."""
-    return pools.pool_turnover(*read_tables(spark, data_dir, "dex_swaps", "balance_deltas", "prices_hourly"))
+    tables = read_tables(spark, data_dir, "dex_swaps", "balance_deltas", "prices_hourly", network=network)
+    return pools.pool_turnover(*tables)
 
 
-def network_tvl(spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END) -> DataFrame:
+def network_tvl(
+    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+) -> DataFrame:
     """Daily value locked across all pools of each network."""
-    tables = read_tables(spark, data_dir, "dex_swaps", "balance_deltas", "prices_hourly")
-    return pools.network_tvl(*tables, Span.between(start, end, "d"))
+    days = Span.between(start, report_end(end), "d")
+    dated = read_tables(spark, data_dir, "balance_deltas", "prices_hourly", network=network, times=days.history())
+    return pools.network_tvl(read_table(spark, data_dir, "dex_swaps", network), *dated, days)
 
 
-def token_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_daily_summary(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Trading volume, activity and price of every token in one daily table."""
-    return overviews.token_daily_summary(*read_tables(spark, data_dir, "dex_swaps", "token_transfers", "prices_hourly"))
+    tables = read_tables(spark, data_dir, "dex_swaps", "token_transfers", "prices_hourly", network=network)
+    return overviews.token_daily_summary(*tables)
 
 
-def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_collisions(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Contracts that share a symbol, and that reports by symbol therefore merge."""
-    return overviews.symbol_collisions(*read_tables(spark, data_dir, "token_transfers", "prices_hourly"))
+    tables = read_tables(spark, data_dir, "token_transfers", "prices_hourly", network=network)
+    return overviews.symbol_collisions(*tables)
 
 
-def token_supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_supply_changes(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Daily mints and burns of every token, with its running net issuance."""
-    return overviews.token_supply_changes(read_table(spark, data_dir, "token_transfers"))
+    return overviews.token_supply_changes(read_table(spark, data_dir, "token_transfers", network))
 
 
-def exact_token_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_token_volume(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Daily transferred volume of each token in its smallest unit, exact even for 256-bit amounts."""
-    return overviews.exact_token_volume(read_table(spark, data_dir, "token_transfers"))
+    return overviews.exact_token_volume(read_table(spark, data_dir, "token_transfers", network))
 
 
-def token_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_volatility(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Annualized volatility, worst drawdown and growth of every token."""
-    return risk.token_volatility(read_table(spark, data_dir, "prices_hourly"))
+    return risk.token_volatility(read_table(spark, data_dir, "prices_hourly", network))
 
 
-def pair_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_return_correlation(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """How closely the prices of the two tokens of every traded pair move together."""
-    return risk.pair_return_correlation(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
+    return risk.pair_return_correlation(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network))
 
 
-def impermanent_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def impermanent_loss(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """What providing liquidity to each traded pair lost against holding its tokens."""
-    return risk.impermanent_loss(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly"))
+    return risk.impermanent_loss(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network))
 
 
-def token_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_market_beta(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Each token's sensitivity to the overall market of its network."""
-    return risk.token_market_beta(read_table(spark, data_dir, "prices_hourly"))
+    return risk.token_market_beta(read_table(spark, data_dir, "prices_hourly", network))
+
+
+def portfolio_value_at_risk(
+    spark: SparkSession, data_dir: str, percent: int = portfolios.CONFIDENCE_PERCENT, network: str | None = None
+) -> DataFrame:
+    """One-day value at risk and expected shortfall of every holder's portfolio under each past day's price moves."""
+    tables = read_tables(spark, data_dir, "current_balances", "prices_hourly", network=network)
+    return portfolios.value_at_risk(*tables, percent)
+
+
+def stablecoin_depegs(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+    """Every episode in which a dollar stablecoin lost its peg, with its depth, recovery and the trading during it."""
+    return pegs.stablecoin_depegs(*read_tables(spark, data_dir, "prices_hourly", "dex_swaps", network=network))
+
+
+def airdrop_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    min_recipients: int = airdrops.MIN_RECIPIENTS,
+    hours: int = airdrops.HOURS_WATCHED,
+    network: str | None = None,
+) -> DataFrame:
+    """The transactions that pay a token to many addresses, and whether those sold, moved or held it within a week."""
+    tables = read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network)
+    return airdrops.airdrop_outcomes(*tables, min_recipients, hours)

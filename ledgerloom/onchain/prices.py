@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs, over
-from ledgerloom.functions.periods import Frequency, Instant, Span, period_start, to_utc_strictly, utc_day
+from ledgerloom.functions.periods import Frequency, Instant, Span, TimeRange, period_start, to_utc_strictly, utc_day
 from ledgerloom.onchain.keys import TOKEN
 from ledgerloom.operators.filters import Addresses, on_network, with_address
 from ledgerloom.operators.ranking import keep_last
@@ -33,6 +33,12 @@ def revised_prices(prices: DataFrame) -> DataFrame:
     return keep_last(prices.where("price IS NOT NULL"), [*TOKEN, "price_hour"], PRICE_ORDER, ["inserted_at", "price"])
 
 
+def periods_from(start: Instant, frequencies: Iterable[str]) -> TimeRange:
+    """The instants from the beginning of the earliest period that holds ``start`` at any of the frequencies."""
+    starts = (unit.start_sql(unit.number_of(to_utc_strictly(start))) for unit in Frequency.parse_all(frequencies))
+    return TimeRange(since=f"array_min(array({', '.join(starts)}))")
+
+
 def token_prices(
     prices: DataFrame,
     start: Instant,
@@ -47,11 +53,10 @@ def token_prices(
     """
     start = to_utc_strictly(start)
     units = Frequency.parse_all(frequencies)
-    earliest = ", ".join(unit.start_sql(unit.number_of(start)) for unit in units)
     periods = ", ".join(f"'{unit.value}', {unit.number_sql('price_hour')}, {unit.number_of(start)}" for unit in units)
     return (
         with_address(on_network(prices, network), tokens, "token_address")
-        .where(f"price_hour >= array_min(array({earliest}))")
+        .where(periods_from(start, [unit.value for unit in units]).covers("price_hour"))
         .groupBy("symbol", "price_hour", "network")
         .agg(*exprs("sum(price) AS total", "count(price) AS quotes"))
         .selectExpr("*", f"stack({len(units)}, {periods}) AS (freq, period, first_period)")

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import Span
-from ledgerloom.operators.filters import on_network, with_address
+from ledgerloom.functions.periods import ALL_TIME, Span, TimeRange
+from ledgerloom.operators.filters import Addresses, on_network, with_address
+
+
+def times_needed(span: Span, network: str | None, tokens: Addresses | None) -> TimeRange:
+    """What ``facts_in_span`` must see: the span if the tokens of a network are named, and otherwise all history."""
+    return ALL_TIME if network is None or tokens is None else span.times()
 
 
 def facts_in_span(

@@ -1,13 +1,18 @@
 """Input tables in a data folder, where ``<name>.parquet`` is one Parquet file or a folder of them.
 
-The store that ``network_tables_load`` writes serves as a data folder for the chain tables too.
+The store that ``network_tables_load`` writes is a data folder too, and other tables may lie beside it. Jobs state the
+network and the times that they need, and of a store they then open no other folders.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.periods import ALL_TIME, TimeRange
+from ledgerloom.operators.filters import on_network
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.storage.files import Folder
-from ledgerloom.storage.versions import CommitLog
+from ledgerloom.storage.network_store import DAY_FOLDER, LAYOUTS, NETWORK_FOLDER, NetworkStore
 
 FILES_PER_BATCH = 10_000
 
@@ -22,20 +27,40 @@ def _path(data_dir: str, entry: str) -> str:
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table's files are."""
-    version = CommitLog(Folder(spark, data_dir)).state.get("version")
-    return _path(data_dir, f"{version}/{name}" if version else f"{name}.parquet")
+    store = NetworkStore.holding(spark, data_dir, name)
+    return f"{store.path}/{name}" if store else _path(data_dir, f"{name}.parquet")
+
+
+def table_files(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every file of some tables. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reduce(DataFrame.union, (reader.load(table_path(spark, data_dir, name)).drop("content") for name in names))
+
+
+def read_with_folders(spark: SparkSession, data_dir: str, name: str, network: str | None = None) -> DataFrame:
+    """A table with its declared schema and, if it is in a store, the columns by which ``pruning`` skips folders."""
+    if store := NetworkStore.holding(spark, data_dir, name):
+        return store.read(name, SCHEMAS[name], network)
+    return on_network(spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, f"{name}.parquet")), network)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    path = table_path(spark, data_dir, name)
-    # The folder levels of a store repeat what its rows say, and must not become columns.
-    return spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=not path.endswith(".parquet"))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, network: str | None = None, times: TimeRange = ALL_TIME
+) -> DataFrame:
+    """A table with its declared schema, or only its rows of one ``network`` whose events lie within ``times``."""
+    rows = read_with_folders(spark, data_dir, name, network)
+    if times != ALL_TIME:
+        rows = rows.where(times.covers(LAYOUTS[name].event_time))
+        if DAY_FOLDER in rows.columns:
+            rows = rows.where(times.touches(DAY_FOLDER))
+    return rows.drop(NETWORK_FOLDER, DAY_FOLDER)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, network: str | None = None, times: TimeRange = ALL_TIME
+) -> list[DataFrame]:
     """Several tables, in the order of their names."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, data_dir, name, network, times) for name in names]
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.catalog import all_jobs
 from ledgerloom.session import build_session
 from ledgerloom.sources.schemas import SCHEMAS
 from tests.awkward_tables import AwkwardTables
@@ -20,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
@@ -48,6 +50,30 @@ def configure(spark) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """A function that gives the physical plan: the final one, if the DataFrame has been collected."""
+    configure({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "1000"})
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out.rsplit("== Initial Plan ==", 1)[0]
+
+    return explain
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """A function that runs a job by name over a new data folder, whose tables are given as lists of rows."""
+
+    def over(job: str, **tables: list[dict]) -> DataFrame:
+        for name, rows in tables.items():
+            land(tmp_path, name, rows)
+        return all_jobs()[job](spark, str(tmp_path))
+
+    return over
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -4,6 +4,7 @@ import json
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -80,9 +81,34 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
     contents = {file: file.read_bytes() for file in files}
     for file, content in contents.items():
         overwrite(file, bytes(len(content)))
-    yield
-    for file, content in contents.items():
-        overwrite(file, content)
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            overwrite(file, content)
+
+
+@contextmanager
+def started_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the Spark jobs that it started."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
+def scanned_rows(result: DataFrame, table_name: str) -> int:
+    """Run a query without adaptive execution, and give the rows that its scans of one table took from Parquet."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
+    own = [scan for scan in scans if table_name in scan.relation().location().rootPaths().toString()]
+    assert own, f"{table_name} is not scanned"
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
 
 
 def response(endpoint: str, subject: str, body: object, **columns: object) -> dict:

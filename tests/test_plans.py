@@ -24,18 +24,6 @@ SMALL_CLUSTER = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    """A function that gives the physical plan: the final one, if the DataFrame has been collected."""
-    configure({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "1000"})
-
-    def explain(rows: DataFrame) -> str:
-        rows.explain()
-        return capsys.readouterr().out.rsplit("== Initial Plan ==", 1)[0]
-
-    return explain
-
-
 def largest_task_share(rows: DataFrame) -> float:
     tasks = rows.selectExpr("spark_partition_id() AS task", "hash(*) AS content").groupBy("task")
     sizes = [row["count(1)"] for row in tasks.agg({"*": "count", "content": "max"}).collect()]
