@@ -1,7 +1,8 @@
 """Answers to all valid requests of a kind in one pass.
 
 Most requests are about a few popular addresses. Each distinct series is therefore computed once, and then
-handed out to the requests that asked for it.
+handed out to the requests that asked for it. The scans of the facts are narrowed to the requested networks and times
+while the query runs, down to single folders if the facts were read from a store with ``read_with_folders``.
 """
 
 from collections.abc import Sequence
@@ -20,11 +21,10 @@ from ledgerloom.operators.series import explode_range
 from ledgerloom.plans.concurrency import across_cluster
 from ledgerloom.plans.scratch import Scratch
 from ledgerloom.reports.validation import accepted
+from ledgerloom.sources.pruning import NEVER, in_networks_of, in_times_of
 
 _SUBJECT = ("address", "network")
 _POINT = (*_SUBJECT, "freq", "period")
-# In epoch seconds, long after the year 9999.
-_NEVER = 10**12
 
 
 def _with_periods(asked: DataFrame, end: Instant | None) -> DataFrame:
@@ -45,17 +45,13 @@ def _with_frequencies(facts: DataFrame, timestamp: str, asked: DataFrame) -> Dat
     The overall bounds narrow the scan, and each address's own are applied before anything is aggregated. Periods
     stay whole, and requests without a ``last_period`` have no end.
     """
-    ends = "last_period" in asked.columns
-    bounds = [F.min(_bound("first_period")).alias("since")]
-    bounds.append(F.max(_bound("greatest(first_period, last_period) + 1") if ends else F.lit(_NEVER)).alias("until"))
-    # Once written, the subjects have a known size, and if they are few the facts need no shuffle to meet them.
-    subjects = Scratch(asked.sparkSession, "subjects").save(
-        asked.groupBy(*_SUBJECT).agg(F.expr("sort_array(collect_set(freq)) AS frequencies"), *bounds)
+    until = _bound("greatest(first_period, last_period) + 1") if "last_period" in asked.columns else F.lit(NEVER)
+    bounded = asked.withColumns({"since": _bound("first_period"), "until": until})
+    subjects = bounded.groupBy(*_SUBJECT).agg(
+        *exprs("sort_array(collect_set(freq)) AS frequencies", "min(since) AS since", "max(until) AS until")
     )
-    since, until = subjects.selectExpr("coalesce(min(since), 0)", "coalesce(max(until), 0)").first()
-    scanned = facts.where(f"{timestamp} >= timestamp_seconds({since}) AND {timestamp} < timestamp_seconds({until})")
     wanted = f"unix_seconds({timestamp}) >= since AND unix_seconds({timestamp}) < until"
-    return lookup(scanned, subjects, _SUBJECT).where(wanted).drop("since", "until")
+    return lookup(in_times_of(facts, timestamp, bounded), subjects, _SUBJECT).where(wanted).drop("since", "until")
 
 
 def _requested(facts: DataFrame, timestamp: str, asked: DataFrame) -> DataFrame:
@@ -144,7 +140,7 @@ def pool_tvl(
         "request_id", "address AS user_address", "network", "freq", "first_period", "last_period"
     )
     spans = asked.groupBy(*series).agg(*exprs("min(first_period) AS first_period", "max(last_period) AS last_period"))
-    of_pools = lookup(current_balances, asked.select(*POOL).distinct(), POOL, "left_semi")
+    of_pools = lookup(in_networks_of(current_balances, asked), asked.select(*POOL).distinct(), POOL, "left_semi")
     holdings = scratch.save(main_holdings(of_pools).join(spans, list(POOL)))
 
     pools = holdings.withColumnRenamed("user_address", "address")
@@ -170,6 +166,7 @@ def wallet_flows(requests: DataFrame, transfers: DataFrame, swaps: DataFrame) ->
     portfolios = accepted(requests, "wallet_flows").selectExpr(
         "request_id", "network", "freq", "address AS wallet", "explode(tokens) AS contract_address"
     )
+    transfers, swaps = in_networks_of(transfers, portfolios), in_networks_of(swaps, portfolios)
     position = ["network", "wallet", "contract_address"]
     legs = lookup(signed_legs(valued(transfers)), portfolios.selectExpr(*position).distinct(), position, "left_semi")
     return (

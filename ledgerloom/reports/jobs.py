@@ -1,15 +1,23 @@
-"""The request queue of a data folder, validated and answered."""
+"""The request queue of a data folder, validated and answered.
+
+The chain tables are those of ``chain_dir``, such as the store of ``network_tables_load``, or else of the same folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.defaults import END
+from ledgerloom.defaults import END, report_end
 from ledgerloom.functions.periods import Instant
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.reports import answers, validation
-from ledgerloom.sources.tables import read_table, read_tables
+from ledgerloom.sources.tables import read_table, read_with_folders
 from ledgerloom.storage.versions import publish
 
 
+def _inputs(spark: SparkSession, data_dir: str, chain_dir: str | None, *names: str) -> list[DataFrame]:
+    facts = (read_with_folders(spark, chain_dir or data_dir, name) for name in names)
+    return [read_table(spark, data_dir, "report_requests"), *facts]
+
+
 def request_validation(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
     """Check every report request, and set the invalid ones aside with a reason."""
     requests = read_table(spark, data_dir, "report_requests")
@@ -17,27 +25,33 @@ def request_validation(spark: SparkSession, data_dir: str, rejected_dir: str | N
     return validation.validation_report(requests)
 
 
-def requested_dex_stats(spark: SparkSession, data_dir: str, end: Instant | None = END) -> DataFrame:
+def requested_dex_stats(
+    spark: SparkSession, data_dir: str, end: Instant | None = END, chain_dir: str | None = None
+) -> DataFrame:
     """Answer all requests for a token's trading statistics."""
-    return answers.dex_stats(*read_tables(spark, data_dir, "report_requests", "dex_swaps"), end)
+    return answers.dex_stats(*_inputs(spark, data_dir, chain_dir, "dex_swaps"), report_end(end))
 
 
-def requested_token_activity(spark: SparkSession, data_dir: str, end: Instant | None = END) -> DataFrame:
+def requested_token_activity(
+    spark: SparkSession, data_dir: str, end: Instant | None = END, chain_dir: str | None = None
+) -> DataFrame:
     """Answer all requests for a token's active addresses or transactions."""
-    return answers.token_activity(*read_tables(spark, data_dir, "report_requests", "token_transfers"), end)
+    return answers.token_activity(*_inputs(spark, data_dir, chain_dir, "token_transfers"), report_end(end))
 
 
-def requested_token_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_token_prices(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
     """Answer all requests for the mean prices of a token list."""
-    return answers.token_prices(*read_tables(spark, data_dir, "report_requests", "prices_hourly"))
+    return answers.token_prices(*_inputs(spark, data_dir, chain_dir, "prices_hourly"))
 
 
-def requested_pool_tvl(spark: SparkSession, data_dir: str, end: Instant | None = END) -> DataFrame:
+def requested_pool_tvl(
+    spark: SparkSession, data_dir: str, end: Instant | None = END, chain_dir: str | None = None
+) -> DataFrame:
     """Answer all requests for a pool's balances and value locked."""
-    tables = read_tables(spark, data_dir, "report_requests", "current_balances", "balance_deltas", "prices_hourly")
-    return answers.pool_tvl(*tables, end)
+    tables = _inputs(spark, data_dir, chain_dir, "current_balances", "balance_deltas", "prices_hourly")
+    return answers.pool_tvl(*tables, report_end(end))
 
 
-def requested_wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_wallet_flows(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
     """Answer all requests for a wallet's flows in its portfolio tokens."""
-    return answers.wallet_flows(*read_tables(spark, data_dir, "report_requests", "token_transfers", "dex_swaps"))
+    return answers.wallet_flows(*_inputs(spark, data_dir, chain_dir, "token_transfers", "dex_swaps"))
