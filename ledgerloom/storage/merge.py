@@ -29,6 +29,11 @@ def upsert(store: TableStore, table: KeyedTable, rows: DataFrame) -> tuple[DataF
     return store.append(table, table.fold(rows.selectExpr(*table.columns())))
 
 
+def in_force(store: TableStore, table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """The winning rows among those that ``TableStore.search`` finds for ``wanted``."""
+    return table.fold(store.search(table, wanted))
+
+
 def insert_unseen(store: TableStore, table: Table, rows: DataFrame) -> tuple[DataFrame, set[str]]:
     """Add the distinct rows that ``table`` lacks, searching only their own partitions.
 

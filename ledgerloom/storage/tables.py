@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.expressions import selective_first
 from ledgerloom.functions.periods import utc_day
+from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.files import Folder
+from ledgerloom.storage.parquet import search_options
 from ledgerloom.storage.versions import CommitLog
 
 # A new store takes its number of hash buckets from this session setting, and keeps it.
@@ -23,6 +26,8 @@ BUCKETS_SETTING = "spark.ledgerloom.store.buckets"
 HASH_BUCKETS = 16
 MAX_APPENDS = 16
 RETAINED_COMMITS = 8
+# With more keys than this, a search would find a false positive in too many row groups to gain from their filters.
+MAX_PUSHED_KEYS = 2000
 
 Partitioner = Callable[[], Column]
 
@@ -40,6 +45,7 @@ def by_month(timestamp: str) -> Partitioner:
 @dataclass(frozen=True)
 class _Hashed:
     columns: tuple[str, ...]
+    searched: str | None = None
 
     def __call__(self) -> Column:
         return F.xxhash64(*self.columns)
@@ -50,6 +56,11 @@ def by_hash(*columns: str) -> Partitioner:
     return _Hashed(columns)
 
 
+def by_key(*columns: str) -> Partitioner:
+    """``by_hash`` for a table that is searched. Its files are sorted and Bloom-filtered by the address or hash."""
+    return _Hashed(columns, searched=selective_first(columns)[0])
+
+
 def _tier(name: str) -> int:
     """How many compactions lie behind a folder."""
     marked = re.search(r"-tier(\d+)/", name)
@@ -129,6 +140,25 @@ class TableStore:
         wanted = [names for key, names in self.partitions(table).items() if partitions is None or key in partitions]
         return self._scan(table, [name for names in wanted for name in names])
 
+    def search(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The unfolded rows of a table ``by_key`` whose key occurs in ``wanted``, which should be cached or written.
+
+        Only the buckets of those keys are opened. Up to ``MAX_PUSHED_KEYS`` of them are also handed to Parquet, which
+        then skips the row groups without any. Either way a semi-join decides, so the rows are the same.
+        """
+        if not self.partitions(table):
+            return self._scan(table, [])
+        key, searched = table.partitioner.columns, table.partitioner.searched
+        keys = wanted.selectExpr(*key).distinct()
+        listed = keys.select(F.hex(searched), self._partition(table)).take(MAX_PUSHED_KEYS + 1)
+        if len(listed) > MAX_PUSHED_KEYS:
+            return lookup(self.read_unfolded(table, self.partitions_of(table, wanted)), keys, key, "left_semi")
+        values = {value for value, _ in listed}
+        literals = ", ".join(f"string(X'{value}')" for value in values - {None}) or "NULL"
+        stored = self.read_unfolded(table, {str(partition) for _, partition in listed})
+        is_listed = f"{searched} IN ({literals})" + (f" OR {searched} IS NULL" if None in values else "")
+        return lookup(stored.where(is_listed), keys, key, "left_semi")
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows``, which may be read from them, in the place of ``partitions`` (default: the whole table)."""
         if partitions is not None and not partitions:
@@ -182,7 +212,10 @@ class TableStore:
     def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> dict[str, str]:
         name = f"{table.name}/{uuid.uuid4().hex}-tier{tier}"
         content = rows.selectExpr(*table.columns()).withColumn("part", self._partition(table))
-        content.hint("rebalance", "part").write.partitionBy("part").parquet(self.folder.path_of(name))
+        content, options = content.hint("rebalance", "part"), {}
+        if isinstance(table.partitioner, _Hashed) and (searched := table.partitioner.searched):
+            content, options = content.sortWithinPartitions("part", searched), search_options(unique=[searched])
+        content.write.partitionBy("part").options(**options).parquet(self.folder.path_of(name))
         added = self._parts_of(name)
         for partition, subfolder in added.items():
             self.partitions(table).setdefault(partition, []).append(subfolder)

@@ -1,50 +1,61 @@
 """Live hourly inflows and outflows per wallet, from a feed of transfers and a feed of swaps.
 
-Either feed may be ahead by any margin, so no search of the past at the time of a batch could be bounded. Instead, a
-batch only appends its flows and its swaps to one table that is partitioned by transaction. A swap cancels the flows
-of its transaction when the table is read or compacted.
+The hourly totals are stored by day, and each batch appends what it changes in them. Either feed may be ahead by any
+margin, so there is no cut-off for late rows. Instead, two tables are searched by transaction:
+
+- A transfer is counted unless its transaction is among the ``SWAPPED`` ones.
+- The first swap of a transaction looks up the legs that were ``COUNTED`` before it came, and appends their negation.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import exprs
-from ledgerloom.functions.periods import Frequency
+from ledgerloom.functions.periods import Frequency, Span
 from ledgerloom.onchain.flows import signed_legs, swap_transactions, valued, without_swaps
 from ledgerloom.onchain.keys import TRANSACTION
-from ledgerloom.storage.tables import SummaryTable, TableStore, by_hash
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.signed_sums import PARTS_TYPE, add_up, as_parts
+from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day, by_key
+from ledgerloom.streaming.runner import feed_rows, merged_feeds
 
-_FLOW = ("wallet", "dt", "transaction_type")
+_FLOW = ("network", "wallet", "dt", "transaction_type")
+_FLOW_COLUMNS = "network string, wallet string, dt timestamp, transaction_type string"
 
 
-def _settle(entries: DataFrame) -> DataFrame:
-    swaps = swap_transactions(entries.where("is_swap")).withColumn("is_swap", F.lit(True))
-    return without_swaps(entries.where("NOT is_swap"), swaps).unionByName(swaps, allowMissingColumns=True)
+def _totals(parts: DataFrame) -> DataFrame:
+    return add_up(parts, _FLOW, count="transfers", total="amount_usd")
 
 
-FLOWS = SummaryTable(
-    "flows",
-    """tx_hash string, network string, is_swap boolean,
-        wallet string, dt timestamp, transaction_type string, amount_usd double""",
-    by_hash(*TRANSACTION),
-    combine=_settle,
+SWAPPED = Table("swapped", "network string, tx_hash string", by_key(*TRANSACTION))
+COUNTED = Table("counted", f"tx_hash string, {_FLOW_COLUMNS}, amount_usd double", by_key(*TRANSACTION))
+HOURLY_FLOWS = SummaryTable(
+    "hourly_flows",
+    f"{_FLOW_COLUMNS}, transfers bigint, amount_usd double, parts {PARTS_TYPE}",
+    by_day("dt"),
+    combine=lambda totals: _totals(totals.selectExpr(*_FLOW, "inline(parts)")),
 )
 
 
 def flow_feed(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
-    """The two streams as one, with the columns of ``FLOWS``."""
+    """The legs of the valued transfers and the transactions of the swaps, as one stream."""
     legs = signed_legs(valued(transfers).withColumn("dt", Frequency.HOUR.truncate("block_timestamp")))
-    return legs.selectExpr(*TRANSACTION, "false AS is_swap", *_FLOW, "signed_usd AS amount_usd").unionByName(
-        swaps.selectExpr(*TRANSACTION, "true AS is_swap"), allowMissingColumns=True
+    return merged_feeds(
+        legs=legs.selectExpr("tx_hash", *_FLOW, "signed_usd AS amount_usd"), swaps=swaps.selectExpr(*TRANSACTION)
     )
 
 
 def update_wallet_flows(store: TableStore, batch: DataFrame) -> None:
-    """Append a micro-batch, without the flows that its own swaps cancel."""
-    store.append(FLOWS, FLOWS.fold(batch))
-
-
-def hourly_flows(store: TableStore) -> DataFrame:
-    """The stored flows that no swap has cancelled, per wallet, hour and direction."""
-    totals = exprs("count(*) AS transfers", "sum(amount_usd) AS amount_usd")
-    return store.read(FLOWS).where("NOT is_swap").groupBy("network", *_FLOW).agg(*totals)
+    """Add a micro-batch's flows to their hours, and take back those that its swaps cancel. No total is read for it."""
+    swaps, legs = swap_transactions(feed_rows(batch, "swaps")), feed_rows(batch, "legs")
+    first_swaps, _ = store.append(SWAPPED, lookup(swaps, store.search(SWAPPED, swaps), TRANSACTION, "left_anti"))
+    cancelled = store.search(COUNTED, first_swaps)
+    counted, _ = store.append(COUNTED, without_swaps(legs, store.search(SWAPPED, legs)))
+    changes = counted.selectExpr("*", "1 AS direction").union(cancelled.selectExpr("*", "-1"))
+    store.append(HOURLY_FLOWS, _totals(as_parts(changes, _FLOW, "amount_usd", "direction")))
+
+
+def hourly_flows(store: TableStore, span: Span | None = None) -> DataFrame:
+    """The stored flows per wallet, hour and direction. With a ``span``, only its days are read."""
+    if span is None:
+        return store.read(HOURLY_FLOWS).drop("parts")
+    days = [day for day in store.partitions(HOURLY_FLOWS) if span.touches(day)]
+    return store.read(HOURLY_FLOWS, days).where(span.covers("dt")).drop("parts")

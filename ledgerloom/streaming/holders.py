@@ -1,27 +1,35 @@
-"""The live USD value of every holder, from a feed of balance changes and a feed of prices."""
+"""The live USD value of every holder, from a feed of balance changes and a feed of prices.
+
+Holdings are stored twice, by holder and by token. A new price thus leads to its token's holders, those to their other
+holdings, and those to their prices, and at each step only the buckets of these keys are opened.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import exprs
-from ledgerloom.onchain.keys import CONTRACT, HOLDER, TOKEN
+from ledgerloom.onchain.keys import CONTRACT, HOLDER
 from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.merge import KeyedTable, upsert
-from ledgerloom.storage.tables import TableStore, by_hash
+from ledgerloom.plans.scratch import cached
+from ledgerloom.storage.merge import KeyedTable, in_force, upsert
+from ledgerloom.storage.tables import TableStore, by_hash, by_key
 from ledgerloom.streaming.runner import feed_rows, merged_feeds
 
 BALANCES = KeyedTable(
     "balances",
     """network string, user_address string, contract_address string, block_number bigint, inserted_at timestamp,
         current_bal double""",
-    by_hash(*HOLDER),
+    by_key(*HOLDER),
     key=("user_address", "contract_address", "network"),
     precedence="block_number DESC, inserted_at DESC, current_bal DESC",
 )
+BALANCES_BY_TOKEN = replace(BALANCES, name="balances_by_token", partitioner=by_key(*CONTRACT))
 PRICES = KeyedTable(
     "prices",
-    "network string, token_address string, price_hour timestamp, inserted_at timestamp, price double",
-    by_hash(*TOKEN),
-    key=("token_address", "network"),
+    "network string, contract_address string, price_hour timestamp, inserted_at timestamp, price double",
+    by_key(*CONTRACT),
+    key=("contract_address", "network"),
     precedence="price_hour DESC, inserted_at DESC, price DESC",
 )
 HOLDER_VALUES = KeyedTable(
@@ -36,42 +44,49 @@ HOLDER_VALUES = KeyedTable(
 
 def holder_feed(balance_deltas: DataFrame, prices: DataFrame) -> DataFrame:
     """The known balances and positive prices of the two streams, as one."""
-    return merged_feeds(balances=balance_deltas.where("current_bal IS NOT NULL"), prices=prices.where("price > 0"))
-
-
-def _quotes(prices: DataFrame) -> DataFrame:
-    return prices.selectExpr("network", "token_address AS contract_address", "price")
+    quotes = prices.where("price > 0 AND token_address IS NOT NULL")
+    return merged_feeds(
+        balances=balance_deltas.where("current_bal IS NOT NULL").selectExpr(*BALANCES.columns()),
+        prices=quotes.withColumnRenamed("token_address", "contract_address").selectExpr(*PRICES.columns()),
+    )
 
 
 def update_holder_values(store: TableStore, batch: DataFrame) -> None:
     """Append the new balances and winning prices, and a new value for each holder that they affect.
 
-    Nothing stored is rewritten, and a price that is stale already adds nothing at all.
+    Nothing stored is rewritten. A stale price adds nothing at all, an unchanged one revalues nobody, and whoever has
+    sold all of a token is no longer among its holders.
     """
-    in_force = store.read(PRICES)
-    offered = feed_rows(batch, "prices").selectExpr(*in_force.columns)
-    winners, repriced = store.append(PRICES, PRICES.fold(in_force.union(offered)).subtract(in_force))
-    changes, moved = upsert(store, BALANCES, feed_rows(batch, "balances"))
-    if not repriced and not moved:
-        return
+    with cached(_reprice(store, feed_rows(batch, "prices"))) as repriced:
+        exposed = in_force(store, BALANCES_BY_TOKEN, repriced).where("current_bal > 0")
+        changes, moved = upsert(store, BALANCES, feed_rows(batch, "balances"))
+        if moved:
+            store.append(BALANCES_BY_TOKEN, changes.where("contract_address IS NOT NULL"))
+        with cached(exposed.union(changes).selectExpr(*HOLDER)) as affected:
+            _revalue(store, affected)
+
+
+def _reprice(store: TableStore, offered: DataFrame) -> DataFrame:
+    """Store the prices that beat those in force, and give the tokens whose price is now another."""
+    before = in_force(store, PRICES, offered)
+    winners, _ = store.append(PRICES, PRICES.fold(before.union(offered)).subtract(before))
+    return winners.selectExpr(*CONTRACT, "price").subtract(before.selectExpr(*CONTRACT, "price"))
 
-    # Superseded balances are folded away only after the affected holders have been picked out.
-    balances = store.read_unfolded(BALANCES, None if repriced else moved)
-    new_quotes = _quotes(winners).subtract(_quotes(in_force)).drop("price")
-    exposed = lookup(balances, new_quotes, CONTRACT, "left_semi")
-    affected = exposed.union(changes).selectExpr(*HOLDER).distinct()
-    current = BALANCES.fold(lookup(balances, affected, HOLDER, "left_semi"))
+
+def _revalue(store: TableStore, holders: DataFrame) -> None:
     store.progress["revision"] = store.progress.get("revision", 0) + 1
-    values = (
-        lookup(current, _quotes(store.read(PRICES)), CONTRACT, "left")
-        .groupBy(*HOLDER)
-        .agg(
-            *exprs(
-                "count_if(current_bal > 0) AS holdings",
-                "count_if(current_bal > 0 AND price IS NULL) AS unpriced_holdings",
-                "coalesce(sum(current_bal * price) FILTER (WHERE current_bal > 0), 0) AS value_usd",
-                "max(block_number) AS block_number",
+    with cached(in_force(store, BALANCES, holders)) as holdings:
+        quotes = in_force(store, PRICES, holdings.where("current_bal > 0")).selectExpr(*CONTRACT, "price")
+        values = (
+            lookup(holdings, quotes, CONTRACT, "left")
+            .groupBy(*HOLDER)
+            .agg(
+                *exprs(
+                    "count_if(current_bal > 0) AS holdings",
+                    "count_if(current_bal > 0 AND price IS NULL) AS unpriced_holdings",
+                    "coalesce(sum(current_bal * price) FILTER (WHERE current_bal > 0), 0) AS value_usd",
+                    "max(block_number) AS block_number",
+                )
             )
         )
-    )
-    store.append(HOLDER_VALUES, values.selectExpr("*", f"{store.progress['revision']}L AS revision"))
+        store.append(HOLDER_VALUES, values.selectExpr("*", f"{store.progress['revision']}L AS revision"))

@@ -15,8 +15,14 @@ from ledgerloom.streaming import activity, flows, holders, prices, trading, yiel
 from ledgerloom.streaming.runner import Update, start
 
 
-def _follow(feed: DataFrame, update: Update, store_dir: str | None, every: str | None) -> TableStore:
+def _follow(feed: DataFrame, update: Update, store_dir: str | None, every: str | None, layout: int = 1) -> TableStore:
+    """Run a stream. Its ``layout`` is raised whenever its tables change so that an older store cannot be continued."""
     store = TableStore(feed.sparkSession, store_dir or scratch_path(feed.sparkSession, "stream"))
+    if not store.progress:
+        with store.transaction():
+            store.progress["layout"] = layout
+    if store.progress.get("layout", 1) != layout:
+        raise ValueError(f"{store_dir} has the tables of another release; replay the feeds into a new folder")
     query = start(feed, update, store, every)
     try:
         query.awaitTermination()
@@ -48,7 +54,7 @@ def stream_wallet_flows(
 ) -> DataFrame:
     """Live hourly non-swap inflows and outflows per wallet, whichever of the two feeds is ahead."""
     feed = flows.flow_feed(stream_table(spark, data_dir, "token_transfers"), stream_table(spark, data_dir, "dex_swaps"))
-    return flows.hourly_flows(_follow(feed, flows.update_wallet_flows, store_dir, every))
+    return flows.hourly_flows(_follow(feed, flows.update_wallet_flows, store_dir, every, layout=2))
 
 
 def stream_holder_values(
@@ -58,7 +64,8 @@ def stream_holder_values(
     feed = holders.holder_feed(
         stream_table(spark, data_dir, "balance_deltas"), stream_table(spark, data_dir, "prices_hourly")
     )
-    return _follow(feed, holders.update_holder_values, store_dir, every).read(holders.HOLDER_VALUES).drop("revision")
+    store = _follow(feed, holders.update_holder_values, store_dir, every, layout=2)
+    return store.read(holders.HOLDER_VALUES).drop("revision")
 
 
 def stream_token_prices(

@@ -109,7 +109,9 @@ def test_a_late_swap_takes_its_transfers_back_without_a_residue(spark, tmp_path)
     store_dir = str(tmp_path / "store")
     assert jobs.stream_wallet_flows(spark, str(tmp_path), store_dir).count() == 2
     land(tmp_path, "dex_swaps", [{"tx_hash": "swap", "block_timestamp": at(day=400)}])
-    with unreadable(tmp_path.glob("store/flows/*/*/*.parquet")):
+    totals = list(tmp_path.glob("store/hourly_flows/*/*/*.parquet"))
+    assert len(totals) == 2
+    with unreadable(totals):
         flows = jobs.stream_wallet_flows(spark, str(tmp_path), store_dir)
     assert_rows(flows, [("net", "w", at(), "inflow", 1, 0.1)])
 
@@ -142,3 +144,11 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(store.read(trading.HOURLY_STATS).select("buy_orders", "average_buy"), [(2, 3.0)])
+
+
+def test_a_store_with_the_tables_of_another_release_is_refused(spark, empty_dir, tmp_path):
+    older = TableStore(spark, str(tmp_path))
+    with older.transaction():
+        older.progress["batch"] = 0
+    with pytest.raises(ValueError, match="another release"):
+        jobs.stream_wallet_flows(spark, empty_dir, str(tmp_path))
