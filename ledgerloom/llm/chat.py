@@ -5,9 +5,9 @@ rendered, and what a rendering adds to the one before it is that turn's span. If
 before it, the template has rewritten history, as those do that drop earlier reasoning or mark the last turn. Within
 its span, a turn's text is the part that changes when the text is replaced by two different probes.
 
-Rendering prefixes takes quadratic time, so a very long conversation is cut into segments that tasks format
-independently, each after the two turns that precede it. If the template rewrites history in any of them, they do not
-add up to the conversation, and it is rendered whole instead.
+Rendering prefixes takes quadratic time, so a long conversation is shared among tasks. Each renders the true prefixes
+of a range of lengths, which is right for any template. A template that is declared *stateless* need not see the whole
+conversation: that is then cut into segments, each formatted after the two turns that precede it, in linear time.
 """
 
 import hashlib
@@ -19,16 +19,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm import chat_markup
-from ledgerloom.llm.batches import Columns, map_partitions, portions, text_portions
+from ledgerloom.llm.batches import Columns, map_batches, map_partitions, portions, text_portions
 from ledgerloom.llm.chat_markup import Turn
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.running import sums_before
+from ledgerloom.plans.concurrency import across_cluster
 from ledgerloom.plans.scratch import Scratch
 
 Template = Callable[[Sequence[Turn]], str]
@@ -39,6 +40,7 @@ CONTEXT_TURNS = 2
 _PROBES = ("a", "z")
 _TURNS_PER_PORTION = 1024
 _ORDERED_TURNS = "sort_array(collect_list(struct(turn IS NULL AS unnumbered, turn, role, text))) AS input"
+_SURVEY = "first BIGINT, appended ARRAY<ARRAY<INT>>, texts ARRAY<ARRAY<INT>>"
 _RESULT = """formatted STRING, rewrites_history BOOLEAN,
     turns ARRAY<STRUCT<role: STRING, loss: BOOLEAN, start: INT, stop: INT, text_start: INT, text_stop: INT>>"""
 
@@ -59,23 +61,10 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[T
     so each text is probed for in the whole conversation, and a turn reaches from the end of one text to that of the
     next. A text that the template leaves out has an empty span.
     """
-    previous, spans = "", []
-    for count in range(1, len(turns) + 1):
-        current = template(turns[:count])
-        if not current.startswith(previous):
-            break
-        text_span = _probe(template, turns[:count], count - 1, len(current)) or (len(current), len(current))
-        spans.append(TurnSpan(len(previous), len(current), *text_span))
-        previous = current
-    else:
-        return previous, spans, False
-
-    final, spans, start = template(turns), [], 0
-    for index in range(len(turns)):
-        text_start, text_stop = _probe(template, turns, index, len(final)) or (start, start)
-        spans.append(TurnSpan(min(start, text_start), text_stop, text_start, text_stop))
-        start = text_stop
-    return final, [*spans[:-1], spans[-1]._replace(stop=len(final))], True
+    formatted, indexes = template(turns), range(len(turns))
+    if (spans := _appended_spans(template, turns, indexes)) is not None:
+        return formatted, spans, False
+    return formatted, _around_texts(_final_texts(template, turns, indexes), len(formatted)), True
 
 
 def format_conversations(
@@ -83,17 +72,17 @@ def format_conversations(
     template: Template = chat_markup.render,
     loss_roles: Collection[str] = ("assistant",),
     segment_turns: int = SEGMENT_TURNS,
+    stateless: bool | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
     The result has ``conv_id``, ``segment``, ``is_split``, the ``formatted`` text, ``rewrites_history``, and the ``turns`` with
-    their role, their ``TurnSpan`` and whether their text is under the ``loss`` mask. A conversation of more than
-    ``segment_turns`` turns is split into segments, from 0, unless the template rewrites history in one of them: then it
-    is rendered whole, in one task. Texts are never cut.
+    their role, their ``TurnSpan`` and whether their text is under the ``loss`` mask. Texts are never cut.
 
-    Segments concatenate to the whole only if the rendering of a turn depends on no more than the two turns before it.
-    For a template that reaches further, such as one that numbers the turns or rewrites only distant ones, set
-    ``segment_turns`` to at least the length of the longest conversation.
+    A template is a black box, so it is given whole conversations, each of which must fit a task and gives one row.
+    ``stateless`` declares that the rendering of a turn depends on no more than the two turns before it, and is assumed
+    only of the default template. A conversation of any length then gives a row for every ``segment_turns`` turns, from
+    segment 0, and these concatenate to the whole. One in which history is rewritten after all is rendered whole.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and a repeated
     row is a repeated turn. The rows without a ``conv_id`` form one conversation. An empty table gives no rows.
@@ -105,6 +94,55 @@ def format_conversations(
         "CAST(turn AS BIGINT) AS turn",
         *(f"make_valid_utf8(coalesce(CAST({name} AS STRING), '')) AS {name}" for name in ("role", "text")),
     )
+    result_type = StructType.fromDDL(_RESULT)
+    render = partial(_render, template, frozenset(loss_roles), to_arrow_type(result_type))
+    renderer = F.arrow_udf(render, result_type, F.ArrowUDFType.SCALAR)
+    if stateless or stateless is None and template is chat_markup.render:
+        rendered = _in_segments(rows, renderer, segment_turns)
+    else:
+        rendered = _in_ranges(rows, template, renderer, segment_turns)
+    return rendered.select("conv_id", "segment", "is_split", "result.*")
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Digests of what ``format_conversations`` wrote with the default template, to audit it against its source.
+
+    Each ``conv_id`` gets ``n_turns`` and ``turns_sha256`` (of each role and text, with a line break after both) from parsing
+    the formatted text, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and ``formatted_chars``.
+    A digest is sequential, so the segments of a split conversation stream through one task, but are never gathered.
+    """
+    in_order = formatted.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    schema = """conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
+        formatted_chars BIGINT"""
+    return map_partitions(formatted.where("NOT is_split"), _digests, schema).union(map_partitions(in_order, _digests, schema))
+
+
+def round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations with the default template, and give the digests that ``read_back`` finds in the output."""
+    return read_back(format_conversations(conversations))
+
+
+def _in_ranges(rows: DataFrame, template: Template, renderer: Callable[..., Column], range_turns: int) -> DataFrame:
+    """Whole conversations. The turns of a long one are located beforehand, by up to as many tasks as there are cores."""
+    whole = rows.groupBy("conv_id").agg(F.expr(_ORDERED_TURNS))
+    step = f"greatest({range_turns}, ceil(size(input) / {rows.sparkSession.sparkContext.defaultParallelism}))"
+    ranges = whole.where(f"size(input) > {range_turns}").selectExpr(
+        "*", f"{step} AS step", f"explode(sequence(0, size(input) - 1, {step})) AS first"
+    )
+    surveyed = (
+        map_batches(across_cluster(ranges, "conv_id", "first"), partial(_survey, template), f"conv_id BIGINT, {_SURVEY}")
+        .groupBy("conv_id")
+        .agg(F.expr("sort_array(collect_list(struct(first, appended, texts))) AS surveys"))
+    )
+    return (
+        lookup(whole, surveyed, ["conv_id"], "left")
+        .selectExpr("*", "0L AS segment", "false AS is_split")
+        .withColumn("result", renderer("input", "segment", "surveys"))
+    )
+
+
+def _in_segments(rows: DataFrame, renderer: Callable[..., Column], segment_turns: int) -> DataFrame:
+    """Short conversations whole, and long ones in segments unless the template rewrites history in one of those."""
     scratch = Scratch(rows.sparkSession, "conversations")
     long_ids = scratch.save(rows.groupBy("conv_id").count().where(f"count > {segment_turns}").select("conv_id"))
     numbered = sums_before(
@@ -121,9 +159,7 @@ def format_conversations(
         .agg(F.expr(_ORDERED_TURNS))
         .where(f"segment = 0 OR size(input) > {CONTEXT_TURNS}")
     )
-    result_type = StructType.fromDDL(_RESULT)
-    render = partial(_render, template, frozenset(loss_roles), to_arrow_type(result_type))
-    result = F.arrow_udf(render, result_type, F.ArrowUDFType.SCALAR)("input", "segment").alias("result")
+    result = renderer("input", "segment", F.lit(None).cast(f"ARRAY<STRUCT<{_SURVEY}>>")).alias("result")
     rendered = scratch.save(split.select("conv_id", "segment", result), replacing=long_ids)
     split_ids = scratch.save(
         rendered.groupBy("conv_id").agg(F.expr("any(result.rewrites_history) AS rewrites")).where("NOT rewrites").drop("rewrites")
@@ -136,20 +172,51 @@ def format_conversations(
         .select("conv_id", "segment", result, F.lit(False).alias("is_split"))
     )
     in_segments = lookup(rendered, split_ids, ["conv_id"], "left_semi").withColumn("is_split", F.lit(True))
-    return whole.unionByName(in_segments).select("conv_id", "segment", "is_split", "result.*")
+    return whole.unionByName(in_segments)
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
-    """Digests of what ``format_conversations`` wrote with the default template, to audit it against its source.
+def _appended_spans(template: Template, turns: Sequence[Turn], indexes: range) -> list[TurnSpan] | None:
+    """What each of these turns adds to the rendering of those before it, or None if one of them rewrites that."""
+    previous, spans = template(turns[: indexes.start]) if indexes.start else "", []
+    for index in indexes:
+        current = template(turns[: index + 1])
+        if not current.startswith(previous):
+            return None
+        text_span = _probe(template, turns[: index + 1], index, len(current)) or (len(current), len(current))
+        spans.append(TurnSpan(len(previous), len(current), *text_span))
+        previous = current
+    return spans
 
-    Each ``conv_id`` gets ``n_turns`` and ``turns_sha256`` (of each role and text, with a line break after both) from parsing
-    the formatted text, ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask, and ``formatted_chars``.
-    A digest is sequential, so the segments of a split conversation stream through one task, but are never gathered.
-    """
-    in_order = formatted.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    schema = """conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING,
-        formatted_chars BIGINT"""
-    return map_partitions(formatted.where("NOT is_split"), _digests, schema).union(map_partitions(in_order, _digests, schema))
+
+def _final_texts(template: Template, turns: Sequence[Turn], indexes: range) -> list[tuple[int, int] | None]:
+    length = len(template(turns))
+    return [_probe(template, turns, index, length) for index in indexes]
+
+
+def _around_texts(texts: Sequence[Sequence[int] | None], length: int) -> list[TurnSpan]:
+    spans, start = [], 0
+    for text in texts:
+        text_start, text_stop = text or (start, start)
+        spans.append(TurnSpan(min(start, text_start), text_stop, text_start, text_stop))
+        start = text_stop
+    return [*spans[:-1], spans[-1]._replace(stop=length)]
+
+
+def _survey(template: Template, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Locate a range of turns in both ways, since whether history is rewritten depends on the other ranges too."""
+    for place in range(len(batch)):
+        (row,) = batch[place : place + 1].to_pylist()
+        turns = [(turn["role"], turn["text"]) for turn in row["input"]]
+        indexes = range(row["first"], min(row["first"] + row["step"], len(turns)))
+        found = _appended_spans(template, turns, indexes), _final_texts(template, turns, indexes)
+        yield [[value] for value in (row["conv_id"], row["first"], *found)]
+
+
+def _from_surveys(formatted: str, surveys: list[dict]) -> tuple[str, list[TurnSpan], bool]:
+    """What ``locate_turns`` gives, from the surveys of all ranges."""
+    if all(survey["appended"] is not None for survey in surveys):
+        return formatted, [TurnSpan(*span) for survey in surveys for span in survey["appended"]], False
+    return formatted, _around_texts([text for survey in surveys for text in survey["texts"]], len(formatted)), True
 
 
 def _probe(template: Template, turns: Sequence[Turn], index: int, length: int) -> tuple[int, int] | None:
@@ -164,20 +231,18 @@ def _probe(template: Template, turns: Sequence[Turn], index: int, length: int) -
     return min(head, length), max(length - tail, min(head, length))
 
 
-def _render(
-    template: Template, loss_roles: Collection[str], result_type: pa.DataType, inputs: pa.Array, segments: pa.Array
-) -> pa.Array:
-    def one_segment(rows: list[dict], segment: int) -> tuple:
+def _render(template: Template, loss_roles: Collection[str], result_type: pa.DataType, *columns: pa.Array) -> pa.Array:
+    def one_segment(rows: list[dict], segment: int, surveys: list[dict] | None) -> tuple:
         turns = [(row["role"], row["text"]) for row in rows]
-        formatted, spans, rewrites = locate_turns(template, turns)
+        formatted, spans, rewrites = _from_surveys(template(turns), surveys) if surveys else locate_turns(template, turns)
         context = CONTEXT_TURNS if segment else 0
         cut = spans[context].start
         own = [(role, role in loss_roles, *(edge - cut for edge in span)) for (role, _), span in zip(turns, spans)]
         return formatted[cut:], rewrites, own[context:]
 
     results = (
-        pa.array(map(one_segment, inputs[rows].to_pylist(), segments[rows].to_pylist()), result_type)
-        for rows in portions(inputs.value_lengths().to_numpy(), _TURNS_PER_PORTION)
+        pa.array(map(one_segment, *(column[rows].to_pylist() for column in columns)), result_type)
+        for rows in portions(columns[0].value_lengths().to_numpy(), _TURNS_PER_PORTION)
     )
     return pa.chunked_array(results, result_type).combine_chunks()
 

@@ -2,11 +2,12 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import chat_markup
+from ledgerloom.llm import chat_markup, jobs
 from ledgerloom.llm.chat import format_conversations, locate_turns, read_back
 from tests.llm.support import assert_same
 from tests.support import as_tuples, frame
@@ -102,7 +103,7 @@ def test_a_long_conversation_whose_history_is_rewritten_is_rendered_whole(spark,
     plain = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(131)]
     reasoned = [*plain[:63], ("assistant", "<think>hm</think>turn 63"), *plain[64:]]
     rows = [(key, place, *turn) for key, turns in ((None, reasoned), (1, plain)) for place, turn in enumerate(turns)]
-    found = format_conversations(conversations(spark, rows), template).orderBy("segment").collect()
+    found = format_conversations(conversations(spark, rows), template, stateless=True).orderBy("segment").collect()
     whole, others = ([row for row in found if row.conv_id == key] for key in (None, 1))
     assert "".join(row.formatted for row in whole) == template(reasoned)
     assert [(row.segment, row.is_split, row.rewrites_history) for row in whole] == [(0, False, True)]
@@ -111,5 +112,39 @@ def test_a_long_conversation_whose_history_is_rewritten_is_rendered_whole(spark,
     assert len(others) == plain_segments and "".join(row.formatted for row in others) == template(plain)
 
 
+def numbering(turns):
+    return "".join(f"[{number}] {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+
+def shortening_the_distant_past(turns):
+    return "".join(f"{role}: {text[:2] if len(turns) - place > 80 else text}\n" for place, (role, text) in enumerate(turns))
+
+
+def checking_alternation(turns):
+    dialogue = turns[1:] if turns[0][0] == "system" else turns
+    if any(role != ("user", "assistant")[place % 2] for place, (role, _) in enumerate(dialogue)):
+        raise ValueError("roles must alternate")
+    return "".join(f"{role}: {text}\n" for role, text in turns)
+
+
+@pytest.mark.parametrize("template", [numbering, shortening_the_distant_past, checking_alternation, marking_the_end])
+def test_a_template_that_is_not_declared_stateless_sees_true_prefixes(spark, template):
+    turns = [("system", "Be brief."), *((("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(199))]
+    sizes = {1: 1, 2: 64, 3: 65, None: 200}
+    rows = [(conv_id, place, *turn) for conv_id, size in sizes.items() for place, turn in enumerate(turns[:size])]
+    found = format_conversations(conversations(spark, rows), template).collect()
+    assert len(found) == len(sizes)
+    for row in found:
+        own = turns[: sizes[row.conv_id]]
+        rewrites = len(own) > {marking_the_end: 1, shortening_the_distant_past: 80}.get(template, len(turns))
+        assert (row.formatted, row.rewrites_history) == (template(own), rewrites)
+        assert [turn[2:] for turn in row.turns] == locate_turns(template, own)[1]
+
+
+def test_the_job_reads_every_conversation_back(spark, sample_dir):
+    rows = as_tuples(pq.read_table(f"{sample_dir}/conversations.parquet", columns=["conv_id", "turn", "role", "text"]))
+    assert_same(jobs.chat_round_trip(spark, sample_dir), digests(rows))
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(conversations(spark, []))).count() == 0
