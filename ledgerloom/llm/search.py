@@ -26,7 +26,7 @@ from ledgerloom.functions.expressions import BEFORE_HERE, exprs, over
 from ledgerloom.llm.batches import Columns, map_batches, map_partitions, unnested
 from ledgerloom.plans.scratch import Scratch
 
-SCORE_LIMIT = 2**62 - 1
+_LONG = np.iinfo(np.int64)
 _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
 _BLOCKS_PER_TASK = 4
@@ -35,7 +35,7 @@ _BLOCKS_PER_TASK = 4
 class _Tile(NamedTuple):
     """The scores that are not below their query's range, ordered by query and then by candidate id.
 
-    ``slots`` is the query's place in its block, and ``excess`` how far the score lies above the range's lower end.
+    ``slots`` is the query's place in its block, and ``excess``, unsigned, how far the score lies above the range's start.
     """
 
     block: int
@@ -65,8 +65,9 @@ def top_matches(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if there are fewer.
 
     Both inputs are as ``quantize`` gives them. Ties go to the smaller id, and a query never matches its own id.
-    Repeated rows are separate candidates and separate queries. A shorter vector counts as padded with zeros, and
-    a score beyond ``SCORE_LIMIT`` in magnitude counts as that limit. If either side is empty, so is the result.
+    Repeated rows are separate candidates and separate queries. Vectors of any length count whole, and a shorter one
+    as padded with zeros. Scores are exact over the whole range of a long, and one beyond it raises an error rather than
+    being ranked wrongly. Other columns are never read, whatever their names. If either side is empty, so is the result.
     The block sizes bound the memory of a task and never change the result.
     """
     if k < 1:
@@ -84,9 +85,10 @@ def top_matches(
         return repeated.repartition(tasks, "partner").join(offered.hint("merge"), "partner")
 
     # No inner product exceeds the product of the norms.
-    bound = min(math.ceil(query_norm * candidate_norm * (1 + 1e-9)), SCORE_LIMIT)
-    ranges = asked.selectExpr("block", "explode(sequence(0, size - 1)) AS slot", f"{-bound}L AS low")
-    for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
+    bound = math.ceil(query_norm * candidate_norm * (1 + 1e-9))
+    lowest, highest = max(-bound, _LONG.min), min(bound, _LONG.max)
+    ranges = asked.selectExpr("block", "explode(sequence(0, size - 1)) AS slot", f"{lowest}L AS low")
+    for shift in reversed(range(0, (highest - lowest).bit_length(), _BIN_BITS)):
         counts = map_batches(tiles(ranges), partial(_histograms, k, shift), "block INT, slot INT, bin BIGINT, scores BIGINT")
         above = f"coalesce(sum(scores) {over(['block', 'slot'], 'bin DESC', BEFORE_HERE)}, 0)"
         kth_bins = (
@@ -97,7 +99,9 @@ def top_matches(
             .groupBy("block", "slot")
             .agg(F.min("bin").alias("bin"))
         )
-        narrowed = ranges.join(kth_bins, ["block", "slot"]).selectExpr("block", "slot", f"low + shiftleft(bin, {shift}) AS low")
+        # The sum fits a long, but the step from the lower end of the widest range need not.
+        low = f"bigint(low + int(bin) * {1 << shift}BD) AS low"
+        narrowed = ranges.join(kth_bins, ["block", "slot"]).selectExpr("block", "slot", low)
         ranges = scratch.save(narrowed, replacing=ranges)
 
     schema = "block INT, slot INT, query_id BIGINT, vec_id BIGINT, score BIGINT"
@@ -106,13 +110,17 @@ def top_matches(
     return finalists.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """All inner products of integer rows, in the fastest arithmetic that is exact for their magnitudes."""
+def inner_products(queries: np.ndarray, candidates: np.ndarray, ignored: np.ndarray | bool = False) -> np.ndarray:
+    """All inner products of integer rows, in the fastest arithmetic that is exact. ``ignored`` ones need not fit a long."""
     width = min(queries.shape[1], candidates.shape[1])
     queries, candidates = queries[:, :width], candidates[:, :width]
     largest = _magnitude(queries) * _magnitude(candidates) * width
     if largest >= 2**53:
-        return np.clip(queries.astype(object) @ candidates.T.astype(object), -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
+        scores = queries.astype(object) @ candidates.T.astype(object)
+        scores[ignored] = 0
+        if scores.min() < _LONG.min or scores.max() > _LONG.max:
+            raise OverflowError("an inner product does not fit a long; quantize with a smaller scale")
+        return scores.astype(np.int64)
     exact = np.float32 if largest < 2**24 else np.float64
     return (queries.astype(exact) @ candidates.T.astype(exact)).astype(np.int64)
 
@@ -153,19 +161,20 @@ def _scored_tiles(batch: pa.RecordBatch) -> Iterator[_Tile]:
             np.load(io.BytesIO(batch[name][row].as_py())) for name in ("ids", "matrix", "vec_ids", "vectors")
         )
         _, slots, lows = unnested(batch["ranges"][row : row + 1])
-        floors = np.full(len(query_ids), SCORE_LIMIT + 1)
-        floors[slots] = lows
-        scores = inner_products(queries, vectors)
-        eligible = (scores >= floors[:, None]) & (query_ids[:, None] != vec_ids)
+        floors, searching = np.zeros(len(query_ids), np.int64), np.zeros(len(query_ids), bool)
+        floors[slots], searching[slots] = lows, True
+        ignored = (query_ids[:, None] == vec_ids) | ~searching[:, None]
+        scores = inner_products(queries, vectors, ignored)
+        eligible = (scores >= floors[:, None]) & ~ignored
         slots = np.repeat(np.arange(len(query_ids)), eligible.sum(axis=1))
         vec_ids, scores = np.broadcast_to(vec_ids, scores.shape)[eligible], scores[eligible]
-        yield _Tile(batch["block"][row].as_py(), query_ids, slots, vec_ids, scores, scores - floors[slots])
+        yield _Tile(batch["block"][row].as_py(), query_ids, slots, vec_ids, scores, (scores - floors[slots]).view(np.uint64))
 
 
 def _histograms(k: int, shift: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """Counts per query and bin of width ``2 ** shift``. One more bin takes all the scores above the range."""
     for tile in _scored_tiles(batch):
-        cells = tile.slots * (_BINS + 1) + np.minimum(tile.excess >> shift, _BINS)
+        cells = tile.slots * (_BINS + 1) + np.minimum(tile.excess >> shift, _BINS).view(np.int64)
         counts = np.bincount(cells, minlength=len(tile.query_ids) * (_BINS + 1)).reshape(-1, _BINS + 1)
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         # A bin with k scores above it in this tile alone cannot hold the kth of all.

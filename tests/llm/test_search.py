@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerloom.llm.search import SCORE_LIMIT, inner_products, quantize, top_matches
+from ledgerloom.llm.search import inner_products, quantize, top_matches
 from tests.llm import brute_force
 from tests.llm.support import assert_same
 from tests.support import frame
@@ -44,6 +44,20 @@ def test_quantizing_floors_and_leaves_out_unusable_vectors(spark):
     assert_same(quantize(embeddings.selectExpr("*", "0 AS vector")), [(0, [32, -1, 1]), (5, [])])
 
 
-def test_huge_scores_are_exact_up_to_the_limit():
-    found = inner_products(np.array([[2**30 + 1], [2**62]]), np.array([[2**30 + 1], [-8]]))
-    assert found.tolist() == [[(2**30 + 1) ** 2, -(2**33) - 8], [SCORE_LIMIT, -SCORE_LIMIT]]
+def test_scores_are_exact_over_the_whole_range_of_a_long(spark):
+    extremes = [2**63 - 1, 2**63 - 2, 6_900_000_000_000_000_001, 5_800_000_000_000_000_000, 0, -(2**63) + 1, -(2**63)]
+    for k in (2, 20):
+        check(spark, [(100, [1])], [(-vec_id, [x]) for vec_id, x in enumerate(extremes)], k, candidate_block=3)
+
+
+def test_a_score_beyond_a_long_is_an_error_unless_it_is_ignored():
+    queries, candidates = np.array([[2**30 + 1], [2**62]]), np.array([[2**30 + 1], [-2]])
+    with pytest.raises(OverflowError, match="does not fit"):
+        inner_products(queries, candidates)
+    found = inner_products(queries, candidates, ignored=np.array([[False, False], [True, False]]))
+    assert found.tolist() == [[(2**30 + 1) ** 2, -(2**31) - 2], [0, -(2**63)]]
+
+
+def test_the_last_entry_of_very_long_vectors_counts(spark):
+    rows = [(vec_id, [0] * 100_000 + [vec_id + 1]) for vec_id in range(4)]
+    check(spark, rows[:1], rows, 2)
