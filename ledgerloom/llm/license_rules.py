@@ -3,6 +3,8 @@
 Sentence patterns are Java regular expressions over normalized text: lower case, "license" in that spelling, and
 single spaces in place of all punctuation, so that "Version 2.0" reads "version 2 0". Rules are regular expressions over
 sentence identifiers. In both lists the first entry that matches wins. Licences are named by their SPDX identifiers.
+
+Java recurses for each repetition of a group unless that is possessive, so a rule must repeat groups only with ``*+``.
 """
 
 from typing import NamedTuple
@@ -12,6 +14,9 @@ LEGAL_TERMS = ("licen", "copyright", "rights", "warrant", "permi", "domain", "co
 UNKNOWN = "UNKNOWN"
 OTHER_TEXT = "TEXT"
 
+# The plus of "GPL-2.0+" or "GPLv3+", in lower-case text that still has its punctuation. It means "or later".
+PLUS_AFTER_VERSION = r"\+(?<=(?:gpl|licen[cs]e)[ ,-]{0,2}(?:version |v)?[0-9](?:\.[0-9])?\+)"
+
 _ISSUED = "(?:released|distributed|published|available|provided|offered|shared)"
 _GRANT = f"(?:licensed|{_ISSUED}|covered|governed)"
 _UNDER = f"{_GRANT} (?:under|by) (?:the terms (?:and conditions )?of )?(?:either )?(?:the |an? )?"
@@ -44,9 +49,11 @@ _NAMED = (
     ("Apache-2.0", "apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?", "permissive"),
     ("BSD-2-Clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd)", "permissive"),
     ("BSD-3-Clause", "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)", "permissive"),
+    ("LicenseRef-BSD", "bsd(?: style| like)?(?= license|$)", "permissive"),
     ("BSL-1.0", "(?:boost software license|bsl 1 0)", "permissive"),
     ("EPL-2.0", "(?:eclipse public license|epl) (?:version |v ?)?2(?: 0)?", "weak-copyleft"),
     ("ISC", "isc(?= license| or | and |$)", "permissive"),
+    ("MIT-0", "mit (?:0|no attribution)", "permissive"),
     ("MIT", "mit(?= (?:style )?license| or | and |$|(?<=identifier mit))", "permissive"),
     ("MPL-2.0", "(?:mozilla public license|mpl) (?:version |v ?)?2(?: 0)?", "weak-copyleft"),
     ("CC0-1.0", "(?:creative commons )?(?:cc0|creative commons zero)", "public-domain"),
@@ -110,9 +117,10 @@ GRANT_WORDING = rf"\b{_GRANT} under\b"
 # The categories from the most restrictive to the least.
 CATEGORIES = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain")
 
+_ANY_GRANT = "NAMES-|[A-Z]+-GRANT|UNENCUMBERED|PUBLIC-DOMAIN"
 RULES = [
     Rule("BSD-3-Clause", "permissive", "BSD-GRANT BSD-SOURCE BSD-BINARY BSD-ENDORSE"),
-    Rule("BSD-2-Clause", "permissive", "BSD-GRANT BSD-SOURCE BSD-BINARY(?! (?:TEXT |UNKNOWN )*BSD-ENDORSE)"),
+    Rule("BSD-2-Clause", "permissive", "BSD-GRANT BSD-SOURCE BSD-BINARY(?! (?:TEXT |UNKNOWN )*+BSD-ENDORSE)"),
     Rule("MIT", "permissive", "MIT-GRANT MIT-NOTICE"),
     Rule("MIT-0", "permissive", "MIT-GRANT AS-IS"),
     Rule("ISC", "permissive", "ISC-GRANT ISC-NOTICE"),
@@ -130,5 +138,6 @@ RULES = [
         if not license.startswith(tuple(family for family, *_ in _GNU))
     ),
     Rule("LicenseRef-Public-Domain", "public-domain", "PUBLIC-DOMAIN"),
-    Rule("LicenseRef-All-Rights-Reserved", "proprietary", "RESERVED(?! (?:NAMES-|[A-Z]+-GRANT))"),
+    # Only the last reservation counts, so that none looks further ahead than the next.
+    Rule("LicenseRef-All-Rights-Reserved", "proprietary", f"RESERVED(?!.*? (?:RESERVED|{_ANY_GRANT}))"),
 ]

@@ -22,6 +22,7 @@ from ledgerloom.llm.license_rules import (
     LEGAL_TERMS,
     NAMES,
     OTHER_TEXT,
+    PLUS_AFTER_VERSION,
     RULES,
     SENTENCES,
     UNKNOWN,
@@ -37,7 +38,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Texts of any length are scanned whole. A null or empty one, like any without a licence, has empty lists and a null
     ``license`` and ``category``. Of two equally restrictive licences, the one that sorts first is named. Repeated rows
-    and null ids are scanned like any other, and an empty table gives no rows.
+    and null ids are scanned like any other, other columns are only handed back whatever their names, and an empty
+    table gives no rows.
     """
     rules = [(rule.license, rule.sequence) for rule in RULES]
     restrictions = {rule.license: CATEGORIES.index(rule.category) for rule in RULES}
@@ -52,7 +54,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     strictest = F.array_min(F.transform("licenses", lambda name: F.struct(restriction[name].alias("rank"), name.alias("name"))))
     return (
         enveloped(docs)
-        .withColumn("text", F.lower(F.expr(VALID_TEXT)))
+        .withColumn("text", F.regexp_replace(F.lower(F.expr(VALID_TEXT)), PLUS_AFTER_VERSION, " or later"))
         .withColumn("sequence", F.coalesce(F.flatten(F.transform(worded, _identifiers)), F.array()))
         .withColumn("licenses", F.sort_array(F.array_distinct(licenses)))
         .withColumn("strictest", strictest)

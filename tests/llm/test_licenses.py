@@ -1,5 +1,7 @@
 """Licences are recognized by their sentences and the order of those. The holders named here are made up."""
 
+import random
+
 import pytest
 
 from ledgerloom.llm.licenses import scan_licenses
@@ -55,9 +57,42 @@ NOTICES = {
     "All rights reserved. Released under Apache 2.0.": ["Apache-2.0"],
     "Not released under MIT.": [],
     "Released under GPL 2. It needs Python 3.8 or later.": ["GPL-2.0-only"],
+    "Released under GPL 2 for Python 3.8+.": ["GPL-2.0-only"],
+    "// SPDX-License-Identifier: GPL-2.0+\nint main": ["GPL-2.0-or-later"],
+    "Licensed under the GPLv3+.": ["GPL-3.0-or-later"],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "All rights reserved. This file is part of Bar. Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+    "All rights reserved.\nAll rights reserved.\n" + MIT_GRANT + MIT_NOTICE: ["MIT"],
+    "All rights reserved. Use of this source code is governed by a BSD-style license.": ["LicenseRef-BSD"],
+}
+RESERVED, PROSE, LEGALESE, DENIAL = "All rights reserved. ", "It rains. ", "Ask for permission. ", "Not released under MIT. "
+GRANTS_BY_NAME = {"Released under Apache 2.0. ": "Apache-2.0", "Licensed under GPLv3+. ": "GPL-3.0-or-later"}
+SEQUENCES = {
+    (BSD_GRANT.partition(" *\n")[2], BSD_SOURCE, BSD_BINARY): "BSD",
+    (MIT_GRANT, MIT_NOTICE): "MIT",
+    (MIT_GRANT, AS_IS + " "): "MIT-0",
+    **{(sentence,): name for sentence, name in GRANTS_BY_NAME.items()},
 }
 
 
+def plainly_matched(sentences: list[str]) -> list[str]:
+    """The licences of a list of the sentences above, without any regular expression."""
+    found, grants = set(), {sequence[0] for sequence in SEQUENCES}
+    for place, sentence in enumerate(sentences):
+        if sentence == RESERVED and not grants & set(sentences[place:]):
+            found.add("LicenseRef-All-Rights-Reserved")
+        for sequence, name in SEQUENCES.items():
+            if tuple(sentences[place : place + len(sequence)]) == sequence:
+                rest = sentences[place + len(sequence) :]
+                if name != "BSD":
+                    found.add(name)
+                elif rest[:1] == [BSD_ENDORSE]:
+                    found.add("BSD-3-Clause")
+                elif [later for later in rest if later not in (PROSE, LEGALESE)][:1] != [BSD_ENDORSE]:
+                    found.add("BSD-2-Clause")
+    return sorted(found)
+
+
 @pytest.fixture(scope="module")
 def found(spark):
     return dict(as_tuples(scan_licenses(documents(spark, enumerate(NOTICES))).select("document.text", "licenses")))
@@ -68,6 +103,22 @@ def test_notices(found, text):
     assert found[text] == NOTICES[text]
 
 
+def test_random_sequences_of_sentences_match_a_plain_reading(spark):
+    rng = random.Random(1)
+    single = [*(sentence for sequence in SEQUENCES for sentence in sequence), RESERVED, PROSE, LEGALESE, DENIAL]
+    runs = [*SEQUENCES, *SEQUENCES, *zip(single), *zip([BSD_ENDORSE, PROSE, RESERVED] * 3)]
+    texts = [[sentence for run in rng.choices(runs, k=rng.randrange(6)) for sentence in run] for _ in range(1500)]
+    scanned = scan_licenses(documents(spark, enumerate(map("".join, texts))))
+    assert_same(scanned.select("doc_id", "licenses"), enumerate(map(plainly_matched, texts)))
+
+
+def test_a_notice_before_hundreds_of_thousands_of_sentences(spark):
+    texts = [BSD_GRANT + BSD_SOURCE + BSD_BINARY + PROSE * 200_000, (RESERVED + PROSE) * 20_000]
+    texts.append(RESERVED + PROSE * 200_000 + "Released under MIT.")
+    expected = [(0, ["BSD-2-Clause"]), (1, ["LicenseRef-All-Rights-Reserved"]), (2, ["MIT"])]
+    assert_same(scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses"), expected)
+
+
 def test_everyday_phrases_alone_are_not_legal_sentences(spark):
     texts = ["Sooner or later it rains.", "It is not covered by snow.", "Install PHP 5 and Apache 2.", "It was published by MIT."]
     scanned = scan_licenses(documents(spark, enumerate(texts)))
