@@ -84,7 +84,8 @@ def pack_documents(
 
     A document is its whole text's token ids and then ``end_id``; only one of over ``capacity`` ids is cut, into full
     pieces and a rest. A null or empty text is ``end_id`` alone. Repeated rows and rows without an id are each packed.
-    Pieces of equal length are placed in the order of their ids. An empty table gives no rows.
+    Pieces of equal length are placed in the order of their ids. Other columns are never read, whatever their names.
+    An empty table gives no rows.
 
     ``tokenizer_path`` is a local ``tokenizers`` file. Pass ``word_level`` if that tokenizer drops white space and treats
     each word on its own: known words are then looked up, which is several times faster.

@@ -42,7 +42,8 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, keep_spacing:
     What stays keeps its spacing, or without ``keep_spacing`` is joined by single spaces.
 
     A null or blank text has no words. Rows with the same id, repeated rows among them, take nothing from each
-    other. A row without an id neither loses words nor causes others to. An empty table gives no rows.
+    other. A row without an id neither loses words nor causes others to. Other columns are only handed back, whatever
+    their names. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

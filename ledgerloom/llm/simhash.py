@@ -48,7 +48,8 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, and A-Z count as lower case. All shingles of a text of any length
     vote; a text of fewer words is one shingle, and a tied bit is 0. A null or blank text has fingerprint 0 and is
     linked like any other. Repeated rows each get their row. A row without an id links others but names no
-    component, so a component of such rows alone has a null name. An empty table gives no rows.
+    component, so a component of such rows alone has a null name. Other columns are never read, whatever their names.
+    An empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance, bucket_size)
     names = members.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
