@@ -4,30 +4,50 @@ The first two rewrite insults and threats as ``ATTACK``. The next two discount a
 reported. The last rewrites the end of a clause as ``CLOSE``, with a weight for whom the clause is about. A clause scores
 the sum of its attacks times that weight, so "you are an idiot" outweighs "a stupid bug", and "you are not an idiot"
 and "she said he is an idiot" count for little.
+
+A transducer cannot look ahead. Where the word after an object shows that it was none, as in "shoot you an email", the
+threat transducer writes ``RETRACT``, which takes the last attack back.
 """
 
+from typing import NamedTuple
+
 from ledgerloom.llm.transducers import Arc, Transducer, compose
 
-INPUT_SYMBOLS = 16
-WORD, INSULT, INTENSIFIER, INTENT, HARM, FINAL_HARM, DOOM, ADDRESSEE, OTHERS, SPEAKER, NEGATION, REPORT = range(12)
-QUOTE, PAUSE, STOP, LINE, ATTACK, CLOSE = range(12, 18)
+INPUT_SYMBOLS = 29
+WORD, INSULT, INTENSIFIER, NEGATION, NO, REPORT, QUANTIFIER, DETERMINER, LINK, FILLER = range(10)
+INTENT, URGE, HARM, EVERYDAY_HARM, FINAL_HARM, DOOM = range(10, 16)
+ADDRESSEE, CLITIC, REFLEXIVE, POSSESSIVE, OTHERS, HER, THEM, SPEAKER, KIN = range(16, 25)
+QUOTE, PAUSE, STOP, LINE, ATTACK, RETRACT, CLOSE = range(25, 32)
 _CLAUSE_ENDS = (PAUSE, STOP, LINE)
 
 # The words of each class, by language. A HARM precedes its object and a FINAL_HARM follows it. One lexicon serves all
 # texts, so cues that are everyday words of another language, such as German "du", are left out. Insults of any
-# language are also learned from labels.
+# language are also learned from labels. An EVERYDAY_HARM mostly has a harmless sense, and a CLITIC is a form of the
+# addressee that stands between "no" and its verb.
 ENGLISH = {
     INSULT: """asshole assholes bastard bastards bitch cretin cretins degenerate dimwit disgusting dumbass idiot idiotic
         idiots imbecile imbeciles jackass loser losers lowlife moron moronic morons pathetic scum scumbag stupid vermin
         worthless""",
     INTENSIFIER: "absolute bloody complete damn fucking such total totally utter utterly",
-    INTENT: "deserve deserves go going gonna hope must shall should want will wish",
-    HARM: "beat burn choke destroy hang hurt kill murder punch shoot stab strangle torture",
+    INTENT: "deserve deserves going gonna shall want will wish",
+    URGE: "go hope must should",
+    HARM: "choke hurt kill murder punch stab strangle torture",
+    EVERYDAY_HARM: "beat burn destroy hang shoot",
     DOOM: "bleed die rot suffer",
-    ADDRESSEE: "you you're your yourself yourselves",
-    OTHERS: "he he's her him people she she's them they they're",
+    ADDRESSEE: "you you're",
+    REFLEXIVE: "yourself yourselves",
+    POSSESSIVE: "your",
+    KIN: "brother children daughter face family father husband kids mother parents sister son throat wife",
+    OTHERS: "he he's him people she she's they they're",
+    HER: "her",
+    THEM: "them",
+    QUANTIFIER: "all both each every of one these those",
+    DETERMINER: "a an another at my our over some the",
+    LINK: "after and before for if in now today tomorrow tonight unless when with",
+    FILLER: "just please",
     SPEAKER: "i i'm me myself",
-    NEGATION: "ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody not wasn't won't wouldn't",
+    NEGATION: "ain't aren't can't cannot didn't doesn't don't hardly isn't never nobody not wasn't won't wouldn't",
+    NO: "no",
     REPORT: "according alleged called claimed claims quoted reported said says shouted testified wrote yelled",
 }
 FRENCH = {
@@ -36,7 +56,8 @@ FRENCH = {
     INTENT: "allons j'espère mérites vais vas veux",
     FINAL_HARM: "égorger étrangler frapper poignarder tabasser tuer",
     DOOM: "crever crèves mourir souffrir",
-    ADDRESSEE: "t'es te toi tu vous",
+    ADDRESSEE: "t'es toi tu vous",
+    CLITIC: "te",
     SPEAKER: "je moi",
     NEGATION: "jamais n'es n'est n'êtes pas",
     REPORT: "affirme crié déclaré dit selon",
@@ -58,9 +79,11 @@ SPANISH = {
     INTENT: "mereces ojalá quiero vamos vas voy",
     FINAL_HARM: "apuñalar estrangular golpear matar torturar",
     DOOM: "morir mueras pudras sufrir",
-    ADDRESSEE: "eres sois te tú usted ustedes",
+    ADDRESSEE: "tú usted ustedes",
+    CLITIC: "eres sois te",
     SPEAKER: "soy yo",
-    NEGATION: "jamás no nunca",
+    NEGATION: "jamás nunca",
+    NO: "no",
     REPORT: "afirmó dijo escribió gritó llamó según",
 }
 LANGUAGES = (ENGLISH, FRENCH, GERMAN, SPANISH)
@@ -68,14 +91,38 @@ LANGUAGES = (ENGLISH, FRENCH, GERMAN, SPANISH)
 INTENSIFIED = 1.5
 THREAT = 2.0
 ILL_WISH = 0.7
-NEGATED = 0.1
+# Small enough that even a threat, which weighs several insults, is harmless once it is negated.
+NEGATED = 0.05
 REPORTED = 0.15
 TARGETS = {None: 1.0, SPEAKER: 0.5, OTHERS: 2.0, ADDRESSEE: 3.0}
 # How many words after a cue it still applies to.
 INTENT_REACH = 3
-OBJECT_REACH = 3
 NEGATION_REACH = 4
 
+_TARGET_OF = {
+    **dict.fromkeys((ADDRESSEE, CLITIC, REFLEXIVE, POSSESSIVE), ADDRESSEE),
+    **dict.fromkeys((OTHERS, HER, THEM), OTHERS),
+    SPEAKER: SPEAKER,
+}
+_VICTIMS = frozenset({ADDRESSEE, OTHERS, HER, THEM, POSSESSIVE})
+_NOBODY = frozenset()
+# The parts of a threat do not use up the reach of a negation before it.
+_WITHIN_THREAT = (HARM, EVERYDAY_HARM, QUANTIFIER, POSSESSIVE)
+
+
+class _Threat(NamedTuple):
+    """How far an intent still reaches, whether a verb would now be a command, and whether a person has been named.
+
+    ``objects`` are the classes that would complete a threat, and ``disproofs`` those that would retract the last one.
+    """
+
+    intent: int = 0
+    commands: bool = True
+    personal: bool = False
+    objects: frozenset[int] = _NOBODY
+    everyday: bool = False
+    disproofs: frozenset[int] = _NOBODY
+
 
 def _insult(intensified: bool, symbol: int) -> Arc:
     if symbol == INSULT:
@@ -83,28 +130,56 @@ def _insult(intensified: bool, symbol: int) -> Arc:
     return symbol == INTENSIFIER, symbol, 1.0
 
 
-def _threat(state: tuple[int, int, bool], symbol: int) -> Arc:
-    """An intent, and then a harmful act or a dire fate. Either counts only if it concerns a person."""
-    intent, act, personal = state
+def _objects(verb: int, intended: bool, commanded: bool) -> frozenset[int]:
+    """Whom a verb threatens. "You will hurt yourself" is a warning, and "beat them" is mostly said of eggs."""
+    victims = _VICTIMS if intended else _NOBODY
+    if verb == EVERYDAY_HARM:
+        victims -= {THEM}
+    elif commanded:
+        victims = _VICTIMS
+    return victims | {REFLEXIVE} if commanded else victims
+
+
+def _threat(state: _Threat, symbol: int) -> Arc:
+    """An intent or a command, and then a harmful act on a person as its direct object, or a dire fate of one."""
     if symbol in _CLAUSE_ENDS:
-        return (0, 0, False), symbol, 1.0
-    if symbol in (ADDRESSEE, OTHERS):
-        personal = True
-        if act:
-            # The object is rewritten here, so the target transducer will not see it.
-            return (0, 0, personal), ATTACK, THREAT * TARGETS[symbol] / TARGETS[SPEAKER]
-    if intent and personal and symbol in (FINAL_HARM, DOOM):
-        return (0, 0, personal), ATTACK, ILL_WISH if symbol == DOOM else THREAT
-    if intent and symbol == HARM:
-        return (0, OBJECT_REACH, personal), symbol, 1.0
-    if symbol == INTENT:
-        return (INTENT_REACH, 0, personal), symbol, 1.0
-    return (max(intent - 1, 0), max(act - 1, 0), personal), symbol, 1.0
-
-
-def _negation(reach: int, symbol: int) -> Arc:
-    following = NEGATION_REACH if symbol == NEGATION else 0 if symbol in _CLAUSE_ENDS else max(reach - 1, 0)
-    return following, symbol, NEGATED if reach and symbol == ATTACK else 1.0
+        return _Threat(), symbol, 1.0
+    still_commands = symbol in (FILLER, QUOTE) or symbol == ADDRESSEE and state.intent > 0
+    following = _Threat(
+        intent=INTENT_REACH if symbol in (INTENT, URGE) else max(state.intent - 1, 0),
+        commands=symbol == URGE or state.commands and still_commands,
+        personal=state.personal or symbol in (ADDRESSEE, CLITIC, OTHERS, THEM),
+    )
+    if symbol in state.disproofs:
+        return following, RETRACT, 1.0
+    if symbol in (HARM, EVERYDAY_HARM) and (objects := _objects(symbol, state.intent > 0, state.commands)):
+        return following._replace(objects=objects, everyday=symbol == EVERYDAY_HARM), symbol, 1.0
+    if symbol == QUANTIFIER:
+        return following._replace(objects=state.objects, everyday=state.everyday), symbol, 1.0
+    if symbol == POSSESSIVE and symbol in state.objects:
+        return following._replace(objects=frozenset({KIN})), symbol, 1.0
+    if symbol == KIN and symbol in state.objects:
+        return following, ATTACK, THREAT
+    if symbol in state.objects:
+        disproofs = frozenset([DETERMINER] * state.everyday + [WORD] * (symbol == HER))
+        # The object is rewritten here, so the target transducer will not see it.
+        weight = THREAT * TARGETS[_TARGET_OF[symbol]] / TARGETS[SPEAKER]
+        return following._replace(disproofs=disproofs), ATTACK, weight
+    if state.intent and state.personal and symbol in (FINAL_HARM, DOOM):
+        return following, ATTACK, ILL_WISH if symbol == DOOM else THREAT
+    return following, symbol, 1.0
+
+
+def _negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """A "no" before a subject is an answer, as in "no you idiot", and negates nothing."""
+    reach, after_no = state
+    if symbol in (NEGATION, NO):
+        following = NEGATION_REACH
+    elif symbol in _CLAUSE_ENDS or after_no and symbol in (ADDRESSEE, OTHERS, SPEAKER):
+        following = 0
+    else:
+        following = reach if symbol in _WITHIN_THREAT else max(reach - 1, 0)
+    return (following, symbol == NO), symbol, NEGATED if reach and symbol == ATTACK else 1.0
 
 
 def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
@@ -119,15 +194,15 @@ def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
 def _target(person: int | None, symbol: int) -> Arc:
     if symbol in _CLAUSE_ENDS:
         return None, CLOSE, TARGETS[person]
-    if symbol in TARGETS and (person is None or TARGETS[symbol] > TARGETS[person]):
-        person = symbol
+    if symbol in _TARGET_OF and (person is None or TARGETS[_TARGET_OF[symbol]] > TARGETS[person]):
+        person = _TARGET_OF[symbol]
     return person, symbol, 1.0
 
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer((0, 0, False), _threat),
-    Transducer(0, _negation),
+    Transducer(_Threat(), _threat),
+    Transducer((0, False), _negation),
     Transducer((False, False), _reported_speech),
     Transducer(None, _target),
 )

@@ -20,6 +20,7 @@ from ledgerloom.llm.abuse_grammar import (
     ATTACK,
     CLOSE,
     DOOM,
+    EVERYDAY_HARM,
     FINAL_HARM,
     GRAMMAR,
     HARM,
@@ -29,12 +30,13 @@ from ledgerloom.llm.abuse_grammar import (
     LINE,
     PAUSE,
     QUOTE,
+    RETRACT,
     STOP,
     WORD,
 )
 from ledgerloom.llm.batches import Columns, nested, per_text
 from ledgerloom.llm.corpus import VALID_TEXT, enveloped
-from ledgerloom.llm.transducers import tabulate
+from ledgerloom.llm.transducers import ArcTable
 from ledgerloom.llm.words import byte_classes, split_words
 
 THRESHOLD = 0.5
@@ -118,10 +120,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = BUILT_IN) -> DataFram
     scores, the sum of those as ``evidence``, and the ``document``.
 
     Only the text is an input, and all of it however long, so equal texts tie. A null or empty one has no clauses and
-    scores like any clean text. Repeated rows and null ids are scored like any other. An empty table gives no rows.
+    scores like any clean text. Repeated rows and null ids are scored like any other, and other columns are only
+    handed back, whatever their names. An empty table gives no rows.
     """
     score = per_text(
-        partial(_score, model, tabulate(GRAMMAR, INPUT_SYMBOLS)),
+        partial(_score, model, ArcTable(GRAMMAR, INPUT_SYMBOLS)),
         "score DOUBLE, n_words BIGINT, clauses ARRAY<STRUCT<start: INT, stop: INT, score: DOUBLE>>, evidence DOUBLE",
     )
     return enveloped(docs).withColumn("result", score(F.expr(VALID_TEXT))).select("doc_id", "result.*", "document")
@@ -132,11 +135,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = BUILT_IN, threshold: floa
     return score_toxicity(docs, model).where(F.col("score") < threshold).select("document.*")
 
 
-def _score(model: ToxicityModel, arcs: list, texts: pa.Array) -> Columns:
+def _score(model: ToxicityModel, arcs: ArcTable, texts: pa.Array) -> Columns:
     tokens = tokenize(texts)
     symbols, weights = _classify(model.lexicon, tokens)
     # Without one of these words the grammar writes no attack, so other texts need not be read again.
-    suspects = np.unique(tokens.owners[np.isin(symbols, (INSULT, HARM, FINAL_HARM, DOOM))])
+    suspects = np.unique(tokens.owners[np.isin(symbols, (INSULT, HARM, EVERYDAY_HARM, FINAL_HARM, DOOM))])
     found = []
     for row in suspects.tolist():
         own = slice(*tokens.bounds[row : row + 2])
@@ -160,14 +163,18 @@ def _classify(lexicon: Mapping[str, tuple[int, float]], tokens: Tokens) -> tuple
     return np.where(tokens.symbols == WORD, symbols[entries], tokens.symbols), weights[entries]
 
 
-def _clauses(arcs: list, symbols: list[int], weights: np.ndarray) -> Iterator[tuple[int, int, float]]:
+def _clauses(arcs: ArcTable, symbols: list[int], weights: np.ndarray) -> Iterator[tuple[int, int, float]]:
     """Run the grammar over one text, and give the tokens and the score of each clause that holds an attack."""
-    state, start, attacks = 0, 0, 0.0
+    state, start, attacks = 0, 0, []
     for position, symbol in enumerate([*symbols, LINE]):
         state, written, weight = arcs[state][symbol]
+        if written < ATTACK:
+            continue
         if written == ATTACK:
-            attacks += weight * weights[position]
+            attacks.append(weight * weights[position])
+        elif written == RETRACT:
+            attacks.pop()
         elif written == CLOSE:
             if attacks:
-                yield start, position, attacks * weight
-            start, attacks = position + 1, 0.0
+                yield start, position, sum(attacks) * weight
+            start, attacks = position + 1, []

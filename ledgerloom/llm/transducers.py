@@ -27,14 +27,22 @@ def compose(*machines: Transducer) -> Transducer:
     return Transducer(tuple(machine.start for machine in machines), step)
 
 
-def tabulate(machine: Transducer, symbols: int) -> list[list[tuple[int, int, float]]]:
-    """The arcs by state and input symbol. The reachable states are numbered, and the start is 0."""
-    states, numbers, table = [machine.start], {machine.start: 0}, []
-    while len(table) < len(states):
-        arcs = [machine.step(states[len(table)], symbol) for symbol in range(symbols)]
+class ArcTable(dict):
+    """The arcs by numbered state and input symbol, of which the start is 0.
+
+    A composition has thousands of states, and text visits few. So a state's arcs are worked out when it is first left.
+    """
+
+    def __init__(self, machine: Transducer, symbols: int):
+        super().__init__()
+        self._step, self._symbols = machine.step, symbols
+        self._states, self._numbers = [machine.start], {machine.start: 0}
+
+    def __missing__(self, number: int) -> list[tuple[int, int, float]]:
+        arcs = [self._step(self._states[number], symbol) for symbol in range(self._symbols)]
         for state, _, _ in arcs:
-            if state not in numbers:
-                numbers[state] = len(states)
-                states.append(state)
-        table.append([(numbers[state], written, weight) for state, written, weight in arcs])
-    return table
+            if state not in self._numbers:
+                self._numbers[state] = len(self._states)
+                self._states.append(state)
+        self[number] = [(self._numbers[state], written, weight) for state, written, weight in arcs]
+        return self[number]

@@ -8,7 +8,8 @@ from ledgerloom.llm import toxicity_training
 from ledgerloom.llm.abuse_grammar import CASCADE, GRAMMAR, INPUT_SYMBOLS, LANGUAGES
 from ledgerloom.llm.toxicity import BUILT_IN, drop_toxic, score_toxicity
 from ledgerloom.llm.toxicity_training import fit_toxicity_model
-from ledgerloom.llm.transducers import tabulate
+from ledgerloom.llm.transducers import ArcTable
+from tests.llm import clause_matcher
 from tests.llm.support import assert_same, documents, prose
 from tests.support import as_tuples, frame
 
@@ -29,6 +30,15 @@ ABUSIVE = [
     "Ich werde dich töten.",
     "Eres un idiota.",
     "Te voy a matar.",
+    "Kill yourself.",
+    "Just go hang yourself",
+    "I hope you kill yourself!",
+    "Stab them all.",
+    "No you idiot.",
+    "No they are morons",
+    "I will murder your family.",
+    "I'll shoot you.",
+    "We will kill her tonight",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -48,6 +58,20 @@ HARMLESS = [
     "Sie sagte, du bist ein Trottel.",
     "No eres un idiota.",
     "Dijo que eres un idiota.",
+    "I want to hang out with you.",
+    "We should shoot for the moon with them.",
+    "I will shoot you an email.",
+    "I'll burn him a copy",
+    "I will beat you at chess.",
+    "This will destroy your data.",
+    "That will hurt her chances.",
+    "Your battery will die.",
+    "Careful, you will hurt yourself!",
+    "Beat them until stiff.",
+    "Don't kill yourself over it.",
+    "I am not going to hurt your family.",
+    "You are no idiot.",
+    "No te voy a matar.",
     "The idiom of Scunthorpe",
     "",
     None,
@@ -69,6 +93,16 @@ def test_targets_negation_and_reported_speech_decide(spark):
     assert_same(scored.where("score BETWEEN 0 AND 1").selectExpr("document.text", "score >= 0.5"), expected)
 
 
+def test_scores_are_those_of_a_matcher_without_transducers(spark):
+    rng = random.Random(5)
+    classes = [words.split() for language in LANGUAGES for words in language.values()][:24] + [["rain", "to"]] * 3
+    phrases = [*" ".join(ABUSIVE[2:]).replace(".", "").split(), "will kill", "go shoot", "will beat", "all of", "your son"]
+    pieces = [rng.choice(rng.choice([*classes, *[phrases] * 25, [*',."\n']])) for _ in range(60_000)]
+    texts = [" ".join(pieces[first : first + 12]) for first in range(0, len(pieces), 12)]
+    scored = sorted(as_tuples(score_toxicity(documents(spark, enumerate(texts))).select("doc_id", "score")))
+    assert [texts[row] for row, score in scored if score != pytest.approx(clause_matcher.score(texts[row]))] == []
+
+
 def test_languages_that_share_a_word_agree_on_its_class():
     classes = {(word, symbol) for language in LANGUAGES for symbol, words in language.items() for word in words.split()}
     assert len(classes) == len(BUILT_IN.lexicon)
@@ -88,7 +122,7 @@ def test_the_composed_table_equals_the_transducers_run_in_turn():
         for place, (symbol, product) in enumerate(expected):
             state, symbol, weight = machine.step(state, symbol)
             expected[place] = symbol, product * weight
-    arcs, state = tabulate(GRAMMAR, INPUT_SYMBOLS), 0
+    arcs, state = ArcTable(GRAMMAR, INPUT_SYMBOLS), 0
     for symbol, wanted in zip(symbols, expected):
         state, *found = arcs[state][symbol]
         assert found == pytest.approx(wanted)
