@@ -6,13 +6,16 @@ few landmark texts, so training needs only two small sums, which Spark adds up.
 all the others. Texts are scored a batch at a time, as a product of their presence matrix with the model's.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import over
@@ -24,8 +27,6 @@ from ledgerloom.plans.scratch import Scratch
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-# A long text holds most n-grams of its language and many of others, which makes it a poor and costly landmark.
-LANDMARK_BYTES = 4096
 
 _HAS_LETTER = r"text RLIKE '\\p{L}'"
 _FOLDED = bytes.maketrans(b"\x00\t\n\x0b\x0c\r123456789", b"      000000000")
@@ -115,13 +116,21 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    examples: DataFrame, examples_per_language: int = 1000, landmarks: int = 512, ridge: float = 0.03
+    examples: DataFrame,
+    examples_per_language: int = 1000,
+    landmarks: int = 512,
+    ridge: float = 0.03,
+    landmark_bytes: int = 4096,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``examples``.
 
     At most ``examples_per_language`` distinct texts of each language are used, chosen by their hash. The
-    ``landmarks`` are shared equally, with at least one per language. Rows without a language or without a letter
-    are ignored; if none remains, the model calls every text undetermined.
+    ``landmarks`` are shared equally, with at least one per language. They are drawn from the examples of at most
+    ``landmark_bytes``, or else are the shortest: a long text holds most n-grams of its language and many of others, which
+    makes it a poor and costly landmark. Longer examples are still learned from, whole.
+
+    Rows without a language or without a letter are ignored; if none remains, the model calls every text undetermined.
+    Other columns are never read, whatever their names.
     """
     spark = examples.sparkSession
     labelled = (
@@ -129,23 +138,16 @@ def fit_language_model(
         .where(f"lang IS NOT NULL AND {_HAS_LETTER}")
         .withColumn("draw", F.xxhash64("text"))
     )
-    last_draws = (
-        labelled.select("lang", "draw")
-        .distinct()
-        .selectExpr("*", f"row_number() {over(['lang'], 'draw')} AS place")
-        .where(f"place <= {examples_per_language}")
-        .groupBy("lang")
-        .agg(F.max("draw"))
-    )
-    last_draws = dict(last_draws.collect())
+    scratch = Scratch(spark, "languages")
+    draws = scratch.save(labelled.select("lang", "draw").distinct())
+    last_draws = _last_draws(draws, examples_per_language)
+    scratch.discard(draws)
     languages = sorted(last_draws)
     if not languages:
         return LanguageModel([], np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
-    scratch = Scratch(spark, "languages")
-    last_draw = F.map_from_arrays(F.lit(languages), F.lit([last_draws[name] for name in languages]))[F.col("lang")]
-    sample = scratch.save(labelled.where(F.col("draw") <= last_draw).distinct())
-    preference = f"greatest(octet_length(text), {LANDMARK_BYTES}), draw"
+    sample = scratch.save(labelled.where(F.col("draw") <= _of_language(last_draws)).distinct())
+    preference = f"greatest(octet_length(text), {landmark_bytes:d}), draw"
     chosen = (
         sample.selectExpr("*", f"row_number() {over(['lang'], preference)} AS place")
         .where(f"place <= {max(landmarks // len(languages), 1)}")
@@ -164,6 +166,28 @@ def fit_language_model(
     return LanguageModel(languages, basis.vocabulary, weights)
 
 
+def _of_language(values: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("lang")]
+
+
+def _last_draws(draws: DataFrame, count: int) -> dict[str, int]:
+    """The greatest of each language's ``count`` smallest draws, without gathering a language's draws in one task.
+
+    A histogram over the 64 binary orders of magnitude narrows them down. Each order holds about as many hashes as all
+    lower ones together, so about twice ``count`` at most are left to fetch.
+    """
+    orders = draws.groupBy("lang", F.expr("length(bin(draw ^ shiftleft(1L, 63)))")).agg(F.count("*"), F.max("draw"))
+    seen, bounds = Counter(), {}
+    for language, _, size, greatest in sorted(orders.collect()):
+        if seen[language] < count:
+            bounds[language] = greatest
+        seen[language] += size
+    if not bounds:
+        return {}
+    lowest = sorted(draws.where(F.col("draw") <= _of_language(bounds)).collect())
+    return {language: [row.draw for row in own][:count][-1] for language, own in groupby(lowest, itemgetter(0))}
+
+
 def _normal_equations(sample: DataFrame, basis: Landmarks, languages: list[str]) -> np.ndarray:
     """``K' [K Y]``, for the kernel ``K`` between examples and landmarks and the one-hot languages ``Y``."""
     shape = (len(basis.norms), len(basis.norms) + len(languages))
@@ -191,7 +215,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is an input, and all of it however long. One that is null or has no letter is ``und`` with
     score 0. A tie goes to the language that sorts first. Repeated rows and null ids are scored like any other,
-    and an empty table gives no rows.
+    other columns are only handed back whatever their names, and an empty table gives no rows.
     """
     predict = per_text(model.predict, "lang STRING, score DOUBLE")
     return (

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from ledgerloom.llm.language import fit_language_model, identify_languages, landmarks_of
 from tests.llm.support import assert_same, documents
@@ -29,14 +30,38 @@ def model(spark):
     return fit_language_model(examples(spark, rows + odd), examples_per_language=40, landmarks=30)
 
 
-def test_the_kernel_counts_shared_ngrams_of_all_lengths():
+def dense_kernel(texts, marks):
     def grams(text):
         padded = f" {text.lower()} ".encode()
         return {padded[start : start + size] for size in (1, 2, 3, 4) for start in range(len(padded) - size + 1)}
 
+    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams, marks)] for a in map(grams, texts)])
+
+
+def test_the_kernel_counts_shared_ngrams_of_all_lengths():
     marks, texts = ["Banana", "nähe an", "x"], ["ananas ananas", "NÄHE", "q", ""]
-    expected = [[len(grams(a) & grams(b)) / (len(grams(a)) * len(grams(b))) ** 0.5 for b in marks] for a in texts]
-    assert np.allclose(landmarks_of(pa.array(marks)).kernel(pa.array(texts)), expected)
+    assert np.allclose(landmarks_of(pa.array(marks)).kernel(pa.array(texts)), dense_kernel(texts, marks))
+
+
+def test_predictions_are_those_of_a_dense_nystroem_solution(spark):
+    def draw(text):
+        return xxhash.xxh64_intdigest(text.encode(), 42) ^ 2**63
+
+    rng = random.Random(3)
+    offered = {language: [sentence(rng, language, rng.randrange(1, 9)) for _ in range(80)] for language in SYLLABLES}
+    chosen = [sorted(set(texts), key=draw)[:20] for texts in offered.values()]
+    marks = [text for own in chosen for text in sorted(own, key=lambda text: max(len(text.encode()), 30))[:4]]
+    kernel = dense_kernel([text for own in chosen for text in own], marks)
+    penalty = 0.03 * (dense_kernel(marks, marks) + 1e-3 * np.eye(12))
+    dual = np.linalg.solve(kernel.T @ kernel + penalty, kernel.T @ np.repeat(np.eye(3), 20, axis=0))
+    mixed = [" ".join(sentence(rng, rng.choice(list(SYLLABLES)), 2) for _ in range(3)) for _ in range(30)]
+    values = np.maximum(dense_kernel(mixed, marks) @ dual, 0)
+
+    rows = [(text, language) for language, texts in offered.items() for text in texts]
+    model = fit_language_model(examples(spark, rows), examples_per_language=20, landmarks=12, landmark_bytes=30)
+    found = sorted(as_tuples(identify_languages(documents(spark, enumerate(mixed)), model).drop("document")))
+    assert [row[1] for row in found] == [list(SYLLABLES)[best] for best in values.argmax(axis=1)]
+    assert [row[2] for row in found] == pytest.approx(values.max(axis=1) / values.sum(axis=1), abs=1e-4)
 
 
 def test_unseen_texts_of_any_length(spark, model):
