@@ -8,6 +8,9 @@ Documents are winnowed where they lie. Their fingerprints first meet the benchma
 so that only hits are shuffled. Each hit is extended to the windows that chose it and joined with the benchmark's on
 fingerprint and words, and windows that overlap merge into maximal spans. A larger benchmark fills the bitmap and
 lets more candidates through to the join, but never changes the result.
+
+Items often share a preamble, and so do the documents that quote it. The join therefore has each window once, with a
+digest of the set of its items, and the items are listed once for each combination of such sets that a text has.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,6 +32,7 @@ WINDOW_WORDS = 10
 # The bitmap has about 2**11 bits for each window of the benchmark, and at most 2**27 bits, which is 16 MiB.
 _SPARSENESS = 11
 _MAX_ADDRESS_BITS = 27
+_WINDOW = ["fingerprint", "words"]
 _WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 
@@ -40,44 +44,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     words of an item count, and a shorter item counts as a whole. Texts of any length are searched whole; null and
     empty ones have no words and match nothing. Repeated documents and those without an id each get their row.
     An item id is listed once however often it comes, and an item without one marks words but is not listed.
-    No documents give no rows, and no items give no spans.
+    Other columns are never read, whatever their names. No documents give no rows, and no items give no spans.
     """
     scratch = Scratch(docs.sparkSession, "contamination", release_shuffles=True)
-    items = benchmark.where("text IS NOT NULL").selectExpr("item_id", "CAST(CAST(text AS STRING) AS BINARY) AS text")
-    id_type = dict(items.dtypes)["item_id"]
-    item_windows = scratch.save(
-        map_batches(
-            items, partial(_item_windows, window), f"item_id {id_type}, size INT, fingerprint BIGINT, words BINARY"
-        ).distinct()
-    )
-    count, sizes = item_windows.agg(*exprs("count(*)", "collect_set(size)")).first()
-    probe = per_text(
-        partial(_candidates, _bitmap(item_windows, count), sizes or [window]),
-        "n_words BIGINT, candidates ARRAY<STRUCT<start: INT, fingerprint: BIGINT, words: BINARY>>",
-    )
-    probed = scratch.save(
-        enveloped(docs)
-        .select("doc_id", F.expr(DIGEST).alias("digest"), probe(F.expr(BYTES)).alias("found"))
-        .select("doc_id", "digest", "found.*")
-    )
-    matches = scratch.save(
-        probed.selectExpr("digest", "inline(candidates)")
+    item_windows, windows = _index(benchmark, window, scratch)
+    probed, matches = _search(docs, windows, window, scratch)
+    item_sets = matches.groupBy("digest").agg(F.expr("sort_array(collect_set(item_set)) AS item_sets"))
+    findings = scratch.save(merge_spans(matches, "digest").join(item_sets, "digest"), replacing=matches)
+    members = item_windows.join(windows, _WINDOW).select("item_set", "item_id").distinct()
+    sources = scratch.save(
+        findings.select("item_sets")
         .distinct()
-        .join(item_windows, ["fingerprint", "words"])
-        .selectExpr("digest", "item_id", "start", "start + size AS stop"),
-        replacing=item_windows,
+        .selectExpr("*", "explode(item_sets) AS item_set")
+        .join(members, "item_set")
+        .groupBy("item_sets")
+        .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
     )
-    sources = matches.groupBy("digest").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
-    findings = scratch.save(merge_spans(matches, "digest").join(sources, "digest"), replacing=matches)
-    return probed.join(findings, "digest", "left").selectExpr(
+    scratch.discard(item_windows, windows)
+    return probed.join(findings.join(sources, "item_sets"), "digest", "left").selectExpr(
         "doc_id", "n_words", f"{SPANS_OR_NONE} AS spans", "coalesce(item_ids, array()) AS item_ids", "digest"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    found = find_contamination(docs, benchmark, window).where("size(spans) > 0")
-    contaminated = Scratch(docs.sparkSession, "contaminated").save(found.select("digest").distinct())
+    """The rows of ``docs``, unchanged and with all their columns, in which ``find_contamination`` finds nothing."""
+    scratch = Scratch(docs.sparkSession, "contamination", release_shuffles=True)
+    item_windows, windows = _index(benchmark, window, scratch)
+    probed, matches = _search(docs, windows, window, scratch)
+    contaminated = scratch.save(matches.select("digest").distinct())
+    scratch.discard(item_windows, windows, probed, matches)
     documents = enveloped(docs).withColumn("digest", F.expr(DIGEST))
     return documents.join(contaminated, "digest", "left_anti").select("document.*")
 
@@ -91,6 +86,32 @@ def winnow(hashes: np.ndarray, size: int) -> np.ndarray:
     return grams[window_minima(grams, size - gram_size + 1)].view(np.int64)
 
 
+def _index(benchmark: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The windows of every item, and each distinct window with a 128-bit digest of its ``item_set``."""
+    items = benchmark.where("text IS NOT NULL").selectExpr("item_id", "CAST(CAST(text AS STRING) AS BINARY) AS text")
+    schema = f"item_id {dict(items.dtypes)['item_id']}, size INT, fingerprint BIGINT, words BINARY"
+    item_windows = scratch.save(map_batches(items, partial(_item_windows, window), schema).distinct())
+    halves = (f"bit_xor(bigint(conv(substr(md5(string(item_id)), {start}, 16), 16, -10)))" for start in (1, 17))
+    item_set = f"unhex(md5(concat_ws(' ', {', '.join(halves)}))) AS item_set"
+    return item_windows, scratch.save(item_windows.groupBy(*_WINDOW, "size").agg(F.expr(item_set)))
+
+
+def _search(docs: DataFrame, windows: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``digest`` and ``n_words``, and each place at which a distinct text has one of the ``windows``."""
+    count, sizes = windows.agg(*exprs("count(*)", "collect_set(size)")).first()
+    probe = per_text(
+        partial(_candidates, _bitmap(windows, count), sizes or [window]),
+        "n_words BIGINT, candidates ARRAY<STRUCT<start: INT, fingerprint: BIGINT, words: BINARY>>",
+    )
+    probed = scratch.save(
+        enveloped(docs)
+        .select("doc_id", F.expr(DIGEST).alias("digest"), probe(F.expr(BYTES)).alias("found"))
+        .select("doc_id", "digest", "found.*")
+    )
+    matches = probed.selectExpr("digest", "inline(candidates)").distinct().join(windows, _WINDOW)
+    return probed, scratch.save(matches.selectExpr("digest", "item_set", "start", "start + size AS stop"))
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words([text.lower() for text in texts.to_pylist()], _WORD_BYTES).single_spaced()
 
@@ -106,11 +127,11 @@ def _item_windows(window: int, items: pa.RecordBatch) -> Iterator[Columns]:
             yield [item_ids, np.full(len(firsts), size), winnow(hashes, size)[firsts], words.phrases(firsts, size)]
 
 
-def _bitmap(item_windows: DataFrame, count: int) -> np.ndarray:
+def _bitmap(windows: DataFrame, count: int) -> np.ndarray:
     """A set bit for each fingerprint, addressed by its low bits."""
     bitmap = np.zeros(1 << min(count.bit_length() + _SPARSENESS, _MAX_ADDRESS_BITS) - 6, np.int64)
     filled = (
-        item_windows.groupBy(F.expr(f"shiftright(fingerprint, 6) & {len(bitmap) - 1} AS slot"))
+        windows.groupBy(F.expr(f"shiftright(fingerprint, 6) & {len(bitmap) - 1} AS slot"))
         .agg(F.expr("bit_or(shiftleft(1L, CAST(fingerprint & 63 AS INT))) AS bits"))
     )
     slots, bits = numbers(filled.toArrow(), "slot", "bits")

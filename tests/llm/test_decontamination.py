@@ -7,6 +7,7 @@ import pytest
 
 from ledgerloom.llm import decontamination
 from ledgerloom.llm.decontamination import drop_contaminated, find_contamination, winnow
+from ledgerloom.plans.scratch import Scratch
 from tests.llm import brute_force
 from tests.llm.support import assert_same, documents, prose, tangled_corpus
 from tests.support import as_tuples, frame
@@ -46,6 +47,20 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark):
     check(spark, [(1, text)], [(1, text[-90:])])
 
 
+def test_a_preamble_that_all_share_is_not_stored_per_pair_of_document_and_item(spark, monkeypatch):
+    sizes, save = [], Scratch.save
+
+    def measured(*arguments, **options):
+        saved = save(*arguments, **options)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", measured)
+    preamble = prose(random.Random(4), 30)
+    check(spark, *([(number, f"{preamble} {kind}{number}") for number in range(200)] for kind in ("document", "item")))
+    assert max(sizes) == 200 * 22
+
+
 def test_far_fewer_fingerprints_than_windows():
     hashes = np.random.default_rng(1).integers(0, 2**64, 10_000, np.uint64)
     assert len(set(winnow(hashes, 10).tolist())) < 3100
