@@ -49,14 +49,24 @@ def chat_formatting(spark: SparkSession, data_dir: str, segment_turns: int = cha
     return chat.format_conversations(read_input(spark, data_dir, "conversations"), segment_turns=segment_turns)
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every conversation's turns and loss mask, as they read back from its formatted text."""
+    return chat.round_trip(read_input(spark, data_dir, "conversations"))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = repeats.MIN_LENGTH) -> DataFrame:
-    """What is left of each document without the long byte strings that occur twice in the corpus."""
+    """What is left of each document without the long byte strings that occur twice in the corpus.
+
+    ``removed_spans`` are byte ranges. Where a cut falls inside a character, ``kept_text`` has a replacement character.
+    """
     return repeats.repeated_spans(read_input(spark, data_dir, "documents"), min_length).selectExpr(
         "doc_id",
         "n_bytes",
         f"{SPANS_LENGTH} AS n_removed",
         "CAST(size(spans) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "spans AS removed_spans",
+        "make_valid_utf8(CAST(kept AS STRING)) AS kept_text",
     )
 
 

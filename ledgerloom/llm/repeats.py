@@ -8,9 +8,9 @@ Suffixes that have ``min_length`` bytes in common have the same anchor, so every
 2. Nor can a repeat begin in a bucket whose segments are all preceded by the same bytes.
 3. The other buckets get their suffixes, as far as a repeat can reach, and ``suffix_array`` finds the maximal ones.
 
-A bucket that is too large for one task, such as that of a passage in a third of all documents, is never gathered.
-Its suffixes are grouped by their first ``min_length`` bytes in an ordinary aggregation. That covers exactly the same
-bytes, but such a repeat is listed in overlapping parts instead of once at its full length.
+A *crowded* bucket, such as that of a passage in a third of all documents, is never gathered in one task. Its equal
+excerpts merge into counted *shapes*, Spark sorts their suffixes, and the same stack scan runs over blocks of that
+order. The intervals that cross blocks are put together from the blocks' summaries, so the repeats are the same.
 """
 
 import hashlib
@@ -26,10 +26,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import UP_TO_HERE, exprs, over
 from ledgerloom.llm.arrays import offsets_of, run_bounds, scramble, window_minima, xxh64
-from ledgerloom.llm.batches import PORTION_BYTES, Columns, map_batches, numbers, per_text, portions, text_portions, unnested
+from ledgerloom.llm.batches import (
+    PORTION_BYTES,
+    Columns,
+    map_batches,
+    nested,
+    numbers,
+    per_text,
+    portions,
+    text_portions,
+    unnested,
+)
 from ledgerloom.llm.corpus import BYTES, DIGEST, SPANS_OR_NONE, distinct_texts, enveloped, merge_spans
-from ledgerloom.llm.suffix_array import Piece, scan_bucket
+from ledgerloom.llm.suffix_array import DIVERSE, Piece, scan_block, scan_bucket
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.ranking import top_k
 from ledgerloom.plans.scratch import Scratch
 
 MIN_LENGTH = 400
@@ -38,6 +49,7 @@ BUCKET_BYTES = 32 << 20
 _SEGMENT_BYTES = 8 << 10
 _SUFFIXES_PER_STRIDE = 1 << 15
 _SPANS_PER_PORTION = 10_000
+_BLOCK_BYTES = 4 << 20
 
 
 def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -46,20 +58,27 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     A byte of the UTF-8 text is repeated if it lies in ``min_length`` bytes that also start anywhere else, in the same
     text or another. All occurrences go, the first too, and a cut may fall inside a character. Texts of any length
     are searched whole, and a null text is empty. Ids play no part: repeated rows are repeats of each other, and
-    a row without an id is like any other. An empty table gives no rows. ``bucket_bytes`` bounds the memory of a task
-    and never changes the result.
+    a row without an id is like any other. Other columns are only handed back, whatever their names. An empty table
+    gives no rows. ``bucket_bytes`` bounds the memory of a task and never changes the result.
+
+    Only the covered bytes matter here, so a repeat is taken to begin anew at each segment of a crowded bucket. That
+    keeps the work linear where whole repeats would nest quadratically, as in a text of one repeated letter.
     """
     scratch = Scratch(docs.sparkSession, "repeats", release_shuffles=True)
     documents = enveloped(docs)
     texts = scratch.save(distinct_texts(documents))
-    excerpts = _excerpts(texts, min_length, bucket_bytes, scratch)
+    excerpts = _excerpts(texts, min_length, bucket_bytes, scratch, whole=False)
 
     scanned = map_batches(_buckets(excerpts), partial(_covered, min_length), "text_id BIGINT, start INT, stop INT")
-    crowded = _crowded(excerpts, min_length)
+    crowded = _crowded(excerpts)
     # A segment is shorter than a repeat, so what its suffixes cover is contiguous, through all its repetitions too.
-    extents = _shared_prefixes(crowded, min_length).groupBy("shape").agg(*exprs("min(shift) AS low", "max(shift) AS high"))
+    extents = (
+        _crowded_repeats(crowded, min_length, scratch)
+        .groupBy("shape")
+        .agg(*exprs("min(shift) AS low", "max(shift + length) AS high"))
+    )
     counted = lookup(crowded, extents, ["shape"]).selectExpr(
-        "text_id", "start + low AS start", f"start + (times - 1) * suffixes + high + {min_length} AS stop"
+        "text_id", "start + low AS start", "start + (times - 1) * suffixes + high AS stop"
     )
     spans = scratch.save(texts.join(merge_spans(scanned.union(counted), "text_id"), "text_id").select("digest", "spans"))
     scratch.discard(texts, excerpts)
@@ -78,23 +97,28 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     """Every occurrence of every maximal repeat: ``repeat_id`` (the MD5 of its bytes), ``length``, ``doc_id`` and ``start``.
 
     A maximal repeat has at least ``min_length`` bytes and cannot be extended in either direction without losing an
-    occurrence. One that runs through a bucket of over ``bucket_bytes`` is listed in overlapping parts. Odd rows are
-    treated as in ``repeated_spans``, which is the function to use if only the covered bytes matter: among many near
-    copies, repeats nest, and their occurrences far outnumber the documents.
+    occurrence. ``bucket_bytes`` never changes the result. Odd rows and other columns are treated as in
+    ``repeated_spans``, which is the function to use if only the covered bytes matter: among many near copies, repeats
+    nest, and their occurrences far outnumber the documents.
     """
     scratch = Scratch(docs.sparkSession, "repeats", release_shuffles=True)
     documents = enveloped(docs)
     texts = scratch.save(distinct_texts(documents))
-    excerpts = _excerpts(texts, min_length, bucket_bytes, scratch)
+    excerpts = _excerpts(texts, min_length, bucket_bytes, scratch, whole=True)
 
     scanned = map_batches(
         _buckets(excerpts), partial(_occurrences, min_length), "repeat_id STRING, length INT, text_id BIGINT, start INT"
     )
-    crowded = _crowded(excerpts, min_length)
+    crowded = _crowded(excerpts)
+    per_shape = (
+        _crowded_repeats(crowded, min_length, scratch)
+        .groupBy("shape")
+        .agg(F.expr("collect_set(struct(lower(hex(md5)) AS repeat_id, length, shift)) AS repeats"))
+    )
     counted = (
-        crowded.join(_shared_prefixes(crowded, min_length), "shape")
-        .selectExpr("*", "explode(sequence(0, times - 1)) AS repetition")
-        .selectExpr("lower(hex(prefix))", f"{min_length}", "text_id", "start + repetition * suffixes + shift")
+        lookup(crowded, per_shape, ["shape"])
+        .selectExpr("text_id", "start", "inline(repeats)")
+        .selectExpr("repeat_id", "length", "text_id", "start + shift")
     )
     return (
         scanned.union(counted)
@@ -104,8 +128,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     )
 
 
-def _excerpts(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scratch) -> DataFrame:
-    """The segments in which a repeat may begin, and all those of crowded buckets, with their bytes."""
+def _excerpts(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scratch, whole: bool) -> DataFrame:
+    """The segments in which a repeat may begin, with their bytes. Unless repeats are ``whole``, it may in any crowded one."""
     if min_length < 1:
         raise ValueError("a repeat needs at least one byte")
     bodies = texts.selectExpr("text_id", "copies > 1 AS copied", "text")
@@ -126,21 +150,21 @@ def _excerpts(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scr
     shared = scratch.save(segments.join(buckets, "bucket"))
     scratch.discard(segments, buckets)
 
+    stretches = scratch.save(_stretches(shared if whole else shared.where("NOT crowded"), min_length))
+    depths = scratch.save(_depths(stretches))
+    columns = ["bucket", "crowded", "text_id", "start", "suffixes", "lead"]
+    branching = stretches.join(depths, "bucket").selectExpr(*columns, "opens", "lead + least(reach, depth) AS length")
+    if not whole:
+        branching = branching.union(shared.where("crowded").selectExpr(*columns, "true", f"suffixes + {min_length - 1}"))
+
     # A text that repeats itself has many overlapping segments in one bucket. They share one excerpt of it.
+    first, segment = "if(opens, start, start - 1)", "struct(start, suffixes, lead, opens, length)"
     excerpts = (
-        _branching(shared.where("NOT crowded"), min_length)
+        branching.where("NOT crowded")
         .groupBy("bucket", "crowded", "text_id")
-        .agg(
-            *exprs(
-                "min(if(opens, start, start - 1)) AS start",
-                "max(start + length) AS stop",
-                "collect_list(struct(start, suffixes, lead, opens, length)) AS segments",
-            )
-        )
-    )
-    crowded = shared.where("crowded").selectExpr(
-        "bucket", "crowded", "text_id", "start", f"start + suffixes + {min_length - 1}", "NULL"
+        .agg(*exprs(f"min({first}) AS start", "max(start + length) AS stop", f"collect_list({segment}) AS segments"))
     )
+    crowded = branching.where("crowded").selectExpr(*columns[:3], first, "start + length", f"array({segment})")
     wanted = (
         excerpts.union(crowded)
         .groupBy("text_id")
@@ -148,15 +172,15 @@ def _excerpts(texts: DataFrame, min_length: int, bucket_bytes: int, scratch: Scr
     )
     schema = f"""copied BOOLEAN, text_id BIGINT, bucket BIGINT, crowded BOOLEAN,
         segments {dict(excerpts.dtypes)['segments']}, times INT, start INT, data BINARY"""
-    sliced = map_batches(bodies.join(wanted, "text_id"), partial(_slices, min_length), schema)
-    return scratch.save(sliced, replacing=shared)
+    sliced = scratch.save(map_batches(bodies.join(wanted, "text_id"), partial(_slices, min_length, whole), schema))
+    scratch.discard(shared, stretches, depths)
+    return sliced
 
 
-def _branching(shared: DataFrame, min_length: int) -> DataFrame:
-    """The segments of buckets with two different left contexts, and the ``length`` of text that a repeat there can take.
+def _stretches(shared: DataFrame, min_length: int) -> DataFrame:
+    """Add how far from its anchor a repeat in each segment can ``reach``, and whether the segment ``opens`` a stretch.
 
-    A repeat stays within a stretch of adjacent shared segments, and the segment that ``opens`` a stretch has a context
-    of its own. A maximal repeat occurs in two contexts, so it ends where the second farthest-reaching one does.
+    A repeat stays within a stretch of adjacent shared segments, and the first of those has a context of its own.
     """
     backwards = over(["text_id"], "start DESC")
     stretch_end = f"min(if(closes, start + suffixes, NULL)) {over(['text_id'], 'start DESC', UP_TO_HERE)}"
@@ -168,10 +192,20 @@ def _branching(shared: DataFrame, min_length: int) -> DataFrame:
         )
         .withColumn("context", F.expr("if(opens, xxhash64(text_id, start), context)"))
         .selectExpr("*", f"{stretch_end} + {min_length - 1} - start - lead AS reach")
-        .selectExpr("*", f"max_by(context, reach) {over(['bucket'])} AS farthest")
-        .selectExpr("*", f"max(if(context != farthest OR opens AND copied, reach, NULL)) {over(['bucket'])} AS depth")
-        .where("depth IS NOT NULL")
-        .selectExpr("*", "lead + least(reach, depth) AS length")
+    )
+
+
+def _depths(stretches: DataFrame) -> DataFrame:
+    """The buckets with two left contexts, and the ``depth`` from the anchor at which any maximal repeat there ends.
+
+    A maximal repeat occurs in two contexts, so it ends where the second farthest-reaching one does.
+    """
+    contexts = stretches.groupBy("bucket", "context").agg(*exprs("max(reach) AS reach", "any(opens AND copied) AS twice"))
+    return (
+        top_k(contexts, ["bucket"], "reach DESC", 2)
+        .where("rank = 2 OR twice")
+        .groupBy("bucket")
+        .agg(F.expr("max(reach) AS depth"))
     )
 
 
@@ -180,20 +214,66 @@ def _buckets(excerpts: DataFrame) -> DataFrame:
     return excerpts.where("NOT crowded").groupBy("bucket").agg(members).select("members")
 
 
-def _crowded(excerpts: DataFrame, min_length: int) -> DataFrame:
-    return excerpts.where("crowded").selectExpr("*", "unhex(md5(data)) AS shape", f"length(data) - {min_length - 1} AS suffixes")
+def _crowded(excerpts: DataFrame) -> DataFrame:
+    """The excerpts of crowded buckets, whose suffixes begin after the ``skipped`` byte of context, if there is one."""
+    return (
+        excerpts.where("crowded")
+        .selectExpr("*", "segments[0].suffixes AS suffixes", "if(segments[0].opens, 0, 1) AS skipped")
+        .selectExpr("*", "unhex(md5(binary(concat_ws(' ', skipped, suffixes, '')) || data)) AS shape")
+    )
 
 
-def _shared_prefixes(crowded: DataFrame, min_length: int) -> DataFrame:
-    """The suffixes, ``shift`` bytes into an excerpt of each ``shape``, whose first bytes have the same digest as another's."""
+def _crowded_repeats(crowded: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
+    """Every maximal repeat in the crowded buckets, by ``md5`` and ``length``, at each ``shift`` into each ``shape``."""
+    shapes = crowded.groupBy("shape", "skipped", "suffixes").agg(
+        *exprs("first(data) AS data", "sum(if(copied, 2, 1) * times) AS members")
+    )
     suffixes = (
-        crowded.groupBy("shape")
-        .agg(*exprs("first(data) AS data", "sum(if(copied, 2, 1) * times) AS members"))
-        .selectExpr("*", f"explode(sequence(0, length(data) - {min_length})) AS shift")
-        .selectExpr("shape", "shift", "members", f"unhex(md5(substring(data, shift + 1, {min_length}))) AS prefix")
+        shapes.selectExpr("*", "explode(sequence(skipped, skipped + suffixes - 1)) AS shift")
+        .where(f"shift + {min_length} <= length(data)")
+        .selectExpr("*", "if(shift = 0, NULL, int(conv(hex(substring(data, shift, 1)), 16, 10))) AS before")
+        .selectExpr("*", f"xxhash64(substring(data, shift + 1, {min_length})) AS subtree")
+    )
+    # As with whole buckets, a subtree whose suffixes all follow the same byte need not be sorted.
+    diverse = scratch.save(
+        suffixes.groupBy("subtree")
+        .agg(F.expr("sum(members) > 1 AND (any(before IS NULL) OR min(before) != max(before)) AS is_diverse"))
+        .where("is_diverse")
+    )
+    # A shape with several members is there twice, as it repeats itself.
+    entries = scratch.save(
+        suffixes.select("shape", "shift", "before", "subtree")
+        .join(diverse, "subtree", "left_semi")
+        .join(shapes, "shape")
+        .selectExpr("*", "explode(sequence(1, least(members, 2)))")
+        .selectExpr("substring(data, shift + 1) AS suffix", "before", "shape", "shift"),
+        replacing=diverse,
+    )
+    ordered = entries.repartitionByRange("suffix", "shape").sortWithinPartitions("suffix")
+    schema = """entries ARRAY<STRUCT<shape: BINARY, shift: INT>>,
+        intervals ARRAY<STRUCT<md5: BINARY, length: INT, low: INT, high: INT, left: INT, right: INT>>"""
+    scanned = map_batches(ordered, partial(_blocks, min_length), schema)
+    blocks = scratch.save(scanned.withColumn("block", F.monotonically_increasing_id()), replacing=entries)
+
+    intervals = blocks.selectExpr("block", "inline(intervals)")
+    varies = " AND ".join(f"(min({side}) = {DIVERSE} OR min({side}) != max({side}))" for side in ("left", "right"))
+    maximal = intervals.groupBy("md5").agg(F.expr(f"sum(high - low) > 1 AND {varies} AS is_maximal")).where("is_maximal")
+    confirmed = (
+        lookup(intervals, maximal, ["md5"], "left_semi")
+        .groupBy("block")
+        .agg(F.expr("collect_list(struct(md5, length, low, high)) AS confirmed"))
     )
-    repeated = suffixes.groupBy("prefix").agg(F.sum("members").alias("members")).where("members > 1").select("prefix")
-    return lookup(suffixes, repeated, ["prefix"], "left_semi")
+    return (
+        blocks.join(confirmed, "block")
+        .selectExpr("entries", "inline(confirmed)")
+        .selectExpr("md5", "length", "inline(slice(entries, low + 1, high - low))")
+    )
+
+
+def _blocks(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    for block in (batch[rows] for rows in text_portions(batch["suffix"], _BLOCK_BYTES)):
+        intervals = list(scan_block(block["suffix"].to_pylist(), block["before"].to_pylist(), min_length))
+        yield [nested([len(block)], shape=block["shape"], shift=block["shift"]), [intervals]]
 
 
 def _anchor_changes(data: bytes, choices: int, gram_bytes: int) -> np.ndarray:
@@ -238,8 +318,11 @@ def _segments(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
         ]
 
 
-def _slices(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Cut the ``wanted`` excerpts out of each text. A crowded segment that comes several ``times`` in a row is one."""
+def _slices(min_length: int, whole: bool, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Cut the ``wanted`` excerpts out of each text.
+
+    Unless repeats are ``whole``, a crowded segment that comes several ``times`` in a row is one.
+    """
     for part in (batch[rows] for rows in text_portions(batch["text"], 4 * PORTION_BYTES)):
         texts = part["text"].to_pylist()
         all_owners = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
@@ -248,7 +331,7 @@ def _slices(min_length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
             owners, wanted = all_owners[rows], all_wanted[rows]
             starts, stops, crowded = numbers(wanted, "start", "stop", "crowded")
             data = pa.array(texts[row][start:stop] for row, start, stop in np.stack([owners, starts, stops], 1).tolist())
-            adjacent = (owners[1:] == owners[:-1]) & (starts[1:] == stops[:-1] - min_length + 1)
+            adjacent = (owners[1:] == owners[:-1]) & (starts[1:] == stops[:-1] - min_length + 1) & (not whole)
             again = adjacent & crowded[1:] & crowded[:-1] & np.asarray(pc.equal(data[1:], data[:-1]))
             heads = np.flatnonzero(np.append(True, ~again))
             yield [

@@ -1,11 +1,15 @@
 """Maximal repeats from one bucket of a corpus's suffix array, by a stack scan of its common-prefix intervals."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+# In place of a byte: the occurrences of a string have different ones beside them, or one of them has none.
+DIVERSE = -1
+
 
 class Piece(NamedTuple):
     """The ``suffixes`` consecutive suffixes of a text that begin at ``start`` and belong to one bucket.
@@ -62,6 +66,36 @@ def maximal_intervals(lcp: Sequence[int], before: Sequence[int | None], shortest
                 last_change = high
 
 
+def scan_block(
+    suffixes: Sequence[bytes], before: Sequence[int | None], shortest: int
+) -> Iterator[tuple[bytes, int, int, int, int, int]]:
+    """Scan consecutive entries of a suffix array whose other entries lie in other blocks.
+
+    It gives ``(md5, length, low, high, left, right)`` for each string that may be a maximal repeat, where ``left`` and
+    ``right`` are the byte beside all its occurrences here, or ``DIVERSE``. An interval that touches neither end of the
+    block is whole, so the stack scan decides it. Any other is a prefix of the first or last suffix and may go on in
+    the next block, so those are all reported, for the blocks' findings to be added up.
+    """
+    size, lcp = len(suffixes), [common_prefix(*neighbours) for neighbours in pairwise(suffixes)]
+    for length, low, high in maximal_intervals(lcp, before, shortest):
+        if low > 0 and high < size:
+            yield hashlib.md5(suffixes[low][:length], usedforsecurity=False).digest(), length, low, high, DIVERSE, DIVERSE
+
+    preceding = np.array([DIVERSE if byte is None else byte for byte in before])
+    changes = np.cumsum(np.diff(preceding, prepend=preceding[0]) != 0)
+    for from_first, edge, inwards in ((True, suffixes[0], lcp), (False, suffixes[-1], lcp[::-1])):
+        lengths = np.arange(shortest, len(edge) + 1)
+        counts = np.searchsorted(-np.minimum.accumulate([len(edge), *inwards]), -lengths, side="right")
+        digest = hashlib.md5(edge[: shortest - 1], usedforsecurity=False)
+        for length, count in zip(lengths.tolist(), counts.tolist()):
+            digest.update(edge[length - 1 : length])
+            low, high = (0, count) if from_first else (size - count, size)
+            if from_first or low > 0:
+                left = int(preceding[low]) if changes[low] == changes[high - 1] else DIVERSE
+                least, greatest = (suffixes[rank][length : length + 1] for rank in (low, high - 1))
+                yield digest.digest(), length, low, high, left, least[0] if least and least == greatest else DIVERSE
+
+
 def scan_bucket(pieces: Sequence[Piece], shortest: int) -> Iterator[SuffixArray]:
     """Sort and scan the suffixes of a bucket.
 

@@ -12,9 +12,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerloom.catalog import statements
 from ledgerloom.llm import jobs
-from ledgerloom.llm.inputs import word_tokenizer
+from ledgerloom.llm.inputs import read_input, toxicity_model, word_tokenizer
+from ledgerloom.llm.toxicity import score_toxicity
 from tests.llm import brute_force
 from tests.llm.support import assert_same, documents, tangled_corpus
+from tests.llm.test_toxicity import ABUSIVE, HARMLESS
 from tests.support import as_tuples, assert_matches_sql, frame
 
 SQL = statements(["llm"])
@@ -54,7 +56,10 @@ def test_decontamination(spark, sample_dir, docs):
 
 def test_suffix_array_dedup(spark, sample_dir, docs):
     found = brute_force.repeated_bytes(docs, 400)
-    expected = [(doc_id, size, length(spans), len(spans), sha256(kept)) for doc_id, size, spans, kept in found]
+    expected = [
+        (doc_id, size, length(spans), len(spans), sha256(kept), spans, kept.decode(errors="replace"))
+        for doc_id, size, spans, kept in found
+    ]
     assert_same(jobs.suffix_array_dedup(spark, sample_dir), expected)
 
 
@@ -91,6 +96,14 @@ def test_toxicity_of_held_out_documents(spark, sample_dir):
     assert flagged[toxic].mean() >= 0.85 and flagged[~toxic].mean() <= 0.01
 
 
+def test_the_fitted_toxicity_model_still_tells_abuse_from_everyday_sentences(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    model = toxicity_model(read_input(spark, data_dir, "documents"), data_dir)
+    scored = score_toxicity(documents(spark, enumerate(ABUSIVE + HARMLESS)), model)
+    # These labels mark an insult as toxic even where it has no target, and the curve learns that.
+    assert_same(scored.where("score >= 0.5").select("document.text"), zip([*ABUSIVE, "That was a stupid bug."]))
+
+
 def packed_ids(spark, data_dir):
     packed = corpus_pipeline.run(spark, str(data_dir)).select("doc_id", "piece", "ids")
     pieces = sorted(as_tuples(packed), key=lambda row: row[1])

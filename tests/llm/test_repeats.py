@@ -5,10 +5,11 @@ import random
 
 import pytest
 
+from ledgerloom.llm import repeats
 from ledgerloom.llm.repeats import BUCKET_BYTES, maximal_repeats, repeated_spans
 from ledgerloom.llm.suffix_array import maximal_intervals
 from tests.llm import brute_force
-from tests.llm.support import assert_same, documents, prose, runs, tangled_corpus
+from tests.llm.support import assert_same, documents, prose, tangled_corpus
 from tests.support import as_tuples
 
 
@@ -33,8 +34,12 @@ def test_the_threshold_is_exact_and_no_match_crosses_documents(spark):
     check(spark, list(enumerate([*texts, "z" * 401, "y" * 400, long_text + long_text[70_000:70_500], "ab" * 9000])), 400)
 
 
-@pytest.mark.parametrize("alphabet, length", [("ab", 10), ("abc", 1)])
-def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark, alphabet, length):
+@pytest.mark.parametrize(
+    "alphabet, length, bucket_bytes",
+    [("ab", 10, BUCKET_BYTES), ("abc", 1, BUCKET_BYTES), ("ab", 10, 30_000), ("abc", 2, 0)],
+)
+def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark, monkeypatch, alphabet, length, bucket_bytes):
+    monkeypatch.setattr(repeats, "_BLOCK_BYTES", 5000)
     rng = random.Random(length)
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(70))) for _ in range(14)]
     docs = list(enumerate([*texts, texts[0], texts[1] + texts[2], texts[1][5:], "a" * 30, None]))
@@ -43,16 +48,14 @@ def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark, alphab
         for string, places in brute_force.maximal_repeats(docs, length).items()
         for place in places
     ]
-    assert_same(maximal_repeats(documents(spark, docs), length), expected)
+    assert_same(maximal_repeats(documents(spark, docs), length, bucket_bytes), expected)
 
 
-def test_crowded_repeats_are_listed_in_parts_that_cover_them(spark):
-    passage = prose(random.Random(2), 20)
-    docs = [(number, f"{number}{passage}{number}") for number in range(5)]
-    found = as_tuples(maximal_repeats(documents(spark, docs), 30, bucket_bytes=0))
-    covered = [start + step for _, length, doc_id, start in found if doc_id == 3 for step in range(length)]
-    assert runs(covered) == [{"start": 1, "stop": len(passage) + 1}]
-    assert len(found) == 5 * len({repeat_id for repeat_id, *_ in found})
+def test_a_passage_in_thousands_of_documents_is_one_maximal_repeat(spark):
+    passage = prose(random.Random(2), 120)[:600]
+    docs = [(number, f"{number:04d}{passage}{number:04d}") for number in range(5000)]
+    found = maximal_repeats(documents(spark, docs)).where("length <= 600")
+    assert sorted(as_tuples(found)) == [(hashlib.md5(passage.encode()).hexdigest(), 600, doc_id, 4) for doc_id, _ in docs]
 
 
 def test_the_scan_skips_intervals_that_extend_to_the_left():
