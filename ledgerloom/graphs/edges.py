@@ -6,6 +6,7 @@ from ledgerloom.onchain.flows import without_swaps
 from ledgerloom.onchain.keys import ZERO_ADDRESS
 
 NODE = ("address", "network")
+BETWEEN_HOLDERS = f"from_address != to_address AND '{ZERO_ADDRESS}' NOT IN (from_address, to_address)"
 
 
 def value_flows(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -13,5 +14,4 @@ def value_flows(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
 
     Mints and burns are left out, since the zero address would link everybody.
     """
-    between_holders = f"from_address != to_address AND '{ZERO_ADDRESS}' NOT IN (from_address, to_address)"
-    return without_swaps(transfers.where(f"amount_usd > 0 AND {between_holders}"), swaps)
+    return without_swaps(transfers.where(f"amount_usd > 0 AND {BETWEEN_HOLDERS}"), swaps)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.graphs import clusters, rank, tracing
+from ledgerloom.graphs import circles, clusters, rank, tracing
 from ledgerloom.graphs.edges import value_flows
 from ledgerloom.graphs.implied_prices import implied_prices
 from ledgerloom.sources.tables import read_table, read_tables
@@ -37,3 +37,11 @@ def fund_tracing(spark: SparkSession, data_dir: str, network: str | None = None)
 def implied_token_prices(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Derive daily USD prices for unpriced tokens from their swaps against priced ones."""
     return implied_prices(*read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network))
+
+
+def circular_transfers(
+    spark: SparkSession, data_dir: str, hours: int = circles.HOURS, network: str | None = None
+) -> DataFrame:
+    """Possible wash activity: transfers that bring a token back to its sender in two or three steps within a week."""
+    tables = read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network)
+    return circles.circular_transfers(*tables, hours)

@@ -34,9 +34,14 @@ def _by_transaction(rows: DataFrame, transactions: DataFrame, how: str) -> DataF
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def outside_swaps(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
+    """The transfers with a hash whose transaction contains no swap. A swap without a hash excludes nothing."""
+    return _by_transaction(transfers.where("tx_hash IS NOT NULL"), swap_transactions(swaps), "left_anti")
+
+
 def without_swaps(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
-    """The valued transfers whose transaction contains no swap. A swap without a hash excludes nothing."""
-    return _by_transaction(valued(transfers), swap_transactions(swaps), "left_anti")
+    """The valued transfers ``outside_swaps``."""
+    return outside_swaps(valued(transfers), swaps)
 
 
 def _swapping_networks(swaps: DataFrame) -> DataFrame:

@@ -3,37 +3,41 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import BEFORE_HERE, exprs, over
 from ledgerloom.functions.periods import Frequency
 from ledgerloom.operators.joins import lookup
 
 
-def next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, name: str) -> DataFrame:
+def next_event(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, name: str, stretch: str | None = None
+) -> DataFrame:
     """Add as ``name`` the first of the key's ``events`` that is strictly later than the row, or null.
 
-    Both tables have ``keys`` and the timestamp ``at``. Rows are never paired with events. The instants of a key are
-    searched an hour at a time, and only the first event of each hour meets those of the others.
+    Both tables have ``keys`` and the instant ``at``. Rows are never paired with events. The instants of a key are
+    searched a stretch at a time, and only the first event of each stretch meets those of the others. ``stretch`` must
+    not decrease with the instant, and is by default the hour of a timestamp.
     """
-    hour, event_time = [*keys, "_hour"], f"if(_is_event, {at}, NULL)"
+    part, event_time = [*keys, "_stretch"], f"if(_is_event, {at}, NULL)"
     instants = (
         rows.selectExpr(*keys, at, "false AS _is_event")
         .union(events.selectExpr(*keys, at, "true"))
         .groupBy(*keys, at)
         .agg(*exprs("any(_is_event) AS _is_event", "NOT every(_is_event) AS _is_asked"))
-        .withColumn("_hour", Frequency.HOUR.number(at))
+        .withColumn("_stretch", F.expr(stretch or Frequency.HOUR.number_sql(at)))
     )
-    in_later_hours = (
-        instants.groupBy(*hour)
+    in_later_stretches = (
+        instants.groupBy(*part)
         .agg(*exprs(f"min({event_time}) AS _first", "any(_is_asked) AS _is_asked"))
-        .selectExpr(*hour, "_is_asked", f"min(_first) {over(keys, '_hour DESC', BEFORE_HERE)} AS _beyond")
+        .selectExpr(*part, "_is_asked", f"min(_first) {over(keys, '_stretch DESC', BEFORE_HERE)} AS _beyond")
         .where("_is_asked")
         .drop("_is_asked")
     )
     answers = (
-        instants.selectExpr("*", f"min({event_time}) {over(hour, f'{at} DESC', BEFORE_HERE)} AS _within")
+        instants.selectExpr("*", f"min({event_time}) {over(part, f'{at} DESC', BEFORE_HERE)} AS _within")
         .where("_is_asked")
-        .transform(lookup, in_later_hours, hour)
+        .transform(lookup, in_later_stretches, part)
         .selectExpr(*keys, at, f"coalesce(_within, _beyond) AS {name}")
     )
     return lookup(rows, answers, [*keys, at])
