@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.parsing import plain_date
 from ledgerloom.functions.periods import Span, utc_day
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.tables import table_path
+from ledgerloom.sources.tables import table_files
 from ledgerloom.storage.tables import Table, TableStore
 
 LOADS_PER_COMMIT = 31
@@ -65,8 +65,7 @@ def landed_loads(store: TableStore, data_dir: str, name: str, arrived_at: str =
     its set of files has.
     """
     spark = store.spark
-    files = spark.read.load(table_path(spark, data_dir, name), format="binaryFile", recursiveFileLookup=True)
-    listing = files.selectExpr("path", _FILE)
+    listing = table_files(spark, data_dir, [name]).selectExpr("path", _FILE)
 
     def patterns(chosen: DataFrame) -> list[str]:
         """File names only, no more than Spark's own file index holds in memory."""

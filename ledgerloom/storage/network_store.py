@@ -134,4 +134,5 @@ class NetworkStore:
         except AnalysisException:
             if not self.spark.catalog.tableExists(table):
                 raise
+            self.spark.sql(f"DROP TABLE {draft}")
         return table
