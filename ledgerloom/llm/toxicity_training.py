@@ -93,9 +93,8 @@ def fit_toxicity_model(
         .agg(F.expr(f"min({VALID_TEXT}) AS text"))
     )
     scratch = Scratch(docs.sparkSession, "toxicity", release_shuffles=True)
-    examples = scratch.save(
-        across_cluster(texts, "text").groupBy("text").agg(*exprs("max(toxic) AS toxic", "min(doc_id) AS doc_id"))
-    )
+    distinct = texts.groupBy("text").agg(*exprs("max(toxic) AS toxic", "min(doc_id) AS doc_id"))
+    examples = scratch.save(across_cluster(distinct, "doc_id"))
     model = prior
     ids, toxic, evidence, n_words = _measure(examples, prior)
     if toxic.any() and not toxic.all():
