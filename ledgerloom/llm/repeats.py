@@ -50,6 +50,9 @@ _SEGMENT_BYTES = 8 << 10
 _SUFFIXES_PER_STRIDE = 1 << 15
 _SPANS_PER_PORTION = 10_000
 _BLOCK_BYTES = 4 << 20
+_BYTES_PER_SORT = 128 << 20
+# To divide an order, Spark's driver samples 300 keys per range. These keys are whole suffixes, so ranges are few.
+_MAX_RANGES = 1024
 
 
 def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -249,7 +252,9 @@ def _crowded_repeats(crowded: DataFrame, min_length: int, scratch: Scratch) -> D
         .selectExpr("substring(data, shift + 1) AS suffix", "before", "shape", "shift"),
         replacing=diverse,
     )
-    ordered = entries.repartitionByRange("suffix", "shape").sortWithinPartitions("suffix")
+    (size,) = entries.selectExpr("coalesce(sum(length(suffix)), 0)").first()
+    ranges = min(size // _BYTES_PER_SORT + 2, _MAX_RANGES)
+    ordered = entries.repartitionByRange(ranges, "suffix", "shape").sortWithinPartitions("suffix")
     schema = """entries ARRAY<STRUCT<shape: BINARY, shift: INT>>,
         intervals ARRAY<STRUCT<md5: BINARY, length: INT, low: INT, high: INT, left: INT, right: INT>>"""
     scanned = map_batches(ordered, partial(_blocks, min_length), schema)
