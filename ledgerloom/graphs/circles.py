@@ -69,7 +69,7 @@ def circular_transfers(
 
 
 def _places(edges: DataFrame, limit: int, busy_ratio: int, scratch: Scratch) -> DataFrame:
-    """The ``_PLACE`` of every edge in every cycle, with its ``first`` instant and whether its neighbours there are busy.
+    """The ``_PLACE`` of every edge in every cycle, with its ``first`` instant and whether its neighbours are busy.
 
     A triangle is looked for only from its address with the fewest edges, so the edges of a hub are never paired.
     """
@@ -90,8 +90,8 @@ def _places(edges: DataFrame, limit: int, busy_ratio: int, scratch: Scratch) ->
         .join(between("second", "third", "b"), ["second", "third", *CONTRACT])
         .selectExpr("array(a, b, c)")
     )
-    total = "own.size + next.size + previous.size"
-    busy = [f"length = 3 AND {arc}.size > {busy_ratio:d} * ({total} - {arc}.size)" for arc in ("own", "next", "previous")]
+    sides, total = ("own", "next", "previous"), "own.size + next.size + previous.size"
+    busy = [f"length = 3 AND {arc}.size > {busy_ratio:d} * ({total} - {arc}.size)" for arc in sides]
     return (
         pairs.selectExpr("array(a, b) AS cycle")
         .union(triangles)
@@ -116,8 +116,8 @@ def _starts(instants: DataFrame, places: DataFrame, scratch: Scratch) -> DataFra
 
 
 def _search(starts: DataFrame, instants: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
-    """For each start, the circle that begins there and is first to ``finish``, the one that ends there with the latest
-    ``origin``, and the shortest time ``around`` it. These stay open to later flows of the edge until the ``next`` one ahead.
+    """For each start: the earliest ``finish`` of a circle that begins there, the latest ``origin`` of one that ends
+    there, and the shortest time ``around`` it. They hold for later flows of the edge too, until the ``next`` one ahead.
     """
 
     def both_ways(rows: DataFrame) -> DataFrame:

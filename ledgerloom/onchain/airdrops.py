@@ -16,7 +16,7 @@ _RECIPIENT = (*CONTRACT, "address")
 
 
 def airdrop_payments(transfers: DataFrame, min_recipients: int = MIN_RECIPIENTS) -> DataFrame:
-    """Each recipient ``address`` of each airdrop, with the airdrop's ``dropped_at``, ``total_amount`` and ``recipients``.
+    """Each recipient ``address`` with its airdrop's ``dropped_at``, ``total_amount`` and ``recipients``.
 
     An airdrop is all that one sender, or a mint, pays in one token within one transaction, if that reaches at least
     ``min_recipients`` other addresses. A transfer that was loaded again, even with another USD value, counts once.
@@ -44,10 +44,10 @@ def airdrop_payments(transfers: DataFrame, min_recipients: int = MIN_RECIPIENTS)
 def airdrop_outcomes(
     transfers: DataFrame, swaps: DataFrame, min_recipients: int = MIN_RECIPIENTS, hours: int = HOURS_WATCHED
 ) -> DataFrame:
-    """For each airdrop, how many recipients ``sold`` the token within ``hours`` after it, only ``moved`` it, or ``held`` it.
+    """Per airdrop, how many recipients ``sold`` the token within ``hours``, only ``moved`` it, or ``held`` it.
 
-    ``new_recipients`` had never received the token before, and ``median_sale_seconds`` is the sellers' median wait until
-    their first sale. Each airdrop is judged alone, so one sale may count for several.
+    ``new_recipients`` had never received the token before, and ``median_sale_seconds`` is the sellers' median wait
+    until their first sale. Each airdrop is judged alone, so one sale may count for several.
     """
     paid = airdrop_payments(transfers, min_recipients)
     legs = "stack(2, 'send', from_address, 'receipt', to_address) AS (kind, address)"

@@ -15,7 +15,7 @@ CONFIDENCE_PERCENT = 95
 
 
 def price_moves(prices: DataFrame) -> DataFrame:
-    """Each token's latest ``close``, and its ``moves``: the share that it lost on each day that follows another close."""
+    """Each token's latest ``close``, and its ``moves``: the share that it lost on each day that follows a close."""
     by_day = over(TOKEN, "period")
     return (
         closing_prices(prices, Frequency.DAY)
