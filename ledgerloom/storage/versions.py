@@ -49,7 +49,8 @@ class CommitLog:
 def new_version(spark: SparkSession, output_dir: str, recipe: dict | None = None) -> Iterator[str]:
     """Yield a new path under ``output_dir``, which becomes the current version if the block succeeds.
 
-    A ``recipe`` of JSON values is committed with it, and so is the extent of its files.
+    A ``recipe`` of JSON values is committed as it stands after the block, and so is the extent of the files. Under
+    ``builds_on`` it may name earlier versions that are still needed.
     """
     folder = Folder(spark, output_dir)
     log = CommitLog(folder)
@@ -95,9 +96,10 @@ def current_version(spark: SparkSession, output_dir: str) -> str:
 def stale_versions(spark: SparkSession, output_dir: str) -> list[str]:
     """The superseded and unfinished versions, for a retention job to remove while nothing is writing there."""
     folder = Folder(spark, output_dir)
-    current = CommitLog(folder).state.get("version")
+    state = CommitLog(folder).state
+    needed = {state.get("version"), *state.get("builds_on", [])}
     versions = [name for name in folder.names_in("") if re.fullmatch(r"v\d{6,}-[0-9a-f]{12}", name)]
-    return [folder.path_of(name) for name in versions if name != current]
+    return [folder.path_of(name) for name in versions if name not in needed]
 
 
 def publish(rows: DataFrame, output_dir: str, file_format: str = "parquet") -> str:
