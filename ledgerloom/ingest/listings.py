@@ -10,7 +10,7 @@ from ledgerloom.functions.expressions import UP_TO_HERE, over
 from ledgerloom.offchain.yields import last_listed
 from ledgerloom.sources.responses import RECORD_ORDER
 from ledgerloom.storage.merge import KeyedTable, upsert
-from ledgerloom.storage.tables import Table, TableStore, by_hash
+from ledgerloom.storage.tables import Table, TableStore
 
 _DESCRIPTION = ("project", "symbol", "stablecoin")
 _DESCRIPTION_SCHEMA = "project string, symbol string, stablecoin boolean"
@@ -22,8 +22,11 @@ DAILY_RECORDS = KeyedTable(
     key=("pool", "day"),
     precedence="fetched_at DESC, response_id DESC, position DESC",
 )
+# Versions lie under the day on which they ended, and the open ones after all others.
 HISTORY = Table(
-    "history", f"pool string, valid_from date, valid_to date, {_DESCRIPTION_SCHEMA}, days_seen bigint", by_hash("pool")
+    "history",
+    f"pool string, valid_from date, valid_to date, {_DESCRIPTION_SCHEMA}, days_seen bigint",
+    lambda: F.expr(f"coalesce(valid_to, DATE '{date.max}')"),
 )
 
 
@@ -31,7 +34,8 @@ def merge_listings(store: TableStore, responses: DataFrame, days: Sequence[date]
     """Fold the listings of some days into the history.
 
     A late listing can split a version, which only the daily records can tell. So the history is cut back to the
-    first of ``days`` and extended by the records from then on. Earlier records are never read.
+    first of ``days`` and extended by the records from then on. Earlier records, and the versions that ended
+    before that day, are neither read nor written.
     """
     first = str(min(days))
 
@@ -43,13 +47,16 @@ def merge_listings(store: TableStore, responses: DataFrame, days: Sequence[date]
     if not touched:
         return
     withdrawn = "coalesce(array_size(filter(days, day -> valid_to IS NULL OR day < valid_to)), 0)"
+    # A store that was laid out in numbered hash buckets has versions of any day in each of them.
+    unsettled = [end for end in store.partitions(HISTORY) if end >= first or end.isdigit()]
     earlier = (
-        store.read(HISTORY)
+        store.read(HISTORY, unsettled)
         .where(f"valid_from < DATE '{first}'")
         .join(counted, "pool", "left")
         .selectExpr("pool", "valid_from", *_DESCRIPTION, f"days_seen - {withdrawn} AS days_seen")
     )
-    store.replace(HISTORY, _versions(earlier.union(recent_records().selectExpr("pool", "day", *_DESCRIPTION, "1L"))))
+    spells = earlier.union(recent_records().selectExpr("pool", "day", *_DESCRIPTION, "1L"))
+    store.replace(HISTORY, _versions(spells), [*unsettled, str(date.max)])
 
 
 def _versions(spells: DataFrame) -> DataFrame:
