@@ -27,7 +27,8 @@ def network_tables_load(
 
     The batch jobs over the chain tables accept ``store_dir`` as their data folder, and read only the networks, days
     and addresses that they need. With ``buckets``, transfers and swaps are dealt into that many files a day by their
-    transaction, so that leaving out swaps needs no shuffle and runs as that many tasks.
+    transaction, so that leaving out swaps needs no shuffle and runs as that many tasks. A later run adds the files that
+    have landed since.
     """
     store_dir = store_dir or scratch_path(spark, "networks")
     networks.store_by_network(spark, data_dir, store_dir, buckets=buckets, row_group_bytes=row_group_bytes)

@@ -1,6 +1,5 @@
 """Daily loads, and applying each of them to a store exactly once."""
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.parsing import plain_date
 from ledgerloom.functions.periods import Span, utc_day
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.tables import table_files
+from ledgerloom.sources.tables import literal_path, table_files
 from ledgerloom.storage.tables import Table, TableStore
 
 LOADS_PER_COMMIT = 31
@@ -69,7 +68,7 @@ def landed_loads(store: TableStore, data_dir: str, name: str, arrived_at: str =
 
     def patterns(chosen: DataFrame) -> list[str]:
         """File names only, no more than Spark's own file index holds in memory."""
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in set(chosen.select("path").collect())]
+        return [literal_path(path) for (path,) in set(chosen.select("path").collect())]
 
     def read(paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(SCHEMAS[name]).parquet(*paths)

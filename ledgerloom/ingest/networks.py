@@ -1,20 +1,25 @@
 """Loading the chain tables into a store by network and day, and accounting for what it holds."""
 
+import logging
+import posixpath
 from collections.abc import Collection, Mapping
 from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.functions.periods import utc_day
+from ledgerloom.ingest.increments import Files, files_by_part, next_increment
 from ledgerloom.ingest.loads import loaded_late
 from ledgerloom.plans.concurrency import side_by_side
 from ledgerloom.sources.schemas import CHAIN_TABLES
-from ledgerloom.sources.tables import read_checked_table, read_table, table_files
+from ledgerloom.sources.tables import read_modified, read_table, table_files
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.network_store import LAYOUTS, NetworkStore
 from ledgerloom.storage.parquet import ROW_GROUP_BYTES
-from ledgerloom.storage.versions import content_digest, publish_if_changed
+from ledgerloom.storage.versions import CommitLog, new_version
 
 
 def store_by_network(
@@ -25,21 +30,40 @@ def store_by_network(
     buckets: int = 0,
     row_group_bytes: int = ROW_GROUP_BYTES,
 ) -> None:
-    """Replace the store with tables of ``data_dir``, all at once, in the layout of ``NetworkStore``.
+    """Make the store hold exactly these tables of ``data_dir``, in the layout of ``NetworkStore`` and in one commit.
 
-    Nothing is written if the store was made from the very same files with the same options.
+    New files become a further part of their table, which now and then takes in the small parts before it. A part is
+    also written again if its input files or its own have changed, and everything is if the options have. Without any
+    change, nothing is written.
     """
     if buckets < 0:
         raise ValueError("the number of buckets cannot be negative")
-    tables = {name: read_checked_table(spark, data_dir, name) for name in names}
-
-    def write(path: str) -> None:
+    folder, options = Folder(spark, store_dir), {"buckets": buckets, "row_group_bytes": row_group_bytes}
+    state = CommitLog(folder).state
+    committed = state.get("parts", {}) if options.items() <= state.items() else {}
+    parts = {name: _intact(folder, name, committed.get(name, [])) for name in names}
+    stored = {name: [Files(*part["files"]) for part in parts[name]] for name in names}
+    # Files are listed before they are read, so that one which lands in between is never taken for stored.
+    found = files_by_part({name: table_files(spark, data_dir, [name]) for name in names}, stored)
+    increments = {name: due for name in names if (due := next_increment(stored[name], found[name]))}
+    if not increments and parts == committed:
+        logging.getLogger(__name__).info("%s is up to date", store_dir)
+        return
+    additions = {name: due for name, due in increments.items() if due.files is not None}
+    tables = {name: read_modified(spark, data_dir, name, due.after, due.files.newest) for name, due in additions.items()}
+    parts |= {name: parts[name][: due.kept] for name, due in increments.items()}
+    earlier = sorted({part["version"] for kept in parts.values() for part in kept})
+    with new_version(spark, store_dir, options | {"parts": parts, "builds_on": earlier}) as path:
         store = NetworkStore(spark, path, buckets)
         side_by_side(spark, [partial(store.write, name, rows, row_group_bytes) for name, rows in tables.items()])
+        version = posixpath.basename(path)
+        for name, due in additions.items():
+            parts[name].append({"version": version, "files": due.files, "extent": folder.extent_of(f"{version}/{name}")})
+
 
-    source = content_digest(table_files(spark, data_dir, names))
-    recipe = {"source": source, "tables": list(names), "buckets": buckets, "row_group_bytes": row_group_bytes}
-    publish_if_changed(spark, store_dir, recipe, write)
+def _intact(folder: Folder, name: str, parts: list[dict]) -> list[dict]:
+    """The parts of a table before the first whose own files have changed in number or size."""
+    return list(takewhile(lambda part: part["extent"] == folder.extent_of(f"{part['version']}/{name}"), parts))
 
 
 def read_network_tables(spark: SparkSession, store_dir: str, network: str | None = None) -> dict[str, DataFrame]:

@@ -4,10 +4,12 @@ The store that ``network_tables_load`` writes is a data folder too, and other ta
 network and the times that they need, and of a store they then open no other folders.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.periods import ALL_TIME, TimeRange
 from ledgerloom.operators.filters import on_network
@@ -25,22 +27,22 @@ def _path(data_dir: str, entry: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{entry}"
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table's files are."""
-    store = NetworkStore.holding(spark, data_dir, name)
-    return f"{store.path}/{name}" if store else _path(data_dir, f"{name}.parquet")
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where a table's files are: in one place, or in each of its parts in a store."""
+    parts = [f"{store.path}/{name}" for store in NetworkStore.holding(spark, data_dir, name)]
+    return parts or [_path(data_dir, f"{name}.parquet")]
 
 
 def table_files(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of every file of some tables. None of them is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reduce(DataFrame.union, (reader.load(table_path(spark, data_dir, name)).drop("content") for name in names))
+    return reduce(DataFrame.union, (reader.load(table_paths(spark, data_dir, name)).drop("content") for name in names))
 
 
 def read_with_folders(spark: SparkSession, data_dir: str, name: str, network: str | None = None) -> DataFrame:
     """A table with its declared schema and, if it is in a store, the columns by which ``pruning`` skips folders."""
-    if store := NetworkStore.holding(spark, data_dir, name):
-        return store.read(name, SCHEMAS[name], network)
+    if stores := NetworkStore.holding(spark, data_dir, name):
+        return reduce(DataFrame.union, (store.read(name, SCHEMAS[name], network) for store in stores))
     return on_network(spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, f"{name}.parquet")), network)
 
 
@@ -63,18 +65,52 @@ def read_tables(
     return [read_table(spark, data_dir, name, network, times) for name in names]
 
 
+def read_modified(spark: SparkSession, data_dir: str, name: str, after: int | None, through: int) -> DataFrame:
+    """The rows of the files modified ``after`` one epoch microsecond (None: at any time) ``through`` another.
+
+    No other file is opened. The columns are checked as in ``read_checked_table``, on one of these files.
+    """
+    if after is None:
+        read_checked_table(spark, data_dir, name)
+    else:
+        chosen = f"unix_micros(modificationTime) BETWEEN {after + 1} AND {through}"
+        for file in table_files(spark, data_dir, [name]).where(chosen).orderBy("modificationTime").take(1):
+            _check_columns(name, spark.read.parquet(literal_path(file.path)), _folder_columns(file.path))
+    modified = "_metadata.file_modification_time"
+    within = f"{modified} <= timestamp_micros({through})"
+    if after is not None:
+        within += f" AND {modified} > timestamp_micros({after})"
+    schema = StructType.fromDDL(SCHEMAS[name])
+    scans = (spark.read.schema(schema).parquet(path) for path in table_paths(spark, data_dir, name))
+    return reduce(DataFrame.union, (scan.where(within).select(schema.names) for scan in scans))
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, but a missing or wrongly typed column is an error at once. Extra columns are ignored."""
-    table = read_table(spark, data_dir, name)
-    found = dict(spark.read.parquet(table_path(spark, data_dir, name)).dtypes)
+    _check_columns(name, spark.read.parquet(table_paths(spark, data_dir, name)[0]))
+    return read_table(spark, data_dir, name)
+
+
+def literal_path(path: str) -> str:
+    """A listed path as Spark's readers need it, since they take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _folder_columns(path: str) -> list[str]:
+    """The columns that a file of a partitioned table takes from the names of its folders."""
+    return re.findall(r"/(\w+)=", path)
+
+
+def _check_columns(name: str, rows: DataFrame, exempt: Collection[str] = ()) -> None:
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    found = {column: declared.get(column) for column in exempt} | dict(rows.dtypes)
     problems = [
-        f"{column} should be {declared} but is {found.get(column, 'missing')}"
-        for column, declared in table.dtypes
-        if found.get(column) != declared
+        f"{column} should be {wanted} but is {found.get(column, 'missing')}"
+        for column, wanted in declared.items()
+        if found.get(column) != wanted
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

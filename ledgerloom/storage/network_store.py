@@ -4,6 +4,7 @@
 - Within a day, rows are ordered by the address that reports ask for, so that one token, pool or wallet lies in few
   row groups. Statistics, dictionaries and Bloom filters rule out the others.
 - Optionally, transfers and swaps are bucketed alike by transaction. Leaving out swaps then needs no shuffle.
+- A table may have parts in several versions of the store, all laid out alike, so that a load adds only what is new.
 """
 
 import hashlib
@@ -63,15 +64,17 @@ class NetworkStore:
     buckets: int = 0
 
     @classmethod
-    def holding(cls, spark: SparkSession, store_dir: str, name: str) -> "NetworkStore | None":
-        """The current version of ``store_dir``, if that is a store and has the table ``name``."""
+    def holding(cls, spark: SparkSession, store_dir: str, name: str) -> list["NetworkStore"]:
+        """The versions whose parts now make up the table ``name``; none unless ``store_dir`` is a store that has it."""
         if name not in LAYOUTS:
-            return None
+            return []
         folder = Folder(spark, store_dir)
         state = CommitLog(folder).state
-        if "version" not in state or name not in folder.names_in(state["version"]):
-            return None
-        return cls(spark, folder.path_of(state["version"]), state.get("buckets", 0))
+        if "parts" in state:
+            versions = [part["version"] for part in state["parts"].get(name, [])]
+        else:
+            versions = [state["version"]] if "version" in state and name in folder.names_in(state["version"]) else []
+        return [cls(spark, folder.path_of(version), state.get("buckets", 0)) for version in versions]
 
     def write(self, name: str, rows: DataFrame, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
         """Store ``rows`` unchanged. One range shuffle orders them, and divides even a busy token's day among tasks."""
@@ -94,7 +97,10 @@ class NetworkStore:
         schema = f"{columns}, chain string" + (", day date" if LAYOUTS[name].event_time else "")
         root = f"{self.path}/{name}"
         if self._is_bucketed(name):
-            rows = self.spark.table(self._declared(name, schema)).withMetadata("tx_hash", {_BUCKETED: True})
+            rows = self.spark.table(self._declared(name, schema))
+            # Marking a key also drops its table's name. Only then does a union of parts keep their buckets.
+            for key in BUCKET_KEY:
+                rows = rows.withMetadata(key, {_BUCKETED: True})
             if network is not None:
                 rows = rows.where(F.col("chain") == folder_name_of(network))
         elif network is None:

@@ -50,6 +50,15 @@ def configure(spark) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def own_catalog(spark) -> Iterator[None]:
+    """Drop the external tables that a module's bucketed stores declare, since all modules share the session."""
+    yield
+    for table in spark.catalog.listTables():
+        if table.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {table.name}")
+
+
 @pytest.fixture
 def plan_of(capsys, configure):
     """A function that gives the physical plan: the final one, if the DataFrame has been collected."""

@@ -57,7 +57,7 @@ def store(spark, awkward_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def bucketed(spark, awkward_dir, tmp_path_factory) -> str:
+def bucketed(spark, own_catalog, awkward_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("bucketed") / "o'clock store")
     store_by_network(spark, awkward_dir, folder, FEEDS, buckets=3)
     return folder
