@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.expressions import exprs
 from ledgerloom.llm.arrays import expand_ranges, offsets_of, xxh64
 from ledgerloom.llm.batches import Columns, map_batches, per_text, portions
 from ledgerloom.llm.corpus import BYTES, DIGEST, enveloped
@@ -63,24 +64,28 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, and a null id comes last. Between rows with the same id, the digest of the
     text decides, and then the content of the other columns.
+
+    The documents are joined only with the keys under which a row has to go. They are not shuffled if Spark finds
+    those few enough to broadcast, and otherwise once.
     """
-    keepers = Scratch(docs.sparkSession, "keepers").save(
-        _members(docs, shingle_words, max_distance, BUCKET_SIZE)
-        .groupBy("leader")
-        .agg(F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS best"))
-        .select("best.doc_id", "best.digest")
+    key = ["digest", "doc_id"]
+    members = _members(docs, shingle_words, max_distance, BUCKET_SIZE)
+    groups = members.groupBy("leader").agg(
+        *exprs("min(struct(doc_id IS NULL, doc_id, digest)) AS best", "count(*) AS size")
     )
-    # The text is known from the digest, so it need not be compared again.
-    other_columns = F.col("document").withField("text", F.lit("")).cast("string")
-    key = F.struct("digest", "doc_id").alias("key")
-    return (
-        enveloped(docs)
-        .withColumn("digest", F.expr(DIGEST))
-        .groupBy(key)
-        .agg(F.min_by("document", other_columns).alias("document"))
-        .join(keepers.select(key), "key", "left_semi")
-        .select("document.*")
+    contested = Scratch(docs.sparkSession, "duplicates").save(
+        lookup(members, groups.where("size > 1"), ["leader"])
+        .groupBy(*key, F.expr("doc_id <=> best.doc_id AND digest = best.digest AS stays"))
+        .count()
+        .where("NOT stays OR count > 1")
     )
+    rows = enveloped(docs).withColumn("digest", F.expr(DIGEST))
+    kept = lookup(rows, contested.select(key), key, "left_anti").select("document")
+    if not (repeated := contested.where("stays").select(key)).isEmpty():
+        # The text is known from the digest, so it need not be compared again.
+        first = F.min_by("document", F.col("document").withField("text", F.lit("")).cast("string")).alias("document")
+        kept = kept.union(lookup(rows, repeated, key, "left_semi").groupBy(key).agg(first).select("document"))
+    return kept.select("document.*")
 
 
 def fingerprints(shingle_words: int, texts: pa.Array) -> np.ndarray:

@@ -56,3 +56,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(3, "A  b c"), (3, "other"), (8, None), (None, "z")]
     assert_same(kept.where("document = 'document'").select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_kept_rows_do_not_depend_on_the_join(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = [(1, "a b c", "y"), (1, "a b c", "x"), (2, "a b c", "w"), (2, "a b c", "w"), (0, "z", None), (None, "z", "v")]
+    docs = frame(spark, "doc_id bigint, text string, stays string", [*rows, (None, "alone", "u")])
+    assert_same(drop_near_duplicates(docs), [(1, "a b c", "x"), (0, "z", None), (None, "alone", "u")])
+
+
+def test_documents_are_not_shuffled_to_drop_a_few(spark, plan_of):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('text ', id % 45) AS text")
+    kept = drop_near_duplicates(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(45))
+    assert "hashpartitioning" not in plan_of(kept)
