@@ -6,8 +6,9 @@
 3. The windows around shared symbols are verified by a 128-bit digest of their words, which also finds the first
    document that has each.
 
-Within a block, only the first document's occurrences of a symbol or window keep their shuffle key. The others are
-already known to be repeats and are salted, so that a passage found in a third of all documents is no hot key.
+Of all the occurrences of a symbol or window in a block of texts, a single row keeps the shuffle key. Those in later
+documents are already known to be repeats and are salted, and a text's own repeats of a window travel with its first.
+So neither a passage found in a third of all documents nor a line that fills whole texts is a hot key.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import over
-from ledgerloom.llm.arrays import expand_ranges, run_bounds, scramble
+from ledgerloom.llm.arrays import expand_ranges, offsets_of, run_bounds, scramble
 from ledgerloom.llm.batches import Columns, map_batches, nested, numbers, per_text, text_portions, unnested
 from ledgerloom.llm.corpus import BYTES, DIGEST, SPANS_TYPE, distinct_texts, enveloped, merge_spans
 from ledgerloom.llm.recompression import window_cores
@@ -52,7 +53,7 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, keep_spacing:
     texts = scratch.save(distinct_texts(documents.where("doc_id IS NOT NULL")))
 
     cores = map_batches(
-        texts.select("text_id", "first_id", "text"),
+        texts.select("text_id", "text"),
         partial(_cores, window),
         "core BIGINT, shared BOOLEAN, text_id BIGINT, start INT, stop INT",
     )
@@ -64,11 +65,12 @@ def earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, keep_spacing:
     windows = map_batches(
         texts.where("spans IS NOT NULL").select("text_id", "first_id", "text", "spans"),
         partial(_digests, window),
-        "high BIGINT, low BIGINT, repeated BOOLEAN, first_id BIGINT, text_id BIGINT, start INT",
+        "high BIGINT, low BIGINT, repeated BOOLEAN, first_id BIGINT, text_id BIGINT, start INT, again ARRAY<INT>",
     )
     verified = (
         windows.withColumn("repeated", F.expr(f"repeated OR min(first_id) {over(['high', 'low'])} < first_id"))
         .where("repeated")
+        .selectExpr("text_id", "explode(coalesce(array_prepend(again, start), array(start))) AS start")
         .selectExpr("text_id", "start", f"start + {window} AS stop")
     )
     verdicts = scratch.save(
@@ -113,9 +115,9 @@ def _cores(window: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     """A row for each run of windows that have the same core."""
     for block in _blocks(batch):
         cores, owners, starts, stops = np.hstack([_cores_in(window, block, rows) for rows in text_portions(block["text"])])
-        text_ids, doc_ids = (column[owners] for column in numbers(block, "text_id", "first_id"))
-        first, last = _extreme_ids(doc_ids, [cores], np.minimum, np.maximum)
-        yield [_salted(cores, doc_ids > first), first < last, text_ids, starts, stops]
+        (text_ids,), places = numbers(block, "text_id"), np.arange(len(cores))
+        first, last = _extreme_ids(places, [cores], np.minimum, np.maximum)
+        yield [_salted(cores, places > first), first < last, text_ids[owners], starts, stops]
 
 
 def _cores_in(window: int, block: pa.RecordBatch, rows: slice) -> np.ndarray:
@@ -131,12 +133,14 @@ def _cores_in(window: int, block: pa.RecordBatch, rows: slice) -> np.ndarray:
 
 
 def _digests(window: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """A row for each window that begins in one of a text's ``spans``."""
+    """A row for each distinct window that begins in one of a text's ``spans``, with where it starts ``again``."""
     for block in _blocks(batch):
         high, low, owners, starts = np.hstack([_digests_in(window, block, rows) for rows in text_portions(block["text"])])
+        is_first, again = _later_starts([high + owners, low, owners], starts)
+        high, low, owners, starts = (column[is_first] for column in (high, low, owners, starts))
         text_ids, doc_ids = (column[owners] for column in numbers(block, "text_id", "first_id"))
         repeated = doc_ids > _extreme_ids(doc_ids, [high, low], np.minimum)[0]
-        yield [_salted(high, repeated), low, repeated, doc_ids, text_ids, starts]
+        yield [_salted(high, repeated), low, repeated, doc_ids, text_ids, starts, again]
 
 
 def _digests_in(window: int, block: pa.RecordBatch, rows: slice) -> np.ndarray:
@@ -147,13 +151,24 @@ def _digests_in(window: int, block: pa.RecordBatch, rows: slice) -> np.ndarray:
     return np.vstack([np.frombuffer(digests, np.int64).reshape(-1, 2).T, rows.start + owners, starts])
 
 
-def _extreme_ids(doc_ids: np.ndarray, keys: list[np.ndarray], *extremes: np.ufunc) -> np.ndarray:
+def _later_starts(keys: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Which rows are the first with their keys, and for each of those the ``starts`` of the others, or null."""
+    places = np.arange(len(starts))
+    (firsts,) = _extreme_ids(places, keys, np.minimum)
+    is_first = firsts == places
+    later = places[~is_first][np.argsort(firsts[~is_first], kind="stable")]
+    counts = np.bincount(firsts[later], minlength=len(places))[is_first]
+    offsets, values = offsets_of(counts).astype(np.int32), starts[later].astype(np.int32)
+    return is_first, pa.ListArray.from_arrays(offsets, values, mask=pa.array(counts == 0))
+
+
+def _extreme_ids(ids: np.ndarray, keys: list[np.ndarray], *extremes: np.ufunc) -> np.ndarray:
     """For each row, the smallest or the largest id among the rows with its keys."""
     order = np.argsort(keys[0])
     bounds = run_bounds(*(key[order] for key in keys))
     results = np.empty((len(extremes), len(order)), np.int64)
     for result, extreme in zip(results, extremes):
-        result[order] = np.repeat(extreme.reduceat(doc_ids[order], bounds[:-1]), np.diff(bounds))
+        result[order] = np.repeat(extreme.reduceat(ids[order], bounds[:-1]), np.diff(bounds))
     return results
 
 

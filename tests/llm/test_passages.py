@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import scramble
-from ledgerloom.llm.passages import drop_earlier_passages, earlier_passages
+from ledgerloom.llm.passages import _cores, _digests, drop_earlier_passages, earlier_passages
 from ledgerloom.llm.recompression import levels, window_cores
 from tests.llm import brute_force
 from tests.llm.support import assert_same, documents, prose, tangled_corpus
@@ -54,6 +55,23 @@ def test_passages_are_found_across_the_blocks_of_a_batch(spark, monkeypatch):
     check(spark, tangled_corpus(7))
 
 
+def test_every_repeat_of_a_line_goes_when_another_block_has_it_first(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.llm.passages._BLOCK_BYTES", 1)
+    rng = random.Random(5)
+    line = prose(rng, 20)
+    texts = [" ".join(f"{line} {prose(rng, 3)}" for _ in range(40)) for _ in range(4)]
+    check(spark, [*enumerate(texts), (0, f"{line} x {line}"), (7, "la " * 5000), (8, "di " + "la " * 5000)])
+
+
+def test_a_line_that_fills_whole_texts_is_no_hot_key():
+    texts = [f"text{number} {'a b c ' * 1000}".encode() for number in range(5)]
+    spans = [[{"start": 0, "stop": 2989}]] * 5
+    block = pa.record_batch({"text_id": range(5), "first_id": range(5), "text": texts, "spans": spans})
+    for keyed_rows in (_cores, _digests):
+        ((keys, *_),) = keyed_rows(13, block)
+        assert np.unique(keys, return_counts=True)[1].max() == 1
+
+
 def test_empty_table(spark):
     check(spark, [])
 
