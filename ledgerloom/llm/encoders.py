@@ -31,29 +31,37 @@ class _ByValue:
         return pickle.loads, (self._payload,)
 
 
-class TextEncoder:
-    """Passes every text through the tokenizer, without truncation, padding or added special tokens."""
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+class Shareable:
+    """Something that is costly to load, and that keeps what it learns for as long as a worker lives."""
 
     def broadcast(self, context: SparkContext) -> Broadcast:
-        """This encoder, to be loaded once per worker process rather than once per task."""
+        """This object, to be loaded once per worker process rather than once per task."""
         return context.broadcast(_ByValue(self))
 
+
+class TextEncoder(Shareable):
+    """Passes every text through the tokenizer, without truncation, padding or added special tokens."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
     def token_ids(self, texts: pa.Array) -> Iterator[Encoded]:
         """Portions of ``texts``, each with all its ids and the offset of every text among those."""
         for rows in text_portions(texts, _PORTION_BYTES):
             lists = self._encode(texts[rows])
             yield rows, lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
 
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        return self._encode(texts).value_lengths().to_numpy()
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         # A task has one core, and each further thread would keep a cache of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         batches = (
-            self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
             for rows in text_portions(texts, _PORTION_BYTES)
         )
         return pa.chunked_array(([encoding.ids for encoding in batch] for batch in batches), _ID_LISTS).combine_chunks()

@@ -115,9 +115,20 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_input(spark, data_dir, "documents")).drop("document")
 
 
-def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
-    """The bytes and byte-level BPE tokens of every document, and whether it has more tokens than ``limit``."""
-    counted = count_tokens(read_input(spark, data_dir, "documents"), byte_tokenizer(tokenizer_dir))
+def token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 512,
+    tokenizer_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    word_level: bool = False,
+) -> DataFrame:
+    """The bytes and tokens of every document, and whether it has more tokens than ``limit``.
+
+    The vocabulary is the byte-level BPE of ``tokenizer_dir``, unless ``tokenizer_path`` names another file.
+    """
+    docs = read_input(spark, data_dir, "documents")
+    counted = count_tokens(docs, tokenizer_path or byte_tokenizer(tokenizer_dir), word_level=word_level)
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {limit:d} AS over_limit")
 
 

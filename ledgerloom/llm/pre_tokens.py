@@ -1,7 +1,8 @@
-"""The pre-tokens of byte-level BPE as positions in one buffer, and a compact table of their lengths in tokens.
+"""The pre-tokens of BPE as positions in one buffer, and a compact table of their lengths in tokens.
 
 BPE never merges across the pieces into which its pattern cuts a text: contractions, runs of letters, digits or other
 signs with the one space before them, and white space. So a text has as many tokens as its pre-tokens have together.
+Vocabularies without that pattern still never merge the end of a word with the space after it, and are cut there.
 """
 
 import sys
@@ -45,6 +46,16 @@ def joined(pieces: list[bytes]) -> PreTokens:
     return PreTokens(b"".join([*pieces, bytes(KEY_BYTES + 1)]), offsets_of([len(piece) for piece in pieces]))
 
 
+def split_before_spaces(texts: list[bytes]) -> tuple[PreTokens, np.ndarray]:
+    """Words with the plain spaces before them, and the number of each text's first, followed by their total."""
+    data, offsets = joined(texts)
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    opens = np.append(False, is_space[1:] & ~is_space[:-1])
+    opens[offsets] = True
+    edges = np.flatnonzero(opens)
+    return PreTokens(data, edges), np.searchsorted(edges, offsets)
+
+
 class Splitter:
     """Cuts many texts at once exactly where the tokenizer's pattern would.
 

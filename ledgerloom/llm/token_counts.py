@@ -9,6 +9,7 @@ Nothing is shuffled. Both tiers are bounded and hold only what the tokenizer sai
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, partial
@@ -20,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.llm.arrays import offsets_of
 from ledgerloom.llm.batches import Columns, map_partitions, per_text, text_portions
 from ledgerloom.llm.corpus import TEXT, VALID_TEXT, enveloped
-from ledgerloom.llm.encoders import TextEncoder
-from ledgerloom.llm.pre_tokens import KEY_BYTES, LengthTable, PreTokens, Splitter
+from ledgerloom.llm.encoders import Shareable, TextEncoder
+from ledgerloom.llm.pre_tokens import KEY_BYTES, LengthTable, PreTokens, Splitter, split_before_spaces
 
 # This many entries make a table of 4.25 MiB.
 TABLE_ENTRIES = 1 << 17
@@ -35,24 +37,27 @@ WARM_UP_BYTES = 32 << 20
 _WARM_UP_TASKS = 4
 _LONGEST_CACHED = 64
 _PRE_TOKENS_PER_PROBE = 1 << 16
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
+Split = tuple[PreTokens, np.ndarray, np.ndarray | int]
 
-class TokenCounter(TextEncoder):
-    """Counts the tokens of a byte-level BPE. Once broadcast, it lives as long as the worker, and so does its cache."""
 
-    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
-        super().__init__(path)
-        cutter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        is_byte_level = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
-        alters_text = self._tokenizer.normalizer or any(token.lstrip or token.rstrip or token.single_word for token in added)
-        if not is_byte_level or alters_text:
-            raise ValueError(f"{path} is not a byte-level tokenizer that leaves its input as it is")
-        specials = sorted((token.content.encode() for token in added), key=len, reverse=True)
-        self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
+class TwoTierCounter(Shareable, ABC):
+    """Counts tokens by pre-token. Once broadcast, it lives as long as the worker, and so does its cache."""
+
+    def __init__(self, cache_entries: int):
         self._cache: dict[str, int] = {}
         self._cache_entries = cache_entries
         self.table = LengthTable([], np.zeros(0))
 
+    @abstractmethod
+    def split(self, texts: pa.Array) -> Split:
+        """The pre-tokens, the bounds of each text among them, and its number of tokens outside them."""
+
+    @abstractmethod
+    def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of tokens that the tokenizer makes of each pre-token."""
+
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         pre_tokens, bounds, specials = self.split(texts)
@@ -66,21 +71,6 @@ class TokenCounter(TextEncoder):
             lengths[first : first + len(found)] = found
         return np.diff(offsets_of(lengths)[bounds]) + specials
 
-    def split(self, texts: pa.Array) -> tuple[PreTokens, np.ndarray, np.ndarray]:
-        """The pre-tokens around the special strings, the bounds of each text among them, and its number of those."""
-        parts = [self._special.split(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-        counts = np.array([len(own) for own in parts], np.int64)
-        pre_tokens, bounds = self._splitter.split([part for own in parts for part in own])
-        return pre_tokens, bounds[offsets_of(counts)], counts - 1
-
-    def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
-        """The number of tokens that the tokenizer makes of each pre-token."""
-        return self._encode(pre_tokens).value_lengths().to_numpy()
-
-    @cached_property
-    def _splitter(self) -> Splitter:
-        return Splitter()
-
     def _cached_lengths(self, distinct: pa.Array) -> np.ndarray:
         pre_tokens = distinct.to_numpy(zero_copy_only=False)
         lengths = np.array([self._cache.get(pre_token, 0) for pre_token in pre_tokens], np.int64)
@@ -93,25 +83,107 @@ class TokenCounter(TextEncoder):
         return lengths
 
 
+class TokenCounter(TwoTierCounter):
+    """For the ``tokenizers`` file of a byte-level BPE."""
+
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
+        super().__init__(cache_entries)
+        self._encoder = TextEncoder(path)
+        tokenizer = self._encoder.tokenizer
+        cutter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        is_byte_level = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
+        alters_text = tokenizer.normalizer or any(token.lstrip or token.rstrip or token.single_word for token in added)
+        if not is_byte_level or alters_text:
+            raise ValueError(f"{path} is not a byte-level tokenizer that leaves its input as it is")
+        specials = sorted((token.content.encode() for token in added), key=len, reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
+
+    def split(self, texts: pa.Array) -> Split:
+        """The pre-tokens around the special strings, each of which is one further token."""
+        parts = [self._special.split(text) for text in _as_bytes(texts)]
+        counts = np.array([len(own) for own in parts], np.int64)
+        pre_tokens, bounds = self._splitter.split([part for own in parts for part in own])
+        return pre_tokens, bounds[offsets_of(counts)], counts - 1
+
+    def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """Each pre-token is encoded as a text of its own."""
+        return self._encoder.lengths(pre_tokens)
+
+    @cached_property
+    def _splitter(self) -> Splitter:
+        return Splitter()
+
+
+class WordCounter(TwoTierCounter):
+    """For a ``tokenizers`` file that drops white space and treats each word on its own."""
+
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
+        super().__init__(cache_entries)
+        self._encoder = TextEncoder(path)
+        if self._encoder.lengths(pa.array([" "])).any():
+            raise ValueError(f"{path} does not drop white space")
+
+    def split(self, texts: pa.Array) -> Split:
+        """The words as they are written. Normalizing them and finding special strings is left to the tokenizer."""
+        return *split_before_spaces(_as_bytes(texts)), 0
+
+    def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """Each word is encoded as a text of its own."""
+        return self._encoder.lengths(pre_tokens)
+
+
+class PieceCounter(TwoTierCounter):
+    """For a SentencePiece BPE that puts a space before its input, and in whose pieces no space follows anything else."""
+
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
+        super().__init__(cache_entries)
+        self._model = SentencePieceProcessor(model_file=path)
+        ids = list(range(len(self._model)))
+        characters = f" {''.join(map(chr, range(1, 0xD800)))}  "
+        keeps_text = self._model.normalize(characters) == f" {characters}".replace(" ", _PIECE_SPACE)
+        # The scores of a BPE are the ranks of its merges, and those of other models log probabilities.
+        is_bpe = all(score.is_integer() for score in self._model.get_score(ids))
+        spans_words = any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._model.id_to_piece(ids))
+        if not (keeps_text and is_bpe) or spans_words:
+            raise ValueError(f"{path} is not a BPE over single words that only puts a space before its input")
+
+    def split(self, texts: pa.Array) -> Split:
+        """The words with their spaces as the model sees them: one more before a text, and its own sign for one."""
+        sign = _PIECE_SPACE.encode()
+        return *split_before_spaces([text and b" " + text.replace(sign, b" ") for text in _as_bytes(texts)]), 0
+
+    def encoded_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """Each word is encoded after a letter, so that the model puts no further space before it."""
+        lengths = [len(self._model.encode(f"a{word}")) for word in ["", *pre_tokens.to_pylist()]]
+        return np.array(lengths[1:], np.int64) - lengths[0]
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str,
     table_entries: int = TABLE_ENTRIES,
     cache_entries: int = CACHE_ENTRIES,
     warm_up_bytes: int = WARM_UP_BYTES,
+    word_level: bool = False,
 ) -> DataFrame:
     """For every row: ``doc_id``, the ``n_bytes`` and ``n_tokens`` of its text, and the ``document``.
 
-    ``tokenizer_path`` is the ``tokenizers`` file of a byte-level BPE; only the driver opens it. Texts of any length are
-    counted whole, without padding or added markers, and a special string inside one is one token. A null text is
-    empty, and bytes that are not UTF-8 are tokenized as replacement characters. Repeated rows and those without an
-    id each get their row, other columns are only handed back whatever their names, and an empty table gives no rows.
+    ``tokenizer_path`` is a SentencePiece ``.model`` or the ``tokenizers`` file of a byte-level BPE, or with ``word_level``
+    of one that treats each word on its own. Only the driver opens it, and one that cuts texts otherwise is refused.
+
+    Texts of any length are counted whole, without padding or added markers. A special string inside one is one token
+    for ``tokenizers`` and ordinary text for SentencePiece. A null text is empty, and bytes that are not UTF-8 are
+    tokenized as replacement characters. Repeated rows and those without an id each get their row, other columns are
+    only handed back whatever their names, and an empty table gives no rows.
 
     The table takes the ``table_entries`` most frequent pre-tokens of about ``warm_up_bytes`` of text, and a worker
     remembers ``cache_entries`` more. These three trade memory for speed and never change the result.
     """
     context, documents = docs.sparkSession.sparkContext, enveloped(docs)
-    counter = TokenCounter(tokenizer_path, cache_entries)
+    if tokenizer_path.endswith(".model"):
+        counter = PieceCounter(tokenizer_path, cache_entries)
+    else:
+        counter = (WordCounter if word_level else TokenCounter)(tokenizer_path, cache_entries)
     counter.table = _frequent_lengths(documents, counter, table_entries, warm_up_bytes)
     count = per_text(partial(_count, counter.broadcast(context)), "n_tokens BIGINT")
     return documents.withColumn("counted", count(F.expr(VALID_TEXT))).selectExpr(
@@ -119,14 +191,19 @@ def count_tokens(
     )
 
 
-def _frequent_lengths(documents: DataFrame, counter: TokenCounter, entries: int, warm_up_bytes: int) -> LengthTable:
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
+def _frequent_lengths(documents: DataFrame, counter: TwoTierCounter, entries: int, warm_up_bytes: int) -> LengthTable:
     """A few tasks each read into their own part of the table, and nominate at most ``entries`` pre-tokens."""
     shared = counter.broadcast(documents.sparkSession.sparkContext)
     nominate = partial(_nominate, shared, entries, warm_up_bytes // _WARM_UP_TASKS)
     texts = documents.selectExpr(f"{VALID_TEXT} AS text").coalesce(_WARM_UP_TASKS)
     nominees = map_partitions(texts, nominate, "pre_token STRING, tokens BIGINT, uses BIGINT").toArrow()
     shared.destroy()
-    totals = nominees.group_by(["pre_token", "tokens"]).aggregate([("uses", "sum")])
+    # The table marks a free slot by the length 0, which dropped white space has too.
+    totals = nominees.filter(pc.field("tokens") > 0).group_by(["pre_token", "tokens"]).aggregate([("uses", "sum")])
     chosen = totals.sort_by([("uses_sum", "descending")])[:entries]
     return LengthTable(chosen["pre_token"].cast(pa.binary()).to_pylist(), chosen["tokens"].to_numpy())
 

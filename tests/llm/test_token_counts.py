@@ -2,6 +2,7 @@
 
 import random
 import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import jobs
 from ledgerloom.llm.inputs import byte_tokenizer, word_tokenizer
 from ledgerloom.llm.pre_tokens import LengthTable, Splitter, joined
-from ledgerloom.llm.token_counts import TokenCounter, count_tokens
+from ledgerloom.llm.token_counts import PieceCounter, TokenCounter, WordCounter, count_tokens
 from tests.llm.support import assert_same, documents, prose, tangled_corpus
 
 PIECES = [*" \n\t\r\x0b\x1c\x85\xa0 　'!<\x00_aZéß語1²٣😀́", *"s t re ve m ll d S".split(), "  ", " '"]
+MARKS = ["▁", "<s>", "</s>", "<unk>", "<|endoftext|>", "<|StartOfText|>", "Σ", "İ", " " * 20]
 SPLITTER = Splitter()
 
 
@@ -86,6 +89,49 @@ def test_a_tokenizer_that_cuts_differently_is_refused():
         TokenCounter(word_tokenizer())
 
 
+def piece_model() -> str:
+    return str(Path(byte_tokenizer()).with_name("piece_bpe_32k.model"))
+
+
+@pytest.fixture(scope="module", params=["pieces", "words"])
+def other_vocabulary(request):
+    """A counter, the job's arguments for it, and a function that counts whole texts with the vocabulary's library."""
+    if request.param == "words":
+        path, words = word_tokenizer(), Tokenizer.from_file(word_tokenizer())
+        words.no_truncation()
+        words.no_padding()
+        return WordCounter(path), {"tokenizer_path": path, "word_level": True}, lambda texts: lengths(words, texts)
+    path, model = piece_model(), SentencePieceProcessor(model_file=piece_model())
+    return PieceCounter(path), {"tokenizer_path": path}, lambda texts: [len(model.encode(text or "")) for text in texts]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES + MARKS), max_size=12).map("".join), max_size=5))
+def test_other_vocabularies_count_as_their_libraries_do(other_vocabulary, texts):
+    counter, _, whole = other_vocabulary
+    assert counter.count(pa.array(texts, pa.string())).tolist() == whole(texts)
+
+
+def test_other_vocabularies_on_odd_rows_and_whole_tables(spark, sample_dir, other_vocabulary):
+    _, arguments, whole = other_vocabulary
+    rows = [*tangled_corpus(3), *enumerate([prose(random.Random(1), 50_000), "z" * 20_000, " " * 5000, "a ", *MARKS])]
+    ids, texts = zip(*rows)
+    assert_same(count_tokens(documents(spark, rows), **arguments).select("doc_id", "n_tokens"), [*zip(ids, whole(texts))])
+    assert_same(count_tokens(documents(spark, []), **arguments), [])
+    ids, texts = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()
+    assert_same(jobs.token_counts(spark, sample_dir, **arguments).select("doc_id", "n_tokens"), [*zip(ids, whole(texts))])
+
+
+def test_vocabularies_whose_tokens_depend_on_the_neighbouring_words_are_refused(tmp_path):
+    # A deliberately altered copy of the model, in which one piece reaches into the next word.
+    altered = tmp_path / "altered.model"
+    altered.write_bytes(Path(piece_model()).read_bytes().replace("▁because".encode(), "▁be▁se".encode()))
+    with pytest.raises(ValueError, match="single words"):
+        PieceCounter(str(altered))
+    with pytest.raises(ValueError, match="white space"):
+        WordCounter(byte_tokenizer())
+
+
 def test_the_job_counts_every_document_without_a_shuffle(spark, sample_dir, tokenizer, capsys):
     ids, texts = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()
     counted = jobs.token_counts(spark, sample_dir)
