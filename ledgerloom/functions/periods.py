@@ -146,8 +146,13 @@ class TimeRange:
 
     def touches(self, day: str) -> Column:
         """Whether any instant of a UTC date lies in the range."""
-        last_instant = f"timestamp_micros(unix_micros({self.until}) - 1)"
-        return self._within(f"{day} >= {_day_sql(self.since)}", f"{day} <= {_day_sql(last_instant)}")
+        first, last = self.outer_days()
+        return self._within(f"{day} >= {first}", f"{day} <= {last}")
+
+    def outer_days(self) -> tuple[str, str]:
+        """Constant expressions for the first and the last UTC date of the range, null at an open end."""
+        since, until = (end or "timestamp(NULL)" for end in (self.since, self.until))
+        return _day_sql(since), _day_sql(f"timestamp_micros(unix_micros({until}) - 1)")
 
     def _within(self, late_enough: str, early_enough: str) -> Column:
         return F.expr(f"{late_enough if self.since else 'true'} AND {early_enough if self.until else 'true'}")

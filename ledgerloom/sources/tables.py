@@ -39,10 +39,12 @@ def table_files(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Dat
     return reduce(DataFrame.union, (reader.load(table_paths(spark, data_dir, name)).drop("content") for name in names))
 
 
-def read_with_folders(spark: SparkSession, data_dir: str, name: str, network: str | None = None) -> DataFrame:
-    """A table with its declared schema and, if it is in a store, the columns by which ``pruning`` skips folders."""
+def read_with_folders(
+    spark: SparkSession, data_dir: str, name: str, network: str | None = None, times: TimeRange = ALL_TIME
+) -> DataFrame:
+    """At least a table's rows within ``times`` and, if it is in a store, the columns by which ``pruning`` skips folders."""
     if stores := NetworkStore.holding(spark, data_dir, name):
-        return reduce(DataFrame.union, (store.read(name, SCHEMAS[name], network) for store in stores))
+        return reduce(DataFrame.union, (store.read(name, SCHEMAS[name], network, times) for store in stores))
     return on_network(spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, f"{name}.parquet")), network)
 
 
@@ -50,7 +52,7 @@ def read_table(
     spark: SparkSession, data_dir: str, name: str, network: str | None = None, times: TimeRange = ALL_TIME
 ) -> DataFrame:
     """A table with its declared schema, or only its rows of one ``network`` whose events lie within ``times``."""
-    rows = read_with_folders(spark, data_dir, name, network)
+    rows = read_with_folders(spark, data_dir, name, network, times)
     if times != ALL_TIME:
         rows = rows.where(times.covers(LAYOUTS[name].event_time))
         if DAY_FOLDER in rows.columns:

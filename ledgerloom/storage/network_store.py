@@ -1,6 +1,6 @@
 """The chain tables in a layout that lets a report read little more than its own rows.
 
-- Folders ``<table>/chain=<network>/day=<UTC date>``: other networks are not even listed, and other days not opened.
+- Folders ``<table>/chain=<network>/day=<UTC date>``: the files of other networks and days are not even listed.
 - Within a day, rows are ordered by the address that reports ask for, so that one token, pool or wallet lies in few
   row groups. Statistics, dictionaries and Bloom filters rule out the others.
 - Optionally, transfers and swaps are bucketed alike by transaction. Leaving out swaps then needs no shuffle.
@@ -10,13 +10,14 @@
 import hashlib
 import uuid
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import utc_day
+from ledgerloom.functions.periods import ALL_TIME, TimeRange, utc_day
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.folders import folder_name, folder_name_of
 from ledgerloom.storage.parquet import ROW_GROUP_BYTES, search_options
@@ -55,6 +56,15 @@ def is_bucketed(rows: DataFrame) -> bool:
     return _BUCKETED in rows.schema["tx_hash"].metadata
 
 
+def _lies_outside(folder: str, first: int | None, last: int | None) -> bool:
+    """Whether a day's folder is beyond two day numbers. A name that is no ordinary date is left for Spark to judge."""
+    try:
+        day = (date.fromisoformat(folder.removeprefix("day=")) - date(1970, 1, 1)).days
+    except ValueError:
+        return False
+    return (first is not None and day < first) or (last is not None and day > last)
+
+
 @dataclass(frozen=True)
 class NetworkStore:
     """One version of a store, at ``path``. Transactions are dealt into ``buckets``, unless that is 0."""
@@ -92,8 +102,8 @@ class NetworkStore:
         else:
             ranged.sortWithinPartitions(*levels, *order).write.partitionBy(*levels).save(format="parquet", **options)
 
-    def read(self, name: str, columns: str, network: str | None = None) -> DataFrame:
-        """A table with the DDL ``columns`` and those of its folders: for all networks, or from the folder of one."""
+    def read(self, name: str, columns: str, network: str | None = None, times: TimeRange = ALL_TIME) -> DataFrame:
+        """A table with the DDL ``columns`` and those of its folders: all networks or one, on at least the days of ``times``."""
         schema = f"{columns}, chain string" + (", day date" if LAYOUTS[name].event_time else "")
         root = f"{self.path}/{name}"
         if self._is_bucketed(name):
@@ -103,14 +113,30 @@ class NetworkStore:
                 rows = rows.withMetadata(key, {_BUCKETED: True})
             if network is not None:
                 rows = rows.where(F.col("chain") == folder_name_of(network))
-        elif network is None:
+        elif network is None and times == ALL_TIME:
             rows = self.spark.read.schema(schema).parquet(root)
-        elif (own := f"chain={folder_name_of(network)}") in Folder(self.spark, self.path).names_in(name):
-            rows = self.spark.read.schema(schema).option("basePath", root).parquet(f"{root}/{own}")
+        elif folders := self._folders(Folder(self.spark, root), network, times):
+            rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
         else:
             rows = self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
         return rows.withColumnsRenamed({"chain": NETWORK_FOLDER, "day": DAY_FOLDER})
 
+    def _folders(self, table: Folder, network: str | None, times: TimeRange) -> list[str]:
+        """Where the files of a network and time lie. Spark lists all that it is given before it applies any filter."""
+        chains = [entry for entry in table.names_in(".") if entry.startswith("chain=")]
+        if network is not None:
+            chains = [chain for chain in chains if chain == f"chain={folder_name_of(network)}"]
+        if times == ALL_TIME:
+            return [table.path_of(chain) for chain in chains]
+        # The optimizer evaluates constants over a local table by itself, without a job.
+        bounds = self.spark.sql("VALUES (0)").selectExpr(*(f"unix_date({day})" for day in times.outer_days())).first()
+        folders = []
+        for chain in chains:
+            days = [entry for entry in table.names_in(chain) if entry.startswith("day=")]
+            wanted = [f"{chain}/{day}" for day in days if not _lies_outside(day, *bounds)]
+            folders += wanted if len(wanted) < len(days) else [chain]
+        return [table.path_of(folder) for folder in folders]
+
     def _is_bucketed(self, name: str) -> bool:
         return self.buckets > 0 and LAYOUTS[name].has_transactions
 

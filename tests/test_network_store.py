@@ -9,6 +9,7 @@ import pytest
 
 from ledgerloom.catalog import all_jobs, jobs_of, statements
 from ledgerloom.defaults import END
+from ledgerloom.functions.periods import Span, TimeRange
 from ledgerloom.ingest.jobs import adhoc_sql_run, network_report_export, network_tables_load
 from ledgerloom.ingest.networks import store_by_network
 from ledgerloom.onchain import jobs
@@ -106,6 +107,34 @@ def test_a_named_address_needs_only_the_days_of_its_periods(spark, awkward_dir,
         assert_rows(job(spark, store, network="north", **arguments), expected)
 
 
+@pytest.mark.parametrize("network", ["north", None])
+@pytest.mark.parametrize(
+    "times, first, last",
+    [
+        (Span.between("2024-01-03 12:00:00", "2024-01-04 23:00:00").times(), "2024-01-03", "2024-01-04"),
+        (Span.between("2024-01-03", "2024-01-05", "w").history(), "0", "2024-01-07"),
+        (TimeRange(since="TIMESTAMP '2024-01-08 23:59:59Z'"), "2024-01-08", "9"),
+        (Span.between("1999-01-01", "1999-01-02").times(), "1999-01-01", "1999-01-02"),
+    ],
+)
+def test_the_files_of_other_days_are_not_listed(spark, awkward_dir, store, configure, network, times, first, last):
+    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
+    every_day = read_table(spark, store, "dex_swaps", network).inputFiles()
+    stored, plain = (read_table(spark, folder, "dex_swaps", network, times) for folder in (store, awkward_dir))
+    assert set(stored.inputFiles()) == {file for file in every_day if first <= re.search("day=([^/]*)", file)[1] <= last}
+    assert len(stored.inputFiles()) < len(every_day)
+    assert_rows(stored, as_tuples(plain))
+
+
+def test_a_week_of_a_long_history_is_found_without_a_job(spark, tmp_path):
+    land(tmp_path, "dex_swaps", [{"swap_id": str(day), "block_timestamp": at(day=day)} for day in range(1, 61)])
+    store_by_network(spark, str(tmp_path), str(tmp_path / "store"), ["dex_swaps"])
+    with started_jobs(spark) as planning:
+        week = read_table(spark, str(tmp_path / "store"), "dex_swaps", "net", Span.between(**WEEK).times())
+    assert not planning
+    assert_rows(week.select("swap_id"), [(str(day),) for day in range(3, 10)])
+
+
 def test_own_sql_and_the_daily_report_open_only_their_network(spark, awkward_dir, store):
     report = f"FROM ({SQL['daily_network_activity']}\n) WHERE network = 'north'"
     with unreadable(files_outside(store, north=("0", "9"))):
