@@ -1,6 +1,7 @@
 """On-chain analyses over a data folder, for all networks or for one ``network``.
 
 Each job states to its reads which network and times it needs, so that over a store it opens no other folders.
+A ``token``, ``wallet``, ``pool`` or ``trader``, one or several in any case, narrows both the result and the reads.
 """
 
 from collections.abc import Iterable
@@ -27,6 +28,7 @@ from ledgerloom.onchain import (
 )
 from ledgerloom.onchain.scope import times_needed
 from ledgerloom.operators.filters import Addresses, with_address
+from ledgerloom.sources.subjects import of_pools, of_tokens, of_traders, of_wallets
 from ledgerloom.sources.tables import read_table, read_tables
 
 
@@ -119,19 +121,32 @@ def wallet_flows(
     return flows.wallet_flows(transfers, swaps, freq, network, wallet, tokens, strict_nulls)
 
 
-def pair_candles(spark: SparkSession, data_dir: str, freq: str = "h", network: str | None = None) -> DataFrame:
+def pair_candles(
+    spark: SparkSession, data_dir: str, freq: str = "h", network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Open, high, low, close and volume-weighted price of every traded pair."""
-    return trading.pair_candles(read_table(spark, data_dir, "dex_swaps", network), freq)
+    swaps = read_table(spark, data_dir, "dex_swaps", network, subject=of_tokens(token))
+    return trading.pair_candles(swaps, freq)
 
 
-def token_net_volume(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def token_net_volume(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Each token's daily trading volume, without what routers merely passed through it."""
-    return trading.token_net_volume(read_table(spark, data_dir, "dex_swaps", network))
+    subject = of_tokens(token)
+    swaps = read_table(spark, data_dir, "dex_swaps", network, subject=subject)
+    return subject.without_counterparts(trading.token_net_volume(swaps), "token_address")
 
 
-def trader_markouts(spark: SparkSession, data_dir: str, hours_later: int = 24, network: str | None = None) -> DataFrame:
+def trader_markouts(
+    spark: SparkSession,
+    data_dir: str,
+    hours_later: int = 24,
+    network: str | None = None,
+    trader: Addresses | None = None,
+) -> DataFrame:
     """Each trader's gain or loss on their swaps, at the prices of a day later."""
-    tables = read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network)
+    tables = read_tables(spark, data_dir, "dex_swaps", "prices_hourly", network=network, subject=of_traders(trader))
     return trading.trader_markouts(*tables, hours_later)
 
 
@@ -162,47 +177,76 @@ def active_addresses_rollup(
 
 
 def rolling_active_addresses(
-    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = START,
+    end: Instant | None = END,
+    network: str | None = None,
+    token: Addresses | None = None,
 ) -> DataFrame:
     """Daily, trailing seven-day, first-time and cumulative active addresses of every token."""
     days = Span.between(start, report_end(end), "d")
-    return activity.rolling_active_addresses(read_table(spark, data_dir, "token_transfers", network), days)
+    transfers = read_table(spark, data_dir, "token_transfers", network, subject=of_tokens(token))
+    return activity.rolling_active_addresses(transfers, days)
 
 
-def address_retention(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def address_retention(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Weekly retention of each token's users, by the week in which they first appeared."""
-    return activity.address_retention(read_table(spark, data_dir, "token_transfers", network))
+    transfers = read_table(spark, data_dir, "token_transfers", network, subject=of_tokens(token))
+    return activity.address_retention(transfers)
 
 
-def token_median_prices(spark: SparkSession, data_dir: str, freq: str = "d", network: str | None = None) -> DataFrame:
+def token_median_prices(
+    spark: SparkSession, data_dir: str, freq: str = "d", network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Daily median, mean, low and high price of every token contract."""
-    return prices.token_median_prices(read_table(spark, data_dir, "prices_hourly", network), freq)
+    hourly = read_table(spark, data_dir, "prices_hourly", network, subject=of_tokens(token))
+    return prices.token_median_prices(hourly, freq)
 
 
 def price_spikes(
-    spark: SparkSession, data_dir: str, factor: float = prices.SPIKE_FACTOR, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    factor: float = prices.SPIKE_FACTOR,
+    network: str | None = None,
+    token: Addresses | None = None,
 ) -> DataFrame:
     """Hourly prices that lie far from those around them, and so distort means and valuations."""
-    return prices.price_spikes(read_table(spark, data_dir, "prices_hourly", network), factor)
+    hourly = read_table(spark, data_dir, "prices_hourly", network, subject=of_tokens(token))
+    return prices.price_spikes(hourly, factor)
 
 
 def prices_gap_filled(
-    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = START,
+    end: Instant | None = END,
+    network: str | None = None,
+    token: Addresses | None = None,
 ) -> DataFrame:
     """A complete hourly price series for every token, showing how stale each carried price is."""
     hours = Span.between(start, report_end(end), "h")
-    return prices.prices_gap_filled(read_table(spark, data_dir, "prices_hourly", network), hours)
+    hourly = read_table(spark, data_dir, "prices_hourly", network, subject=of_tokens(token))
+    return prices.prices_gap_filled(hourly, hours)
 
 
-def transfer_usd_backfill(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def transfer_usd_backfill(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """USD values, at the last known price, for the transfers that came without one."""
-    tables = read_tables(spark, data_dir, "token_transfers", "prices_hourly", network=network)
+    tables = read_tables(spark, data_dir, "token_transfers", "prices_hourly", network=network, subject=of_tokens(token))
     return prices.transfer_usd_backfill(*tables)
 
 
-def wallet_net_flows(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def wallet_net_flows(
+    spark: SparkSession, data_dir: str, network: str | None = None, wallet: Addresses | None = None
+) -> DataFrame:
     """Daily deposits, withdrawals and running net contribution of every wallet, in exact cents."""
-    return flows.wallet_net_flows(*read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network))
+    subject = of_wallets(wallet)
+    tables = read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network, subject=subject)
+    return subject.without_counterparts(flows.wallet_net_flows(*tables), "wallet")
 
 
 def swap_exclusion_audit(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
@@ -210,42 +254,63 @@ def swap_exclusion_audit(spark: SparkSession, data_dir: str, network: str | None
     return flows.swap_exclusion_audit(*read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network))
 
 
-def top_holdings(spark: SparkSession, data_dir: str, k: int = 2, network: str | None = None) -> DataFrame:
+def top_holdings(
+    spark: SparkSession, data_dir: str, k: int = 2, network: str | None = None, wallet: Addresses | None = None
+) -> DataFrame:
     """The most valuable holdings of every address, with their share of its portfolio."""
-    return holdings.top_holdings(read_table(spark, data_dir, "current_balances", network), k)
+    balances = read_table(spark, data_dir, "current_balances", network, subject=of_wallets(wallet))
+    return holdings.top_holdings(balances, k)
 
 
 def balance_panel(
-    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = START,
+    end: Instant | None = END,
+    network: str | None = None,
+    wallet: Addresses | None = None,
 ) -> DataFrame:
     """Every holding's mean balance on every day, carried over the days without a change."""
     days = Span.between(start, report_end(end), "d")
-    return holdings.balance_panel(read_table(spark, data_dir, "balance_deltas", network), days)
+    changes = read_table(spark, data_dir, "balance_deltas", network, subject=of_wallets(wallet))
+    return holdings.balance_panel(changes, days)
 
 
 def wallet_returns(
-    spark: SparkSession, data_dir: str, start: Instant = START, end: Instant | None = END, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = START,
+    end: Instant | None = END,
+    network: str | None = None,
+    wallet: Addresses | None = None,
 ) -> DataFrame:
     """Daily portfolio value of every tracked holder, and its growth net of deposits and withdrawals."""
-    days = Span.between(start, report_end(end), "d")
-    balances, swaps = read_tables(spark, data_dir, "balance_deltas", "dex_swaps", network=network)
+    days, subject = Span.between(start, report_end(end), "d"), of_wallets(wallet)
+    balances, swaps = read_tables(spark, data_dir, "balance_deltas", "dex_swaps", network=network, subject=subject)
     hourly = read_table(spark, data_dir, "prices_hourly", network, days.history())
-    transfers = read_table(spark, data_dir, "token_transfers", network, days.times())
+    transfers = read_table(spark, data_dir, "token_transfers", network, days.times(), subject)
     return holdings.wallet_returns(balances, hourly, transfers, swaps, days)
 
 
-def holder_concentration(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def holder_concentration(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """How concentrated the ownership of each token is."""
-    return holdings.holder_concentration(read_table(spark, data_dir, "current_balances", network))
+    balances = read_table(spark, data_dir, "current_balances", network, subject=of_tokens(token))
+    return holdings.holder_concentration(balances)
 
 
 def balance_reconciliation(
-    spark: SparkSession, data_dir: str, tolerance: float = reconciliation.TOLERANCE, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tolerance: float = reconciliation.TOLERANCE,
+    network: str | None = None,
+    wallet: Addresses | None = None,
 ) -> DataFrame:
     """How many recorded balance changes of each holding its transfers fail to explain."""
-    return reconciliation.balance_reconciliation(
-        *read_tables(spark, data_dir, "balance_deltas", "token_transfers", network=network), tolerance
-    )
+    names = ("balance_deltas", "token_transfers")
+    tables = read_tables(spark, data_dir, *names, network=network, subject=of_wallets(wallet))
+    return reconciliation.balance_reconciliation(*tables, tolerance)
 
 
 def pool_tvl_opening_balances(
@@ -254,18 +319,22 @@ def pool_tvl_opening_balances(
     start: Instant = YEAR_START,
     end: Instant | None = END,
     network: str | None = None,
+    pool: Addresses | None = None,
 ) -> DataFrame:
     """Daily value locked in every pool by contract, with earlier balances carried in."""
-    days = Span.between(start, report_end(end), "d")
-    timeless = read_tables(spark, data_dir, "dex_swaps", "current_balances", network=network)
-    balances = read_table(spark, data_dir, "balance_deltas", network, days.history())
+    days, subject = Span.between(start, report_end(end), "d"), of_pools(pool)
+    timeless = read_tables(spark, data_dir, "dex_swaps", "current_balances", network=network, subject=subject)
+    balances = read_table(spark, data_dir, "balance_deltas", network, days.history(), subject)
     hourly = read_table(spark, data_dir, "prices_hourly", network, days.times())
     return pools.pool_tvl_opening_balances(*timeless, balances, hourly, days)
 
 
-def pool_turnover(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def pool_turnover(
+    spark: SparkSession, data_dir: str, network: str | None = None, pool: Addresses | None = None
+) -> DataFrame:
     """Each pool's daily USD volume against the value that it holds."""
-    tables = read_tables(spark, data_dir, "dex_swaps", "balance_deltas", "prices_hourly", network=network)
+    names = ("dex_swaps", "balance_deltas", "prices_hourly")
+    tables = read_tables(spark, data_dir, *names, network=network, subject=of_pools(pool))
     return pools.pool_turnover(*tables)
 
 
@@ -278,10 +347,14 @@ def network_tvl(
     return pools.network_tvl(read_table(spark, data_dir, "dex_swaps", network), *dated, days)
 
 
-def token_daily_summary(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def token_daily_summary(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Trading volume, activity and price of every token in one daily table."""
-    tables = read_tables(spark, data_dir, "dex_swaps", "token_transfers", "prices_hourly", network=network)
-    return overviews.token_daily_summary(*tables)
+    subject = of_tokens(token)
+    names = ("dex_swaps", "token_transfers", "prices_hourly")
+    tables = read_tables(spark, data_dir, *names, network=network, subject=subject)
+    return subject.without_counterparts(overviews.token_daily_summary(*tables), "token_address")
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
@@ -295,14 +368,20 @@ def token_supply_changes(spark: SparkSession, data_dir: str, network: str | None
     return overviews.token_supply_changes(read_table(spark, data_dir, "token_transfers", network))
 
 
-def exact_token_volume(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def exact_token_volume(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Daily transferred volume of each token in its smallest unit, exact even for 256-bit amounts."""
-    return overviews.exact_token_volume(read_table(spark, data_dir, "token_transfers", network))
+    transfers = read_table(spark, data_dir, "token_transfers", network, subject=of_tokens(token))
+    return overviews.exact_token_volume(transfers)
 
 
-def token_volatility(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def token_volatility(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Annualized volatility, worst drawdown and growth of every token."""
-    return risk.token_volatility(read_table(spark, data_dir, "prices_hourly", network))
+    hourly = read_table(spark, data_dir, "prices_hourly", network, subject=of_tokens(token))
+    return risk.token_volatility(hourly)
 
 
 def pair_return_correlation(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
@@ -321,16 +400,24 @@ def token_market_beta(spark: SparkSession, data_dir: str, network: str | None =
 
 
 def portfolio_value_at_risk(
-    spark: SparkSession, data_dir: str, percent: int = portfolios.CONFIDENCE_PERCENT, network: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = portfolios.CONFIDENCE_PERCENT,
+    network: str | None = None,
+    wallet: Addresses | None = None,
 ) -> DataFrame:
     """One-day value at risk and expected shortfall of every holder's portfolio under each past day's price moves."""
-    tables = read_tables(spark, data_dir, "current_balances", "prices_hourly", network=network)
+    names = ("current_balances", "prices_hourly")
+    tables = read_tables(spark, data_dir, *names, network=network, subject=of_wallets(wallet))
     return portfolios.value_at_risk(*tables, percent)
 
 
-def stablecoin_depegs(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+def stablecoin_depegs(
+    spark: SparkSession, data_dir: str, network: str | None = None, token: Addresses | None = None
+) -> DataFrame:
     """Every episode in which a dollar stablecoin lost its peg, with its depth, recovery and the trading during it."""
-    return pegs.stablecoin_depegs(*read_tables(spark, data_dir, "prices_hourly", "dex_swaps", network=network))
+    tables = read_tables(spark, data_dir, "prices_hourly", "dex_swaps", network=network, subject=of_tokens(token))
+    return pegs.stablecoin_depegs(*tables)
 
 
 def airdrop_outcomes(
@@ -339,7 +426,8 @@ def airdrop_outcomes(
     min_recipients: int = airdrops.MIN_RECIPIENTS,
     hours: int = airdrops.HOURS_WATCHED,
     network: str | None = None,
+    token: Addresses | None = None,
 ) -> DataFrame:
     """The transactions that pay a token to many addresses, and whether those sold, moved or held it within a week."""
-    tables = read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network)
+    tables = read_tables(spark, data_dir, "token_transfers", "dex_swaps", network=network, subject=of_tokens(token))
     return airdrops.airdrop_outcomes(*tables, min_recipients, hours)

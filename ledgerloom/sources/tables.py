@@ -1,7 +1,7 @@
 """Input tables in a data folder, where ``<name>.parquet`` is one Parquet file or a folder of them.
 
 The store that ``network_tables_load`` writes is a data folder too, and other tables may lie beside it. Jobs state the
-network and the times that they need, and of a store they then open no other folders.
+network, times and addresses that they need, and of a store they then open no other folders and few other row groups.
 """
 
 import re
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.periods import ALL_TIME, TimeRange
 from ledgerloom.operators.filters import on_network
 from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sources.subjects import EVERYBODY, Subject
 from ledgerloom.storage.network_store import DAY_FOLDER, LAYOUTS, NETWORK_FOLDER, NetworkStore
 
 FILES_PER_BATCH = 10_000
@@ -49,22 +50,32 @@ def read_with_folders(
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, network: str | None = None, times: TimeRange = ALL_TIME
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    network: str | None = None,
+    times: TimeRange = ALL_TIME,
+    subject: Subject = EVERYBODY,
 ) -> DataFrame:
-    """A table with its declared schema, or only its rows of one ``network`` whose events lie within ``times``."""
+    """A table with its declared schema, or only its rows of one ``network``, within ``times`` and about a ``subject``."""
     rows = read_with_folders(spark, data_dir, name, network, times)
     if times != ALL_TIME:
         rows = rows.where(times.covers(LAYOUTS[name].event_time))
         if DAY_FOLDER in rows.columns:
             rows = rows.where(times.touches(DAY_FOLDER))
-    return rows.drop(NETWORK_FOLDER, DAY_FOLDER)
+    return subject.in_table(name, rows).drop(NETWORK_FOLDER, DAY_FOLDER)
 
 
 def read_tables(
-    spark: SparkSession, data_dir: str, *names: str, network: str | None = None, times: TimeRange = ALL_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    network: str | None = None,
+    times: TimeRange = ALL_TIME,
+    subject: Subject = EVERYBODY,
 ) -> list[DataFrame]:
     """Several tables, in the order of their names."""
-    return [read_table(spark, data_dir, name, network, times) for name in names]
+    return [read_table(spark, data_dir, name, network, times, subject) for name in names]
 
 
 def read_modified(spark: SparkSession, data_dir: str, name: str, after: int | None, through: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import inspect
 import re
 from pathlib import Path
+from statistics import multimode
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
     assert_rows,
     at,
     land,
+    run_duckdb,
     scanned_rows,
     started_jobs,
     unreadable,
@@ -30,6 +32,14 @@ from tests.support import (
 
 JOBS, SQL = all_jobs(), statements()
 BY_NETWORK = [name for name, job in JOBS.items() if name in SQL and "network" in inspect.signature(job).parameters]
+# The columns in which a result may name the addresses of each kind of argument.
+NAMED_IN = {
+    "token": ["token_address", "contract_address", "base_token", "quote_token"],
+    "wallet": ["wallet", "user_address"],
+    "pool": ["pool_address"],
+    "trader": ["trader"],
+}
+BY_ADDRESS = [(name, role) for name in BY_NETWORK for role in NAMED_IN if role in inspect.signature(JOBS[name]).parameters]
 REQUESTED = [name for name in JOBS if name.startswith("requested_")]
 FEEDS = ["token_transfers", "dex_swaps"]
 WEEK = {"start": "2024-01-03 12:00:00", "end": "2024-01-09 00:00:00", "freq": "d"}
@@ -81,6 +91,23 @@ def test_one_networks_report_opens_no_other_network(spark, awkward_dir, store, n
         assert_matches_sql(JOBS[name](spark, store, network="north"), of_north, awkward_dir)
 
 
+@pytest.mark.parametrize("name, role", BY_ADDRESS)
+def test_one_address_gets_its_rows_of_the_whole_report(spark, awkward_dir, sample_dir, store, name, role):
+    # The awkward tables have neither a depeg nor an airdrop.
+    plain, stored = (sample_dir, sample_dir) if name in ("stablecoin_depegs", "airdrop_outcomes") else (awkward_dir, store)
+    everybody = f"FROM ({SQL[name].strip().removesuffix(';')}\n)"
+    whole = run_duckdb(everybody, plain)
+    columns = [column for column in NAMED_IN[role] if column in whole.column_names]
+    address = min(multimode(whole[columns[0]].drop_null().to_pylist()))
+    own = JOBS[name](spark, stored, **{role: iter([address.upper(), "0xUnknown"])})
+    assert_matches_sql(own, f"{everybody} WHERE '{address}' IN ({', '.join(columns)})", plain)
+
+
+def test_an_empty_list_of_addresses_gives_no_rows(spark, store):
+    assert_rows(jobs.token_daily_summary(spark, store, token=[]), [])
+    assert_rows(jobs.wallet_returns(spark, store, wallet=[]), [])
+
+
 @pytest.mark.parametrize("network", ["süd/2", "", "nowhere"])
 def test_odd_and_unknown_networks(spark, awkward_dir, store, bucketed, network):
     for data_dir in (awkward_dir, store, bucketed):
@@ -211,6 +238,10 @@ def crowded_day(spark, tmp_path_factory) -> tuple[str, str]:
         (jobs.active_addresses, "token_transfers", {"token": "0xA123"}),
         (jobs.token_prices, "prices_hourly", {"tokens": ["0xA123", "0xA7"]}),
         (jobs.wallet_flows, "token_transfers", {"wallet": "0xB2001"}),
+        (jobs.wallet_net_flows, "token_transfers", {"wallet": "0xB2001"}),
+        (jobs.token_daily_summary, "dex_swaps", {"token": "0xA123"}),
+        (jobs.exact_token_volume, "token_transfers", {"token": "0xA123"}),
+        (jobs.token_volatility, "prices_hourly", {"token": "0xA123"}),
     ],
 )
 def test_one_address_is_found_in_a_few_row_groups(spark, crowded_day, configure, job, table_name, arguments):
