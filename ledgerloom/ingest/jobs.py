@@ -89,9 +89,7 @@ def transfers_merge(
     store = TableStore(spark, store_dir or scratch_path(spark, "transfers"))
     loads = json_loads(spark, loads_dir, CHAIN_TABLES["token_transfers"])
     apply_loads(store, loads, transfers.merge_transfers, loads_per_commit)
-    return store.read(transfers.TRANSFERS).select(
-        "network", "tx_hash", "event_index", "block_timestamp", "contract_address", "amount_usd", "inserted_at"
-    )
+    return store.read(transfers.TRANSFER_VALUES)
 
 
 def prices_upsert(

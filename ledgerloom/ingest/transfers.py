@@ -1,25 +1,34 @@
 """A table that holds each transfer once, despite late, repeated and corrected rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.ingest.loads import quarantine, quarantine_table
-from ledgerloom.plans.scratch import cached
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.storage.merge import KeyedTable, upsert
 from ledgerloom.storage.tables import TableStore, by_hash
 
+_NEWEST = "inserted_at DESC, amount_usd DESC NULLS LAST, block_timestamp DESC, contract_address DESC"
+
 TRANSFERS = KeyedTable(
     "transfers",
     SCHEMAS["token_transfers"],
     # Not by day: a chain reorganization can put a transaction into a block of another one.
     by_hash("tx_hash", "network", "event_index"),
     key=("tx_hash", "network", "event_index"),
-    precedence="""inserted_at DESC, amount_usd DESC NULLS LAST, block_timestamp DESC, contract_address DESC,
+    precedence=f"""{_NEWEST},
         block_number, symbol, from_address, to_address, origin_from_address, origin_to_address, raw_amount, amount""",
 )
+# The same table, for reading only these columns. Rows that tie in them look alike, so the others need not be shuffled.
+TRANSFER_VALUES = replace(
+    TRANSFERS,
+    schema="""network string, tx_hash string, event_index int, block_timestamp timestamp, contract_address string,
+        amount_usd double, inserted_at timestamp""",
+    precedence=_NEWEST,
+)
 QUARANTINE = quarantine_table(f"{SCHEMAS['token_transfers']}, bad_line string")
 
 _REASON = """CASE
@@ -30,7 +39,10 @@ END AS reason"""
 
 
 def merge_transfers(store: TableStore, rows: DataFrame, days: Sequence[date]) -> None:
-    """Merge the rows of some JSON loads into the store, and quarantine those that cannot be placed."""
-    with cached(rows.selectExpr("*", _REASON)) as judged:
-        upsert(store, TRANSFERS, judged.where("reason IS NULL"))
-        quarantine(store, QUARANTINE, judged.where("reason IS NOT NULL"), days)
+    """Merge the rows of some JSON loads into the store, and quarantine those that cannot be placed.
+
+    The loads are read twice, since a cached copy of a backlog would crowd the merge out of memory.
+    """
+    judged = rows.selectExpr("*", _REASON)
+    upsert(store, TRANSFERS, judged.where("reason IS NULL"))
+    quarantine(store, QUARANTINE, judged.where("reason IS NOT NULL"), days)

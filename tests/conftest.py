@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerloom.catalog import all_jobs
 from ledgerloom.session import build_session
 from ledgerloom.sources.schemas import SCHEMAS
 from tests.awkward_tables import AwkwardTables
-from tests.support import land
+from tests.support import exchanged_bytes, land
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +71,23 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def shuffled_bytes(spark, configure, monkeypatch):
+    """A function that gives the bytes shuffled for a result and for the Parquet tables that the test wrote before it.
+
+    No table is broadcast for its size, as if all were large.
+    """
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        steps.append(exchanged_bytes(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return lambda result: sum(steps) + exchanged_bytes(result)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """A function that runs a job by name over a new data folder, whose tables are given as lists of rows."""

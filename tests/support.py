@@ -111,6 +111,20 @@ def scanned_rows(result: DataFrame, table_name: str) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
 
 
+def exchanged_bytes(result: DataFrame) -> int:
+    """Run a query, and give the size of all its shuffles before compression."""
+    result.collect()
+    nodes = [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return sum(node.metrics().apply("dataSize").value() for node in nodes if node.nodeName() == "Exchange")
+
+
 def response(endpoint: str, subject: str, body: object, **columns: object) -> dict:
     """A stored response, later than all made before it. A body that is not text is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)

@@ -164,6 +164,17 @@ def test_a_correction_wins_even_if_it_moves_a_transfer_to_another_day(spark, tmp
     assert_rows(store.read(transfers.QUARANTINE).select("reason"), [("no_hash",), ("malformed",), ("incomplete",)])
 
 
+def test_the_bulk_of_a_merged_transfer_is_shuffled_once(spark, tmp_path, shuffled_bytes):
+    symbol, hashes = "A" * 10_000, [f"t{number}" for number in range(50)]
+    for day in (1, 2):
+        write_load(tmp_path / "loads", day, *({"tx_hash": own, "symbol": symbol, "amount_usd": day} for own in hashes))
+    found = jobs.transfers_merge(spark, str(tmp_path / "loads"), str(tmp_path / "store"), loads_per_commit=1)
+    assert 1 < shuffled_bytes(found) / (2 * len(hashes) * len(symbol)) < 1.2
+    assert_rows(found.select("tx_hash", "amount_usd"), [(own, 2.0) for own in hashes])
+    stored = TableStore(spark, str(tmp_path / "store")).read(transfers.TRANSFERS)
+    assert_rows(stored.select("tx_hash", "symbol"), [(own, symbol) for own in hashes])
+
+
 def test_one_network_is_read_from_its_own_files_after_loading_twice(spark, awkward_dir, tmp_path):
     for _ in range(2):
         jobs.network_tables_load(spark, awkward_dir, str(tmp_path))
