@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import exprs
 from ledgerloom.onchain.keys import CONTRACT
 from ledgerloom.operators.events import next_event
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import key_hash, lookup, sieve
 from ledgerloom.plans.scratch import Scratch
 
 MIN_RECIPIENTS = 5
@@ -23,10 +23,11 @@ def airdrop_payments(transfers: DataFrame, min_recipients: int = MIN_RECIPIENTS)
     """
     scratch = Scratch(transfers.sparkSession, "payments")
     sent = _real(transfers).withColumnsRenamed({"from_address": "sender", "to_address": "address"})
-    # Few transactions have enough rows, and only those need to be rid of their repeats.
-    large = scratch.save(sent.groupBy(*_AIRDROP).count().where(f"count >= {min_recipients:d}"))
+    sent = sent.selectExpr("*", f"{key_hash(_AIRDROP)} AS batch")
+    # Few transactions have enough rows, and only those need to be shuffled whole and rid of their repeats.
+    large = scratch.save(sent.groupBy("batch").count().where(f"count >= {min_recipients:d}"))
     payments = scratch.save(
-        lookup(sent, large, _AIRDROP, "left_semi")
+        sieve(sent, large, ["batch"])
         .drop("amount_usd", "inserted_at")
         .distinct()
         .groupBy(*_AIRDROP, "address")
@@ -54,21 +55,31 @@ def airdrop_outcomes(
     acts = _real(transfers).selectExpr(*CONTRACT, "block_timestamp AS at", legs)
     sale = ["network", "token_in", "block_timestamp", "'sale'", "origin_from_address"]
     acts = acts.union(swaps.where("amount_in > 0").selectExpr(*sale))
-    of_recipients = lookup(acts, paid.select(*_RECIPIENT).distinct(), _RECIPIENT, "left_semi")
-    acts = Scratch(transfers.sparkSession, "airdrops").save(of_recipients)
-    first_receipts = acts.where("kind = 'receipt'").groupBy(*_RECIPIENT).agg(F.expr("min(at) AS first_receipt"))
-
-    questions = lookup(paid, first_receipts, _RECIPIENT).selectExpr(
-        "*", "dropped_at AS at", "explode(array('sale', 'send')) AS kind"
+    scratch = Scratch(transfers.sparkSession, "airdrops")
+    acts = scratch.save(sieve(acts, paid, _RECIPIENT))
+    first_receipt, last_act = "min(at) FILTER (WHERE kind = 'receipt')", "max(at) FILTER (WHERE kind != 'receipt')"
+    holders = scratch.save(
+        acts.groupBy(*_RECIPIENT)
+        .agg(*exprs(f"{first_receipt} AS first_receipt", f"{last_act} AS last_act"))
+        .withColumn("holder", F.monotonically_increasing_id())
     )
     described = [*_AIRDROP, "dropped_at", "total_amount", "recipients"]
+    flags = ["first_receipt >= dropped_at AS is_new", "(last_act > dropped_at) IS TRUE AS acts_later"]
+    paid = scratch.save(lookup(paid, holders, _RECIPIENT).selectExpr(*described, "holder", *flags))
+
+    # Only those who act again at all are searched, and under a number instead of their token and address.
+    questions = paid.where("acts_later").selectExpr("*", "dropped_at AS at", "explode(array('sale', 'send')) AS kind")
+    disposals = lookup(acts.where("kind != 'receipt'"), holders.where("last_act IS NOT NULL"), _RECIPIENT)
+    disposals = scratch.save(disposals.select("holder", "kind", "at"))
+    scratch.discard(acts, holders)
     in_time = f"waited <= {hours:d} * 3600000000"
     waits = [f"min(waited) FILTER (WHERE kind = '{kind}' AND {in_time}) AS {kind}" for kind in ("sale", "send")]
     return (
-        next_event(questions, acts.where("kind != 'receipt'"), [*_RECIPIENT, "kind"], "at", "acted_at")
-        .selectExpr("*", "unix_micros(acted_at) - unix_micros(at) AS waited", "first_receipt >= at AS is_new")
-        .groupBy(*described, "address", "is_new")
+        next_event(questions, disposals, ["holder", "kind"], "at", "acted_at")
+        .selectExpr("*", "unix_micros(acted_at) - unix_micros(at) AS waited")
+        .groupBy(*described, "holder", "is_new")
         .agg(*exprs(*waits))
+        .unionByName(paid.where("NOT acts_later"), allowMissingColumns=True)
         .groupBy(*described)
         .agg(
             *exprs(
