@@ -11,7 +11,7 @@ from ledgerloom.onchain.prices import closing_prices
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ranking import keep_last, top_k
 from ledgerloom.operators.running import sums_before
-from ledgerloom.operators.series import carry_forward, fill_with_zeros
+from ledgerloom.operators.series import carry_forward, carry_forward_with, fill_with_zeros, sums_in_blocks
 from ledgerloom.plans.scratch import Scratch
 
 # Of two balance rows of a holding, the greater by these columns is the more recent word.
@@ -84,13 +84,11 @@ def closing_balances(balance_deltas: DataFrame) -> DataFrame:
 def daily_positions(balances: DataFrame, prices: DataFrame, days: Span) -> DataFrame:
     """``closing_balances`` carried to every day, each with that day's closing ``price``, null if unknown.
 
-    Balances and prices are both made daily first, so the join spreads a major token over all days.
+    Only the changes of a balance are shuffled to meet the prices, not each day for which it stands.
     """
     days.require(Frequency.DAY)
     closes = closing_prices(prices.where(days.reaches("price_hour")), Frequency.DAY)
-    held = carry_forward(balances, ["user_address", *TOKEN], days).drop("observed")
-    quoted = carry_forward(closes, TOKEN, days).selectExpr(*TOKEN, "period", "price")
-    return lookup(held, quoted, [*TOKEN, "period"], "left")
+    return carry_forward_with(balances, ["user_address", *TOKEN], days, closes, TOKEN, "price").drop("observed")
 
 
 def wallet_returns(
@@ -103,21 +101,17 @@ def wallet_returns(
     positions = daily_positions(closing_balances(balance_deltas.where(days.reaches("block_timestamp"))), prices, days)
     flows = daily_flows(transfers.where(days.covers("block_timestamp")), swaps)
     measures = ["value_usd", "inflow_usd", "outflow_usd"]
-    daily = (
-        positions.selectExpr(*HOLDER, "period", "current_bal * price AS value_usd")
-        .unionByName(
-            flows.selectExpr("network", "wallet AS user_address", "unix_date(day) AS period", *measures[1:]),
-            allowMissingColumns=True,
-        )
+    holders = balance_deltas.selectExpr(*HOLDER).distinct()
+    flows = flows.selectExpr("network", "wallet AS user_address", "unix_date(day) AS period", *measures[1:])
+    values = sums_in_blocks(positions, HOLDER, days, "current_bal * price")
+    # The blocks become days only once they are with their holder, after the last shuffle.
+    tracked = (
+        holders.join(values.unionByName(flows, allowMissingColumns=True), list(HOLDER), "left")
+        .selectExpr("*", "posexplode_outer(sums) AS (place, value_usd)")
+        .withColumn("period", F.expr(f"coalesce(block + place, period, {days.last + 1})"))
         .groupBy(*HOLDER, "period")
         .agg(*exprs(*(f"coalesce(sum({measure}), 0) AS {measure}" for measure in measures)))
     )
-    tracked = (
-        balance_deltas.selectExpr(*HOLDER)
-        .distinct()
-        .join(daily, list(HOLDER), "left")
-        .withColumn("period", F.expr(f"coalesce(period, {days.last + 1})"))
-    )
     return (
         fill_with_zeros(tracked, HOLDER, days, measures)
         .selectExpr("*", f"lag(value_usd) {over(HOLDER, 'period')} + inflow_usd AS invested")

@@ -7,12 +7,14 @@ busiest key is no longer than the calendar.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import UP_TO_HERE, over
 from ledgerloom.functions.periods import Span
 from ledgerloom.operators.joins import lookup
 
 _RANGE_STEP = 4096
+_BLOCK = 32
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
@@ -38,6 +40,12 @@ def carry_forward(series: DataFrame, keys: Sequence[str], span: Span, pad: bool
 
     The dense rows arise after the shuffle, from the sparse ones; no calendar is joined.
     """
+    spells = _spells(series, keys, span, pad)
+    return spells.selectExpr("*", "explode(sequence(_begin, _end)) AS period").drop("_begin", "_end")
+
+
+def _spells(series: DataFrame, keys: Sequence[str], span: Span, pad: bool = False) -> DataFrame:
+    """Each row with the periods of ``span``, ``_begin`` through ``_end``, for which it stands."""
     by_time = over(keys, "observed")
     begin = f"greatest(observed, {span.first})"
     if pad:
@@ -46,8 +54,40 @@ def carry_forward(series: DataFrame, keys: Sequence[str], span: Span, pad: bool
         series.withColumnRenamed("period", "observed")
         .selectExpr("*", f"{begin} AS _begin", f"least(lead(observed) {by_time} - 1, {span.last}) AS _end")
         .where("_begin <= _end")
-        .selectExpr("*", "explode(sequence(_begin, _end)) AS period")
-        .drop("_begin", "_end")
+    )
+
+
+def _block_of(period: str, span: Span) -> str:
+    return f"{period} - pmod({period} - {span.first}, {_BLOCK})"
+
+
+def sums_in_blocks(rows: DataFrame, keys: Sequence[str], span: Span, value: str) -> DataFrame:
+    """Each key's ``sums`` of ``value`` per period, as arrays of a few periods from ``block`` on. An empty sum is null.
+
+    A long key is thus shuffled once per block and not once per period.
+    """
+    sums = ", ".join(f"sum(if(period - block = {offset}, _value, NULL))" for offset in range(_BLOCK))
+    return (
+        rows.selectExpr(*keys, "period", f"{_block_of('period', span)} AS block", f"{value} AS _value")
+        .groupBy(*keys, "block")
+        .agg(F.expr(f"array({sums}) AS sums"))
+    )
+
+
+def carry_forward_with(
+    series: DataFrame, keys: Sequence[str], span: Span, other: DataFrame, other_keys: Sequence[str], column: str
+) -> DataFrame:
+    """``carry_forward``, with the number ``column`` of an ``other`` series that is carried forward too, or null.
+
+    ``other_keys`` are some of ``keys``. The two meet a block of periods at a time, and the dense rows arise afterwards.
+    """
+    blocks = f"explode(sequence({_block_of('_begin', span)}, _end, {_BLOCK})) AS block"
+    known = sums_in_blocks(carry_forward(other, other_keys, span), other_keys, span, column)
+    return (
+        lookup(_spells(series, keys, span).selectExpr("*", blocks), known, [*other_keys, "block"], "left")
+        .selectExpr("*", f"explode(sequence(greatest(_begin, block), least(_end, block + {_BLOCK - 1}))) AS period")
+        .selectExpr("*", f"sums[int(period - block)] AS {column}")
+        .drop("_begin", "_end", "block", "sums")
     )
 
 
