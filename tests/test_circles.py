@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from ledgerloom.catalog import statements
+from ledgerloom.graphs import circles
 from ledgerloom.graphs.circles import circular_transfers
 from ledgerloom.sources.tables import read_tables
 from tests.support import assert_matches_sql, assert_rows, at, land
@@ -37,3 +38,21 @@ def test_an_edge_between_hubs_with_many_customers(spark, tmp_path, busy_ratio):
     land(tmp_path, "dex_swaps", [])
     found = circular_transfers(*read_tables(spark, str(tmp_path), "token_transfers", "dex_swaps"), busy_ratio=busy_ratio)
     assert_matches_sql(found, statements()["circular_transfers"], tmp_path)
+
+
+def test_the_addresses_of_flows_on_no_cycle_are_not_shuffled(run, shuffled_bytes):
+    count, width = 500, 4000
+    chain = [pays(str(number).ljust(width), str(number + 1).ljust(width), number) for number in range(count)]
+    transfers = [*chain, pays("a", "b", 0), pays("b", "a", 1)]
+    found = run("circular_transfers", token_transfers=transfers, dex_swaps=[{"tx_hash": "swap"}])
+    assert 0 < shuffled_bytes(found) < count * width / 2
+    assert_rows(found.select("from_address", "return_seconds"), [("a", 3600), ("b", 3600)])
+
+
+@pytest.mark.parametrize("hashes", [2, 40])
+def test_addresses_that_share_a_hash_neither_hide_nor_make_a_circle(run, tmp_path, monkeypatch, hashes):
+    monkeypatch.setattr(circles, "key_hash", lambda keys: f"pmod(xxhash64({', '.join(keys)}), {hashes})")
+    rng, wallets = random.Random(1), [f"w{number}" for number in range(30)]
+    transfers = [pays(*rng.sample(wallets, 2), rng.randrange(300), rng.choice(["t", "u", "swap"])) for _ in range(200)]
+    found = run("circular_transfers", token_transfers=transfers, dex_swaps=[{"tx_hash": "swap"}])
+    assert_matches_sql(found, statements()["circular_transfers"], tmp_path)
