@@ -7,12 +7,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from ledgerloom.catalog import statements
 from ledgerloom.ingest.jobs import network_report_export
 from ledgerloom.offchain.jobs import saved_result_csv_export
 from ledgerloom.storage.csv_files import export_rows, export_tables
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.versions import content_digest, current_version, stale_versions
-from tests.support import as_tuples, assert_rows, at, frame
+from tests.support import as_tuples, assert_matches_sql, assert_rows, at, frame, land, response, started_jobs
 
 TEXTS = [" padded ", 'say "hi"', "a,b", "two\nlines", "two\r\nlines", "\r", "#hash", "back\\slash", "É𝔘", "nul\0"]
 
@@ -21,6 +22,10 @@ def tables(spark, *rows):
     return frame(spark, "name string, header array<string>, records array<array<string>>", list(rows))
 
 
+def saved(query_num: str, *rows: dict | None) -> dict:
+    return response("saved", query_num, {"result": {"rows": rows}})
+
+
 def files_in(folder: Path | str) -> list[tuple[str, list[list[str]]]]:
     """The folder name and the records of every file that is not hidden, as another parser reads them."""
     found = []
@@ -56,6 +61,32 @@ def test_the_calls_of_the_driver_do_not_grow_with_the_targets(spark, tmp_path, m
     assert sum("/few" in path for path in calls) == sum("/many" in path for path in calls) > 0
 
 
+def test_small_files_are_listed_and_read_back_many_to_a_task(spark, tmp_path, configure):
+    settings = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "4m"}
+    configure(settings)
+    most_tasks, tracker = max(16, 2 * spark.sparkContext.defaultParallelism), spark.sparkContext.statusTracker()
+    land(tmp_path, "query_responses", [saved(str(number), {"x": number}) for number in range(4 * most_tasks)])
+    with started_jobs(spark) as started:
+        assert len(saved_result_csv_export(spark, str(tmp_path)).collect()) == 4 * most_tasks
+    stages = [tracker.getStageInfo(stage) for job in started for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= most_tasks
+    assert {name: spark.conf.get(name) for name in settings} == settings
+
+
+def test_odd_names_and_null_empty_or_repeated_rows_read_back(spark, tmp_path):
+    twice = saved("twice", {"x": "a"}, {"x": "a"})
+    responses = [
+        saved("names", dict.fromkeys(["", "x", "X", *TEXTS], "text"), {"": 1}),
+        saved("gaps", None, {}, {"x": None}, {"x": ""}),
+        saved("emptied", {"x": 1}),
+        saved("emptied"),
+        saved("", {"x": "a", "y": None}),
+        response("saved", "", None),
+    ]
+    land(tmp_path, "query_responses", [*responses, twice, twice])
+    assert_matches_sql(saved_result_csv_export(spark, str(tmp_path)), statements()["saved_result_csv_export"], tmp_path)
+
+
 @pytest.mark.parametrize("job", [saved_result_csv_export, network_report_export])
 def test_after_a_repeated_export_the_folder_holds_each_record_once(spark, awkward_dir, tmp_path, job):
     returned, written = as_tuples(job(spark, awkward_dir, export_dir=str(tmp_path))), files_in(tmp_path)
