@@ -7,6 +7,7 @@ from statistics import multimode
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.catalog import all_jobs, jobs_of, statements
 from ledgerloom.defaults import END
@@ -17,6 +18,7 @@ from ledgerloom.onchain import jobs
 from ledgerloom.onchain.flows import without_swaps
 from ledgerloom.sources.schemas import CHAIN_TABLES
 from ledgerloom.sources.tables import read_table, read_tables
+from ledgerloom.storage.network_store import NetworkStore
 from ledgerloom.storage.versions import current_version
 from tests.support import (
     as_tuples,
@@ -27,6 +29,7 @@ from tests.support import (
     run_duckdb,
     scanned_rows,
     started_jobs,
+    table,
     unreadable,
 )
 
@@ -84,6 +87,36 @@ def test_all_rows_are_stored_unchanged(spark, awkward_dir, store, bucketed):
             assert_matches_sql(read_table(spark, store_dir, name), f"FROM {name}", awkward_dir)
 
 
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_a_dated_table_is_read_once_to_be_stored(spark, own_catalog, tmp_path, buckets):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda swap_id: reads.add(1) or swap_id, "string").asNondeterministic()
+    swaps = table(spark, "dex_swaps", [{"swap_id": str(day), "block_timestamp": at(day=day)} for day in range(1, 6)])
+    NetworkStore(spark, str(tmp_path), buckets).write("dex_swaps", swaps.withColumn("swap_id", counted("swap_id")))
+    assert reads.value == 5
+
+
+def test_a_large_day_of_one_token_is_divided_into_ordered_files(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    for part in range(4):
+        tokens = ["0xbusy" if step % 2 else f"0xa{step * 7 % 50}" for step in range(1000)]
+        transfers = [{"contract_address": token, "tx_hash": f"{part}-{step}"} for step, token in enumerate(tokens)]
+        land(tmp_path, "token_transfers", transfers)
+    store_by_network(spark, str(tmp_path), str(tmp_path / "store"), ["token_transfers"])
+    files = [pq.ParquetFile(file).read()["contract_address"].to_pylist() for file in tmp_path.glob("store/**/*.parquet")]
+    assert sum(map(len, files)) == 4000 and all(tokens == sorted(tokens) for tokens in files)
+    assert max(tokens.count("0xbusy") for tokens in files) <= 1000
+
+
+def test_null_keys_and_repeated_rows_are_stored_and_accounted_for(spark, tmp_path):
+    for name in CHAIN_TABLES:
+        when = "price_hour" if name == "prices_hourly" else "block_timestamp"
+        rows = [{when: at()}, {when: None}, {when: at(), "network": None}, {when: at(), "network": ""}]
+        for _ in range(2):
+            land(tmp_path, name, [{}, {"network": None}] if name == "current_balances" else rows)
+    assert_matches_sql(network_tables_load(spark, str(tmp_path)), SQL["network_tables_load"], tmp_path)
+
+
 @pytest.mark.parametrize("name", BY_NETWORK)
 def test_one_networks_report_opens_no_other_network(spark, awkward_dir, store, name):
     of_north = f"FROM ({SQL[name].strip().removesuffix(';')}\n) WHERE network = 'north'"
