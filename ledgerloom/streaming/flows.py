stream_wallet_flows: search the stored swaps once per batch

Symptom: Each batch searched the stored swaps twice, the second time also for swaps that it had just written itself.
Evidence: On the tenfold tables, the second search took three more passes over the cached batch, shuffled its 466,000 distinct keys three times and read 150,000 new swaps back from Parquet.
Fix: One search, made before the append, serves both feeds. Transfers are then checked against what it found and against the swaps of the batch itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 749 -> 594 s, shuffle 4.72 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 18.57 -> 11.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 2565 -> 2340 s, shuffle 28.35 -> 22.22 GB, spill 0.00 -> 0.00 GB, read 76.13 -> 46.55 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 681 -> 620 s, shuffle 4.59 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 18.53 -> 11.52 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -3,7 +3,7 @@
 The hourly totals are stored by day, and each batch appends what it changes in them. Either feed may be ahead by any
 margin, so there is no cut-off for late rows. Instead, two tables are searched by transaction:
 
-- A transfer is counted unless its transaction is among the ``SWAPPED`` ones.
+- A transfer is counted unless its transaction has a swap in the same batch or is among the ``SWAPPED`` ones.
 - The first swap of a transaction looks up the legs that were ``COUNTED`` before it came, and appends their negation.
 """
 
@@ -14,8 +14,9 @@ from ledgerloom.onchain.flows import signed_legs, swap_transactions, valued, wit
 from ledgerloom.onchain.keys import TRANSACTION
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.signed_sums import PARTS_TYPE, add_up, as_parts
+from ledgerloom.plans.scratch import cached
 from ledgerloom.storage.tables import SummaryTable, Table, TableStore, by_day, by_key
-from ledgerloom.streaming.runner import feed_rows, merged_feeds
+from ledgerloom.streaming.runner import feed_keys, feed_rows, merged_feeds
 
 _FLOW = ("network", "wallet", "dt", "transaction_type")
 _FLOW_COLUMNS = "network string, wallet string, dt timestamp, transaction_type string"
@@ -45,10 +46,13 @@ def flow_feed(transfers: DataFrame, swaps: DataFrame) -> DataFrame:
 
 def update_wallet_flows(store: TableStore, batch: DataFrame) -> None:
     """Add a micro-batch's flows to their hours, and take back those that its swaps cancel. No total is read for it."""
-    swaps, legs = swap_transactions(feed_rows(batch, "swaps")), feed_rows(batch, "legs")
-    first_swaps, _ = store.append(SWAPPED, lookup(swaps, store.search(SWAPPED, swaps), TRANSACTION, "left_anti"))
-    cancelled = store.search(COUNTED, first_swaps)
-    counted, _ = store.append(COUNTED, without_swaps(legs, store.search(SWAPPED, legs)))
+    swaps, legs = feed_rows(batch, "swaps"), feed_rows(batch, "legs")
+    transactions = feed_keys(batch, TRANSACTION).where("tx_hash IS NOT NULL")
+    # One search serves both feeds, and finds at most a row for each transaction of the batch.
+    with cached(store.search(SWAPPED, transactions)) as earlier:
+        first_swaps, _ = store.append(SWAPPED, lookup(swap_transactions(swaps), earlier, TRANSACTION, "left_anti"))
+        cancelled = store.search(COUNTED, first_swaps)
+        counted, _ = store.append(COUNTED, without_swaps(legs, swaps.unionByName(earlier)))
     changes = counted.selectExpr("*", "1 AS direction").union(cancelled.selectExpr("*", "-1"))
     store.append(HOURLY_FLOWS, _totals(as_parts(changes, _FLOW, "amount_usd", "direction")))
 

@@ -1,6 +1,6 @@
 """Running a feed into a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,11 @@ def feed_rows(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
 
 
+def feed_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of every row in a micro-batch of ``merged_feeds``, whichever feed it stems from, in one pass."""
+    return batch.select(*(F.coalesce(*(f"{feed}.{key}" for feed in batch.columns)).alias(key) for key in keys))
+
+
 def apply_once(store: TableStore, update: Update, batch: DataFrame, batch_id: int) -> None:
     """Commit a micro-batch together with its id. Spark replays the last one after a stop, and that is skipped."""
     if batch_id <= store.progress.get("batch", -1):

@@ -94,6 +94,32 @@ def test_a_late_swap_opens_only_the_bucket_of_its_transaction(spark, tmp_path):
     assert_rows(flows.hourly_flows(store), [("net", "w", at(), "inflow", 49, 49.0)])
 
 
+def test_a_batch_reads_the_earlier_swaps_once_and_does_not_search_for_its_own(spark, tmp_path, monkeypatch):
+    reads, read = [], TableStore.read_unfolded
+    monkeypatch.setattr(TableStore, "read_unfolded", lambda *args: reads.append(args[1].name) or read(*args))
+    store = TableStore(spark, str(tmp_path))
+    transfers = [{"tx_hash": tx_hash, "to_address": "w", "amount_usd": 1.0} for tx_hash in ("early", "late", "plain")]
+    feed_flows(store, transfers, [{"tx_hash": "early"}])
+    assert not reads
+    feed_flows(store, transfers, [{"tx_hash": "late"}])
+    assert sorted(reads) == ["counted", "swapped"]
+    assert_rows(flows.hourly_flows(store), [("net", "w", at(), "inflow", 2, 2.0)])
+
+
+@pytest.mark.parametrize("pushed_keys", [2000, 0])
+def test_null_keys_repeated_rows_and_empty_batches(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", pushed_keys)
+    store = TableStore(spark, str(tmp_path))
+    keys = [{"network": network, "tx_hash": tx_hash} for network in ("net", None) for tx_hash in ("a", "b", None)]
+    transfers = [key | {"to_address": "w", "amount_usd": 2.0**place} for place, key in enumerate(keys)]
+    swaps = [{"network": None, "tx_hash": "a"}, {"tx_hash": None}] * 2
+    feed_flows(store, transfers * 2, swaps)
+    feed_flows(store)
+    feed_flows(store, transfers, [*swaps, {"tx_hash": "b"}, {"tx_hash": "b"}])
+    assert_rows(flows.hourly_flows(store), [("net", "w", at(), "inflow", 3, 3.0), (None, "w", at(), "inflow", 3, 48.0)])
+    assert_rows(store.read(flows.SWAPPED), [(None, "a"), ("net", "b")])
+
+
 def test_a_new_price_opens_only_its_tokens_holdings_and_their_holders(spark, tmp_path):
     def holds(holder: str, token: str, balance: float, block: int = 1) -> dict:
         return {"user_address": holder, "contract_address": token, "current_bal": balance, "block_number": block}
