@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerloom.catalog import statements
 from ledgerloom.ingest.jobs import network_report_export
+from ledgerloom.offchain.csv_export import export_and_verify
 from ledgerloom.offchain.jobs import saved_result_csv_export
 from ledgerloom.storage.csv_files import export_rows, export_tables
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.versions import content_digest, current_version, stale_versions
-from tests.support import as_tuples, assert_matches_sql, assert_rows, at, frame, land, response, started_jobs
+from tests.support import as_tuples, assert_matches_sql, assert_rows, at, frame, land, response, started_jobs, table
 
 TEXTS = [" padded ", 'say "hi"', "a,b", "two\nlines", "two\r\nlines", "\r", "#hash", "back\\slash", "É𝔘", "nul\0"]
 
@@ -73,6 +75,15 @@ def test_small_files_are_listed_and_read_back_many_to_a_task(spark, tmp_path, co
     assert {name: spark.conf.get(name) for name in settings} == settings
 
 
+def test_each_body_is_read_once_for_the_export_and_its_profile(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda body: reads.add(1) or body, "string").asNondeterministic()
+    responses = table(spark, "query_responses", [saved("1", {"x": "old"}), saved("1", {"x": "newer"})])
+    profile = export_and_verify(responses.withColumn("body", counted("body")), str(tmp_path))
+    assert_rows(profile, [("1", "x", 1, 1, 1, 5)])
+    assert reads.value == 2
+
+
 def test_odd_names_and_null_empty_or_repeated_rows_read_back(spark, tmp_path):
     twice = saved("twice", {"x": "a"}, {"x": "a"})
     responses = [
